@@ -1,0 +1,110 @@
+"""The cleaned views of the landed tables that reports start from.
+
+The snapshot views have one row per ticker and day. A window over one ticker's rows is therefore
+bounded by the calendar, however often the ticker was repeated in the input.
+"""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bolsamart.functions.parsing import percent_fraction
+from bolsamart.functions.screen import Screen, passes
+from bolsamart.functions.trades import IS_SALE, SIGNED_QUANTITY
+from bolsamart.operators.pick import first_per_key, last_per_key
+from bolsamart.schemas import METRICS, PERCENT_METRICS, SILVER_NAMES
+
+TICKER_DAY = ["ticker", "day"]
+POSITION = ["usuario_id", "ticker"]
+
+_BRONZE_NAMES = {SILVER_NAMES.get(name, name): name for name in METRICS}
+
+
+def metric(name: str) -> str:
+    """A fundamentals metric, by its bronze or silver name, as a double of that name."""
+    column = _BRONZE_NAMES.get(name, name)
+    return f"{percent_fraction(column) if column in PERCENT_METRICS else column} AS {name}"
+
+
+def _first_lines(snapshots: DataFrame, ticker: str, values: tuple[str, ...]) -> DataFrame:
+    named = snapshots.where(f"{ticker} IS NOT NULL")
+    lines = named.selectExpr(f"{ticker} AS ticker", "day", "line_id", *values)
+    return first_per_key(lines, TICKER_DAY, ["line_id"]).drop("line_id")
+
+
+def daily_quotes(quotes: DataFrame, *values: str) -> DataFrame:
+    """Expressions over the first landed quote of each ticker and day."""
+    return _first_lines(quotes, "stock", values)
+
+
+def daily_fundamentals(fundamentals: DataFrame, *metrics: str) -> DataFrame:
+    """Metrics, as doubles, of the first landed fundamentals row of each ticker and day."""
+    return _first_lines(fundamentals, "papel", tuple(map(metric, metrics)))
+
+
+def daily_prices(quotes: DataFrame, *values: str) -> DataFrame:
+    """The daily quotes whose `close` is positive. A bad first quote leaves its day unpriced."""
+    return daily_quotes(quotes, "close", *values).where("close > 0")
+
+
+def latest(daily: DataFrame) -> DataFrame:
+    """Each ticker's last row of a daily view."""
+    return last_per_key(daily, ["ticker"], ["day"])
+
+
+def _latest_lines(lines: DataFrame) -> DataFrame:
+    named = lines.where("ticker IS NOT NULL")
+    return first_per_key(named, ["ticker"], ["-unix_date(day)", "line_id"])
+
+
+def latest_fundamentals(fundamentals: DataFrame, *metrics: str) -> DataFrame:
+    """`latest(daily_fundamentals(...))` in one shuffle, parsing only the rows that win."""
+    columns = (_BRONZE_NAMES.get(name, name) for name in metrics)
+    lines = fundamentals.selectExpr("papel AS ticker", "day", "line_id", *columns)
+    return _latest_lines(lines).selectExpr(*TICKER_DAY, *map(metric, metrics))
+
+
+def latest_attribute(quotes: DataFrame, attribute: str) -> DataFrame:
+    """Each ticker's most recently quoted non-null value of an attribute such as its sector."""
+    lines = quotes.selectExpr("stock AS ticker", "day", "line_id", attribute)
+    return _latest_lines(lines.where(f"{attribute} IS NOT NULL")).select("ticker", attribute)
+
+
+def daily_indicators(fundamentals: DataFrame, quotes: DataFrame, *metrics: str) -> DataFrame:
+    """Daily `cotacao`, with the close as its fallback, other metrics, and `market_cap`."""
+    own = daily_fundamentals(fundamentals, *dict.fromkeys(["cotacao", *metrics]))
+    paired = own.join(daily_quotes(quotes, "close", "market_cap"), TICKER_DAY, "left")
+    return paired.withColumn("cotacao", F.expr("coalesce(cotacao, close)")).drop("close")
+
+
+def daily_screen(
+    fundamentals: DataFrame, quotes: DataFrame, screen: Screen, *metrics: str
+) -> DataFrame:
+    """The daily indicators that a screen tests, further `metrics`, and whether the row `passes`."""
+    indicators = daily_indicators(fundamentals, quotes, *(rule.metric for rule in screen), *metrics)
+    return indicators.selectExpr("*", f"{passes(screen)} IS TRUE AS passes")
+
+
+def last_day(snapshots: DataFrame) -> date | None:
+    """The latest day of a table, or None if it is empty."""
+    return snapshots.selectExpr("max(day)").first()[0]
+
+
+def effective_trades(trades: DataFrame, *extra: str) -> DataFrame:
+    """The trades that move a position: those with a ticker, a date and a positive quantity.
+
+    `day` is the trade date, `shares` the quantity, and `change` is negative for a sale.
+    """
+    usable = "ticker IS NOT NULL AND data_movimentacao IS NOT NULL AND quantidade > 0"
+    return trades.where(usable).selectExpr(
+        "line_id",
+        *POSITION,
+        "data_movimentacao AS day",
+        "bigint(quantidade) AS shares",
+        f"{IS_SALE} AS is_sale",
+        f"{SIGNED_QUANTITY} AS change",
+        *extra,
+    )

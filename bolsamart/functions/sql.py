@@ -1,0 +1,30 @@
+"""Passing SQL expression text and Python values to the DataFrame API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*texts: str) -> list[Column]:
+    """Expression texts as columns, which gives `agg` what `selectExpr` gives `select`."""
+    return [F.expr(text) for text in texts]
+
+
+def struct(parts: Iterable[str]) -> str:
+    """The expressions as one value that compares part by part."""
+    return f"struct({', '.join(parts)})"
+
+
+def date_literal(day: date | None) -> str:
+    """A date constant. None gives a null, with which no comparison holds."""
+    return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS date)"
+
+
+def on_days(column: str, days: Iterable[date]) -> str:
+    """Whether a date is one of `days`, in a form that prunes partitions."""
+    listed = ", ".join(date_literal(day) for day in sorted(set(days)))
+    return f"{column} IN ({listed})" if listed else "false"

@@ -1,0 +1,180 @@
+"""Row numbers, ranks and running totals that never put a whole table or group in one task.
+
+A window sorts each of its groups in a single task. Here the ordered rows are cut into slices of
+about equal size, the window runs inside each slice, and what the earlier slices add up to is
+carried in afterwards. The cuts are sampled once and then fixed as constants, so a row's slice
+depends on that row alone and a retried task gives the same numbers.
+
+The input is scanned several times, mostly for its key columns only. It must be deterministic,
+and is best materialized first if it is costly to compute.
+"""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from bolsamart.functions.sql import exprs, struct
+from bolsamart.session import materialize
+
+SLICE_ROWS_SETTING = "spark.bolsamart.sliceRows"
+DEFAULT_SLICE_ROWS = 5_000_000
+MIN_ROWS_PER_CORE = 20_000
+# Together these bound the sample of keys that is collected, whatever the size of the input.
+MAX_SLICES = 20_000
+SAMPLES_PER_SLICE = 32
+
+# How a slice's own running value combines with the one carried in. Either may be null.
+_COMBINE = {
+    "sum": "coalesce({own} + {carried}, {own}, {carried})",
+    "min": "least({own}, {carried})",
+    "max": "greatest({own}, {carried})",
+}
+
+
+def _slice_count(rows: DataFrame, row_count: int) -> int:
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_CORE)
+    return min(max(busy_cores, math.ceil(row_count / slice_rows), 1), MAX_SLICES)
+
+
+def _sample_cuts(keyed: DataFrame) -> list[dict]:
+    """The ascending keys at which slices end. One without `at` falls just before its group."""
+    row_count = keyed.count()
+    slices = _slice_count(keyed, row_count)
+    if slices == 1:
+        return []
+    sampled = keyed.select("_key").sample(min(1.0, slices * SAMPLES_PER_SLICE / row_count), seed=0)
+    keys = json.loads(sampled.selectExpr("to_json(sort_array(collect_list(_key)))").first()[0])
+    reach = max(len(keys) // slices // 2, 1)
+
+    def cut(index: int) -> dict:
+        group = keys[index]["group"]
+        nearby = (keys[other] for other in (index - reach, index + reach) if 0 <= other < len(keys))
+        is_large = any(key["group"] == group for key in nearby)
+        return keys[index] if is_large else {"group": group}
+
+    return [cut(len(keys) * number // slices) for number in range(1, slices)] if keys else []
+
+
+def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, list]:
+    """The rows with their `_slice` and whether their group `_is_split`, and the cuts used."""
+    at = struct(f"{column} IS NULL, {column}" for column in order)
+    key = f"named_struct('group', {struct(group or ['0'])}, 'at', {at})"
+    keyed = rows.selectExpr("*", f"{key} AS _key")
+    cuts = _sample_cuts(keyed)
+    cuts_type = ArrayType(keyed.schema["_key"].dataType)
+    steps = ", ".join(str(2**bit) for bit in reversed(range(len(cuts).bit_length() or 1)))
+    binary_search = f"""aggregate(array({steps}), 0,
+        (passed, step) -> IF(get(_cuts, passed + step - 1) < _key, passed + step, passed))"""
+    is_split = " OR ".join(
+        f"({cut}.at IS NOT NULL AND {cut}.group = _key.group)"
+        for cut in ("get(_cuts, _slice - 1)", "get(_cuts, _slice)")
+    )
+    sliced = (
+        keyed.withColumn("_cuts", F.sort_array(F.from_json(F.lit(json.dumps(cuts)), cuts_type)))
+        .selectExpr("*", f"{binary_search} AS _slice")
+        .selectExpr("*", f"{is_split} AS _is_split")
+    )
+    return sliced.drop("_key", "_cuts"), cuts
+
+
+def _order_by(order: Sequence[str], backwards: bool = False) -> str:
+    direction = "DESC NULLS FIRST" if backwards else "ASC NULLS LAST"
+    return "ORDER BY " + ", ".join(f"{column} {direction}" for column in order)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows sliced for running totals per group. Any number of totals share one shuffle.
+
+    Only groups that fill a good part of a slice are split. Without any, nothing is carried.
+    """
+
+    sliced: DataFrame
+    group: Sequence[str]
+    order: Sequence[str]
+    splits_a_group: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice `rows`. The `order` columns ascend with nulls last, and must leave no ties."""
+        sliced, cuts = _slice(rows, group, order)
+        one_task_each = sliced.repartitionById(len(cuts) + 1, "_slice")
+        return cls(one_task_each, group, order, any("at" in cut for cut in cuts))
+
+    @property
+    def rows(self) -> DataFrame:
+        """The input rows with every column added so far."""
+        return self.sliced.drop("_slice", "_is_split")
+
+    def add(self, *expressions: str) -> OrderedGroups:
+        """Add ordinary columns, for later totals to use."""
+        return replace(self, sliced=self.sliced.selectExpr("*", *expressions))
+
+    def running(self, *, backwards: bool = False, **totals: tuple[str, str]) -> OrderedGroups:
+        """Add totals over the group up to and including each row, or from it on if `backwards`.
+
+        Each total is `name=(function, expression)`, where the function is sum, min or max.
+        """
+        frame = f"""(
+            PARTITION BY {", ".join(self.group)}, _slice, _is_split
+            {_order_by(self.order, backwards)} ROWS UNBOUNDED PRECEDING)"""
+        own = self.add(
+            *(f"{fold}({value}) OVER {frame} AS {name}" for name, (fold, value) in totals.items())
+        )
+        if not self.splits_a_group:
+            return own
+        part = struct(["_slice", *self.group])
+        joined = own.sliced.join(
+            F.broadcast(self._carried(totals, backwards)), F.expr(f"{part} = _part"), "left"
+        )
+        whole = {
+            name: F.expr(_COMBINE[fold].format(own=name, carried=f"_carried.{name}"))
+            for name, (fold, _) in totals.items()
+        }
+        return replace(self, sliced=joined.withColumns(whole).drop("_part", "_carried"))
+
+    def _carried(self, totals: dict[str, tuple[str, str]], backwards: bool) -> DataFrame:
+        """What each part of a split group inherits: at most two rows per slice."""
+        parts = (
+            self.sliced.where("_is_split")
+            .groupBy("_slice", *self.group)
+            .agg(*exprs(*(f"{fold}({value}) AS {name}" for name, (fold, value) in totals.items())))
+        )
+        earlier = f"""(
+            PARTITION BY {", ".join(self.group)} {_order_by(["_slice"], backwards)}
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        carried = (f"{fold}({name}) OVER {earlier} AS {name}" for name, (fold, _) in totals.items())
+        part = struct(["_slice", *self.group])
+        return materialize(parts.selectExpr(f"{part} AS _part", f"{struct(carried)} AS _carried"))
+
+
+def with_dense_ids(rows: DataFrame, order: Sequence[str], after: int = 0) -> DataFrame:
+    """Add an `id` that counts on from `after` without gaps, in `order` with nulls last."""
+    sliced, cuts = _slice(rows, [], order)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if cuts else {}
+    offsets = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=after)
+    offset = f"from_json('{json.dumps(list(offsets))}', 'array<bigint>')[_slice]"
+    position = f"row_number() OVER (PARTITION BY _slice {_order_by(order)})"
+    return (
+        sliced.repartitionById(len(cuts) + 1, "_slice")
+        .selectExpr(f"{offset} + {position} AS id", "*")
+        .drop("_slice", "_is_split")
+    )
+
+
+def with_ranks(rows: DataFrame, group: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """Add each row's `position` from 1 in its group, and how many values lie strictly `below`."""
+    ordered = OrderedGroups.of(rows, group, [value, tiebreak]).running(position=("sum", "1"))
+    # Among the rows so far with the highest value, which is this row's, the earliest one wins.
+    ties = ordered.running(_tie=("max", f"struct({value}, -position AS start)"))
+    return ties.add("-_tie.start - 1 AS below").rows.drop("_tie")

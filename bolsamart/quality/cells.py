@@ -1,0 +1,36 @@
+"""Landed values that a strictly typed load would abort on."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from bolsamart.functions.parsing import percent_fraction
+from bolsamart.schemas import PERCENT_METRICS
+
+
+def unreadable_percents(fundamentals: DataFrame) -> DataFrame:
+    """One row per filled percent cell that is not a number."""
+    unreadable = {
+        name: f"({name} IS NOT NULL AND {percent_fraction(name)} IS NULL)" for name in PERCENT_METRICS
+    }
+    cells = ", ".join(f"'{name}', IF({test}, {name}, NULL)" for name, test in unreadable.items())
+    return (
+        fundamentals.where(" OR ".join(unreadable.values()))
+        .selectExpr("*", f"stack({len(unreadable)}, {cells}) AS (column_name, raw_value)")
+        .where("raw_value IS NOT NULL")
+        .selectExpr(
+            "'fundamentals' AS source", "line_id", "column_name", "day", "papel ticker", "raw_value"
+        )
+    )
+
+
+def oversized_volumes(quotes: DataFrame) -> DataFrame:
+    """One row per volume beyond 32 bits, in the columns of `unreadable_percents`."""
+    return quotes.where(f"volume < {-(2**31)} OR volume >= {2**31}").selectExpr(
+        "'quotes' AS source",
+        "line_id",
+        "'volume' AS column_name",
+        "day",
+        "stock AS ticker",
+        "string(volume) AS raw_value",
+    )

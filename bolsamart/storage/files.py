@@ -1,0 +1,56 @@
+"""Small file operations on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The alphabetically last path that matches a glob, if any does."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and never over an existing one."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder that did not exist before, to be removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{name}"
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot make a new folder at {path}")
+    system.deleteOnExit(location)
+    return path
