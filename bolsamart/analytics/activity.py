@@ -3,92 +3,69 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, TICKER_DAY, daily_indicators, effective_trades
-from bolsamart.functions.sql import exprs
 from bolsamart.operators.cooccurrence import top_partners
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.similarity import similar_sets
-from bolsamart.session import materialize
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import POSITION, TICKER_DAY, daily_indicators, effective_trades
 
 
 def flows_rollup(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
     """Purchases and sales at same-day prices by year, month and asset type, with subtotals."""
     prices = daily_indicators(fundamentals, quotes).where("cotacao > 0")
-    typed = effective_trades(trades, "coalesce(tipo_ativo, 'unknown') AS tipo_ativo")
-    levels = ["ano", "mes", "tipo_ativo"]
+    typed = effective_trades(trades.fillna({"tipo_ativo": "unknown"}), "tipo_ativo")
+    levels, totals = ["ano", "mes", "tipo_ativo"], ["trades", "priced", "users", "bought", "sold"]
     # The rollup copies its input once per level, so each user's trades are summed up first.
-    per_user = (
+    return (
         lookup(typed, prices, TICKER_DAY)
-        .groupBy(*exprs("year(day) AS ano", "month(day) AS mes"), "tipo_ativo", "usuario_id")
+        .withColumns({"ano": F.year("day"), "mes": F.month("day")})
+        .groupBy(*levels, "usuario_id")
         .agg(
-            *exprs(
-                "count(*) AS trades",
-                "count(cotacao) AS priced",
-                "sum(cotacao * greatest(change, 0)) AS bought",
-                "sum(cotacao * greatest(-change, 0)) AS sold",
-            )
+            F.count("*").alias("trades"),
+            F.count("cotacao").alias("priced"),
+            *(F.sum(F.col("cotacao") * F.col(side)).alias(side) for side in ("bought", "sold")),
         )
-    )
-    totals = per_user.rollup(*levels).agg(
-        *exprs(
-            "sum(trades) AS trades",
-            "sum(priced) AS priced",
-            "count(DISTINCT usuario_id) AS users",
-            "coalesce(sum(bought), 0) AS bought",
-            "coalesce(sum(sold), 0) AS sold",
-            f"{len(levels)} - bit_count(grouping_id()) AS level",
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
+            F.count_distinct("usuario_id").alias("users"),
+            *(F.sum(name).alias(name) for name in totals if name != "users"),
         )
-    )
-    return totals.fillna({"ano": 0, "mes": 0, "tipo_ativo": "*"}).selectExpr(
-        "level", "* EXCEPT (level)"
+        .fillna({"ano": 0, "mes": 0, "tipo_ativo": "*", "bought": 0, "sold": 0})
+        .select("level", *levels, *totals)
     )
 
 
 def top_traded(trades: DataFrame, places: int = 10) -> DataFrame:
     """Each month's tickers with the most traders, ignoring case and padding, and their net flow."""
-    cleaned = effective_trades(trades).selectExpr(
-        "trunc(day, 'month') AS month", "upper(trim(ticker)) AS ticker", "usuario_id", "change"
-    )
     totals = (
-        cleaned.where("ticker != ''")
+        effective_trades(trades)
+        .withColumns({"month": F.trunc("day", "month"), "ticker": F.upper(F.trim("ticker"))})
+        .where("ticker != ''")
         .groupBy("month", "ticker")
         .agg(
-            *exprs(
-                "count(DISTINCT usuario_id) AS users",
-                "count(*) AS trades",
-                "sum(change) AS net_quantity",
-            )
+            F.count_distinct("usuario_id").alias("users"),
+            F.count("*").alias("trades"),
+            F.sum("change").alias("net_quantity"),
         )
     )
-    best = top_per_key(totals, ["month"], "users DESC, trades DESC, ticker", places)
+    best = top_per_key(totals, ["month"], [F.desc("users"), F.desc("trades"), "ticker"], places)
     return best.select("month", "place", "ticker", "users", "trades", "net_quantity")
 
 
 def co_held(trades: DataFrame, places: int = 5, min_common: int = 3) -> DataFrame:
     """The tickers that each ticker's holders most often hold too, with the lift over chance."""
-    holdings = materialize(
-        effective_trades(trades)
-        .groupBy(*POSITION)
-        .agg(*exprs("sum(change) AS quantity"))
-        .where("quantity > 0")
-        .selectExpr("usuario_id AS basket", "ticker AS item")
-    )
-    users = holdings.select("basket").distinct().count()
-    holders = holdings.groupBy("item").agg(*exprs("double(count(*)) AS holders"))
-    partners = lookup(top_partners(holdings, places, min_common), holders, ["item"])
-    return lookup(partners, holders.toDF("other", "other_holders"), ["other"]).selectExpr(
-        "item AS ticker",
-        "place",
-        "other AS other_ticker",
-        "common",
-        f"common * {users}D / (holders * other_holders) AS lift",
-    )
+    quantities = effective_trades(trades).groupBy(*POSITION).agg(F.sum("change").alias("quantity"))
+    holdings = materialize(quantities.where("quantity > 0").select(*POSITION))
+    partners = top_partners(holdings.toDF("basket", "item"), places, min_common)
+    return partners.withColumnsRenamed({"item": "ticker", "other": "other_ticker"})
 
 
 def similar_buyers(trades: DataFrame, percent: int = 80, min_tickers: int = 5) -> DataFrame:
     """The pairs of users for whom `percent` of all tickers that either bought are common."""
-    purchases = effective_trades(trades).where("NOT is_sale")
-    bought = materialize(purchases.selectExpr("usuario_id AS owner", "ticker AS item").distinct())
-    return similar_sets(bought, percent, min_tickers).toDF("user_a", "user_b", "common", "combined")
+    bought = materialize(effective_trades(trades).where("NOT is_sale").select(*POSITION).distinct())
+    pairs = similar_sets(bought.toDF("owner", "item"), percent, min_tickers)
+    return pairs.withColumnsRenamed({"owner_a": "user_a", "owner_b": "user_b"})

@@ -7,26 +7,27 @@ and minima, which can be split, so a position with a third of all trades still u
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, daily_prices, effective_trades, last_day
-from bolsamart.functions.sql import exprs
+from bolsamart.operators.days import last_day
 from bolsamart.operators.joins import as_of_join
-from bolsamart.operators.ordered import OrderedGroups
-from bolsamart.session import materialize
+from bolsamart.operators.running import OrderedGroups, max_of, min_of, sum_of
+from bolsamart.sources.views import POSITION, daily_prices, effective_trades
 
 
-def _ledgers(trades: DataFrame) -> OrderedGroups:
-    """Effective trades in order, with shares `bought` so far, `held_before` and `given_up`.
+def _ledgers(trades: DataFrame, sized_like: DataFrame | None = None) -> OrderedGroups:
+    """Effective trades in order, with the shares `bought_so_far`, `held_before` and `given_up`.
 
     A sale gives up at most what is held. The shares dropped that way add up to the lowest point
     that the plain balance has reached, so the holding is the balance's height above that point.
     """
+    balance_before = F.col("balance") - F.col("change")
     return (
-        OrderedGroups.of(trades, POSITION, ["day", "line_id"])
-        .running(balance=("sum", "change"), bought=("sum", "greatest(change, 0)"))
-        .running(lowest_before=("min", "balance - change"))
-        .add("balance - change - lowest_before AS held_before")
-        .add("IF(is_sale, least(shares, held_before), 0) AS given_up")
+        OrderedGroups.of(trades, POSITION, ["day", "line_id"], sized_like)
+        .so_far(balance=sum_of("change"), bought_so_far=sum_of("bought"))
+        .so_far(lowest_before=min_of(balance_before))
+        .with_columns(held_before=balance_before - F.col("lowest_before"))
+        .with_columns(given_up=F.least("sold", "held_before"))
     )
 
 
@@ -36,23 +37,24 @@ def average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     A sale takes the same fraction out of every earlier purchase's cost. So what is left of a
     purchase in the end is its cost times the fractions that all later sales kept.
     """
-    priced = as_of_join(effective_trades(trades), daily_prices(quotes), "ticker", last_day(quotes))
-    log_kept = """CASE WHEN given_up = 0 THEN 0D WHEN given_up = held_before THEN double('-inf')
-        ELSE log1p(-given_up / held_before) END"""
-    cost = "greatest(change, 0) * close"
+    moves = effective_trades(trades)
+    priced = as_of_join(moves, daily_prices(quotes), "ticker", last_day(quotes))
+    given_up, kept = F.col("given_up"), F.col("held_before") - F.col("given_up")
+    log_fraction_kept = (
+        F.when(given_up == 0, 0.0).when(kept == 0, float("-inf")).otherwise(-F.log1p(given_up / kept))
+    )
+    cost, held = F.col("bought") * F.col("close"), F.sum(F.col("bought") - given_up)
     return (
-        _ledgers(materialize(priced.where("close IS NOT NULL").drop("as_of_day")))
-        .running(backwards=True, log_left=("sum", log_kept))
+        _ledgers(priced.where("close IS NOT NULL"), sized_like=moves)
+        .from_here_on(log_left=sum_of(log_fraction_kept))
         .rows.groupBy(*POSITION)
         .agg(
-            *exprs(
-                "max(bought) - sum(given_up) AS held",
-                f"try_divide(sum({cost} * exp(log_left)), max(bought) - sum(given_up)) average_cost",
-                "sum(given_up) AS sold",
-                "sum(given_up * close) AS proceeds",
-                f"sum({cost} * -expm1(log_left)) AS sold_cost",
-                "sum(IF(is_sale, shares - given_up, 0)) AS excess",
-            )
+            held.alias("held"),
+            F.try_divide(F.sum(cost * F.exp("log_left")), held).alias("average_cost"),
+            F.sum(given_up).alias("sold"),
+            F.sum(given_up * F.col("close")).alias("proceeds"),
+            F.sum(cost * -F.expm1("log_left")).alias("sold_cost"),
+            F.sum(F.col("sold") - given_up).alias("excess"),
         )
     )
 
@@ -64,26 +66,21 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
     stretch of those numbers, and matches are overlaps. Going through the stretches by their start,
     each overlap begins where one of them does, between the latest purchase and the latest sale.
     """
-    stretches = (
-        _ledgers(effective_trades(trades))
-        .rows.where("NOT is_sale OR given_up > 0")
-        .selectExpr(
-            *POSITION,
-            "line_id",
-            "day",
-            "is_sale",
-            "bought - IF(is_sale, held_before, shares) AS start",
-            "bought - IF(is_sale, held_before - given_up, 0) AS stop",
-        )
+    ledgers, is_sale = _ledgers(effective_trades(trades)), F.col("is_sale")
+    start = F.col("bought_so_far") - F.when(is_sale, F.col("held_before")).otherwise(F.col("bought"))
+    stretches = ledgers.rows.where("NOT is_sale OR given_up > 0").select(
+        *(*POSITION, "line_id", "day", "is_sale"),
+        start.alias("start"),
+        (start + F.col("bought") + F.col("given_up")).alias("stop"),
     )
-    current = OrderedGroups.of(materialize(stretches), POSITION, ["start", "is_sale"]).running(
-        lot=("max", "IF(is_sale, NULL, struct(stop, line_id, day))"),
-        sale=("max", "IF(is_sale, struct(stop, line_id, day), NULL)"),
+    stretch = F.struct("stop", "line_id", "day")
+    latest = ledgers.reordered(stretches, ["start", "is_sale"]).so_far(
+        lot=max_of(F.when(~is_sale, stretch)), sale=max_of(F.when(is_sale, stretch))
     )
-    return current.rows.where("lot.stop > start AND sale.stop > start").selectExpr(
-        "sale.line_id AS sale_line_id",
-        "lot.line_id AS buy_line_id",
+    return latest.rows.where("lot.stop > start AND sale.stop > start").select(
+        F.col("sale.line_id").alias("sale_line_id"),
+        F.col("lot.line_id").alias("buy_line_id"),
         *POSITION,
-        "least(lot.stop, sale.stop) - start AS quantity",
-        "datediff(sale.day, lot.day) AS holding_days",
+        (F.least("lot.stop", "sale.stop") - F.col("start")).alias("quantity"),
+        F.datediff("sale.day", "lot.day").alias("holding_days"),
     )

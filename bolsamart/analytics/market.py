@@ -2,66 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY, daily_fundamentals, daily_prices, daily_quotes
-from bolsamart.functions.sql import exprs
 from bolsamart.operators.components import component_roots
-from bolsamart.operators.joins import lookup, with_group_totals
-from bolsamart.operators.ordered import with_ranks
-from bolsamart.session import materialize
-from bolsamart.warehouse.calendar import day_sequence
-
-_TIMELINE = "PARTITION BY ticker ORDER BY day"
+from bolsamart.operators.days import day_sequence, days_of
+from bolsamart.operators.joins import with_group_totals
+from bolsamart.operators.running import OrderedGroups, max_of, min_of, row_count
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import (
+    TICKER_DAY,
+    daily_fundamentals,
+    daily_prices,
+    daily_quotes,
+    timeline,
+)
 
 
 def rolling_stats(quotes: DataFrame, length: int = 20) -> DataFrame:
     """Each price with its growth, moving mean and volatility, and its share of the peak so far."""
-    recent = f"({_TIMELINE} ROWS {length - 1} PRECEDING)"
+    recent = timeline().rowsBetween(1 - length, Window.currentRow)
+    close, prices = F.col("close"), F.col("prices")
     return (
         daily_prices(quotes)
-        .selectExpr(
-            "*",
-            f"close / lag(close) OVER ({_TIMELINE}) AS growth",
-            f"row_number() OVER ({_TIMELINE}) AS prices",
-        )
-        .selectExpr(
-            "* EXCEPT (prices)",
-            f"IF(prices >= {length}, avg(close) OVER {recent}, NULL) AS mean_{length}",
-            f"IF(prices > {length}, stddev(ln(growth)) OVER {recent}, NULL) AS volatility_{length}",
-            f"close / max(close) OVER ({_TIMELINE} ROWS UNBOUNDED PRECEDING) AS of_peak",
+        .withColumn("growth", close / F.lag(close).over(timeline()))
+        .withColumn("prices", F.row_number().over(timeline()))
+        .withColumn("move", F.log("growth"))
+        .select(
+            *TICKER_DAY,
+            close,
+            "growth",
+            F.when(prices >= length, F.avg(close).over(recent)).alias(f"mean_{length}"),
+            F.when(prices > length, F.stddev("move").over(recent)).alias(f"volatility_{length}"),
+            (close / F.max(close).over(timeline())).alias("of_peak"),
         )
     )
 
 
 def weekly_bars(quotes: DataFrame) -> DataFrame:
     """First, last, highest and lowest close and total volume per ticker, Monday to Sunday."""
+    week = [F.trunc("day", "week").alias("week_start"), F.weekofyear("day").alias("semana")]
     return (
         daily_prices(quotes, "volume")
-        .groupBy("ticker", *exprs("trunc(day, 'week') AS week_start", "weekofyear(day) AS semana"))
+        .groupBy("ticker", *week)
         .agg(
-            *exprs(
-                "min_by(close, day) AS first_close",
-                "max_by(close, day) AS last_close",
-                "max(close) AS high",
-                "min(close) AS low",
-                "count(*) AS days",
-                "sum(volume) AS volume",
-            )
+            F.min_by("close", "day").alias("first_close"),
+            F.max_by("close", "day").alias("last_close"),
+            F.max("close").alias("high"),
+            F.min("close").alias("low"),
+            F.count("*").alias("days"),
+            F.sum("volume").alias("volume"),
         )
     )
 
 
-def _day_on_day(prices: DataFrame, quote_days: DataFrame, *base_values: str) -> DataFrame:
-    """The `growth` since the quote day just before, with that day's `base_values`."""
-    lagged = prices.selectExpr(
+def _day_on_day(prices: DataFrame, quotes: DataFrame, *base_values: str) -> DataFrame:
+    """The `growth` since the day of `quotes` just before, with that day's `base_values`."""
+    lagged = prices.select(
         *TICKER_DAY,
-        f"lag(day) OVER ({_TIMELINE}) AS previous_day",
-        f"close / lag(close) OVER ({_TIMELINE}) AS growth",
-        *(f"lag({name}) OVER ({_TIMELINE}) AS {name}" for name in base_values),
+        F.lag("day").over(timeline()).alias("previous_day"),
+        (F.col("close") / F.lag("close").over(timeline())).alias("growth"),
+        *(F.lag(name).over(timeline()).alias(name) for name in base_values),
     )
-    return lagged.join(F.broadcast(day_sequence(quote_days)), ["day", "previous_day"], "left_semi")
+    adjacent_days = F.broadcast(day_sequence(days_of(quotes)))
+    return lagged.join(adjacent_days, ["day", "previous_day"], "left_semi")
 
 
 def sector_index(quotes: DataFrame) -> DataFrame:
@@ -70,33 +74,36 @@ def sector_index(quotes: DataFrame) -> DataFrame:
     A price that halves or doubles in a day is taken for a split or a bad close, and left out.
     """
     weighting = ["sector", "market_cap"]
-    level = "100 * exp(sum(ln(growth)) OVER (PARTITION BY sector ORDER BY day)) AS level"
+    mean_growth = F.sum(F.col("growth") * F.col("market_cap")) / F.sum("market_cap")
+    by_day = Window.partitionBy("sector").orderBy("day")
     return (
         _day_on_day(daily_prices(quotes, *weighting), quotes, *weighting)
         .where("sector IS NOT NULL AND market_cap > 0 AND growth > 0.5 AND growth < 2")
         .groupBy("sector", "day")
-        .agg(*exprs("count(*) AS members", "sum(growth * market_cap) / sum(market_cap) AS growth"))
-        .selectExpr("*", level)
+        .agg(F.count("*").alias("members"), mean_growth.alias("growth"))
+        .withColumn("level", 100 * F.product("growth").over(by_day))
     )
 
 
 def sector_relative_valuation(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each positive P/E beside its sector's exact median that day, and the share cheaper."""
-    peer_group = ["day", "sector"]
     valued = materialize(
         daily_fundamentals(fundamentals, "p_l")
         .join(daily_quotes(quotes, "sector"), TICKER_DAY)
         .where("p_l > 0 AND sector IS NOT NULL")
     )
-    sizes = valued.groupBy(*peer_group).agg(*exprs("count(*) AS peers"))
-    ranked = materialize(lookup(with_ranks(valued, peer_group, "p_l", "ticker"), sizes, peer_group))
-    medians = (
-        ranked.where("position IN ((peers + 1) DIV 2, peers DIV 2 + 1)")
-        .groupBy(*peer_group)
-        .agg(*exprs("avg(p_l) AS sector_median"))
+    is_middle = (2 * F.col("position") - F.col("peers")).between(0, 2)
+    middle = F.when(is_middle, F.col("p_l"))
+    sectors = (
+        OrderedGroups.of(valued, ["day", "sector"], ["p_l", "ticker"])
+        .ranked()
+        .overall(peers=row_count())
+        .overall(low_middle=min_of(middle), high_middle=max_of(middle))
     )
-    return lookup(ranked, medians, peer_group).selectExpr(
-        "day", "ticker", "sector", "p_l", "peers", "sector_median", "below / peers AS cheaper_share"
+    return sectors.rows.select(
+        *("day", "ticker", "sector", "p_l", "peers"),
+        ((F.col("low_middle") + F.col("high_middle")) / 2).alias("sector_median"),
+        (F.col("below") / F.col("peers")).alias("cheaper_share"),
     )
 
 
@@ -107,44 +114,35 @@ def top_correlations(
 
     The pairs are what is asked for, and their number depends on `tickers` alone.
     """
-    prices = materialize(daily_prices(quotes))
-    most_traded = (
-        trades.groupBy("ticker")
-        .count()
-        .join(prices.select("ticker").distinct(), "ticker")
-        .orderBy(F.desc("count"), "ticker")
-        .limit(tickers)
-    )
-    chosen = prices.join(F.broadcast(most_traded), "ticker", "left_semi")
-    moves = materialize(_day_on_day(chosen, quotes).selectExpr("day", "ticker", "ln(growth) AS move"))
-    correlation = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    priced = daily_prices(quotes).select("ticker").distinct()
+    popularity = trades.groupBy("ticker").count().join(priced, "ticker")
+    most_traded = [row.ticker for row in popularity.orderBy(F.desc("count"), "ticker").take(tickers)]
+    prices = daily_prices(quotes.where(F.col("ticker").isin(most_traded)))
+    moves = _day_on_day(prices, quotes).select("day", "ticker", F.log("growth"))
+    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         moves.toDF("day", "ticker_a", "a")
         .join(moves.toDF("day", "ticker_b", "b"), "day")
         .where("ticker_a < ticker_b")
         .groupBy("ticker_a", "ticker_b")
-        .agg(
-            *exprs(
-                "count(*) AS days",
-                f"IF(min(a) < max(a) AND min(b) < max(b), {correlation}, NULL) AS correlation",
-            )
-        )
-        .where(f"days >= {min_days}")
+        .agg(F.count("*").alias("days"), F.when(both_vary, correlation).alias("correlation"))
+        .where(F.col("days") >= min_days)
     )
 
 
 def issuer_groups(quotes: DataFrame) -> DataFrame:
     """Tickers grouped by the names they ever shared, directly or through other tickers."""
-    named = quotes.selectExpr("stock AS ticker", "nullif(lower(trim(name)), '') AS name")
-    carried = named.where("ticker IS NOT NULL").distinct()
+    name = F.nullif(F.lower(F.trim("name")), F.lit("")).alias("name")
+    carried = quotes.where("ticker IS NOT NULL").select("ticker", name).distinct()
     # Linking each carrier of a name to its first one connects them all without pairing them.
-    links = materialize(with_group_totals(carried, ["name"], "min(ticker) AS first_carrier"))
+    links = materialize(with_group_totals(carried, ["name"], first_carrier=F.min("ticker")))
     roots = component_roots(links, "ticker", "first_carrier").toDF("ticker", "root")
     members = (
         links.groupBy("ticker")
-        .agg(*exprs("count_if(ticker = first_carrier) AS own_names"))
+        .agg(F.count_if(F.col("ticker") == F.col("first_carrier")).alias("own_names"))
         .join(roots, "ticker", "left")
-        .selectExpr("ticker", "coalesce(root, ticker) AS issuer", "own_names")
+        .select("ticker", F.coalesce("root", "ticker").alias("issuer"), "own_names")
     )
-    totals = ["count(*) AS group_size", "sum(own_names) AS names"]
-    return with_group_totals(members, ["issuer"], *totals).drop("own_names")
+    totals = {"group_size": F.count("*"), "names": F.sum("own_names")}
+    return with_group_totals(members, ["issuer"], **totals).drop("own_names")

@@ -2,138 +2,142 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import (
+from bolsamart.functions.trades import signed_quantity
+from bolsamart.operators.days import collect_days, day_sequence, last_day, listed_days
+from bolsamart.operators.internal_rate import internal_rate
+from bolsamart.operators.joins import as_of_join, lookup, with_group_totals
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import (
     POSITION,
     daily_prices,
+    dated_trades,
     effective_trades,
-    last_day,
-    latest,
     latest_fundamentals,
+    latest_prices,
+    timeline,
 )
-from bolsamart.functions.sql import date_literal, exprs
-from bolsamart.functions.trades import SIGNED_QUANTITY
-from bolsamart.operators.joins import as_of_join, lookup, with_group_totals
-from bolsamart.session import materialize
-from bolsamart.warehouse.calendar import day_sequence, listed_days
-
-# Enough halvings to pin a daily rate to a millionth of the flows over decades of history.
-_BISECTIONS = 36
 
 
 def priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every trade line at the latest close on or before its date, with that price's age."""
-    dated = trades.selectExpr("line_id", *POSITION, "quantidade", "tipo_negociacao", "data_movimentacao AS day")
-    return as_of_join(dated, daily_prices(quotes), "ticker", last_day(quotes)).selectExpr(
+    return as_of_join(dated_trades(trades), daily_prices(quotes), "ticker", last_day(quotes)).select(
         "line_id",
         *POSITION,
-        f"{SIGNED_QUANTITY} AS quantidade",
-        "as_of_day AS price_day",
+        signed_quantity().alias("quantidade"),
+        F.col("as_of_day").alias("price_day"),
         "close",
-        "datediff(day, as_of_day) AS age_days",
-        "close * quantidade AS valor_total",
+        F.datediff("day", "as_of_day").alias("age_days"),
+        (F.col("close") * F.col("quantidade")).alias("valor_total"),
     )
 
 
-def _quantities(trades: DataFrame, through: date | None) -> DataFrame:
-    settled = effective_trades(trades).where(f"day > {date_literal(through)} IS NOT TRUE")
-    return settled.groupBy(*POSITION).agg(*exprs("sum(change) AS quantity"))
+def _quantities(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each position's `quantity`, without the trades dated after the last quote day."""
+    end, moves = last_day(quotes), effective_trades(trades)
+    settled = moves.where(F.col("day") <= end) if end else moves
+    return settled.groupBy(*POSITION).agg(F.sum("change").alias("quantity"))
 
 
 def positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Open positions on the last quote day, valued, with their weight among the user's longs."""
-    prices = latest(daily_prices(quotes)).withColumnRenamed("day", "price_day")
-    held = _quantities(trades, last_day(quotes)).where("quantity != 0")
-    valued = lookup(held, prices, ["ticker"]).selectExpr("*", "quantity * close AS market_value")
-    long_value = "IF(market_value > 0, market_value, NULL)"
-    totalled = with_group_totals(materialize(valued), ["usuario_id"], f"sum({long_value}) AS total")
-    return totalled.selectExpr("* EXCEPT (total)", f"{long_value} / total AS weight")
+    prices = latest_prices(quotes).withColumnRenamed("day", "price_day")
+    held = lookup(_quantities(trades, quotes).where("quantity != 0"), prices, ["ticker"])
+    valued = materialize(held.withColumn("market_value", F.col("quantity") * F.col("close")))
+    long_value = F.when(F.col("market_value") > 0, F.col("market_value"))
+    totalled = with_group_totals(valued, ["usuario_id"], total=F.sum(long_value))
+    return totalled.select(*valued.columns, (long_value / F.col("total")).alias("weight"))
 
 
 def sector_income(trades: DataFrame, quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """Each user's holdings by sector, with the dividends a year at the latest yields."""
     yields = latest_fundamentals(fundamentals, "divyield").drop("day")
-    assets = latest(daily_prices(quotes, "sector")).join(yields, "ticker", "left")
-    held = _quantities(trades, last_day(quotes)).where("quantity > 0")
-    sectors = (
-        lookup(held, assets, ["ticker"], "inner")
-        .groupBy("usuario_id", *exprs("coalesce(sector, 'unknown') AS sector"))
+    assets = latest_prices(quotes, "sector").join(yields, "ticker", "left")
+    held = _quantities(trades, quotes).where("quantity > 0")
+    value = F.col("quantity") * F.col("close")
+    whole_portfolio = F.sum("market_value").over(Window.partitionBy("usuario_id"))
+    return (
+        lookup(held, assets.fillna({"sector": "unknown"}), ["ticker"], "inner")
+        .groupBy("usuario_id", "sector")
         .agg(
-            *exprs(
-                "count(*) AS holdings",
-                "sum(quantity * close) AS market_value",
-                "sum(quantity * close * greatest(divyield, 0)) AS yearly_dividends",
-            )
+            F.count("*").alias("holdings"),
+            F.sum(value).alias("market_value"),
+            F.sum(value * F.greatest("divyield", F.lit(0))).alias("yearly_dividends"),
         )
+        .withColumn("share", F.col("market_value") / whole_portfolio)
+        .select("usuario_id", "sector", "holdings", "market_value", "share", "yearly_dividends")
     )
-    share = "market_value / sum(market_value) OVER (PARTITION BY usuario_id) AS share"
-    return sectors.selectExpr("* EXCEPT (yearly_dividends)", share, "yearly_dividends")
 
 
-def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each user's number of holdings and their value on every quote day.
-
-    Positions times days is far larger than the input, so it is never joined or shuffled as rows.
-    A position is kept as spans of constant size, each with its stretch of the ticker's price
-    series. Spans are unrolled only inside the aggregation that adds them up per user.
-    """
-    quote_days = [row.day for row in quotes.select("day").distinct().collect()]
-    days = day_sequence(listed_days(quotes.sparkSession, quote_days))
-    numbered_days = F.broadcast(days.select("day", "day_no"))
+def _days_until_next(keys: Sequence[str], day_count: int) -> Column:
+    """The quote days from a row's `day_no` up to its key's next row, or else to the end."""
+    following = F.lead("day_no", 1, day_count).over(Window.partitionBy(*keys).orderBy("day_no"))
+    return following - F.col("day_no")
 
-    def span(key: str) -> str:
-        following = f"lead(day_no, 1, {len(quote_days)}) OVER (PARTITION BY {key} ORDER BY day_no)"
-        return f"{following} - day_no"
 
-    series = (
+def _price_series(quotes: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
+    """Per ticker, its latest close on every quote day from `first_priced` on, as `closes`."""
+    in_order = F.sort_array(F.collect_list(F.struct("day_no", "closes")))
+    return (
         daily_prices(quotes)
-        .join(numbered_days, "day")
-        .selectExpr("ticker", "day_no", f"array_repeat(close, {span('ticker')}) AS closes")
+        .join(F.broadcast(days), "day")
+        .withColumn("closes", F.array_repeat("close", _days_until_next(["ticker"], day_count)))
         .groupBy("ticker")
-        .agg(
-            *exprs(
-                "min(day_no) AS first_priced",
-                "flatten(sort_array(collect_list(struct(day_no, closes))).closes) AS closes",
-            )
-        )
+        .agg(F.min("day_no").alias("first_priced"), F.flatten(in_order["closes"]).alias("closes"))
     )
+
+
+def _holding_spans(trades: DataFrame, days: DataFrame, day_count: int) -> DataFrame:
+    """The stretches of quote days, `start` up to `stop`, with one positive `quantity` held."""
     # A trade takes effect on the first quote day on or after its date.
-    takes_effect = days.selectExpr(
-        "explode(sequence(coalesce(previous_day + 1, day), day)) AS day", "day_no"
-    )
-    first_day = date_literal(min(quote_days, default=None))
-    spans = (
-        effective_trades(trades)
-        .selectExpr(*POSITION, "change", f"greatest(day, {first_day}) AS day")
-        .join(F.broadcast(takes_effect), "day")
+    dates_since_previous = F.sequence(F.coalesce(F.col("previous_day") + 1, "day"), "day")
+    takes_effect = days.select(F.explode(dates_since_previous).alias("day"), "day_no")
+    return (
+        trades.join(F.broadcast(takes_effect), "day")
         .groupBy(*POSITION, "day_no")
-        .agg(*exprs("sum(change) AS change"))
-        .selectExpr(
+        .agg(F.sum("change").alias("change"))
+        .select(
             *POSITION,
-            "day_no",
-            f"{span('usuario_id, ticker')} AS days",
-            "sum(change) OVER (PARTITION BY usuario_id, ticker ORDER BY day_no) AS quantity",
+            F.col("day_no").alias("start"),
+            (F.col("day_no") + _days_until_next(POSITION, day_count)).alias("stop"),
+            F.sum("change").over(Window.partitionBy(*POSITION).orderBy("day_no")).alias("quantity"),
         )
         .where("quantity > 0")
     )
+
+
+def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each user's number of holdings and their value on every quote day.
+
+    Positions times days is far larger than the input, so it is never joined or shuffled as rows.
+    A position is kept as spans of constant size, each with its stretch of the ticker's prices.
+    A user's spans are brought together, and unrolled only inside the aggregation that adds them.
+    """
+    quote_days = collect_days(quotes)
+    days = day_sequence(listed_days(quotes.sparkSession, quote_days))
+    first_day = F.lit(min(quote_days, default=None))
+    moves = effective_trades(trades).withColumn("day", F.greatest("day", first_day))
+    spans = _holding_spans(moves, days, len(quote_days))
+    series = _price_series(quotes, days, len(quote_days))
+    start, stop, first_priced = F.col("start"), F.col("stop"), F.col("first_priced")
     return (
-        lookup(spans, series, ["ticker"], "inner", where="day_no + days > first_priced")
-        .selectExpr("*", "greatest(day_no, first_priced) AS start")
-        .selectExpr(
-            "usuario_id",
-            "quantity",
-            "start",
-            "slice(closes, start - first_priced + 1, day_no + days - start) AS closes",
+        lookup(spans, series, ["ticker"], "inner", where=stop > first_priced)
+        .withColumn("start", F.greatest(start, first_priced))
+        .withColumn("closes", F.slice("closes", start - first_priced + 1, stop - start))
+        # Rebalancing on a hash, not the user itself, leaves Spark free to split a hot user.
+        .select("usuario_id", "quantity", "start", "closes", F.hash("usuario_id").alias("owner"))
+        .hint("rebalance", "owner")
+        .select("*", F.posexplode_outer("closes").alias("offset", "close"))
+        .groupBy("usuario_id", (start + F.col("offset")).alias("day_no"))
+        .agg(
+            F.count("*").alias("holdings"),
+            F.sum(F.col("quantity") * F.col("close")).alias("market_value"),
         )
-        .hint("rebalance", "usuario_id")
-        .selectExpr("usuario_id", "quantity", "start", "posexplode(closes) AS (offset, close)")
-        .groupBy("usuario_id", *exprs("start + offset AS day_no"))
-        .agg(*exprs("count(*) AS holdings", "sum(quantity * close) AS market_value"))
-        .join(numbered_days, "day_no")
+        .join(F.broadcast(days), "day_no")
         .select("usuario_id", "day", "holdings", "market_value")
     )
 
@@ -141,57 +145,43 @@ def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def _cash_flows(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per user and `age` in days: the `net` and `gross` cash flow, selling everything at age 0."""
     end = last_day(quotes)
-    final_close = "last(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    prices = daily_prices(quotes).selectExpr("*", f"{final_close} AS final_close")
-    settled = effective_trades(trades).where(f"day <= {date_literal(end)}")
-    totals = (
+    whole_series = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prices = daily_prices(quotes).withColumn("final_close", F.last("close").over(whole_series))
+    age = F.datediff(F.lit(end), "day")
+    settled = effective_trades(trades).withColumn("age", age).where("age >= 0")
+    is_final, final_value = F.isnull("age"), F.col("final_value")
+    # One pass sums the trades both by age and, for the final sale, by ticker.
+    return (
         as_of_join(settled, prices, "ticker", end)
         .where("close IS NOT NULL")
-        .groupingSets([["usuario_id", "day"], POSITION], *POSITION, "day")
+        .groupingSets([["usuario_id", "age"], POSITION], *POSITION, "age")
         .agg(
-            *exprs(
-                "count(*) AS trades",
-                "sum(-change * close) AS net",
-                "sum(shares * close) AS gross",
-                "sum(change) * max(final_close) AS final_value",
-            )
+            F.count("*").alias("trades"),
+            F.sum(-F.col("change") * F.col("close")).alias("net"),
+            F.sum(F.col("shares") * F.col("close")).alias("gross"),
+            (F.sum("change") * F.max("final_close")).alias("final_value"),
         )
-    )
-    age = f"coalesce(datediff({date_literal(end)}, day), 0) AS age"
-    return totals.groupBy("usuario_id", *exprs(age)).agg(
-        *exprs(
-            "sum(IF(day IS NULL, 0, trades)) AS trades",
-            "sum(IF(day IS NULL, final_value, net)) AS net",
-            "sum(IF(day IS NULL, abs(final_value), gross)) AS gross",
+        .select(
+            "usuario_id",
+            F.zeroifnull("age").alias("age"),
+            F.when(is_final, 0).otherwise(F.col("trades")).alias("trades"),
+            F.when(is_final, final_value).otherwise(F.col("net")).alias("net"),
+            F.when(is_final, F.abs(final_value)).otherwise(F.col("gross")).alias("gross"),
         )
+        .groupBy("usuario_id", "age")
+        .agg(*(F.sum(name).alias(name) for name in ("trades", "net", "gross")))
     )
 
 
 def money_weighted_returns(trades: DataFrame, quotes: DataFrame, bound: float = 0.05) -> DataFrame:
     """Each user's daily internal rate of return; null unless `-bound` and `bound` enclose one.
 
-    Flows are netted per day first, so a user's array is bounded by the calendar, and the
-    bisection runs inside one expression instead of as a job per step.
+    Flows are netted per day first, so a user's series is bounded by the calendar.
     """
-
-    def worth(rate: str, amount: str = "net") -> str:
-        term = f"flow.{amount} * exp(flow.age * log1p({rate}))"
-        return f"aggregate(flows, 0D, (total, flow) -> total + {term})"
-
-    def clear_sign(rate: str) -> str:
-        return f"IF(abs({worth(rate)}) > 1e-6 * {worth(rate, 'gross')}, sign({worth(rate)}), 0)"
-
-    widths = ", ".join(f"{bound / 2**step}D" for step in range(_BISECTIONS))
-    bisection = f"""aggregate(array({widths}), {-bound}D,
-        (low, width) -> IF(sign({worth("low + width")}) = low_sign, low + width, low))"""
+    flows = F.collect_list(F.struct("age", "net", "gross"))
     return (
         _cash_flows(trades, quotes)
         .groupBy("usuario_id")
-        .agg(*exprs("sum(trades) trades", "sort_array(collect_list(struct(age, net, gross))) flows"))
-        .selectExpr("*", f"{clear_sign(f'{-bound}D')} AS low_sign")
-        .selectExpr(
-            "usuario_id",
-            "trades",
-            f"IF(low_sign * {clear_sign(f'{bound}D')} < 0, {bisection}, NULL) AS daily_rate",
-        )
+        .agg(F.sum("trades").alias("trades"), flows.alias("flows"))
+        .select("usuario_id", "trades", internal_rate("flows", bound).alias("daily_rate"))
     )

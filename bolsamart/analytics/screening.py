@@ -6,39 +6,40 @@ import math
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY, daily_screen, effective_trades
-from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes, with_thresholds
-from bolsamart.functions.sql import exprs, on_days, struct
+from bolsamart.functions.logic import all_of, any_of, is_true
+from bolsamart.functions.screen import VALUE_SCREEN, Rule, Screen, passes
+from bolsamart.functions.trades import is_sale
+from bolsamart.operators.days import collect_days, day_sequence, listed_days
 from bolsamart.operators.joins import lookup
-from bolsamart.operators.ordered import with_ranks
 from bolsamart.operators.pick import top_per_key
-from bolsamart.session import materialize
-from bolsamart.warehouse.calendar import day_sequence, listed_days
+from bolsamart.operators.running import OrderedGroups
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import TICKER_DAY, daily_screen, dated_trades, timeline
 
 
 def funnel(fundamentals: DataFrame, quotes: DataFrame, screen: Screen = VALUE_SCREEN) -> DataFrame:
     """Per day and rule: the tickers that meet it, that survive up to it, and that only it stops."""
-    steps = ", ".join(f"{rule.holds()} IS TRUE" for rule in screen)
-    # A day has at most one row per pattern of met rules by the time it is split into steps.
-    patterns = (
-        daily_screen(fundamentals, quotes, screen)
-        .groupBy("day", *exprs(f"array({steps}) AS met"))
-        .agg(*exprs("count(*) AS tickers"))
-    )
-    return (
-        patterns.selectExpr("*", "posexplode(met) AS (position, meets)")
-        .groupBy("day", *exprs("position + 1 AS step"))
-        .agg(
-            *exprs(
-                "sum(tickers) AS tickers",
-                "sum(IF(meets, tickers, 0)) AS passing",
-                "sum(IF(array_min(slice(met, 1, position + 1)), tickers, 0)) AS surviving",
-                "sum(IF(NOT meets AND size(array_remove(met, true)) = 1, tickers, 0)) blocked_alone",
-            )
+    verdicts = {f"meets_{at}": is_true(rule.holds()) for at, rule in enumerate(screen)}
+    meets = [F.col(name) for name in verdicts]
+
+    def step(at: int) -> Column:
+        return F.struct(
+            F.lit(at + 1).alias("step"),
+            F.count("*").alias("tickers"),
+            F.count_if(meets[at]).alias("passing"),
+            F.count_if(all_of(meets[: at + 1])).alias("surviving"),
+            F.count_if(~meets[at] & all_of(meets[:at] + meets[at + 1 :])).alias("blocked_alone"),
         )
+
+    return (
+        daily_screen(fundamentals, quotes, screen)
+        .withColumns(verdicts)
+        .groupBy("day")
+        .agg(F.array(*map(step, range(len(screen)))).alias("steps"))
+        .select("day", F.inline("steps"))
     )
 
 
@@ -50,53 +51,55 @@ def threshold_sweep(
     min_roic_pcts: Sequence[int] = (5, 10, 15),
 ) -> DataFrame:
     """The hits, and the distinct tickers and days among them, for every mix of three thresholds."""
-
-    def test(liquidity: int, p_vp_pct: int, roic_pct: int) -> str:
-        limits = {"liquidez_2_meses": liquidity, "p_vp": p_vp_pct / 100, "roic": roic_pct / 100}
-        return passes(with_thresholds(VALUE_SCREEN, **limits))
-
-    grid = list(product(min_liquidities, max_p_vp_pcts, min_roic_pcts))
-    # Each mix is a counter, not a copy of the rows; they are kept per ticker and per day.
+    axes = {
+        "min_liquidity": {limit: Rule("liquidez_2_meses", ">", limit) for limit in min_liquidities},
+        "max_p_vp_pct": {limit: Rule("p_vp", "<", limit / 100) for limit in max_p_vp_pcts},
+        "min_roic_pct": {limit: Rule("roic", ">", limit / 100) for limit in min_roic_pcts},
+    }
+    swept = {rule.metric for axis in axes.values() for rule in axis.values()}
+    tests = [[rule.holds() for rule in axis.values()] for axis in axes.values()]
+    mixes = list(product(*axes.values()))
+    # Each mix is a counter, not a copy of the rows. The counters are kept per ticker and per day.
     counters = (
         daily_screen(fundamentals, quotes, VALUE_SCREEN)
-        .where(test(min(min_liquidities), max(max_p_vp_pcts), min(min_roic_pcts)))
+        .where(passes([rule for rule in VALUE_SCREEN if rule.metric not in swept]))
+        .where(all_of(map(any_of, tests)))
         .groupingSets([["ticker"], ["day"]], *TICKER_DAY)
-        .agg(*exprs(*(f"count_if({test(*mix)}) AS hits_{at}" for at, mix in enumerate(grid))))
+        .agg(F.array(*(F.count_if(all_of(mix)) for mix in product(*tests))).alias("hits"))
     )
-    outcomes = (
-        struct(
-            [
-                f"{liquidity} AS min_liquidity, {p_vp} AS max_p_vp_pct, {roic} AS min_roic_pct",
-                f"coalesce(sum(IF(ticker IS NULL, hits_{at}, 0)), 0) AS hits",
-                f"count_if(day IS NULL AND hits_{at} > 0) AS tickers",
-                f"count_if(ticker IS NULL AND hits_{at} > 0) AS days",
-            ]
+    no_hits = counters.sparkSession.range(1).select(F.array_repeat(F.lit(0), len(mixes)).alias("hits"))
+    is_hit = F.col("hits") > 0
+    thresholds = (F.lit(list(limits))[F.col("mix")] for limits in zip(*mixes))
+    return (
+        counters.unionByName(no_hits, allowMissingColumns=True)
+        .select(*TICKER_DAY, F.posexplode("hits").alias("mix", "hits"))
+        .groupBy(*(threshold.alias(name) for name, threshold in zip(axes, thresholds)))
+        .agg(
+            F.sum(F.when(F.isnull("ticker"), F.col("hits"))).alias("hits"),
+            F.count_if(is_hit & F.isnotnull("ticker")).alias("tickers"),
+            F.count_if(is_hit & F.isnotnull("day")).alias("days"),
         )
-        for at, (liquidity, p_vp, roic) in enumerate(grid)
     )
-    return counters.selectExpr(f"array({', '.join(outcomes)}) AS grid").selectExpr("inline(grid)")
 
 
 def spells(fundamentals: DataFrame, quotes: DataFrame, screen: Screen = VALUE_SCREEN) -> DataFrame:
     """Each unbroken sequence of a ticker's passing rows, with the failing row that ended it."""
-    earlier_failures = """count_if(NOT passes) OVER (
-        PARTITION BY ticker ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    passing, day = F.col("passes"), F.col("day")
+    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily_screen(fundamentals, quotes, screen)
-        .selectExpr(*TICKER_DAY, "cotacao", "passes", f"{earlier_failures} AS spell")
-        .groupBy("ticker", "spell")
+        .withColumn("earlier_failures", F.count_if(~passing).over(earlier))
+        .groupBy("ticker", "earlier_failures")
         .agg(
-            *exprs(
-                "min(day) AS first_day",
-                "max(day) FILTER (WHERE passes) AS last_day",
-                "count_if(passes) AS snapshots",
-                "min_by(cotacao, day) AS entry_price",
-                "max(day) FILTER (WHERE NOT passes) AS exit_day",
-                "max(cotacao) FILTER (WHERE NOT passes) AS exit_price",
-            )
+            F.min(day).alias("first_day"),
+            F.max(F.when(passing, day)).alias("last_day"),
+            F.count_if(passing).alias("snapshots"),
+            F.min_by("cotacao", day).alias("entry_price"),
+            F.max(F.when(~passing, day)).alias("exit_day"),
+            F.max(F.when(~passing, F.col("cotacao"))).alias("exit_price"),
         )
         .where("snapshots > 0")
-        .drop("spell")
+        .drop("earlier_failures")
     )
 
 
@@ -104,21 +107,18 @@ def shortlist(
     fundamentals: DataFrame, quotes: DataFrame, places: int = 10, screen: Screen = VALUE_SCREEN
 ) -> DataFrame:
     """Each day's best passing stocks, by their rank in low EV/EBIT plus their rank in high ROIC."""
-    passing = daily_screen(fundamentals, quotes, screen, "ev_ebit", "roic").where("passes")
-    criteria = materialize(passing.select(*TICKER_DAY, "ev_ebit", "roic")).selectExpr(
-        "*", "stack(2, 'cheap', ev_ebit, 'quality', -roic) AS (criterion, value)"
-    )
-    ranked = (
-        with_ranks(criteria, ["day", "criterion"], "value", "ticker")
-        .groupBy(*TICKER_DAY, "ev_ebit", "roic")
-        .agg(
-            *exprs(
-                "max(below + 1) FILTER (WHERE criterion = 'cheap') AS cheap_rank",
-                "max(below + 1) FILTER (WHERE criterion = 'quality') AS quality_rank",
-            )
-        )
-    )
-    best = top_per_key(ranked, ["day"], "cheap_rank + quality_rank, ticker", places)
+    stock = [*TICKER_DAY, "ev_ebit", "roic"]
+    passing = daily_screen(fundamentals, quotes, screen, "ev_ebit", "roic").where(passes(screen))
+    criteria = [F.col("ev_ebit").alias("cheap_rank"), (-F.col("roic")).alias("quality_rank")]
+    values = materialize(passing.unpivot(stock, criteria, "criterion", "value"))
+
+    def rank(criterion: str) -> Column:
+        return F.max(F.when(F.col("criterion") == criterion, F.col("below") + 1)).alias(criterion)
+
+    ranked = OrderedGroups.of(values, ["day", "criterion"], ["value", "ticker"]).ranked()
+    stocks = ranked.rows.groupBy(*stock).agg(rank("cheap_rank"), rank("quality_rank"))
+    combined_rank = F.col("cheap_rank") + F.col("quality_rank")
+    best = top_per_key(stocks, ["day"], [combined_rank, "ticker"], places)
     return best.select("day", "place", "ticker", "cheap_rank", "quality_rank", "ev_ebit", "roic")
 
 
@@ -126,38 +126,30 @@ def backtest(
     fundamentals: DataFrame, quotes: DataFrame, screen: Screen = VALUE_SCREEN
 ) -> DataFrame:
     """Equal-weight growth of the picks and of all stocks, rebalanced on each month's first run."""
-    months = fundamentals.groupBy(*exprs("trunc(day, 'month')")).agg(*exprs("min(day) AS day"))
-    days = [row.day for row in months.collect()]
+    days = collect_days(fundamentals.groupBy(F.trunc("day", "month")).agg(F.min("day").alias("day")))
     periods = day_sequence(listed_days(fundamentals.sparkSession, days)).select("day", "next_day")
-    rebalancing = on_days("day", days)
-    timeline = "(PARTITION BY ticker ORDER BY day)"
+    is_rebalancing = F.col("day").isin(days)
     outcomes = (
-        daily_screen(fundamentals.where(rebalancing), quotes.where(rebalancing), screen)
+        daily_screen(fundamentals.where(is_rebalancing), quotes.where(is_rebalancing), screen)
         .where("cotacao > 0")
-        .selectExpr(
-            "day",
-            "passes",
-            f"lead(day) OVER {timeline} AS next_day",
-            f"lead(cotacao) OVER {timeline} / cotacao AS growth",
-        )
+        .withColumn("next_day", F.lead("day").over(timeline()))
+        .withColumn("growth", F.lead("cotacao").over(timeline()) / F.col("cotacao"))
         .groupBy("day", "next_day")
         .agg(
-            *exprs(
-                "count(*) AS universe",
-                "count_if(passes) AS picks",
-                "avg(growth) AS universe_growth",
-                "avg(growth) FILTER (WHERE passes) AS pick_growth",
-            )
+            F.count("*").alias("universe"),
+            F.count_if("passes").alias("picks"),
+            F.avg("growth").alias("universe_growth"),
+            F.avg(F.when(F.col("passes"), F.col("growth"))).alias("pick_growth"),
         )
     )
     # From here on there is one row per month.
-    cumulative = "exp(sum(ln(coalesce(pick_growth, 1))) OVER (ORDER BY start_day))"
+    cumulative = F.product(F.coalesce("pick_growth", F.lit(1))).over(Window.orderBy("day"))
     return (
         periods.where("next_day IS NOT NULL")
         .join(F.broadcast(outcomes), ["day", "next_day"], "left")
         .fillna({"universe": 0, "picks": 0})
+        .withColumn("cumulative_growth", cumulative)
         .withColumnsRenamed({"day": "start_day", "next_day": "end_day"})
-        .selectExpr("*", f"{cumulative} AS cumulative_growth")
     )
 
 
@@ -166,11 +158,16 @@ def purchases_on_screen(
 ) -> DataFrame:
     """Per user: their purchases, those with a same-day snapshot, and those whose stock passed."""
     verdicts = daily_screen(fundamentals, quotes, screen).select(*TICKER_DAY, "passes")
+    purchases = dated_trades(trades).where((F.col("quantidade") > 0) & ~is_sale())
     return (
-        lookup(effective_trades(trades).where("NOT is_sale"), verdicts, TICKER_DAY)
+        lookup(purchases, verdicts, TICKER_DAY)
         .groupBy("usuario_id")
-        .agg(*exprs("count(*) purchases", "count(passes) covered", "count_if(passes) on_screen"))
-        .selectExpr("*", "try_divide(on_screen, covered) AS share")
+        .agg(
+            F.count("*").alias("purchases"),
+            F.count("passes").alias("covered"),
+            F.count_if("passes").alias("on_screen"),
+        )
+        .withColumn("share", F.try_divide("on_screen", "covered"))
     )
 
 
@@ -183,23 +180,20 @@ def capped_weights(
     the true factor is the greatest of these. Fewer than 1 / cap stocks can be capped, so a day's
     few largest and the total of the rest decide it, without iterating or sorting the day.
     """
-    passing = daily_screen(fundamentals, quotes, screen).where("passes AND market_cap > 0")
-    members = materialize(passing.select("day", "ticker", "market_cap"))
+    passing = daily_screen(fundamentals, quotes, screen).where(passes(screen))
+    members = materialize(passing.where("market_cap > 0").select("day", "ticker", "market_cap"))
     places = math.ceil(1 / cap)
-    largest = top_per_key(members, ["day"], "market_cap DESC, ticker", places).drop("market_cap")
+    largest = top_per_key(members, ["day"], [F.desc("market_cap"), "ticker"], places)
+    same_day = Window.partitionBy("day")
+    factor = (1 - F.col("capped") * F.col("cap")) / F.col("uncapped_value")
     factors = (
-        members.join(F.broadcast(largest), TICKER_DAY, "left")
-        .groupBy("day", *exprs(f"coalesce(place - 1, {places}) AS capped"))
-        .agg(*exprs("sum(market_cap) AS value", "count(*) AS members"))
-        .selectExpr(
-            "day",
-            "capped",
-            f"greatest({cap}D, 1 / sum(members) OVER (PARTITION BY day)) AS cap",
-            "sum(value) OVER (PARTITION BY day ORDER BY capped DESC) AS uncapped_value",
-        )
+        members.join(F.broadcast(largest.drop("market_cap")), TICKER_DAY, "left")
+        .groupBy("day", F.coalesce(F.col("place") - 1, F.lit(places)).alias("capped"))
+        .agg(F.sum("market_cap").alias("value"), F.count("*").alias("members"))
+        .withColumn("cap", F.greatest(F.lit(cap), 1 / F.sum("members").over(same_day)))
+        .withColumn("uncapped_value", F.sum("value").over(same_day.orderBy(F.desc("capped"))))
         .groupBy("day", "cap")
-        .agg(*exprs("max((1 - capped * cap) / uncapped_value) AS factor"))
-    )
-    return members.join(F.broadcast(factors), "day").selectExpr(
-        "day", "ticker", "market_cap", "least(cap, factor * market_cap) AS weight"
+        .agg(F.max(factor).alias("factor"))
     )
+    weight = F.least("cap", F.col("factor") * F.col("market_cap"))
+    return members.join(F.broadcast(factors), "day").select(*members.columns, weight.alias("weight"))

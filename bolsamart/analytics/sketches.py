@@ -5,36 +5,36 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import daily_fundamentals
-from bolsamart.functions.sql import exprs
+from bolsamart.sources.views import TICKER_DAY, daily_fundamentals, dated_trades
 from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
 
 SCREENED_METRICS = ("p_l", "p_vp", "ev_ebit", "liq2meses", "roic", "divyield", "cresc_rec5a")
+PERCENTILES = (10, 50, 90)
 
 # 2**14 HyperLogLog registers give a standard error of 0.8% in at most 16 KB.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
 
-_DATED = "ticker IS NOT NULL AND data_movimentacao IS NOT NULL"
-
 
 def trader_summaries_table(warehouse: Warehouse) -> Table:
     """Where `trader_summaries` are kept."""
     schema = "ticker string, month date, trades bigint, traders binary"
-    path = f"{warehouse.root}/gold/trader_summaries"
-    return Table(warehouse.spark, path, schema, primary_key=None)
+    return Table(warehouse.spark, f"{warehouse.root}/gold/trader_summaries", schema)
 
 
 def trader_summaries(trades: DataFrame) -> DataFrame:
     """Per ticker and month: the number of trades, and a mergeable sketch of who made them."""
+    traders = F.hll_sketch_agg("usuario_id", _REGISTER_BITS)
     return (
-        trades.where(_DATED)
-        .groupBy("ticker", *exprs("trunc(data_movimentacao, 'month') AS month"))
-        .agg(*exprs("count(*) trades", f"hll_sketch_agg(usuario_id, {_REGISTER_BITS}) AS traders"))
+        dated_trades(trades)
+        .dropna(subset=TICKER_DAY)
+        .groupBy("ticker", F.trunc("day", "month").alias("month"))
+        .agg(F.count("*").alias("trades"), traders.alias("traders"))
     )
 
 
@@ -43,30 +43,36 @@ def distinct_traders(summaries: DataFrame) -> DataFrame:
 
     A month may have several summaries, so those of later trades can simply be appended.
     """
-    periods = "explode(array(substring_index(string(month), '-', 2), 'all')) AS period"
+    year_and_month = F.substring_index(F.col("month").cast("string"), "-", 2)
+    users = F.hll_sketch_estimate(F.hll_union_agg("traders"))
     return (
-        summaries.selectExpr("*", periods)
+        summaries.withColumn("period", F.explode(F.array(year_and_month, F.lit("all"))))
         .groupBy("ticker", "period")
-        .agg(*exprs("sum(trades) AS trades", "hll_sketch_estimate(hll_union_agg(traders)) AS users"))
+        .agg(F.sum("trades").alias("trades"), users.alias("users"))
     )
 
 
 def indicator_quantiles(
     fundamentals: DataFrame, metrics: Sequence[str] = SCREENED_METRICS
 ) -> DataFrame:
-    """Each day's approximate 10th, 50th and 90th percentile of some metrics over all tickers."""
-    summaries = (
-        f"""struct('{name}' AS metric, count({name}) AS n,
-            percentile_approx({name}, array(0.1, 0.5, 0.9), {_RANK_ACCURACY}) AS quantiles)"""
-        for name in metrics
-    )
+    """Each day's approximate `PERCENTILES` of some metrics over all tickers."""
+
+    def summary(name: str) -> Column:
+        shares = [percentile / 100 for percentile in PERCENTILES]
+        return F.struct(
+            F.lit(name).alias("metric"),
+            F.count(name).alias("n"),
+            F.percentile_approx(name, shares, _RANK_ACCURACY).alias("quantiles"),
+        )
+
+    quantiles = (F.col("quantiles")[at].alias(f"p{share}") for at, share in enumerate(PERCENTILES))
     return (
         daily_fundamentals(fundamentals, *metrics)
         .groupBy("day")
-        .agg(*exprs(f"array({', '.join(summaries)}) AS summaries"))
-        .selectExpr("day", "inline(summaries)")
+        .agg(F.array(*map(summary, metrics)).alias("summaries"))
+        .select("day", F.inline("summaries"))
         .where("n > 0")
-        .selectExpr("day", "metric", "n", "quantiles[0] p10", "quantiles[1] p50", "quantiles[2] p90")
+        .select("day", "metric", "n", *quantiles)
     )
 
 
@@ -76,12 +82,13 @@ def heavy_tickers(trades: DataFrame, min_share: float = 0.01) -> DataFrame:
     A frequent-items sketch of this size miscounts by under a twentieth of `min_share`, so a cut
     at three quarters of it misses no heavy ticker.
     """
-    cut, tracked = 0.75 * min_share, math.ceil(100 / min_share)
-    frequent = f"approx_top_k(ticker, {math.ceil(2 / min_share)}, {tracked}) AS frequent"
+    reported, tracked = math.ceil(2 / min_share), math.ceil(100 / min_share)
+    frequent = F.call_function("approx_top_k", F.col("ticker"), F.lit(reported), F.lit(tracked))
     return (
-        trades.where(_DATED)
-        .groupBy(*exprs("year(data_movimentacao) AS ano"))
-        .agg(*exprs("count(*) AS year_trades", frequent))
-        .selectExpr("ano", "inline(frequent) AS (ticker, trades)", "year_trades")
-        .where(f"trades >= {cut} * year_trades")
+        dated_trades(trades)
+        .dropna(subset=TICKER_DAY)
+        .groupBy(F.year("day").alias("ano"))
+        .agg(F.count("*").alias("year_trades"), frequent.alias("frequent"))
+        .select("ano", F.inline("frequent").alias("ticker", "trades"), "year_trades")
+        .where(F.col("trades") >= 0.75 * min_share * F.col("year_trades"))
     )

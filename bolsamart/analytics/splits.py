@@ -2,142 +2,134 @@
 
 No feed announces a split. It shows as a lasting jump in the price while the company's value stays
 the same. A `split_ratio` is the number of new shares per old one, so below 1 for a reverse split.
+A day's `factor` is the number of today's shares that one share of that day has become.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
 
-from bolsamart.analytics.daily import (
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from bolsamart.functions.logic import is_true
+from bolsamart.operators.joins import lookup
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import (
     POSITION,
     TICKER_DAY,
     daily_fundamentals,
     daily_prices,
     effective_trades,
-    last_day,
+    timeline,
 )
-from bolsamart.functions.sql import exprs
-from bolsamart.operators.joins import as_of_join
-from bolsamart.session import materialize
 
 # The least factor by which a price must move to be a split; 3-for-2 is the mildest in common use.
 MIN_JUMP = 1.4
 # How far, as a factor, other evidence may differ from the jump and still confirm it.
 AGREEMENT = 1.2
 
-_TIMELINE = "PARTITION BY ticker ORDER BY day"
-
 
-def _apart(one: str, other: str, factor: float) -> str:
-    return f"(abs(ln({one}) - ln({other})) > ln({factor}))"
+def _within(one: Column | str, other: Column | str, factor: float) -> Column:
+    return is_true(F.abs(F.log(one) - F.log(other)) <= math.log(factor))
 
 
-def _sound_prices(quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Daily prices, with `is_outlier` on the closes that are glitches rather than new levels.
+def _with_outliers(prices: DataFrame) -> DataFrame:
+    """Add `is_outlier` for the closes that are glitches rather than new levels.
 
-    A glitch stands apart from the median of the five prices around it; a lasting step does not.
-    At either end of a series only the other feed can tell the two apart.
+    After a lasting step, half of the four closes around a close still agree with it. A glitch has
+    fewer on its side, and the other feed's price does not back it either.
     """
-    around = f"sort_array(collect_list(close) OVER ({_TIMELINE} ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING))"
-    is_glitch = f"""{_apart("close", "around[(size(around) - 1) DIV 2]", MIN_JUMP)}
-        AND {_apart("close", "around[size(around) DIV 2]", MIN_JUMP)}
-        AND {_apart("close", "cotacao", AGREEMENT)} IS NOT FALSE"""
-    return (
-        daily_prices(quotes, "change", "market_cap")
-        .join(daily_fundamentals(fundamentals, "cotacao", "p_vp"), TICKER_DAY, "left")
-        .selectExpr("*", f"{around} AS around")
-        .selectExpr("* EXCEPT (around)", f"{is_glitch} AS is_outlier")
-    )
+    neighbours = [F.lag("close", offset).over(timeline()) for offset in (-2, -1, 1, 2)]
+    votes = [
+        F.when(_within("close", other, MIN_JUMP), 1).when(other.isNull(), 0).otherwise(-1)
+        for other in neighbours
+    ]
+    return prices.withColumn("is_outlier", (sum(votes) < 0) & ~_within("close", "cotacao", AGREEMENT))
+
+
+def _usual_ratio(measured: Column) -> Column:
+    """The nearest whole number or, below three, half; or the inverse of one."""
+    size = F.greatest(measured, 1 / measured)
+    usual = F.when(size < 3, F.round(size * 2) / 2).otherwise(F.round(size))
+    return F.when(measured > 1, usual).otherwise(1 / usual)
 
 
-def split_factors(quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Daily prices with the day's `split_ratio`, if any, and the `factor` of all later splits.
+def infer_splits(quotes: DataFrame, fundamentals: DataFrame | None = None) -> DataFrame:
+    """Daily prices with `is_outlier`, and the `split_ratio` on the first day at a new level.
 
     A jump is a split if the share count, the book value per share or the quoted daily change
     accounts for it, unless the fundamentals' price stayed where it was. A crash has no such
-    witness. The ratio is rounded to a whole number, or to a half below three.
+    witness. Without `fundamentals`, the quotes are the only evidence.
     """
-
-    def fall(value: str) -> str:
-        before = f"lag({value}) OVER (PARTITION BY ticker, is_outlier ORDER BY day)"
-        return f"try_divide({before}, {value})"
-
-    witnesses = f"""array(
-        {fall("try_divide(close, market_cap)")},
-        {fall("try_divide(cotacao, p_vp)")},
-        {fall("close")} * (1 + change / 100))"""
-    measured = f"get(filter(witnesses, ratio -> NOT {_apart('ratio', 'jump', AGREEMENT)}), 0)"
-    is_split = f"""NOT is_outlier AND {_apart("jump", "1", MIN_JUMP)}
-        AND {_apart("other_jump", "1", AGREEMENT)} IS NOT FALSE"""
-    rounded = "IF(size < 3, round(size * 2) / 2, round(size))"
-    later = "PARTITION BY ticker ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    prices = daily_prices(quotes, "change", "market_cap")
+    if fundamentals is None:
+        prices = prices.withColumns(dict.fromkeys(["cotacao", "p_vp"], F.lit(None).cast("double")))
+    else:
+        prices = prices.join(daily_fundamentals(fundamentals, "cotacao", "p_vp"), TICKER_DAY, "left")
+
+    def fall(value: Column | str) -> Column:
+        sound_days = Window.partitionBy("ticker", "is_outlier").orderBy("day")
+        return F.try_divide(F.lag(value).over(sound_days), value)
+
+    witnesses = {
+        "by_share_count": fall(F.try_divide("close", "market_cap")),
+        "by_book_value": fall(F.try_divide("cotacao", "p_vp")),
+        "by_change": fall("close") * (1 + F.col("change") / 100),
+    }
+    confirming = (F.when(_within(name, "jump", AGREEMENT), F.col(name)) for name in witnesses)
+    stayed = _within("jump", F.lit(1), MIN_JUMP) | _within("other_jump", F.lit(1), AGREEMENT)
     return (
-        _sound_prices(quotes, fundamentals)
-        .selectExpr(
-            "*", f"{fall('close')} jump", f"{fall('cotacao')} other_jump", f"{witnesses} witnesses"
-        )
-        .selectExpr("*", f"IF({is_split}, {measured}, NULL) AS measured")
-        .selectExpr("*", "greatest(measured, 1 / measured) AS size")
-        .selectExpr("*", f"IF(measured > 1, {rounded}, 1 / {rounded}) AS split_ratio")
-        .selectExpr("*", f"collect_list(split_ratio) OVER ({later}) AS later_splits")
-        .selectExpr(
-            *TICKER_DAY,
-            "close",
-            "is_outlier",
-            "split_ratio",
-            "aggregate(later_splits, 1D, (factor, ratio) -> factor * ratio) AS factor",
-        )
+        _with_outliers(prices)
+        .withColumns({"jump": fall("close"), "other_jump": fall("cotacao"), **witnesses})
+        .withColumn("measured", F.when(~F.col("is_outlier") & ~stayed, F.coalesce(*confirming)))
+        .select(*TICKER_DAY, "close", "is_outlier", _usual_ratio(F.col("measured")).alias("split_ratio"))
     )
 
 
+def with_factor(days: DataFrame) -> DataFrame:
+    """Add the `factor` to one row per ticker and day: the product of all later split ratios."""
+    later = Window.partitionBy("ticker").orderBy(F.desc("day"))
+    product = F.product("split_ratio").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return days.withColumn("factor", F.coalesce(product, F.lit(1.0)))
+
+
 def share_splits(quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
     """The inferred splits, on the first day at the new price."""
-    splits = split_factors(quotes, fundamentals).where("split_ratio IS NOT NULL")
+    splits = infer_splits(quotes, fundamentals).where("split_ratio IS NOT NULL")
     return splits.select(*TICKER_DAY, "split_ratio", "close")
 
 
-def restated_trades(trades: DataFrame, factors: DataFrame) -> DataFrame:
-    """Effective trades with their `factor` to today's shares, and the `price` of such a share.
-
-    Trades from before a ticker's first price have no price, and take all its known splits.
-    """
-    sound = factors.where("NOT is_outlier")
-    earliest = sound.groupBy("ticker").agg(*exprs("min_by(factor, day) AS earliest_factor"))
-    history = sound.selectExpr(*TICKER_DAY, "factor", "close / factor AS price")
-    dated = as_of_join(effective_trades(trades), history, "ticker", last_day(factors))
-    return lookup(dated, earliest, ["ticker"]).selectExpr(
-        "* EXCEPT (factor, earliest_factor)", "coalesce(factor, earliest_factor, 1) AS factor"
-    )
-
-
 def adjusted_history(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:
     """Per ticker and priced day: the close, and all users' net holding, in today's shares.
 
     `held` is that holding as the sheets add up, which mixes old and new shares after a split.
+    An outlier has no `adjusted_close`.
     """
-    factors = materialize(split_factors(quotes, fundamentals))
-    flows = (
-        restated_trades(trades, factors)
-        .groupBy(*TICKER_DAY)
-        .agg(*exprs("sum(change) AS change", "sum(change * factor) AS restated_change"))
-    )
-    return (
-        factors.join(flows, TICKER_DAY, "full")
-        .selectExpr(
-            "* EXCEPT (change, restated_change)",
-            "IF(is_outlier, NULL, close / factor) AS adjusted_close",
-            f"coalesce(sum(change) OVER ({_TIMELINE}), 0) AS held",
-            f"coalesce(sum(restated_change) OVER ({_TIMELINE}), 0) AS adjusted_held",
-        )
-        .where("close IS NOT NULL")
-    )
+    flows = effective_trades(trades).groupBy(*TICKER_DAY).agg(F.sum("change").alias("change"))
+    days = with_factor(infer_splits(quotes, fundamentals).join(flows, TICKER_DAY, "full"))
+    change, factor = F.zeroifnull("change"), F.col("factor")
+    restated = {
+        "adjusted_close": F.when(~F.col("is_outlier"), F.col("close") / factor),
+        "held": F.sum(change).over(timeline()),
+        "adjusted_held": F.sum(change * factor).over(timeline()),
+    }
+    return days.withColumns(restated).where("close IS NOT NULL").drop("change")
 
 
 def adjusted_positions(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:
-    """The positions that a split has changed: their `quantity` as entered, and in today's shares."""
+    """The positions traded before a split: their `quantity` as entered, and in today's shares."""
+    listed = F.collect_list(F.struct("day", "split_ratio")).alias("splits")
+    splits = materialize(share_splits(quotes, fundamentals).groupBy("ticker").agg(listed))
+    factor = F.aggregate("later", F.lit(1.0), lambda so_far, split: so_far * split["split_ratio"])
     return (
-        restated_trades(trades, materialize(split_factors(quotes, fundamentals)))
+        lookup(effective_trades(trades), splits, ["ticker"], "inner")
+        .withColumn("later", F.filter("splits", lambda split: split["day"] > F.col("day")))
         .groupBy(*POSITION)
-        .agg(*exprs("sum(change) AS quantity", "round(sum(change * factor), 6) AS adjusted_quantity"))
-        .where("quantity != adjusted_quantity")
+        .agg(
+            F.max(F.size("later")).alias("splits"),
+            F.sum("change").alias("quantity"),
+            F.round(F.sum(F.col("change") * factor), 6).alias("adjusted_quantity"),
+        )
+        .where("splits > 0")
     )

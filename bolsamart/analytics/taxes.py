@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, last_day, latest_attribute
-from bolsamart.analytics.splits import restated_trades, split_factors
-from bolsamart.functions.sql import date_literal, exprs
-from bolsamart.operators.joins import lookup
-from bolsamart.session import materialize
+from bolsamart.analytics.splits import infer_splits, with_factor
+from bolsamart.operators.days import last_day
+from bolsamart.operators.joins import as_of_join, lookup
+from bolsamart.sources.views import POSITION, TICKER_DAY, effective_trades, latest_attribute
 from bolsamart.warehouse.users import valid_users
 
+_DISPOSAL = "struct<day date, is_day_trade boolean, sales double, uncovered double, gain double>"
+
 
 @dataclass(frozen=True)
 class TaxRules:
@@ -29,6 +31,28 @@ class TaxRules:
     exempt_sales: float = 20_000
 
 
+CURRENT_RULES = TaxRules()
+
+
+def _book_day(book: Column, day: Column) -> Column:
+    """A position's shares `held`, their average `cost` and its `disposals`, after one more day."""
+    held, cost, paid, received = book["held"], book["cost"], day["paid"], day["received"]
+    turned = F.least(day["bought"], day["sold"])
+    added, offered = day["bought"] - turned, day["sold"] - turned
+    covered = F.least(offered, held)
+
+    def disposal(is_day_trade: bool, shares: Column, with_cost: Column, basis: Column) -> Column:
+        amounts = shares * received, (shares - with_cost) * received, with_cost * (received - basis)
+        return F.when(shares > 0, F.struct(day["day"], F.lit(is_day_trade), *amounts).cast(_DISPOSAL))
+
+    new = F.array(disposal(True, turned, turned, paid), disposal(False, offered, covered, cost))
+    return F.struct(
+        (held + added - covered).alias("held"),
+        F.when(added > 0, (held * cost + added * paid) / (held + added)).otherwise(cost).alias("cost"),
+        F.concat(book["disposals"], F.array_compact(new)).alias("disposals"),
+    )
+
+
 def disposals(priced: DataFrame) -> DataFrame:
     """The `sales` and `gain` of each position's selling days, from trades that have a `price`.
 
@@ -36,93 +60,90 @@ def disposals(priced: DataFrame) -> DataFrame:
     Sales beyond the known holding have no cost to go by: they are `uncovered`, and gain nothing.
     Netting each day first also bounds a position's array by the calendar.
     """
-    days = priced.groupBy(*POSITION, "day").agg(
-        *exprs(
-            "sum(greatest(change, 0)) AS bought",
-            "sum(greatest(-change, 0)) AS sold",
-            "try_divide(sum(greatest(change, 0) * price), sum(greatest(change, 0))) AS paid",
-            "try_divide(sum(greatest(-change, 0) * price), sum(greatest(-change, 0))) AS received",
-        )
-    )
-    day_trades = days.where("bought > 0 AND sold > 0").selectExpr(
-        *POSITION,
-        "true AS is_day_trade",
+
+    def mean_price(side: str) -> Column:
+        return F.try_divide(F.sum(F.col(side) * F.col("price")), F.sum(side))
+
+    day = F.struct(
         "day",
-        "least(bought, sold) * received AS sales",
-        "0D AS uncovered",
-        "least(bought, sold) * (received - paid) AS gain",
+        F.sum("bought").alias("bought"),
+        F.sum("sold").alias("sold"),
+        mean_price("bought").alias("paid"),
+        mean_price("sold").alias("received"),
     )
-    covered = "least(-move.change, book.held)"
-    sale = f"""struct(move.day, -move.change * move.price AS sales,
-        (-move.change - {covered}) * move.price AS uncovered,
-        {covered} * (move.price - book.cost) AS gain)"""
-    no_sales = "CAST(array() AS array<struct<day date, sales double, uncovered double, gain double>>)"
-    book = f"""aggregate(moves, struct(0D AS held, 0D AS cost, {no_sales} AS sales), (book, move) ->
-        IF(move.change > 0,
-            struct(book.held + move.change AS held,
-                (book.held * book.cost + move.change * move.price) / (book.held + move.change) cost,
-                book.sales),
-            struct(book.held - {covered} held, book.cost, array_append(book.sales, {sale}) sales)))"""
-    move = "struct(day, bought - sold AS change, IF(bought > sold, paid, received) AS price)"
-    ordinary = (
-        days.where("bought != sold")
+    nothing = F.array().cast(f"array<{_DISPOSAL}>").alias("disposals")
+    empty_book = F.struct(F.lit(0.0).alias("held"), F.lit(0.0).alias("cost"), nothing)
+    book = F.aggregate("days", empty_book, _book_day)
+    return (
+        priced.groupBy(*POSITION, "day")
+        .agg(day.alias("totals"))
         .groupBy(*POSITION)
-        .agg(*exprs(f"sort_array(collect_list({move})) AS moves"))
-        .selectExpr(*POSITION, "false AS is_day_trade", f"inline({book}.sales)")
+        .agg(F.sort_array(F.collect_list("totals")).alias("days"))
+        .where(F.array_max("days.sold") > 0)
+        .select(*POSITION, F.inline(book["disposals"]))
     )
-    return day_trades.unionByName(ordinary)
 
 
-def monthly_taxes(typed_disposals: DataFrame, rules: TaxRules = TaxRules()) -> DataFrame:
+def _cents(amount: Column) -> Column:
+    return F.round(amount, 2)
+
+
+def monthly_taxes(typed_disposals: DataFrame, rules: TaxRules = CURRENT_RULES) -> DataFrame:
     """Tax per user, month and category, from `disposals` with the asset's `type`.
 
     With losses carried forward, the gains taxed so far are the highest that the running result
     has ever been, and the loss still to be used is its distance below that peak.
     """
-    category = "CASE WHEN type = 'fund' THEN 'fund' WHEN is_day_trade THEN 'day_trade' ELSE 'ordinary' END"
-    is_exempt = f"category = 'ordinary' AND sum(IF(type = 'stock', sales, 0)) <= {rules.exempt_sales}"
-    months = typed_disposals.selectExpr("*", "trunc(day, 'month') month", f"{category} category")
-    totals = months.groupBy("usuario_id", "month", "category").agg(
-        *exprs(
-            "round(sum(sales), 2) AS sales",
-            "round(sum(uncovered), 2) AS uncovered_sales",
-            "round(sum(gain), 2) AS gain",
-            f"IF({is_exempt}, round(greatest(sum(IF(type = 'stock', gain, 0)), 0), 2), 0) AS exempt_gain",
-        )
+    zero, category = F.lit(0.0), F.col("category")
+    kind = F.when(F.col("type") == "fund", "fund").when(F.col("is_day_trade"), "day_trade")
+    rate = (
+        F.when(category == "fund", rules.fund_rate)
+        .when(category == "day_trade", rules.day_trade_rate)
+        .otherwise(rules.ordinary_rate)
     )
-    account = "(PARTITION BY usuario_id, category ORDER BY month)"
-    rate = f"""CASE category WHEN 'fund' THEN {rules.fund_rate}D
-        WHEN 'day_trade' THEN {rules.day_trade_rate}D ELSE {rules.ordinary_rate}D END"""
+
+    def in_shares(amount: str) -> Column:
+        return F.sum(F.when(F.col("type") == "stock", F.col(amount)))
+
+    is_exempt = (category == "ordinary") & (_cents(in_shares("sales")) <= rules.exempt_sales)
+    account = Window.partitionBy("usuario_id", "category").orderBy("month")
+    net_gain, peak = F.col("gain") - F.col("exempt_gain"), F.col("peak")
     return (
-        totals.selectExpr("*", f"sum(gain - exempt_gain) OVER {account} AS result")
-        .selectExpr("*", f"greatest(max(result) OVER {account}, 0) AS peak")
-        .selectExpr("*", f"round(peak - lag(peak, 1, 0) OVER {account}, 2) AS taxable_gain")
-        .selectExpr(
-            "* EXCEPT (result, peak, taxable_gain)",
-            "round(greatest(gain - exempt_gain - taxable_gain, 0), 2) AS loss_used",
-            "round(peak - result, 2) AS loss_carried",
-            "taxable_gain",
-            f"round(taxable_gain * {rate}, 2) AS tax",
+        typed_disposals.withColumn("category", kind.otherwise("ordinary"))
+        .groupBy("usuario_id", F.trunc("day", "month").alias("month"), "category")
+        .agg(
+            _cents(F.sum("sales")).alias("sales"),
+            _cents(F.sum("uncovered")).alias("uncovered_sales"),
+            _cents(F.sum("gain")).alias("gain"),
+            _cents(F.greatest(F.when(is_exempt, in_shares("gain")), zero)).alias("exempt_gain"),
         )
+        .withColumn("result", F.sum(net_gain).over(account))
+        .withColumn("peak", F.greatest(F.max("result").over(account), zero))
+        .withColumn("taxable_gain", _cents(peak - F.lag(peak, 1, 0.0).over(account)))
+        .withColumn("loss_used", _cents(F.greatest(net_gain - F.col("taxable_gain"), zero)))
+        .withColumn("loss_carried", _cents(peak - F.col("result")))
+        .withColumn("tax", _cents(F.col("taxable_gain") * rate))
+        .drop("result", "peak")
     )
 
 
 def capital_gains(
-    trades: DataFrame,
-    quotes: DataFrame,
-    fundamentals: DataFrame,
-    users: DataFrame,
-    rules: TaxRules = TaxRules(),
+    trades: DataFrame, quotes: DataFrame, users: DataFrame, rules: TaxRules = CURRENT_RULES
 ) -> DataFrame:
     """Each user's statement through the last quote day; `nome` is null for unlisted users.
 
     Sheets hold no prices, so trades are valued at the latest sound close, restated for splits.
     A day trade therefore shows its sales but no gain. Trades without a price are left out.
     """
-    restated = restated_trades(trades, materialize(split_factors(quotes, fundamentals)))
-    priced = restated.where(f"price IS NOT NULL AND day <= {date_literal(last_day(quotes))}")
-    sold = disposals(priced.selectExpr(*POSITION, "day", "change * factor AS change", "price"))
-    taxes = monthly_taxes(lookup(sold, latest_attribute(quotes, "type"), ["ticker"]), rules)
-    names = valid_users(users).selectExpr("id AS usuario_id", "nome")
-    named = lookup(taxes, names, ["usuario_id"])
-    return named.selectExpr("usuario_id", "nome", "* EXCEPT (usuario_id, nome)")
+    end, factor = last_day(quotes), F.col("factor")
+    sound = with_factor(infer_splits(quotes)).where("NOT is_outlier")
+    prices = sound.select(*TICKER_DAY, factor, (F.col("close") / factor).alias("price"))
+    priced = (
+        as_of_join(effective_trades(trades).where(F.col("day") <= F.lit(end)), prices, "ticker", end)
+        .where("price IS NOT NULL")
+        .withColumns({side: F.col(side) * factor for side in ("bought", "sold")})
+    )
+    typed = lookup(disposals(priced), latest_attribute(quotes, "type"), ["ticker"])
+    taxes = monthly_taxes(typed, rules)
+    names = valid_users(users).select(F.col("id").alias("usuario_id"), "nome")
+    return lookup(taxes, names, ["usuario_id"]).select("usuario_id", "nome", *taxes.columns[1:])

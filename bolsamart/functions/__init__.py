@@ -1 +1 @@
-"""Scalar building blocks. Each takes and returns Spark SQL expression text."""
+"""Column expressions. All are built-in Spark functions underneath, so they stay in the JVM."""

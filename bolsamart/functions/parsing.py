@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _plain_number(text: str, point: str) -> str:
-    """The text if it is a sign, digits and decimals only; casts alone also take '1e3' or 'NaN'."""
-    return rf"regexp_substr({text}, r'\A[+-]?[0-9]+(?:[{point}][0-9]+)?\z')"
+# The accepted shapes. A cast alone would also take '1e3', 'NaN', ' 7 ' or '2024-1-5'.
+_LOCALE_NUMBER = r"\A[+-]?[0-9]+(?:,[0-9]+)?\z"
+_PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def locale_number(text: str, number_type: str = "double") -> str:
-    """Brazilian notation as a number: '-1.234,56' is -1234.56."""
-    digits = _plain_number(f"replace({text}, '.', '')", ",")
-    return f"CAST(replace({digits}, ',', '.') AS {number_type})"
+def _without(text: Column | str, mark: str) -> Column:
+    return F.replace(text, F.lit(mark))
 
 
-def percent_fraction(text: str, number_type: str = "double") -> str:
+def _if_shaped(text: Column | str, shape: str) -> Column:
+    return F.regexp_substr(text, F.lit(shape))
+
+
+def _decimal_comma(text: Column, number_type: str) -> Column:
+    return F.replace(_if_shaped(text, _LOCALE_NUMBER), F.lit(","), F.lit(".")).cast(number_type)
+
+
+def locale_number(text: Column | str) -> Column:
+    """Brazilian notation as a double: '-1.234,56' is -1234.56."""
+    return _decimal_comma(_without(text, "."), "double")
+
+
+def percent_fraction(text: Column | str, number_type: str = "double") -> Column:
     """Brazilian percent text as a fraction: '1.234,56%' is 12.3456."""
-    number = locale_number(f"trim(replace(replace({text}, '%', ''), '.', ''))", number_type)
-    return f"CAST({number} / 100 AS {number_type})"
+    percent = _decimal_comma(F.trim(_without(_without(text, "%"), ".")), number_type)
+    return (percent / 100).cast(number_type)
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column | str) -> Column:
     """A plain decimal such as '200.0', rounded half to even, if it fits 32 bits."""
-    return f"try_cast(bround(try_cast({_plain_number(text, '.')} AS decimal(38, 27))) AS int)"
+    exact = _if_shaped(text, _PLAIN_NUMBER).try_cast("decimal(38, 27)")
+    return F.bround(exact).try_cast("int")
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column | str) -> Column:
     """An existing date, written exactly as yyyy-MM-dd."""
-    shape = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-    return f"try_cast(regexp_substr({text}, r'{shape}') AS date)"
+    return _if_shaped(text, _ISO_DATE).try_cast("date")
 
 
-def header_name(text: str) -> str:
+def header_name(text: Column | str) -> Column:
     """A page header as a column name: 'Dív.Brut/ Patrim.' is 'dívbrut__patrim'."""
-    return f"translate(lower({text}), ' /.', '__')"
+    return F.translate(F.lower(text), " /.", "__")

@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from bolsamart.functions.logic import all_of
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -15,13 +20,14 @@ class Rule:
     comparison: Literal["<", ">"]
     threshold: float
 
-    def holds(self, number_type: str = "double") -> str:
+    def holds(self, number_type: str = "double") -> Column:
         """The test, for a metric stored as `number_type`.
 
         The threshold takes the metric's type. Otherwise Spark would widen a 32-bit 10% to
         0.10000000149 and let it pass `> 0.1`.
         """
-        return f"{self.metric} {self.comparison} CAST({self.threshold} AS {number_type})"
+        value, bound = F.col(self.metric), F.lit(self.threshold).cast(number_type)
+        return value > bound if self.comparison == ">" else value < bound
 
 
 Screen = Sequence[Rule]
@@ -38,9 +44,9 @@ VALUE_SCREEN: Screen = (
 )
 
 
-def passes(screen: Screen, number_type: str = "double") -> str:
+def passes(screen: Screen, number_type: str = "double") -> Column:
     """Whether a row meets every rule; null or false if it does not."""
-    return "({})".format(" AND ".join(rule.holds(number_type) for rule in screen))
+    return all_of(rule.holds(number_type) for rule in screen)
 
 
 def with_thresholds(screen: Screen, **thresholds: float) -> Screen:

@@ -1,7 +1,19 @@
 """The side and sign of a trade line."""
 
-# Only this exact spelling sells. Anything else, null included, counts as a purchase.
-IS_SALE = "(tipo_negociacao <=> 'venda')"
+from __future__ import annotations
 
-# Widened first, because the lowest 32-bit integer has no 32-bit negative.
-SIGNED_QUANTITY = f"(CAST(quantidade AS bigint) * IF({IS_SALE}, -1, 1))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SALE = "venda"
+
+
+def is_sale() -> Column:
+    """Only the exact spelling sells. Anything else, null included, counts as a purchase."""
+    return F.col("tipo_negociacao").eqNullSafe(SALE)
+
+
+def signed_quantity() -> Column:
+    """The quantity, negated for a sale. It has 64 bits, as the lowest int has no int negative."""
+    quantity = F.col("quantidade").cast("bigint")
+    return F.when(is_sale(), -quantity).otherwise(quantity)

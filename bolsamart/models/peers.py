@@ -6,16 +6,26 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY, latest_fundamentals
-from bolsamart.functions.sql import exprs
-from bolsamart.operators.ordered import with_ranks
-from bolsamart.session import concurrently, materialize
+from bolsamart.operators.running import OrderedGroups
+from bolsamart.scratch import materialize
+from bolsamart.session import concurrently
+from bolsamart.sources.views import TICKER_DAY, latest_fundamentals
 
 PEER_METRICS = ("p_vp", "ev_ebit", "roic", "divyield", "cresc_rec5a", "divbrut__patrim")
 
 
-def peer_clusters(fundamentals: DataFrame, clusters: int = 8, restarts: int = 4) -> DataFrame:
+def rank_points(stocks: DataFrame, stock_count: int) -> DataFrame:
+    """Each stock's `features`: per metric, the share of all stocks with a strictly lower value."""
+    values = stocks.unpivot(TICKER_DAY, list(PEER_METRICS), "metric", "value")
+    ranked = OrderedGroups.of(values, ["metric"], ["value", "ticker"]).ranked().rows
+    share = F.col("below") / stock_count
+    shares = (F.zeroifnull(F.max(F.when(F.col("metric") == name, share))) for name in PEER_METRICS)
+    return ranked.groupBy(*TICKER_DAY).agg(F.array(*shares).alias("features"))
+
+
+def peer_clusters(fundamentals: DataFrame, clusters: int = 8, restarts: int = 3) -> DataFrame:
     """K-means on the latest metrics, each as a rank share so that no scale or outlier dominates.
 
     K-means finds a local optimum only, so the best of several starts is kept.
@@ -23,16 +33,8 @@ def peer_clusters(fundamentals: DataFrame, clusters: int = 8, restarts: int = 4)
     stocks = materialize(latest_fundamentals(fundamentals, *PEER_METRICS).dropna())
     stock_count = stocks.count()
     if stock_count < 2:
-        return stocks.selectExpr(*TICKER_DAY, "0 AS cluster_no")
-    values = stocks.selectExpr(
-        *TICKER_DAY, f"posexplode(array({', '.join(PEER_METRICS)})) AS (axis, value)"
-    )
-    shares = (f"max(IF(axis = {at}, below, 0)) / {stock_count}" for at in range(len(PEER_METRICS)))
-    points = materialize(
-        with_ranks(values, ["axis"], "value", "ticker")
-        .groupBy(*TICKER_DAY)
-        .agg(*exprs(f"array({', '.join(shares)}) AS features"))
-    )
+        return stocks.select(*TICKER_DAY, F.lit(0).alias("cluster_no"))
+    points = materialize(rank_points(stocks, stock_count))
     starts = (
         KMeans(k=clusters, seed=seed, maxIter=30, tol=0.003, predictionCol="cluster_no")
         for seed in range(restarts)

@@ -9,27 +9,43 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, effective_trades, latest_attribute
-from bolsamart.functions.sql import date_literal, exprs
 from bolsamart.operators.joins import lookup, with_group_totals
-from bolsamart.operators.ordered import OrderedGroups
 from bolsamart.operators.pick import top_per_key
-from bolsamart.session import materialize
+from bolsamart.operators.running import OrderedGroups, row_count, sum_of
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import POSITION, effective_trades, latest_attribute
 
 # Everyone's mix of sectors weighs as much as this many of a user's own tickers.
 PRIOR_TICKERS = 5
 
+_OVERALL = "overall"
+
 
 def _bought_before(trades: DataFrame, quotes: DataFrame, cutoff: date | None) -> DataFrame:
     """Each user's distinct quoted tickers, with the sector known at the time."""
-    earlier = f"day < {date_literal(cutoff)}"
-    listed = quotes.selectExpr("stock AS ticker").distinct()
-    sectors = listed.join(latest_attribute(quotes.where(earlier), "sector"), "ticker", "left")
-    bought = effective_trades(trades).where(f"NOT is_sale AND {earlier}").select(*POSITION)
+    is_earlier = F.col("day") < F.lit(cutoff)
+    listed = quotes.select("ticker").distinct()
+    sectors = listed.join(latest_attribute(quotes.where(is_earlier), "sector"), "ticker", "left")
+    bought = effective_trades(trades).where(is_earlier & ~F.col("is_sale")).select(*POSITION)
     return lookup(bought.distinct(), sectors, ["ticker"], "inner")
 
 
+def _chart_entries(charted: DataFrame, purchases: int) -> DataFrame:
+    """Each ticker's `position` and `share` of the buyers in a chart, and its `overall_share`."""
+    buyers = F.col("buyers")
+    counted = charted.groupBy("chart", "ticker").agg(F.count("*").alias("buyers"))
+    entries = materialize(counted.withColumn("unpopularity", -buyers))
+    charts = (
+        OrderedGroups.of(entries, ["chart"], ["unpopularity", "ticker"])
+        .so_far(position=row_count())
+        .overall(chart_buyers=sum_of(buyers))
+        .with_columns(share=buyers / F.col("chart_buyers"), overall_share=buyers / purchases)
+    )
+    return charts.rows.select("chart", "position", "ticker", "share", "overall_share")
+
+
 def recommend(
     trades: DataFrame, quotes: DataFrame, cutoff: date | None, places: int = 10
 ) -> DataFrame:
@@ -37,31 +53,22 @@ def recommend(
 
     Within a sector all users rank tickers alike, and so they do across the sectors they have never
     touched. A user's best therefore lie at the head of their own sectors' charts or of the overall
-    chart, no deeper than `places` plus what they own there. Only those are scored.
+    chart, no deeper than `places` plus what they own there. Scoring only those misses none.
     """
     bought = materialize(_bought_before(trades, quotes, cutoff))
-    charted = bought.selectExpr(
-        *POSITION, "explode(array('overall', concat('sector ', coalesce(sector, '')))) AS chart"
-    )
-    buyers = charted.groupBy("chart", "ticker").agg(*exprs("count(*) AS buyers"))
-    shares = with_group_totals(buyers, ["chart"], "sum(buyers) AS total").selectExpr(
-        "chart", "ticker", "-buyers AS unpopularity", "buyers / total AS share"
+    sector_chart = F.concat_ws(" ", F.lit("sector"), "sector")
+    charted = bought.withColumn("chart", F.explode(F.array(F.lit(_OVERALL), sector_chart)))
+    tastes = charted.groupBy("usuario_id", "chart").agg(F.count("*").alias("owned"))
+    heads = with_group_totals(tastes, ["usuario_id"], all_owned=F.max("owned")).withColumn(
+        "position", F.explode(F.sequence(F.lit(1), F.col("owned") + places))
     )
-    charts = OrderedGroups.of(materialize(shares), ["chart"], ["unpopularity", "ticker"])
-    entries = charts.running(position=("sum", "1")).rows.drop("unpopularity")
-    # A ticker's sector entry also carries its overall share, which is the pull towards everyone.
-    overall = shares.where("chart = 'overall'").selectExpr("ticker", "share AS overall_share")
-    entries = lookup(entries, overall, ["ticker"])
-
-    tastes = charted.groupBy("usuario_id", "chart").agg(*exprs("count(*) AS owned"))
-    tastes = with_group_totals(tastes, ["usuario_id"], "max(owned) AS all_owned")
-    heads = tastes.selectExpr("*", f"explode(sequence(1L, owned + {places})) AS position")
-    weight = f"IF(chart = 'overall', 0, owned * share) + {PRIOR_TICKERS} * overall_share"
+    own_taste = F.when(F.col("chart") == _OVERALL, 0).otherwise(F.col("owned") * F.col("share"))
+    weight = own_taste + PRIOR_TICKERS * F.col("overall_share")
     scored = (
-        lookup(heads, entries, ["chart", "position"], "inner")
+        lookup(heads, _chart_entries(charted, bought.count()), ["chart", "position"], "inner")
         .groupBy(*POSITION)
-        .agg(*exprs(f"max(({weight}) / (all_owned + {PRIOR_TICKERS})) AS score"))
+        .agg(F.max(weight / (F.col("all_owned") + PRIOR_TICKERS)).alias("score"))
         .join(bought, POSITION, "left_anti")
     )
-    best = top_per_key(scored, ["usuario_id"], "score DESC, ticker", places)
+    best = top_per_key(scored, ["usuario_id"], [F.desc("score"), "ticker"], places)
     return best.select("usuario_id", "place", "ticker", "score")

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY, daily_fundamentals, daily_quotes, last_day
-from bolsamart.functions.sql import date_literal
+from bolsamart.operators.days import last_day
 from bolsamart.operators.least_squares import fit, prediction
-from bolsamart.session import materialize
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import TICKER_DAY, daily_fundamentals, daily_quotes, timeline
+
+FAIR_VALUE_FEATURES = ("roe", "cresc_rec5a", "divbrut__patrim")
+# The stretches, in quotes, over which a forecast compares recent volume with the usual one.
+VOLUME_HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
 
 
 def fair_values(fundamentals: DataFrame, min_stocks: int = 5) -> DataFrame:
     """Each stock's P/B beside what that day's market pays for its profitability, growth and debt."""
-    features = ["roe", "cresc_rec5a", "divbrut__patrim"]
-    plausible = "p_vp > 0 AND abs(roe) < 1 AND abs(cresc_rec5a) < 1 AND divbrut__patrim IS NOT NULL"
-    stocks = materialize(daily_fundamentals(fundamentals, "p_vp", *features).where(plausible))
-    models = fit(stocks, ["day"], features, "ln(p_vp)").where(f"observations >= {min_stocks}")
+    stocks = materialize(
+        daily_fundamentals(fundamentals, "p_vp", *FAIR_VALUE_FEATURES)
+        .where("p_vp > 0 AND abs(roe) < 1 AND abs(cresc_rec5a) < 1")
+        .dropna()
+    )
+    models = fit(stocks.withColumn("target", F.log("p_vp")), ["day"], FAIR_VALUE_FEATURES, "target")
     return (
-        stocks.join(F.broadcast(models), "day")
-        .selectExpr("day", "ticker", "p_vp", f"exp({prediction(features)}) AS fair_p_vp")
-        .selectExpr("*", "p_vp / fair_p_vp AS relative_price")
+        stocks.join(F.broadcast(models.where(F.col("observations") >= min_stocks)), "day")
+        .select("day", "ticker", "p_vp", F.exp(prediction(FAIR_VALUE_FEATURES)).alias("fair_p_vp"))
+        .withColumn("relative_price", F.col("p_vp") / F.col("fair_p_vp"))
     )
 
 
@@ -31,31 +37,27 @@ def volume_forecasts(quotes: DataFrame, min_history: int = 5) -> DataFrame:
     and month's departure from that level lasts. With nothing to learn from, none of it does.
     """
 
-    def mean_of_last(days: int | str) -> str:
-        frame = f"ROWS BETWEEN {days} PRECEDING AND 1 PRECEDING"
-        return f"avg(actual) OVER (PARTITION BY ticker ORDER BY day {frame})"
+    def mean_since(start: int) -> Column:
+        return F.avg("actual").over(timeline().rowsBetween(start, -1))
 
-    features = ["(previous - usual)", "(last_week - usual)", "(last_month - usual)"]
+    features, usual = list(VOLUME_HORIZONS), mean_since(Window.unboundedPreceding)
     history = materialize(
         daily_quotes(quotes, "volume")
         .where("volume >= 0")
-        .selectExpr(*TICKER_DAY, "log1p(volume) AS actual")
-        .selectExpr(
+        .select(*TICKER_DAY, F.log1p("volume").alias("actual"))
+        .select(
             "*",
-            f"{mean_of_last(1)} AS previous",
-            f"{mean_of_last(5)} AS last_week",
-            f"{mean_of_last(20)} AS last_month",
-            f"{mean_of_last('UNBOUNDED')} AS usual",
-            "row_number() OVER (PARTITION BY ticker ORDER BY day) - 1 AS earlier",
-            f"trunc({date_literal(last_day(quotes))}, 'month') AS test_month",
-        )
-        .where(f"earlier >= {min_history}")
-    )
-    model = fit(history.where("day < test_month"), ["test_month"], features, "(actual - usual)")
-    return (
-        history.where("day >= test_month")
-        .join(F.broadcast(model), "test_month", "left")
-        .selectExpr(
-            *TICKER_DAY, "actual", "previous", f"usual + coalesce({prediction(features)}, 0) predicted"
+            F.lag("actual").over(timeline()).alias("previous"),
+            F.row_number().over(timeline()).alias("quote_no"),
+            usual.alias("usual"),
+            *((mean_since(-length) - usual).alias(name) for name, length in VOLUME_HORIZONS.items()),
         )
+        .where(F.col("quote_no") > min_history)
     )
+    is_test = F.col("day") >= F.trunc(F.lit(last_day(quotes)), "month")
+    training = history.where(~is_test).withColumn("departure", F.col("actual") - F.col("usual"))
+    model = fit(training, [], features, "departure").collect()[0]
+    coefficients = {"intercept": F.lit(model.intercept or 0.0), "slopes": F.lit(model.slopes)}
+    predicted = (F.col("usual") + prediction(features)).alias("predicted")
+    tested = history.where(is_test).withColumns(coefficients)
+    return tested.select(*TICKER_DAY, "actual", "previous", predicted)

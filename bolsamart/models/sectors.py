@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import latest_attribute, latest_fundamentals
-from bolsamart.functions.sql import exprs
 from bolsamart.schemas import METRICS
-from bolsamart.session import concurrently, materialize
+from bolsamart.scratch import materialize
+from bolsamart.session import concurrently
+from bolsamart.sources.views import latest_attribute, latest_fundamentals
 
 # Executors get this module's code with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -64,24 +64,24 @@ class SectorModel:
 
 def _with_features(stocks: DataFrame) -> DataFrame:
     """Metrics centred on their median and squashed into (-1, 1). A missing one counts as median."""
-    quartiles = stocks.selectExpr(
-        *(f"percentile_approx({name}, array(0.25, 0.5, 0.75))" for name in METRICS)
-    ).first()
+    quartiles = stocks.agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]) for name in METRICS))
 
-    def squashed(name: str, low: float = 0, median: float = 0, high: float = 0) -> str:
-        return f"coalesce(tanh(({name} - {median}D) / {2 * (high - low) or 1}D), 0)"
+    def squashed(name: str, found: list[float] | None) -> Column:
+        low, median, high = found or (0, 0, 0)
+        return F.zeroifnull(F.tanh((F.col(name) - median) / (2 * (high - low) or 1)))
 
-    features = (squashed(name, *(found or ())) for name, found in zip(METRICS, quartiles))
-    return stocks.selectExpr("ticker", "known_sector", f"array({', '.join(features)}) AS features")
+    features = F.array(*map(squashed, METRICS, quartiles.collect()[0]))
+    return stocks.select("ticker", "known_sector", features.alias("features"))
 
 
-def _fit(labelled: DataFrame) -> SectorModel | None:
-    width = len(METRICS)
-    mean = f"array({', '.join(f'avg(features[{at}])' for at in range(width))}) AS mean"
-    per_sector = labelled.groupBy("known_sector").agg(*exprs("count(*) AS stocks", mean))
-    products = labelled.selectExpr("features", "posexplode(features) AS (axis, value)")
-    moments = products.groupBy("axis").agg(
-        *exprs(f"array({', '.join(f'sum(value * features[{at}])' for at in range(width))})")
+def fit_sectors(labelled: DataFrame) -> SectorModel | None:
+    """The model of some stocks' `features` and `known_sector`, or None without any."""
+    features = [F.col("features")[at] for at in range(len(METRICS))]
+    per_sector = labelled.groupBy("known_sector").agg(F.count("*"), F.array(*map(F.avg, features)))
+    moments = (
+        labelled.select("features", F.posexplode("features").alias("axis", "value"))
+        .groupBy("axis")
+        .agg(F.array(*(F.sum(F.col("value") * feature) for feature in features)))
     )
     sectors, moment_rows = concurrently(
         labelled.sparkSession, lambda: per_sector.take(MAX_SECTORS + 1), moments.collect
@@ -93,7 +93,7 @@ def _fit(labelled: DataFrame) -> SectorModel | None:
     names, counts, means = zip(*sorted(sectors))
     counts, means = np.array(counts), np.array(means)
     scatter = np.array([row for _, row in sorted(moment_rows)]) - (means.T * counts) @ means
-    scatter += (RIDGE + RIDGE_PER_STOCK * counts.sum()) * np.eye(width)
+    scatter += (RIDGE + RIDGE_PER_STOCK * counts.sum()) * np.eye(len(features))
     whitening = np.linalg.inv(np.linalg.cholesky(scatter)).T
     return SectorModel(pd.Index(names), counts, means @ whitening, whitening)
 
@@ -103,13 +103,11 @@ def predict_sectors(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
     known = latest_attribute(quotes, "sector").toDF("ticker", "known_sector")
     latest = latest_fundamentals(fundamentals, *METRICS).join(known, "ticker", "left")
     stocks = _with_features(materialize(latest))
-    model = _fit(stocks.where("known_sector IS NOT NULL"))
-    if model is None:
-        return stocks.selectExpr("ticker", "known_sector", "string(NULL) AS predicted_sector")
+    model = fit_sectors(stocks.where("known_sector IS NOT NULL"))
 
     @F.pandas_udf("string")
     def likeliest(features: pd.Series, known_sector: pd.Series) -> pd.Series:
         return model.predict(np.stack(features), known_sector)
 
-    predicted = stocks.withColumn("predicted_sector", likeliest("features", "known_sector"))
-    return predicted.drop("features")
+    predicted = likeliest("features", "known_sector") if model else F.lit(None).cast("string")
+    return stocks.select("ticker", "known_sector", predicted.alias("predicted_sector"))

@@ -7,36 +7,36 @@ pass roughly halves a chain. It needs only a node's smallest neighbour, never th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs
-from bolsamart.operators.joins import lookup
-from bolsamart.session import materialize
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(*exprs("min(low) AS smallest"))
+from bolsamart.operators.joins import lookup, with_group_totals
+from bolsamart.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, ["low"]).selectExpr("high", "coalesce(smallest, low) AS low")
+    """Move each edge's low end on to that node's own smallest neighbour."""
+    onward = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
+    return lookup(edges, onward, ["low"]).select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    joined = lookup(edges, _smallest_neighbours(edges), ["high"])
-    return joined.selectExpr("IF(low = smallest, high, low) AS high", "smallest AS low").distinct()
+    """Attach each node, and its other lower neighbours, to the smallest of them."""
+    attached = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
+    with_smallest = with_group_totals(edges, ["high"], smallest=F.min("low"))
+    return with_smallest.select(attached, "smallest").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    tangled = ends.groupBy("node").agg(*exprs("any(is_leaf) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    """Whether every high end occurs just once, so that it hangs directly on its root."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    is_tangled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with the smallest node of its component, `root`. Roots have no row."""
-    ordered = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
+    ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(ordered.where("high != low").distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS root")
+    return edges.toDF("node", "root")

@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bolsamart.schemas import columns
 
+_FRACTIONAL = ("float", "double", "decimal")
+_INTEGRAL = ("int", "bigint")
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Select the schema's columns by name and cast them to its types.
 
     A fraction that goes into an integer column is rounded half to even, not cut off.
     """
-    found = dict(rows.dtypes)
-
-    def fitted(name: str, wanted: str) -> str:
-        fractional = found.get(name, "").startswith(("float", "double", "decimal"))
-        value = f"bround({name})" if fractional and wanted.endswith("int") else name
-        return f"CAST({value} AS {wanted}) AS {name}"
-
-    return rows.selectExpr(*(fitted(*column) for column in columns(schema).items()))
+    found, wanted = dict(rows.dtypes), columns(schema)
+    missing = [name for name in wanted if name not in found]
+    if missing:
+        raise ValueError(f"the rows lack the columns {missing}")
 
+    def fitted(name: str, kind: str) -> Column | str:
+        if found[name] == kind:
+            return name
+        loses_fraction = kind in _INTEGRAL and found[name].startswith(_FRACTIONAL)
+        return (F.bround(name) if loses_fraction else F.col(name)).cast(kind).alias(name)
 
-def no_rows_sql(schema: str) -> str:
-    """A query with the schema's columns and no rows."""
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns(schema).items())
-    return f"SELECT {nulls} LIMIT 0"
+    return rows.select(*(fitted(name, kind) for name, kind in wanted.items()))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer can drop from joins and unions."""
-    return spark.sql(no_rows_sql(schema))
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from bolsamart.functions.sql import exprs
+from pyspark.sql import functions as F
 
 EXAMPLES_SHOWN = 5
 
@@ -17,38 +16,46 @@ class ConstraintError(ValueError):
 
 def refuse_any(violations: DataFrame, problem: str) -> None:
     """Raise `ConstraintError`, with a few examples, unless `violations` is empty."""
-    examples = violations.selectExpr("to_json(struct(*))").take(EXAMPLES_SHOWN)
+    examples = violations.select(F.to_json(F.struct("*"))).take(EXAMPLES_SHOWN)
     if examples:
         raise ConstraintError(f"{problem}, for example {', '.join(row[0] for row in examples)}")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
+def unique_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys found in several rows, with their `row_count`. Keys with a null are exempt."""
-    counts = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*exprs("count(*) AS row_count"))
-    return counts.where("row_count > 1")
+    return _key_counts(rows.dropna(subset=list(keys)), keys).where("row_count > 1")
+
+
+def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold a null or are found in several rows, with their `row_count`."""
+    offends = F.col("row_count") > 1
+    for key in keys:
+        offends |= F.col(key).isNull()
+    return _key_counts(rows, keys).where(offends)
 
 
-def check_primary_key(rows: DataFrame, key: str, above: int | None = None) -> tuple[int, int]:
+def check_primary_key(rows: DataFrame, key: str, above: int | None = None) -> int | None:
     """Prove an integer key unique, never null and, if given, `above` those stored before.
 
-    Returns the row count and the highest key, both 0 without rows. Each key sets one bit of a
-    64-bit word, so this exact test shuffles up to 64 times less than a distinct count would.
+    Returns the highest key, or None without rows. Each key sets one bit of a 64-bit word, so this
+    exact test shuffles up to 64 times less than a distinct count would.
     """
-    words = rows.groupBy(*exprs(f"shiftright({key}, 6)")).agg(
-        *exprs(
-            f"bit_count(bit_or(shiftleft(1L, CAST({key} & 63 AS int)))) AS keys",
-            "count(*) AS row_count",
-            f"min({key}) AS lowest",
-            f"max({key}) AS highest",
-        )
+    place = F.col(key).bitwiseAND(63).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.bit_count(F.bit_or(bit)).alias("keys"),
+        F.count("*").alias("row_count"),
+        F.min(key).alias("lowest"),
+        F.max(key).alias("highest"),
     )
-    summary = words.selectExpr("sum(keys)", "sum(row_count)", "min(lowest)", "max(highest)")
-    keys, row_count, lowest, highest = summary.first()
-    if not row_count:
-        return 0, 0
-    if keys != row_count:
-        offending = rows.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-        refuse_any(offending, f"{key} is null or repeated")
-    if above is not None and lowest <= above:
+    totals = words.agg(F.sum("keys"), F.sum("row_count"), F.min("lowest"), F.max("highest"))
+    distinct_keys, row_count, lowest, highest = totals.collect()[0]
+    if distinct_keys != row_count:
+        refuse_any(primary_key_violations(rows, [key]), f"{key} is null or repeated")
+    if row_count and above is not None and lowest <= above:
         raise ConstraintError(f"{key} {lowest} is not above the stored maximum {above}")
-    return row_count, highest
+    return highest

@@ -1,8 +1,9 @@
-"""Each item's most frequent partners in baskets, exactly, without shuffling pairs of items.
+"""Each item's most frequent partners in baskets, exactly, as a blocked sparse matrix product.
 
-The item-by-item count matrix is cut into tiles by hashing items into blocks. A basket sends each
-tile just its two relevant pieces, so a basket of n items costs n times the number of blocks
-rather than n squared. A task counts one tile and lets only each item's leaders out.
+The item-by-item count matrix is cut into tiles by hashing items into blocks, with as many tiles as
+keeps each one small. A basket sends a tile just its two relevant pieces, so a basket of n items
+costs n times the number of blocks rather than n squared. A task counts one tile in memory and
+lets only each item's leaders out. Pairs of items never exist as rows.
 """
 
 from __future__ import annotations
@@ -10,63 +11,99 @@ from __future__ import annotations
 import math
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs
 from bolsamart.operators.joins import lookup
+from bolsamart.operators.numbering import with_dense_ids
 from bolsamart.operators.pick import top_per_key
+from bolsamart.scratch import materialize
 
 # Executors get this module's code with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MEMBERS_PER_TILE = 250_000
 CELLS_PER_STRIP = 2_000_000
+# An item's code is its place by name, followed by one bit for each basket that is set aside.
+SET_ASIDE_BITS = 8
 
 
 def tile_leaders(tile: pd.DataFrame, places: int, min_common: int) -> pd.DataFrame:
-    """The best partners of each item in a tile, counted in strips of bounded memory."""
-    items = tile[["items", "baskets"]].assign(cells=tile["others"].map(len)).explode("items")
-    others = tile[["others"]].explode("others")
-    items["item"], item_names = pd.factorize(items.pop("items"))
-    others["other"], other_names = pd.factorize(others.pop("others"), sort=True)
+    """The best partners of each item code in a tile, counted in strips of bounded memory."""
+    items = tile[["item", "baskets"]].assign(cells=tile["other"].map(len)).explode("item")
+    items, others = items.astype("int64"), tile[["other"]].explode("other").astype("int64")
     strip_of_item = items.groupby("item")["cells"].sum().cumsum() // CELLS_PER_STRIP
-    itself = other_names.get_indexer(item_names)
 
     leaders = []
     for _, strip in items.groupby(items["item"].map(strip_of_item).to_numpy()):
-        counts = strip.join(others).groupby(["item", "other"], as_index=False)["baskets"].sum()
-        counts = counts[(counts.baskets >= min_common) & (counts.other != itself[counts.item])]
-        ranked = counts.sort_values(["baskets", "other"], ascending=[False, True])
+        cells = strip.join(others).groupby(["item", "other"], as_index=False)["baskets"].sum()
+        both_in = (cells["item"] & cells["other"]).to_numpy().astype(np.uint8)
+        set_aside = np.unpackbits(both_in[:, None], axis=1).sum(axis=1, dtype=np.int64)
+        cells["common"] = cells.pop("baskets") + set_aside
+        cells = cells[(cells["common"] >= min_common) & (cells["item"] != cells["other"])]
+        ranked = cells.sort_values(["common", "other"], ascending=[False, True])
         leaders.append(ranked.groupby("item").head(places))
-    best = pd.concat(leaders)
-    return pd.DataFrame(
-        {"item": item_names[best.item], "other": other_names[best.other], "common": best.baskets}
+    return pd.concat(leaders)
+
+
+def _coded_items(members: DataFrame, set_aside: list, min_common: int) -> DataFrame:
+    """The items in enough `baskets` to have a partner, with a `code` that sorts like the name."""
+    bit = F.lit(0)
+    for at, basket in enumerate(set_aside):
+        bit = F.when(F.col("basket") == basket, 2**at).otherwise(bit)
+    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
+    numbered = with_dense_ids(materialize(items.where(F.col("baskets") >= min_common)), ["item"])
+    code = F.shiftleft("id", SET_ASIDE_BITS) + F.col("bits")
+    return materialize(numbered.select("item", "baskets", code.alias("code")))
+
+
+def _tiles(coded_members: DataFrame, blocks: int) -> DataFrame:
+    """Per tile, the pairs of pieces that meet there and the number of `baskets` with that pair."""
+    block = F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block")
+    pieces = coded_members.groupBy("basket", block).agg(
+        F.sort_array(F.collect_list("code")).alias("item")
+    )
+    # Equal pieces are merged before the shuffle, which takes the weight off popular items' tiles.
+    return (
+        lookup(pieces, pieces.toDF("basket", "other_block", "other"), ["basket"], "inner")
+        .groupBy((F.col("block") * blocks + F.col("other_block")).alias("tile"), "item", "other")
+        .agg(F.count("*").alias("baskets"))
     )
 
 
 def top_partners(members: DataFrame, places: int, min_common: int = 1) -> DataFrame:
     """For distinct (`basket`, `item`) rows: each `item`'s first `places` partners.
 
-    Partners (`other`) are ordered by the baskets in `common`, then by name.
+    Partners (`other`) are placed by the baskets in `common`, then by name. `lift` is how many
+    times more baskets they share than independent items would. `members` is read several times.
+
+    A pair in `min_common` baskets is in one besides the `min_common - 1` largest. Those few, which
+    would cost the most by far, are therefore only added to the pairs that the others bring up.
     """
+    sizes = materialize(members.groupBy("basket").count())
+    basket_count, member_count = sizes.agg(F.count("*"), F.sum("count")).collect()[0]
+    largest = sizes.orderBy(F.desc("count")).take(min(min_common - 1, SET_ASIDE_BITS))
+    set_aside = [row.basket for row in largest]
+    items = _coded_items(members, set_aside, min_common)
+
     cores = members.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(math.sqrt(max(cores, members.count() / MEMBERS_PER_TILE)))
-    pieces = members.groupBy("basket", *exprs(f"pmod(xxhash64(item), {blocks}) AS block")).agg(
-        *exprs("sort_array(collect_list(item)) AS items")
-    )
-    facing = pieces.selectExpr("basket", "block AS other_block", "items AS others")
-    # Equal pieces are merged before the shuffle, which takes the weight off popular items' tiles.
-    tiles = (
-        lookup(pieces, facing, ["basket"], "inner")
-        .groupBy("block", "other_block", "items", "others")
-        .agg(*exprs("count(*) AS baskets"))
-        .repartition(blocks * blocks, "block", "other_block")
-    )
-    item_type = dict(members.dtypes)["item"]
-    leaders = tiles.groupBy("block", "other_block").applyInPandas(
-        lambda tile: tile_leaders(tile, places, min_common),
-        f"item {item_type}, other {item_type}, common bigint",
+    blocks = math.ceil(math.sqrt(max(cores, (member_count or 0) / MEMBERS_PER_TILE)))
+    coded = lookup(members.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner")
+    leaders = (
+        _tiles(coded, blocks)
+        .repartition(blocks * blocks, "tile")
+        .groupBy("tile")
+        .applyInPandas(
+            lambda tile: tile_leaders(tile, places, min_common),
+            "item bigint, other bigint, common bigint",
+        )
+        .toDF("code", "other_code", "common")
     )
-    return top_per_key(leaders, ["item"], "common DESC, other", places)
+    best = top_per_key(leaders, ["code"], [F.desc("common"), "other_code"], places)
+    named = lookup(best, items, ["code"])
+    named = lookup(named, items.toDF("other", "other_baskets", "other_code"), ["other_code"])
+    lift = F.col("common") / F.col("baskets") / F.col("other_baskets") * basket_count
+    return named.select("item", "place", "other", "common", lift.alias("lift"))

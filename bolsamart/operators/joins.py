@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import date_literal, exprs
-
 BLOCK_ROWS = 500
 
 
@@ -20,7 +18,7 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    where: str = "true",
+    where: Column | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equal keys and `where`, in a way that lets a hot key be split.
 
@@ -29,64 +27,65 @@ def lookup(
     and a table that was just aggregated on the keys is not shuffled again. Joining on the keys'
     hash as well gives the join shuffles of its own, and a cheap first sort key.
     """
-    left_types, right_types = dict(rows.dtypes), dict(table.dtypes)
-    unlike = [key for key in keys if left_types[key] != right_types[key]]
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    unlike = [key for key in keys if row_types[key] != table_types[key]]
     if unlike:
         raise TypeError(f"keys must have one type on both sides to hash alike: {unlike}")
     theirs = {key: f"_their_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    tests = [
-        f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(theirs.values())})",
-        *(f"{key} {equals} {theirs[key]}" for key in keys),
-        f"({where})",
-    ]
-    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
-    return joined.drop(*theirs.values())
+    matches = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
+    for key, their_key in theirs.items():
+        one, other = F.col(key), F.col(their_key)
+        matches &= one.eqNullSafe(other) if null_safe else one == other
+    if where is not None:
+        matches &= where
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Add aggregates of each row's group. Unlike a window, this never gathers a group's rows.
+
+    Rows with a null key belong to no group. `rows` is read twice.
+    """
+    per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup(rows, per_group, keys)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: str) -> DataFrame:
-    """Add aggregates of each row's group. Unlike a window, this never gathers a group's rows."""
-    return lookup(rows, rows.groupBy(*keys).agg(*exprs(*totals)), keys)
+def _week(day: Column | str) -> Column:
+    return F.floor(F.unix_date(day) / 7)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, last_day: date | None) -> DataFrame:
     """Give each row the latest `history` row of its key on or before its `day`, however old.
 
-    `history` has one row per key and `day`, none after `last_day`; that day is returned as
+    `history` has one row per key and `day`, none after `last_day`; its day is returned as
     `as_of_day`. Each history row is listed under the weeks in which it is the latest. The join is
     then on key and week: a hot key is spread out, and a row meets at most seven candidates.
     """
-    last = date_literal(last_day)
-
-    def week(day: str) -> str:
-        return f"(unix_date({day}) DIV 7)"
-
-    spans = history.withColumnRenamed("day", "as_of_day").selectExpr(
-        "*", f"lead(as_of_day) OVER (PARTITION BY {key} ORDER BY as_of_day) AS _until"
+    day, since, until = F.col("day"), F.col("as_of_day"), F.col("_until")
+    end = F.lit(last_day).cast("date")
+    spans = (
+        history.withColumnRenamed("day", "as_of_day")
+        .withColumn("_until", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
+        .withColumn("_week", F.explode(F.sequence(_week(since), _week(F.coalesce(until - 1, end)))))
     )
-    weeks = f"sequence({week('as_of_day')}, {week(f'coalesce(_until - 1, {last})')})"
-    return lookup(
-        rows.selectExpr("*", f"{week(f'IF(day > {last}, {last}, day)')} AS _week"),
-        spans.selectExpr("*", f"explode({weeks}) AS _week"),
-        [key, "_week"],
-        where="as_of_day <= day AND (_until IS NULL OR day < _until)",
-    ).drop("_week", "_until")
+    weekly = rows.withColumn("_week", _week(F.when(day > end, end).otherwise(day)))
+    is_current = (since <= day) & (until.isNull() | (day < until))
+    return lookup(weekly, spans, [key, "_week"], where=is_current).drop("_week", "_until")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
     """An inner join for keys that are frequent on both sides.
 
     Such a key has little input but much output, which Spark's own skew handling does not see.
-    So its left rows are dealt into blocks by `left_id`, and each block is joined in its own task.
+    So its left rows are salted by `left_id`, with one salt per `BLOCK_ROWS` of them.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = left.groupBy(key).agg(*exprs(f"ceil(count(*) / {BLOCK_ROWS}) AS _blocks"))
-    dealt = lookup(left, blocks, [key], "inner").selectExpr(
-        "* EXCEPT (_blocks)", f"pmod(xxhash64({left_id}), _blocks) AS _block"
-    )
-    copied = lookup(right, blocks, [key], "inner").selectExpr(
-        "* EXCEPT (_blocks)", "explode(sequence(0L, _blocks - 1)) AS _block"
-    )
-    on = [key, "_block"]
-    joined = dealt.repartition(tasks, *on).join(copied.repartition(tasks, *on), on)
-    return joined.drop("_block")
+    salts = left.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        rows = lookup(side, salts, [key], "inner").withColumn("_salt", salt).drop("_salts")
+        return rows.repartition(tasks, key, "_salt")
+
+    dealt = salted(left, F.pmod(F.xxhash64(left_id), "_salts"))
+    copied = salted(right, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")

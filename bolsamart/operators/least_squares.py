@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs
+# A relative spread below this is rounding noise: the feature is constant, or follows from others.
+NOISE = 1e-12
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative spreads and eigenvalues below this are rounding noise: a constant or collinear input.
-NOISE = 1e-12
+def _cell(row: int, column: int) -> str:
+    return f"_covariance_{row}_{column}"
 
 
-def solve(means: np.ndarray, covariances: np.ndarray) -> np.ndarray:
-    """The slopes, given the means and the upper covariance triangle of features, then target."""
-    matrix = np.zeros((len(means), len(means)))
-    matrix[np.triu_indices(len(means))] = covariances
-    matrix += np.triu(matrix, 1).T
-    spread = np.sqrt(np.abs(matrix.diagonal()[:-1]))
-    scale = 1 / np.where(spread > NOISE * np.abs(means[:-1]), spread, np.inf)
-    correlations = matrix[:-1, :-1] * np.outer(scale, scale)
-    inverse = np.linalg.pinv(correlations, rcond=NOISE, hermitian=True)
-    return scale * (inverse @ (scale * matrix[:-1, -1]))
+def _eliminate(moments: DataFrame, pivot: int, width: int) -> DataFrame:
+    """One Gauss-Jordan step on the normal equations. A feature that adds nothing gets slope 0."""
+    spread = F.col(_cell(pivot, pivot))
+    is_informative = spread > F.col(f"_noise_{pivot}")
+    cells = {}
+    for column in range(pivot + 1, width + 1):
+        scaled = F.when(is_informative, F.col(_cell(pivot, column)) / spread).otherwise(0.0)
+        for row in range(width):
+            reduced = F.col(_cell(row, column)) - F.col(_cell(row, pivot)) * scaled
+            cells[_cell(row, column)] = scaled if row == pivot else reduced
+    return moments.withColumns(cells)
 
 
 def fit(rows: DataFrame, group: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
-    """Ordinary least squares with an intercept: a row per group, to be used with `prediction`.
+    """Ordinary least squares per group: its `observations`, `intercept` and array of `slopes`.
 
-    The row holds the group's number of `observations`, its `means` and its `slopes`.
+    Collinear features leave the slopes open, but not the fitted values, which are still exact.
     """
-    variables = [*features, target]
-    pairs = combinations_with_replacement(variables, 2)
+    variables, width = [*features, target], len(features)
+    covariances = (
+        F.covar_pop(variables[row], variables[column]).alias(_cell(row, column))
+        for row, column in product(range(width), range(width + 1))
+    )
+    noise_floors = (
+        (NOISE * F.var_pop(name) + (NOISE * F.avg(name)) ** 2).alias(f"_noise_{at}")
+        for at, name in enumerate(features)
+    )
     moments = rows.groupBy(*group).agg(
-        *exprs(
-            "count(*) AS observations",
-            f"array({', '.join(f'avg({name})' for name in variables)}) AS means",
-            f"array({', '.join(f'covar_pop({a}, {b})' for a, b in pairs)}) AS covariances",
-        )
+        F.count("*").alias("observations"),
+        F.array(*map(F.avg, variables)).alias("_means"),
+        *covariances,
+        *noise_floors,
+    )
+    for pivot in range(width):
+        moments = _eliminate(moments, pivot, width)
+    means, slopes = F.col("_means"), [F.col(_cell(row, width)) for row in range(width)]
+    intercept = means[width] - sum(slope * means[at] for at, slope in enumerate(slopes))
+    return moments.select(
+        *group, "observations", intercept.alias("intercept"), F.array(*slopes).alias("slopes")
     )
-
-    @F.pandas_udf("array<double>")
-    def slopes(means: pd.Series, covariances: pd.Series) -> pd.Series:
-        return pd.Series(map(solve, means, covariances))
-
-    return moments.withColumn("slopes", slopes("means", "covariances")).drop("covariances")
 
 
-def prediction(features: Sequence[str]) -> str:
+def prediction(features: Sequence[str]) -> Column:
     """The fitted value of a row that has been joined to its group's `fit`."""
-    terms = (f"slopes[{at}] * ({name} - means[{at}])" for at, name in enumerate(features))
-    return f"(means[{len(features)}] + {' + '.join(terms)})"
+    terms = (F.col("slopes")[at] * F.col(name) for at, name in enumerate(features))
+    return sum(terms, F.col("intercept"))

@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-
-from bolsamart.functions.sql import exprs, struct
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 _FIXED_WIDTH = {"boolean", "int", "bigint", "float", "double", "date"}
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+) -> DataFrame:
+    """Each key's first rows in `order`, with their `place` from 1.
+
+    Spark plans a limit on a row number on both sides of the shuffle.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    direction: Callable[[str], Column],
+    value_by: Callable[[str, str], Column],
+) -> DataFrame:
     values = {name: kind for name, kind in rows.dtypes if name not in keys}
-    grouped = rows.groupBy(*keys)
     if len(order) == 1 and set(values.values()) <= _FIXED_WIDTH:
-        # Spark aggregates fixed-width values in a hash table, but has to sort for a struct.
-        return grouped.agg(*exprs(*(f"{choose}({name}, {order[0]}) AS {name}" for name in values)))
-    picked = grouped.agg(*exprs(f"{choose}({struct(values)}, {struct(order)}) AS picked"))
-    return picked.selectExpr(*keys, "picked.*")
+        # Such values fit Spark's hash aggregation, which saves both sorts.
+        picked = rows.groupBy(*keys).agg(*(value_by(name, order[0]).alias(name) for name in values))
+        return picked.select(*rows.columns)
+    return top_per_key(rows, keys, [direction(name) for name in order], 1).drop("place")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest `order`, which must be non-null and free of ties."""
-    return _pick(rows, keys, order, "min_by")
+    return _pick(rows, keys, order, F.asc, F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order`, which must be non-null and free of ties."""
-    return _pick(rows, keys, order, "max_by")
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, places: int) -> DataFrame:
-    """Each key's first rows by an ORDER BY clause, with their `place` from 1."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {places}")
+    return _pick(rows, keys, order, F.desc, F.max_by)

@@ -1,124 +1,133 @@
-"""All pairs of nearly equal sets, exactly, without comparing every set with every other.
+"""All pairs of nearly equal sets, without comparing every set with every other.
 
 This is prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
 2008). With items ordered rarest first, similar sets must agree on some of their very first items.
-Sets are matched on those alone, so the items that everyone has never bring two sets together.
-Equal sets are handled once, and no set is ever gathered whole.
+Sets are matched on those alone, so the items that everyone has never bring two sets together,
+and yet no pair is missed. Equal sets are handled once, and no large set is ever gathered whole.
 """
 
 from __future__ import annotations
 
+import json
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs
 from bolsamart.operators.joins import lookup, many_to_many_join, with_group_totals
-from bolsamart.operators.ordered import OrderedGroups
-from bolsamart.session import materialize
+from bolsamart.operators.running import OrderedGroups, row_count
+from bolsamart.scratch import materialize
 
 # A small set may consist of popular items only, so it is matched on its first three shared items.
 # That takes many signatures once a set may have many unshared items; it then has rare ones anyway.
 SIGNATURE_ITEMS = 3
 MAX_UNSHARED_IN_SMALL_SET = 5
 
+_SET = ["set_id", "size", "parity"]
+
 
 def _distinct_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each `owner` with its `set_id`, the lowest owner of an equal set by 128-bit fingerprint."""
+    """Each `owner` with its `set_id`, the lowest owner of an equal set by 128-bit fingerprint.
+
+    Every item also flips one of the 64 bits of the set's `parity`.
+    """
+    place = F.pmod(F.hash("item"), F.lit(64))
     summaries = members.groupBy("owner").agg(
-        *exprs(
-            "count(*) AS size",
-            "bit_xor(xxhash64(1, item)) AS print_1",
-            "bit_xor(xxhash64(2, item)) AS print_2",
-            "bit_xor(shiftleft(1L, int(xxhash64(item) & 63))) AS parity",
-        )
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("print_1"),
+        F.bit_xor(F.xxhash64(F.lit(2), "item")).alias("print_2"),
+        F.bit_xor(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("parity"),
     )
-    large_enough = summaries.where(f"size >= {min_size}")
-    owners = with_group_totals(large_enough, ["print_1", "print_2", "size"], "min(owner) AS set_id")
-    return owners.select("owner", "set_id", "size", "parity")
+    large_enough = summaries.where(F.col("size") >= min_size)
+    owners = with_group_totals(large_enough, ["print_1", "print_2", "size"], set_id=F.min("owner"))
+    return owners.select("owner", *_SET)
 
 
 def _rarest_first(members: DataFrame, owners: DataFrame) -> DataFrame:
     """The items of the distinct sets, with their `position` from 1."""
-    items = lookup(members, owners.where("owner = set_id"), ["owner"], "inner").drop("owner")
-    counted = materialize(with_group_totals(items, ["item"], "count(*) AS sets"))
-    ordered = OrderedGroups.of(counted, ["set_id"], ["sets", "item"])
-    return ordered.running(position=("sum", "1")).rows.drop("sets")
+    counted = with_group_totals(members, ["item"], owners=F.count("*"))
+    items = materialize(lookup(counted, owners.where("owner = set_id"), ["owner"], "inner"))
+    ordered = OrderedGroups.of(items, ["set_id"], ["owners", "item"])
+    return ordered.so_far(position=row_count()).rows.select(*_SET, "item", "position")
 
 
-def _signatures(items: DataFrame, length: int, unshared: str) -> DataFrame:
+def _signatures(items: DataFrame, length: int, unshared: Column) -> DataFrame:
     """A hash of every choice of `length` items that can be a set's first shared ones."""
-    described = ["set_id", "size", "parity"]
-    leading = items.where(f"position <= {unshared} + {length}")
+    leading = items.where(F.col("position") <= unshared + length)
     if length == 1:
-        return leading.selectExpr(*described, "xxhash64(item) AS signature")
-    choices = ", ".join(
-        f"array{choice}" for choice in combinations(range(MAX_UNSHARED_IN_SMALL_SET + length), length)
-    )
-    chosen = ", ".join(f"prefix[choice[{at}]].item" for at in range(length))
+        return leading.select(*_SET, F.xxhash64("item").alias("signature"))
+    choices = list(combinations(range(MAX_UNSHARED_IN_SMALL_SET + length), length))
+    choice = F.col("choice")
+    chosen = (F.col("prefix")[choice[at]] for at in range(length))
     return (
-        leading.groupBy(*described)
-        .agg(*exprs("sort_array(collect_list(struct(position, item))) AS prefix"))
-        .selectExpr("*", f"explode(array({choices})) AS choice")
-        .where(f"choice[{length - 1}] < size(prefix)")
-        .selectExpr(*described, f"xxhash64({chosen}) AS signature")
+        leading.groupBy(*_SET)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("prefix"))
+        .withColumn("choice", F.explode(F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")))
+        .where(choice[length - 1] < F.size("prefix"))
+        .select(*_SET, F.xxhash64(*chosen).alias("signature"))
     )
 
 
 def _candidates(items: DataFrame, percent: int, min_size: int) -> DataFrame:
     """Pairs of a set and a no smaller `other` that share a signature and could be similar."""
-    unshared_if_smaller = f"size * {100 - percent} DIV {100 + percent}"
-    unshared_if_larger = f"size * {100 - percent} DIV 100"
+    size, other_size = F.col("size"), F.col("other_size")
     length = min(SIGNATURE_ITEMS, min_size - min_size * (100 - percent) // (100 + percent))
     largest_partner = MAX_UNSHARED_IN_SMALL_SET * 100 // max(100 - percent, 1)
     largest_small = largest_partner * percent // 100
-    large = items.where(f"size > {largest_small}")
 
-    def signed(small: DataFrame, unshared: str) -> DataFrame:
+    def signed(largest: int, unshared: Column) -> DataFrame:
+        small, large = items.where(size <= largest), items.where(size > largest_small)
         return _signatures(small, length, unshared).union(_signatures(large, 1, unshared))
 
-    smaller = materialize(signed(items.where(f"size <= {largest_small}"), unshared_if_smaller))
-    larger = signed(items.where(f"size <= {largest_partner}"), unshared_if_larger)
+    smaller = materialize(signed(largest_small, size * (100 - percent) / (100 + percent)))
+    larger = signed(largest_partner, size * (100 - percent) / 100)
     larger = larger.toDF("other", "other_size", "other_parity", "signature")
     # Every parity bit that differs stands for at least one item that only one of the sets has.
-    differing = "greatest(bit_count(parity ^ other_parity), other_size - size)"
+    flipped = F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity")))
+    differing = F.greatest(flipped, other_size - size)
     return (
         many_to_many_join(smaller, larger, "signature", "set_id")
         .where("size < other_size OR (size = other_size AND set_id < other)")
-        .where(f"{differing} * {100 + percent} <= (size + other_size) * {100 - percent}")
-        .selectExpr("set_id", "other", "size + other_size AS both_sizes")
+        .where(differing * (100 + percent) <= (size + other_size) * (100 - percent))
+        .select("set_id", "other", (size + other_size).alias("both_sizes"))
         .distinct()
     )
 
 
+def _verified(candidates: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """The candidates that are similar, with their exact `common` and `combined` sizes."""
+    contents = items.select("set_id", "item")
+    probes = lookup(candidates, contents, ["set_id"], "inner")
+    common = F.col("common")
+    return (
+        lookup(probes, contents.toDF("other", "item"), ["other", "item"], "left_semi")
+        .groupBy("set_id", "other", "both_sizes")
+        .agg(F.count("*").alias("common"))
+        .select("set_id", "other", common, (F.col("both_sizes") - common).alias("combined"))
+        .where(common * 100 >= F.col("combined") * percent)
+    )
+
+
 def similar_sets(members: DataFrame, percent: int, min_size: int = 1) -> DataFrame:
     """For distinct (`owner`, `item`) rows: the pairs with a Jaccard index of `percent` or more.
 
     Returns `owner_a` < `owner_b`, the items in `common`, and the size of their `combined` set.
+    `members` is read several times.
     """
     if not 0 < percent <= 100 or min_size < 1:
         raise ValueError("percent must be from 1 to 100, and min_size at least 1")
     owners = materialize(_distinct_sets(members, min_size))
     items = materialize(_rarest_first(members, owners))
-    contents = items.select("set_id", "item")
-    probes = lookup(_candidates(items, percent, min_size), contents, ["set_id"], "inner")
-    similar = (
-        lookup(probes, contents.toDF("other", "item"), ["other", "item"], "left_semi")
-        .groupBy("set_id", "other", "both_sizes")
-        .agg(*exprs("count(*) AS common"))
-        .selectExpr("set_id", "other", "common", "both_sizes - common AS combined")
-        .where(f"common * 100 >= combined * {percent}")
-    )
-    copied = owners.where("owner != set_id").selectExpr(
-        "set_id", "set_id AS other", "size AS common", "size AS combined"
-    )
-    set_pairs = similar.union(copied.distinct())
-    one_side = materialize(lookup(owners.select("owner", "set_id"), set_pairs, ["set_id"], "inner"))
-    other_side = owners.selectExpr("owner AS partner", "set_id AS other")
-    return (
-        many_to_many_join(one_side, other_side, "other", "owner")
-        .where("set_id != other OR owner < partner")
-        .selectExpr(
-            "least(owner, partner) owner_a", "greatest(owner, partner) owner_b", "common", "combined"
-        )
+    similar = _verified(_candidates(items, percent, min_size), items, percent)
+    shared = owners.where("owner != set_id").select("set_id", "set_id", "size", "size")
+    set_pairs = similar.union(shared.toDF(*similar.columns).distinct())
+
+    ownership = owners.select("owner", "set_id")
+    one_side = materialize(lookup(ownership, set_pairs, ["set_id"], "inner"))
+    pairs = many_to_many_join(one_side, ownership.toDF("partner", "other"), "other", "owner")
+    return pairs.where("set_id != other OR owner < partner").select(
+        F.least("owner", "partner").alias("owner_a"),
+        F.greatest("owner", "partner").alias("owner_b"),
+        "common",
+        "combined",
     )

@@ -2,43 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs
 from bolsamart.schemas import QUOTE_FIELDS, columns
 from bolsamart.sources.pages import EXPECTED_HEADERS, page_tables
 from bolsamart.sources.payloads import json_type, payload_elements
 
 
-def _texts(names: Iterable[str]) -> str:
-    return "array({})".format(", ".join(f"'{name}'" for name in names))
-
-
 def header_drift(pages: DataFrame) -> DataFrame:
     """The headers that are missing, unexpected or repeated in each fetch that has a table."""
-    expected = _texts(EXPECTED_HEADERS)
-    seen_again = "filter(headers, (header, at) -> array_position(headers, header) <= at)"
-    problems = f"""stack(3,
-        'missing', array_except({expected}, headers),
-        'unexpected', array_except(headers, {expected}),
-        'repeated', array_intersect({expected}, {seen_again})) AS (problem, affected)"""
+    expected = F.lit(EXPECTED_HEADERS)
+    seen_again = F.filter("headers", lambda header, at: F.array_position("headers", header) <= at)
+    problems = [
+        F.array_except(expected, "headers").alias("missing"),
+        F.array_except("headers", expected).alias("unexpected"),
+        F.array_intersect(expected, seen_again).alias("repeated"),
+    ]
     return (
         page_tables(pages)
-        .selectExpr("fetch_id", "day", problems)
-        .selectExpr("fetch_id", "explode(affected) AS header", "day", "problem")
+        .unpivot(["fetch_id", "day"], problems, "problem", "affected")
+        .select("fetch_id", F.explode("affected").alias("header"), "day", "problem")
     )
 
 
 def field_profile(payloads: DataFrame) -> DataFrame:
     """How often each member of the quote lists' elements has each JSON type, by day."""
+    # Ahead of a plain explode, Spark would parse every body again just to test it for emptiness.
     return (
         payload_elements(payloads, "map<string, variant>")
-        .selectExpr("day", "explode(elements) AS members")
-        .selectExpr("day", "explode(members) AS (field, value)")
-        .selectExpr("day", "field", f"{json_type('value')} AS json_type")
+        .select("day", F.explode_outer("records").alias("members"))
+        .select("day", F.explode("members").alias("field", "value"))
+        .withColumn("json_type", json_type(F.col("value")))
         .groupBy("day", "field", "json_type")
-        .agg(*exprs("count(*) AS occurrences"))
-        .selectExpr("*", f"array_contains({_texts(columns(QUOTE_FIELDS))}, field) AS expected")
+        .agg(F.count("*").alias("occurrences"))
+        .withColumn("expected", F.col("field").isin(*columns(QUOTE_FIELDS)))
     )

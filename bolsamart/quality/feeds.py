@@ -2,62 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY, daily_fundamentals, daily_quotes
-from bolsamart.functions.sql import exprs, struct
-from bolsamart.quality.lookups import trades_per_day
+from bolsamart.operators.days import collect_days, day_sequence, days_of
 from bolsamart.schemas import METRICS
-from bolsamart.warehouse.calendar import day_sequence, run_days
+from bolsamart.sources.views import (
+    TICKER_DAY,
+    daily_fundamentals,
+    daily_quotes,
+    timeline,
+    trades_per_day,
+)
+from bolsamart.warehouse.facts import ARRIVAL
 
 
-def high_water_marks(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
+def _on_rerun_days(snapshots: DataFrame) -> DataFrame:
+    """The rows with a ticker on the few days that have several runs. The scan skips all others."""
+    was_rerun = (F.min("run_no") < F.max("run_no")).alias("was_rerun")
+    days = collect_days(snapshots.groupBy("day").agg(was_rerun).where("was_rerun"))
+    return snapshots.where(F.col("day").isin(days) & F.isnotnull("ticker"))
+
+
+def high_water_marks(snapshots: DataFrame, source: str) -> DataFrame:
     """Per landed file: the rows that silver appends and skips, and its highest id around that."""
-    lines = fundamentals.selectExpr("'fundamentals' source", "day", "run_no", "papel ticker").union(
-        quotes.selectExpr("'quotes'", "day", "run_no", "stock")
+    file = ["day", "run_no"]
+    landed = snapshots.groupBy(*file).agg(
+        F.count("*").alias("landed"), F.count_if(F.isnull("ticker")).alias("null_tickers")
+    )
+    # Counting first leaves the window one row per run.
+    skipped = (
+        _on_rerun_days(snapshots)
+        .groupBy("ticker", *file)
+        .count()
+        .withColumn("first_run", F.min("run_no").over(Window.partitionBy(*TICKER_DAY)))
+        .where("run_no > first_run")
+        .groupBy(*file)
+        .agg(F.sum("count").alias("skipped"))
     )
-    # Counting first leaves the windows one row per run, and one per file.
-    first_run = "min(run_no) OVER (PARTITION BY source, day, ticker)"
-    appended_so_far = "sum(appended) OVER (PARTITION BY source ORDER BY day, run_no)"
+    # From here on there is one row per file.
+    appended_so_far = F.sum("appended").over(Window.partitionBy("source").orderBy(*file))
     return (
-        lines.groupBy("source", "day", "ticker", "run_no")
-        .agg(*exprs("count(*) AS lines"))
-        .selectExpr("*", f"ticker IS NULL OR run_no = {first_run} AS is_kept")
-        .groupBy("source", "day", "run_no")
-        .agg(
-            *exprs(
-                "sum(lines) AS landed",
-                "sum(IF(is_kept, lines, 0)) AS appended",
-                "sum(IF(is_kept, 0, lines)) AS skipped",
-                "sum(IF(ticker IS NULL, lines, 0)) AS null_tickers",
-            )
-        )
-        .selectExpr(
-            "*", f"{appended_so_far} - appended AS max_id_before", f"{appended_so_far} max_id_after"
-        )
+        landed.join(F.broadcast(skipped), file, "left")
+        .fillna({"skipped": 0})
+        .withColumns({"source": F.lit(source), "appended": F.col("landed") - F.col("skipped")})
+        .select("source", *file, "landed", "appended", "skipped", "null_tickers")
+        .withColumn("max_id_before", appended_so_far - F.col("appended"))
+        .withColumn("max_id_after", F.col("max_id_before") + F.col("appended"))
     )
 
 
 def rerun_conflicts(fundamentals: DataFrame) -> DataFrame:
     """The tickers and days whose newest rerun differs from the row that silver stored."""
-    was_rerun = "min(run_no) < max(run_no) AS was_rerun"
-    rerun_days = fundamentals.groupBy("day").agg(*exprs(was_rerun)).where("was_rerun")
-    line, arrival = struct(["run_no", *METRICS]), struct(["run_no", "line_id"])
-    changed = ", ".join(f"IF(stored.{name} <=> newest.{name}, NULL, '{name}')" for name in METRICS)
+    line, arrival = F.struct("run_no", *METRICS), F.struct(*ARRIVAL)
+    stored, newest = F.col("stored"), F.col("newest")
+    changed = (F.when(~stored[name].eqNullSafe(newest[name]), name) for name in METRICS)
     return (
-        fundamentals.where("papel IS NOT NULL")
-        .join(F.broadcast(rerun_days), "day", "left_semi")
-        .groupBy("papel", "day")
-        .agg(*exprs(f"min_by({line}, {arrival}) AS stored", f"max_by({line}, {arrival}) AS newest"))
-        .selectExpr(
-            "papel AS ticker",
-            "day",
-            "stored.run_no AS stored_run",
-            "newest.run_no AS newest_run",
-            "stored.cotacao AS stored_cotacao",
-            "newest.cotacao AS newest_cotacao",
-            f"concat_ws(',', {changed}) AS changed_columns",
+        _on_rerun_days(fundamentals)
+        .groupBy(*TICKER_DAY)
+        .agg(F.min_by(line, arrival).alias("stored"), F.max_by(line, arrival).alias("newest"))
+        .select(
+            *TICKER_DAY,
+            stored["run_no"].alias("stored_run"),
+            newest["run_no"].alias("newest_run"),
+            stored["cotacao"].alias("stored_cotacao"),
+            newest["cotacao"].alias("newest_cotacao"),
+            F.concat_ws(",", *changed).alias("changed_columns"),
         )
         .where("stored_run < newest_run AND changed_columns != ''")
     )
@@ -67,33 +77,34 @@ def price_mismatches(
     fundamentals: DataFrame, quotes: DataFrame, tolerance_pct: float = 1
 ) -> DataFrame:
     """The days on which the two feeds' prices, in whole cents, differ beyond the tolerance."""
-    price_cents, close_cents = "round(cotacao * 100)", "round(close * 100)"
+    price, close = F.round(F.col("cotacao") * 100), F.round(F.col("close") * 100)
     return (
         daily_fundamentals(fundamentals, "cotacao")
         .join(daily_quotes(quotes, "close"), TICKER_DAY)
-        .where(f"100 * abs({price_cents} - {close_cents}) > {tolerance_pct} * abs({close_cents})")
-        .selectExpr("*", "try_divide(cotacao, close) AS ratio")
+        .where("cotacao != close")
+        .where(100 * F.abs(price - close) > tolerance_pct * F.abs(close))
+        .withColumn("ratio", F.try_divide("cotacao", "close"))
     )
 
 
 def coverage_gaps(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:
     """The stretches of runs that missed a ticker between two of its quotes, and the trades hit."""
-    runs = day_sequence(run_days(fundamentals, quotes))
-    present = quotes.where("stock IS NOT NULL").selectExpr("stock AS ticker", "day").distinct()
-    timeline = "(PARTITION BY ticker ORDER BY day)"
+    runs = day_sequence(days_of(fundamentals, quotes))
+    present = quotes.where("ticker IS NOT NULL").select(*TICKER_DAY).distinct()
+    runs_between = F.col("day_no") - F.lag("day_no").over(timeline()) - 1
     gaps = (
         present.join(F.broadcast(runs), "day")
-        .selectExpr(
+        .select(
             "ticker",
-            f"lag(next_day) OVER {timeline} AS gap_start",
-            "previous_day AS gap_end",
-            f"bigint(day_no - lag(day_no) OVER {timeline} - 1) AS missed_runs",
+            F.lag("next_day").over(timeline()).alias("gap_start"),
+            F.col("previous_day").alias("gap_end"),
+            runs_between.cast("bigint").alias("missed_runs"),
         )
         .where("missed_runs > 0")
     )
     return (
-        gaps.selectExpr("*", "explode(sequence(gap_start, gap_end)) AS day")
+        gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
         .join(trades_per_day(trades), TICKER_DAY, "left")
-        .groupBy("ticker", "gap_start", "gap_end", "missed_runs")
-        .agg(*exprs("coalesce(sum(trades), 0) AS trades"))
+        .groupBy(*gaps.columns)
+        .agg(F.zeroifnull(F.sum("trades")).alias("trades"))
     )

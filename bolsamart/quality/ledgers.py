@@ -2,47 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, effective_trades
-from bolsamart.functions.sql import exprs
-from bolsamart.operators.ordered import OrderedGroups
+from bolsamart.operators.running import OrderedGroups, min_of, row_count
+from bolsamart.sources.views import POSITION, effective_trades
 
 
 def repeated_entries(trades: DataFrame) -> DataFrame:
     """The lines that repeat an earlier one of the same user, ignoring case and padding."""
-    same_entry = ["usuario_id", "data_movimentacao", "quantidade", "ticker", "side"]
-    entries = trades.selectExpr(
-        "line_id",
-        *same_entry[:3],
-        "lower(trim(ticker)) AS ticker",
-        "lower(trim(tipo_negociacao)) AS side",
-    )
-    copies = OrderedGroups.of(entries, same_entry, ["line_id"]).running(
-        original_line_id=("min", "line_id"), copy_no=("sum", "1")
-    )
-    return copies.rows.where("copy_no > 1").select(
-        "line_id", "usuario_id", "original_line_id", "copy_no"
+    texts = ["ticker", "tipo_negociacao"]
+    entries = trades.withColumns({name: F.lower(F.trim(name)) for name in texts})
+    same_entry = ["usuario_id", "data_movimentacao", "quantidade", *texts]
+    copies = OrderedGroups.of(entries, same_entry, ["line_id"]).so_far(
+        original_line_id=min_of("line_id"), copy_no=row_count()
     )
+    repeats = copies.rows.where("copy_no > 1")
+    return repeats.select("line_id", "usuario_id", "original_line_id", "copy_no")
 
 
 def oversold_positions(trades: DataFrame) -> DataFrame:
     """The positions whose balance is below zero at the end of some trade date."""
+    is_negative = F.col("balance") < 0
     # Netting each date first bounds a position's window by the calendar.
-    balance = "sum(change) OVER (PARTITION BY usuario_id, ticker ORDER BY day) AS balance"
     return (
         effective_trades(trades)
         .groupBy(*POSITION, "day")
-        .agg(*exprs("sum(change) AS change"))
-        .selectExpr("*", balance)
+        .agg(F.sum("change").alias("change"))
+        .withColumn("balance", F.sum("change").over(Window.partitionBy(*POSITION).orderBy("day")))
         .groupBy(*POSITION)
         .agg(
-            *exprs(
-                "min(day) FILTER (WHERE balance < 0) AS first_date",
-                "count_if(balance < 0) AS negative_dates",
-                "min(balance) AS lowest_balance",
-                "sum(change) AS final_balance",
-            )
+            F.min(F.when(is_negative, F.col("day"))).alias("first_date"),
+            F.count_if(is_negative).alias("negative_dates"),
+            F.min("balance").alias("lowest_balance"),
+            F.sum("change").alias("final_balance"),
         )
         .where("negative_dates > 0")
     )

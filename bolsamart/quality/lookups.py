@@ -6,43 +6,25 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import TICKER_DAY
-from bolsamart.functions.sql import exprs
-from bolsamart.warehouse.calendar import build_calendar, run_days
-
-
-def repeated_snapshots(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Each `ticker` and `day` with several rows in either table, and both row counts."""
-    rows = fundamentals.selectExpr(*TICKER_DAY, "false AS is_quote").union(
-        quotes.selectExpr(*TICKER_DAY, "true")
-    )
-    return (
-        rows.where("ticker IS NOT NULL")
-        .groupBy(*TICKER_DAY)
-        .agg(*exprs("count_if(NOT is_quote) fundamentals_rows", "count_if(is_quote) quote_rows"))
-        .where("fundamentals_rows > 1 OR quote_rows > 1")
-    )
-
-
-def trades_per_day(trades: DataFrame) -> DataFrame:
-    """The number of `trades` of each `ticker` and trade date, as `day`."""
-    dated = trades.selectExpr("ticker", "data_movimentacao AS day")
-    return dated.groupBy(*TICKER_DAY).agg(*exprs("count(*) AS trades"))
+from bolsamart.functions.logic import any_of
+from bolsamart.operators.days import days_of
+from bolsamart.sources.views import TICKER_DAY, dated_trades, trades_per_day
+from bolsamart.warehouse.calendar import build_calendar
+from bolsamart.warehouse.snapshots import repeated_snapshots
 
 
 def fanout(fundamentals: DataFrame, quotes: DataFrame, trades: DataFrame) -> DataFrame:
     """The `repeated_snapshots`, with the surplus fact rows that plain joins on them would make."""
-    joined_rows = "(fundamentals_rows * greatest(quote_rows, 1))"
+    own_rows = F.col("fundamentals_rows")
+    joined_rows = own_rows * F.greatest("quote_rows", F.lit(1))
     return (
         repeated_snapshots(fundamentals, quotes)
         .join(trades_per_day(trades), TICKER_DAY, "left")
         .fillna({"trades": 0})
-        .selectExpr(
-            "*",
-            f"{joined_rows} - fundamentals_rows AS surplus_indicator_rows",
-            f"trades * (greatest({joined_rows}, 1) - 1) AS surplus_trade_rows",
-        )
+        .withColumn("surplus_indicator_rows", joined_rows - own_rows)
+        .withColumn("surplus_trade_rows", F.col("trades") * F.greatest(joined_rows - 1, F.lit(0)))
     )
 
 
@@ -51,16 +33,16 @@ def check_lookup(name: str, rows: DataFrame, table: DataFrame, keys: Sequence[st
 
     Both sides are reduced to distinct keys before they meet, so no key is hot in the join.
     """
-    wanted = rows.groupBy(*keys).agg(*exprs("count(*) AS uses"))
-    present = table.selectExpr(*keys).distinct().selectExpr("*", "true AS found")
-    incomplete = "({})".format(" OR ".join(f"{key} IS NULL" for key in keys))
-    unmatched = f"found IS NULL AND NOT {incomplete}"
-    return wanted.join(present, list(keys), "left").selectExpr(
-        f"'{name}' AS check_name",
-        "coalesce(sum(uses), 0) AS checked",
-        f"coalesce(sum(uses) FILTER (WHERE {incomplete}), 0) AS null_keys",
-        f"coalesce(sum(uses) FILTER (WHERE {unmatched}), 0) AS unmatched",
-        f"count_if({unmatched}) AS unmatched_keys",
+    wanted = rows.groupBy(*keys).agg(F.count("*").alias("uses"))
+    present = table.select(*keys).distinct().withColumn("found", F.lit(True))
+    is_incomplete = any_of(map(F.isnull, keys))
+    is_unmatched = F.isnull("found") & ~is_incomplete
+    return wanted.join(present, list(keys), "left").select(
+        F.lit(name).alias("check_name"),
+        F.zeroifnull(F.sum("uses")).alias("checked"),
+        F.zeroifnull(F.sum(F.when(is_incomplete, F.col("uses")))).alias("null_keys"),
+        F.zeroifnull(F.sum(F.when(is_unmatched, F.col("uses")))).alias("unmatched"),
+        F.count_if(is_unmatched).alias("unmatched_keys"),
     )
 
 
@@ -68,12 +50,10 @@ def failed_lookups(
     trades: DataFrame, users: DataFrame, fundamentals: DataFrame, quotes: DataFrame
 ) -> DataFrame:
     """`check_lookup` for each of the five lookups that leave nulls in the facts without a word."""
-    calendar = build_calendar(run_days(fundamentals, quotes)).selectExpr("data AS day")
-    trades = trades.selectExpr("usuario_id", "ticker", "data_movimentacao AS day")
-    fundamentals = fundamentals.selectExpr("papel AS ticker", "day")
-    quotes = quotes.selectExpr("stock AS ticker", "day")
+    calendar = build_calendar(days_of(fundamentals, quotes)).withColumnRenamed("data", "day")
+    trades, users = dated_trades(trades), users.withColumnRenamed("id", "usuario_id")
     checks = [
-        check_lookup("trade_user", trades, users.selectExpr("id AS usuario_id"), ["usuario_id"]),
+        check_lookup("trade_user", trades, users, ["usuario_id"]),
         check_lookup("trade_date", trades, calendar, ["day"]),
         check_lookup("trade_asset", trades, quotes, ["ticker"]),
         check_lookup("trade_indicator", trades, fundamentals, TICKER_DAY),

@@ -26,6 +26,9 @@ USER_FIELDS = "id bigint, nome string, email string"
 METRICS = list(columns(FUNDAMENTAL_FIELDS))[1:]
 PERCENT_METRICS = [name for name in METRICS if columns(FUNDAMENTAL_FIELDS)[name] == "string"]
 
+# What each feed calls the ticker.
+TICKER_NAMES = {"papel": "ticker", "stock": "ticker"}
+
 # The metrics that silver knows under another name.
 SILVER_NAMES = {
     "divyield": "dividend_yield",

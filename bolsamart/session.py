@@ -1,24 +1,22 @@
-"""Session settings, shared scratch space, and running independent steps side by side."""
+"""Session settings, and running independent steps side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from bolsamart.storage import files
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streaming state grows with users and tickers, so it is kept off the heap.
+    # Joins skip their sorts when every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Streaming state grows with the tickers, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,43 +27,11 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them."""
+    """Start a session with the recommended settings. They affect speed, never a result."""
     builder = SparkSession.builder.appName("bolsamart")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bolsamart-"))
-        shared = context.getCheckpointDir()
-    return files.make_temporary_folder(spark, shared, f"bolsamart-{label}-{uuid.uuid4().hex}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared scratch space, and read them from there.
-
-    This cuts the lineage and survives lost executors. Being Parquet, the copy also lets later
-    steps prune columns and tells the optimizer its true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan of few files, ahead of costly parsing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

@@ -1,44 +1,67 @@
 """What the two fetched feeds share: telling usable responses apart, and the newest one winning.
 
-A parsed fetch has the columns in `FETCH`, its `records` as an array of typed structs, and a
-`problem`, which is null if the fetch is usable.
+Parsed fetches have one row per record, with the columns in `FETCH`, the record's `row_no` from 1,
+its fields, and a `problem` that is null if the fetch is usable. A fetch without records keeps one
+row, whose `row_no` is null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bolsamart.functions.logic import is_true
+from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import last_per_key
 
 FETCH = ["fetch_id", "fetched_at", "day", "page_no", "http_status"]
+FETCH_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, day date, page_no bigint, http_status int"
 PAGE = ["day", "page_no"]
 RECENCY = ["fetched_at", "fetch_id"]
 
-# A timeout has no status, and so does not pass.
-SUCCEEDED = "http_status < 400"
 
+def _succeeded() -> Column:
+    """A timeout has no status, and so counts as a failure."""
+    return is_true(F.col("http_status") < 400)
+
+
+def responses(fetches: DataFrame, content: str) -> DataFrame:
+    """Each fetch with its `content` as `response`, which is null if the request failed.
+
+    Parsing costs far more than reading, so a scan of few files is first spread over all cores.
+    """
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    rows = fetches.select(*FETCH, F.when(_succeeded(), F.col(content)).alias("response"))
+    return rows if len(fetches.inputFiles()) >= cores else rows.repartition(cores, "fetch_id")
 
-def parsed(fetches: DataFrame, records: str, without_records: str) -> DataFrame:
-    """Fetches with their `records`; where those are null, `without_records` is the problem."""
-    problem = f"IF({SUCCEEDED}, IF(records IS NULL, '{without_records}', NULL), 'failed_request')"
-    return fetches.selectExpr(*FETCH, f"{records} AS records").selectExpr(
-        "*", f"{problem} AS problem"
+
+def parsed(fetches: DataFrame, fields: Iterable[Column], without_records: str) -> DataFrame:
+    """Parsed fetches, from the array `records` and `fields` that read one `record` of it.
+
+    Where a successful request has null `records`, its problem is `without_records`.
+    """
+    problem = F.when(~_succeeded(), "failed_request").when(F.isnull("records"), without_records)
+    exploded = fetches.withColumn("problem", problem).select(
+        "*", F.posexplode_outer("records").alias("position", "record")
     )
+    return exploded.select(*FETCH, "problem", (F.col("position") + 1).alias("row_no"), *fields)
 
 
 def unusable(parsed_fetches: DataFrame) -> DataFrame:
     """The fetches that gave no data, and why."""
-    return parsed_fetches.where("problem IS NOT NULL").selectExpr(*FETCH, "problem")
+    return parsed_fetches.where("problem IS NOT NULL").select(*FETCH, "problem")
 
 
-def newest_usable(parsed_fetches: DataFrame) -> DataFrame:
-    """The latest usable fetch of each day and page, whatever the order of arrival."""
-    usable = parsed_fetches.where("problem IS NULL").selectExpr(*PAGE, *RECENCY, "records")
-    return last_per_key(usable, PAGE, RECENCY)
+def winners(parsed_fetches: DataFrame) -> DataFrame:
+    """The latest usable fetch of each day and page, and whether it `has_records`."""
+    usable = parsed_fetches.where("problem IS NULL AND (row_no IS NULL OR row_no = 1)")
+    described = usable.select(*PAGE, *RECENCY, F.isnotnull("row_no").alias("has_records"))
+    return last_per_key(described, PAGE, RECENCY)
 
 
-def record_rows(fetches: DataFrame, *keep: str, keep_empty: bool = False) -> DataFrame:
-    """One row per record, with its `row_no` from 1 and the `keep` columns of its fetch."""
-    explode = "posexplode_outer" if keep_empty else "posexplode"
-    exploded = fetches.selectExpr(*keep, f"{explode}(records) AS (position, record)")
-    return exploded.selectExpr(*keep, "position + 1 AS row_no", "record.*")
+def newest_usable(parsed_fetches: DataFrame) -> DataFrame:
+    """The rows of the `winners`, whatever their order of arrival. The input is read twice."""
+    winning = winners(parsed_fetches).select("fetch_id")
+    return lookup(parsed_fetches, winning, ["fetch_id"], "left_semi")

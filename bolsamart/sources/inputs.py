@@ -5,36 +5,39 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bolsamart.schemas import INPUTS, columns
+from bolsamart.schemas import INPUTS, TICKER_NAMES, columns
 
-BYTES_PER_MICRO_BATCH = 64 * 2**30
 
-
-def with_day(rows: DataFrame, table: str) -> DataFrame:
-    """Add `day`: the date on which a row of an input table was landed or fetched."""
+def _with_common_names(rows: DataFrame, table: str) -> DataFrame:
     stamps = [name for name, kind in columns(INPUTS[table]).items() if kind == "timestamp_ntz"]
-    return rows.selectExpr("*", *(f"CAST({stamp} AS date) AS day" for stamp in stamps))
+    dated = rows.select("*", *(F.col(stamp).cast("date").alias("day") for stamp in stamps))
+    return dated.drop("_extracted_date").withColumnsRenamed(TICKER_NAMES)
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder in which each input is a Parquet file, or a folder of them, `<table>.parquet`."""
+    """A folder in which each input is a Parquet file, or a folder of them, `<table>.parquet`.
+
+    All tables call their ticker `ticker`, and the date on which a row was landed or fetched `day`.
+    """
 
     spark: SparkSession
     folder: str
+    bytes_per_micro_batch: int = 64 * 2**30
 
     def read(self, table: str) -> DataFrame:
-        """All rows of an input table, with their `day`."""
+        """All rows of an input table."""
         reader = self.spark.read.schema(INPUTS[table])
-        return with_day(reader.parquet(f"{self.folder}/{table}.parquet"), table)
+        return _with_common_names(reader.parquet(f"{self.folder}/{table}.parquet"), table)
 
-    def stream(self, table: str, bytes_per_batch: int = BYTES_PER_MICRO_BATCH) -> DataFrame:
-        """An input table as a stream of arriving files, with each row's `day`."""
+    def stream(self, table: str) -> DataFrame:
+        """An input table as a stream of arriving files."""
         reader = self.spark.readStream.schema(INPUTS[table])
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+        reader = reader.option("maxBytesPerTrigger", self.bytes_per_micro_batch)
         # A stream takes no single file as its path, but it does take a glob that matches one.
-        return with_day(reader.parquet(f"{self.folder}/{{{table}.parquet}}"), table)
+        return _with_common_names(reader.parquet(f"{self.folder}/{{{table}.parquet}}"), table)
 
     @property
     def fundamentals(self) -> DataFrame:

@@ -2,52 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bolsamart.functions.cells import cell_at, header_places
 from bolsamart.functions.parsing import header_name, locale_number
-from bolsamart.functions.sql import struct
 from bolsamart.schemas import FUNDAMENTAL_FIELDS, columns
-from bolsamart.session import spread
 from bolsamart.sources import fetches
 from bolsamart.sources.html_table import first_table
 
 # The normalised page headers whose accents the column names leave out.
-_ACCENTED = {
+ACCENTED_HEADERS = {
     "cotacao": "cotação",
     "mrg_liq": "mrg_líq",
     "patrim_liq": "patrim_líq",
     "divbrut__patrim": "dívbrut__patrim",
 }
-EXPECTED_HEADERS = [_ACCENTED.get(name, name) for name in columns(FUNDAMENTAL_FIELDS)]
+EXPECTED_HEADERS = [ACCENTED_HEADERS.get(name, name) for name in columns(FUNDAMENTAL_FIELDS)]
 
 
 def page_tables(pages: DataFrame) -> DataFrame:
-    """Each fetch with the normalised `headers` and the `body` rows of its first table.
+    """Each fetch with its first table: `raw_headers`, normalised `headers`, and `records` of cells.
 
-    Both are null if the request failed or the page holds no table.
+    All three are null if the request failed or the page holds no table.
     """
-    tables = spread(pages).withColumn(
-        "grid", first_table(F.expr(f"IF({fetches.SUCCEEDED}, html, NULL)"))
-    )
-    first_row = "IF(size(grid) = 0, array(), get(grid, 0))"
-    return tables.selectExpr(
+    grids = fetches.responses(pages, "html").withColumn("grid", first_table(F.col("response")))
+    raw_headers = F.flatten(F.slice("grid", 1, 1))
+    return grids.select(
         *fetches.FETCH,
-        f"transform({first_row}, header -> {header_name('header')}) AS headers",
-        "slice(grid, 2, array_size(grid)) AS body",
+        raw_headers.alias("raw_headers"),
+        F.transform(raw_headers, header_name).alias("headers"),
+        F.slice("grid", 2, F.array_size("grid")).alias("records"),
     )
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parsed fetches whose records have the fundamentals fields, each found by its header."""
 
-    def field(index: int, name: str, kind: str) -> str:
-        cell = f"get(cells, places[{index}])"
-        value = f"IF({cell} = '', NULL, {cell})" if kind == "string" else locale_number(cell)
-        return f"{value} AS {name}"
+    def field(at: int, name: str, kind: str) -> Column:
+        text = cell_at("record", F.col("places")[at])
+        return (text if kind == "string" else locale_number(text)).alias(name)
 
-    places = ", ".join(f"int(array_position(headers, '{name}')) - 1" for name in EXPECTED_HEADERS)
-    fields = enumerate(columns(FUNDAMENTAL_FIELDS).items())
-    record = struct(field(index, name, kind) for index, (name, kind) in fields)
-    tables = page_tables(pages).selectExpr("*", f"array({places}) AS places")
-    return fetches.parsed(tables, f"transform(body, cells -> {record})", "no_table")
+    tables = page_tables(pages).withColumn("places", header_places("headers", EXPECTED_HEADERS))
+    fields = (field(at, *column) for at, column in enumerate(columns(FUNDAMENTAL_FIELDS).items()))
+    return fetches.parsed(tables, fields, "no_table")

@@ -6,57 +6,64 @@ and lose a whole list over one malformed element.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import struct
 from bolsamart.schemas import QUOTE_FIELDS, columns
-from bolsamart.session import spread
 from bolsamart.sources import fetches
 
+# JSON's types, by the first letters of the Spark types that a variant reports for them.
+_JSON_TYPES = {
+    "STR": "string",
+    "BIG": "number",
+    "DEC": "number",
+    "DOU": "number",
+    "BOO": "boolean",
+    "VOI": "null",
+    "OBJ": "object",
+    "ARR": "array",
+}
 
-def json_type(variant: str) -> str:
+
+def json_type(variant: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    return f"""CASE left(schema_of_variant({variant}), 3)
-        WHEN 'STR' THEN 'string' WHEN 'BOO' THEN 'boolean' WHEN 'VOI' THEN 'null'
-        WHEN 'OBJ' THEN 'object' WHEN 'ARR' THEN 'array' ELSE 'number' END"""
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return names[F.substring(F.schema_of_variant(variant), 1, 3)]
 
 
 def payload_elements(payloads: DataFrame, element_type: str) -> DataFrame:
-    """Each fetch with the `elements` of its stocks array; those that are no object become null.
+    """Each fetch with its stocks array as `records`; elements that are no object become null.
 
-    `elements` is null unless the request succeeded and its whole body is a JSON object with such
+    `records` is null unless the request succeeded and its whole body is a JSON object with such
     an array. Spark's parser ignores whatever follows the first value, so the body is parsed inside
     an array, ahead of its own checksum. Only a body without a tail leaves the checksum in place.
     """
-    # A member named twice is valid JSON; its last value counts.
+    # A member named twice is valid JSON, but Spark takes it only under this session setting.
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    sealed = f"IF({fetches.SUCCEEDED}, concat('[', body, ',', xxhash64(body), ']'), NULL)"
-    documents = spread(payloads).selectExpr("*", f"try_parse_json({sealed}) AS document")
-    is_whole = "try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)"
-    elements = f"try_variant_get(document, '$[0].stocks', 'array<{element_type}>')"
-    # Exploding a one-element array keeps later filters from being pushed into a second parse.
-    return documents.selectExpr(
-        *fetches.FETCH, f"explode(array(IF({is_whole}, {elements}, NULL))) AS elements"
-    )
+    checksum = F.xxhash64("response")
+    sealed = F.concat(F.lit("["), "response", F.lit(","), checksum.cast("string"), F.lit("]"))
+    documents = fetches.responses(payloads, "body").withColumn("document", F.try_parse_json(sealed))
+    is_whole = F.try_variant_get("document", "$[1]", "bigint") == checksum
+    elements = F.try_variant_get("document", "$[0].stocks", f"array<{element_type}>")
+    return documents.select(*fetches.FETCH, F.when(is_whole, elements).alias("records"))
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Parsed fetches whose records have the quote fields. A field of another type gives null."""
+def _field(name: str, kind: str) -> Column:
+    member = F.col("record")[name]
+    if kind == "bigint":
+        value = F.bround(member.try_cast("decimal(38, 18)")).try_cast(kind)
+    else:
+        value = member.cast(kind)
+    wanted = "string" if kind == "string" else "number"
+    return F.when(json_type(member) == wanted, value).alias(name)
 
-    def field(name: str, kind: str) -> str:
-        member = f"element.{name}"
-        if kind == "bigint":
-            value = f"try_cast(bround(try_cast({member} AS decimal(38, 18))) AS bigint)"
-        else:
-            value = f"CAST({member} AS {kind})"
-        accepted = "'STR'" if kind == "string" else "'BIG', 'DEC', 'DOU'"
-        return f"IF(left(schema_of_variant({member}), 3) IN ({accepted}), {value}, NULL) AS {name}"
 
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Parsed fetches whose records have the quote fields. A field of another type gives null."""
     fields = columns(QUOTE_FIELDS)
     members = ", ".join(f"{name}: variant" for name in fields)
-    record = struct(field(name, kind) for name, kind in fields.items())
     return fetches.parsed(
         payload_elements(payloads, f"struct<{members}>"),
-        f"transform(elements, element -> {record})",
+        (_field(name, kind) for name, kind in fields.items()),
         "no_stocks_array",
     )

@@ -6,11 +6,15 @@ not apply. Records and cells are cut out by regular expressions instead, which s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from bolsamart.functions.cells import cell_at, header_places
 from bolsamart.functions.parsing import iso_date, whole_number
 from bolsamart.schemas import TRADE_FIELDS, columns
-from bolsamart.session import spread
+
+# A longer sheet has its cells read by several tasks.
+LINES_PER_CHUNK = 10_000
 
 # RFC 4180: a quoted cell may hold commas, line breaks and doubled quotes.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -21,52 +25,48 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _READERS = {"data_movimentacao": iso_date, "quantidade": whole_number}
 
 
-def _cells(record: str) -> str:
-    unquoted = rf"""replace(regexp_replace(cell, r'\A"({_QUOTED_TEXT})"?', '$1'), '""', '"')"""
-    quoted_cells = f"""transform(regexp_extract_all(concat(',', {record}), r',({_CELL})'),
-        cell -> IF(startswith(cell, '"'), {unquoted}, cell))"""
-    return f"""IF(contains({record}, '"'), {quoted_cells}, split({record}, ','))"""
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+
+
+def _cells(record: Column) -> Column:
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"))
+    quoted = F.when(record.contains('"'), F.transform(raw_cells, _unquoted))
+    return quoted.otherwise(F.split(record, ","))
 
 
 def listed_sheets(sheets: DataFrame, users: DataFrame) -> DataFrame:
     """The sheets that have content and belong to someone on the user list."""
-    listed = users.selectExpr("id AS usuario_id").distinct()
-    return spread(sheets).where("content IS NOT NULL").join(listed, "usuario_id", "left_semi")
+    listed = users.select(F.col("id").alias("usuario_id")).distinct()
+    return sheets.where("content IS NOT NULL").join(listed, "usuario_id", "left_semi")
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:
     """One row per record below a header: `usuario_id`, `row_no` and the trade fields as text."""
     names = list(columns(TRADE_FIELDS))
-    text = f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM content)"
-    places = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in names)
+    cores = sheets.sparkSession.sparkContext.defaultParallelism
+    text = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
+    fields = (cell_at("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
     return (
-        sheets.selectExpr("usuario_id", f"regexp_extract_all({text}, r'{_RECORD}', 0) AS records")
-        .selectExpr("*", f"{_cells('get(records, 0)')} AS header")
-        .selectExpr("usuario_id", "records", f"array({places}) AS places")
-        .selectExpr("usuario_id", "places", "posexplode_outer(records) AS (row_no, record)")
+        sheets.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumn("headers", _cells(F.get("records", 0)))
+        .withColumn("places", header_places("headers", names))
+        .select("usuario_id", "places", F.posexplode_outer("records").alias("row_no", "record"))
         .where("row_no > 0")
-        .selectExpr("*", f"{_cells('record')} AS cells")
-        .selectExpr(
-            "usuario_id",
-            "row_no",
-            *(f"nullif(get(cells, places[{at}]), '') AS {name}" for at, name in enumerate(names)),
-        )
+        .repartition(cores, "usuario_id", F.floor(F.col("row_no") / LINES_PER_CHUNK))
+        .withColumn("cells", _cells(F.col("record")))
+        .select("usuario_id", "row_no", *fields)
     )
 
 
 def typed_trades(lines: DataFrame) -> DataFrame:
     """Sheet lines with their dates and quantities read; unreadable ones become null."""
-    fields = (
-        f"{_READERS[name](name)} AS {name}" if name in _READERS else name
-        for name in columns(TRADE_FIELDS)
-    )
-    return lines.selectExpr("usuario_id", "row_no", *fields)
+    return lines.withColumns({name: read(name) for name, read in _READERS.items()})
 
 
 def unreadable_cells(lines: DataFrame) -> DataFrame:
     """The filled date and quantity cells that `typed_trades` turns into nulls."""
-    cells = ", ".join(
-        f"'{name}', IF({read(name)} IS NULL, {name}, NULL)" for name, read in _READERS.items()
-    )
-    stacked = f"stack({len(_READERS)}, {cells}) AS (column_name, raw_value)"
-    return lines.selectExpr("usuario_id", "row_no", stacked).where("raw_value IS NOT NULL")
+    lost = (F.when(read(name).isNull(), F.col(name)).alias(name) for name, read in _READERS.items())
+    cells = lines.unpivot(["usuario_id", "row_no"], list(lost), "column_name", "raw_value")
+    return cells.where("raw_value IS NOT NULL")

@@ -1 +1 @@
-"""The ways in which jobs write Parquet: audited loads, and partitions replaced in place."""
+"""The ways in which jobs write Parquet: plain folders, and tables that publish loads whole."""

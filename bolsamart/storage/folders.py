@@ -1,16 +1,16 @@
-"""Plain Parquet folders that any tool can read, written whole or a partition at a time."""
+"""Plain Parquet folders that any tool can read, written whole or a day at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from bolsamart import filesystem
 from bolsamart.operators.conform import conform, no_rows
 from bolsamart.schemas import columns
-from bolsamart.storage import files
 
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -19,83 +19,32 @@ def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.partitionBy(*partition_by).parquet(path)
 
 
-@dataclass(frozen=True)
-class PartitionedFolder:
-    """A dataset with one subfolder per day or bucket, so the number of partitions stays small.
+def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A folder's rows with declared columns, which saves Spark a look into its files."""
+    return spark.read.schema(schema).parquet(path).select(*columns(schema))
+
 
-    Partitions are named by the text of their value. A dataset has one writer at a time.
-    """
+@dataclass(frozen=True)
+class DailyFolders:
+    """A dataset with one subfolder per `extracted_date`, each of which is replaced on its own."""
 
     spark: SparkSession
     path: str
     schema: str
-    partition: str
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions, whose folders alone are scanned."""
-        if not self.is_created():
+    def read(self) -> DataFrame:
+        """The stored rows. A filter on `extracted_date` skips the other days' files."""
+        if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition).cast("string").isin(list(partitions)))
-        return rows.selectExpr(*columns(self.schema))
-
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall into."""
-        values = rows.select(self.partition).distinct()
-        return {row[0] for row in values.selectExpr(f"string({self.partition})").collect()}
-
-    def is_created(self) -> bool:
-        """Whether a first write has run to its end."""
-        return files.exists(self.spark, f"{self.path}/_created")
+        return read_folder(self.spark, self.path, self.schema)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the first content, over whatever an interrupted attempt left behind."""
-        write_folder(self._clustered(rows), self.path, [self.partition])
-        files.create_text(self.spark, f"{self.path}/_created", "")
-
-    def replace(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
-        """Replace the partitions that `rows` fall into, and leave the `emptied` without rows."""
-        if not self.is_created():
-            self.create(rows)
-            return
-        writer = self._clustered(rows).write
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace the days that `rows` fall on. A small day gets one file, a large one many."""
+        writer = conform(rows, self.schema).hint("rebalance", "extracted_date").write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
-        for value in emptied:
-            nothing = no_rows(self.spark, self.schema).drop(self.partition)
-            write_folder(nothing, f"{self.path}/{self.partition}={value}")
-
-    def revise(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace some partitions by `change(their stored rows)`, and touch no others.
-
-        Swapping partitions is not atomic, so their new content is saved beside the dataset first.
-        If a job stops in the middle of the swap, the next revision completes it from that copy.
-        """
-        self._finish_revision()
-        if not partitions:
-            return
-        revised = conform(change(self.read(partitions)), self.schema)
-        if not self.is_created():
-            self.create(revised)
-            return
-        write_folder(revised, self._revision)
-        files.create_text(self.spark, f"{self._revision}/_partitions", "\n".join(partitions))
-        self._finish_revision()
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Arranged so that a small partition gets one file, and a large one many tasks."""
-        return conform(rows, self.schema).hint("rebalance", self.partition)
-
-    @property
-    def _revision(self) -> str:
-        return f"{self.path}.revision"
+        writer.partitionBy("extracted_date").parquet(self.path)
 
-    def _finish_revision(self) -> None:
-        planned, done = f"{self._revision}/_partitions", f"{self._revision}/_done"
-        if not files.exists(self.spark, planned) or files.exists(self.spark, done):
-            return
-        revised = self.spark.read.schema(self.schema).parquet(self._revision)
-        partitions = set(files.read_text(self.spark, planned).splitlines())
-        self.replace(revised, emptied=partitions - self.partitions_of(revised))
-        files.create_text(self.spark, done, "")
+    def empty_day(self, day: date) -> None:
+        """Replace a day by one without rows."""
+        nothing = no_rows(self.spark, self.schema).drop("extracted_date")
+        write_folder(nothing, f"{self.path}/extracted_date={day}")

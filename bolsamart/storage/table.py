@@ -1,28 +1,29 @@
 """Parquet tables that change by write, audit, publish.
 
-A load is written to a folder that no reader uses, its key is checked on the written files, and
+Spark writes a load to a folder that is not live, its key is checked on the written files, and
 only then does a small receipt make it visible. A load that stops halfway or fails its check is
 never seen, and the next attempt writes over it. No folder is renamed, so this also holds on
 object stores. A table has one writer at a time.
 
-    side=0/load=1, side=0/load=2, ...   appends add a load to the live side
-    side=1/load=1                       a rebuild starts over on the other side
-    _receipts/0000000003.json           the newest receipt names the live side and loads
+    load=0/, load=1/, ...        one folder per write, with a subfolder per partition if any
+    _receipts/0000000003.json    the newest receipt lists the folders that are live
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bolsamart.operators.conform import conform, no_rows, no_rows_sql
+from bolsamart import filesystem
+from bolsamart.operators.conform import conform, no_rows
 from bolsamart.operators.constraints import check_primary_key
 from bolsamart.schemas import columns
-from bolsamart.storage import files
 from bolsamart.storage.folders import write_folder
 
 
@@ -31,89 +32,107 @@ class Receipt:
     """What a table held after a load. `notes` is the writer's own record of its progress."""
 
     version: int = 0
-    side: int = 0
-    load_rows: list[int] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     max_id: int = 0
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
-    def loads(self) -> int:
-        """The number of live loads."""
-        return len(self.load_rows)
-
-    @property
-    def rows(self) -> int:
-        """The number of live rows."""
-        return sum(self.load_rows)
+    def loads(self) -> set[int]:
+        """The numbers of the loads that are live, in whole or in part."""
+        return {int(folder.split("/")[0].removeprefix("load=")) for folder in self.folders}
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table at `path`. It reads as empty until its first load creates it."""
+    """A table at `path`. It reads as empty until its first load creates it.
+
+    `partition` names a date or integer column with few values and no nulls.
+    """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: Sequence[str] = ()
-    primary_key: str | None = "id"
+    partition: str | None = None
+    primary_key: str | None = None
 
     def receipt(self) -> Receipt:
         """The state after the last published load."""
-        newest = files.last_match(self.spark, f"{self.path}/_receipts/*.json")
-        return Receipt(**json.loads(files.read_text(self.spark, newest))) if newest else Receipt()
+        newest = filesystem.last_match(self.spark, f"{self.path}/_receipts/*.json")
+        return Receipt(**json.loads(filesystem.read_text(self.spark, newest)) if newest else {})
 
-    def read(self, receipt: Receipt | None = None) -> DataFrame:
-        """The published rows, as of a `receipt` taken just before or else as of now."""
-        receipt = receipt or self.receipt()
-        if not receipt.rows:
+    def read(self) -> DataFrame:
+        """The published rows. They stay readable while the next load replaces them."""
+        return self.read_folders(self.receipt().folders)
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's folders."""
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self._read(receipt.side, range(1, receipt.loads + 1))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return stored.select(*columns(self.schema))
+
+    def folders_for(self, rows: DataFrame) -> list[str]:
+        """The live folders of the partitions that `rows` fall into."""
+        live = self.receipt().folders
+        if not live:
+            return []
+        values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
+        wanted = {f"{self.partition}={row[0]}" for row in values.collect()}
+        return [folder for folder in live if folder.split("/")[-1] in wanted]
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows, with ids above the stored ones, and leave the stored files untouched."""
-        self._load(rows, self.receipt(), notes)
+        """Add rows, with keys above the stored ones, and leave the stored files untouched."""
+        self.swap([], rows, **notes)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Swap the whole content for `rows`, which may be computed from the table itself."""
-        current = self.receipt()
-        self._load(rows, Receipt(version=current.version, side=1 - current.side), notes)
-
-    def stage(self, rows: DataFrame, onto: Receipt) -> None:
-        """Write the load that would follow `onto`, without publishing it."""
-        folder = f"{self.path}/side={onto.side}/load={onto.loads + 1}"
-        write_folder(conform(rows, self.schema), folder, self.partition_by)
+        self.swap(self.receipt().folders, rows, **notes)
+
+    def revise(
+        self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any
+    ) -> None:
+        """Swap the partitions that `touching` falls into for `change(their stored rows)`."""
+        folders = self.folders_for(touching)
+        self.swap(folders, change(self.read_folders(folders)), **notes)
+
+    def stage(self, rows: DataFrame) -> str:
+        """Write rows to the first load folder that is not live, without publishing them."""
+        live = self.receipt().loads
+        load = f"load={next(number for number in count() if number not in live)}"
+        partition_by = [self.partition] if self.partition else []
+        write_folder(conform(rows, self.schema), f"{self.path}/{load}", partition_by)
+        return load
+
+    def swap(self, outgoing: Collection[str], rows: DataFrame, **notes: Any) -> None:
+        """Publish `rows` in place of some live folders, together with `notes`, in one step."""
+        before, leaving = self.receipt(), set(outgoing)
+        kept = [folder for folder in before.folders if folder not in leaving]
+        load = self.stage(rows)
+        added, max_id = self._folders_of(load), before.max_id if kept else 0
+        if self.primary_key and added:
+            above = max_id if kept else None
+            highest = check_primary_key(self.read_folders([load]), self.primary_key, above)
+            added, max_id = ([], max_id) if highest is None else (added, highest)
+        if before.version and not (added or leaving or notes):
+            return
+        after = Receipt(before.version + 1, kept + added, max_id, {**before.notes, **notes})
+        path = f"{self.path}/_receipts/{after.version:010d}.json"
+        filesystem.create_text(self.spark, path, json.dumps(asdict(after)))
 
     def register(self, name: str) -> None:
-        """Point a catalog view at the rows published so far, for SQL users."""
-        receipt = self.receipt()
-        stored = f"""
-            SELECT {", ".join(columns(self.schema))}
-            FROM parquet.`{self.path}/side={receipt.side}` WHERE load <= {receipt.loads}"""
-        query = stored if receipt.rows else no_rows_sql(self.schema)
+        """Point a catalog view at the loads published so far. They must be live as a whole."""
+        loads, declared = self.receipt().loads, columns(self.schema)
+        if loads:
+            live = f"load IN ({', '.join(map(str, sorted(loads)))})"
+            query = f"SELECT {', '.join(declared)} FROM parquet.`{self.path}` WHERE {live}"
+        else:
+            nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in declared.items())
+            query = f"SELECT {', '.join(nulls)} LIMIT 0"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-    def _read(self, side: int, loads: Sequence[int]) -> DataFrame:
-        base = f"{self.path}/side={side}"
-        reader = self.spark.read.schema(self.schema).option("basePath", base)
-        stored = reader.parquet(*(f"{base}/load={load}" for load in loads))
-        return stored.selectExpr(*columns(self.schema))
-
-    def _load(self, rows: DataFrame, onto: Receipt, notes: dict[str, Any]) -> None:
-        self.stage(rows, onto)
-        staged = self._read(onto.side, [onto.loads + 1])
-        if self.primary_key:
-            above = onto.max_id if onto.rows else None
-            added, max_id = check_primary_key(staged, self.primary_key, above)
-        else:
-            added, max_id = staged.count(), 0
-        if onto.rows and not added and not notes:
-            return
-        receipt = Receipt(
-            version=onto.version + 1,
-            side=onto.side,
-            load_rows=[*onto.load_rows, added] if added else onto.load_rows,
-            max_id=max_id if added else onto.max_id,
-            notes={**onto.notes, **notes},
-        )
-        path = f"{self.path}/_receipts/{receipt.version:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(receipt)))
+    def _folders_of(self, load: str) -> list[str]:
+        if not self.partition:
+            return [load]
+        names = filesystem.names_in(self.spark, f"{self.path}/{load}")
+        return [f"{load}/{name}" for name in names if name.startswith(f"{self.partition}=")]

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: how they run, and sinks that a replayed micro-batch cannot harm.
+"""What the streaming jobs share: how they run, and writes that a replayed micro-batch cannot harm.
 
 None of the jobs uses a watermark. Trades are entered weeks late and dated years ahead, so any
 watermark would drop rows.
@@ -7,105 +7,90 @@ watermark would drop rows.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bolsamart.operators.pick import last_per_key
 from bolsamart.sources.inputs import Inputs
+from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
 
-MAX_LOADS = 200
+Transform = Callable[[DataFrame], DataFrame]
 
-UNUSABLE_FETCHES = """
-    fetch_id bigint, fetched_at timestamp_ntz, day date, page_no bigint, http_status int,
-    problem string"""
 
-
-def _is_replay(table: Table, rows: DataFrame, batch_id: int) -> bool:
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a micro-batch is stored already. Its id is published together with its rows."""
     stored = table.receipt().notes.get("batch_id", -1)
     if batch_id < stored:
         raise RuntimeError(f"{table.path} is ahead of its stream's checkpoint")
-    if batch_id == stored:
-        # A stateful stream saves its state only as its output is consumed.
-        rows.write.format("noop").mode("append").save()
     return batch_id == stored
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append a micro-batch unless it is already there. Its id is published with its rows."""
-    if not _is_replay(table, rows, batch_id):
-        table.append(rows, batch_id=batch_id)
-
+def merge_once(table: MergedTable, rows: DataFrame, batch_id: int) -> None:
+    """Add a micro-batch's rows to a table, unless they are there already."""
+    if not has_batch(table.loads, batch_id):
+        table.loads.append(table.merge(rows), batch_id=batch_id)
+        table.compact()
 
-class KeyedTable:
-    """A table of the latest row per key, for updates that are scattered over all of it.
 
-    A micro-batch appends only the rows that it changed, and readers take each key's latest. Once
-    the changes outnumber the rest the table is compacted, so a row is rewritten only a few times.
-    """
+def revise_once(table: Table, rows: DataFrame, merge: Transform, batch_id: int) -> None:
+    """Merge a micro-batch's rows with those of the partitions they fall into, unless done."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        self._log = Table(spark, path, f"{schema}, batch_id bigint", primary_key=None)
-        self._keys = keys
+    def merged(stored: DataFrame) -> DataFrame:
+        both = stored.union(rows.select(*stored.columns))
+        return merge(both).hint("rebalance", table.partition)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's changed rows, at most one per key."""
-        append_once(self._log, rows.selectExpr("*", f"{batch_id} AS batch_id"), batch_id)
-        receipt = self._log.receipt()
-        if receipt.rows > 2 * sum(receipt.load_rows[:1]) or receipt.loads > MAX_LOADS:
-            self._log.replace(self._latest(), batch_id=batch_id)
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._latest().drop("batch_id")
-
-    def _latest(self) -> DataFrame:
-        receipt = self._log.receipt()
-        rows = self._log.read(receipt)
-        if receipt.loads <= 1:
-            return rows
-        return last_per_key(rows, self._keys, ["batch_id"]).select(*rows.columns)
+    if not has_batch(table, batch_id):
+        table.revise(rows, merged, batch_id=batch_id)
 
 
 @dataclass(frozen=True)
 class StreamingJob(ABC):
-    """A job that keeps its tables and checkpoints under `root`, and resumes from there."""
+    """A job that keeps its tables and its checkpoint under `root`, and resumes from there."""
 
     spark: SparkSession
     root: str
 
     @abstractmethod
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        """Look for new files at an `interval` such as '1 minute', or else just once."""
+    def stream(self, inputs: Inputs) -> DataFrame:
+        """The streaming frame whose micro-batches the job stores."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch to the job's tables. Applying it again changes nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def start(self, inputs: Inputs, interval: str | None = None) -> StreamingQuery:
+        """Look for new files at an `interval` such as '1 minute', or else just once."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.stream(inputs)
+            .writeStream.outputMode("update")
+            .foreachBatch(self.store)
+            .trigger(**trigger)
+            .option("checkpointLocation", f"{self.root}/_checkpoint")
+            .start()
+        )
+
     def catch_up(self, inputs: Inputs) -> DataFrame:
         """Take in the files that have arrived since the last run, stop, and return the result."""
-        queries = self.start(inputs)
+        query = self.start(inputs)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
-    def _table(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, primary_key=None)
+    def _daily_table(self, name: str, schema: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, partition="day")
 
-    def _start(
-        self,
-        name: str,
-        stream: DataFrame,
-        store: Callable[[DataFrame, int], None],
-        interval: str | None,
-    ) -> StreamingQuery:
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.root}/_checkpoints/{name}").start()
+    def _merged_table(self, name: str, schema: str, merge: Transform) -> MergedTable:
+        return MergedTable(Table(self.spark, f"{self.root}/{name}", schema), merge)
+
+    def _log(self, name: str, schema: str) -> MergedTable:
+        return self._merged_table(name, schema, lambda rows: rows)

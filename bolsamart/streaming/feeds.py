@@ -2,165 +2,178 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
-from bolsamart.analytics.daily import TICKER_DAY, daily_quotes
-from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes
-from bolsamart.functions.sql import exprs
-from bolsamart.operators.conform import conform
-from bolsamart.operators.joins import lookup
-from bolsamart.operators.pick import first_per_key, last_per_key
+
+from bolsamart.functions.screen import VALUE_SCREEN, Screen
+from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import DAILY_QUOTE, FUNDAMENTAL_FIELDS, INDICATORS, STATE_METRICS
-from bolsamart.session import materialize
+from bolsamart.scratch import materialize
+from bolsamart.session import concurrently
 from bolsamart.sources import fetches
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
-from bolsamart.storage.folders import PartitionedFolder
+from bolsamart.sources.views import TICKER_DAY, daily_quotes
+from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
-from bolsamart.streaming.base import UNUSABLE_FETCHES, KeyedTable, StreamingJob, append_once
+from bolsamart.streaming.base import StreamingJob, has_batch, merge_once, revise_once
+from bolsamart.warehouse.facts import ARRIVAL, screened
 from bolsamart.warehouse.snapshots import silver_values
 
 
-class PageLanding(StreamingJob):
-    """Lands fundamentals pages by day. A newer fetch of a page replaces the older one's rows."""
+class _FetchJob(StreamingJob):
+    """A job that parses each arriving fetch once, and sets the unusable ones aside."""
 
     @property
-    def pages(self) -> PartitionedFolder:
-        """The parsed rows. A page without any has one row whose `row_no` is null."""
-        page = "day date, page_no bigint, fetched_at timestamp_ntz, fetch_id bigint, row_no int"
-        schema = f"{page}, {FUNDAMENTAL_FIELDS}"
-        return PartitionedFolder(self.spark, f"{self.root}/pages", schema, "day")
+    def unusable(self) -> MergedTable:
+        """The fetches that gave no data, and why."""
+        return self._log("unusable", f"{fetches.FETCH_SCHEMA}, problem string")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = self._parse(batch).persist()
+        try:
+            concurrently(
+                self.spark,
+                lambda: self._store_usable(parsed.where("problem IS NULL"), batch_id),
+                lambda: merge_once(self.unusable, fetches.unusable(parsed), batch_id),
+            )
+        finally:
+            parsed.unpersist()
+
+    @abstractmethod
+    def _parse(self, batch: DataFrame) -> DataFrame:
+        """The batch as parsed fetches."""
+
+    @abstractmethod
+    def _store_usable(self, parsed: DataFrame, batch_id: int) -> None:
+        """Apply the usable fetches of a micro-batch."""
+
+
+class PageLanding(_FetchJob):
+    """Lands fundamentals pages by day. A newer fetch of a page replaces the older one's rows."""
 
     @property
-    def unusable(self) -> Table:
-        """The fetches that failed or held no table."""
-        return self._table("unusable", UNUSABLE_FETCHES)
+    def pages(self) -> Table:
+        """The parsed rows. A page without any has one row whose `row_no` is null."""
+        row = f"{fetches.FETCH_SCHEMA}, problem string, row_no int"
+        return self._daily_table("pages", f"{row}, {FUNDAMENTAL_FIELDS}")
 
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        parsed = parse_pages(inputs.stream("fundamentals_pages"))
-        return [self._start("pages", parsed, self._land, interval)]
+    def stream(self, inputs: Inputs) -> DataFrame:
+        return inputs.stream("fundamentals_pages")
 
     def read(self) -> DataFrame:
         """Each landed page's winning fetch, with its numbers of rows and tickers."""
-        pages = self.pages.read().groupBy(*fetches.PAGE, "fetch_id")
-        return pages.agg(*exprs("count(row_no) AS row_count", "count(DISTINCT papel) AS tickers"))
-
-    def _land(self, parsed: DataFrame, batch_id: int) -> None:
-        parsed = materialize(parsed)
-        append_once(self.unusable, fetches.unusable(parsed), batch_id)
-        fetch = [*fetches.PAGE, *fetches.RECENCY]
-        arrived = fetches.record_rows(fetches.newest_usable(parsed), *fetch, keep_empty=True)
-
-        def with_newer_pages(stored: DataFrame) -> DataFrame:
-            # On a replay the same fetch is on both sides, and `is_new` picks one copy.
-            rows = stored.selectExpr("*", "false is_new").union(arrived.selectExpr("*", "true"))
-            order = [*fetches.RECENCY, "is_new"]
-            winners = last_per_key(rows.select(*fetch, "is_new"), fetches.PAGE, order)
-            return lookup(rows, winners.select("fetch_id", "is_new"), order[1:], "left_semi")
+        return (
+            self.pages.read()
+            .groupBy(*fetches.PAGE, "fetch_id")
+            .agg(F.count("row_no").alias("row_count"), F.count_distinct("papel").alias("tickers"))
+        )
 
-        days = self.pages.partitions_of(parsed.where("problem IS NULL"))
-        self.pages.revise(days, with_newer_pages)
+    def _parse(self, batch: DataFrame) -> DataFrame:
+        return parse_pages(batch)
 
+    def _store_usable(self, parsed: DataFrame, batch_id: int) -> None:
+        revise_once(self.pages, parsed, fetches.newest_usable, batch_id)
 
-class QuoteIngest(StreamingJob):
-    """Keeps a history with one quote per ticker and day: the first landed, whenever it arrives.
 
-    The stored day folders serve as the state. In a state store the whole history would stay live.
-    """
+class QuoteBoard(_FetchJob):
+    """Keeps each ticker's latest price from arriving quote lists."""
 
     @property
-    def history(self) -> PartitionedFolder:
-        """The quotes, in a folder per day."""
-        return PartitionedFolder(self.spark, f"{self.root}/quotes", DAILY_QUOTE, "day")
+    def board(self) -> MergedTable:
+        """The latest observation of each ticker, and how many there have been."""
+        seen = "fetched_at timestamp_ntz, fetch_id bigint, row_no int"
+        schema = f"ticker string, day date, {seen}, close double, change double, observations bigint"
+        return self._merged_table("board", schema, self._latest)
 
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        quotes = inputs.stream("bronze_quotes").withColumnRenamed("stock", "ticker")
-        named = conform(quotes.where("ticker IS NOT NULL"), DAILY_QUOTE)
-        return [self._start("quotes", named, self._merge, interval)]
+    def stream(self, inputs: Inputs) -> DataFrame:
+        return inputs.stream("quote_payloads")
 
     def read(self) -> DataFrame:
-        return self.history.read().drop("run_no")
-
-    def _merge(self, arrived: DataFrame, batch_id: int) -> None:
-        self.history.revise(
-            self.history.partitions_of(arrived),
-            lambda stored: first_per_key(stored.union(arrived), TICKER_DAY, ["run_no", "line_id"]),
+        return self.board.read().drop("fetched_at", "row_no")
+
+    def _parse(self, batch: DataFrame) -> DataFrame:
+        return parse_payloads(batch)
+
+    def _store_usable(self, parsed: DataFrame, batch_id: int) -> None:
+        priced = parsed.where("stock IS NOT NULL AND close > 0")
+        observed = priced.withColumns({"ticker": F.col("stock"), "observations": F.lit(1)})
+        merge_once(self.board, observed, batch_id)
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        observation = F.struct(*fetches.RECENCY, "row_no", "day", "close", "change")
+        return (
+            rows.groupBy("ticker")
+            .agg(F.max(observation).alias("latest"), F.sum("observations").alias("observations"))
+            .select("ticker", "latest.*", "observations")
         )
 
 
-class QuoteBoard(StreamingJob):
-    """Keeps each ticker's latest price from arriving quote lists. State is one row per ticker."""
+class QuoteIngest(StreamingJob):
+    """Keeps a history with one quote per ticker and day: the first landed, whenever it arrives.
 
-    @property
-    def board(self) -> KeyedTable:
-        """The latest observation of each ticker, and how many there have been."""
-        latest = "day date, fetch_id bigint, close double, change double"
-        schema = f"ticker string, {latest}, observations bigint"
-        return KeyedTable(self.spark, f"{self.root}/board", schema, ["ticker"])
+    The stored days serve as the state. In a state store the whole history would stay live.
+    """
 
     @property
-    def unusable(self) -> Table:
-        """The fetches that failed or held no stocks array."""
-        return self._table("unusable", UNUSABLE_FETCHES)
-
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        parsed = parse_payloads(inputs.stream("quote_payloads"))
-        latest = "max(struct(fetched_at, fetch_id, row_no, day, close, change)) AS latest"
-        changes = (
-            fetches.record_rows(parsed, "day", *fetches.RECENCY)
-            .where("stock IS NOT NULL AND close > 0")
-            .groupBy("stock")
-            .agg(*exprs(latest, "count(*) AS observations"))
-            .selectExpr("stock AS ticker", "latest.*", "observations")
+    def history(self) -> Table:
+        """The quotes, partitioned by day."""
+        return self._daily_table("quotes", DAILY_QUOTE)
+
+    def stream(self, inputs: Inputs) -> DataFrame:
+        return inputs.stream("bronze_quotes").where("ticker IS NOT NULL")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        revise_once(
+            self.history, batch, lambda rows: first_per_key(rows, TICKER_DAY, ARRIVAL), batch_id
         )
-        set_aside = partial(append_once, self.unusable)
-        return [
-            self._start("board", changes, self.board.upsert, interval),
-            self._start("unusable", fetches.unusable(parsed), set_aside, interval),
-        ]
 
     def read(self) -> DataFrame:
-        return self.board.read()
+        return self.history.read().drop("run_no")
 
 
 @dataclass(frozen=True)
 class OpportunityAlerts(StreamingJob):
     """Appends one alert for each new state in which a stock passes the screen.
 
-    Fallback prices come from the quotes that are there when the job starts.
+    Spark's state store remembers the states. Fallback prices come from the quotes that are there
+    when the job starts.
     """
 
     screen: Screen = VALUE_SCREEN
 
     @property
-    def alerts(self) -> Table:
+    def alerts(self) -> MergedTable:
         """Every alert raised so far."""
         state = ", ".join(f"{name} float" for name in STATE_METRICS)
-        return self._table("alerts", f"ticker string, {state}, day date")
-
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        closes = materialize(daily_quotes(inputs.quotes, "close"))
-        rows = silver_values(inputs.stream("bronze_fundamentals"), "fundamentals")
+        return self._log("alerts", f"ticker string, {state}, day date")
+
+    def stream(self, inputs: Inputs) -> DataFrame:
+        closes = materialize(daily_quotes(inputs.quotes, "close")).toDF(*TICKER_DAY, "cotacao")
+        rows = silver_values(inputs.stream("bronze_fundamentals").where("ticker IS NOT NULL"))
+        quoted = rows.where("cotacao IS NULL").drop("cotacao").join(closes, TICKER_DAY, "left")
+        priced = rows.where("cotacao IS NOT NULL").unionByName(quoted)
+        metrics = priced.select(*TICKER_DAY, *(F.col(name).cast("float") for name in INDICATORS))
         # Unlike dropDuplicates, an aggregation merges a flood of equal rows before the shuffle.
         # A state is new in the micro-batch whose timestamp is the only one it has been seen at.
-        new_states = (
-            rows.where("ticker IS NOT NULL")
-            .join(closes, TICKER_DAY, "left")
-            .withColumn("cotacao", F.expr("coalesce(cotacao, close)"))
-            .selectExpr(*TICKER_DAY, *(f"float({name}) AS {name}" for name in INDICATORS))
-            .where(passes(self.screen, "float"))
-            .selectExpr("*", "current_timestamp() AS seen_at")
+        return (
+            screened(metrics, self.screen)
+            .withColumn("seen_at", F.current_timestamp())
             .groupBy("ticker", *STATE_METRICS)
-            .agg(*exprs("min(day) AS day", "min(seen_at) = max(seen_at) AS is_new"))
+            .agg(F.min("day").alias("day"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
             .where("is_new")
         )
-        return [self._start("alerts", new_states, partial(append_once, self.alerts), interval)]
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.alerts.loads, batch_id):
+            # Spark saves the state of a replayed micro-batch only as its output is consumed.
+            batch.write.format("noop").mode("append").save()
+        merge_once(self.alerts, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

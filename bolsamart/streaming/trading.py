@@ -1,139 +1,150 @@
-"""Streams of trade lines."""
+"""Streams of trade lines.
 
-from __future__ import annotations
+Any old position or week may change again, so none could ever leave a state store. Each micro-batch
+therefore appends its own totals to a table, in which they add up.
+"""
 
-from datetime import date
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.analytics.daily import POSITION, TICKER_DAY, effective_trades
-from bolsamart.functions.sql import exprs, on_days
-from bolsamart.functions.trades import SIGNED_QUANTITY
+from bolsamart.functions.trades import signed_quantity
+from bolsamart.operators.days import collect_days
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import first_per_key
-from bolsamart.session import concurrently, materialize
+from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
-from bolsamart.storage.folders import PartitionedFolder
+from bolsamart.sources.views import POSITION, TICKER_DAY, dated_trades, effective_trades
+from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
-from bolsamart.streaming.base import KeyedTable, StreamingJob, append_once
+from bolsamart.streaming.base import StreamingJob, has_batch, merge_once, revise_once
+
 
-_SHARES_BY_SIDE = ("sum(greatest(change, 0)) AS bought", "sum(greatest(-change, 0)) AS sold")
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 class Positions(StreamingJob):
     """Keeps every user's share positions, closed and negative ones included."""
 
     @property
-    def positions(self) -> KeyedTable:
+    def positions(self) -> MergedTable:
         """One row per user and ticker."""
         totals = "bought bigint, sold bigint, quantity bigint, trades bigint, last_date date"
         schema = f"usuario_id bigint, ticker string, {totals}"
-        return KeyedTable(self.spark, f"{self.root}/positions", schema, POSITION)
+        return self._merged_table("positions", schema, self._totals)
 
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        totals = [*_SHARES_BY_SIDE, "sum(change) quantity", "count(*) trades", "max(day) last_date"]
-        trades = effective_trades(inputs.stream("bronze_trades"))
-        changes = trades.groupBy(*POSITION).agg(*exprs(*totals))
-        return [self._start("positions", changes, self.positions.upsert, interval)]
+    def stream(self, inputs: Inputs) -> DataFrame:
+        return effective_trades(inputs.stream("bronze_trades")).withColumns(
+            {"quantity": F.col("change"), "trades": F.lit(1), "last_date": F.col("day")}
+        )
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        merge_once(self.positions, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.positions.read()
 
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*POSITION).agg(
+            *_sums("bought", "sold", "quantity", "trades"), F.max("last_date").alias("last_date")
+        )
+
 
 class WeeklyFlows(StreamingJob):
     """Keeps weekly totals per ticker by trade date, and revises a week when late lines arrive."""
 
     @property
-    def flows(self) -> KeyedTable:
+    def flows(self) -> MergedTable:
         """One row per ticker and week."""
         totals = "purchases bigint, sales bigint, bought bigint, sold bigint"
-        schema = f"ticker string, week_start date, {totals}"
-        return KeyedTable(self.spark, f"{self.root}/flows", schema, ["ticker", "week_start"])
-
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        lines = ["count_if(NOT is_sale) AS purchases", "count_if(is_sale) AS sales"]
-        changes = (
-            effective_trades(inputs.stream("bronze_trades"))
-            .groupBy("ticker", *exprs("trunc(day, 'week') AS week_start"))
-            .agg(*exprs(*lines, *_SHARES_BY_SIDE))
+        return self._merged_table("flows", f"ticker string, week_start date, {totals}", self._totals)
+
+    def stream(self, inputs: Inputs) -> DataFrame:
+        sales = F.col("is_sale").cast("int")
+        return effective_trades(inputs.stream("bronze_trades")).withColumns(
+            {"week_start": F.trunc("day", "week"), "purchases": 1 - sales, "sales": sales}
         )
-        return [self._start("flows", changes, self.flows.upsert, interval)]
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        merge_once(self.flows, batch, batch_id)
 
     def read(self) -> DataFrame:
         return self.flows.read()
 
+    @staticmethod
+    def _totals(rows: DataFrame) -> DataFrame:
+        weeks = rows.groupBy("ticker", "week_start")
+        return weeks.agg(*_sums("purchases", "sales", "bought", "sold"))
+
 
 class TradePricing(StreamingJob):
     """Prices each trade at its day's first landed quote, whichever of the two arrives first.
 
     An earlier quote may always turn up late, so no trade can ever be forgotten. A stream-to-stream
     join would hold them all as live state, with a hot ticker's in one task. Here they wait in a
-    table, and a micro-batch reads back only the days for which it brings quotes.
+    table sorted by day, and a micro-batch reads back only the days for which it brings quotes.
     """
 
     @property
-    def priced(self) -> KeyedTable:
-        """One row per trade that has a quote."""
-        value = "close double, quantidade bigint, valor_total double"
-        schema = f"line_id bigint, usuario_id bigint, ticker string, day date, {value}"
-        return KeyedTable(self.spark, f"{self.root}/priced", schema, ["line_id"])
+    def priced(self) -> MergedTable:
+        """One row per trade that has a quote. A trade priced again keeps the earlier quote."""
+        trade = "line_id bigint, usuario_id bigint, ticker string, day date"
+        value = "close double, quantidade bigint, valor_total double, quote_line_id bigint"
+        return self._merged_table(
+            "priced",
+            f"{trade}, {value}",
+            lambda rows: first_per_key(rows, ["line_id"], ["quote_line_id"]),
+        )
 
     @property
-    def _trades(self) -> Table:
-        trade = "line_id bigint, usuario_id bigint, entered int, quantidade bigint"
-        schema = f"ticker string, day date, {trade}, batch_id bigint, month date"
-        return self._table("trades", schema, partition_by=["month"])
+    def _trades(self) -> MergedTable:
+        trade = "line_id bigint, usuario_id bigint, quantidade int, tipo_negociacao string"
+        schema = f"ticker string, day date, {trade}, batch_id bigint"
+        return self._merged_table("trades", schema, lambda rows: rows.sortWithinPartitions("day"))
 
     @property
-    def _quotes(self) -> PartitionedFolder:
+    def _quotes(self) -> Table:
         schema = "ticker string, day date, line_id bigint, close double, batch_id bigint"
-        return PartitionedFolder(self.spark, f"{self.root}/quotes", schema, "day")
-
-    def start(self, inputs: Inputs, interval: str | None = None) -> list[StreamingQuery]:
-        trades = inputs.stream("bronze_trades").selectExpr(
-            "false AS is_quote",
-            "line_id",
-            *POSITION,
-            "data_movimentacao AS day",
-            "quantidade AS entered",
-            f"{SIGNED_QUANTITY} AS quantidade",
+        return self._daily_table("quotes", schema)
+
+    def stream(self, inputs: Inputs) -> DataFrame:
+        trades = dated_trades(inputs.stream("bronze_trades")).select(
+            *TICKER_DAY, "line_id", "usuario_id", "quantidade", "tipo_negociacao"
         )
-        quotes = inputs.stream("bronze_quotes").selectExpr(
-            "true AS is_quote", "line_id", "stock AS ticker", "day", "close"
+        quotes = inputs.stream("bronze_quotes").select(*TICKER_DAY, "line_id", "close")
+        both = trades.withColumn("is_quote", F.lit(False)).unionByName(
+            quotes.withColumn("is_quote", F.lit(True)), allowMissingColumns=True
         )
-        both = trades.unionByName(quotes, allowMissingColumns=True).dropna(subset=TICKER_DAY)
-        return [self._start("priced", both, self._price, interval)]
-
-    def read(self) -> DataFrame:
-        return self.priced.read()
-
-    def _price(self, arrived: DataFrame, batch_id: int) -> None:
-        arrived = materialize(arrived).selectExpr("*", f"{batch_id}L AS batch_id")
-        trades = arrived.where("NOT is_quote").selectExpr("*", "trunc(day, 'month') AS month")
-        quotes = arrived.where("is_quote").select(*TICKER_DAY, "line_id", "close", "batch_id")
-        quote_days = self._quotes.partitions_of(quotes)
-
-        def with_earlier_quotes(stored: DataFrame) -> DataFrame:
-            return first_per_key(stored.union(quotes), TICKER_DAY, ["line_id"])
-
-        by_day = trades.hint("rebalance", "month").sortWithinPartitions("month", "day")
-        concurrently(
+        return both.dropna(subset=TICKER_DAY)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if has_batch(self.priced.loads, batch_id):
+            return
+        batch = batch.withColumn("batch_id", F.lit(batch_id))
+        quotes = batch.where("is_quote")
+        quote_days, *_ = concurrently(
             self.spark,
-            lambda: append_once(self._trades, by_day, batch_id),
-            lambda: self._quotes.revise(quote_days, with_earlier_quotes),
+            lambda: collect_days(quotes),
+            lambda: revise_once(self._quotes, quotes, self._first_quotes, batch_id),
+            lambda: merge_once(self._trades, batch.where("NOT is_quote"), batch_id),
         )
-
-        days = [date.fromisoformat(day) for day in quote_days]
-        months = [day.replace(day=1) for day in days]
-        waiting = self._trades.read().where(
-            f"{on_days('month', months)} AND {on_days('day', days)} AND batch_id < {batch_id}"
-        )
-        affected = waiting.union(trades.select(*waiting.columns))
-        closes = self._quotes.read(self._quotes.partitions_of(arrived)).selectExpr(
-            *TICKER_DAY, "close", "batch_id AS quote_batch"
+        is_new_trade = F.col("batch_id") == batch_id
+        affected = self._trades.loads.read().where(is_new_trade | F.col("day").isin(quote_days))
+        closes = self._quotes.read_folders(self._quotes.folders_for(affected))
+        closes = closes.toDF(*TICKER_DAY, "quote_line_id", "close", "quote_batch_id")
+        either_is_new = is_new_trade | (F.col("quote_batch_id") == batch_id)
+        valued = lookup(affected, closes, TICKER_DAY, "inner", where=either_is_new).withColumns(
+            {"quantidade": signed_quantity(), "valor_total": F.col("close") * F.col("quantidade")}
         )
-        either_is_new = f"{batch_id} IN (batch_id, quote_batch)"
-        priced = lookup(affected, closes, TICKER_DAY, "inner", where=either_is_new)
-        valued = priced.drop("batch_id").selectExpr("*", "close * entered AS valor_total")
-        self.priced.upsert(valued, batch_id)
+        self.priced.loads.append(valued, batch_id=batch_id)
+        self.priced.compact()
+
+    def read(self) -> DataFrame:
+        return self.priced.read().drop("quote_line_id")
+
+    @staticmethod
+    def _first_quotes(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, TICKER_DAY, ["line_id"])

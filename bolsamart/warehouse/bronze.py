@@ -2,88 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import date_literal, exprs
 from bolsamart.operators.conform import conform
+from bolsamart.operators.days import collect_days
 from bolsamart.operators.joins import lookup
-from bolsamart.operators.ordered import OrderedGroups
-from bolsamart.schemas import BRONZE, columns
-from bolsamart.session import concurrently, materialize
+from bolsamart.operators.running import OrderedGroups, row_count
+from bolsamart.schemas import BRONZE
+from bolsamart.scratch import materialize
+from bolsamart.session import concurrently
 from bolsamart.sources import fetches
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
 from bolsamart.sources.sheets import sheet_lines, typed_trades, unreadable_cells
-from bolsamart.storage.folders import PartitionedFolder, write_folder
+from bolsamart.storage.folders import read_folder, write_folder
+from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
 
-# Part of the stored layout: a store has to be written anew if this changes.
+# Part of the stored layout: a trade store has to be written anew if this changes.
 USER_BUCKETS = 32
-_USER_BUCKET = f"int(pmod(xxhash64(usuario_id), {USER_BUCKETS})) AS user_bucket"
 
 
 def stamped(rows: DataFrame, run_date: date) -> DataFrame:
     """Add the run date as `extracted_date`. No job reads the clock, so midnight is harmless."""
-    return rows.selectExpr("*", f"{date_literal(run_date)} AS extracted_date")
+    return rows.withColumn("extracted_date", F.lit(run_date))
 
 
-def daily_files(warehouse: Warehouse, source: str) -> PartitionedFolder:
-    """The extracted 'fundamentals' or 'quotes', one folder per day."""
-    path = f"{warehouse.root}/bronze/{source}"
-    return PartitionedFolder(warehouse.spark, path, BRONZE[source], "extracted_date")
-
-
-def _land_fetches(warehouse: Warehouse, source: str, parsed: DataFrame) -> PartitionedFolder:
-    parsed = materialize(parsed)
-    folder = daily_files(warehouse, source)
-
-    def land() -> None:
-        # A day's file is numbered by its last winning fetch, so it is new only if its content is.
-        sizes = fetches.newest_usable(parsed.withColumn("records", F.size("records")))
-        days = materialize(
-            sizes.groupBy("day").agg(*exprs("max(fetch_id) AS run_no", "sum(records) AS row_count"))
-        )
-        pages = fetches.newest_usable(parsed).join(F.broadcast(days), "day")
-        rows = fetches.record_rows(pages, "day", "run_no", "page_no")
-        emptied = [str(row.day) for row in days.where("row_count = 0").collect()]
-        folder.replace(rows.withColumnRenamed("day", "extracted_date"), emptied)
-
-    concurrently(
+def _land_fetches(warehouse: Warehouse, source: str, parsed: DataFrame) -> DataFrame:
+    parsed, folders = materialize(parsed), warehouse.bronze(source)
+    # A day's file is numbered by its last winning fetch, so it is new only if its content is.
+    days = (
+        fetches.winners(parsed)
+        .groupBy("day")
+        .agg(F.max("fetch_id").alias("run_no"), F.bool_or("has_records").alias("has_records"))
+    )
+    rows = fetches.newest_usable(parsed).where("row_no IS NOT NULL").join(F.broadcast(days), "day")
+    empty_days, *_ = concurrently(
         warehouse.spark,
-        land,
+        lambda: collect_days(days.where("NOT has_records")),
+        lambda: folders.replace_days(rows.withColumnRenamed("day", "extracted_date")),
         lambda: warehouse.report(f"unusable_{source}_fetches", fetches.unusable(parsed)),
     )
-    return folder
+    for day in empty_days:
+        folders.empty_day(day)
+    return folders.read()
 
 
-def land_pages(warehouse: Warehouse, pages: DataFrame) -> PartitionedFolder:
-    """Extract all fetched pages of some days. Only those days' folders are replaced."""
+def land_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
+    """Extract all fetched pages of some days, replacing only those. Returns every landed day."""
     return _land_fetches(warehouse, "fundamentals", parse_pages(pages))
 
 
-def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> PartitionedFolder:
-    """Extract all fetched quote lists of some days. Only those days' folders are replaced."""
+def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
+    """Extract all quote lists of some days, replacing only those. Returns every landed day."""
     return _land_fetches(warehouse, "quotes", parse_payloads(payloads))
 
 
-def _read(warehouse: Warehouse, path: str, schema: str) -> DataFrame:
-    return warehouse.spark.read.schema(schema).parquet(path).selectExpr(*columns(schema))
-
-
 def land_users(warehouse: Warehouse, users: DataFrame, run_date: date) -> DataFrame:
     """Replace the landed user list, and return it as stored."""
     path = f"{warehouse.root}/bronze/usuarios"
     write_folder(conform(stamped(users, run_date), BRONZE["usuarios"]), path)
-    return _read(warehouse, path, BRONZE["usuarios"])
+    return read_folder(warehouse.spark, path, BRONZE["usuarios"])
 
 
-def _read_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
+def _extract_sheets(
+    warehouse: Warehouse, sheets: DataFrame, run_date: date, store: Callable[[DataFrame], None]
+) -> None:
     lines = materialize(sheet_lines(sheets))
-    warehouse.report("unreadable_sheet_cells", unreadable_cells(lines))
-    return stamped(typed_trades(lines), run_date)
+    concurrently(
+        warehouse.spark,
+        lambda: store(stamped(typed_trades(lines), run_date)),
+        lambda: warehouse.report("unreadable_sheet_cells", unreadable_cells(lines)),
+    )
 
 
 def land_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
@@ -93,36 +87,42 @@ def land_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> Data
     where a folder each would mean countless tiny files.
     """
     path = f"{warehouse.root}/bronze/sheets/{run_date}"
-    trades = _read_sheets(warehouse, sheets, run_date)
-    write_folder(trades, path, partition_by=["usuario_id"])
-    return _read(warehouse, path, BRONZE["negociacoes"])
+    _extract_sheets(
+        warehouse, sheets, run_date, lambda trades: write_folder(trades, path, ["usuario_id"])
+    )
+    return read_folder(warehouse.spark, path, BRONZE["negociacoes"])
 
 
-def trade_store(warehouse: Warehouse) -> PartitionedFolder:
+def trade_store(warehouse: Warehouse) -> Table:
     """Every user's current ledger, in buckets of users that can be replaced one by one."""
     path = f"{warehouse.root}/bronze/negociacoes"
-    schema = f"{BRONZE['negociacoes']}, user_bucket int"
-    return PartitionedFolder(warehouse.spark, path, schema, "user_bucket")
+    return Table(warehouse.spark, path, f"{BRONZE['negociacoes']}, user_bucket int", "user_bucket")
+
+
+def _user_bucket() -> Column:
+    """Spark shuffles by the same hash, so a task of users writes to few buckets."""
+    return F.pmod(F.hash("usuario_id"), F.lit(USER_BUCKETS)).alias("user_bucket")
 
 
 def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
     """Fill the store with the trades landed before it existed. Does nothing a second time."""
     store = trade_store(warehouse)
-    if store.is_created():
+    if store.receipt().version:
         return
-    ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).running(row_no=("sum", "1"))
-    store.create(ledgers.add("day AS extracted_date", _USER_BUCKET).rows)
+    ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).so_far(row_no=row_count())
+    store.append(ledgers.rows.withColumnRenamed("day", "extracted_date").select("*", _user_bucket()))
 
 
 def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
     """Let each sheet, even an empty one, replace its user's ledger. Returns the whole store."""
-    store = trade_store(warehouse)
-    authors = sheets.selectExpr("usuario_id", _USER_BUCKET)
-    saved = _read_sheets(warehouse, sheets, run_date).selectExpr("*", _USER_BUCKET)
+    store, authors = trade_store(warehouse), sheets.select("usuario_id")
+
+    def replace_ledgers(saved: DataFrame) -> None:
+        def with_saved(stored: DataFrame) -> DataFrame:
+            others = lookup(stored, authors, ["usuario_id"], "left_anti")
+            return others.unionByName(saved.select("*", _user_bucket()))
 
-    def with_new_sheets(stored: DataFrame) -> DataFrame:
-        others = lookup(stored, authors.select("usuario_id"), ["usuario_id"], "left_anti")
-        return others.unionByName(saved)
+        store.revise(authors.select(_user_bucket()), with_saved)
 
-    store.revise(store.partitions_of(authors), with_new_sheets)
+    _extract_sheets(warehouse, sheets, run_date, replace_ledgers)
     return store.read().drop("user_bucket")

@@ -6,83 +6,58 @@ functions hold its days in one array, and lets the facts broadcast it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import date_literal
+from bolsamart.operators.days import last_day, sorted_days
 from bolsamart.storage.table import Table
 
 CALENDAR_START = date(2010, 1, 1)
 
 
-def run_days(*snapshots: DataFrame) -> DataFrame:
-    """The `day` of every row of some snapshot tables, repeats included."""
-    return reduce(DataFrame.union, (rows.select("day") for rows in snapshots))
+def _numbered(one_row: DataFrame, dates: Column | str, after: int = 0) -> DataFrame:
+    exploded = one_row.select(F.posexplode(dates).alias("position", "data"))
+    return exploded.select((F.col("position").cast("bigint") + after + 1).alias("id"), "data")
 
 
-def listed_days(spark: SparkSession, days: Iterable[date]) -> DataFrame:
-    """Some dates as a frame of `day`."""
-    listed = ", ".join(map(date_literal, days))
-    return spark.sql(f"SELECT explode(CAST(array({listed}) AS array<date>)) AS day")
+def build_calendar(run_days: DataFrame, start: date = CALENDAR_START) -> DataFrame:
+    """Every date from `start` through the first run `day`, then the later run days only."""
+    first_run = F.get("days", 0)
+    lead_in = F.sequence(F.least(F.lit(start), first_run), first_run)
+    return _numbered(sorted_days(run_days), F.array_union(lead_in, "days"))
 
 
-def _in_order(days: DataFrame) -> DataFrame:
-    return days.selectExpr("sort_array(collect_set(day)) AS days")
-
-
-def _numbered(days: DataFrame, listed: str = "days", after: int = 0) -> DataFrame:
-    exploded = _in_order(days).selectExpr(f"posexplode({listed}) AS (position, data)")
-    return exploded.selectExpr(f"position + {after + 1}L AS id", "data")
-
-
-def day_sequence(days: DataFrame) -> DataFrame:
-    """Each distinct `day` with its `day_no` from 0, its `previous_day` and its `next_day`."""
-    exploded = _in_order(days).selectExpr("days", "posexplode(days) AS (day_no, day)")
-    return exploded.selectExpr(
-        "day",
-        "day_no",
-        "get(days, day_no - 1) AS previous_day",
-        "get(days, day_no + 1) AS next_day",
-    )
-
-
-def build_calendar(days: DataFrame, start: date = CALENDAR_START) -> DataFrame:
-    """Every date from `start` through the first run day, then the later run days only."""
-    lead_in = f"sequence(least({date_literal(start)}, get(days, 0)), get(days, 0))"
-    return _numbered(days, f"array_union({lead_in}, days)")
-
-
-def extend_calendar(table: Table, days: DataFrame, start: date = CALENDAR_START) -> None:
+def extend_calendar(table: Table, run_days: DataFrame, start: date = CALENDAR_START) -> None:
     """Create the calendar, or else append the run days that lie after its last date."""
     stored = table.receipt()
-    if not stored.rows:
-        table.append(build_calendar(days, start))
+    if not stored.folders:
+        table.append(build_calendar(run_days, start))
         return
-    last_date = table.read().selectExpr("max(data)").first()[0]
-    table.append(_numbered(days.where(f"day > {date_literal(last_date)}"), after=stored.max_id))
+    later = run_days.where(F.col("day") > last_day(table.read().withColumnRenamed("data", "day")))
+    table.append(_numbered(sorted_days(later), "days", after=stored.max_id))
 
 
 def fill_gaps(table: Table) -> None:
     """Append the dates on which no run happened. Stored dates keep their ids."""
-    missing = "array_except(sequence(min(data), max(data)), collect_set(data))"
-    days = table.read().selectExpr(f"explode({missing}) AS day")
-    table.append(_numbered(days, after=table.receipt().max_id))
+    every_date = F.sequence(F.min("data"), F.max("data"))
+    gaps = table.read().agg(F.array_except(every_date, F.collect_set("data")).alias("missing"))
+    table.append(_numbered(gaps, F.sort_array("missing"), after=table.receipt().max_id))
 
 
 def date_attributes(calendar: DataFrame) -> DataFrame:
     """Calendar rows with their year, month, day, ISO week, quarter, semester and text."""
-    return calendar.selectExpr(
-        "*",
-        "year(data) AS ano",
-        "month(data) AS mes",
-        "dayofmonth(data) AS dia",
-        "weekofyear(data) AS semana",
-        "quarter(data) AS trimestre",
-        "ceil(month(data) / 6) AS semestre",
-        "string(data) AS data_str",
+    return calendar.withColumns(
+        {
+            "ano": F.year("data"),
+            "mes": F.month("data"),
+            "dia": F.dayofmonth("data"),
+            "semana": F.weekofyear("data"),
+            "trimestre": F.quarter("data"),
+            "semestre": F.ceil(F.month("data") / 6),
+            "data_str": F.col("data").cast("string"),
+        }
     )
 
 

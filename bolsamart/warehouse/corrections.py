@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame
 from bolsamart.operators.conform import conform
 from bolsamart.operators.pick import last_per_key
 from bolsamart.schemas import DAILY_QUOTE
-from bolsamart.storage.folders import PartitionedFolder
+from bolsamart.sources.views import TICKER_DAY
+from bolsamart.storage.table import Table
+from bolsamart.warehouse.facts import ARRIVAL
 from bolsamart.warehouse.layout import Warehouse
 
 
-def corrected_quotes(warehouse: Warehouse) -> PartitionedFolder:
-    """The corrected history: one row per ticker and day, in a folder per day."""
-    path = f"{warehouse.root}/silver/corrected_quotes"
-    return PartitionedFolder(warehouse.spark, path, DAILY_QUOTE, "day")
+def corrected_quotes(warehouse: Warehouse) -> Table:
+    """The corrected history: one row per ticker and day, partitioned by day."""
+    return Table(warehouse.spark, f"{warehouse.root}/silver/corrected_quotes", DAILY_QUOTE, "day")
 
 
-def merge_corrections(history: PartitionedFolder, quotes: DataFrame) -> None:
+def merge_corrections(history: Table, quotes: DataFrame) -> None:
     """Update and insert whole rows from landed quotes. Other days' files are not touched."""
-    named = quotes.withColumnRenamed("stock", "ticker").where("ticker IS NOT NULL")
-    arrived = conform(named, DAILY_QUOTE)
-    history.revise(
-        history.partitions_of(arrived),
-        lambda stored: last_per_key(stored.union(arrived), ["ticker", "day"], ["run_no", "line_id"]),
-    )
+    arrived = conform(quotes.where("ticker IS NOT NULL"), DAILY_QUOTE)
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        return last_per_key(stored.union(arrived), TICKER_DAY, ARRIVAL).hint("rebalance", "day")
+
+    history.revise(arrived, corrected)

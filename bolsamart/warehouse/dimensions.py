@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bolsamart.functions.sql import exprs, struct
-from bolsamart.operators.ordered import with_dense_ids
+from bolsamart.operators.numbering import nulls_last, with_dense_ids
 from bolsamart.schemas import GOLD
-from bolsamart.session import materialize
+from bolsamart.scratch import materialize
 from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
 
@@ -21,26 +21,32 @@ USER = ["nome", "email"]
 
 def dimension(rows: DataFrame, members: Sequence[str]) -> DataFrame:
     """The distinct combinations of `members`, with ids from 1 in their order, nulls last."""
-    return with_dense_ids(materialize(rows.select(*members).distinct()), members)
+    return with_dense_ids(materialize(rows.select(*members).distinct()), nulls_last(members))
 
 
 def stable_assets_table(warehouse: Warehouse) -> Table:
     """The asset dimension whose keys outlive rebuilds, for consumers that store them."""
+    path = f"{warehouse.root}/gold/dim_acoes_stable"
     schema = f"{GOLD['dim_acoes']}, first_day date, last_day date"
-    return Table(warehouse.spark, f"{warehouse.root}/gold/dim_acoes_stable", schema)
+    return Table(warehouse.spark, path, schema, primary_key="id")
 
 
 def merge_members(table: Table, sightings: DataFrame, members: Sequence[str]) -> None:
     """Give unseen members the next ids, and widen the `first_day` to `last_day` of known ones."""
-    seen = sightings.selectExpr("bigint(NULL) AS id", *members, "day first_day", "day last_day")
+    day = F.col("day")
+    seen = sightings.select(*members, day.alias("first_day"), day.alias("last_day"))
     merged = materialize(
         table.read()
-        .unionByName(seen)
+        .unionByName(seen, allowMissingColumns=True)
         .groupBy(*members)
-        .agg(*exprs("max(id) AS id", "min(first_day) AS first_day", "max(last_day) AS last_day"))
+        .agg(
+            F.max("id").alias("id"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+        )
     )
     unseen = merged.where("id IS NULL").drop("id")
-    added = with_dense_ids(unseen, ["first_day", *members], after=table.receipt().max_id)
+    added = with_dense_ids(unseen, ["first_day", *nulls_last(members)], table.receipt().max_id)
     table.replace(merged.where("id IS NOT NULL").unionByName(added))
 
 
@@ -48,19 +54,18 @@ def asset_versions_table(warehouse: Warehouse) -> Table:
     """The asset dimension as dated versions, for point-in-time reports."""
     attributes = ", ".join(f"{name} string" for name in ASSET_ATTRIBUTES)
     schema = f"ticker string, version int, {attributes}, valid_from date, valid_to date"
-    path = f"{warehouse.root}/gold/dim_acoes_history"
-    return Table(warehouse.spark, path, schema, primary_key=None)
+    return Table(warehouse.spark, f"{warehouse.root}/gold/dim_acoes_history", schema)
 
 
 def versions(daily: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Turn one row per key and `day` into one per change, valid until the next (exclusive)."""
-    timeline = f"(PARTITION BY {key} ORDER BY day)"
-    state = struct(attributes)
-    changes = daily.selectExpr("*", f"lag({state}) OVER {timeline} AS before")
-    return changes.where(f"NOT (before <=> {state})").selectExpr(
+    by_day = Window.partitionBy(key).orderBy("day")
+    state = F.struct(*attributes)
+    changes = daily.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_day)))
+    return changes.where("changed").select(
         key,
-        f"row_number() OVER {timeline} AS version",
+        F.row_number().over(by_day).alias("version"),
         *attributes,
-        "day AS valid_from",
-        f"lead(day) OVER {timeline} AS valid_to",
+        F.col("day").alias("valid_from"),
+        F.lead("day").over(by_day).alias("valid_to"),
     )

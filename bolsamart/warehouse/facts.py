@@ -4,61 +4,79 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes
-from bolsamart.functions.trades import SIGNED_QUANTITY
+from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.conform import conform
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import GOLD, INDICATORS, STATE_METRICS
 from bolsamart.session import concurrently
+from bolsamart.sources.views import TICKER_DAY, dated_trades
 from bolsamart.warehouse.dimensions import ASSET, TRADE_TYPE, USER, dimension
 
-SNAPSHOT_KEY = ["ticker", "extracted_date"]
+ARRIVAL = ["run_no", "line_id"]
+
+
+def by_day(history: DataFrame) -> DataFrame:
+    """A silver history with its `extracted_date` called `day`, like the landed tables."""
+    return history.withColumnRenamed("extracted_date", "day")
 
 
 def with_quote_fallback(
-    fundamentals: DataFrame, quotes: DataFrame, order: Sequence[str], *extra: str
+    fundamentals: DataFrame, quotes: DataFrame, order: Sequence[str], *extra: Column
 ) -> DataFrame:
-    """Fill a null `cotacao` with the close of the ticker's first quote of the same day.
+    """Fill a null `cotacao` with the close of the ticker's first quote of the same `day`.
 
-    `order` says which quote is the first, and `extra` are further expressions to take from it.
+    `order` says which quote is the first, and `extra` is what else to take from those columns.
     """
-    named = quotes.where("ticker IS NOT NULL").selectExpr(*SNAPSHOT_KEY, *order, "close")
-    first = first_per_key(named, SNAPSHOT_KEY, order).selectExpr(*SNAPSHOT_KEY, "close", *extra)
-    quoted = lookup(fundamentals, first, SNAPSHOT_KEY)
-    return quoted.withColumn("cotacao", F.expr("coalesce(cotacao, close)")).drop("close")
+    named = quotes.where("ticker IS NOT NULL").select(*TICKER_DAY, *order, "close")
+    first = first_per_key(named, TICKER_DAY, order).select(*TICKER_DAY, "close", *extra)
+    quoted = lookup(fundamentals, first, TICKER_DAY)
+    return quoted.withColumn("cotacao", F.coalesce("cotacao", "close")).drop("close")
 
 
-def _with_date_key(rows: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
-    dates = calendar.selectExpr(f"data AS {day}", "id AS tempo_id")
-    return rows.join(F.broadcast(dates), day, "left")
+def _with_date_key(rows: DataFrame, calendar: DataFrame) -> DataFrame:
+    dates = calendar.select("data", "id").toDF("day", "tempo_id")
+    return rows.join(F.broadcast(dates), "day", "left")
 
 
 def indicators(fundamentals: DataFrame, quotes: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per silver fundamentals row. `acao_id` is the silver id of its day's quote."""
-    quoted = with_quote_fallback(fundamentals, quotes, ["id"], "id AS acao_id")
-    return conform(_with_date_key(quoted, calendar, "extracted_date"), GOLD["fact_indicadores"])
+    quote_id = F.col("id").alias("acao_id")
+    quoted = with_quote_fallback(by_day(fundamentals), by_day(quotes), ["id"], quote_id)
+    return conform(_with_date_key(quoted, calendar), GOLD["fact_indicadores"])
+
+
+def screened(indicator_rows: DataFrame, screen: Screen = VALUE_SCREEN) -> DataFrame:
+    """The rows whose 32-bit metrics pass the screen."""
+    return indicator_rows.where(passes(screen, "float"))
 
 
 def opportunities(
     indicator_rows: DataFrame, screen: Screen = VALUE_SCREEN, order: Sequence[str] = ("id",)
 ) -> DataFrame:
-    """The first row of each distinct state in which a stock's 32-bit metrics pass the screen."""
+    """The first row of each distinct state in which a stock passes the screen."""
     only_screened = [metric for metric in INDICATORS if metric not in STATE_METRICS]
-    passing = indicator_rows.where(passes(screen, "float")).drop(*only_screened)
+    passing = screened(indicator_rows, screen).drop(*only_screened)
     return first_per_key(passing, ["ticker", *STATE_METRICS], order)
 
 
 def valued(trades: DataFrame) -> DataFrame:
     """Negate the quantity of sales, and add `valor_total`, which keeps the entered sign."""
-    return trades.selectExpr(
-        "* EXCEPT (quantidade)",
-        f"{SIGNED_QUANTITY} AS quantidade",
-        "float(cotacao) * float(quantidade) AS valor_total",
-    )
+    value = F.col("cotacao").cast("float") * F.col("quantidade").cast("float")
+    return trades.withColumns({"quantidade": signed_quantity(), "valor_total": value})
+
+
+def with_type_key(trades: DataFrame, trade_types: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Add `tipo_id`. A trade with a null in its type finds its row only if `null_safe`.
+
+    The types are free text with no bound on their number, so Spark decides on broadcasting.
+    """
+    keyed_types = trade_types.withColumnRenamed("id", "tipo_id")
+    return lookup(trades, keyed_types, TRADE_TYPE, null_safe=null_safe)
 
 
 def trade_facts(
@@ -67,10 +85,18 @@ def trade_facts(
     """One row per silver trade, with the indicators of its own date; other days never help."""
     snapshot = ["ticker", "tempo_id"]
     first = first_per_key(indicator_rows.dropna(subset=snapshot), snapshot, ["id"]).drop("id")
-    # The types are free text with no bound on their number, so Spark decides on broadcasting.
-    typed = lookup(trades, trade_types.withColumnRenamed("id", "tipo_id"), TRADE_TYPE)
-    priced = lookup(_with_date_key(typed, calendar, "data_movimentacao"), first, snapshot)
-    return conform(valued(priced), GOLD["fact_negociacoes"])
+    keyed = _with_date_key(with_type_key(dated_trades(trades), trade_types), calendar)
+    return conform(valued(lookup(keyed, first, snapshot)), GOLD["fact_negociacoes"])
+
+
+def same_day_priced(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Trades with the price and value that their fact would have, from the landed snapshots."""
+    named = fundamentals.where("ticker IS NOT NULL").select(*TICKER_DAY, *ARRIVAL, "cotacao")
+    own_prices = first_per_key(named, TICKER_DAY, ARRIVAL).drop(*ARRIVAL)
+    prices = with_quote_fallback(own_prices, quotes, ARRIVAL).select(
+        "ticker", F.col("day").alias("data_movimentacao"), F.col("cotacao").cast("float")
+    )
+    return valued(lookup(trades, prices, ["ticker", "data_movimentacao"]))
 
 
 def conformed_trade_keys(trades: DataFrame, kept_quotes: DataFrame, users: DataFrame) -> DataFrame:
@@ -83,13 +109,14 @@ def conformed_trade_keys(trades: DataFrame, kept_quotes: DataFrame, users: DataF
         trades.sparkSession,
         lambda: dimension(kept_quotes, ASSET).withColumnRenamed("id", "asset_key"),
         lambda: dimension(users, USER).withColumnRenamed("id", "user_key"),
-        lambda: dimension(trades, TRADE_TYPE).withColumnRenamed("id", "tipo_key"),
+        lambda: dimension(trades, TRADE_TYPE),
     )
-    on_date, arrival = ["ticker", "data_movimentacao"], ["run_no", "line_id"]
-    quoted = kept_quotes.selectExpr(*ASSET, "day AS data_movimentacao", *arrival)
-    first_quotes = first_per_key(quoted.where("ticker IS NOT NULL"), on_date, arrival)
-    asset_keys = lookup(first_quotes, assets, ASSET, null_safe=True).select(*on_date, "asset_key")
-    user_keys = lookup(users, people, USER, null_safe=True).selectExpr("id usuario_id", "user_key")
-    keyed = lookup(trades, types, TRADE_TYPE, null_safe=True)
-    keyed = lookup(lookup(keyed, asset_keys, on_date), user_keys, ["usuario_id"])
-    return keyed.select("line_id", "asset_key", "user_key", "tipo_key")
+    # A ticker's first writes of a day come from one file, so their line alone orders them.
+    quoted = lookup(kept_quotes, assets, ASSET, null_safe=True)
+    asset_keys = quoted.groupBy(*TICKER_DAY).agg(F.min_by("asset_key", "line_id").alias("asset_key"))
+    listed = lookup(users, people, USER, null_safe=True)
+    user_keys = listed.select(F.col("id").alias("usuario_id"), "user_key")
+
+    keyed = with_type_key(dated_trades(trades), types, null_safe=True)
+    keyed = lookup(lookup(keyed, asset_keys, TICKER_DAY), user_keys, ["usuario_id"])
+    return keyed.select("line_id", "asset_key", "user_key", F.col("tipo_id").alias("tipo_key"))

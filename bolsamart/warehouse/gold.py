@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
-from bolsamart.quality.lookups import repeated_snapshots
 from bolsamart.schemas import GOLD
 from bolsamart.session import concurrently
 from bolsamart.storage.folders import write_folder
@@ -15,6 +14,7 @@ from bolsamart.warehouse import facts
 from bolsamart.warehouse.calendar import extend_date_dimension
 from bolsamart.warehouse.dimensions import ASSET, TRADE_TYPE, USER, dimension
 from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse.snapshots import repeated_snapshots
 
 
 def rebuild(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
@@ -25,22 +25,18 @@ def rebuild(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def report_repeats(warehouse: Warehouse, fundamentals: DataFrame, quotes: DataFrame) -> None:
-    """Report the tickers and days with several silver rows, of which the facts use the first."""
-    keys = [rows.selectExpr("ticker", "extracted_date AS day") for rows in (fundamentals, quotes)]
-    warehouse.report("repeated_snapshots", repeated_snapshots(*keys))
+    """Report the tickers and days with several kept rows, of which the facts use the first."""
+    repeats = repeated_snapshots(facts.by_day(fundamentals), facts.by_day(quotes))
+    warehouse.report("repeated_snapshots", repeats)
 
 
 def build_gold(warehouse: Warehouse, screen: Screen = VALUE_SCREEN) -> None:
     """Extend the date dimension, and rebuild the other six tables, from stored silver."""
-    spark = warehouse.spark
+    spark, publish = warehouse.spark, partial(rebuild, warehouse)
+    names = ("tempo", "usuarios", "negociacoes", "quotes", "fundamentals")
     calendar, users, trades, quotes, fundamentals = concurrently(
-        spark,
-        *(
-            warehouse.silver(name).read
-            for name in ("tempo", "usuarios", "negociacoes", "quotes", "fundamentals")
-        ),
+        spark, *(warehouse.silver(name).read for name in names)
     )
-    publish = partial(rebuild, warehouse)
 
     def build_facts() -> None:
         indicators, types = concurrently(
@@ -65,11 +61,13 @@ def build_gold(warehouse: Warehouse, screen: Screen = VALUE_SCREEN) -> None:
     )
 
 
-def export_gold(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
-    """Write each gold table to `folder/<table>`, over any earlier export, and read it back."""
+def export(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a plain Parquet folder, over any earlier export, and read them back."""
+    write_folder(rows, path)
+    return rows.sparkSession.read.parquet(path)
 
-    def export(name: str) -> DataFrame:
-        write_folder(warehouse.gold(name).read(), f"{folder}/{name}")
-        return warehouse.spark.read.parquet(f"{folder}/{name}")
 
-    return dict(zip(GOLD, concurrently(warehouse.spark, *(partial(export, name) for name in GOLD))))
+def export_gold(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:
+    """`export` each gold table to `folder/<table>`."""
+    steps = (partial(export, warehouse.gold(name).read(), f"{folder}/{name}") for name in GOLD)
+    return dict(zip(GOLD, concurrently(warehouse.spark, *steps)))

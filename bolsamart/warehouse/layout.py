@@ -7,12 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bolsamart.schemas import GOLD, SILVER
-from bolsamart.session import concurrently, scratch_folder
-from bolsamart.storage.folders import write_folder
+from bolsamart.schemas import BRONZE, GOLD, SILVER
+from bolsamart.scratch import scratch_folder
+from bolsamart.session import concurrently
+from bolsamart.storage.folders import DailyFolders, write_folder
 from bolsamart.storage.table import Table
 
-_DAILY_HISTORIES = ("quotes", "fundamentals")
+SNAPSHOT_SOURCES = ("fundamentals", "quotes")
 
 
 @dataclass(frozen=True)
@@ -28,14 +29,18 @@ class Warehouse:
         """An empty warehouse in scratch space, whose catalog names clash with no lasting one's."""
         return cls(spark, scratch_folder(spark, "warehouse"), schema_prefix="trial_")
 
+    def bronze(self, source: str) -> DailyFolders:
+        """The rows extracted from one of the `SNAPSHOT_SOURCES`, in a folder per day."""
+        return DailyFolders(self.spark, f"{self.root}/bronze/{source}", BRONZE[source])
+
     def silver(self, name: str) -> Table:
         """A silver table. The two snapshot histories are partitioned by day."""
-        partition_by = ["extracted_date"] if name in _DAILY_HISTORIES else []
-        return Table(self.spark, f"{self.root}/silver/{name}", SILVER[name], partition_by)
+        partition = "extracted_date" if name in SNAPSHOT_SOURCES else None
+        return Table(self.spark, f"{self.root}/silver/{name}", SILVER[name], partition, "id")
 
     def gold(self, name: str) -> Table:
         """A dimension or fact of the star schema."""
-        return Table(self.spark, f"{self.root}/gold/{name}", GOLD[name])
+        return Table(self.spark, f"{self.root}/gold/{name}", GOLD[name], primary_key="id")
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """All silver and gold tables, by layer and name."""
@@ -57,13 +62,11 @@ class Warehouse:
         for layer in ("silver", "gold"):
             schema = f"{self.schema_prefix}{layer}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.root}/{layer}'")
-        concurrently(
-            self.spark,
-            *(
-                partial(table.register, f"{self.schema_prefix}{layer}.{name}")
-                for (layer, name), table in self.tables().items()
-            ),
+        steps = (
+            partial(table.register, f"{self.schema_prefix}{layer}.{name}")
+            for (layer, name), table in self.tables().items()
         )
+        concurrently(self.spark, *steps)
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL that names gold tables directly, such as `SELECT * FROM dim_tipo`."""

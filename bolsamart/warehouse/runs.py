@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
-from bolsamart.functions.sql import date_literal
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.sheets import listed_sheets
-from bolsamart.storage.folders import PartitionedFolder
-from bolsamart.warehouse import bronze, gold, silver
+from bolsamart.warehouse import bronze, calendar, gold, silver
 from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.snapshots import fetched_lines, landed_lines
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
     """One run from `inputs` into `warehouse`.
 
-    Snapshots and fetches dated after `run_date` wait for a later run, and those before `since`
-    are not looked at again. With `strict`, rows that would be reported stop the run instead.
+    Attributes:
+        run_date: Stamps the user list and the sheets that this run lands.
+        defer_later_days: Snapshots and fetches dated after `run_date` wait for a later run.
+        since: Snapshots and fetches dated before this are not looked at again.
+        strict: Rejected users and values that do not fit their type stop the run.
+        fill_calendar_gaps: Days without a run are added to the calendar too.
+        screen: The rules that make an opportunity.
     """
 
     inputs: Inputs
     warehouse: Warehouse
     run_date: date
+    defer_later_days: bool = True
     since: date | None = None
     strict: bool = False
+    fill_calendar_gaps: bool = False
     screen: Screen = VALUE_SCREEN
 
     def transform(self) -> None:
@@ -43,7 +52,7 @@ class Run:
             lambda: silver.load_trades(warehouse, inputs.trades),
             lambda: silver.load_users(warehouse, inputs.users, self.strict),
         )
-        self._finish()
+        self._build_gold()
 
     def extract_transform_export(self, export_folder: str) -> dict[str, DataFrame]:
         """Extract the fetches and sheets, load them after the landed files, and export gold."""
@@ -67,23 +76,30 @@ class Run:
             landed = bronze.land_users(warehouse, inputs.users, self.run_date)
             silver.load_users(warehouse, landed, self.strict)
 
-        concurrently(warehouse.spark, fundamentals, quotes, trades, users)
-        self._finish()
-        return gold.export_gold(warehouse, export_folder)
+        concurrently(warehouse.spark, trades, fundamentals, quotes, users)
+        self._build_gold()
+        exported = gold.export_gold(warehouse, export_folder)
+        log.info("exported the gold tables to %s", export_folder)
+        return exported
 
     def _due(self, rows: DataFrame) -> DataFrame:
-        rows = rows.where(f"day <= {date_literal(self.run_date)}")
-        return rows.where(f"day >= {date_literal(self.since)}") if self.since else rows
+        if self.defer_later_days:
+            rows = rows.where(F.col("day") <= self.run_date)
+        return rows.where(F.col("day") >= self.since) if self.since else rows
 
     def _load_snapshots(
-        self, source: str, landed: DataFrame, extracted: PartitionedFolder | None = None
+        self, source: str, landed: DataFrame, extracted: DataFrame | None = None
     ) -> None:
         lines = landed_lines(landed)
-        if extracted:
-            lines = lines.unionByName(fetched_lines(extracted.read()))
+        if extracted is not None:
+            lines = lines.unionByName(fetched_lines(extracted))
         silver.load_snapshots(self.warehouse, source, self._due(lines), self.strict)
 
-    def _finish(self) -> None:
+    def _build_gold(self) -> None:
         silver.load_calendar(self.warehouse)
+        if self.fill_calendar_gaps:
+            calendar.fill_gaps(self.warehouse.silver("tempo"))
+        log.info("loaded silver; what was set aside is in %s/reports", self.warehouse.root)
         gold.build_gold(self.warehouse, self.screen)
         self.warehouse.register()
+        log.info("built gold as of %s", self.run_date)

@@ -1,4 +1,4 @@
-"""The steps that load silver: two histories that grow, and users and trades that are rebuilt."""
+"""The steps that load silver: three tables that grow, and users and trades that are rebuilt."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bolsamart.operators.constraints import refuse_any
-from bolsamart.operators.ordered import with_dense_ids
-from bolsamart.quality.cells import oversized_volumes, unreadable_percents
-from bolsamart.session import concurrently, materialize
-from bolsamart.warehouse import calendar, snapshots, users
-from bolsamart.warehouse.layout import Warehouse
-
-_SUSPECT_CELLS = {"fundamentals": unreadable_percents, "quotes": oversized_volumes}
+from bolsamart.operators.days import listed_days
+from bolsamart.operators.numbering import with_dense_ids
+from bolsamart.scratch import materialize
+from bolsamart.session import concurrently
+from bolsamart.warehouse.calendar import extend_calendar
+from bolsamart.warehouse.cells import suspect_cells
+from bolsamart.warehouse.layout import SNAPSHOT_SOURCES, Warehouse
+from bolsamart.warehouse.snapshots import PendingLoad, loaded_files
+from bolsamart.warehouse.users import key_violations, with_reject_reason
 
 
 def load_snapshots(
@@ -24,25 +26,23 @@ def load_snapshots(
     Unreadable percent texts are stored as nulls, and volumes beyond 32 bits in full. Both are
     reported, and with `strict` either refuses the load.
     """
-    table = warehouse.silver(source)
-    pending = snapshots.pending_load(table, lines)
-    suspect = _SUSPECT_CELLS[source](pending.lines)
+    pending = PendingLoad.of(warehouse.silver(source), source, lines)
     if strict:
-        refuse_any(suspect, f"the {source} hold values that do not fit their type")
-    steps = [lambda: snapshots.append_pending(table, pending, source)]
-    if pending.files:
-        steps.append(lambda: warehouse.report(f"suspect_{source}_cells", suspect))
-    concurrently(warehouse.spark, *steps)
+        problem = f"the {source} hold values that do not fit their type"
+        refuse_any(suspect_cells(pending.lines, source), problem)
+
+    def report() -> None:
+        if pending.files:
+            warehouse.report(f"suspect_{source}_cells", suspect_cells(pending.lines, source))
+
+    concurrently(warehouse.spark, pending.append, report)
 
 
 def load_calendar(warehouse: Warehouse) -> None:
     """Bring the calendar up to the days of the snapshot files that silver has loaded."""
-    days = {
-        file.day
-        for source in ("fundamentals", "quotes")
-        for file in snapshots.loaded_files(warehouse.silver(source))
-    }
-    calendar.extend_calendar(warehouse.silver("tempo"), calendar.listed_days(warehouse.spark, days))
+    histories = map(warehouse.silver, SNAPSHOT_SOURCES)
+    days = {file.day for history in histories for file in loaded_files(history)}
+    extend_calendar(warehouse.silver("tempo"), listed_days(warehouse.spark, days))
 
 
 def load_users(warehouse: Warehouse, listed: DataFrame, strict: bool = False) -> None:
@@ -51,8 +51,8 @@ def load_users(warehouse: Warehouse, listed: DataFrame, strict: bool = False) ->
     With `strict`, any violation refuses the load and leaves the table as it was.
     """
     if strict:
-        refuse_any(users.key_violations(listed), "the user list breaks its keys")
-    judged = materialize(users.with_reject_reason(listed.withColumnRenamed("day", "extracted_date")))
+        refuse_any(key_violations(listed), "the user list breaks its keys")
+    judged = materialize(with_reject_reason(listed.withColumnRenamed("day", "extracted_date")))
     concurrently(
         warehouse.spark,
         lambda: warehouse.report("rejected_users", judged.where("reason IS NOT NULL")),

@@ -8,24 +8,25 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bolsamart.functions.parsing import percent_fraction
-from bolsamart.functions.sql import exprs, on_days, struct
 from bolsamart.operators.conform import conform
 from bolsamart.operators.joins import lookup
-from bolsamart.operators.ordered import with_dense_ids
-from bolsamart.schemas import METRICS, PERCENT_METRICS, SILVER, SILVER_NAMES
-from bolsamart.session import materialize
+from bolsamart.operators.numbering import with_dense_ids
+from bolsamart.schemas import PERCENT_METRICS, SILVER, SILVER_NAMES, TICKER_NAMES
+from bolsamart.scratch import materialize
+from bolsamart.sources.views import TICKER_DAY
 from bolsamart.storage.table import Table
 
 # Within a day, what is stored comes first, then the landed files, then those made from fetches.
 STORED, LANDED, FETCHED = range(3)
 _LOAD_ORDER = ["day", "origin", "run_no", "page_no", "line_id"]
-_TICKER_COLUMNS = {"stock": "ticker", "papel": "ticker"}
 
 
 class SnapshotFile(NamedTuple):
@@ -35,19 +36,27 @@ class SnapshotFile(NamedTuple):
     origin: int
     run_no: int
 
-    def __str__(self) -> str:
-        return f"{self.day}/{self.origin}/{self.run_no}"
+    @property
+    def name(self) -> str:
+        """How a history's receipt lists the file."""
+        return "/".join(map(str, self))
+
+    @classmethod
+    def named(cls, name: str) -> SnapshotFile:
+        """The file with this `name`."""
+        day, origin, run_no = name.split("/")
+        return cls(date.fromisoformat(day), int(origin), int(run_no))
 
 
 def landed_lines(snapshots: DataFrame) -> DataFrame:
     """The rows of a landed snapshot table as lines to load."""
-    return snapshots.drop("_extracted_date").selectExpr("*", f"{LANDED} AS origin", "0L AS page_no")
+    return snapshots.withColumns({"origin": F.lit(LANDED), "page_no": F.lit(0)})
 
 
 def fetched_lines(extracted: DataFrame) -> DataFrame:
     """Rows extracted from fetches as lines to load, which can be united with `landed_lines`."""
-    lines = extracted.withColumnsRenamed({"extracted_date": "day", "row_no": "line_id"})
-    return lines.selectExpr("*", f"{FETCHED} AS origin")
+    names = {**TICKER_NAMES, "extracted_date": "day", "row_no": "line_id"}
+    return extracted.withColumnsRenamed(names).withColumn("origin", F.lit(FETCHED))
 
 
 def files_of(lines: DataFrame) -> set[SnapshotFile]:
@@ -55,19 +64,11 @@ def files_of(lines: DataFrame) -> set[SnapshotFile]:
     return {SnapshotFile(*row) for row in lines.select(*SnapshotFile._fields).distinct().collect()}
 
 
-def silver_values(lines: DataFrame, source: str) -> DataFrame:
-    """Bronze 'quotes' or 'fundamentals' under silver's names, with percent texts as fractions."""
-    rows = lines.withColumnsRenamed(_TICKER_COLUMNS)
-    if source == "quotes":
-        return rows
-    metrics = (
-        "{} AS {}".format(
-            percent_fraction(name, "float") if name in PERCENT_METRICS else name,
-            SILVER_NAMES.get(name, name),
-        )
-        for name in METRICS
-    )
-    return rows.selectExpr(f"* EXCEPT ({', '.join(METRICS)})", *metrics)
+def silver_values(lines: DataFrame) -> DataFrame:
+    """Snapshot rows under silver's names, with any percent texts as 32-bit fractions."""
+    percents = [name for name in PERCENT_METRICS if name in lines.columns]
+    parsed = lines.withColumns({name: percent_fraction(name, "float") for name in percents})
+    return parsed.withColumnsRenamed(SILVER_NAMES)
 
 
 def first_writes(
@@ -75,72 +76,84 @@ def first_writes(
     files: Collection[SnapshotFile] | None = None,
     stored: DataFrame | None = None,
 ) -> DataFrame:
-    """The lines that silver keeps, with their ticker as `ticker`.
+    """The lines that silver keeps.
 
     `files` lists those of `lines` and of the `stored` silver rows. Only on a day with several
     can a line lose, so all other days pass without a shuffle.
     """
     files_per_day = Counter(file.day for file in (files_of(lines) if files is None else files))
-    contested = on_days("day", (day for day, count in files_per_day.items() if count > 1))
-    lines = lines.withColumnsRenamed(_TICKER_COLUMNS)
-    claims = lines.selectExpr("ticker", "day", "origin", "run_no")
+    contested_days = [day for day, count in files_per_day.items() if count > 1]
+    if not contested_days:
+        return lines
+    is_contested = F.col("day").isin(contested_days)
+    claims = lines.select(*TICKER_DAY, "origin", "run_no")
     if stored is not None:
-        claims = claims.union(stored.selectExpr("ticker", "extracted_date", str(STORED), "0"))
-    file = struct(["origin", "run_no"])
-    winners = (
-        claims.where(f"{contested} AND ticker IS NOT NULL")
-        .groupBy("ticker", "day")
-        .agg(*exprs(f"min({file}) AS first_file"))
-    )
-    kept = lookup(
-        lines.where(contested), winners, ["ticker", "day"], "left_anti", where=f"{file} > first_file"
-    )
-    return lines.where(f"NOT ({contested})").union(materialize(kept))
+        claims = claims.union(stored.select("ticker", "extracted_date", F.lit(STORED), F.lit(0)))
+    file = F.struct("origin", "run_no")
+    firsts = claims.where(is_contested).groupBy(*TICKER_DAY).agg(F.min(file).alias("first_file"))
+    is_later = file > F.col("first_file")
+    kept = lookup(lines.where(is_contested), firsts, TICKER_DAY, "left_anti", where=is_later)
+    return lines.where(~is_contested).union(materialize(kept))
 
 
-def _numbered(kept: DataFrame, source: str, after: int = 0) -> DataFrame:
-    rows = with_dense_ids(silver_values(kept, source), _LOAD_ORDER, after)
+def silver_rows(kept: DataFrame, source: str, after: int = 0) -> DataFrame:
+    """The `first_writes` of 'quotes' or 'fundamentals', typed, with ids that follow `after`."""
+    rows = silver_values(with_dense_ids(kept, _LOAD_ORDER, after))
     return conform(rows.withColumnRenamed("day", "extracted_date"), SILVER[source])
 
 
-def history(snapshots: DataFrame, source: str) -> DataFrame:
-    """What silver would hold after loading a landed snapshot table, without storing it."""
-    return _numbered(first_writes(landed_lines(snapshots)), source)
+def repeated_snapshots(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each `ticker` and `day` with several rows in either table, and both row counts."""
+    is_quote = F.col("is_quote")
+    return (
+        fundamentals.select(*TICKER_DAY, F.lit(False).alias("is_quote"))
+        .union(quotes.select(*TICKER_DAY, F.lit(True)))
+        .where("ticker IS NOT NULL")
+        .groupBy(*TICKER_DAY)
+        .agg(
+            F.count_if(~is_quote).alias("fundamentals_rows"),
+            F.count_if(is_quote).alias("quote_rows"),
+        )
+        .where("fundamentals_rows > 1 OR quote_rows > 1")
+    )
 
 
-def loaded_files(table: Table) -> set[SnapshotFile]:
+def loaded_files(history: Table) -> set[SnapshotFile]:
     """The files that a history has taken in. They are published with their rows, in one step."""
-    named = (name.split("/") for name in table.receipt().notes.get("files", []))
-    return {SnapshotFile(date.fromisoformat(day), int(origin), int(run)) for day, origin, run in named}
+    return set(map(SnapshotFile.named, history.receipt().notes.get("files", [])))
 
 
-class PendingLoad(NamedTuple):
+@dataclass(frozen=True)
+class PendingLoad:
     """The files that a history lacks, and their lines."""
 
+    history: Table
+    source: str
     files: set[SnapshotFile]
     lines: DataFrame
 
-
-def pending_load(table: Table, lines: DataFrame) -> PendingLoad:
-    """Leave out the files loaded before, whose rows without a ticker would be stored again."""
-    files = files_of(lines) - loaded_files(table)
-    names = ", ".join(f"'{file}'" for file in files) or "NULL"
-    is_pending = f"concat_ws('/', string(day), string(origin), string(run_no)) IN ({names})"
-    days = on_days("day", (file.day for file in files))
-    partly_loaded = on_days("day", (file.day for file in loaded_files(table)))
-    return PendingLoad(files, lines.where(f"{days} AND (NOT ({partly_loaded}) OR {is_pending})"))
-
-
-def new_rows(table: Table, pending: PendingLoad, source: str) -> DataFrame:
-    """The silver rows that a load adds, with ids that continue from the stored maximum."""
-    days = {file.day for file in pending.files}
-    rivals = {file for file in loaded_files(table) if file.day in days}
-    kept = first_writes(pending.lines, pending.files | rivals, table.read() if rivals else None)
-    return _numbered(kept, source, after=table.receipt().max_id)
-
-
-def append_pending(table: Table, pending: PendingLoad, source: str) -> None:
-    """Append a load to a history, creating the table if it is absent."""
-    if pending.files or not table.receipt().version:
-        files = sorted(map(str, loaded_files(table) | pending.files))
-        table.append(new_rows(table, pending, source), files=files)
+    @classmethod
+    def of(cls, history: Table, source: str, lines: DataFrame) -> PendingLoad:
+        """Leave out the files loaded before, whose rows without a ticker would be stored again."""
+        offered = files_of(lines)
+        files = offered - loaded_files(history)
+        if files != offered:
+            name = F.concat_ws("/", *(F.col(part).cast("string") for part in SnapshotFile._fields))
+            # The test on the day alone is the one that reaches the scan.
+            lines = lines.where(F.col("day").isin([file.day for file in files]))
+            lines = lines.where(name.isin([file.name for file in files]))
+        return cls(history, source, files, lines)
+
+    def new_rows(self) -> DataFrame:
+        """The silver rows that this load adds, with ids that continue from the stored maximum."""
+        days = {file.day for file in self.files}
+        rivals = {file for file in loaded_files(self.history) if file.day in days}
+        stored = self.history.read() if rivals else None
+        kept = first_writes(self.lines, self.files | rivals, stored)
+        return silver_rows(kept, self.source, after=self.history.receipt().max_id)
+
+    def append(self) -> None:
+        """Append the new rows, creating the history if it is absent."""
+        if self.files or not self.history.receipt().version:
+            names = sorted(file.name for file in loaded_files(self.history) | self.files)
+            self.history.append(self.new_rows(), files=names)

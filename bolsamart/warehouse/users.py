@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bolsamart.operators.constraints import repeated_keys
+from bolsamart.operators.constraints import primary_key_violations, unique_violations
 from bolsamart.operators.joins import lookup
 
 
 def key_violations(users: DataFrame) -> DataFrame:
-    """One row per broken rule and value, with the number of rows that have it."""
-    null_ids = users.where("id IS NULL").selectExpr(
-        "'null_id' AS rule", "'' AS key_value", "count(*) AS row_count"
+    """One row per broken `rule` and `key_value`, with the number of rows that have it."""
+    ids = primary_key_violations(users, ["id"]).select(
+        F.when(F.isnull("id"), "null_id").otherwise("duplicate_id").alias("rule"),
+        F.coalesce(F.col("id").cast("string"), F.lit("")).alias("key_value"),
+        "row_count",
     )
-    violations = null_ids.where("row_count > 0")
-    for key in ("id", "email"):
-        repeated = repeated_keys(users, [key])
-        violations = violations.union(
-            repeated.selectExpr(f"'duplicate_{key}'", f"string({key})", "row_count")
-        )
-    return violations
+    emails = unique_violations(users, ["email"])
+    return ids.union(emails.select(F.lit("duplicate_email"), "email", "row_count"))
 
 
 def with_reject_reason(users: DataFrame) -> DataFrame:
@@ -29,10 +27,10 @@ def with_reject_reason(users: DataFrame) -> DataFrame:
     """
     judged = users
     for key in ("id", "email"):
-        clashes = repeated_keys(users, [key]).selectExpr(key, f"'duplicate_{key}' AS {key}_clash")
-        judged = lookup(judged, clashes, [key])
-    reason = "concat_ws(',', IF(id IS NULL, 'null_id', id_clash), email_clash)"
-    return judged.selectExpr("* EXCEPT (id_clash, email_clash)", f"nullif({reason}, '') AS reason")
+        rule = F.lit(f"duplicate_{key}").alias(f"{key}_clash")
+        judged = lookup(judged, unique_violations(users, [key]).select(key, rule), [key])
+    broken = F.concat_ws(",", F.when(F.isnull("id"), "null_id"), "id_clash", "email_clash")
+    return judged.select(*users.columns, F.nullif(broken, F.lit("")).alias("reason"))
 
 
 def valid_users(users: DataFrame) -> DataFrame:
