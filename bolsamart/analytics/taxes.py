@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from bolsamart.analytics.splits import infer_splits, with_factor
 from bolsamart.operators.days import last_day
 from bolsamart.operators.joins import as_of_join, lookup
+from bolsamart.operators.moving_cost import with_opening_book
 from bolsamart.sources.views import POSITION, TICKER_DAY, effective_trades, latest_attribute
 from bolsamart.warehouse.users import valid_users
 
-_DISPOSAL = "struct<day date, is_day_trade boolean, sales double, uncovered double, gain double>"
-
 
 @dataclass(frozen=True)
 class TaxRules:
@@ -34,54 +33,39 @@ class TaxRules:
 CURRENT_RULES = TaxRules()
 
 
-def _book_day(book: Column, day: Column) -> Column:
-    """A position's shares `held`, their average `cost` and its `disposals`, after one more day."""
-    held, cost, paid, received = book["held"], book["cost"], day["paid"], day["received"]
-    turned = F.least(day["bought"], day["sold"])
-    added, offered = day["bought"] - turned, day["sold"] - turned
-    covered = F.least(offered, held)
-
-    def disposal(is_day_trade: bool, shares: Column, with_cost: Column, basis: Column) -> Column:
-        amounts = shares * received, (shares - with_cost) * received, with_cost * (received - basis)
-        return F.when(shares > 0, F.struct(day["day"], F.lit(is_day_trade), *amounts).cast(_DISPOSAL))
-
-    new = F.array(disposal(True, turned, turned, paid), disposal(False, offered, covered, cost))
-    return F.struct(
-        (held + added - covered).alias("held"),
-        F.when(added > 0, (held * cost + added * paid) / (held + added)).otherwise(cost).alias("cost"),
-        F.concat(book["disposals"], F.array_compact(new)).alias("disposals"),
-    )
-
-
 def disposals(priced: DataFrame) -> DataFrame:
     """The `sales` and `gain` of each position's selling days, from trades that have a `price`.
 
     What was both bought and sold on a day is a day trade, and only the rest moves the position.
     Sales beyond the known holding have no cost to go by: they are `uncovered`, and gain nothing.
-    Netting each day first also bounds a position's array by the calendar.
     """
+    bought, sold, received = F.col("bought"), F.col("sold"), F.col("received")
+
+    def mean_price(side: Column) -> Column:
+        return F.try_divide(F.sum(side * F.col("price")), F.sum(side))
 
-    def mean_price(side: str) -> Column:
-        return F.try_divide(F.sum(F.col(side) * F.col("price")), F.sum(side))
+    def disposal(is_day_trade: bool, shares: Column, covered: Column, cost: str) -> Column:
+        return F.struct(
+            F.lit(is_day_trade).alias("is_day_trade"),
+            (shares * received).alias("sales"),
+            ((shares - covered) * received).alias("uncovered"),
+            (covered * (received - F.col(cost))).alias("gain"),
+        )
 
-    day = F.struct(
-        "day",
-        F.sum("bought").alias("bought"),
-        F.sum("sold").alias("sold"),
-        mean_price("bought").alias("paid"),
-        mean_price("sold").alias("received"),
+    # Netting each day first also bounds a position's rows by the calendar.
+    days = priced.groupBy(*POSITION, "day").agg(
+        F.least(F.sum(bought), F.sum(sold)).alias("turned"),
+        F.sum(bought - sold).alias("change"),
+        mean_price(bought).alias("paid"),
+        mean_price(sold).alias("received"),
     )
-    nothing = F.array().cast(f"array<{_DISPOSAL}>").alias("disposals")
-    empty_book = F.struct(F.lit(0.0).alias("held"), F.lit(0.0).alias("cost"), nothing)
-    book = F.aggregate("days", empty_book, _book_day)
-    return (
-        priced.groupBy(*POSITION, "day")
-        .agg(day.alias("totals"))
-        .groupBy(*POSITION)
-        .agg(F.sort_array(F.collect_list("totals")).alias("days"))
-        .where(F.array_max("days.sold") > 0)
-        .select(*POSITION, F.inline(book["disposals"]))
+    turned, offered = F.col("turned"), -F.col("change")
+    both_kinds = F.array(
+        disposal(True, turned, turned, "paid"),
+        disposal(False, offered, F.least(offered, "held"), "cost"),
     )
+    books = with_opening_book(days, POSITION, "day")
+    return books.select(*POSITION, "day", F.inline(both_kinds)).where("sales > 0")
 
 
 def _cents(amount: Column) -> Column:

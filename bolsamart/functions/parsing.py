@@ -1,48 +1,53 @@
-"""Reading numbers, dates and headers from text. Unreadable text gives null, never an error."""
+"""Reading numbers, dates and headers from text. Unreadable text gives null, never an error.
+
+Each reader first tests the text's shape, as a cast alone would also take '1e3', 'NaN' or '2024-1'.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted shapes. A cast alone would also take '1e3', 'NaN', ' 7 ' or '2024-1-5'.
-_LOCALE_NUMBER = r"\A[+-]?[0-9]+(?:,[0-9]+)?\z"
+# A sign, digits and a decimal comma, with '.' (and for percent text '%') allowed anywhere between.
+_LOCALE_NUMBER = r"\A\.*+[+-]?\.*+[0-9][0-9.]*+(?:,\.*+[0-9][0-9.]*+)?\z"
+_PERCENT = r"\A[ .%]*+[+-]?[.%]*+[0-9][0-9.%]*+(?:,[.%]*+[0-9][0-9.%]*+)?[ .%]*+\z"
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def _without(text: Column | str, mark: str) -> Column:
-    return F.replace(text, F.lit(mark))
-
-
-def _if_shaped(text: Column | str, shape: str) -> Column:
-    return F.regexp_substr(text, F.lit(shape))
+def _has_shape(text: Column | str, shape: str) -> Column:
+    return F.regexp_like(text, F.lit(shape))
 
 
-def _decimal_comma(text: Column, number_type: str) -> Column:
-    return F.replace(_if_shaped(text, _LOCALE_NUMBER), F.lit(","), F.lit(".")).cast(number_type)
+def _with_decimal_point(text: Column | str) -> Column:
+    return F.replace(F.replace(text, F.lit(".")), F.lit(","), F.lit("."))
 
 
 def locale_number(text: Column | str) -> Column:
     """Brazilian notation as a double: '-1.234,56' is -1234.56."""
-    return _decimal_comma(_without(text, "."), "double")
+    return F.when(_has_shape(text, _LOCALE_NUMBER), _with_decimal_point(text).cast("double"))
+
+
+def is_readable_percent(text: Column | str) -> Column:
+    """Whether `percent_fraction` finds a number in the text; null for null."""
+    return _has_shape(text, _PERCENT)
 
 
 def percent_fraction(text: Column | str, number_type: str = "double") -> Column:
     """Brazilian percent text as a fraction: '1.234,56%' is 12.3456."""
-    percent = _decimal_comma(F.trim(_without(_without(text, "%"), ".")), number_type)
-    return (percent / 100).cast(number_type)
+    percent = _with_decimal_point(F.replace(text, F.lit("%"))).cast(number_type)
+    return F.when(is_readable_percent(text), (percent / 100).cast(number_type))
 
 
 def whole_number(text: Column | str) -> Column:
     """A plain decimal such as '200.0', rounded half to even, if it fits 32 bits."""
-    exact = _if_shaped(text, _PLAIN_NUMBER).try_cast("decimal(38, 27)")
+    exact = F.regexp_substr(text, F.lit(_PLAIN_NUMBER)).try_cast("decimal(38, 27)")
     return F.bround(exact).try_cast("int")
 
 
 def iso_date(text: Column | str) -> Column:
     """An existing date, written exactly as yyyy-MM-dd."""
-    return _if_shaped(text, _ISO_DATE).try_cast("date")
+    return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
 
 
 def header_name(text: Column | str) -> Column:

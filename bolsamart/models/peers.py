@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +22,8 @@ def rank_points(stocks: DataFrame, stock_count: int) -> DataFrame:
     values = stocks.unpivot(TICKER_DAY, list(PEER_METRICS), "metric", "value")
     ranked = OrderedGroups.of(values, ["metric"], ["value", "ticker"]).ranked().rows
     share = F.col("below") / stock_count
-    shares = (F.zeroifnull(F.max(F.when(F.col("metric") == name, share))) for name in PEER_METRICS)
-    return ranked.groupBy(*TICKER_DAY).agg(F.array(*shares).alias("features"))
+    shares = (F.max(F.when(F.col("metric") == name, share)) for name in PEER_METRICS)
+    return ranked.groupBy(*TICKER_DAY).agg(array_to_vector(F.array(*shares)).alias("features"))
 
 
 def peer_clusters(fundamentals: DataFrame, clusters: int = 8, restarts: int = 3) -> DataFrame:

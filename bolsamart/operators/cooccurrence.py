@@ -62,7 +62,7 @@ def _coded_items(members: DataFrame, set_aside: list, min_common: int) -> DataFr
 
 def _tiles(coded_members: DataFrame, blocks: int) -> DataFrame:
     """Per tile, the pairs of pieces that meet there and the number of `baskets` with that pair."""
-    block = F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block")
+    block = F.pmod(F.hash("code"), F.lit(blocks)).alias("block")
     pieces = coded_members.groupBy("basket", block).agg(
         F.sort_array(F.collect_list("code")).alias("item")
     )
@@ -94,7 +94,7 @@ def top_partners(members: DataFrame, places: int, min_common: int = 1) -> DataFr
     coded = lookup(members.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner")
     leaders = (
         _tiles(coded, blocks)
-        .repartition(blocks * blocks, "tile")
+        .repartitionById(blocks * blocks, "tile")
         .groupBy("tile")
         .applyInPandas(
             lambda tile: tile_leaders(tile, places, min_common),

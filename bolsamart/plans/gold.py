@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bolsamart.functions.screen import VALUE_SCREEN, Screen
 from bolsamart.operators.days import days_of, last_day, listed_days
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
@@ -99,6 +100,11 @@ def gold_fact_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.publish(Warehouse.temporary(spark), "fact_indicadores", snapshots.indicators)
 
 
+def screen_filter(spark: SparkSession, data_dir: str, screen: Screen = VALUE_SCREEN) -> DataFrame:
+    """Every row of the indicator fact that passes a screen, unchanged states included."""
+    return facts.screened(_Snapshots(Inputs(spark, data_dir)).indicators(), screen)
+
+
 def gold_fact_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first day of each distinct state in which a stock passed the value screen."""
     found = facts.opportunities(_Snapshots(Inputs(spark, data_dir)).indicators())

@@ -1,5 +1,5 @@
--- uses: payload_records
+-- uses: scan_json_records
 SELECT day AS extracted_date, * EXCLUDE (fetch_id, fetched_at, day)
-FROM payload_records
+FROM scan_json_records
 WHERE fetch_id IN (
     SELECT last(fetch_id ORDER BY fetched_at, fetch_id) FROM usable_payloads GROUP BY day, page_no)

@@ -25,6 +25,8 @@ from bolsamart.warehouse.layout import Warehouse
 
 # Part of the stored layout: a trade store has to be written anew if this changes.
 USER_BUCKETS = 32
+# Beyond this many sheets in a run, a folder each would cost more than the trades in them.
+MAX_USER_FOLDERS = 2_000
 
 
 def stamped(rows: DataFrame, run_date: date) -> DataFrame:
@@ -80,16 +82,28 @@ def _extract_sheets(
     )
 
 
-def land_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
+def _user_bucket() -> Column:
+    """Spark shuffles by the same hash, so a task of users writes to few buckets."""
+    return F.pmod(F.hash("usuario_id"), F.lit(USER_BUCKETS)).alias("user_bucket")
+
+
+def land_sheets(
+    warehouse: Warehouse, sheets: DataFrame, run_date: date, max_folders: int = MAX_USER_FOLDERS
+) -> DataFrame:
     """File the sheets of one run in a folder per user, and return their trades as stored.
 
-    This suits the sheets saved in a day. The ledgers of all users are kept in `trade_store`,
-    where a folder each would mean countless tiny files.
+    With more than `max_folders` sheets, users share files instead. Each then has a stretch of
+    their own, which a filter on `usuario_id` finds through the files' statistics.
     """
     path = f"{warehouse.root}/bronze/sheets/{run_date}"
-    _extract_sheets(
-        warehouse, sheets, run_date, lambda trades: write_folder(trades, path, ["usuario_id"])
-    )
+
+    def store(trades: DataFrame) -> None:
+        if trades.where("row_no = 1").count() <= max_folders:
+            write_folder(trades, path, partition_by=["usuario_id"])
+        else:
+            write_folder(trades.sortWithinPartitions("usuario_id", "row_no"), path)
+
+    _extract_sheets(warehouse, sheets, run_date, store)
     return read_folder(warehouse.spark, path, BRONZE["negociacoes"])
 
 
@@ -99,11 +113,6 @@ def trade_store(warehouse: Warehouse) -> Table:
     return Table(warehouse.spark, path, f"{BRONZE['negociacoes']}, user_bucket int", "user_bucket")
 
 
-def _user_bucket() -> Column:
-    """Spark shuffles by the same hash, so a task of users writes to few buckets."""
-    return F.pmod(F.hash("usuario_id"), F.lit(USER_BUCKETS)).alias("user_bucket")
-
-
 def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
     """Fill the store with the trades landed before it existed. Does nothing a second time."""
     store = trade_store(warehouse)

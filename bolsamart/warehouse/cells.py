@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.logic import any_of
-from bolsamart.functions.parsing import percent_fraction
+from bolsamart.functions.parsing import is_readable_percent
 from bolsamart.schemas import PERCENT_METRICS
 
 INT_RANGE = (-(2**31), 2**31 - 1)
@@ -17,7 +17,7 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 def _offences(source: str) -> Mapping[str, Column]:
     if source == "quotes":
         return {"volume": ~F.col("volume").between(*INT_RANGE)}
-    return {name: F.isnotnull(name) & percent_fraction(name).isNull() for name in PERCENT_METRICS}
+    return {name: ~is_readable_percent(name) for name in PERCENT_METRICS}
 
 
 def suspect_cells(snapshots: DataFrame, source: str) -> DataFrame:
