@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,7 +9,6 @@ from pyspark.sql import functions as F
 
 from bolsamart.operators.running import OrderedGroups
 from bolsamart.scratch import materialize
-from bolsamart.session import concurrently
 from bolsamart.sources.views import TICKER_DAY, latest_fundamentals
 
 PEER_METRICS = ("p_vp", "ev_ebit", "roic", "divyield", "cresc_rec5a", "divbrut__patrim")
@@ -26,20 +23,14 @@ def rank_points(stocks: DataFrame, stock_count: int) -> DataFrame:
     return ranked.groupBy(*TICKER_DAY).agg(array_to_vector(F.array(*shares)).alias("features"))
 
 
-def peer_clusters(fundamentals: DataFrame, clusters: int = 8, restarts: int = 3) -> DataFrame:
-    """K-means on the latest metrics, each as a rank share so that no scale or outlier dominates.
-
-    K-means finds a local optimum only, so the best of several starts is kept.
-    """
+def peer_clusters(fundamentals: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+    """K-means on the latest metrics, each as a rank share so that no scale or outlier dominates."""
     stocks = materialize(latest_fundamentals(fundamentals, *PEER_METRICS).dropna())
     stock_count = stocks.count()
     if stock_count < 2:
         return stocks.select(*TICKER_DAY, F.lit(0).alias("cluster_no"))
     points = materialize(rank_points(stocks, stock_count))
-    starts = (
-        KMeans(k=clusters, seed=seed, maxIter=30, tol=0.003, predictionCol="cluster_no")
-        for seed in range(restarts)
-    )
-    models = concurrently(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    # The default block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.003, solver="row")
+    clustered = k_means.fit(points).transform(points)
+    return clustered.select(*TICKER_DAY, F.col("prediction").alias("cluster_no"))
