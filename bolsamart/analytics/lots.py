@@ -41,7 +41,9 @@ def average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     priced = as_of_join(moves, daily_prices(quotes), "ticker", last_day(quotes))
     given_up, kept = F.col("given_up"), F.col("held_before") - F.col("given_up")
     log_fraction_kept = (
-        F.when(given_up == 0, 0.0).when(kept == 0, float("-inf")).otherwise(-F.log1p(given_up / kept))
+        F.when(given_up == 0, 0.0)
+        .when(kept == 0, float("-inf"))
+        .otherwise(-F.log1p(given_up / kept))
     )
     cost, held = F.col("bought") * F.col("close"), F.sum(F.col("bought") - given_up)
     return (
@@ -66,16 +68,15 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
     stretch of those numbers, and matches are overlaps. Going through the stretches by their start,
     each overlap begins where one of them does, between the latest purchase and the latest sale.
     """
-    ledgers, is_sale = _ledgers(effective_trades(trades)), F.col("is_sale")
-    start = F.col("bought_so_far") - F.when(is_sale, F.col("held_before")).otherwise(F.col("bought"))
-    stretches = ledgers.rows.where("NOT is_sale OR given_up > 0").select(
-        *(*POSITION, "line_id", "day", "is_sale"),
-        start.alias("start"),
-        (start + F.col("bought") + F.col("given_up")).alias("stop"),
-    )
-    stretch = F.struct("stop", "line_id", "day")
-    latest = ledgers.reordered(stretches, ["start", "is_sale"]).so_far(
-        lot=max_of(F.when(~is_sale, stretch)), sale=max_of(F.when(is_sale, stretch))
+    is_sale, stretch = F.col("is_sale"), F.struct("stop", "line_id", "day")
+    reach_back = F.when(is_sale, F.col("held_before")).otherwise(F.col("bought"))
+    latest = (
+        _ledgers(effective_trades(trades))
+        .where("NOT is_sale OR given_up > 0")
+        .with_columns(start=F.col("bought_so_far") - reach_back)
+        .with_columns(stop=F.col("start") + F.col("bought") + F.col("given_up"))
+        .reordered(["start", "is_sale"], keep=["stop", "line_id", "day"])
+        .so_far(lot=max_of(F.when(~is_sale, stretch)), sale=max_of(F.when(is_sale, stretch)))
     )
     return latest.rows.where("lot.stop > start AND sale.stop > start").select(
         F.col("sale.line_id").alias("sale_line_id"),

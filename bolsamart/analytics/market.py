@@ -116,7 +116,8 @@ def top_correlations(
     """
     priced = daily_prices(quotes).select("ticker").distinct()
     popularity = trades.groupBy("ticker").count().join(priced, "ticker")
-    most_traded = [row.ticker for row in popularity.orderBy(F.desc("count"), "ticker").take(tickers)]
+    leaders = popularity.orderBy(F.desc("count"), "ticker").take(tickers)
+    most_traded = [row.ticker for row in leaders]
     prices = daily_prices(quotes.where(F.col("ticker").isin(most_traded)))
     moves = _day_on_day(prices, quotes).select("day", "ticker", F.log("growth"))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))

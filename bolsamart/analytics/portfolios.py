@@ -25,7 +25,8 @@ from bolsamart.sources.views import (
 
 def priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Every trade line at the latest close on or before its date, with that price's age."""
-    return as_of_join(dated_trades(trades), daily_prices(quotes), "ticker", last_day(quotes)).select(
+    priced = as_of_join(dated_trades(trades), daily_prices(quotes), "ticker", last_day(quotes))
+    return priced.select(
         "line_id",
         *POSITION,
         signed_quantity().alias("quantidade"),

@@ -67,7 +67,8 @@ def threshold_sweep(
         .groupingSets([["ticker"], ["day"]], *TICKER_DAY)
         .agg(F.array(*(F.count_if(all_of(mix)) for mix in product(*tests))).alias("hits"))
     )
-    no_hits = counters.sparkSession.range(1).select(F.array_repeat(F.lit(0), len(mixes)).alias("hits"))
+    zeros = F.array_repeat(F.lit(0), len(mixes))
+    no_hits = counters.sparkSession.range(1).select(zeros.alias("hits"))
     is_hit = F.col("hits") > 0
     thresholds = (F.lit(list(limits))[F.col("mix")] for limits in zip(*mixes))
     return (
@@ -122,11 +123,23 @@ def shortlist(
     return best.select("day", "place", "ticker", "cheap_rank", "quality_rank", "ev_ebit", "roic")
 
 
+def _compounded(months: DataFrame) -> DataFrame:
+    """Add `cumulative_growth` to one row per month. A month without picks leaves it as it is."""
+    growths = F.array_compact(F.slice("months.pick_growth", 1, F.col("position") + 1))
+    cumulative = F.aggregate(growths, F.lit(1.0), lambda so_far, growth: so_far * growth)
+    return (
+        months.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("months"))
+        .select("months", F.posexplode("months").alias("position", "month"))
+        .select("month.*", cumulative.alias("cumulative_growth"))
+    )
+
+
 def backtest(
     fundamentals: DataFrame, quotes: DataFrame, screen: Screen = VALUE_SCREEN
 ) -> DataFrame:
     """Equal-weight growth of the picks and of all stocks, rebalanced on each month's first run."""
-    days = collect_days(fundamentals.groupBy(F.trunc("day", "month")).agg(F.min("day").alias("day")))
+    months = fundamentals.groupBy(F.trunc("day", "month"))
+    days = collect_days(months.agg(F.min("day").alias("day")))
     periods = day_sequence(listed_days(fundamentals.sparkSession, days)).select("day", "next_day")
     is_rebalancing = F.col("day").isin(days)
     outcomes = (
@@ -142,13 +155,10 @@ def backtest(
             F.avg(F.when(F.col("passes"), F.col("growth"))).alias("pick_growth"),
         )
     )
-    # From here on there is one row per month.
-    cumulative = F.product(F.coalesce("pick_growth", F.lit(1))).over(Window.orderBy("day"))
-    return (
+    return _compounded(
         periods.where("next_day IS NOT NULL")
         .join(F.broadcast(outcomes), ["day", "next_day"], "left")
         .fillna({"universe": 0, "picks": 0})
-        .withColumn("cumulative_growth", cumulative)
         .withColumnsRenamed({"day": "start_day", "next_day": "end_day"})
     )
 
@@ -196,4 +206,5 @@ def capped_weights(
         .agg(F.max(factor).alias("factor"))
     )
     weight = F.least("cap", F.col("factor") * F.col("market_cap"))
-    return members.join(F.broadcast(factors), "day").select(*members.columns, weight.alias("weight"))
+    weighted = members.join(F.broadcast(factors), "day")
+    return weighted.select(*members.columns, weight.alias("weight"))

@@ -30,63 +30,85 @@ MIN_JUMP = 1.4
 AGREEMENT = 1.2
 
 
-def _within(one: Column | str, other: Column | str, factor: float) -> Column:
-    return is_true(F.abs(F.log(one) - F.log(other)) <= math.log(factor))
+def _within(log_gap: Column, factor: float) -> Column:
+    """Whether two values, given by the gap of their logarithms, are known to be that close."""
+    return is_true(F.abs(log_gap) <= math.log(factor))
 
 
-def _with_outliers(prices: DataFrame) -> DataFrame:
-    """Add `is_outlier` for the closes that are glitches rather than new levels.
+def _log_levels(quotes: DataFrame, fundamentals: DataFrame | None) -> DataFrame:
+    """Daily prices with the logarithms of what a split divides by its ratio."""
+    prices = daily_prices(quotes, "change", "market_cap")
+    if fundamentals is None:
+        prices = prices.withColumns(dict.fromkeys(["cotacao", "p_vp"], F.lit(None)))
+    else:
+        valuations = daily_fundamentals(fundamentals, "cotacao", "p_vp")
+        prices = prices.join(valuations, TICKER_DAY, "left")
+    return prices.withColumns(
+        {
+            "price": F.log("close"),
+            "other_price": F.log("cotacao"),
+            "share_of_company": F.log("close") - F.log("market_cap"),
+            "book_value": F.log("cotacao") - F.log("p_vp"),
+        }
+    )
+
+
+def _is_outlier() -> Column:
+    """Whether a close is a glitch rather than a new level.
 
     After a lasting step, half of the four closes around a close still agree with it. A glitch has
     fewer on its side, and the other feed's price does not back it either.
     """
-    neighbours = [F.lag("close", offset).over(timeline()) for offset in (-2, -1, 1, 2)]
-    votes = [
-        F.when(_within("close", other, MIN_JUMP), 1).when(other.isNull(), 0).otherwise(-1)
-        for other in neighbours
-    ]
-    return prices.withColumn("is_outlier", (sum(votes) < 0) & ~_within("close", "cotacao", AGREEMENT))
 
+    def vote(offset: int) -> Column:
+        gap = F.col("price") - F.lag("price", offset).over(timeline())
+        return F.zeroifnull(F.sign(math.log(MIN_JUMP) - F.abs(gap)))
 
-def _usual_ratio(measured: Column) -> Column:
-    """The nearest whole number or, below three, half; or the inverse of one."""
-    size = F.greatest(measured, 1 / measured)
-    usual = F.when(size < 3, F.round(size * 2) / 2).otherwise(F.round(size))
-    return F.when(measured > 1, usual).otherwise(1 / usual)
+    is_backed = _within(F.col("price") - F.col("other_price"), AGREEMENT)
+    return (sum(map(vote, (-2, -1, 1, 2))) < 0) & ~is_backed
 
 
-def infer_splits(quotes: DataFrame, fundamentals: DataFrame | None = None) -> DataFrame:
-    """Daily prices with `is_outlier`, and the `split_ratio` on the first day at a new level.
+def _measured_splits(quotes: DataFrame, fundamentals: DataFrame | None) -> DataFrame:
+    """Daily prices with `is_outlier` and, on the day of a split, the `log_ratio` measured."""
 
-    A jump is a split if the share count, the book value per share or the quoted daily change
-    accounts for it, unless the fundamentals' price stayed where it was. A crash has no such
-    witness. Without `fundamentals`, the quotes are the only evidence.
-    """
-    prices = daily_prices(quotes, "change", "market_cap")
-    if fundamentals is None:
-        prices = prices.withColumns(dict.fromkeys(["cotacao", "p_vp"], F.lit(None).cast("double")))
-    else:
-        prices = prices.join(daily_fundamentals(fundamentals, "cotacao", "p_vp"), TICKER_DAY, "left")
-
-    def fall(value: Column | str) -> Column:
+    def fall(level: str) -> Column:
         sound_days = Window.partitionBy("ticker", "is_outlier").orderBy("day")
-        return F.try_divide(F.lag(value).over(sound_days), value)
+        return F.lag(level).over(sound_days) - F.col(level)
 
+    jump = F.col("jump")
     witnesses = {
-        "by_share_count": fall(F.try_divide("close", "market_cap")),
-        "by_book_value": fall(F.try_divide("cotacao", "p_vp")),
-        "by_change": fall("close") * (1 + F.col("change") / 100),
+        "by_share_count": fall("share_of_company"),
+        "by_book_value": fall("book_value"),
+        "by_change": fall("price") + F.log1p(F.col("change") / 100),
     }
-    confirming = (F.when(_within(name, "jump", AGREEMENT), F.col(name)) for name in witnesses)
-    stayed = _within("jump", F.lit(1), MIN_JUMP) | _within("other_jump", F.lit(1), AGREEMENT)
+    confirming = (F.when(_within(seen - jump, AGREEMENT), seen) for seen in map(F.col, witnesses))
+    stayed = _within(jump, MIN_JUMP) | _within(F.col("other_jump"), AGREEMENT)
     return (
-        _with_outliers(prices)
-        .withColumns({"jump": fall("close"), "other_jump": fall("cotacao"), **witnesses})
-        .withColumn("measured", F.when(~F.col("is_outlier") & ~stayed, F.coalesce(*confirming)))
-        .select(*TICKER_DAY, "close", "is_outlier", _usual_ratio(F.col("measured")).alias("split_ratio"))
+        _log_levels(quotes, fundamentals)
+        .withColumn("is_outlier", _is_outlier())
+        .withColumns({"jump": fall("price"), "other_jump": fall("other_price"), **witnesses})
+        .withColumn("log_ratio", F.when(~F.col("is_outlier") & ~stayed, F.coalesce(*confirming)))
     )
 
 
+def _usual_ratio() -> Column:
+    """The whole number or, below three, the half nearest to the measured ratio or its inverse."""
+    size = F.exp(F.abs("log_ratio"))
+    usual = F.when(size < 3, F.rint(size * 2) / 2).otherwise(F.rint(size))
+    return F.pow(usual, F.sign("log_ratio")).alias("split_ratio")
+
+
+def infer_splits(quotes: DataFrame, fundamentals: DataFrame | None = None) -> DataFrame:
+    """Daily prices with `is_outlier`, and the `split_ratio` on the first day at a new level.
+
+    A jump is a split if the share count, the book value per share or the quoted daily change
+    accounts for it, unless the fundamentals' price stayed where it was. A crash has no such
+    witness. Without `fundamentals`, the quotes are the only evidence.
+    """
+    measured = _measured_splits(quotes, fundamentals)
+    return measured.select(*TICKER_DAY, "close", "is_outlier", _usual_ratio())
+
+
 def with_factor(days: DataFrame) -> DataFrame:
     """Add the `factor` to one row per ticker and day: the product of all later split ratios."""
     later = Window.partitionBy("ticker").orderBy(F.desc("day"))
@@ -95,9 +117,9 @@ def with_factor(days: DataFrame) -> DataFrame:
 
 
 def share_splits(quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """The inferred splits, on the first day at the new price."""
-    splits = infer_splits(quotes, fundamentals).where("split_ratio IS NOT NULL")
-    return splits.select(*TICKER_DAY, "split_ratio", "close")
+    """Just the days on which `infer_splits` finds one."""
+    splits = _measured_splits(quotes, fundamentals).where("log_ratio IS NOT NULL")
+    return splits.select(*TICKER_DAY, _usual_ratio(), "close")
 
 
 def adjusted_history(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:

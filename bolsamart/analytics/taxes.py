@@ -122,8 +122,9 @@ def capital_gains(
     end, factor = last_day(quotes), F.col("factor")
     sound = with_factor(infer_splits(quotes)).where("NOT is_outlier")
     prices = sound.select(*TICKER_DAY, factor, (F.col("close") / factor).alias("price"))
+    settled = effective_trades(trades).where(F.col("day") <= F.lit(end))
     priced = (
-        as_of_join(effective_trades(trades).where(F.col("day") <= F.lit(end)), prices, "ticker", end)
+        as_of_join(settled, prices, "ticker", end)
         .where("price IS NOT NULL")
         .withColumns({side: F.col(side) * factor for side in ("bought", "sold")})
     )

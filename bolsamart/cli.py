@@ -50,7 +50,8 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 def _run(options: Namespace) -> None:
     """Extract the fetches and sheets, load silver, rebuild gold and export it."""
-    _configured_run(options).extract_transform_export(options.export or f"{options.warehouse}/export")
+    export_folder = options.export or f"{options.warehouse}/export"
+    _configured_run(options).extract_transform_export(export_folder)
 
 
 def _transform(options: Namespace) -> None:
@@ -106,7 +107,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(action: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), parents=shared, help=action.__doc__)
+        name = action.__name__.lstrip("_")
+        added = commands.add_parser(name, parents=shared, help=action.__doc__)
         added.set_defaults(action=action)
         return added
 

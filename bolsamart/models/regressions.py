@@ -16,7 +16,7 @@ VOLUME_HORIZONS = {"last_day": 1, "last_week": 5, "last_month": 20}
 
 
 def fair_values(fundamentals: DataFrame, min_stocks: int = 5) -> DataFrame:
-    """Each stock's P/B beside what that day's market pays for its profitability, growth and debt."""
+    """Each stock's P/B beside what the day's market pays for its profitability, growth and debt."""
     stocks = materialize(
         daily_fundamentals(fundamentals, "p_vp", *FAIR_VALUE_FEATURES)
         .where("p_vp > 0 AND abs(roe) < 1 AND abs(cresc_rec5a) < 1")
@@ -50,7 +50,7 @@ def volume_forecasts(quotes: DataFrame, min_history: int = 5) -> DataFrame:
             F.lag("actual").over(timeline()).alias("previous"),
             F.row_number().over(timeline()).alias("quote_no"),
             usual.alias("usual"),
-            *((mean_since(-length) - usual).alias(name) for name, length in VOLUME_HORIZONS.items()),
+            *((mean_since(-days) - usual).alias(name) for name, days in VOLUME_HORIZONS.items()),
         )
         .where(F.col("quote_no") > min_history)
     )

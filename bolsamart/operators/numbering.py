@@ -9,34 +9,61 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.operators.slices import SLICE, even_cuts, with_slice
+from bolsamart.operators.slices import SLICE, sampled_cuts, slice_count, with_slice
 
 # The low 33 bits of Spark's increasing id count the rows of a partition from 0.
 _ROW_IN_PARTITION = 2**33 - 1
 
+Order = Sequence[Column | str]
 
-def nulls_last(names: Sequence[str]) -> list[Column]:
-    """An `order` for `with_dense_ids` in which each column's nulls follow its values."""
-    return [part for name in names for part in (F.col(name).isNull(), F.col(name))]
 
+def nulls_last(names: Sequence[str]) -> list[Column]:
+    """An order in which each column's nulls follow its values."""
+    return [part for name in names for part in (F.isnull(name), F.col(name))]
 
-def with_dense_ids(rows: DataFrame, order: Sequence[Column | str], after: int = 0) -> DataFrame:
-    """Put an `id` first that counts on from `after` without gaps, in ascending `order`.
 
-    Each slice is sorted and counted through in a task of its own, starting from the size of the
-    slices before it. As the slices are fixed and `order` must leave no ties, a retried task gives
-    the same ids. Three passes over the `order` columns precede the one shuffle, so `rows` is best
-    materialized first if it is costly to compute.
-    """
-    key = F.struct(*order)
-    cuts = even_cuts(rows, key)
-    sliced = with_slice(rows, key, cuts)
-    sizes = dict(sliced.groupBy(SLICE).count().collect()) if cuts else {}
-    starts = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=after + 1)
-    first_id = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(SLICE)]
+def _numbered(sliced: DataFrame, order: Order, rows_before: list[int], after: int) -> DataFrame:
+    """Sort and count through each slice in a task of its own, on from the `rows_before` it."""
+    first_ids = json.dumps([after + count + 1 for count in rows_before])
+    first_id = F.from_json(F.lit(first_ids), "array<bigint>")[F.col(SLICE)]
     position = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
     return (
-        sliced.repartitionById(len(cuts) + 1, SLICE)
+        sliced.repartitionById(len(rows_before), SLICE)
         .sortWithinPartitions(*order)
-        .select((first_id + position).alias("id"), *rows.columns)
+        .select((first_id + position).alias("id"), "*")
+        .drop(SLICE)
     )
+
+
+def _numbered_by_sample(rows: DataFrame, order: Order, row_count: int, after: int) -> DataFrame:
+    key = F.struct(*order)
+    cuts = sampled_cuts(rows, key, row_count)
+    sliced = with_slice(rows, key, cuts)
+    sizes = dict(sliced.groupBy(SLICE).count().collect()) if cuts else {}
+    rows_before = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0)
+    return _numbered(sliced, order, list(rows_before), after)
+
+
+def with_dense_ids(rows: DataFrame, order: Order, after: int = 0) -> DataFrame:
+    """Put an `id` first that counts on from `after` without gaps, in ascending `order`.
+
+    As the slices are fixed and `order` must leave no ties, a retried task gives the same ids.
+    Three passes over the `order` columns precede the one shuffle, so `rows` is best materialized
+    first if it is costly to compute.
+    """
+    return _numbered_by_sample(rows, order, rows.count(), after)
+
+
+def with_dense_ids_by_day(rows: DataFrame, then_by: Order, after: int = 0) -> DataFrame:
+    """`with_dense_ids` in order of a non-null `day`. If whole days fit a slice, one pass does."""
+    order, sizes = ["day", *then_by], dict(sorted(rows.groupBy("day").count().collect()))
+    row_count = sum(sizes.values())
+    slice_rows = row_count / slice_count(rows.sparkSession, row_count)
+    if any(size > slice_rows for size in sizes.values()):
+        return _numbered_by_sample(rows, order, row_count, after)
+    cuts, rows_before = [], [0]
+    for day, rows_so_far in zip(sizes, accumulate(sizes.values())):
+        if len(rows_before) * slice_rows <= rows_so_far < row_count:
+            cuts.append({"day": day.isoformat()})
+            rows_before.append(rows_so_far)
+    return _numbered(with_slice(rows, F.struct("day"), cuts), order, rows_before, after)

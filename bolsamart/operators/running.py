@@ -2,7 +2,7 @@
 
 A window sorts each of its groups in a single task. Here a sample first finds the groups that are
 too large for that. Those are cut into slices, the window runs inside each slice, and what the
-other slices add up to is carried in afterwards. Without such groups these are plain windows.
+other slices add up to is carried in afterwards. All other groups get plain windows.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.operators.slices import SLICE, even_cuts, with_slice
+from bolsamart.operators.slices import SLICE, sampled_cuts, with_slice
 from bolsamart.scratch import materialize
 
-# Slices reach their tasks by hash, and it takes several per core for that to even out.
+# A group is split once it spans this many slices: one core's fair share, or a lot of rows.
 _SLICES_PER_CORE = 4
-_IS_SPLIT = "_is_split"
 
 
 @dataclass(frozen=True)
@@ -65,14 +64,27 @@ _FROM_HERE_ON = _Frame(F.desc, Window.currentRow, -1)
 _OVERALL = _Frame(F.asc, Window.unboundedFollowing, Window.unboundedFollowing)
 
 
+def _sort_key(group: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(F.xxhash64(*group).alias("_group"), *order)
+
+
+def _one_task_per_slice(rows: DataFrame, key: Column, cuts: list[dict]) -> DataFrame:
+    return with_slice(rows, key, cuts).repartitionById(len(cuts) + 1, SLICE)
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within their groups. Any number of totals over them share one shuffle."""
+    """Rows in order within their groups. Any number of totals over them share one shuffle.
+
+    Attributes:
+        whole: The rows of the groups that fit a task.
+        sliced: The rows of the large groups, if there are any, with their slice.
+    """
 
-    _rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -84,35 +96,41 @@ class OrderedGroups:
     ) -> OrderedGroups:
         """Order `rows` by ascending columns that leave no ties within a group.
 
-        The rows are sampled. If they are costly to compute, `sized_like` can name a cheaper frame
-        with the same `group` and `order` columns and about the same rows, to be sampled instead.
+        The rows are read several times. If they are costly to compute, `sized_like` can name a
+        cheaper frame with about the same `group` and `order` values, to be sampled instead.
         """
-        group_hash = F.xxhash64(*group)
-        key = F.struct(group_hash.alias("_group"), *order)
-        cuts = even_cuts(rows if sized_like is None else sized_like, key, _SLICES_PER_CORE)
-        # A group with a single cut is shorter than two slices, and stays whole.
+        key, sampled = _sort_key(group, order), rows if sized_like is None else sized_like
+        cuts = sampled_cuts(sampled, key, sampled.count(), _SLICES_PER_CORE)
         cuts_per_group = Counter(cut["_group"] for cut in cuts)
-        cuts = [cut for cut in cuts if cuts_per_group[cut["_group"]] > 1]
+        cuts = [cut for cut in cuts if cuts_per_group[cut["_group"]] >= _SLICES_PER_CORE]
         if not cuts:
-            return cls(rows, group, order, is_sliced=False)
-        sliced = with_slice(rows if sized_like is None else materialize(rows), key, cuts)
-        is_split = group_hash.isin(*{cut["_group"] for cut in cuts})
-        return cls(sliced.withColumn(_IS_SPLIT, is_split), group, order, is_sliced=True)
+            return cls(group, order, rows)
+        is_large = key["_group"].isin(*{cut["_group"] for cut in cuts})
+        large = rows.where(is_large) if sized_like is None else materialize(rows.where(is_large))
+        return cls(group, order, rows.where(~is_large), _one_task_per_slice(large, key, cuts))
 
     @property
     def rows(self) -> DataFrame:
         """The input rows with every column added so far."""
-        return self._rows.drop(SLICE, _IS_SPLIT)
+        return self.whole if self.sliced is None else self.sliced.drop(SLICE).union(self.whole)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         """Add ordinary columns, for later totals to use."""
-        return replace(self, _rows=self._rows.withColumns(columns))
-
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
-        """A selection from `self.rows` in another order. Whole groups need no further shuffle."""
-        if self.is_sliced:
-            return OrderedGroups.of(materialize(rows), self.group, order)
-        return replace(self, _rows=rows, order=order)
+        return self._map(lambda rows: rows.withColumns(columns))
+
+    def where(self, condition: Column | str) -> OrderedGroups:
+        """Leave rows out of later totals."""
+        return self._map(lambda rows: rows.where(condition))
+
+    def reordered(self, order: Sequence[str], keep: Sequence[str]) -> OrderedGroups:
+        """The same groups in another order, with only the columns to `keep` besides."""
+        names, key = [*self.group, *order, *keep], _sort_key(self.group, order)
+        reordered = OrderedGroups(self.group, order, self.whole.select(*names))
+        if self.sliced is None:
+            return reordered
+        large = materialize(self.sliced.select(*names))
+        cuts = sampled_cuts(large, key, large.count())
+        return replace(reordered, sliced=_one_task_per_slice(large, key, cuts))
 
     def so_far(self, **totals: Total) -> OrderedGroups:
         """Add totals over the group up to and including each row."""
@@ -133,39 +151,41 @@ class OrderedGroups:
         ties = self.so_far(position=row_count()).so_far(below=max_of(first_tie))
         return ties.with_columns(below=-F.col("below.negated_position") - 1)
 
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        sliced = None if self.sliced is None else change(self.sliced)
+        return replace(self, whole=change(self.whole), sliced=sliced)
+
     def _with_totals(self, totals: Mapping[str, Total], frame: _Frame) -> OrderedGroups:
-        window = (
-            Window.partitionBy(*self.group, *([SLICE, _IS_SPLIT] if self.is_sliced else []))
-            .orderBy(*map(frame.direction, self.order))
-            .rowsBetween(Window.unboundedPreceding, frame.last_row)
-        )
-        own = {name: total.aggregate(total.value).over(window) for name, total in totals.items()}
-        rows = self._rows.withColumns(own)
-        if not self.is_sliced:
-            return replace(self, _rows=rows)
+        def within(*partition: str) -> dict[str, Column]:
+            window = Window.partitionBy(*partition).orderBy(*map(frame.direction, self.order))
+            window = window.rowsBetween(Window.unboundedPreceding, frame.last_row)
+            return {name: it.aggregate(it.value).over(window) for name, it in totals.items()}
 
         def completed(name: str) -> Column:
             # An overall total that is carried in already includes the row's own slice.
             combine = F.coalesce if frame is _OVERALL else totals[name].combine
             return combine(F.col(f"_carried.{name}"), F.col(name))
 
+        totalled = replace(self, whole=self.whole.withColumns(within(*self.group)))
+        if self.sliced is None:
+            return totalled
         same_part = F.struct(SLICE, *self.group) == F.col("_part")
-        rows = rows.join(F.broadcast(self._carried(totals, frame)), same_part, "left")
-        rows = rows.withColumns({name: completed(name) for name in totals})
-        return replace(self, _rows=rows.drop("_part", "_carried"))
+        sliced = (
+            self.sliced.withColumns(within(SLICE, *self.group))
+            .join(F.broadcast(self._carried(totals, frame)), same_part, "left")
+            .withColumns({name: completed(name) for name in totals})
+            .drop("_part", "_carried")
+        )
+        return replace(totalled, sliced=sliced)
 
     def _carried(self, totals: Mapping[str, Total], frame: _Frame) -> DataFrame:
-        """What each slice of a split group takes over: about one row per cut, so a bounded few."""
-        slices = (
-            Window.partitionBy(*self.group)
-            .orderBy(frame.direction(SLICE))
-            .rowsBetween(Window.unboundedPreceding, frame.last_slice)
-        )
-        carried = (total.aggregate(name).over(slices).alias(name) for name, total in totals.items())
+        """What each slice of a large group takes over: about one row per cut, so a bounded few."""
+        slices = Window.partitionBy(*self.group).orderBy(frame.direction(SLICE))
+        slices = slices.rowsBetween(Window.unboundedPreceding, frame.last_slice)
+        carried = (it.aggregate(name).over(slices).alias(name) for name, it in totals.items())
         return materialize(
-            self._rows.where(_IS_SPLIT)
-            .groupBy(SLICE, _IS_SPLIT, *self.group)
-            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-            .select(F.struct(SLICE, *self.group).alias("_part"), *carried)
-            .select("_part", F.struct(*totals).alias("_carried"))
+            self.sliced.groupBy(SLICE, *self.group)
+            .agg(*(it.aggregate(it.value).alias(name) for name, it in totals.items()))
+            .select(F.struct(SLICE, *self.group), F.struct(*carried))
+            .toDF("_part", "_carried")
         )

@@ -56,13 +56,13 @@ def _signatures(items: DataFrame, length: int, unshared: Column) -> DataFrame:
     leading = items.where(F.col("position") <= unshared + length)
     if length == 1:
         return leading.select(*_SET, F.xxhash64("item").alias("signature"))
-    choices = list(combinations(range(MAX_UNSHARED_IN_SMALL_SET + length), length))
+    choices = json.dumps(list(combinations(range(MAX_UNSHARED_IN_SMALL_SET + length), length)))
     choice = F.col("choice")
     chosen = (F.col("prefix")[choice[at]] for at in range(length))
     return (
         leading.groupBy(*_SET)
         .agg(F.sort_array(F.collect_list(F.struct("position", "item")))["item"].alias("prefix"))
-        .withColumn("choice", F.explode(F.from_json(F.lit(json.dumps(choices)), "array<array<int>>")))
+        .withColumn("choice", F.explode(F.from_json(F.lit(choices), "array<array<int>>")))
         .where(choice[length - 1] < F.size("prefix"))
         .select(*_SET, F.xxhash64(*chosen).alias("signature"))
     )

@@ -1,9 +1,9 @@
 """Cutting ordered rows into slices of about equal size, for work that needs their order.
 
 Spark's own range partitioning draws new bounds whenever it is planned, so two passes over the same
-rows need not agree. Here the cuts are sampled once and then fixed as constants. A row's slice
-depends on that row alone, in every pass and in every retry of a task. The sample only balances
-the slices; no result depends on it.
+rows need not agree. Here the cuts are found once and then fixed as constants. A row's slice
+depends on that row alone, in every pass and in every retry of a task. Samples only balance the
+slices; no result depends on them.
 """
 
 from __future__ import annotations
@@ -20,23 +20,23 @@ SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.bolsamart.sliceRows"
 DEFAULT_SLICE_ROWS = 5_000_000
 # Below this many rows, a slice is not worth a task even if cores are idle.
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 12_500
 # These bound what is collected, whatever the size of the input.
 MAX_SLICES = 20_000
 MAX_SAMPLES = 500_000
 SAMPLES_PER_SLICE = 200
 
 
-def _slice_count(spark: SparkSession, row_count: int, per_core: int) -> int:
+def slice_count(spark: SparkSession, row_count: int, per_core: int = 1) -> int:
+    """Enough slices to keep each one small and, if there are the rows for it, every core busy."""
     slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     busy = min(per_core * spark.sparkContext.defaultParallelism, row_count // MIN_SLICE_ROWS)
     return min(max(busy, math.ceil(row_count / slice_rows), 1), MAX_SLICES)
 
 
-def even_cuts(rows: DataFrame, key: Column, per_core: int = 1) -> list[dict]:
+def sampled_cuts(rows: DataFrame, key: Column, row_count: int, per_core: int = 1) -> list[dict]:
     """Ascending values of the struct `key` that divide `rows` evenly; none if they are few."""
-    row_count = rows.count()
-    slices = _slice_count(rows.sparkSession, row_count, per_core)
+    slices = slice_count(rows.sparkSession, row_count, per_core)
     if slices == 1:
         return []
     fraction = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, row_count) / row_count

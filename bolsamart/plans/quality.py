@@ -51,12 +51,7 @@ def reference_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows landed, appended and skipped, and silver's highest id around it."""
     inputs = Inputs(spark, data_dir)
-    fundamentals, quotes = concurrently(
-        spark,
-        lambda: feeds.high_water_marks(inputs.fundamentals, "fundamentals"),
-        lambda: feeds.high_water_marks(inputs.quotes, "quotes"),
-    )
-    return fundamentals.union(quotes)
+    return feeds.high_water_marks(inputs.fundamentals, inputs.quotes)
 
 
 def page_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

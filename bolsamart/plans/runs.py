@@ -18,6 +18,7 @@ from bolsamart.sources.sheets import listed_sheets
 from bolsamart.storage.folders import DailyFolders
 from bolsamart.storage.table import Table
 from bolsamart.warehouse import bronze, facts, gold, silver
+from bolsamart.warehouse.dimensions import TRADE_TYPE
 from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad, landed_lines, silver_values
@@ -143,8 +144,8 @@ def workbook_to_priced_trades(
     """Land and type the saved sheets, value their trades at same-day prices, and export them."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     trades = Table(spark, f"{warehouse.root}/silver/sheet_trades", BRONZE["negociacoes"])
-    trades.replace(bronze.upsert_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date))
-    priced = facts.same_day_priced(trades.read(), inputs.fundamentals, inputs.quotes).select(
-        "usuario_id", "row_no", "ticker", "data_movimentacao", "quantidade", "cotacao", "valor_total"
-    )
-    return gold.export(priced, f"{warehouse.root}/export/priced_trades")
+    sheets = listed_sheets(inputs.sheets, inputs.users)
+    trades.replace(bronze.upsert_sheets(warehouse, sheets, run_date))
+    priced = facts.same_day_priced(trades.read(), inputs.fundamentals, inputs.quotes)
+    exported = priced.drop(*TRADE_TYPE, "extracted_date")
+    return gold.export(exported, f"{warehouse.root}/export/priced_trades")

@@ -12,8 +12,11 @@ WITH wanted(check_name, key) AS (
     UNION SELECT 'trade_indicator', _extracted_date::DATE || papel, true FROM bronze_fundamentals
     UNION SELECT 'fundamentals_quote', _extracted_date::DATE || stock, true FROM bronze_quotes
 )
-SELECT check_name, count(*) AS checked, count(*) - count(key) AS null_keys,
+SELECT check_name, count(wanted.check_name) AS checked, checked - count(key) AS null_keys,
        count(key) FILTER (found IS NULL) AS unmatched,
        count(DISTINCT key) FILTER (found IS NULL) AS unmatched_keys
-FROM wanted LEFT JOIN present USING (check_name, key)
-GROUP BY ALL
+FROM unnest(['trade_user', 'trade_date', 'trade_asset', 'trade_indicator', 'fundamentals_quote'])
+    AS checks(check_name)
+LEFT JOIN wanted USING (check_name)
+LEFT JOIN present USING (check_name, key)
+GROUP BY check_name

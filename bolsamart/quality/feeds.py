@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bolsamart.operators.days import collect_days, day_sequence, days_of
 from bolsamart.schemas import METRICS
+from bolsamart.session import concurrently
 from bolsamart.sources.views import (
     TICKER_DAY,
     daily_fundamentals,
@@ -16,6 +17,8 @@ from bolsamart.sources.views import (
 )
 from bolsamart.warehouse.facts import ARRIVAL
 
+_FILE = ["day", "run_no"]
+
 
 def _on_rerun_days(snapshots: DataFrame) -> DataFrame:
     """The rows with a ticker on the few days that have several runs. The scan skips all others."""
@@ -24,31 +27,38 @@ def _on_rerun_days(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("day").isin(days) & F.isnotnull("ticker"))
 
 
-def high_water_marks(snapshots: DataFrame, source: str) -> DataFrame:
-    """Per landed file: the rows that silver appends and skips, and its highest id around that."""
-    file = ["day", "run_no"]
-    landed = snapshots.groupBy(*file).agg(
+def _file_counts(snapshots: DataFrame, source: str) -> DataFrame:
+    landed = snapshots.groupBy(*_FILE).agg(
         F.count("*").alias("landed"), F.count_if(F.isnull("ticker")).alias("null_tickers")
     )
     # Counting first leaves the window one row per run.
     skipped = (
         _on_rerun_days(snapshots)
-        .groupBy("ticker", *file)
+        .groupBy("ticker", *_FILE)
         .count()
         .withColumn("first_run", F.min("run_no").over(Window.partitionBy(*TICKER_DAY)))
         .where("run_no > first_run")
-        .groupBy(*file)
+        .groupBy(*_FILE)
         .agg(F.sum("count").alias("skipped"))
     )
-    # From here on there is one row per file.
-    appended_so_far = F.sum("appended").over(Window.partitionBy("source").orderBy(*file))
     return (
-        landed.join(F.broadcast(skipped), file, "left")
+        landed.join(F.broadcast(skipped), _FILE, "left")
         .fillna({"skipped": 0})
         .withColumns({"source": F.lit(source), "appended": F.col("landed") - F.col("skipped")})
-        .select("source", *file, "landed", "appended", "skipped", "null_tickers")
-        .withColumn("max_id_before", appended_so_far - F.col("appended"))
-        .withColumn("max_id_after", F.col("max_id_before") + F.col("appended"))
+        .select("source", *_FILE, "landed", "appended", "skipped", "null_tickers")
+    )
+
+
+def high_water_marks(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Per landed file: the rows that silver appends and skips, and its highest id around that."""
+    fundamentals_files, quote_files = concurrently(
+        quotes.sparkSession,
+        lambda: _file_counts(fundamentals, "fundamentals"),
+        lambda: _file_counts(quotes, "quotes"),
+    )
+    appended_so_far = F.sum("appended").over(Window.partitionBy("source").orderBy(*_FILE))
+    return fundamentals_files.union(quote_files).withColumns(
+        {"max_id_before": appended_so_far - F.col("appended"), "max_id_after": appended_so_far}
     )
 
 

@@ -7,17 +7,18 @@ row, whose `row_no` is null.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.logic import is_true
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import last_per_key
+from bolsamart.schemas import columns
 
-FETCH = ["fetch_id", "fetched_at", "day", "page_no", "http_status"]
-FETCH_SCHEMA = "fetch_id bigint, fetched_at timestamp_ntz, day date, page_no bigint, http_status int"
+FETCH_SCHEMA = """
+    fetch_id bigint, fetched_at timestamp_ntz, day date, page_no bigint, http_status int"""
+FETCH = list(columns(FETCH_SCHEMA))
+PARSED = [*FETCH, "problem", "row_no"]
 PAGE = ["day", "page_no"]
 RECENCY = ["fetched_at", "fetch_id"]
 
@@ -37,16 +38,17 @@ def responses(fetches: DataFrame, content: str) -> DataFrame:
     return rows if len(fetches.inputFiles()) >= cores else rows.repartition(cores, "fetch_id")
 
 
-def parsed(fetches: DataFrame, fields: Iterable[Column], without_records: str) -> DataFrame:
-    """Parsed fetches, from the array `records` and `fields` that read one `record` of it.
+def record_rows(fetches: DataFrame, without_records: str) -> DataFrame:
+    """A row per `record` in the array `records`, with the `row_no` and `problem` of parsed fetches.
 
     Where a successful request has null `records`, its problem is `without_records`.
     """
     problem = F.when(~_succeeded(), "failed_request").when(F.isnull("records"), without_records)
-    exploded = fetches.withColumn("problem", problem).select(
-        "*", F.posexplode_outer("records").alias("position", "record")
+    return (
+        fetches.withColumn("problem", problem)
+        .select("*", F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("row_no", F.col("position") + 1)
     )
-    return exploded.select(*FETCH, "problem", (F.col("position") + 1).alias("row_no"), *fields)
 
 
 def unusable(parsed_fetches: DataFrame) -> DataFrame:

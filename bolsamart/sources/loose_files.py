@@ -39,7 +39,8 @@ def dated_files(
     Columns are named as the feed names them, accents included. With `day`, only that file is read.
     """
     fields = columns(_FIELDS[source])
-    schema = ", ".join(f"`{ACCENTED_HEADERS.get(name, name)}` {kind}" for name, kind in fields.items())
+    headers = (f"`{ACCENTED_HEADERS.get(name, name)}`" for name in fields)
+    schema = ", ".join(f"{header} {kind}" for header, kind in zip(headers, fields.values()))
     stored = spark.read.schema(schema).parquet(folder, pathGlobFilter=f"{day or '*'}.parquet")
     file_day = iso_date(_file_stem())
     first_line = F.shiftleft(F.unix_date(file_day).cast("bigint"), _ROW_BITS)

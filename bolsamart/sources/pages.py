@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.cells import cell_at, header_places
@@ -38,11 +38,14 @@ def page_tables(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parsed fetches whose records have the fundamentals fields, each found by its header."""
-
-    def field(at: int, name: str, kind: str) -> Column:
-        text = cell_at("record", F.col("places")[at])
-        return (text if kind == "string" else locale_number(text)).alias(name)
-
     tables = page_tables(pages).withColumn("places", header_places("headers", EXPECTED_HEADERS))
-    fields = (field(at, *column) for at, column in enumerate(columns(FUNDAMENTAL_FIELDS).items()))
-    return fetches.parsed(tables, fields, "no_table")
+    fields = (
+        F.get("texts" if kind == "string" else "numbers", at).alias(name)
+        for at, (name, kind) in enumerate(columns(FUNDAMENTAL_FIELDS).items())
+    )
+    return (
+        fetches.record_rows(tables, "no_table")
+        .withColumn("texts", F.transform("places", lambda place: cell_at("record", place)))
+        .withColumn("numbers", F.transform("texts", locale_number))
+        .select(*fetches.PARSED, *fields)
+    )

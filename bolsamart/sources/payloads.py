@@ -13,22 +13,14 @@ from bolsamart.schemas import QUOTE_FIELDS, columns
 from bolsamart.sources import fetches
 
 # JSON's types, by the first letters of the Spark types that a variant reports for them.
-_JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-    "OBJ": "object",
-    "ARR": "array",
-}
+_JSON_TYPES = (
+    "STR:string,BIG:number,DEC:number,DOU:number,BOO:boolean,VOI:null,OBJ:object,ARR:array"
+)
 
 
 def json_type(variant: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return names[F.substring(F.schema_of_variant(variant), 1, 3)]
+    return F.str_to_map(F.lit(_JSON_TYPES))[F.substring(F.schema_of_variant(variant), 1, 3)]
 
 
 def payload_elements(payloads: DataFrame, element_type: str) -> DataFrame:
@@ -62,8 +54,5 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parsed fetches whose records have the quote fields. A field of another type gives null."""
     fields = columns(QUOTE_FIELDS)
     members = ", ".join(f"{name}: variant" for name in fields)
-    return fetches.parsed(
-        payload_elements(payloads, f"struct<{members}>"),
-        (_field(name, kind) for name, kind in fields.items()),
-        "no_stocks_array",
-    )
+    rows = fetches.record_rows(payload_elements(payloads, f"struct<{members}>"), "no_stocks_array")
+    return rows.select(*fetches.PARSED, *(_field(name, kind) for name, kind in fields.items()))

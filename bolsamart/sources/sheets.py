@@ -19,8 +19,8 @@ LINES_PER_CHUNK = 10_000
 # RFC 4180: a quoted cell may hold commas, line breaks and doubled quotes.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_RECORD = rf"(?!\A{_BYTE_ORDER_MARK})(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 
 _READERS = {"data_movimentacao": iso_date, "quantidade": whole_number}
 
@@ -46,10 +46,9 @@ def sheet_lines(sheets: DataFrame) -> DataFrame:
     """One row per record below a header: `usuario_id`, `row_no` and the trade fields as text."""
     names = list(columns(TRADE_FIELDS))
     cores = sheets.sparkSession.sparkContext.defaultParallelism
-    text = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     fields = (cell_at("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
     return (
-        sheets.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        sheets.withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
         .withColumn("headers", _cells(F.get("records", 0)))
         .withColumn("places", header_places("headers", names))
         .select("usuario_id", "places", F.posexplode_outer("records").alias("row_no", "record"))

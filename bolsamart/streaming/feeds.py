@@ -87,7 +87,8 @@ class QuoteBoard(_FetchJob):
     def board(self) -> MergedTable:
         """The latest observation of each ticker, and how many there have been."""
         seen = "fetched_at timestamp_ntz, fetch_id bigint, row_no int"
-        schema = f"ticker string, day date, {seen}, close double, change double, observations bigint"
+        latest = f"day date, {seen}, close double, change double"
+        schema = f"ticker string, {latest}, observations bigint"
         return self._merged_table("board", schema, self._latest)
 
     def stream(self, inputs: Inputs) -> DataFrame:

@@ -60,7 +60,8 @@ class WeeklyFlows(StreamingJob):
     def flows(self) -> MergedTable:
         """One row per ticker and week."""
         totals = "purchases bigint, sales bigint, bought bigint, sold bigint"
-        return self._merged_table("flows", f"ticker string, week_start date, {totals}", self._totals)
+        schema = f"ticker string, week_start date, {totals}"
+        return self._merged_table("flows", schema, self._totals)
 
     def stream(self, inputs: Inputs) -> DataFrame:
         sales = F.col("is_sale").cast("int")

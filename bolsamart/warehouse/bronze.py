@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.operators.conform import conform
@@ -20,11 +20,12 @@ from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
 from bolsamart.sources.sheets import sheet_lines, typed_trades, unreadable_cells
 from bolsamart.storage.folders import read_folder, write_folder
+from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
 
-# Part of the stored layout: a trade store has to be written anew if this changes.
-USER_BUCKETS = 32
+# The `row_no` that stands for a sheet itself in the trade store, so that an empty one counts too.
+HEADER_ROW = 0
 # Beyond this many sheets in a run, a folder each would cost more than the trades in them.
 MAX_USER_FOLDERS = 2_000
 
@@ -82,11 +83,6 @@ def _extract_sheets(
     )
 
 
-def _user_bucket() -> Column:
-    """Spark shuffles by the same hash, so a task of users writes to few buckets."""
-    return F.pmod(F.hash("usuario_id"), F.lit(USER_BUCKETS)).alias("user_bucket")
-
-
 def land_sheets(
     warehouse: Warehouse, sheets: DataFrame, run_date: date, max_folders: int = MAX_USER_FOLDERS
 ) -> DataFrame:
@@ -107,31 +103,43 @@ def land_sheets(
     return read_folder(warehouse.spark, path, BRONZE["negociacoes"])
 
 
-def trade_store(warehouse: Warehouse) -> Table:
-    """Every user's current ledger, in buckets of users that can be replaced one by one."""
+def _latest_ledgers(rows: DataFrame) -> DataFrame:
+    """Only each user's highest `version`, which the sheets' header rows alone can tell."""
+    headers = rows.where(F.col("row_no") == HEADER_ROW)
+    latest = materialize(headers.groupBy("usuario_id").agg(F.max("version").alias("latest")))
+    is_superseded = F.col("version") < F.col("latest")
+    return lookup(rows, latest, ["usuario_id"], "left_anti", where=is_superseded)
+
+
+def trade_store(warehouse: Warehouse) -> MergedTable:
+    """Every user's ledger, replaceable user by user: a higher `version` hides the one before.
+
+    The users who save a sheet on a given day are scattered over any bucketing, so rewriting their
+    files would mean rewriting the whole store every day.
+    """
     path = f"{warehouse.root}/bronze/negociacoes"
-    return Table(warehouse.spark, path, f"{BRONZE['negociacoes']}, user_bucket int", "user_bucket")
+    schema = f"{BRONZE['negociacoes']}, version int"
+    return MergedTable(Table(warehouse.spark, path, schema), _latest_ledgers)
 
 
 def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
     """Fill the store with the trades landed before it existed. Does nothing a second time."""
-    store = trade_store(warehouse)
-    if store.receipt().version:
+    loads = trade_store(warehouse).loads
+    if loads.receipt().version:
         return
     ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).so_far(row_no=row_count())
-    store.append(ledgers.rows.withColumnRenamed("day", "extracted_date").select("*", _user_bucket()))
+    loads.append(ledgers.with_columns(extracted_date=F.col("day"), version=F.lit(0)).rows)
 
 
 def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
-    """Let each sheet, even an empty one, replace its user's ledger. Returns the whole store."""
-    store, authors = trade_store(warehouse), sheets.select("usuario_id")
-
-    def replace_ledgers(saved: DataFrame) -> None:
-        def with_saved(stored: DataFrame) -> DataFrame:
-            others = lookup(stored, authors, ["usuario_id"], "left_anti")
-            return others.unionByName(saved.select("*", _user_bucket()))
+    """Let each sheet, even an empty one, replace its user's ledger. Returns all current trades."""
+    store = trade_store(warehouse)
+    headers = sheets.select("usuario_id", F.lit(HEADER_ROW).alias("row_no"))
 
-        store.revise(authors.select(_user_bucket()), with_saved)
+    def add_version(trades: DataFrame) -> None:
+        saved = trades.unionByName(headers, allowMissingColumns=True)
+        store.loads.append(saved.withColumn("version", F.lit(store.loads.receipt().version + 1)))
+        store.compact()
 
-    _extract_sheets(warehouse, sheets, run_date, replace_ledgers)
-    return store.read().drop("user_bucket")
+    _extract_sheets(warehouse, sheets, run_date, add_version)
+    return store.read().where(F.col("row_no") != HEADER_ROW).drop("version")

@@ -23,7 +23,7 @@ def _offences(source: str) -> Mapping[str, Column]:
 def suspect_cells(snapshots: DataFrame, source: str) -> DataFrame:
     """One row per unreadable percent text of 'fundamentals', or volume of 'quotes' over 32 bits."""
     offences = _offences(source)
-    texts = [F.when(test, F.col(name).cast("string")).alias(name) for name, test in offences.items()]
+    texts = [F.when(offences[name], F.col(name).cast("string")).alias(name) for name in offences]
     return (
         snapshots.where(any_of(offences.values()))
         .unpivot(["line_id", "day", "ticker"], texts, "column_name", "raw_value")

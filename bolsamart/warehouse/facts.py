@@ -113,7 +113,8 @@ def conformed_trade_keys(trades: DataFrame, kept_quotes: DataFrame, users: DataF
     )
     # A ticker's first writes of a day come from one file, so their line alone orders them.
     quoted = lookup(kept_quotes, assets, ASSET, null_safe=True)
-    asset_keys = quoted.groupBy(*TICKER_DAY).agg(F.min_by("asset_key", "line_id").alias("asset_key"))
+    first_key = F.min_by("asset_key", "line_id").alias("asset_key")
+    asset_keys = quoted.groupBy(*TICKER_DAY).agg(first_key)
     listed = lookup(users, people, USER, null_safe=True)
     user_keys = listed.select(F.col("id").alias("usuario_id"), "user_key")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.parsing import percent_fraction
 from bolsamart.operators.conform import conform
 from bolsamart.operators.joins import lookup
-from bolsamart.operators.numbering import with_dense_ids
+from bolsamart.operators.numbering import with_dense_ids_by_day
 from bolsamart.schemas import PERCENT_METRICS, SILVER, SILVER_NAMES, TICKER_NAMES
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import TICKER_DAY
@@ -26,7 +26,7 @@ from bolsamart.storage.table import Table
 
 # Within a day, what is stored comes first, then the landed files, then those made from fetches.
 STORED, LANDED, FETCHED = range(3)
-_LOAD_ORDER = ["day", "origin", "run_no", "page_no", "line_id"]
+_ORDER_IN_DAY = ["origin", "run_no", "page_no", "line_id"]
 
 
 class SnapshotFile(NamedTuple):
@@ -98,7 +98,7 @@ def first_writes(
 
 def silver_rows(kept: DataFrame, source: str, after: int = 0) -> DataFrame:
     """The `first_writes` of 'quotes' or 'fundamentals', typed, with ids that follow `after`."""
-    rows = silver_values(with_dense_ids(kept, _LOAD_ORDER, after))
+    rows = silver_values(with_dense_ids_by_day(kept, _ORDER_IN_DAY, after))
     return conform(rows.withColumnRenamed("day", "extracted_date"), SILVER[source])
 
 

@@ -106,7 +106,7 @@ class _Maker(random.Random):
         for _ in range(25):
             line = {**self.trade(), "obs": self.mostly("", 'a "b",\nc')}
             line["quantidade"] = self.mostly(line["quantidade"], "2.5", "3.50", "cem", "3000000000")
-            line["data_movimentacao"] = self.mostly(line["data_movimentacao"], "2025-02-30", "ontem")
+            line["data_movimentacao"] = self.mostly(line["data_movimentacao"], "2025-02-30", "hoje")
             writer.writerow(line)
         return text.getvalue()
 

@@ -59,7 +59,8 @@ def test_trader_summaries_of_overlapping_batches_merge(spark, tmp_path):
     lines = [trade(user_id, "A", jan(2), 1) for user_id in range(30)]
     trades = inputs_of(spark, tmp_path, bronze_trades=lines).trades
     one, other = (
-        sketches.trader_summaries(trades.where(part)) for part in ("usuario_id < 20", "usuario_id > 9")
+        sketches.trader_summaries(trades.where(part))
+        for part in ("usuario_id < 20", "usuario_id > 9")
     )
     merged = sketches.distinct_traders(one.union(other))
     assert tuples(merged) == [("A", "2025-01", 40, 30), ("A", "all", 40, 30)]
@@ -68,7 +69,8 @@ def test_trader_summaries_of_overlapping_batches_merge(spark, tmp_path):
 def test_heavy_tickers_include_all_over_one_percent(spark, data_dir):
     counts = Counter((day.year, ticker) for ticker, day, _ in dated_trades(spark, data_dir))
     years = Counter(year for year, _ in counts.elements())
-    found = {(row.ano, row.ticker): row for row in activity.approx_heavy_tickers(spark, data_dir).collect()}
+    heavy = activity.approx_heavy_tickers(spark, data_dir).collect()
+    found = {(row.ano, row.ticker): row for row in heavy}
     assert {key for key, count in counts.items() if 100 * count >= years[key[0]]} <= set(found)
     for key, row in found.items():
         assert row.year_trades == years[row.ano] <= 200 * counts[key]
@@ -116,7 +118,8 @@ def test_fair_values_equal_a_least_squares_fit_per_day(spark, data_dir):
     features = list(regressions.FAIR_VALUE_FEATURES)
     stocks = frame(data_dir, "first_fundamentals").dropna(subset=features)
     expected = []
-    for day, rows in stocks.query("p_vp > 0 and abs(roe) < 1 and abs(cresc_rec5a) < 1").groupby("day"):
+    plausible = stocks.query("p_vp > 0 and abs(roe) < 1 and abs(cresc_rec5a) < 1")
+    for day, rows in plausible.groupby("day"):
         design = rows[features].assign(intercept=1).to_numpy()
         fair = np.exp(design @ np.linalg.lstsq(design, np.log(rows.p_vp), rcond=None)[0])
         if len(rows) >= 5:
@@ -146,9 +149,10 @@ def test_volume_forecasts_beat_the_previous_day_without_seeing_ahead(spark, samp
     assert np.linalg.norm(predicted - actual) <= 0.95 * np.linalg.norm(previous - actual)
 
     other_future = F.when(F.col("day") < midmonth, F.col("volume")).otherwise(F.col("volume") * 9)
+    other_quotes = quotes.withColumn("volume", other_future)
     kept, changed = (
-        [row[2] for row in tuples(rows.where(F.col("day") <= midmonth), "ticker", "day", "predicted")]
-        for rows in (forecasts, regressions.volume_forecasts(quotes.withColumn("volume", other_future)))
+        [row[-1] for row in tuples(rows.where(F.col("day") <= midmonth))]
+        for rows in (forecasts, regressions.volume_forecasts(other_quotes))
     )
     assert changed == pytest.approx(kept)
 
@@ -158,17 +162,19 @@ def test_peer_clusters_are_tight_and_all_used(spark, data_root):
     stocks = frame(data_dir, "first_fundamentals").sort_values("day").groupby("ticker").tail(1)
     stocks = stocks.dropna(subset=metrics).sort_values("ticker")
     points = ((stocks[metrics].rank(method="min") - 1) / len(stocks)).to_numpy()
-    tickers, days, clusters = map(np.array, zip(*tuples(models.stock_peer_clusters(spark, data_dir))))
+    found = tuples(models.stock_peer_clusters(spark, data_dir))
+    tickers, days, clusters = map(np.array, zip(*found))
     assert (list(tickers), list(days)) == (list(stocks.ticker), list(stocks.day))
     assert set(clusters) == set(range(8))
     means = np.array([points[clusters == number].mean(axis=0) for number in range(8)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == clusters).mean() >= 0.95
-    assert ((points - means[clusters]) ** 2).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[clusters]) ** 2).mean() <= 0.45 * points.var(axis=0).mean()
 
 
 def test_equal_stocks_share_a_cluster_when_there_are_fewer_than_clusters(spark, tmp_path):
-    stocks = [fundamental(name, jan(2), divbrut__patrim=debt) for name, debt in zip("ABC", (1.0, 1.0, 2.0))]
+    debts = {"A": 1.0, "B": 1.0, "C": 2.0}
+    stocks = [fundamental(name, jan(2), divbrut__patrim=debt) for name, debt in debts.items()]
     unreadable = fundamental("D", jan(2), divbrut__patrim=1.0, roic="-")
     data_dir = write_inputs(tmp_path, bronze_fundamentals=[*stocks, unreadable])
     clusters = dict(tuples(models.stock_peer_clusters(spark, data_dir), "ticker", "cluster_no"))
@@ -192,7 +198,10 @@ def test_a_stocks_own_sector_is_never_its_source(spark, tmp_path, known, predict
     inputs = inputs_of(
         spark,
         tmp_path,
-        bronze_fundamentals=[fundamental("A", jan(2)), fundamental("B", jan(2), p_l=None, roic="-")],
+        bronze_fundamentals=[
+            fundamental("A", jan(2)),
+            fundamental("B", jan(2), p_l=None, roic="-"),
+        ],
         bronze_quotes=[quote(stock, jan(2), sector=sector) for stock, sector in known.items()],
     )
     found = sectors.predict_sectors(inputs.fundamentals, inputs.quotes)
@@ -200,7 +209,7 @@ def test_a_stocks_own_sector_is_never_its_source(spark, tmp_path, known, predict
 
 
 def purchases(data_dir):
-    """Each user's quoted tickers bought before the last quoted month, and those bought in or after."""
+    """Each user's quoted tickers bought before the last quoted month, and those bought since."""
     quotes, before, after = frame(data_dir, "first_quotes"), defaultdict(set), defaultdict(set)
     cutoff, moves = quotes.day.max().replace(day=1), frame(data_dir, "moves")
     for move in moves[~moves.is_sale & moves.ticker.isin(quotes.ticker)].itertuples():
@@ -224,14 +233,16 @@ def test_recommendations_beat_popularity_on_later_purchases(spark, sample_dir):
 def test_recommendations_equal_scoring_every_candidate(spark, odd_dir):
     inputs, (before, _) = Inputs(spark, odd_dir), purchases(odd_dir)
     quotes = inputs.quotes.withColumn("sector", F.nullif(F.substring("ticker", -1, 1), F.lit("")))
-    sector = defaultdict(type(None), tuples(quotes.where(F.col("day") < jan(1)), "ticker", "sector"))
+    known = tuples(quotes.where(F.col("day") < jan(1)), "ticker", "sector")
+    sector = defaultdict(lambda: None, known)
     buyers = Counter(ticker for tickers in before.values() for ticker in tickers)
     sector_buyers = Counter(sector[ticker] for ticker in buyers.elements())
     prior, expected = recommendations.PRIOR_TICKERS, []
     for user_id, owned in sorted(before.items()):
         mix = Counter(sector[ticker] for ticker in owned)
         scores = {
-            ticker: count * (mix[sector[ticker]] / sector_buyers[sector[ticker]] + prior / buyers.total())
+            ticker: mix[sector[ticker]] * (count / sector_buyers[sector[ticker]])
+            + prior * (count / buyers.total())
             for ticker, count in sorted(buyers.items())
             if ticker not in owned
         }

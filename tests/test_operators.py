@@ -74,7 +74,8 @@ def test_salted_join_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 4)
     left = spark.range(40).select(F.least("id", F.lit(5)).alias("key"), "id")
     right = left.toDF("key", "other")
-    assert tuples(joins.many_to_many_join(left, right, "key", "id")) == tuples(left.join(right, "key"))
+    salted = joins.many_to_many_join(left, right, "key", "id")
+    assert tuples(salted) == tuples(left.join(right, "key"))
 
 
 @pytest.mark.parametrize("keys", [[1, 2, 2], [1, None], [None], [-(2**63), 64, -(2**63)]], ids=str)
@@ -93,11 +94,13 @@ def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(5).sample(range(40), 40)
     links = [*pairwise(chain), *((150, leaf) for leaf in range(100, 160)), (200, 200), (201, None)]
     roots = component_roots(spark.createDataFrame(links, "one int, other int"), "one", "other")
-    assert tuples(roots) == [*((at, 0) for at in range(1, 40)), *((at, 100) for at in range(101, 160))]
+    expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys(range(101, 160), 100)
+    assert tuples(roots) == list(expected.items())
 
 
 def members_of(spark, sets, schema):
-    return spark.createDataFrame([(key, item) for key in sets for item in sets[key]], schema).cache()
+    members = [(key, item) for key, items in sets.items() for item in items]
+    return spark.createDataFrame(members, schema).cache()
 
 
 @pytest.mark.parametrize("min_common", [1, 3])
@@ -151,7 +154,7 @@ def test_fitted_values_equal_numpy_also_for_collinear_features(spark):
         design = np.column_stack([*(values - values.mean() for values in features), np.ones(30)])
         expected.extend(design @ np.linalg.lstsq(design, target, rcond=1e-13)[0])
         made += [(name, at, *map(float, row)) for at, row in enumerate(zip(*features, target))]
-    rows = spark.createDataFrame(made, "name string, at int, a double, b double, c double, y double")
+    rows = spark.createDataFrame(made, ["name", "at", "a", "b", "c", "y"])
     fitted = rows.join(fit(rows, ["name"], ["a", "b", "c"], "y"), "name")
     found = [value for *_, value in tuples(fitted, "name", "at", prediction(["a", "b", "c"]))]
     assert found == pytest.approx(expected, abs=1e-6)

@@ -7,13 +7,14 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bolsamart.operators.numbering import nulls_last, with_dense_ids
+from bolsamart.operators.numbering import nulls_last, with_dense_ids, with_dense_ids_by_day
 from bolsamart.operators.running import OrderedGroups, max_of, min_of, row_count, sum_of
 from tests.support import plan_of, tuples
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
 ROW_COUNT = 600
+VALUES = [None, -2, 1, 5]
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def rows(spark):
     """Rows of which a third share one key, and another third have none."""
     chance = random.Random(3)
     made = [
-        (chance.choice(["hot", None, f"é{line % 50}"]), line * 7 - 900, chance.choice([None, -2, 1, 5]))
+        (chance.choice(["hot", None, f"é{line % 50}"]), line * 7 - 900, chance.choice(VALUES))
         for line in chance.sample(range(ROW_COUNT), ROW_COUNT)
     ]
     return spark.createDataFrame(made, "key string, line bigint, value int").cache()
@@ -43,6 +44,14 @@ def test_numbering_spreads_the_rows_over_tasks(rows):
     assert largest_task(numbered) <= ROW_COUNT / 10
 
 
+@pytest.mark.parametrize("days", [2, 97])
+def test_ids_by_day_hold_for_large_days_and_for_small_ones(rows, days):
+    dated = rows.select(F.date_from_unix_date(F.col("line") % days).alias("day"), "line")
+    numbered = with_dense_ids_by_day(dated, ["line"], after=5)
+    assert tuples(numbered) == [(at, *row) for at, row in enumerate(tuples(dated), start=6)]
+    assert largest_task(numbered) <= ROW_COUNT / 10
+
+
 def test_ids_survive_failed_tasks(rows):
     def fail_once(batches):
         yield from batches
@@ -68,7 +77,7 @@ def test_no_rows_get_no_ids(rows):
 )
 def test_totals_of_split_groups_equal_plain_windows(rows, method, frame):
     groups = OrderedGroups.of(rows, ["key"], ["line"])
-    assert groups.is_sliced
+    assert largest_task(groups.sliced) <= ROW_COUNT / 6
     totals = getattr(groups, method)(total=sum_of("value"), low=min_of("line"), high=max_of("line"))
     window = Window.partitionBy("key").orderBy("line").rowsBetween(*frame)
     plain = (total.over(window) for total in (F.sum("value"), F.min("line"), F.max("line")))
@@ -86,5 +95,5 @@ def test_ties_share_a_rank_across_slices(rows):
 def test_small_groups_stay_whole_and_share_one_shuffle(rows):
     groups = OrderedGroups.of(rows.where("key != 'hot'"), ["key"], ["line"])
     totals = groups.so_far(number=row_count()).from_here_on(rest=sum_of("number"))
-    assert not groups.is_sliced
+    assert groups.sliced is None
     assert plan_of(totals.rows).count("Exchange") == 1

@@ -67,7 +67,7 @@ def test_every_short_text_is_read_as_defined(spark):
 
 
 def test_conform_casts_by_name_and_rounds_half_to_even(spark):
-    rows = spark.createDataFrame([(2.5, "12", 0), (3.5, "7", 0)], "size double, id string, other int")
+    rows = spark.createDataFrame([(2.5, "12", 0), (3.5, "7", 0)], ["size", "id", "other"])
     fitted = conform(rows, "id bigint, size int")
     assert fitted.dtypes == [("id", "bigint"), ("size", "int")]
     assert fitted.collect() == [(12, 2), (7, 4)]

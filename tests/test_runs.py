@@ -49,7 +49,8 @@ def expected_gold(odd_dir):
     for table, query in extended.items():
         connection.from_arrow(connection.sql(query).to_arrow_table()).create_view(table)
     return {
-        name: connection.sql(equivalent_sql(job)).to_arrow_table() for name, job in GOLD_JOBS.items()
+        name: connection.sql(equivalent_sql(job)).to_arrow_table()
+        for name, job in GOLD_JOBS.items()
     }
 
 
@@ -63,7 +64,8 @@ def test_one_run_catches_up_on_all_pending_days(spark, odd_dir, tmp_path, expect
 
 
 def test_a_run_without_any_input_exports_seven_empty_tables(spark, tmp_path):
-    assert tuples(daily_run(spark, write_inputs(tmp_path))) == [(name, 0, 0) for name in sorted(GOLD_JOBS)]
+    sizes = daily_run(spark, write_inputs(tmp_path))
+    assert tuples(sizes) == [(name, 0, 0) for name in sorted(GOLD_JOBS)]
 
 
 def test_daily_runs_give_the_same_tables_despite_a_crash(

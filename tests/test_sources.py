@@ -122,7 +122,8 @@ def test_written_sheets_read_back_in_any_column_order(spark):
         writer = csv.DictWriter(text, header, quoting=quoting)
         writer.writeheader()
         for row_no in range(1, 9):
-            line = {name: "".join(chance.choices('a ",\n\rç', k=chance.randint(0, 4))) for name in header}
+            cells = ("".join(chance.choices('a ",\n\rç', k=chance.randint(0, 4))) for _ in header)
+            line = dict(zip(header, cells))
             writer.writerow(line)
             text.write(chance.choice(["", "\n", "\r\n"]))
             expected.append((user_id, row_no, *(line.get(name) or None for name in names)))

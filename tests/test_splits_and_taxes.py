@@ -3,8 +3,6 @@
 import random
 from datetime import date
 
-import pytest
-
 from bolsamart.analytics import taxes
 from bolsamart.plans import market, portfolios
 from tests.support import fundamental, jan, quote, trade, tuples, user, write_inputs
@@ -103,7 +101,8 @@ def test_only_modest_ordinary_share_sales_are_exempt(spark):
         (2, "stock", True, 100.0, 50.0),
         (3, "stock", False, 20_000.01, 1000.0),
     ]
-    found = tuples(taxed(spark, disposals), "month", "category", "exempt_gain", "loss_carried", "tax")
+    statement = taxed(spark, disposals)
+    found = tuples(statement, "month", "category", "exempt_gain", "loss_carried", "tax")
     assert [(month.month, *rest) for month, *rest in found] == [
         (1, "day_trade", 0, 0, 20),
         (1, "fund", 0, 0, 1),

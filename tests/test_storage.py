@@ -84,7 +84,8 @@ def test_a_view_shows_published_loads_only(spark, table):
 def test_compaction_keeps_totals_and_spares_a_large_old_load(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged, "MAX_LOADS", 2)
     loads = Table(spark, str(tmp_path), "id bigint, total bigint")
-    totals = merged.MergedTable(loads, lambda rows: rows.groupBy("id").agg(F.sum("total").alias("total")))
+    total = F.sum("total").alias("total")
+    totals = merged.MergedTable(loads, lambda rows: rows.groupBy("id").agg(total))
     loads.append(spark.range(50_000).withColumn("total", F.lit(1)))
     large_load = set(totals.read().inputFiles())
     for _ in range(4):

@@ -8,7 +8,16 @@ from pyspark.errors import StreamingQueryException
 
 from bolsamart.streaming import feeds, trading
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, by_sql, fundamental, inputs_of, jan, quote, trade, tuples
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    fundamental,
+    inputs_of,
+    jan,
+    quote,
+    trade,
+    tuples,
+)
 
 STREAMS = {
     "stream_page_landing": (feeds.PageLanding, ["fundamentals_pages"]),
@@ -64,8 +73,12 @@ def test_a_state_is_alerted_once_however_late_it_comes_again(spark, tmp_path):
     job = feeds.OpportunityAlerts(spark, str(tmp_path / "job"))
     first = [fundamental("A", jan(5), divyield=None), fundamental("A", jan(6), divyield=None)]
     crash_after_storing(job, inputs_of(spark, tmp_path, bronze_fundamentals=first))
-    late = [fundamental("A", jan(2), divyield=None, cotacao=None), fundamental("A", jan(3), cotacao=9.0)]
-    inputs = inputs_of(spark, tmp_path, bronze_fundamentals=late, bronze_quotes=[quote("A", jan(2))])
+    late = [
+        fundamental("A", jan(2), divyield=None, cotacao=None),
+        fundamental("A", jan(3), cotacao=9.0),
+    ]
+    quotes = [quote("A", jan(2), 10.0)]
+    inputs = inputs_of(spark, tmp_path, bronze_fundamentals=late, bronze_quotes=quotes)
     assert tuples(job.catch_up(inputs), "cotacao", "day") == [(9, jan(3)), (10, jan(5))]
 
 
@@ -74,7 +87,8 @@ def test_a_trade_waits_for_its_quote_and_takes_an_earlier_one_that_comes_late(sp
     earlier, later = quote("A", jan(2), 2.0), quote("A", jan(2), 3.0)
 
     def priced_after(**arrived):
-        return tuples(job.catch_up(inputs_of(spark, tmp_path, **arrived)), "quantidade", "valor_total")
+        priced = job.catch_up(inputs_of(spark, tmp_path, **arrived))
+        return tuples(priced, "quantidade", "valor_total")
 
     assert priced_after(bronze_trades=[trade(1, "A", jan(2), -10)]) == []
     assert priced_after(bronze_quotes=[later]) == [(-10, 30)]

@@ -8,10 +8,10 @@ from bolsamart.functions.screen import VALUE_SCREEN, with_thresholds
 from bolsamart.operators.constraints import ConstraintError
 from bolsamart.operators.days import listed_days
 from bolsamart.plans import gold, quality
+from bolsamart.storage import merged
 from bolsamart.warehouse import bronze, calendar, silver
 from bolsamart.warehouse.snapshots import landed_lines
 from tests.support import (
-    data_files,
     fetch,
     fundamental,
     html_table,
@@ -53,7 +53,8 @@ def test_sheets_land_in_a_folder_each_unless_many(spark, warehouse, max_folders,
     assert tuples(warehouse.read_report("unreadable_sheet_cells")) == [(1, 2, "quantidade", "cem")]
 
 
-def test_sheets_replace_whole_ledgers_and_twice_changes_nothing(spark, tmp_path, warehouse):
+def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_LOADS", 2)
     inputs = inputs_of(
         spark,
         tmp_path,
@@ -63,7 +64,7 @@ def test_sheets_replace_whole_ledgers_and_twice_changes_nothing(spark, tmp_path,
             {"usuario_id": 2, "content": "ticker\n"},
         ],
     )
-    for _ in range(2):
+    for _ in range(3):
         bronze.seed_trade_store(warehouse, inputs.trades)
         stored = bronze.upsert_sheets(warehouse, inputs.sheets, jan(9))
         assert tuples(stored, "usuario_id", "row_no", "ticker") == [(1, 1, "NEW"), (3, 1, "OLD")]
@@ -150,7 +151,11 @@ def test_opportunities_pass_every_rule_and_keep_each_state_once(spark, tmp_path)
         fundamental("SAME", jan(3)),
         fundamental("SAME", jan(4), cotacao=11.0),
     ]
-    quotes = [quote("QUOTED", jan(2), 12.5), quote("ZERO_PRICE", jan(2)), quote("QUOTED_LATER", jan(3))]
+    quotes = [
+        quote("QUOTED", jan(2), 12.5),
+        quote("ZERO_PRICE", jan(2)),
+        quote("QUOTED_LATER", jan(3)),
+    ]
     data_dir = write_inputs(tmp_path, bronze_fundamentals=fundamentals, bronze_quotes=quotes)
     assert tuples(gold.gold_fact_opportunities(spark, data_dir), "id", "ticker", "cotacao") == [
         (1, "SAME", 10),
