@@ -132,6 +132,7 @@ def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         # Rebalancing on a hash, not the user itself, leaves Spark free to split a hot user.
         .select("usuario_id", "quantity", "start", "closes", F.hash("usuario_id").alias("owner"))
         .hint("rebalance", "owner")
+        .sortWithinPartitions("owner")
         .select("*", F.posexplode_outer("closes").alias("offset", "close"))
         .groupBy("usuario_id", (start + F.col("offset")).alias("day_no"))
         .agg(

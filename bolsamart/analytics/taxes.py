@@ -64,7 +64,7 @@ def disposals(priced: DataFrame) -> DataFrame:
         disposal(True, turned, turned, "paid"),
         disposal(False, offered, F.least(offered, "held"), "cost"),
     )
-    books = with_opening_book(days, POSITION, "day")
+    books = with_opening_book(days, POSITION, "day").where("received IS NOT NULL")
     return books.select(*POSITION, "day", F.inline(both_kinds)).where("sales > 0")
 
 

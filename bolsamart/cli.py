@@ -7,15 +7,16 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from bolsamart.plans.catalog import JOBS
 from bolsamart.session import build_session
 from bolsamart.sources.inputs import Inputs
-from bolsamart.sources.loose_files import dated_files, sheet_files
+from bolsamart.sources.loose_files import dated_files, sheet_files, user_list_file
 from bolsamart.streaming import feeds, trading
-from bolsamart.warehouse.layout import SNAPSHOT_SOURCES, Warehouse
+from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.runs import Run
 
 STREAMS = {
@@ -27,6 +28,12 @@ STREAMS = {
     "flows": trading.WeeklyFlows,
     "pricing": trading.TradePricing,
 }
+IMPORTS = {
+    "fundamentals": partial(dated_files, source="fundamentals"),
+    "quotes": partial(dated_files, source="quotes"),
+    "sheets": sheet_files,
+    "users": user_list_file,
+}
 
 
 def _configured_run(options: Namespace) -> Run:
@@ -83,14 +90,8 @@ def _stream(options: Namespace) -> None:
 
 
 def _import(options: Namespace) -> None:
-    """Add a folder of <day>.parquet snapshots or <user id>.csv sheets to the input tables."""
-    spark = build_session()
-    if options.kind == "sheets":
-        table, rows = "workbook_sheets", sheet_files(spark, options.folder)
-    else:
-        table = f"bronze_{options.kind}"
-        rows = dated_files(spark, options.folder, options.kind, options.day)
-    rows.write.mode("append").parquet(f"{options.inputs}/{table}.parquet")
+    """Make an input table of <day>.parquet snapshots, <user id>.csv sheets or a CSV user list."""
+    _deliver(IMPORTS[options.kind](build_session(), options.path), options.output)
 
 
 def _parser() -> ArgumentParser:
@@ -120,10 +121,9 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, inputs, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
-    importing = command(_import, inputs)
-    importing.add_argument("kind", choices=[*SNAPSHOT_SOURCES, "sheets"])
-    importing.add_argument("folder")
-    importing.add_argument("--day", type=date.fromisoformat, help="take this day's snapshot only")
+    importing = command(_import, output)
+    importing.add_argument("kind", choices=IMPORTS)
+    importing.add_argument("path")
     return parser
 
 

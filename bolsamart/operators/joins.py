@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bolsamart.functions.logic import all_of, is_true
+
 BLOCK_ROWS = 500
 
 
@@ -24,18 +26,18 @@ def lookup(
 
     Spark broadcasts `table` if it measures small, and otherwise splits oversized partitions of
     `rows` over several tasks. But it splits only when both sides come straight from a shuffle,
-    and a table that was just aggregated on the keys is not shuffled again. Joining on the keys'
-    hash as well gives the join shuffles of its own, and a cheap first sort key.
+    and a table that was just aggregated on the keys is not shuffled again. So the join is on the
+    keys' hash, which gives it shuffles of its own, and the keys are compared among the matches.
+    One 64-bit join key also lets Spark use a radix sort.
     """
     row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
     unlike = [key for key in keys if row_types[key] != table_types[key]]
     if unlike:
         raise TypeError(f"keys must have one type on both sides to hash alike: {unlike}")
     theirs = {key: f"_their_{key}" for key in keys}
-    matches = F.xxhash64(*keys) == F.xxhash64(*theirs.values())
-    for key, their_key in theirs.items():
-        one, other = F.col(key), F.col(their_key)
-        matches &= one.eqNullSafe(other) if null_safe else one == other
+    pairs = [(F.col(key), F.col(their_key)) for key, their_key in theirs.items()]
+    same_keys = all_of(one.eqNullSafe(other) if null_safe else one == other for one, other in pairs)
+    matches = (F.xxhash64(*keys) == F.xxhash64(*theirs.values())) & is_true(same_keys)
     if where is not None:
         matches &= where
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())

@@ -57,10 +57,12 @@ def with_dense_ids(rows: DataFrame, order: Order, after: int = 0) -> DataFrame:
 def with_dense_ids_by_day(rows: DataFrame, then_by: Order, after: int = 0) -> DataFrame:
     """`with_dense_ids` in order of a non-null `day`. If whole days fit a slice, one pass does."""
     order, sizes = ["day", *then_by], dict(sorted(rows.groupBy("day").count().collect()))
-    row_count = sum(sizes.values())
-    slice_rows = row_count / slice_count(rows.sparkSession, row_count)
-    if any(size > slice_rows for size in sizes.values()):
+    spark, row_count = rows.sparkSession, sum(sizes.values())
+    slices = slice_count(spark, row_count)
+    if any(size > row_count / slices for size in sizes.values()):
         return _numbered_by_sample(rows, order, row_count, after)
+    # Even a few rows are worth spreading here, as each of their days may become a file.
+    slice_rows = row_count / max(slices, spark.sparkContext.defaultParallelism)
     cuts, rows_before = [], [0]
     for day, rows_so_far in zip(sizes, accumulate(sizes.values())):
         if len(rows_before) * slice_rows <= rows_so_far < row_count:

@@ -23,10 +23,15 @@ from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad, landed_lines, silver_values
 
+_LANDED = ("bronze_fundamentals", "bronze_quotes")
+_FETCHED = ("fundamentals_pages", "quote_payloads")
 
-def _scratch_run(spark: SparkSession, data_dir: str, run_date: date, root: str | None) -> Run:
-    warehouse = Warehouse(spark, root) if root else Warehouse.temporary(spark)
-    return Run(Inputs(spark, data_dir), warehouse, run_date, defer_later_days=False)
+
+def _run(inputs: Inputs, dated: Iterable[str], run_date: date | None, root: str | None) -> Run:
+    """A run into `root` or else scratch space, as of `run_date` or else the latest `dated` row."""
+    warehouse = Warehouse(inputs.spark, root) if root else Warehouse.temporary(inputs.spark)
+    days = days_of(*map(inputs.read, dated))
+    return Run(inputs, warehouse, run_date or last_day(days) or DEFAULT_RUN_DATE)
 
 
 def _stacked(summaries: Iterable[DataFrame]) -> DataFrame:
@@ -38,10 +43,10 @@ def _size() -> list[Column]:
 
 
 def transform_warehouse(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, root: str | None = None
 ) -> DataFrame:
     """Build all silver and gold tables from the landed files, and give each one's size."""
-    run = _scratch_run(spark, data_dir, run_date, root)
+    run = _run(Inputs(spark, data_dir), _LANDED, run_date, root)
     run.transform()
     return _stacked(
         table.read().select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), *_size())
@@ -51,7 +56,7 @@ def transform_warehouse(
 
 def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build gold, export it to `folder`, and describe the exported files."""
-    run = _scratch_run(spark, data_dir, DEFAULT_RUN_DATE, None)
+    run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=None)
     run.transform()
     exported = gold.export_gold(run.warehouse, folder or f"{run.warehouse.root}/export")
     return _stacked(
@@ -66,10 +71,10 @@ def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def daily_run(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, root: str | None = None
 ) -> DataFrame:
     """Extract, load after the landed history, rebuild gold, export, and give each export's size."""
-    run = _scratch_run(spark, data_dir, run_date, root)
+    run = _run(Inputs(spark, data_dir), _LANDED + _FETCHED, run_date, root)
     exported = run.extract_transform_export(f"{run.warehouse.root}/export")
     return _stacked(
         rows.select(F.lit(name).alias("table_name"), *_size()) for name, rows in exported.items()

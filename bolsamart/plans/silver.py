@@ -63,12 +63,12 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     is_newest = (F.col("day") == newest.day) & (F.col("run_no") == newest.run_no)
     concurrently(
         spark,
-        lambda: write_folder(lines.hint("rebalance", "day"), landing, ["day"]),
+        lambda: write_folder(lines.hint("rebalance", "day"), landing, ["day", "run_no"]),
         lambda: silver.load_snapshots(warehouse, "quotes", lines.where(~is_newest)),
     )
     stored_max_id = history.receipt().max_id
     reader = spark.read.schema(lines.schema).option("basePath", landing)
-    batch = reader.parquet(f"{landing}/day={newest.day}").where(is_newest)
+    batch = reader.parquet(f"{landing}/day={newest.day}/run_no={newest.run_no}")
     silver.load_snapshots(warehouse, "quotes", batch)
     appended = (F.col("extracted_date") == newest.day) & (F.col("id") > stored_max_id)
     return history.read().where(appended)

@@ -21,7 +21,7 @@ _FILE = ["day", "run_no"]
 
 
 def _on_rerun_days(snapshots: DataFrame) -> DataFrame:
-    """The rows with a ticker on the few days that have several runs. The scan skips all others."""
+    """The rows with a ticker on the few days that have several runs, so that only they shuffle."""
     was_rerun = (F.min("run_no") < F.max("run_no")).alias("was_rerun")
     days = collect_days(snapshots.groupBy("day").agg(was_rerun).where("was_rerun"))
     return snapshots.where(F.col("day").isin(days) & F.isnotnull("ticker"))

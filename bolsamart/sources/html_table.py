@@ -13,48 +13,70 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MARKUP = re.compile(
-    r"""
-      <!--(?:-?>|.*?(?:--!?>|\Z))                                       # a comment
-    | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1[^>]*>|\Z)      # content that is not markup
-    | <(/?[a-z][^\s/>]*+)(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z) # a tag, by name
-    | <[!?/][^>]*+(?:>|\Z)                                              # a doctype or the like
-    """,
-    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+    r"""<(?:
+      td>([^<&]*+(?:</td><td>[^<&]*+)*)</td>                # a run of plain cells, as a shortcut
+    | !--(?:-?>|.*?(?:--!?>|\Z))                            # a comment
+    | (?i:(script|style|title|textarea)(?=[\s/>]).*?(?:</\2[^>]*>|\Z))  # text that is not markup
+    | (/?[a-zA-Z][^\s/>]*+)(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z)  # a tag, by name
+    | [!?/][^>]*+(?:>|\Z)                                   # a doctype or the like
+    )""",
+    re.DOTALL | re.VERBOSE,
 )
+_CELLS = {"td", "th"}
 _ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"}
+_STRUCTURE = {"tr", "/td", "/th", *_CELLS, *_ROW_ENDS}
 
 
-def read_first_table(page: str | None) -> list[list[str]] | None:
-    """The rows of the first table, or None without one. End tags may be left out, as in a browser.
+class _Grid:
+    """The rows of a table so far. As in a browser, a new row or cell ends the one before."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[str]] = []
+        self.is_row_open = False
+        self.open_cell: str | None = None
+
+    def start_cells(self, texts: list[str], open_cell: str | None) -> None:
+        if not self.is_row_open:
+            self.take_tag("tr")
+        self.rows[-1] += texts
+        self.open_cell = open_cell
 
-    A table inside a cell only adds to that cell's text.
-    """
+    def take_tag(self, tag: str) -> None:
+        if tag in _CELLS:
+            self.start_cells([""], open_cell=tag)
+        elif tag == "tr":
+            self.rows.append([])
+            self.is_row_open, self.open_cell = True, None
+        elif tag in _ROW_ENDS:
+            self.is_row_open, self.open_cell = False, None
+        elif tag[1:] == self.open_cell:
+            self.open_cell = None
+
+
+def read_first_table(page: str | None) -> list[list[str]] | None:
+    """The rows of the first table, or None without one. A table in a cell adds to its text."""
     pieces = _MARKUP.split((page or "").replace("\r\n", "\n"))
-    rows = row = cell = cell_end = None
-    depth = 0
-    for name, text in zip(pieces[2::3], pieces[3::3]):
+    grid, depth, found = _Grid(), 0, False
+    for plain_cells, name, text in zip(pieces[1::4], pieces[3::4], pieces[4::4]):
         tag = name and name.lower()
-        if tag == "table" and (depth == 0 or cell is not None):
-            rows = rows or []
-            depth += 1
+        if plain_cells is not None:
+            texts = plain_cells.split("</td><td>")
+            if depth == 1:
+                grid.start_cells(texts, open_cell=None)
+            else:
+                text = "".join(texts) + text
+        elif tag in _STRUCTURE:
+            if depth == 1:
+                grid.take_tag(tag)
+        elif tag == "table" and (depth == 0 or grid.open_cell):
+            depth, found = depth + 1, True
         elif tag in ("table", "/table") and depth:
             depth -= 1
             if depth == 0:
                 break
-        elif depth == 1:
-            if tag == "tr" or (row is None and tag in ("td", "th")):
-                row, cell = [], None
-                rows.append(row)
-            if tag in ("td", "th"):
-                cell, cell_end = [], f"/{tag}"
-                row.append(cell)
-            elif tag in _ROW_ENDS:
-                row = cell = None
-            elif tag == cell_end:
-                cell = None
-        if text and cell is not None:
-            cell.append(unescape(text))
-    return rows and [["".join(cell).strip() for cell in row] for row in rows]
+        if text and grid.open_cell:
+            grid.rows[-1][-1] += unescape(text)
+    return [list(map(str.strip, row)) for row in grid.rows] if found else None
 
 
 def first_table(page: Column) -> Column:

@@ -1,6 +1,7 @@
-"""Folders of loose files that carry their key in their name, as rows of the input tables.
+"""Loose files, such as a workbook saved sheet by sheet, as rows of the input tables.
 
-One scan covers a whole folder, however many files it has. Other files in it are ignored.
+One scan covers a whole folder, however many files it has, and takes each row's user or day from
+its file's name. Files with other names are ignored.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bolsamart.functions.parsing import iso_date
 from bolsamart.operators.conform import conform
-from bolsamart.schemas import FUNDAMENTAL_FIELDS, INPUTS, QUOTE_FIELDS, columns
+from bolsamart.schemas import FUNDAMENTAL_FIELDS, INPUTS, QUOTE_FIELDS, USER_FIELDS, columns
 from bolsamart.sources.pages import ACCENTED_HEADERS
 
 _FIELDS = {"fundamentals": FUNDAMENTAL_FIELDS, "quotes": QUOTE_FIELDS}
@@ -24,6 +25,14 @@ def _file_stem() -> Column:
     return F.regexp_replace("_metadata.file_name", r"\.\w+\z", "")
 
 
+def user_list_file(spark: SparkSession, path: str) -> DataFrame:
+    """The `bronze_users` rows of a CSV file headed `id,nome,email`, dated by its last change."""
+    options = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+    users = spark.read.schema(USER_FIELDS).csv(path, **options)
+    saved_on = F.col("_metadata.file_modification_time").cast("date")
+    return conform(users.withColumn("_extracted_date", saved_on), INPUTS["bronze_users"])
+
+
 def sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `workbook_sheets` rows of a folder of `<user id>.csv` files."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from bolsamart import filesystem
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
 from bolsamart.schemas import GOLD
 from bolsamart.session import concurrently
@@ -62,9 +63,17 @@ def build_gold(warehouse: Warehouse, screen: Screen = VALUE_SCREEN) -> None:
 
 
 def export(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a plain Parquet folder, over any earlier export, and read them back."""
+    """Write rows as a plain Parquet folder, and read them back.
+
+    An earlier export is replaced. A folder that holds anything else is refused.
+    """
+    spark = rows.sparkSession
+    present = filesystem.names_in(spark, path) if filesystem.exists(spark, path) else []
+    foreign = [name for name in present if not name.startswith(("part-", "_", "."))]
+    if foreign:
+        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
     write_folder(rows, path)
-    return rows.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def export_gold(warehouse: Warehouse, folder: str) -> dict[str, DataFrame]:

@@ -25,8 +25,7 @@ class Run:
     """One run from `inputs` into `warehouse`.
 
     Attributes:
-        run_date: Stamps the user list and the sheets that this run lands.
-        defer_later_days: Snapshots and fetches dated after `run_date` wait for a later run.
+        run_date: Stamps the landed users and sheets. Later snapshots and fetches wait their turn.
         since: Snapshots and fetches dated before this are not looked at again.
         strict: Rejected users and values that do not fit their type stop the run.
         fill_calendar_gaps: Days without a run are added to the calendar too.
@@ -36,7 +35,6 @@ class Run:
     inputs: Inputs
     warehouse: Warehouse
     run_date: date
-    defer_later_days: bool = True
     since: date | None = None
     strict: bool = False
     fill_calendar_gaps: bool = False
@@ -53,6 +51,7 @@ class Run:
             lambda: silver.load_users(warehouse, inputs.users, self.strict),
         )
         self._build_gold()
+        warehouse.register()
 
     def extract_transform_export(self, export_folder: str) -> dict[str, DataFrame]:
         """Extract the fetches and sheets, load them after the landed files, and export gold."""
@@ -78,13 +77,14 @@ class Run:
 
         concurrently(warehouse.spark, trades, fundamentals, quotes, users)
         self._build_gold()
-        exported = gold.export_gold(warehouse, export_folder)
+        exported, _ = concurrently(
+            warehouse.spark, lambda: gold.export_gold(warehouse, export_folder), warehouse.register
+        )
         log.info("exported the gold tables to %s", export_folder)
         return exported
 
     def _due(self, rows: DataFrame) -> DataFrame:
-        if self.defer_later_days:
-            rows = rows.where(F.col("day") <= self.run_date)
+        rows = rows.where(F.col("day") <= self.run_date)
         return rows.where(F.col("day") >= self.since) if self.since else rows
 
     def _load_snapshots(
@@ -101,5 +101,4 @@ class Run:
             calendar.fill_gaps(self.warehouse.silver("tempo"))
         log.info("loaded silver; what was set aside is in %s/reports", self.warehouse.root)
         gold.build_gold(self.warehouse, self.screen)
-        self.warehouse.register()
         log.info("built gold as of %s", self.run_date)

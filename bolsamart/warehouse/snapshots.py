@@ -139,7 +139,7 @@ class PendingLoad:
         files = offered - loaded_files(history)
         if files != offered:
             name = F.concat_ws("/", *(F.col(part).cast("string") for part in SnapshotFile._fields))
-            # The test on the day alone is the one that reaches the scan.
+            # The test on the day alone is the one that can prune partitions.
             lines = lines.where(F.col("day").isin([file.day for file in files]))
             lines = lines.where(name.isin([file.name for file in files]))
         return cls(history, source, files, lines)

@@ -10,6 +10,7 @@ from bolsamart.plans.equivalents import equivalent_sql
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
 from bolsamart.plans.runs import daily_run
 from bolsamart.sources.inputs import Inputs
+from bolsamart.warehouse.gold import export
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad
 from tests.odd_tables import DAYS
@@ -117,7 +118,23 @@ def test_a_stream_is_run_by_name(spark, odd_dir, tmp_path):
     assert_same_rows(job.read(), by_sql(odd_dir, "stream_positions"))
 
 
-def test_imported_sheets_become_an_input_table(spark, tmp_path):
+def test_a_workbook_saved_as_csv_files_becomes_input_tables(spark, tmp_path):
     (tmp_path / "5.csv").write_text("ticker\nAAAA3")
-    cli.main(["import", "sheets", str(tmp_path), "--inputs", str(tmp_path / "inputs")])
-    assert tuples(Inputs(spark, str(tmp_path / "inputs")).sheets) == [(5, "ticker\nAAAA3")]
+    (tmp_path / "usuarios.csv").write_text('id,nome,email\n5,"Silva, ""Ana""",\n')
+    inputs = Inputs(spark, str(tmp_path / "inputs"))
+    for kind, path, table in [
+        ("sheets", tmp_path, "workbook_sheets"),
+        ("users", tmp_path / "usuarios.csv", "bronze_users"),
+    ]:
+        cli.main(["import", kind, str(path), "--output", f"{inputs.folder}/{table}.parquet"])
+    assert tuples(inputs.sheets) == [(5, "ticker\nAAAA3")]
+    assert tuples(inputs.users, "id", "nome", "email") == [(5, 'Silva, "Ana"', None)]
+
+
+def test_an_export_replaces_an_export_but_nothing_else(spark, tmp_path):
+    export(spark.range(5), str(tmp_path))
+    assert tuples(export(spark.range(1), str(tmp_path))) == [(0,)]
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export(spark.range(2), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
