@@ -74,7 +74,7 @@ def _sql(options: Namespace) -> None:
 def _jobs(_: Namespace) -> None:
     """List the ready-made jobs and reports."""
     for name, job in JOBS.items():
-        print(f"{name:<28}{inspect.getdoc(job)}")
+        print(f"{name:<28}{inspect.getdoc(job).splitlines()[0]}")
 
 
 def _job(options: Namespace) -> None:

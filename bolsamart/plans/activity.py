@@ -10,33 +10,57 @@ from bolsamart.warehouse.layout import Warehouse
 
 
 def trade_flows_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases and sales by year, month and asset type, with subtotals."""
+    """Purchases and sales by year, month and asset type, with subtotals.
+
+    `level` counts the grouping columns in use; the others show 0 or '*'. Values are at same-day
+    prices, so `priced` tells how many of the trades they cover.
+    """
     inputs = Inputs(spark, data_dir)
     return activity.flows_rollup(inputs.trades, inputs.fundamentals, inputs.quotes)
 
 
 def top_traded_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten tickers with the most traders."""
+    """Each month's ten tickers with the most traders.
+
+    Counting users first keeps one busy account from topping the chart. Tickers that differ only in
+    case or padding are merged.
+    """
     return activity.top_traded(Inputs(spark, data_dir).trades)
 
 
 def co_held_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ticker, the five others that its holders most often hold too."""
+    """For each ticker, the five others that its holders most often hold too.
+
+    A pair needs three holders in common. Popular tickers pair with everything, so `lift` tells how
+    far above chance a pair is.
+    """
     return activity.co_held(Inputs(spark, data_dir).trades)
 
 
 def similar_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users who have bought nearly the same tickers, such as doubled accounts."""
+    """The pairs of users who have bought nearly the same tickers, such as doubled accounts.
+
+    Both need five tickers or more, of which 80% of the union are shared. No such pair is missed,
+    and the sizes given are exact.
+    """
     return activity.similar_buyers(Inputs(spark, data_dir).trades)
 
 
 def approx_distinct_traders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's estimated traders per month and overall, from stored mergeable summaries."""
+    """Each ticker's estimated traders per month and overall, from stored mergeable summaries.
+
+    Distinct counts do not add up across months, but these summaries do, so any period can be
+    answered without reading the trades again. The standard error is under one percent.
+    """
     summaries = sketches.trader_summaries_table(Warehouse.temporary(spark))
     summaries.append(sketches.trader_summaries(Inputs(spark, data_dir).trades))
     return sketches.distinct_traders(summaries.read())
 
 
 def approx_heavy_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tickers with about one percent or more of a year's trades."""
+    """The tickers with about one percent or more of a year's trades.
+
+    These are also the hot keys of every join on trades. Counts come from a sketch of fixed size and
+    may be slightly off; the year's total is exact.
+    """
     return sketches.heavy_tickers(Inputs(spark, data_dir).trades)

@@ -70,32 +70,50 @@ class _Snapshots:
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar with each date's year, month, ISO week, quarter and semester."""
+    """The calendar with each date's year, month, ISO week, quarter and semester.
+
+    `semana` follows ISO 8601 while `ano` is the calendar year, so a 1 January can be in week 53.
+    """
     inputs, table = Inputs(spark, data_dir), Warehouse.temporary(spark).gold("dim_tempo")
     extend_date_dimension(table, build_calendar(days_of(inputs.fundamentals, inputs.quotes)))
     return table.read()
 
 
 def gold_dim_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every combination of ticker, name, logo, sector and type in the quote history."""
+    """Every combination of ticker, name, logo, sector and type in the quote history.
+
+    A ticker has one row for each way it has been described. Ids follow those five columns, nulls
+    last, and so shift when a member appears; `dim_assets_stable_keys` avoids that.
+    """
     quotes = first_writes(landed_lines(Inputs(spark, data_dir).quotes))
     return gold.rebuild(Warehouse.temporary(spark), "dim_acoes", dimension(quotes, ASSET))
 
 
 def gold_dim_trade_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every combination of asset type, share class and side that users have entered."""
+    """Every combination of asset type, share class and side that users have entered.
+
+    Spellings are not unified, and combinations with nulls count. Ids follow the three columns.
+    """
     trades = Inputs(spark, data_dir).trades
     return gold.rebuild(Warehouse.temporary(spark), "dim_tipo", dimension(trades, TRADE_TYPE))
 
 
 def gold_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of name and email among the valid users."""
+    """Every pair of name and email among the valid users.
+
+    Ids follow name and email, and are not those of the user list. Namesakes without an email share
+    a row.
+    """
     users = valid_users(Inputs(spark, data_dir).users)
     return gold.rebuild(Warehouse.temporary(spark), "dim_usuarios", dimension(users, USER))
 
 
 def gold_fact_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's daily indicators, with the quoted close where the price is missing."""
+    """Each stock's daily indicators, with the quoted close where the price is missing.
+
+    There is exactly one row per silver fundamentals row, under the same id. Where a day has several
+    quotes of a ticker the first is used, and the repeat is reported.
+    """
     snapshots = _Snapshots(Inputs(spark, data_dir))
     return snapshots.publish(Warehouse.temporary(spark), "fact_indicadores", snapshots.indicators)
 
@@ -106,7 +124,12 @@ def screen_filter(spark: SparkSession, data_dir: str, screen: Screen = VALUE_SCR
 
 
 def gold_fact_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first day of each distinct state in which a stock passed the value screen."""
+    """The first day of each distinct state in which a stock passed the value screen.
+
+    The screen wants a liquid, profitable, growing stock priced below book value; its thresholds are
+    in `VALUE_SCREEN`. A state is the ticker with the six metrics returned, so a run that merely
+    repeats yesterday's figures adds no opportunity.
+    """
     found = facts.opportunities(_Snapshots(Inputs(spark, data_dir)).indicators())
     return gold.rebuild(Warehouse.temporary(spark), "fact_oportunidades", found)
 
@@ -135,19 +158,32 @@ def _trade_star(inputs: Inputs) -> Warehouse:
 
 
 def gold_fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade signed, keyed, and valued with the indicators of its own date."""
+    """Each trade signed, keyed, and valued with the indicators of its own date.
+
+    There is exactly one row per trade line. A sale has a negative `quantidade`, while `valor_total`
+    keeps the sign as entered. A trade whose ticker has no fundamentals on its date has null
+    metrics; `trades_asof_priced` falls back on older prices.
+    """
     return _trade_star(Inputs(spark, data_dir)).gold("fact_negociacoes").read()
 
 
 def adhoc_star_query(
     spark: SparkSession, data_dir: str, question: str = QUARTERLY_TRADING_BY_ASSET_TYPE
 ) -> DataFrame:
-    """Answer SQL over the stored `fact_negociacoes`, `dim_tempo` and `dim_tipo`."""
+    """Answer SQL over the stored `fact_negociacoes`, `dim_tempo` and `dim_tipo`.
+
+    The default question sums up each quarter's trading by asset type. Over a lasting warehouse,
+    `Warehouse.sql` answers questions on all seven tables without building anything.
+    """
     return _trade_star(Inputs(spark, data_dir)).sql(question)
 
 
 def dim_assets_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An asset dimension whose keys never change, after the latest day is merged into it."""
+    """An asset dimension whose keys never change, after the latest day is merged into it.
+
+    This is for consumers that store the keys. Members are numbered in the order in which they first
+    appeared, and carry the first and last day on which they were seen.
+    """
     landed = Inputs(spark, data_dir).quotes
     quotes, latest = first_writes(landed_lines(landed)), F.lit(last_day(landed))
     table = dimensions.stable_assets_table(Warehouse.temporary(spark))
@@ -157,7 +193,11 @@ def dim_assets_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_assets_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's name, logo, sector and type as versions with the dates they were valid."""
+    """Each ticker's name, logo, sector and type as versions with the dates they were valid.
+
+    It lets a report describe an asset as it was at the time. `valid_to` is exclusive, and null for
+    the current version. Going back to earlier values starts a new version.
+    """
     daily = daily_quotes(Inputs(spark, data_dir).quotes, *ASSET_ATTRIBUTES)
     table = dimensions.asset_versions_table(Warehouse.temporary(spark))
     table.replace(dimensions.versions(daily, "ticker", ASSET_ATTRIBUTES))
@@ -165,7 +205,11 @@ def dim_assets_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_trades_conformed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade's keys into the asset, user and type dimensions themselves."""
+    """Each trade's keys into the asset, user and type dimensions themselves.
+
+    The trade fact's own `acao_id` and `usuario_id` do not point at those dimensions. Here the asset
+    is the one quoted on the trade's date, and a type with null parts still finds its row.
+    """
     inputs = Inputs(spark, data_dir)
     quotes = first_writes(landed_lines(inputs.quotes))
     return facts.conformed_trade_keys(inputs.trades, quotes, valid_users(inputs.users))

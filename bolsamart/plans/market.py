@@ -9,34 +9,58 @@ from bolsamart.sources.inputs import Inputs
 
 
 def price_rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's daily price with its growth, 20-day mean and volatility, and drawdown."""
+    """Each ticker's daily price with its growth, 20-day mean and volatility, and drawdown.
+
+    These are the series behind a price chart. Windows count the ticker's own priced days and are
+    null until they are full. `of_peak` is the close over the highest close so far.
+    """
     return market.rolling_stats(Inputs(spark, data_dir).quotes)
 
 
 def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's closes and volume rolled up by ISO week."""
+    """Each ticker's closes and volume rolled up by ISO week.
+
+    A bar runs from Monday to Sunday, also across New Year. Days without a positive close are left
+    out.
+    """
     return market.weekly_bars(Inputs(spark, data_dir).quotes)
 
 
 def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price index per sector, weighted by market value."""
+    """A daily price index per sector, weighted by market value.
+
+    It is a benchmark for the screen and for portfolios. Each day's growth takes the sectors and
+    weights of the quote day before, and the level compounds it from 100.
+    """
     return market.sector_index(Inputs(spark, data_dir).quotes)
 
 
 def sector_relative_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's P/E against those of its sector on the same day."""
+    """Each stock's P/E against those of its sector on the same day.
+
+    A ratio is cheap or dear only among its peers. The median is exact, and loss-making stocks are
+    left out.
+    """
     inputs = Inputs(spark, data_dir)
     return market.sector_relative_valuation(inputs.fundamentals, inputs.quotes)
 
 
 def top_ticker_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the daily moves of the fifty most traded tickers correlate."""
+    """How the daily moves of the fifty most traded tickers correlate.
+
+    It tells whether popular holdings really diversify. A pair needs twenty days in common, and has
+    a null correlation if either price never moved on them.
+    """
     inputs = Inputs(spark, data_dir)
     return market.top_correlations(inputs.quotes, inputs.trades)
 
 
 def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers grouped into issuers through the company names that they have shared."""
+    """Tickers grouped into issuers through the company names that they have shared.
+
+    Share classes, renamings and takeovers all link tickers, through chains of any length. A group
+    is named after its first ticker. Case and padding of names are ignored.
+    """
     return market.issuer_groups(Inputs(spark, data_dir).quotes)
 
 
@@ -47,6 +71,11 @@ def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's daily close and the users' net holding of it, restated in today's shares."""
+    """Each ticker's daily close and the users' net holding of it, restated in today's shares.
+
+    Unadjusted, a split looks like a crash and leaves old and new shares added together. `factor` is
+    the number of today's shares per share of that day. A close that is a passing glitch is marked
+    `is_outlier` and gets no adjusted value.
+    """
     inputs = Inputs(spark, data_dir)
     return splits.adjusted_history(inputs.quotes, inputs.fundamentals, inputs.trades)

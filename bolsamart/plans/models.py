@@ -10,28 +10,47 @@ from bolsamart.sources.inputs import Inputs
 
 
 def stock_peer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight peer groups of stocks with similar valuation, profitability, growth and debt."""
+    """Eight peer groups of stocks with similar valuation, profitability, growth and debt.
+
+    They give a stock something to be compared with besides its sector. Only stocks whose latest row
+    has all six metrics take part, and the numbering of the groups means nothing.
+    """
     return peers.peer_clusters(Inputs(spark, data_dir).fundamentals)
 
 
 def predict_missing_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sector that each stock's fundamentals suggest, learned from all other stocks."""
+    """The sector that each stock's fundamentals suggest, learned from all other stocks.
+
+    It fills in for stocks whose quotes never name one. A stock's own sector is never used, so the
+    agreement with `known_sector` shows how far to trust the rest.
+    """
     inputs = Inputs(spark, data_dir)
     return sectors.predict_sectors(inputs.fundamentals, inputs.quotes)
 
 
 def fair_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's P/B against the one that its profitability, growth and debt imply that day."""
+    """Each stock's P/B against the one that its profitability, growth and debt imply that day.
+
+    A `relative_price` below 1 marks a stock as cheap for its fundamentals. Each day has a least
+    squares fit of its own, on the logarithm of P/B, and needs five stocks.
+    """
     return regressions.fair_values(Inputs(spark, data_dir).fundamentals)
 
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next-day forecasts of each ticker's volume through the last month, beside the outcome."""
+    """Next-day forecasts of each ticker's volume through the last month, beside the outcome.
+
+    It helps to judge whether an opportunity can be bought without moving its price. Values are
+    logarithms of one plus the volume, and `previous` is the naive forecast to beat.
+    """
     return regressions.volume_forecasts(Inputs(spark, data_dir).quotes)
 
 
 def recommend_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new tickers for each user, learned from the purchases before the last quoted month."""
+    """Ten new tickers for each user, learned from the purchases before the last quoted month.
+
+    That month is held out, so that the suggestions can be scored against what users then bought.
+    """
     inputs = Inputs(spark, data_dir)
     end = last_day(inputs.quotes)
     return recommendations.recommend(inputs.trades, inputs.quotes, end and end.replace(day=1))

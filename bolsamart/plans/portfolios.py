@@ -9,13 +9,21 @@ from bolsamart.sources.inputs import Inputs
 
 
 def trades_asof_priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trade at the latest known close, so that weekends and missed runs get a price too."""
+    """Every trade at the latest known close, so that weekends and missed runs get a price too.
+
+    A later price is never used, and `age_days` tells how stale the one taken is. Every line has a
+    row, with nulls where no earlier price exists.
+    """
     inputs = Inputs(spark, data_dir)
     return portfolios.priced_trades(inputs.trades, inputs.quotes)
 
 
 def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each user holds on the last quote day, its value and its weight."""
+    """What each user holds on the last quote day, its value and its weight.
+
+    Closed positions are left out and negative ones stay. Weights are shares of the user's positive
+    market values, so a negative or unpriced position has none.
+    """
     inputs = Inputs(spark, data_dir)
     return portfolios.positions(inputs.trades, inputs.quotes)
 
@@ -27,35 +35,59 @@ def split_adjusted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of every user's holdings on every quote day."""
+    """The value of every user's holdings on every quote day.
+
+    This is the series behind a portfolio chart. Only positive positions count, each at its ticker's
+    latest close so far. A day without any has no row.
+    """
     inputs = Inputs(spark, data_dir)
     return portfolios.daily_values(inputs.trades, inputs.quotes)
 
 
 def portfolio_sector_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's holdings by sector, with the yearly dividends that current yields imply."""
+    """Each user's holdings by sector, with the yearly dividends that current yields imply.
+
+    It shows concentration and expected income together. A holding without a sector is 'unknown',
+    and one without a usable yield pays nothing.
+    """
     inputs = Inputs(spark, data_dir)
     return portfolios.sector_income(inputs.trades, inputs.quotes, inputs.fundamentals)
 
 
 def average_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's moving average cost, and the proceeds and cost of what was sold."""
+    """Each position's moving average cost, and the proceeds and cost of what was sold.
+
+    Realised profit is `proceeds` less `sold_cost`. Sheets hold no prices, so a trade takes the
+    latest close by its date. Shares sold beyond the holding only count as `excess`.
+    """
     inputs = Inputs(spark, data_dir)
     return lots.average_cost(inputs.trades, inputs.quotes)
 
 
 def fifo_lot_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales matched to the purchases that they close, first in first out."""
+    """Sales matched to the purchases that they close, first in first out.
+
+    It gives the holding period of every share sold, in one row per sale and purchase. The part of a
+    sale that no earlier purchase covers stays unmatched.
+    """
     return lots.fifo_matches(Inputs(spark, data_dir).trades)
 
 
 def money_weighted_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's daily internal rate of return on their trades and final holdings."""
+    """Each user's daily internal rate of return on their trades and final holdings.
+
+    Unlike a price return, it reflects when the user put money in and took it out. The rate is null
+    unless the flows' worth clearly changes sign between -5% and 5% a day.
+    """
     inputs = Inputs(spark, data_dir)
     return portfolios.money_weighted_returns(inputs.trades, inputs.quotes)
 
 
 def capital_gains_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's monthly gains and tax by category, with exemptions and losses carried forward."""
+    """Each user's monthly gains and tax by category, with exemptions and losses carried forward.
+
+    There is a row per user, month and category with a sale: 'ordinary', 'day_trade' or 'fund'.
+    `analytics.taxes` states the rules, and why the figures are an estimate.
+    """
     inputs = Inputs(spark, data_dir)
     return taxes.capital_gains(inputs.trades, inputs.quotes, inputs.users)

@@ -14,7 +14,11 @@ from bolsamart.warehouse.users import key_violations
 
 
 def user_key_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Null or repeated user ids and repeated emails. With `strict`, any of them is an error."""
+    """Null or repeated user ids and repeated emails. With `strict`, any of them is an error.
+
+    These are the values over which `silver_users` quarantines rows, one row per rule and value, as
+    a to-do list for whoever keeps the user list.
+    """
     violations = key_violations(Inputs(spark, data_dir).users)
     if strict:
         refuse_any(violations, "the user list breaks its keys")
@@ -22,7 +26,11 @@ def user_key_violations(spark: SparkSession, data_dir: str, strict: bool = False
 
 
 def cast_reject_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Unreadable percent texts and volumes over 32 bits. With `strict`, any of them is an error."""
+    """Unreadable percent texts and volumes over 32 bits. With `strict`, any of them is an error.
+
+    Silver tolerates both, but a consumer with strict types would abort on them. There is one row
+    per cell, reruns included, with the value as it was landed.
+    """
     inputs = Inputs(spark, data_dir)
     percents = suspect_cells(inputs.fundamentals, "fundamentals")
     cells = percents.union(suspect_cells(inputs.quotes, "quotes"))
@@ -32,7 +40,11 @@ def cast_reject_report(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickers repeated within a day's file, and the fact rows that joining on them would add."""
+    """Tickers repeated within a day's file, and the fact rows that joining on them would add.
+
+    The facts guard against this by taking the first row. Anyone who joins the silver tables
+    directly gets the surplus rows counted here.
+    """
     inputs = Inputs(spark, data_dir)
     fundamentals, quotes = concurrently(
         spark,
@@ -43,49 +55,84 @@ def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reference_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows find no user, date, asset or snapshot in each of the facts' lookups."""
+    """How many rows find no user, date, asset or snapshot in each of the facts' lookups.
+
+    Such rows get null keys or metrics without any error. Rows whose own key has a null are counted
+    apart from those whose complete key is unknown.
+    """
     inputs = Inputs(spark, data_dir)
     return lookups.failed_lookups(inputs.trades, inputs.users, inputs.fundamentals, inputs.quotes)
 
 
 def load_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed file: rows landed, appended and skipped, and silver's highest id around it."""
+    """Per landed file: rows landed, appended and skipped, and silver's highest id around it.
+
+    It reconciles the landing area with the two histories, and tells from which file an id came.
+    """
     inputs = Inputs(spark, data_dir)
     return feeds.high_water_marks(inputs.fundamentals, inputs.quotes)
 
 
 def page_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The missing, unexpected and repeated headers of each fetched page."""
+    """The missing, unexpected and repeated headers of each fetched page.
+
+    A renamed column would otherwise just turn into nulls. Superseded fetches are checked too, and a
+    page with the expected headers, in any order, has no row.
+    """
     return drift.header_drift(Inputs(spark, data_dir).pages)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types found in each day's quote lists."""
+    """The fields and JSON types found in each day's quote lists.
+
+    A field that changes its name or type would otherwise just turn into nulls. Only the direct
+    members of each quote count, and an absent member is not a null one.
+    """
     return drift.field_profile(Inputs(spark, data_dir).payloads)
 
 
 def rerun_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a same-day rerun brought other fundamentals than those that silver kept."""
+    """Where a same-day rerun brought other fundamentals than those that silver kept.
+
+    The first write wins, so these corrections never reach gold. Each row compares the stored line
+    with the newest one, and names the columns that differ.
+    """
     return feeds.rerun_conflicts(Inputs(spark, data_dir).fundamentals)
 
 
 def price_source_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which the two feeds' prices of a ticker differ by over one percent."""
+    """The days on which the two feeds' prices of a ticker differ by over one percent.
+
+    The facts mix both prices, so a wide gap points at a bad close or an unadjusted split. Prices
+    are compared in whole cents, relative to the close.
+    """
     inputs = Inputs(spark, data_dir)
     return feeds.price_mismatches(inputs.fundamentals, inputs.quotes)
 
 
 def snapshot_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of runs in which the quote list missed a ticker, and the trades in them."""
+    """The stretches of runs in which the quote list missed a ticker, and the trades in them.
+
+    Those trades have no fallback price. Only days with a run count, and only between two quotes of
+    the ticker, so neither a weekend nor a delisting is a gap.
+    """
     inputs = Inputs(spark, data_dir)
     return feeds.coverage_gaps(inputs.quotes, inputs.fundamentals, inputs.trades)
 
 
 def repeated_trade_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trade lines that a user has probably entered twice."""
+    """The trade lines that a user has probably entered twice.
+
+    The load keeps every line, so these inflate positions. A line repeats another if user, date,
+    quantity, ticker and side agree, apart from case and padding. The first one is not listed.
+    """
     return ledgers.repeated_entries(Inputs(spark, data_dir).trades)
 
 
 def oversold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledgers in which a user has at some date sold more shares than they had bought."""
+    """The ledgers in which a user has at some date sold more shares than they had bought.
+
+    That usually means a purchase is missing from the sheet. Balances are taken at the end of each
+    date, so the order of a day's lines does not matter.
+    """
     return ledgers.oversold_positions(Inputs(spark, data_dir).trades)

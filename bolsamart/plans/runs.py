@@ -45,7 +45,11 @@ def _size() -> list[Column]:
 def transform_warehouse(
     spark: SparkSession, data_dir: str, run_date: date | None = None, root: str | None = None
 ) -> DataFrame:
-    """Build all silver and gold tables from the landed files, and give each one's size."""
+    """Build all silver and gold tables from the landed files, and give each one's size.
+
+    Files landed after `run_date` are left for later; by default none is. With `root` the warehouse
+    lasts, and a second call loads only what is new.
+    """
     run = _run(Inputs(spark, data_dir), _LANDED, run_date, root)
     run.transform()
     return _stacked(
@@ -55,7 +59,11 @@ def transform_warehouse(
 
 
 def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Build gold, export it to `folder`, and describe the exported files."""
+    """Build gold, export it to `folder`, and describe the exported files.
+
+    The export is plain Parquet, a folder per table, for tools that do not use this library. It
+    replaces the one before. The figures returned are measured on the files.
+    """
     run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=None)
     run.transform()
     exported = gold.export_gold(run.warehouse, folder or f"{run.warehouse.root}/export")
@@ -73,7 +81,11 @@ def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None =
 def daily_run(
     spark: SparkSession, data_dir: str, run_date: date | None = None, root: str | None = None
 ) -> DataFrame:
-    """Extract, load after the landed history, rebuild gold, export, and give each export's size."""
+    """Extract, load after the landed history, rebuild gold, export, and give each export's size.
+
+    This is the main job. A day's fetches count as one more file of that day, so rows already stored
+    win over them. Catching up on several days at once gives the same tables as running on each.
+    """
     run = _run(Inputs(spark, data_dir), _LANDED + _FETCHED, run_date, root)
     exported = run.extract_transform_export(f"{run.warehouse.root}/export")
     return _stacked(
@@ -82,7 +94,11 @@ def daily_run(
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the latest day's load partway, restart, and show each day's ids."""
+    """A recovery drill: stop the latest day's load partway, restart, and show each day's ids.
+
+    The restart knows only what the tables have published. It must leave every day with one unbroken
+    stretch of ids, exactly as if nothing had happened.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     fundamentals, quotes = landed_lines(inputs.fundamentals), landed_lines(inputs.quotes)
     is_history = F.col("day") < F.lit(last_day(days_of(fundamentals, quotes)))
@@ -127,7 +143,11 @@ def _typed_snapshots(warehouse: Warehouse, source: str, extracted: DataFrame) ->
 
 
 def pages_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land, type and screen the fetched pages and quote lists, and export the opportunities."""
+    """Land, type and screen the fetched pages and quote lists, and export the opportunities.
+
+    This shortcut needs no history, which suits a first look at fresh fetches. An opportunity is
+    identified by the day, page and row on which its state first appears.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     typed = partial(_typed_snapshots, warehouse)
     fundamentals, quotes = concurrently(
@@ -146,7 +166,11 @@ def pages_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_to_priced_trades(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Land and type the saved sheets, value their trades at same-day prices, and export them."""
+    """Land and type the saved sheets, value their trades at same-day prices, and export them.
+
+    This gives users feedback on a sheet without waiting for the daily run. Prices and signs follow
+    the same rules as the trade fact.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
     trades = Table(spark, f"{warehouse.root}/silver/sheet_trades", BRONZE["negociacoes"])
     sheets = listed_sheets(inputs.sheets, inputs.users)

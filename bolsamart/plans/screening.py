@@ -9,47 +9,79 @@ from bolsamart.sources.inputs import Inputs
 
 
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many stocks survive each rule, and how many that rule alone keeps out."""
+    """Per day, how many stocks survive each rule, and how many that rule alone keeps out.
+
+    It shows which threshold is the binding one. Steps follow the order of `VALUE_SCREEN`, and a
+    missing value fails its rule.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.funnel(inputs.fundamentals, inputs.quotes)
 
 
 def screen_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the screen lets through under 27 mixes of liquidity, P/B and ROIC thresholds."""
+    """What the screen lets through under 27 mixes of liquidity, P/B and ROIC thresholds.
+
+    It shows how much the result hangs on the exact thresholds. Every mix has a row, also one that
+    nothing passes.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.threshold_sweep(inputs.fundamentals, inputs.quotes)
 
 
 def opportunity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each stock entered and left the screen, and at what prices."""
+    """When each stock entered and left the screen, and at what prices.
+
+    A spell ends with the ticker's first failing row, not with a day on which it has no row. The
+    exit is null while the spell lasts.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.spells(inputs.fundamentals, inputs.quotes)
 
 
 def top_opportunities_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's ten best screened stocks by combined rank of cheapness and return on capital."""
+    """Each day's ten best screened stocks by combined rank of cheapness and return on capital.
+
+    The screen itself only says yes or no; this orders its picks. Equal values share a rank, and
+    equal sums of ranks are placed by ticker.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.shortlist(inputs.fundamentals, inputs.quotes)
 
 
 def screen_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly equal-weight growth of the screen's picks, against that of all stocks."""
+    """The monthly equal-weight growth of the screen's picks, against that of all stocks.
+
+    Picks are made on each month's first run and held until the next month's. A stock needs a
+    positive price at both ends. Prices are not adjusted for splits or dividends.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.backtest(inputs.fundamentals, inputs.quotes)
 
 
 def purchases_on_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each user's purchases that passed the screen on the day of the trade."""
+    """The share of each user's purchases that passed the screen on the day of the trade.
+
+    It shows who follows the screen. The share is of the `covered` purchases: those whose stock has
+    fundamentals on that very date.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.purchases_on_screen(inputs.trades, inputs.fundamentals, inputs.quotes)
 
 
 def capped_screen_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's screened stocks weighted by market value, with no weight over ten percent."""
+    """Each day's screened stocks weighted by market value, with no weight over ten percent.
+
+    It turns the screen into a portfolio that no giant dominates. What a capped stock loses goes to
+    the others in proportion, and ten stocks or fewer weigh the same.
+    """
     inputs = Inputs(spark, data_dir)
     return screening.capped_weights(inputs.fundamentals, inputs.quotes)
 
 
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's market-wide spread of the screened indicators, for setting thresholds."""
+    """Each day's market-wide spread of the screened indicators, for setting thresholds.
+
+    Each percentile is a value that occurs, and its rank is off by at most a thousandth of the
+    count.
+    """
     return sketches.indicator_quantiles(Inputs(spark, data_dir).fundamentals)
