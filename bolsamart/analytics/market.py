@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolsamart.operators.components import component_roots
-from bolsamart.operators.days import day_sequence, days_of
+from bolsamart.operators.days import broadcast_daily, day_sequence, days_of
 from bolsamart.operators.joins import with_group_totals
 from bolsamart.operators.running import OrderedGroups, max_of, min_of, row_count
 from bolsamart.scratch import materialize
@@ -64,7 +64,7 @@ def _day_on_day(prices: DataFrame, quotes: DataFrame, *base_values: str) -> Data
         (F.col("close") / F.lag("close").over(timeline())).alias("growth"),
         *(F.lag(name).over(timeline()).alias(name) for name in base_values),
     )
-    adjacent_days = F.broadcast(day_sequence(days_of(quotes)))
+    adjacent_days = broadcast_daily(day_sequence(days_of(quotes)))
     return lagged.join(adjacent_days, ["day", "previous_day"], "left_semi")
 
 

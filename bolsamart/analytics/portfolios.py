@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolsamart.functions.trades import signed_quantity
-from bolsamart.operators.days import collect_days, day_sequence, last_day, listed_days
+from bolsamart.operators.days import (
+    broadcast_daily,
+    collect_days,
+    day_sequence,
+    last_day,
+    listed_days,
+)
 from bolsamart.operators.internal_rate import internal_rate
 from bolsamart.operators.joins import as_of_join, lookup, with_group_totals
 from bolsamart.scratch import materialize
@@ -85,7 +91,7 @@ def _price_series(quotes: DataFrame, days: DataFrame, day_count: int) -> DataFra
     in_order = F.sort_array(F.collect_list(F.struct("day_no", "closes")))
     return (
         daily_prices(quotes)
-        .join(F.broadcast(days), "day")
+        .join(broadcast_daily(days), "day")
         .withColumn("closes", F.array_repeat("close", _days_until_next(["ticker"], day_count)))
         .groupBy("ticker")
         .agg(F.min("day_no").alias("first_priced"), F.flatten(in_order["closes"]).alias("closes"))
@@ -98,7 +104,7 @@ def _holding_spans(trades: DataFrame, days: DataFrame, day_count: int) -> DataFr
     dates_since_previous = F.sequence(F.coalesce(F.col("previous_day") + 1, "day"), "day")
     takes_effect = days.select(F.explode(dates_since_previous).alias("day"), "day_no")
     return (
-        trades.join(F.broadcast(takes_effect), "day")
+        trades.join(broadcast_daily(takes_effect), "day")
         .groupBy(*POSITION, "day_no")
         .agg(F.sum("change").alias("change"))
         .select(
@@ -139,7 +145,7 @@ def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
             F.count("*").alias("holdings"),
             F.sum(F.col("quantity") * F.col("close")).alias("market_value"),
         )
-        .join(F.broadcast(days), "day_no")
+        .join(broadcast_daily(days), "day_no")
         .select("usuario_id", "day", "holdings", "market_value")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.logic import all_of, any_of, is_true
 from bolsamart.functions.screen import VALUE_SCREEN, Rule, Screen, passes
 from bolsamart.functions.trades import is_sale
-from bolsamart.operators.days import collect_days, day_sequence, listed_days
+from bolsamart.operators.days import broadcast_daily, collect_days, day_sequence, listed_days
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.running import OrderedGroups
@@ -157,7 +157,7 @@ def backtest(
     )
     return _compounded(
         periods.where("next_day IS NOT NULL")
-        .join(F.broadcast(outcomes), ["day", "next_day"], "left")
+        .join(broadcast_daily(outcomes), ["day", "next_day"], "left")
         .fillna({"universe": 0, "picks": 0})
         .withColumnsRenamed({"day": "start_day", "next_day": "end_day"})
     )
@@ -197,7 +197,7 @@ def capped_weights(
     same_day = Window.partitionBy("day")
     factor = (1 - F.col("capped") * F.col("cap")) / F.col("uncapped_value")
     factors = (
-        members.join(F.broadcast(largest.drop("market_cap")), TICKER_DAY, "left")
+        members.join(broadcast_daily(largest.drop("market_cap")), TICKER_DAY, "left")
         .groupBy("day", F.coalesce(F.col("place") - 1, F.lit(places)).alias("capped"))
         .agg(F.sum("market_cap").alias("value"), F.count("*").alias("members"))
         .withColumn("cap", F.greatest(F.lit(cap), 1 / F.sum("members").over(same_day)))
@@ -206,5 +206,5 @@ def capped_weights(
         .agg(F.max(factor).alias("factor"))
     )
     weight = F.least("cap", F.col("factor") * F.col("market_cap"))
-    weighted = members.join(F.broadcast(factors), "day")
+    weighted = members.join(broadcast_daily(factors), "day")
     return weighted.select(*members.columns, weight.alias("weight"))

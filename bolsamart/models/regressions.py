@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.operators.days import last_day
+from bolsamart.operators.days import broadcast_daily, last_day
 from bolsamart.operators.least_squares import fit, prediction
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import TICKER_DAY, daily_fundamentals, daily_quotes, timeline
@@ -24,7 +24,7 @@ def fair_values(fundamentals: DataFrame, min_stocks: int = 5) -> DataFrame:
     )
     models = fit(stocks.withColumn("target", F.log("p_vp")), ["day"], FAIR_VALUE_FEATURES, "target")
     return (
-        stocks.join(F.broadcast(models.where(F.col("observations") >= min_stocks)), "day")
+        stocks.join(broadcast_daily(models.where(F.col("observations") >= min_stocks)), "day")
         .select("day", "ticker", "p_vp", F.exp(prediction(FAIR_VALUE_FEATURES)).alias("fair_p_vp"))
         .withColumn("relative_price", F.col("p_vp") / F.col("fair_p_vp"))
     )

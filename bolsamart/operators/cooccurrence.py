@@ -1,9 +1,9 @@
 """Each item's most frequent partners in baskets, exactly, as a blocked sparse matrix product.
 
 The item-by-item count matrix is cut into tiles by hashing items into blocks, with as many tiles as
-keeps each one small. A basket sends a tile just its two relevant pieces, so a basket of n items
-costs n times the number of blocks rather than n squared. A task counts one tile in memory and
-lets only each item's leaders out. Pairs of items never exist as rows.
+keeps each one small. A basket sends a tile just its two relevant pieces, so a large basket of n
+items shuffles n times the number of blocks rather than n squared. A task counts one tile in memory
+and lets only each item's leaders out, so the matrix itself is never stored.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,28 +26,36 @@ from bolsamart.scratch import materialize
 # Executors get this module's code with the task, and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MEMBERS_PER_TILE = 250_000
-CELLS_PER_STRIP = 2_000_000
-# An item's code is its place by name, followed by one bit for each basket that is set aside.
+# The additions to the matrix that a tile is planned for, and that are held in memory at once.
+COUNTS_PER_TILE = 4_000_000
+COUNTS_PER_STRIP = 2_000_000
+# An item's code is its place by name, followed by a byte with a bit for each basket set aside.
 SET_ASIDE_BITS = 8
 
 
-def tile_leaders(tile: pd.DataFrame, places: int, min_common: int) -> pd.DataFrame:
+def _flattened(tile: pa.Table, name: str) -> pd.DataFrame:
+    """The codes in a column of pieces, each indexed by the row that holds it."""
+    pieces = tile[name].combine_chunks()
+    rows = pieces.value_parent_indices().to_numpy()
+    return pd.DataFrame({name: pieces.flatten().to_numpy()}, index=rows)
+
+
+def tile_leaders(tile: pa.Table, places: int, min_common: int) -> pa.Table:
     """The best partners of each item code in a tile, counted in strips of bounded memory."""
-    items = tile[["item", "baskets"]].assign(cells=tile["other"].map(len)).explode("item")
-    items, others = items.astype("int64"), tile[["other"]].explode("other").astype("int64")
-    strip_of_item = items.groupby("item")["cells"].sum().cumsum() // CELLS_PER_STRIP
+    items, others = _flattened(tile, "code"), _flattened(tile, "other_code")
+    items["common"] = tile["baskets"].to_numpy()[items.index]
+    counts = pd.Series(np.bincount(others.index)[items.index], items["code"])
+    strip_of_item = counts.groupby("code").sum().cumsum() // COUNTS_PER_STRIP
 
     leaders = []
-    for _, strip in items.groupby(items["item"].map(strip_of_item).to_numpy()):
-        cells = strip.join(others).groupby(["item", "other"], as_index=False)["baskets"].sum()
-        both_in = (cells["item"] & cells["other"]).to_numpy().astype(np.uint8)
-        set_aside = np.unpackbits(both_in[:, None], axis=1).sum(axis=1, dtype=np.int64)
-        cells["common"] = cells.pop("baskets") + set_aside
-        cells = cells[(cells["common"] >= min_common) & (cells["item"] != cells["other"])]
-        ranked = cells.sort_values(["common", "other"], ascending=[False, True])
-        leaders.append(ranked.groupby("item").head(places))
-    return pd.concat(leaders)
+    for _, strip in items.groupby(items["code"].map(strip_of_item).to_numpy()):
+        cells = strip.join(others).groupby(["code", "other_code"], as_index=False).sum()
+        both_in = (cells["code"] & cells["other_code"]).to_numpy().astype(np.uint8)
+        cells["common"] += np.unpackbits(both_in[:, None], axis=1).sum(axis=1, dtype=np.int64)
+        cells = cells[(cells["common"] >= min_common) & (cells["code"] != cells["other_code"])]
+        ranked = cells.sort_values(["common", "other_code"], ascending=[False, True])
+        leaders.append(ranked.groupby("code").head(places))
+    return pa.Table.from_pandas(pd.concat(leaders), preserve_index=False)
 
 
 def _coded_items(members: DataFrame, set_aside: list, min_common: int) -> DataFrame:
@@ -61,16 +70,17 @@ def _coded_items(members: DataFrame, set_aside: list, min_common: int) -> DataFr
 
 
 def _tiles(coded_members: DataFrame, blocks: int) -> DataFrame:
-    """Per tile, the pairs of pieces that meet there and the number of `baskets` with that pair."""
+    """Per tile, the two pieces that meet there and the number of `baskets` with those two."""
     block = F.pmod(F.hash("code"), F.lit(blocks)).alias("block")
-    pieces = coded_members.groupBy("basket", block).agg(
-        F.sort_array(F.collect_list("code")).alias("item")
-    )
+    piece = F.sort_array(F.collect_list("code")).alias("code")
+    pieces = coded_members.groupBy("basket", block).agg(piece)
+    tile = (F.col("block") * blocks + F.col("other_block")).alias("tile")
     # Equal pieces are merged before the shuffle, which takes the weight off popular items' tiles.
     return (
-        lookup(pieces, pieces.toDF("basket", "other_block", "other"), ["basket"], "inner")
-        .groupBy((F.col("block") * blocks + F.col("other_block")).alias("tile"), "item", "other")
+        lookup(pieces, pieces.toDF("basket", "other_block", "other_code"), ["basket"], "inner")
+        .groupBy(tile, "code", "other_code")
         .agg(F.count("*").alias("baskets"))
+        .repartitionById(blocks * blocks, "tile")
     )
 
 
@@ -83,24 +93,21 @@ def top_partners(members: DataFrame, places: int, min_common: int = 1) -> DataFr
     A pair in `min_common` baskets is in one besides the `min_common - 1` largest. Those few, which
     would cost the most by far, are therefore only added to the pairs that the others bring up.
     """
-    sizes = materialize(members.groupBy("basket").count())
-    basket_count, member_count = sizes.agg(F.count("*"), F.sum("count")).collect()[0]
-    largest = sizes.orderBy(F.desc("count")).take(min(min_common - 1, SET_ASIDE_BITS))
-    set_aside = [row.basket for row in largest]
-    items = _coded_items(members, set_aside, min_common)
-
+    sizes = materialize(members.groupBy("basket").agg(F.pow(F.count("*"), 2).alias("counts")))
+    basket_count, all_counts = sizes.agg(F.count("*"), F.zeroifnull(F.sum("counts"))).collect()[0]
+    largest = dict(sizes.orderBy(F.desc("counts")).take(min(min_common - 1, SET_ASIDE_BITS)))
+    tile_count = (all_counts - sum(largest.values())) / COUNTS_PER_TILE
     cores = members.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(math.sqrt(max(cores, (member_count or 0) / MEMBERS_PER_TILE)))
-    coded = lookup(members.where(~F.col("basket").isin(set_aside)), items, ["item"], "inner")
+
+    items = _coded_items(members, list(largest), min_common)
+    coded = lookup(members.where(~F.col("basket").isin(list(largest))), items, ["item"], "inner")
     leaders = (
-        _tiles(coded, blocks)
-        .repartitionById(blocks * blocks, "tile")
+        _tiles(coded, blocks=math.ceil(math.sqrt(max(cores, tile_count))))
         .groupBy("tile")
-        .applyInPandas(
+        .applyInArrow(
             lambda tile: tile_leaders(tile, places, min_common),
-            "item bigint, other bigint, common bigint",
+            "code bigint, other_code bigint, common bigint",
         )
-        .toDF("code", "other_code", "common")
     )
     best = top_per_key(leaders, ["code"], [F.desc("common"), "other_code"], places)
     named = lookup(best, items, ["code"])

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def broadcast_daily(rows: DataFrame) -> DataFrame:
+    """Mark for broadcast a frame with a fixed few rows per day, whatever the size of the data."""
+    return F.broadcast(rows)
+
+
 def days_of(*tables: DataFrame) -> DataFrame:
     """Each distinct `day` of some tables."""
     return reduce(DataFrame.union, (rows.select("day") for rows in tables)).distinct()

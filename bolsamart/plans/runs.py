@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolsamart.operators.days import days_of, last_day
+from bolsamart.operators.days import broadcast_daily, days_of, last_day
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
 from bolsamart.schemas import BRONZE, SILVER, STATE_METRICS, TICKER_NAMES
 from bolsamart.session import concurrently
@@ -122,7 +122,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     indicators = facts.indicators(*tables.values(), warehouse.silver("tempo").read())
     dates = warehouse.silver("tempo").read().toDF("tempo_id", "extracted_date")
     stored_fact = gold.rebuild(warehouse, "fact_indicadores", indicators)
-    tables["fact_indicadores"] = stored_fact.join(F.broadcast(dates), "tempo_id")
+    tables["fact_indicadores"] = stored_fact.join(broadcast_daily(dates), "tempo_id")
     return _stacked(
         rows.groupBy(F.lit(name).alias("table_name"), F.col("extracted_date").alias("day")).agg(
             F.count("*").alias("row_count"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolsamart.operators.days import days_of
+from bolsamart.operators.days import broadcast_daily, days_of
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
 from bolsamart.storage.folders import write_folder
@@ -93,8 +93,7 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     reader = spark.read.schema(lines.schema).option("basePath", landing)
     batch = reader.parquet(f"{landing}/day={newest.day}/run_no={newest.run_no}")
     silver.load_snapshots(warehouse, "quotes", batch)
-    appended = (F.col("extracted_date") == newest.day) & (F.col("id") > stored_max_id)
-    return history.read().where(appended)
+    return history.read_partitions([newest.day]).where(F.col("id") > stored_max_id)
 
 
 def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,7 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = inputs.trades.groupBy("data_movimentacao").count().toDF("data", "trades")
     return (
         table.read()
-        .join(F.broadcast(trades), "data", "left")
+        .join(broadcast_daily(trades), "data", "left")
         .select("id", "data", (F.col("id") > stored_max_id).alias("added"), "trades")
         .fillna({"trades": 0})
     )

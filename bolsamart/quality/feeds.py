@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.operators.days import collect_days, day_sequence, days_of
+from bolsamart.operators.days import broadcast_daily, collect_days, day_sequence, days_of
 from bolsamart.schemas import METRICS
 from bolsamart.session import concurrently
 from bolsamart.sources.views import (
@@ -42,7 +42,7 @@ def _file_counts(snapshots: DataFrame, source: str) -> DataFrame:
         .agg(F.sum("count").alias("skipped"))
     )
     return (
-        landed.join(F.broadcast(skipped), _FILE, "left")
+        landed.join(broadcast_daily(skipped), _FILE, "left")
         .fillna({"skipped": 0})
         .withColumns({"source": F.lit(source), "appended": F.col("landed") - F.col("skipped")})
         .select("source", *_FILE, "landed", "appended", "skipped", "null_tickers")
@@ -103,7 +103,7 @@ def coverage_gaps(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame)
     present = quotes.where("ticker IS NOT NULL").select(*TICKER_DAY).distinct()
     runs_between = F.col("day_no") - F.lag("day_no").over(timeline()) - 1
     gaps = (
-        present.join(F.broadcast(runs), "day")
+        present.join(broadcast_daily(runs), "day")
         .select(
             "ticker",
             F.lag("next_day").over(timeline()).alias("gap_start"),

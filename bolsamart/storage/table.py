@@ -12,7 +12,7 @@ object stores. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import count
 from typing import Any
@@ -72,14 +72,14 @@ class Table:
         stored = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return stored.select(*columns(self.schema))
 
-    def folders_for(self, rows: DataFrame) -> list[str]:
-        """The live folders of the partitions that `rows` fall into."""
-        live = self.receipt().folders
-        if not live:
-            return []
+    def read_partitions(self, values: Iterable[Any]) -> DataFrame:
+        """The published rows of some partitions. The other folders are not even listed."""
+        return self.read_folders(self._partition_folders(values))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` fall into, as text."""
         values = rows.select(self.partition).distinct().select(F.col(self.partition).cast("string"))
-        wanted = {f"{self.partition}={row[0]}" for row in values.collect()}
-        return [folder for folder in live if folder.split("/")[-1] in wanted]
+        return [row[0] for row in values.collect()]
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, with keys above the stored ones, and leave the stored files untouched."""
@@ -93,7 +93,8 @@ class Table:
         self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
         """Swap the partitions that `touching` falls into for `change(their stored rows)`."""
-        folders = self.folders_for(touching)
+        touched = self.partitions_of(touching) if self.receipt().folders else []
+        folders = self._partition_folders(touched)
         self.swap(folders, change(self.read_folders(folders)), **notes)
 
     def stage(self, rows: DataFrame) -> str:
@@ -131,6 +132,10 @@ class Table:
             query = f"SELECT {', '.join(nulls)} LIMIT 0"
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
+    def _partition_folders(self, values: Iterable[Any]) -> list[str]:
+        wanted = {f"{self.partition}={value}" for value in values}
+        return [folder for folder in self.receipt().folders if folder.split("/")[-1] in wanted]
+
     def _folders_of(self, load: str) -> list[str]:
         if not self.partition:
             return [load]

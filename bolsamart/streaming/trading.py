@@ -134,7 +134,7 @@ class TradePricing(StreamingJob):
         )
         is_new_trade = F.col("batch_id") == batch_id
         affected = self._trades.loads.read().where(is_new_trade | F.col("day").isin(quote_days))
-        closes = self._quotes.read_folders(self._quotes.folders_for(affected))
+        closes = self._quotes.read_partitions(self._quotes.partitions_of(affected))
         closes = closes.toDF(*TICKER_DAY, "quote_line_id", "close", "quote_batch_id")
         either_is_new = is_new_trade | (F.col("quote_batch_id") == batch_id)
         valued = lookup(affected, closes, TICKER_DAY, "inner", where=either_is_new).withColumns(

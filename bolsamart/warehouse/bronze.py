@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.operators.conform import conform
-from bolsamart.operators.days import collect_days
+from bolsamart.operators.days import broadcast_daily, collect_days
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.running import OrderedGroups, row_count
 from bolsamart.schemas import BRONZE
@@ -43,11 +43,12 @@ def _land_fetches(warehouse: Warehouse, source: str, parsed: DataFrame) -> DataF
         .groupBy("day")
         .agg(F.max("fetch_id").alias("run_no"), F.bool_or("has_records").alias("has_records"))
     )
-    rows = fetches.newest_usable(parsed).where("row_no IS NOT NULL").join(F.broadcast(days), "day")
+    records = fetches.newest_usable(parsed).where("row_no IS NOT NULL")
+    rows = records.join(broadcast_daily(days), "day").withColumnRenamed("day", "extracted_date")
     empty_days, *_ = concurrently(
         warehouse.spark,
         lambda: collect_days(days.where("NOT has_records")),
-        lambda: folders.replace_days(rows.withColumnRenamed("day", "extracted_date")),
+        lambda: folders.replace_days(rows),
         lambda: warehouse.report(f"unusable_{source}_fetches", fetches.unusable(parsed)),
     )
     for day in empty_days:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.conform import conform
+from bolsamart.operators.days import broadcast_daily
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import GOLD, INDICATORS, STATE_METRICS
@@ -40,7 +41,7 @@ def with_quote_fallback(
 
 def _with_date_key(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     dates = calendar.select("data", "id").toDF("day", "tempo_id")
-    return rows.join(F.broadcast(dates), "day", "left")
+    return rows.join(broadcast_daily(dates), "day", "left")
 
 
 def indicators(fundamentals: DataFrame, quotes: DataFrame, calendar: DataFrame) -> DataFrame:

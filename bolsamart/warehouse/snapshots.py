@@ -148,7 +148,7 @@ class PendingLoad:
         """The silver rows that this load adds, with ids that continue from the stored maximum."""
         days = {file.day for file in self.files}
         rivals = {file for file in loaded_files(self.history) if file.day in days}
-        stored = self.history.read() if rivals else None
+        stored = self.history.read_partitions(days) if rivals else None
         kept = first_writes(self.lines, self.files | rivals, stored)
         return silver_rows(kept, self.source, after=self.history.receipt().max_id)
 

@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     """A local session in which a failed task gets a second attempt."""
     session = build_session(
         {
-            "spark.master": "local[4,2]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

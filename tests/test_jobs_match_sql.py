@@ -1,10 +1,13 @@
-"""Every job whose result SQL can state returns just that."""
+"""Every job whose result SQL can state returns just that, by a plan that would scale."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from bolsamart.operators.slices import SLICE_ROWS_SETTING
 from bolsamart.plans.catalog import JOBS
 from bolsamart.plans.equivalents import has_equivalent
-from tests.support import assert_same_rows, by_sql, settings
+from tests.support import assert_same_rows, by_sql, plan_of, settings
 
 STATED_IN_SQL = [name for name in JOBS if has_equivalent(name)]
 # The jobs that between them read every column of every input table.
@@ -18,18 +21,37 @@ READERS = [
     "gold_fact_opportunities",
     "gold_fact_trades",
 ]
+CASES = [*((name, "odd") for name in STATED_IN_SQL), *((name, "sample") for name in READERS)]
+
+# No result may depend on the time zone, or on how finely the rows are sliced.
+AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Kiritimati", SLICE_ROWS_SETTING: "40"}
 
 
-@pytest.mark.usefixtures("tiny_slices")
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_tables_in_a_far_time_zone(spark, odd_dir, name):
-    expected = by_sql(odd_dir, name)
+def check(spark, name, data_dir):
+    rows, expected = JOBS[name](spark, data_dir), by_sql(data_dir, name)
     assert expected.num_rows > 0
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        assert_same_rows(JOBS[name](spark, odd_dir), expected)
+    assert_same_rows(rows, expected)
+    return rows
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, odd_dir, data_root):
+    """The selected cases, run a few at a time because each one leaves most cores idle."""
+    folders = {"odd": odd_dir, "sample": str(data_root / "sf0.001")}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with settings(spark, AWKWARD_SETTINGS), ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(check, spark, name, folders[tables])
+            for name, tables in selected
+        }
 
 
-@pytest.mark.parametrize("name", READERS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.001")
-    assert_same_rows(JOBS[name](spark, data_dir), by_sql(data_dir, name))
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_equals_its_sql(outcomes, name, tables):
+    plan = plan_of(outcomes[name, tables].result())
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan

@@ -3,8 +3,10 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from bolsamart.models import peers, recommendations, regressions, sectors
 from bolsamart.plans import activity, models, portfolios, screening
 from bolsamart.plans.catalog import JOBS
 from bolsamart.plans.equivalents import has_equivalent
+from bolsamart.schemas import METRICS
 from bolsamart.sources.inputs import Inputs
 from tests.support import by_sql, fundamental, inputs_of, jan, quote, trade, tuples, write_inputs
 
@@ -172,6 +175,21 @@ def test_peer_clusters_are_tight_and_all_used(spark, data_root):
     assert ((points - means[clusters]) ** 2).mean() <= 0.45 * points.var(axis=0).mean()
 
 
+def test_clearly_separate_kinds_of_stock_become_the_clusters(spark, tmp_path):
+    stocks = [
+        fundamental(f"{kind}-{copy}", jan(2), p_vp=p_vp, ev_ebit=ev_ebit, divbrut__patrim=debt)
+        for kind, (p_vp, ev_ebit, debt) in enumerate(product([-1e9, 0.5], repeat=3))
+        for copy in range(7)
+    ]
+    outdated = fundamental("0-0", jan(1), p_vp=9.0, ev_ebit=9.0, divbrut__patrim=9.0)
+    nameless = fundamental(None, jan(2), divbrut__patrim=1.0)
+    data_dir = write_inputs(tmp_path, bronze_fundamentals=[*stocks, outdated, nameless])
+    found = models.stock_peer_clusters(spark, data_dir).collect()
+    assert len(found) == len(stocks)
+    assert {row.cluster_no for row in found} == set(range(8))
+    assert len({(row.ticker[0], row.cluster_no) for row in found}) == 8
+
+
 def test_equal_stocks_share_a_cluster_when_there_are_fewer_than_clusters(spark, tmp_path):
     debts = {"A": 1.0, "B": 1.0, "C": 2.0}
     stocks = [fundamental(name, jan(2), divbrut__patrim=debt) for name, debt in debts.items()]
@@ -190,6 +208,26 @@ def test_sectors_are_mostly_right_for_stocks_left_out(spark, data_root):
     assert np.mean([row.predicted_sector == row.known_sector for row in known]) >= 0.6
 
 
+def test_sector_predictions_equal_refitting_without_each_stock(spark):
+    width, labels = len(METRICS), np.array([*"xyz" * 15, "alone"])
+    features = np.random.default_rng(2).normal(size=(len(labels), width)) + (labels == "x")[:, None]
+    labelled = spark.createDataFrame(
+        zip(labels.tolist(), features.tolist()), "known_sector string, features array<double>"
+    )
+    ridge = (sectors.RIDGE + sectors.RIDGE_PER_STOCK * len(labels)) * np.eye(width)
+
+    def refitted(left_out):
+        others = pd.DataFrame(np.delete(features, left_out, 0))
+        groups = others.groupby(np.delete(labels, left_out))
+        residuals = (others - groups.transform("mean")).to_numpy()
+        gaps = groups.mean() - features[left_out]
+        distances = (gaps @ np.linalg.inv(residuals.T @ residuals + ridge) * gaps).sum(axis=1)
+        return (np.log(groups.size()) - len(others) * distances / 2).idxmax()
+
+    predicted = sectors.fit_sectors(labelled).predict(features, pd.Series(labels))
+    assert list(predicted) == [refitted(at) for at in range(len(labels))]
+
+
 @pytest.mark.parametrize(
     ("known", "predicted"),
     [({"A": "x"}, {"A": None, "B": "x"}), ({"A": "x", "B": "y"}, {"A": "y", "B": "x"})],

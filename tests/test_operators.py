@@ -105,8 +105,8 @@ def members_of(spark, sets, schema):
 
 @pytest.mark.parametrize("min_common", [1, 3])
 def test_top_partners_equal_counting_all_pairs(spark, monkeypatch, min_common):
-    monkeypatch.setattr(cooccurrence, "MEMBERS_PER_TILE", 50)
-    monkeypatch.setattr(cooccurrence, "CELLS_PER_STRIP", 60)
+    monkeypatch.setattr(cooccurrence, "COUNTS_PER_TILE", 400)
+    monkeypatch.setattr(cooccurrence, "COUNTS_PER_STRIP", 60)
     chance, items = random.Random(2), [f"T{at}" for at in range(40)]
     baskets = {key: {"HOT", *chance.sample(items, chance.randint(0, 6))} for key in range(60)}
     baskets |= {100: set(items), 101: set(items[:30]), 102: set(items[10:])}

@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from bolsamart.schemas import TRADE_FIELDS, columns
 from bolsamart.sources import fetches
 from bolsamart.sources.html_table import read_first_table
+from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.loose_files import dated_files, sheet_files
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
@@ -138,6 +139,17 @@ def test_a_sheet_may_have_a_byte_order_mark_and_a_very_long_cell(spark):
     assert tuples(lines, "row_no", "ticker") == [(1, "AAAA3"), (2, "BBBB3")]
 
 
+def test_an_input_partitioned_by_day_is_read_only_where_needed(spark, tmp_path):
+    for day in (jan(2), jan(3)):
+        folder = tmp_path / "bronze_quotes.parquet" / f"_extracted_date={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(pa.table({"stock": ["AAAA3"]}), folder / "quotes.parquet")
+    # Corrupted on purpose: reading the later day would fail.
+    (folder / "quotes.parquet").write_text("not Parquet")
+    quotes = Inputs(spark, str(tmp_path)).quotes
+    assert tuples(quotes.where(quotes.day <= jan(2)), "ticker", "day") == [("AAAA3", jan(2))]
+
+
 def test_sheet_files_take_their_user_from_their_name(spark, tmp_path):
     for name in ("12.csv", "99999999999.csv", "usuarios.csv", "7.txt"):
         (tmp_path / name).write_text("ticker\nAAAA3\n")

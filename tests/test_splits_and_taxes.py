@@ -2,11 +2,16 @@
 
 import random
 from datetime import date
+from itertools import product
+
+import pytest
 
 from bolsamart.analytics import taxes
 from bolsamart.plans import market, portfolios
 from tests.support import fundamental, jan, quote, trade, tuples, user, write_inputs
 
+PRICED_TRADES = "usuario_id int, ticker string, day date, bought bigint, sold bigint, price double"
+
 
 def series(stock, closes, market_caps=None, **fields):
     """Quotes from the first of January on, of a company whose value stays the same by default."""
@@ -74,10 +79,8 @@ def test_adjusting_leaves_no_split_sized_jump_in_the_sample_prices(spark, data_r
 
 def test_day_trades_are_settled_apart_from_the_position(spark):
     made = [(2, 100, 0, 10.0), (3, 50, 0, 20.0), (3, 0, 80, 22.0), (4, 0, 100, 9.0)]
-    priced = spark.createDataFrame(
-        [(1, "A", jan(day), *rest) for day, *rest in made],
-        "usuario_id bigint, ticker string, day date, bought bigint, sold bigint, price double",
-    )
+    dated = [(1, "A", jan(day), *rest) for day, *rest in made]
+    priced = spark.createDataFrame(dated, PRICED_TRADES)
     assert tuples(taxes.disposals(priced), "day", "is_day_trade", "sales", "uncovered", "gain") == [
         (jan(3), False, 30 * 22, 0, 30 * 12),
         (jan(3), True, 50 * 22, 0, 50 * 2),
@@ -85,6 +88,27 @@ def test_day_trades_are_settled_apart_from_the_position(spark):
     ]
 
 
+def test_disposals_equal_walking_each_ledger(spark):
+    chance, made, expected = random.Random(6), [], []
+    for position in product([1, 2], "AB"):
+        held = total_cost = 0
+        for day in map(jan, range(1, 32)):
+            bought, sold = chance.choices([0, 0, 10, 30, 2**31], k=2)
+            paid, received = chance.uniform(5, 9), chance.uniform(5, 9)
+            made += [(*position, day, bought, 0, paid), (*position, day, 0, sold, received)]
+            if bought > sold:
+                held, total_cost = held + bought - sold, total_cost + (bought - sold) * paid
+            if sold > bought:
+                covered = min(sold - bought, held)
+                gain = covered and covered * (received - total_cost / held)
+                expected.append((*position, day, False, pytest.approx(gain)))
+                held, total_cost = held - covered, held and total_cost * (held - covered) / held
+            if turned := min(bought, sold):
+                expected.append((*position, day, True, pytest.approx(turned * (received - paid))))
+    found = taxes.disposals(spark.createDataFrame(chance.sample(made, len(made)), PRICED_TRADES))
+    assert tuples(found, "usuario_id", "ticker", "day", "is_day_trade", "gain") == expected
+
+
 def taxed(spark, disposals):
     rows = [(1, date(2025, month, 9), *rest, 0.0) for month, *rest in disposals]
     sale = "type string, is_day_trade boolean, sales double, gain double, uncovered double"
