@@ -19,15 +19,9 @@ from bolsamart.streaming import feeds, trading
 from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.runs import Run
 
-STREAMS = {
-    "pages": feeds.PageLanding,
-    "quotes": feeds.QuoteIngest,
-    "board": feeds.QuoteBoard,
-    "alerts": feeds.OpportunityAlerts,
-    "positions": trading.Positions,
-    "flows": trading.WeeklyFlows,
-    "pricing": trading.TradePricing,
-}
+_FEED_STREAMS = (feeds.PageLanding, feeds.QuoteIngest, feeds.QuoteBoard, feeds.OpportunityAlerts)
+_TRADE_STREAMS = (trading.Positions, trading.WeeklyFlows, trading.TradePricing)
+STREAMS = {job.name: job for job in (*_FEED_STREAMS, *_TRADE_STREAMS)}
 IMPORTS = {
     "fundamentals": partial(dated_files, source="fundamentals"),
     "quotes": partial(dated_files, source="quotes"),
@@ -79,13 +73,18 @@ def _jobs(_: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     """Run one ready-made job or report."""
-    _deliver(JOBS[options.name](build_session(), options.inputs), options.output)
+    job = JOBS[options.name]
+    if options.warehouse:
+        if "root" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.name} keeps nothing in a warehouse; use --output")
+        job = partial(job, root=options.warehouse)
+    _deliver(job(build_session(), options.inputs), options.output)
 
 
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()
-    job = STREAMS[options.name](spark, f"{options.warehouse}/streams/{options.name}")
+    job = STREAMS[options.name](Warehouse(spark, options.warehouse))
     job.start(Inputs(spark, options.inputs), options.interval).awaitTermination()
 
 
@@ -117,7 +116,9 @@ def _parser() -> ArgumentParser:
     command(_transform, inputs, warehouse, dated)
     command(_sql, warehouse, output).add_argument("question")
     command(_jobs)
-    command(_job, inputs, output).add_argument("name", choices=JOBS, metavar="name")
+    job = command(_job, inputs, output)
+    job.add_argument("name", choices=JOBS, metavar="name")
+    job.add_argument("--warehouse", help="keep the job's tables here, and not in scratch space")
     stream = command(_stream, inputs, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")

@@ -1,5 +1,5 @@
 """Ready-made jobs and reports, each a function of a session and a folder of input tables.
 
-Those that store tables do so in a new scratch warehouse and return what it then holds, so they
-can be tried without touching a lasting one. `warehouse.runs.Run` is the entry point for that.
+Those that store tables return what is then stored. Given a `root`, they maintain the lasting
+warehouse there. Otherwise they fill a new one in scratch space, so they are safe to try.
 """

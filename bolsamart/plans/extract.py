@@ -14,7 +14,9 @@ from bolsamart.warehouse.layout import Warehouse
 DEFAULT_RUN_DATE = date(2025, 3, 31)
 
 
-def extract_fundamentals_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_fundamentals_pages(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Land the rows of each day's and page's latest usable HTML fetch, in a folder per day.
 
     Columns are matched by normalised header, so a reordered or extended page still loads. Numbers
@@ -22,21 +24,23 @@ def extract_fundamentals_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     null. Fetches that failed or show no table go to a report.
     """
     pages = Inputs(spark, data_dir).pages
-    return bronze.land_pages(Warehouse.temporary(spark), pages).drop("run_no")
+    return bronze.land_pages(Warehouse.at(spark, root), pages).drop("run_no")
 
 
-def extract_quote_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_quote_payloads(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Land the quotes of each day's and page's latest usable JSON fetch, in a folder per day.
 
     There is a row for each element of the `stocks` array. A field of the wrong JSON type is null
     and costs no other field. Fetches that failed, were cut off or lack the array go to a report.
     """
     payloads = Inputs(spark, data_dir).payloads
-    return bronze.land_payloads(Warehouse.temporary(spark), payloads).drop("run_no")
+    return bronze.land_payloads(Warehouse.at(spark, root), payloads).drop("run_no")
 
 
 def extract_workbook_trades(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
 ) -> DataFrame:
     """Land the user list, and each listed user's sheet in a folder of their own.
 
@@ -44,19 +48,19 @@ def extract_workbook_trades(
     that cannot be read is null, and is reported so that its author can fix it. A very large batch
     of sheets shares files instead; see `bronze.land_sheets`.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
     users = bronze.land_users(warehouse, inputs.users, run_date)
     return bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, users), run_date)
 
 
 def upsert_user_trade_files(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
 ) -> DataFrame:
     """Store all landed ledgers, then let the newly saved sheets replace those of their users.
 
     A sheet is a whole ledger, so one with only a header leaves its user without trades. Users who
     saved nothing keep what they had, listed or not. Returns every trade of the store afterwards.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
     bronze.seed_trade_store(warehouse, inputs.trades)
     return bronze.upsert_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)

@@ -1,27 +1,24 @@
 """The dimensions and facts, each built on its own.
 
-These compute just the silver columns that they need and store only their gold table.
-`plans.runs` builds the same tables from stored silver.
+The seven tables of the star point at each other's keys, so one alone is only ever built in scratch
+space. A lasting warehouse gets them all together, from `plans.runs`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
-from bolsamart.operators.days import days_of, last_day, listed_days
-from bolsamart.session import concurrently
+from bolsamart.operators.days import days_of, last_day
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.views import daily_quotes
 from bolsamart.warehouse import dimensions, facts, gold
 from bolsamart.warehouse.calendar import build_calendar, extend_date_dimension
 from bolsamart.warehouse.dimensions import ASSET, ASSET_ATTRIBUTES, TRADE_TYPE, USER, dimension
 from bolsamart.warehouse.layout import Warehouse
-from bolsamart.warehouse.silver import numbered_trades
-from bolsamart.warehouse.snapshots import files_of, first_writes, landed_lines, silver_rows
+from bolsamart.warehouse.shortcuts import KeptSnapshots, build_indicator_fact, build_trade_star
+from bolsamart.warehouse.snapshots import first_writes, landed_lines
 from bolsamart.warehouse.users import valid_users
 
 QUARTERLY_TRADING_BY_ASSET_TYPE = """
@@ -36,39 +33,6 @@ QUARTERLY_TRADING_BY_ASSET_TYPE = """
     GROUP BY ano, trimestre, tipo_ativo"""
 
 
-class _Snapshots:
-    """The rows that silver would keep of both snapshot tables, and the calendar of their days."""
-
-    def __init__(self, inputs: Inputs) -> None:
-        def kept(snapshots: DataFrame) -> tuple[DataFrame, set]:
-            files = files_of(landed_lines(snapshots))
-            return first_writes(landed_lines(snapshots), files), {file.day for file in files}
-
-        self.spark = inputs.spark
-        (self.fundamentals, fundamentals_days), (self.quotes, quote_days) = concurrently(
-            self.spark, lambda: kept(inputs.fundamentals), lambda: kept(inputs.quotes)
-        )
-        self.calendar = build_calendar(listed_days(self.spark, fundamentals_days | quote_days))
-
-    def indicators(self) -> DataFrame:
-        """The rows of the indicator fact."""
-        fundamentals, quotes = concurrently(
-            self.spark,
-            lambda: silver_rows(self.fundamentals, "fundamentals"),
-            lambda: silver_rows(self.quotes, "quotes"),
-        )
-        return facts.indicators(fundamentals, quotes, self.calendar)
-
-    def publish(self, warehouse: Warehouse, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Store a fact, and report the repeated snapshots that a plain join would multiply."""
-        stored, _ = concurrently(
-            self.spark,
-            lambda: gold.rebuild(warehouse, name, build()),
-            lambda: gold.report_repeats(warehouse, self.fundamentals, self.quotes),
-        )
-        return stored
-
-
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar with each date's year, month, ISO week, quarter and semester.
 
@@ -114,13 +78,14 @@ def gold_fact_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     There is exactly one row per silver fundamentals row, under the same id. Where a day has several
     quotes of a ticker the first is used, and the repeat is reported.
     """
-    snapshots = _Snapshots(Inputs(spark, data_dir))
-    return snapshots.publish(Warehouse.temporary(spark), "fact_indicadores", snapshots.indicators)
+    warehouse = Warehouse.temporary(spark)
+    build_indicator_fact(Inputs(spark, data_dir), warehouse)
+    return warehouse.gold("fact_indicadores").read()
 
 
 def screen_filter(spark: SparkSession, data_dir: str, screen: Screen = VALUE_SCREEN) -> DataFrame:
     """Every row of the indicator fact that passes a screen, unchanged states included."""
-    return facts.screened(_Snapshots(Inputs(spark, data_dir)).indicators(), screen)
+    return facts.screened(KeptSnapshots.of(Inputs(spark, data_dir)).indicators(), screen)
 
 
 def gold_fact_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,33 +95,10 @@ def gold_fact_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     in `VALUE_SCREEN`. A state is the ticker with the six metrics returned, so a run that merely
     repeats yesterday's figures adds no opportunity.
     """
-    found = facts.opportunities(_Snapshots(Inputs(spark, data_dir)).indicators())
+    found = facts.opportunities(KeptSnapshots.of(Inputs(spark, data_dir)).indicators())
     return gold.rebuild(Warehouse.temporary(spark), "fact_oportunidades", found)
 
 
-def _trade_star(inputs: Inputs) -> Warehouse:
-    """A warehouse with the trade fact and its date and type dimensions."""
-    spark, warehouse = inputs.spark, Warehouse.temporary(inputs.spark)
-
-    def market() -> tuple[_Snapshots, DataFrame]:
-        snapshots = _Snapshots(inputs)
-        return snapshots, snapshots.indicators()
-
-    (snapshots, indicators), trades, types = concurrently(
-        spark,
-        market,
-        lambda: numbered_trades(inputs.trades),
-        lambda: gold.rebuild(warehouse, "dim_tipo", dimension(inputs.trades, TRADE_TYPE)),
-    )
-    rows = facts.trade_facts(trades, indicators, snapshots.calendar, types)
-    concurrently(
-        spark,
-        lambda: snapshots.publish(warehouse, "fact_negociacoes", lambda: rows),
-        lambda: extend_date_dimension(warehouse.gold("dim_tempo"), snapshots.calendar),
-    )
-    return warehouse
-
-
 def gold_fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade signed, keyed, and valued with the indicators of its own date.
 
@@ -164,7 +106,9 @@ def gold_fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the sign as entered. A trade whose ticker has no fundamentals on its date has null
     metrics; `trades_asof_priced` falls back on older prices.
     """
-    return _trade_star(Inputs(spark, data_dir)).gold("fact_negociacoes").read()
+    warehouse = Warehouse.temporary(spark)
+    build_trade_star(Inputs(spark, data_dir), warehouse)
+    return warehouse.gold("fact_negociacoes").read()
 
 
 def adhoc_star_query(
@@ -175,10 +119,14 @@ def adhoc_star_query(
     The default question sums up each quarter's trading by asset type. Over a lasting warehouse,
     `Warehouse.sql` answers questions on all seven tables without building anything.
     """
-    return _trade_star(Inputs(spark, data_dir)).sql(question)
+    warehouse = Warehouse.temporary(spark)
+    build_trade_star(Inputs(spark, data_dir), warehouse)
+    return warehouse.sql(question)
 
 
-def dim_assets_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_assets_stable_keys(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """An asset dimension whose keys never change, after the latest day is merged into it.
 
     This is for consumers that store the keys. Members are numbered in the order in which they first
@@ -186,20 +134,20 @@ def dim_assets_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Inputs(spark, data_dir).quotes
     quotes, latest = first_writes(landed_lines(landed)), F.lit(last_day(landed))
-    table = dimensions.stable_assets_table(Warehouse.temporary(spark))
+    table = dimensions.stable_assets_table(Warehouse.at(spark, root))
     dimensions.merge_members(table, quotes.where(F.col("day") < latest), ASSET)
     dimensions.merge_members(table, quotes.where(F.col("day") == latest), ASSET)
     return table.read()
 
 
-def dim_assets_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_assets_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each ticker's name, logo, sector and type as versions with the dates they were valid.
 
     It lets a report describe an asset as it was at the time. `valid_to` is exclusive, and null for
     the current version. Going back to earlier values starts a new version.
     """
     daily = daily_quotes(Inputs(spark, data_dir).quotes, *ASSET_ATTRIBUTES)
-    table = dimensions.asset_versions_table(Warehouse.temporary(spark))
+    table = dimensions.asset_versions_table(Warehouse.at(spark, root))
     table.replace(dimensions.versions(daily, "ticker", ASSET_ATTRIBUTES))
     return table.read()
 

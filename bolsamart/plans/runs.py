@@ -3,25 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
-from functools import partial, reduce
+from dataclasses import replace
+from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolsamart.operators.days import broadcast_daily, days_of, last_day
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
-from bolsamart.schemas import BRONZE, SILVER, STATE_METRICS, TICKER_NAMES
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
-from bolsamart.sources.sheets import listed_sheets
-from bolsamart.storage.folders import DailyFolders
-from bolsamart.storage.table import Table
-from bolsamart.warehouse import bronze, facts, gold, silver
-from bolsamart.warehouse.dimensions import TRADE_TYPE
+from bolsamart.warehouse import facts, gold, shortcuts, silver
 from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.runs import Run
-from bolsamart.warehouse.snapshots import PendingLoad, landed_lines, silver_values
+from bolsamart.warehouse.snapshots import PendingLoad, landed_lines
 
 _LANDED = ("bronze_fundamentals", "bronze_quotes")
 _FETCHED = ("fundamentals_pages", "quote_payloads")
@@ -29,9 +25,8 @@ _FETCHED = ("fundamentals_pages", "quote_payloads")
 
 def _run(inputs: Inputs, dated: Iterable[str], run_date: date | None, root: str | None) -> Run:
     """A run into `root` or else scratch space, as of `run_date` or else the latest `dated` row."""
-    warehouse = Warehouse(inputs.spark, root) if root else Warehouse.temporary(inputs.spark)
-    days = days_of(*map(inputs.read, dated))
-    return Run(inputs, warehouse, run_date or last_day(days) or DEFAULT_RUN_DATE)
+    run_date = run_date or last_day(days_of(*map(inputs.read, dated))) or DEFAULT_RUN_DATE
+    return Run(inputs, Warehouse.at(inputs.spark, root), run_date)
 
 
 def _stacked(summaries: Iterable[DataFrame]) -> DataFrame:
@@ -58,13 +53,15 @@ def transform_warehouse(
     )
 
 
-def export_gold_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def export_gold_tables(
+    spark: SparkSession, data_dir: str, folder: str | None = None, root: str | None = None
+) -> DataFrame:
     """Build gold, export it to `folder`, and describe the exported files.
 
     The export is plain Parquet, a folder per table, for tools that do not use this library. It
     replaces the one before. The figures returned are measured on the files.
     """
-    run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=None)
+    run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=root)
     run.transform()
     exported = gold.export_gold(run.warehouse, folder or f"{run.warehouse.root}/export")
     return _stacked(
@@ -93,88 +90,68 @@ def daily_run(
     )
 
 
+def _stop_partway(run: Run) -> None:
+    """Leave what a crash does once the quotes are published and the fundamentals only written."""
+    history = run.warehouse.silver("fundamentals")
+    unfinished = PendingLoad.of(history, "fundamentals", landed_lines(run.inputs.fundamentals))
+    concurrently(
+        history.spark,
+        lambda: silver.load_snapshots(run.warehouse, "quotes", landed_lines(run.inputs.quotes)),
+        lambda: history.stage(unfinished.new_rows()),
+    )
+
+
+def _ids_per_day(name: str, rows: DataFrame) -> DataFrame:
+    return rows.groupBy(F.lit(name).alias("table_name"), F.col("extracted_date").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("ticker")).alias("null_tickers"),
+        F.min("id").alias("first_id"),
+        F.max("id").alias("last_id"),
+    )
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the latest day's load partway, restart, and show each day's ids.
 
     The restart knows only what the tables have published. It must leave every day with one unbroken
     stretch of ids, exactly as if nothing had happened.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    fundamentals, quotes = landed_lines(inputs.fundamentals), landed_lines(inputs.quotes)
-    is_history = F.col("day") < F.lit(last_day(days_of(fundamentals, quotes)))
-    load_fundamentals = partial(silver.load_snapshots, warehouse, "fundamentals")
-    load_quotes = partial(silver.load_snapshots, warehouse, "quotes")
+    run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=None)
+    replace(run, run_date=run.run_date - timedelta(days=1)).load_histories()
+    _stop_partway(run)
+    run.load_histories()
 
-    concurrently(
-        spark,
-        partial(load_fundamentals, fundamentals.where(is_history)),
-        partial(load_quotes, quotes.where(is_history)),
-    )
-    # The stop comes with the day's quotes published, and its fundamentals written but not yet so.
-    unfinished = PendingLoad.of(warehouse.silver("fundamentals"), "fundamentals", fundamentals)
-    concurrently(
-        spark, partial(load_quotes, quotes), lambda: unfinished.history.stage(unfinished.new_rows())
-    )
-    concurrently(spark, partial(load_fundamentals, fundamentals), partial(load_quotes, quotes))
-
-    silver.load_calendar(warehouse)
-    tables = {name: warehouse.silver(name).read() for name in ("fundamentals", "quotes")}
-    indicators = facts.indicators(*tables.values(), warehouse.silver("tempo").read())
-    dates = warehouse.silver("tempo").read().toDF("tempo_id", "extracted_date")
-    stored_fact = gold.rebuild(warehouse, "fact_indicadores", indicators)
-    tables["fact_indicadores"] = stored_fact.join(broadcast_daily(dates), "tempo_id")
-    return _stacked(
-        rows.groupBy(F.lit(name).alias("table_name"), F.col("extracted_date").alias("day")).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("ticker")).alias("null_tickers"),
-            F.min("id").alias("first_id"),
-            F.max("id").alias("last_id"),
-        )
-        for name, rows in tables.items()
+    fundamentals, quotes, calendar = (
+        run.warehouse.silver(name).read() for name in ("fundamentals", "quotes", "tempo")
     )
+    indicators = facts.indicators(fundamentals, quotes, calendar)
+    stored = gold.rebuild(run.warehouse, "fact_indicadores", indicators)
+    dated = stored.join(broadcast_daily(calendar.toDF("tempo_id", "extracted_date")), "tempo_id")
+    tables = {"fundamentals": fundamentals, "quotes": quotes, "fact_indicadores": dated}
+    return _stacked(_ids_per_day(name, rows) for name, rows in tables.items())
 
 
-def _typed_snapshots(warehouse: Warehouse, source: str, extracted: DataFrame) -> DataFrame:
-    """Store extracted rows with silver's types, keyed by their place on the page and not an id."""
-    schema = SILVER[source].replace("id bigint", "page_no bigint, row_no int", 1)
-    folders = DailyFolders(warehouse.spark, f"{warehouse.root}/silver/fetched_{source}", schema)
-    folders.replace_days(silver_values(extracted.withColumnsRenamed(TICKER_NAMES)))
-    return facts.by_day(folders.read())
-
-
-def pages_to_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+def pages_to_opportunities(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Land, type and screen the fetched pages and quote lists, and export the opportunities.
 
     This shortcut needs no history, which suits a first look at fresh fetches. An opportunity is
     identified by the day, page and row on which its state first appears.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    typed = partial(_typed_snapshots, warehouse)
-    fundamentals, quotes = concurrently(
-        spark,
-        lambda: typed("fundamentals", bronze.land_pages(warehouse, inputs.pages)),
-        lambda: typed("quotes", bronze.land_payloads(warehouse, inputs.payloads)),
-    )
-    place = ["page_no", "row_no"]
-    priced = facts.with_quote_fallback(fundamentals, quotes, place)
-    found = facts.opportunities(priced, order=["day", *place]).select(
-        F.col("day").alias("extracted_date"), *place, "ticker", *STATE_METRICS
-    )
-    return gold.export(found, f"{warehouse.root}/export/opportunities")
+    warehouse = Warehouse.at(spark, root)
+    found = shortcuts.screen_fetches(Inputs(spark, data_dir), warehouse)
+    return gold.export(found, f"{warehouse.root}/export/fetched_opportunities")
 
 
 def workbook_to_priced_trades(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
 ) -> DataFrame:
     """Land and type the saved sheets, value their trades at same-day prices, and export them.
 
     This gives users feedback on a sheet without waiting for the daily run. Prices and signs follow
     the same rules as the trade fact.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse.temporary(spark)
-    trades = Table(spark, f"{warehouse.root}/silver/sheet_trades", BRONZE["negociacoes"])
-    sheets = listed_sheets(inputs.sheets, inputs.users)
-    trades.replace(bronze.upsert_sheets(warehouse, sheets, run_date))
-    priced = facts.same_day_priced(trades.read(), inputs.fundamentals, inputs.quotes)
-    exported = priced.drop(*TRADE_TYPE, "extracted_date")
-    return gold.export(exported, f"{warehouse.root}/export/priced_trades")
+    warehouse = Warehouse.at(spark, root)
+    priced = shortcuts.price_sheets(Inputs(spark, data_dir), warehouse, run_date)
+    return gold.export(priced, f"{warehouse.root}/export/priced_sheet_trades")

@@ -15,60 +15,66 @@ from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.snapshots import files_of, landed_lines
 
 
-def silver_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_calendar(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The calendar: every date from 2010 through the first run day, then the later run days.
 
     The facts find their date key here. A day on which nothing ran is absent until
     `calendar_gap_fill` adds it, and an id never changes once given.
     """
-    inputs, table = Inputs(spark, data_dir), Warehouse.temporary(spark).silver("tempo")
+    inputs, table = Inputs(spark, data_dir), Warehouse.at(spark, root).silver("tempo")
     calendar.extend_calendar(table, days_of(inputs.fundamentals, inputs.quotes))
     return table.read()
 
 
-def silver_users(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def silver_users(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """The users with a unique id and email. The others are quarantined, or refused if `strict`.
 
     Nothing says which row of a clash is the right one, so all of them are set aside. Emails are
     compared exactly, and any number of users may have none.
     """
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, root)
     silver.load_users(warehouse, Inputs(spark, data_dir).users, strict)
     return warehouse.silver("usuarios").read()
 
 
-def silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_trades(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """All users' trade lines, unchanged, numbered from 1 in reading order.
 
     Nothing is cleaned or dropped here, so that the trade fact can account for every line entered.
     """
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.at(spark, root)
     silver.load_trades(warehouse, Inputs(spark, data_dir).trades)
     return warehouse.silver("negociacoes").read()
 
 
-def _history(snapshots: DataFrame, source: str, strict: bool) -> DataFrame:
-    warehouse = Warehouse.temporary(snapshots.sparkSession)
+def _history(snapshots: DataFrame, source: str, strict: bool, root: str | None) -> DataFrame:
+    warehouse = Warehouse.at(snapshots.sparkSession, root)
     silver.load_snapshots(warehouse, source, landed_lines(snapshots), strict)
     return warehouse.silver(source).read()
 
 
-def silver_quotes(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def silver_quotes(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """The quote history, in which the first file to hold a ticker and day wins.
 
     A rerun therefore only adds the tickers that earlier runs of its day missed. Repeats inside one
     file and rows without a ticker all stay. Ids follow day, run and line.
     """
-    return _history(Inputs(spark, data_dir).quotes, "quotes", strict)
+    return _history(Inputs(spark, data_dir).quotes, "quotes", strict, root)
 
 
-def silver_fundamentals(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def silver_fundamentals(
+    spark: SparkSession, data_dir: str, strict: bool = False, root: str | None = None
+) -> DataFrame:
     """The fundamentals history, with conformed names and percent texts as fractions.
 
     Rows are kept and numbered like those of `silver_quotes`. Metrics are 32-bit floats. A percent
     text that cannot be read is stored as null and reported, or refused if `strict`.
     """
-    return _history(Inputs(spark, data_dir).fundamentals, "fundamentals", strict)
+    return _history(Inputs(spark, data_dir).fundamentals, "fundamentals", strict, root)
 
 
 def daily_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,13 +102,13 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read_partitions([newest.day]).where(F.col("id") > stored_max_id)
 
 
-def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_gap_fill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The calendar after the days without a run are `added`, with each date's number of trades.
 
     Trades on weekends and missed days have no date key until this repair. The added dates are
     numbered after the stored ones, so keys already handed out stay valid.
     """
-    inputs, table = Inputs(spark, data_dir), Warehouse.temporary(spark).silver("tempo")
+    inputs, table = Inputs(spark, data_dir), Warehouse.at(spark, root).silver("tempo")
     calendar.extend_calendar(table, days_of(inputs.fundamentals, inputs.quotes))
     stored_max_id = table.receipt().max_id
     calendar.fill_gaps(table)
@@ -115,13 +121,15 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quote_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def quote_corrections_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """One quote per ticker and day, after same-day reruns have corrected the first runs.
 
     This is for readers who trust a rerun over the first attempt. The newest line replaces the whole
     row, nulls included, and only the days that were rerun are rewritten.
     """
-    quotes, history = Inputs(spark, data_dir).quotes, corrected_quotes(Warehouse.temporary(spark))
+    quotes, history = Inputs(spark, data_dir).quotes, corrected_quotes(Warehouse.at(spark, root))
     merge_corrections(history, quotes.where("run_no <= 1"))
     merge_corrections(history, quotes.where("run_no > 1"))
     return history.read().drop("line_id")

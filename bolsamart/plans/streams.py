@@ -1,76 +1,84 @@
-"""The streaming jobs, each run from an empty checkpoint over the files that have arrived."""
+"""The streaming jobs, each run over the files that have arrived. With a `root` they resume."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bolsamart.scratch import scratch_folder
 from bolsamart.sources.inputs import Inputs
 from bolsamart.streaming import feeds, trading
 from bolsamart.streaming.base import StreamingJob
+from bolsamart.warehouse.layout import Warehouse
 
 
-def _catch_up(job: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, scratch_folder(spark, "stream")).catch_up(Inputs(spark, data_dir))
+def _catch_up(
+    job: type[StreamingJob], spark: SparkSession, data_dir: str, root: str | None
+) -> DataFrame:
+    return job(Warehouse.at(spark, root)).catch_up(Inputs(spark, data_dir))
 
 
-def stream_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_page_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land pages as they arrive, and give each one's winning fetch, rows and tickers.
 
     The newest usable fetch of a day and page wins by its time, not by when it arrives. Unusable
     fetches are set aside.
     """
-    return _catch_up(feeds.PageLanding, spark, data_dir)
+    return _catch_up(feeds.PageLanding, spark, data_dir, root)
 
 
-def stream_quote_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quote_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest quotes into a history with the first landed row of each ticker and day.
 
     Unlike silver, it holds no repeats and no rows without a ticker. An earlier row that arrives
     late takes the place of the one stored.
     """
-    return _catch_up(feeds.QuoteIngest, spark, data_dir)
+    return _catch_up(feeds.QuoteIngest, spark, data_dir, root)
 
 
-def stream_latest_quote_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quote_board(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep each ticker's latest price from arriving JSON quote lists.
 
     Only a positive close counts as an observation, and a late old fetch never overwrites a newer
     price. Unusable fetches are set aside.
     """
-    return _catch_up(feeds.QuoteBoard, spark, data_dir)
+    return _catch_up(feeds.QuoteBoard, spark, data_dir, root)
 
 
-def stream_opportunity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_opportunity_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Raise one alert for each new state in which a stock passes the value screen.
 
     Users hear of an opportunity without waiting for the daily run, and never twice. Reruns count
     here, as they may bring a new state.
     """
-    return _catch_up(feeds.OpportunityAlerts, spark, data_dir)
+    return _catch_up(feeds.OpportunityAlerts, spark, data_dir, root)
 
 
-def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_positions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep every user's share positions as trade lines arrive.
 
     Closed and negative positions keep their row. Lines count whatever their date, so back-dated
     entries are never lost.
     """
-    return _catch_up(trading.Positions, spark, data_dir)
+    return _catch_up(trading.Positions, spark, data_dir, root)
 
 
-def stream_weekly_trade_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_trade_flows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep weekly buying and selling totals per ticker, however late a line arrives.
 
     A line belongs to the Monday-to-Sunday week of its trade date, and revises that week's totals.
     """
-    return _catch_up(trading.WeeklyFlows, spark, data_dir)
+    return _catch_up(trading.WeeklyFlows, spark, data_dir, root)
 
 
-def stream_trade_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_pricing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Price each trade at its day's quote, whichever of the two arrives first.
 
     A trade has no row until its quote is there. The quote is the first landed one of the ticker and
     day, so repeats never multiply a trade.
     """
-    return _catch_up(trading.TradePricing, spark, data_dir)
+    return _catch_up(trading.TradePricing, spark, data_dir, root)

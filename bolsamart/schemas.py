@@ -64,16 +64,22 @@ BRONZE = {
     "negociacoes": f"usuario_id bigint, row_no int, {TRADE_FIELDS}, extracted_date date",
 }
 
+# What silver keeps of a snapshot row, besides its key.
+SNAPSHOT_VALUES = {
+    "quotes": """
+        ticker string, name string, close float, change float, volume bigint, market_cap float,
+        logo string, sector string, type string, extracted_date date""",
+    "fundamentals": "ticker string, {}, extracted_date date".format(
+        ", ".join(f"{SILVER_NAMES.get(metric, metric)} float" for metric in METRICS)
+    ),
+}
+
 SILVER = {
     "tempo": "id bigint, data date",
     "usuarios": f"{USER_FIELDS}, extracted_date date",
     "negociacoes": f"id bigint, usuario_id bigint, {TRADE_FIELDS}, extracted_date date",
-    "quotes": """
-        id bigint, ticker string, name string, close float, change float, volume bigint,
-        market_cap float, logo string, sector string, type string, extracted_date date""",
-    "fundamentals": "id bigint, ticker string, {}, extracted_date date".format(
-        ", ".join(f"{SILVER_NAMES.get(metric, metric)} float" for metric in METRICS)
-    ),
+    "quotes": f"id bigint, {SNAPSHOT_VALUES['quotes']}",
+    "fundamentals": f"id bigint, {SNAPSHOT_VALUES['fundamentals']}",
 }
 
 # A quote history with one row per ticker and day, which remembers the line it came from.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bolsamart.sources.inputs import Inputs
 from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
+from bolsamart.warehouse.layout import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -48,10 +50,20 @@ def revise_once(table: Table, rows: DataFrame, merge: Transform, batch_id: int)
 
 @dataclass(frozen=True)
 class StreamingJob(ABC):
-    """A job that keeps its tables and its checkpoint under `root`, and resumes from there."""
+    """A job that keeps its tables and its checkpoint in a warehouse, and resumes from there."""
 
-    spark: SparkSession
-    root: str
+    name: ClassVar[str]
+    warehouse: Warehouse
+
+    @property
+    def spark(self) -> SparkSession:
+        """The warehouse's session."""
+        return self.warehouse.spark
+
+    @property
+    def root(self) -> str:
+        """The job's own folder."""
+        return f"{self.warehouse.root}/streams/{self.name}"
 
     @abstractmethod
     def stream(self, inputs: Inputs) -> DataFrame:

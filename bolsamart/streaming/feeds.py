@@ -56,6 +56,8 @@ class _FetchJob(StreamingJob):
 class PageLanding(_FetchJob):
     """Lands fundamentals pages by day. A newer fetch of a page replaces the older one's rows."""
 
+    name = "pages"
+
     @property
     def pages(self) -> Table:
         """The parsed rows. A page without any has one row whose `row_no` is null."""
@@ -83,6 +85,8 @@ class PageLanding(_FetchJob):
 class QuoteBoard(_FetchJob):
     """Keeps each ticker's latest price from arriving quote lists."""
 
+    name = "board"
+
     @property
     def board(self) -> MergedTable:
         """The latest observation of each ticker, and how many there have been."""
@@ -121,6 +125,8 @@ class QuoteIngest(StreamingJob):
     The stored days serve as the state. In a state store the whole history would stay live.
     """
 
+    name = "quotes"
+
     @property
     def history(self) -> Table:
         """The quotes, partitioned by day."""
@@ -146,6 +152,7 @@ class OpportunityAlerts(StreamingJob):
     when the job starts.
     """
 
+    name = "alerts"
     screen: Screen = VALUE_SCREEN
 
     @property

@@ -28,6 +28,8 @@ def _sums(*names: str) -> list[Column]:
 class Positions(StreamingJob):
     """Keeps every user's share positions, closed and negative ones included."""
 
+    name = "positions"
+
     @property
     def positions(self) -> MergedTable:
         """One row per user and ticker."""
@@ -56,6 +58,8 @@ class Positions(StreamingJob):
 class WeeklyFlows(StreamingJob):
     """Keeps weekly totals per ticker by trade date, and revises a week when late lines arrive."""
 
+    name = "flows"
+
     @property
     def flows(self) -> MergedTable:
         """One row per ticker and week."""
@@ -89,6 +93,8 @@ class TradePricing(StreamingJob):
     table sorted by day, and a micro-batch reads back only the days for which it brings quotes.
     """
 
+    name = "pricing"
+
     @property
     def priced(self) -> MergedTable:
         """One row per trade that has a quote. A trade priced again keeps the earlier quote."""

@@ -29,6 +29,11 @@ class Warehouse:
         """An empty warehouse in scratch space, whose catalog names clash with no lasting one's."""
         return cls(spark, scratch_folder(spark, "warehouse"), schema_prefix="trial_")
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str | None) -> Warehouse:
+        """The lasting warehouse at `root`, or without one a `temporary` warehouse."""
+        return cls(spark, root) if root else cls.temporary(spark)
+
     def bronze(self, source: str) -> DailyFolders:
         """The rows extracted from one of the `SNAPSHOT_SOURCES`, in a folder per day."""
         return DailyFolders(self.spark, f"{self.root}/bronze/{source}", BRONZE[source])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,8 +46,7 @@ class Run:
         inputs, warehouse = self.inputs, self.warehouse
         concurrently(
             warehouse.spark,
-            lambda: self._load_snapshots("fundamentals", inputs.fundamentals),
-            lambda: self._load_snapshots("quotes", inputs.quotes),
+            self.load_histories,
             lambda: silver.load_trades(warehouse, inputs.trades),
             lambda: silver.load_users(warehouse, inputs.users, self.strict),
         )
@@ -57,14 +57,6 @@ class Run:
         """Extract the fetches and sheets, load them after the landed files, and export gold."""
         inputs, warehouse = self.inputs, self.warehouse
 
-        def fundamentals() -> None:
-            extracted = bronze.land_pages(warehouse, self._due(inputs.pages))
-            self._load_snapshots("fundamentals", inputs.fundamentals, extracted)
-
-        def quotes() -> None:
-            extracted = bronze.land_payloads(warehouse, self._due(inputs.payloads))
-            self._load_snapshots("quotes", inputs.quotes, extracted)
-
         def trades() -> None:
             bronze.seed_trade_store(warehouse, inputs.trades)
             sheets = listed_sheets(inputs.sheets, inputs.users)
@@ -75,7 +67,7 @@ class Run:
             landed = bronze.land_users(warehouse, inputs.users, self.run_date)
             silver.load_users(warehouse, landed, self.strict)
 
-        concurrently(warehouse.spark, trades, fundamentals, quotes, users)
+        concurrently(warehouse.spark, trades, users, lambda: self.load_histories(with_fetches=True))
         self._build_gold()
         exported, _ = concurrently(
             warehouse.spark, lambda: gold.export_gold(warehouse, export_folder), warehouse.register
@@ -83,22 +75,36 @@ class Run:
         log.info("exported the gold tables to %s", export_folder)
         return exported
 
+    def load_histories(self, with_fetches: bool = False) -> None:
+        """Append to silver the snapshots that it lacks, and their days to the calendar."""
+        inputs, warehouse = self.inputs, self.warehouse
+
+        def load(source: str, landed: DataFrame, extract: Callable[[], DataFrame]) -> None:
+            lines = landed_lines(landed)
+            if with_fetches:
+                lines = lines.unionByName(fetched_lines(extract()))
+            silver.load_snapshots(warehouse, source, self._due(lines), self.strict)
+
+        concurrently(
+            warehouse.spark,
+            lambda: load("fundamentals", inputs.fundamentals, self._extract_pages),
+            lambda: load("quotes", inputs.quotes, self._extract_payloads),
+        )
+        silver.load_calendar(warehouse)
+        if self.fill_calendar_gaps:
+            calendar.fill_gaps(warehouse.silver("tempo"))
+
+    def _extract_pages(self) -> DataFrame:
+        return bronze.land_pages(self.warehouse, self._due(self.inputs.pages))
+
+    def _extract_payloads(self) -> DataFrame:
+        return bronze.land_payloads(self.warehouse, self._due(self.inputs.payloads))
+
     def _due(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col("day") <= self.run_date)
         return rows.where(F.col("day") >= self.since) if self.since else rows
 
-    def _load_snapshots(
-        self, source: str, landed: DataFrame, extracted: DataFrame | None = None
-    ) -> None:
-        lines = landed_lines(landed)
-        if extracted is not None:
-            lines = lines.unionByName(fetched_lines(extracted))
-        silver.load_snapshots(self.warehouse, source, self._due(lines), self.strict)
-
     def _build_gold(self) -> None:
-        silver.load_calendar(self.warehouse)
-        if self.fill_calendar_gaps:
-            calendar.fill_gaps(self.warehouse.silver("tempo"))
         log.info("loaded silver; what was set aside is in %s/reports", self.warehouse.root)
         gold.build_gold(self.warehouse, self.screen)
         log.info("built gold as of %s", self.run_date)

@@ -14,7 +14,7 @@ from bolsamart.warehouse.gold import export
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad
 from tests.odd_tables import DAYS
-from tests.support import assert_same_rows, by_sql, duck, tuples, write_inputs
+from tests.support import assert_same_rows, by_sql, data_files, duck, tuples, write_inputs
 
 GOLD_JOBS = {
     "dim_tempo": "gold_dim_date",
@@ -112,9 +112,23 @@ def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(output), by_sql(odd_dir, "weekly_price_bars"))
 
 
-def test_a_stream_is_run_by_name(spark, odd_dir, tmp_path):
-    cli.main(["stream", "positions", "--inputs", odd_dir, "--warehouse", str(tmp_path)])
-    job = cli.STREAMS["positions"](spark, str(tmp_path / "streams" / "positions"))
+@pytest.mark.parametrize(
+    "name", ["extract_quote_payloads", "quote_corrections_upsert", "dim_assets_stable_keys"]
+)
+def test_a_job_run_again_on_a_lasting_warehouse_changes_nothing(spark, odd_dir, warehouse, name):
+    cli.main(["job", name, "--inputs", odd_dir, "--warehouse", warehouse.root])
+    assert data_files(warehouse.root)
+    assert_same_rows(JOBS[name](spark, odd_dir, root=warehouse.root), by_sql(odd_dir, name))
+
+
+def test_a_report_takes_no_warehouse(odd_dir):
+    with pytest.raises(SystemExit, match="--output"):
+        cli.main(["job", "screen_funnel", "--inputs", odd_dir, "--warehouse", "anywhere"])
+
+
+def test_a_stream_is_run_by_name(odd_dir, warehouse):
+    cli.main(["stream", "positions", "--inputs", odd_dir, "--warehouse", warehouse.root])
+    job = cli.STREAMS["positions"](warehouse)
     assert_same_rows(job.read(), by_sql(odd_dir, "stream_positions"))
 
 

@@ -38,13 +38,13 @@ def crash_after_storing(job, inputs):
             raise OSError("stopped")
 
     with pytest.raises(StreamingQueryException, match="stopped"):
-        Crashing(job.spark, job.root).catch_up(inputs)
+        Crashing(job.warehouse).catch_up(inputs)
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_replay_change_nothing(spark, tmp_path, name):
+def test_shuffled_arrival_and_a_replay_change_nothing(spark, tmp_path, warehouse, name):
     kind, streamed = STREAMS[name]
-    job, tables = kind(spark, str(tmp_path / "job")), odd_tables()
+    job, tables = kind(warehouse), odd_tables()
     for table in streamed:
         random.Random(1).shuffle(tables[table])
 
@@ -60,8 +60,8 @@ def test_shuffled_arrival_and_a_replay_change_nothing(spark, tmp_path, name):
 @pytest.mark.parametrize(
     ("kind", "source"), [(feeds.PageLanding, "fundamentals"), (feeds.QuoteBoard, "quotes")]
 )
-def test_unusable_fetches_are_set_aside_once(spark, tmp_path, kind, source):
-    job, inputs = kind(spark, str(tmp_path / "job")), inputs_of(spark, tmp_path, **odd_tables())
+def test_unusable_fetches_are_set_aside_once(spark, tmp_path, warehouse, kind, source):
+    job, inputs = kind(warehouse), inputs_of(spark, tmp_path, **odd_tables())
     crash_after_storing(job, inputs)
     job.catch_up(inputs)
     unusable = by_sql(inputs.folder, "unusable_fetches").to_pylist()
@@ -69,8 +69,8 @@ def test_unusable_fetches_are_set_aside_once(spark, tmp_path, kind, source):
     assert tuples(job.unusable.read(), "fetch_id", "problem") == sorted(expected)
 
 
-def test_a_state_is_alerted_once_however_late_it_comes_again(spark, tmp_path):
-    job = feeds.OpportunityAlerts(spark, str(tmp_path / "job"))
+def test_a_state_is_alerted_once_however_late_it_comes_again(spark, tmp_path, warehouse):
+    job = feeds.OpportunityAlerts(warehouse)
     first = [fundamental("A", jan(5), divyield=None), fundamental("A", jan(6), divyield=None)]
     crash_after_storing(job, inputs_of(spark, tmp_path, bronze_fundamentals=first))
     late = [
@@ -82,8 +82,8 @@ def test_a_state_is_alerted_once_however_late_it_comes_again(spark, tmp_path):
     assert tuples(job.catch_up(inputs), "cotacao", "day") == [(9, jan(3)), (10, jan(5))]
 
 
-def test_a_trade_waits_for_its_quote_and_takes_an_earlier_one_that_comes_late(spark, tmp_path):
-    job = trading.TradePricing(spark, str(tmp_path / "job"))
+def test_a_trade_waits_for_its_quote_and_takes_a_late_earlier_one(spark, tmp_path, warehouse):
+    job = trading.TradePricing(warehouse)
     earlier, later = quote("A", jan(2), 2.0), quote("A", jan(2), 3.0)
 
     def priced_after(**arrived):
