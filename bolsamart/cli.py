@@ -84,8 +84,12 @@ def _job(options: Namespace) -> None:
 def _stream(options: Namespace) -> None:
     """Start or resume a streaming job."""
     spark = build_session()
-    job = STREAMS[options.name](Warehouse(spark, options.warehouse))
-    job.start(Inputs(spark, options.inputs), options.interval).awaitTermination()
+    job = STREAMS[options.name](Inputs(spark, options.inputs), Warehouse(spark, options.warehouse))
+    if options.interval:
+        job.start(options.interval)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up()
 
 
 def _import(options: Namespace) -> None:

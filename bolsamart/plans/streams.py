@@ -13,7 +13,7 @@ from bolsamart.warehouse.layout import Warehouse
 def _catch_up(
     job: type[StreamingJob], spark: SparkSession, data_dir: str, root: str | None
 ) -> DataFrame:
-    return job(Warehouse.at(spark, root)).catch_up(Inputs(spark, data_dir))
+    return job(Inputs(spark, data_dir), Warehouse.at(spark, root)).catch_up()
 
 
 def stream_page_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -41,6 +41,7 @@ SILVER_NAMES = {
     "divbrut__patrim": "div_bruta_patrim",
     "cresc_rec5a": "cres_rec_5a",
 }
+BRONZE_NAMES = {SILVER_NAMES.get(name, name): name for name in METRICS}
 
 _LINE = "line_id bigint, _extracted_date timestamp_ntz"
 _FETCH = "fetch_id bigint, fetched_at timestamp_ntz, page_no bigint, http_status int"
@@ -88,10 +89,12 @@ DAILY_QUOTE = """
     volume bigint, market_cap double, logo string, sector string, type string"""
 
 # The metrics that describe an opportunity, and all those that the facts carry.
-_STATE = "cotacao float, p_vp float, dividend_yield float, ev_ebit float, roic float, p_l float"
-_INDICATORS = f"{_STATE}, liquidez_2_meses float, cres_rec_5a float"
-STATE_METRICS = list(columns(_STATE))
+STATE_FIELDS = """
+    cotacao float, p_vp float, dividend_yield float, ev_ebit float, roic float, p_l float"""
+_INDICATORS = f"{STATE_FIELDS}, liquidez_2_meses float, cres_rec_5a float"
+STATE_METRICS = list(columns(STATE_FIELDS))
 INDICATORS = list(columns(_INDICATORS))
+_SNAPSHOT_KEYS = "id bigint, tempo_id bigint, acao_id bigint, ticker string"
 
 GOLD = {
     "dim_tempo": """
@@ -100,8 +103,8 @@ GOLD = {
     "dim_acoes": "id bigint, ticker string, name string, logo string, sector string, type string",
     "dim_tipo": "id bigint, tipo_ativo string, tipo_acao string, tipo_negociacao string",
     "dim_usuarios": USER_FIELDS,
-    "fact_indicadores": f"id bigint, tempo_id bigint, acao_id bigint, ticker string, {_INDICATORS}",
-    "fact_oportunidades": f"id bigint, tempo_id bigint, acao_id bigint, ticker string, {_STATE}",
+    "fact_indicadores": f"{_SNAPSHOT_KEYS}, {_INDICATORS}",
+    "fact_oportunidades": f"{_SNAPSHOT_KEYS}, {STATE_FIELDS}",
     "fact_negociacoes": f"""
         id bigint, usuario_id bigint, acao_id bigint, tempo_id bigint, tipo_id bigint,
         ticker string, quantidade bigint, valor_total float, {_INDICATORS}""",

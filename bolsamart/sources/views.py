@@ -14,13 +14,11 @@ from bolsamart.functions.parsing import percent_fraction
 from bolsamart.functions.screen import Screen, passes
 from bolsamart.functions.trades import is_sale, signed_quantity
 from bolsamart.operators.pick import first_per_key, last_per_key, top_per_key
-from bolsamart.schemas import METRICS, PERCENT_METRICS, SILVER_NAMES
+from bolsamart.schemas import BRONZE_NAMES, PERCENT_METRICS
 
 TICKER_DAY = ["ticker", "day"]
 POSITION = ["usuario_id", "ticker"]
 
-_BRONZE_NAMES = {SILVER_NAMES.get(name, name): name for name in METRICS}
-
 
 def timeline() -> WindowSpec:
     """One ticker's rows of a daily view, by day."""
@@ -29,7 +27,7 @@ def timeline() -> WindowSpec:
 
 def metric(name: str) -> Column:
     """A fundamentals metric, by its bronze or silver name, as a double of that name."""
-    column = _BRONZE_NAMES.get(name, name)
+    column = BRONZE_NAMES.get(name, name)
     return (percent_fraction(column) if column in PERCENT_METRICS else F.col(column)).alias(name)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from bolsamart.sources.inputs import Inputs
 from bolsamart.storage.merged import MergedTable
@@ -53,6 +53,7 @@ class StreamingJob(ABC):
     """A job that keeps its tables and its checkpoint in a warehouse, and resumes from there."""
 
     name: ClassVar[str]
+    inputs: Inputs
     warehouse: Warehouse
 
     @property
@@ -66,7 +67,7 @@ class StreamingJob(ABC):
         return f"{self.warehouse.root}/streams/{self.name}"
 
     @abstractmethod
-    def stream(self, inputs: Inputs) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The streaming frame whose micro-batches the job stores."""
 
     @abstractmethod
@@ -77,27 +78,28 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, inputs: Inputs, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at an `interval` such as '1 minute', or else just once."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.stream(inputs)
-            .writeStream.outputMode("update")
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-            .option("checkpointLocation", f"{self.root}/_checkpoint")
-            .start()
-        )
-
-    def catch_up(self, inputs: Inputs) -> DataFrame:
+    def stages(self) -> list[StreamingJob]:
+        """The jobs that feed this one, in order, and then itself."""
+        return [self]
+
+    def start(self, interval: str) -> list[StreamingQuery]:
+        """Keep looking for new files at an `interval` such as '1 minute', until stopped."""
+        return [stage._writer().trigger(processingTime=interval).start() for stage in self.stages()]
+
+    def catch_up(self) -> DataFrame:
         """Take in the files that have arrived since the last run, stop, and return the result."""
-        query = self.start(inputs)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        for stage in self.stages():
+            query = stage._writer().trigger(availableNow=True).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.read()
 
+    def _writer(self) -> DataStreamWriter:
+        writer = self.stream().writeStream.outputMode("update").foreachBatch(self.store)
+        return writer.option("checkpointLocation", f"{self.root}/_checkpoint")
+
     def _daily_table(self, name: str, schema: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, partition="day")
 

@@ -9,21 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
+from bolsamart.operators.days import collect_days
 from bolsamart.operators.pick import first_per_key
-from bolsamart.schemas import DAILY_QUOTE, FUNDAMENTAL_FIELDS, INDICATORS, STATE_METRICS
-from bolsamart.scratch import materialize
+from bolsamart.schemas import (
+    BRONZE_NAMES,
+    DAILY_QUOTE,
+    FUNDAMENTAL_FIELDS,
+    INDICATORS,
+    STATE_FIELDS,
+)
 from bolsamart.session import concurrently
 from bolsamart.sources import fetches
-from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
-from bolsamart.sources.views import TICKER_DAY, daily_quotes
+from bolsamart.sources.views import TICKER_DAY
+from bolsamart.storage.folders import read_folder
 from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
 from bolsamart.streaming.base import StreamingJob, has_batch, merge_once, revise_once
-from bolsamart.warehouse.facts import ARRIVAL, screened
+from bolsamart.warehouse.facts import ARRIVAL, STATE, screened, with_quote_fallback
 from bolsamart.warehouse.snapshots import silver_values
 
+_ALERT = f"ticker string, {STATE_FIELDS}, day date"
+
 
 class _FetchJob(StreamingJob):
     """A job that parses each arriving fetch once, and sets the unusable ones aside."""
@@ -64,8 +72,8 @@ class PageLanding(_FetchJob):
         row = f"{fetches.FETCH_SCHEMA}, problem string, row_no int"
         return self._daily_table("pages", f"{row}, {FUNDAMENTAL_FIELDS}")
 
-    def stream(self, inputs: Inputs) -> DataFrame:
-        return inputs.stream("fundamentals_pages")
+    def stream(self) -> DataFrame:
+        return self.inputs.stream("fundamentals_pages")
 
     def read(self) -> DataFrame:
         """Each landed page's winning fetch, with its numbers of rows and tickers."""
@@ -95,8 +103,8 @@ class QuoteBoard(_FetchJob):
         schema = f"ticker string, {latest}, observations bigint"
         return self._merged_table("board", schema, self._latest)
 
-    def stream(self, inputs: Inputs) -> DataFrame:
-        return inputs.stream("quote_payloads")
+    def stream(self) -> DataFrame:
+        return self.inputs.stream("quote_payloads")
 
     def read(self) -> DataFrame:
         return self.board.read().drop("fetched_at", "row_no")
@@ -132,8 +140,8 @@ class QuoteIngest(StreamingJob):
         """The quotes, partitioned by day."""
         return self._daily_table("quotes", DAILY_QUOTE)
 
-    def stream(self, inputs: Inputs) -> DataFrame:
-        return inputs.stream("bronze_quotes").where("ticker IS NOT NULL")
+    def stream(self) -> DataFrame:
+        return self.inputs.stream("bronze_quotes").where("ticker IS NOT NULL")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         revise_once(
@@ -144,12 +152,45 @@ class QuoteIngest(StreamingJob):
         return self.history.read().drop("run_no")
 
 
+@dataclass(frozen=True)
+class PassingStates(StreamingJob):
+    """Screens arriving fundamentals, and appends each micro-batch's distinct passing states.
+
+    This is a stage of its own so that it can read just the quotes of the batch's days, where a
+    stream-to-table join would read them all each time. It also merges a flood of equal rows
+    before they reach a state store, which would take them all in one task.
+    """
+
+    name = "passing"
+    screen: Screen = VALUE_SCREEN
+
+    @property
+    def folder(self) -> str:
+        """Where the states are appended. A replay repeats some, which their reader drops."""
+        return f"{self.root}/states"
+
+    def stream(self) -> DataFrame:
+        rows = self.inputs.stream("bronze_fundamentals").where("ticker IS NOT NULL")
+        # A micro-batch is scanned as its stream was planned, so unused columns are dropped here.
+        return rows.select(*TICKER_DAY, *(BRONZE_NAMES[name] for name in INDICATORS))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        unpriced_days = collect_days(batch.where("cotacao IS NULL"))
+        quotes = self.inputs.quotes.where(F.col("day").isin(unpriced_days))
+        priced = with_quote_fallback(silver_values(batch), quotes, ["line_id"])
+        metrics = priced.select(*TICKER_DAY, *(F.col(name).cast("float") for name in INDICATORS))
+        states = screened(metrics, self.screen).groupBy(*STATE).agg(F.min("day").alias("day"))
+        states.write.mode("append").parquet(self.folder)
+
+    def read(self) -> DataFrame:
+        return read_folder(self.spark, self.folder, _ALERT)
+
+
 @dataclass(frozen=True)
 class OpportunityAlerts(StreamingJob):
     """Appends one alert for each new state in which a stock passes the screen.
 
-    Spark's state store remembers the states. Fallback prices come from the quotes that are there
-    when the job starts.
+    Spark's state store remembers the states, so a micro-batch costs only what it brings.
     """
 
     name = "alerts"
@@ -158,24 +199,19 @@ class OpportunityAlerts(StreamingJob):
     @property
     def alerts(self) -> MergedTable:
         """Every alert raised so far."""
-        state = ", ".join(f"{name} float" for name in STATE_METRICS)
-        return self._log("alerts", f"ticker string, {state}, day date")
-
-    def stream(self, inputs: Inputs) -> DataFrame:
-        closes = materialize(daily_quotes(inputs.quotes, "close")).toDF(*TICKER_DAY, "cotacao")
-        rows = silver_values(inputs.stream("bronze_fundamentals").where("ticker IS NOT NULL"))
-        quoted = rows.where("cotacao IS NULL").drop("cotacao").join(closes, TICKER_DAY, "left")
-        priced = rows.where("cotacao IS NOT NULL").unionByName(quoted)
-        metrics = priced.select(*TICKER_DAY, *(F.col(name).cast("float") for name in INDICATORS))
-        # Unlike dropDuplicates, an aggregation merges a flood of equal rows before the shuffle.
-        # A state is new in the micro-batch whose timestamp is the only one it has been seen at.
-        return (
-            screened(metrics, self.screen)
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy("ticker", *STATE_METRICS)
-            .agg(F.min("day").alias("day"), (F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-            .where("is_new")
-        )
+        return self._log("alerts", _ALERT)
+
+    @property
+    def _passing(self) -> PassingStates:
+        return PassingStates(self.inputs, self.warehouse, self.screen)
+
+    def stages(self) -> list[StreamingJob]:
+        return [self._passing, self]
+
+    def stream(self) -> DataFrame:
+        # A glob, unlike a folder, need not exist yet when the stream starts.
+        states = self.spark.readStream.schema(_ALERT).parquet(f"{self._passing.folder}/*.parquet")
+        return states.dropDuplicates(STATE)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self.alerts.loads, batch_id):

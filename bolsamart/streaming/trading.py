@@ -14,7 +14,6 @@ from bolsamart.operators.days import collect_days
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.session import concurrently
-from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.views import POSITION, TICKER_DAY, dated_trades, effective_trades
 from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
@@ -37,8 +36,8 @@ class Positions(StreamingJob):
         schema = f"usuario_id bigint, ticker string, {totals}"
         return self._merged_table("positions", schema, self._totals)
 
-    def stream(self, inputs: Inputs) -> DataFrame:
-        return effective_trades(inputs.stream("bronze_trades")).withColumns(
+    def stream(self) -> DataFrame:
+        return effective_trades(self.inputs.stream("bronze_trades")).withColumns(
             {"quantity": F.col("change"), "trades": F.lit(1), "last_date": F.col("day")}
         )
 
@@ -67,9 +66,9 @@ class WeeklyFlows(StreamingJob):
         schema = f"ticker string, week_start date, {totals}"
         return self._merged_table("flows", schema, self._totals)
 
-    def stream(self, inputs: Inputs) -> DataFrame:
+    def stream(self) -> DataFrame:
         sales = F.col("is_sale").cast("int")
-        return effective_trades(inputs.stream("bronze_trades")).withColumns(
+        return effective_trades(self.inputs.stream("bronze_trades")).withColumns(
             {"week_start": F.trunc("day", "week"), "purchases": 1 - sales, "sales": sales}
         )
 
@@ -117,11 +116,11 @@ class TradePricing(StreamingJob):
         schema = "ticker string, day date, line_id bigint, close double, batch_id bigint"
         return self._daily_table("quotes", schema)
 
-    def stream(self, inputs: Inputs) -> DataFrame:
-        trades = dated_trades(inputs.stream("bronze_trades")).select(
+    def stream(self) -> DataFrame:
+        trades = dated_trades(self.inputs.stream("bronze_trades")).select(
             *TICKER_DAY, "line_id", "usuario_id", "quantidade", "tipo_negociacao"
         )
-        quotes = inputs.stream("bronze_quotes").select(*TICKER_DAY, "line_id", "close")
+        quotes = self.inputs.stream("bronze_quotes").select(*TICKER_DAY, "line_id", "close")
         both = trades.withColumn("is_quote", F.lit(False)).unionByName(
             quotes.withColumn("is_quote", F.lit(True)), allowMissingColumns=True
         )

@@ -126,10 +126,11 @@ def trade_store(warehouse: Warehouse) -> MergedTable:
 def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
     """Fill the store with the trades landed before it existed. Does nothing a second time."""
     loads = trade_store(warehouse).loads
-    if loads.receipt().version:
+    if loads.receipt().notes.get("seeded"):
         return
     ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).so_far(row_no=row_count())
-    loads.append(ledgers.with_columns(extracted_date=F.col("day"), version=F.lit(0)).rows)
+    first_versions = ledgers.with_columns(extracted_date=F.col("day"), version=F.lit(0))
+    loads.append(first_versions.rows, seeded=True)
 
 
 def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:

@@ -19,6 +19,7 @@ from bolsamart.sources.views import TICKER_DAY, dated_trades
 from bolsamart.warehouse.dimensions import ASSET, TRADE_TYPE, USER, dimension
 
 ARRIVAL = ["run_no", "line_id"]
+STATE = ["ticker", *STATE_METRICS]
 
 
 def by_day(history: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def opportunities(
     """The first row of each distinct state in which a stock passes the screen."""
     only_screened = [metric for metric in INDICATORS if metric not in STATE_METRICS]
     passing = screened(indicator_rows, screen).drop(*only_screened)
-    return first_per_key(passing, ["ticker", *STATE_METRICS], order)
+    return first_per_key(passing, STATE, order)
 
 
 def valued(trades: DataFrame) -> DataFrame:

@@ -98,7 +98,9 @@ def write_inputs(folder, **tables):
             path.mkdir(parents=True, exist_ok=True)
             fields = [(column, _ARROW_TYPES[kind]) for column, kind in columns(schema).items()]
             rows = pa.Table.from_pylist(tables.get(name, []), pa.schema(fields))
-            pq.write_table(rows, path / f"{uuid4().hex}.parquet")
+            # Written under a hidden name, so that a running stream never sees half a file.
+            pq.write_table(rows, path / "_draft")
+            (path / "_draft").rename(path / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

@@ -126,9 +126,9 @@ def test_a_report_takes_no_warehouse(odd_dir):
         cli.main(["job", "screen_funnel", "--inputs", odd_dir, "--warehouse", "anywhere"])
 
 
-def test_a_stream_is_run_by_name(odd_dir, warehouse):
+def test_a_stream_is_run_by_name(spark, odd_dir, warehouse):
     cli.main(["stream", "positions", "--inputs", odd_dir, "--warehouse", warehouse.root])
-    job = cli.STREAMS["positions"](warehouse)
+    job = cli.STREAMS["positions"](Inputs(spark, odd_dir), warehouse)
     assert_same_rows(job.read(), by_sql(odd_dir, "stream_positions"))
 
 

@@ -1,11 +1,13 @@
 """Streams reach the same result whatever the order of arrival, and across stops and replays."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from bolsamart.storage import merged
 from bolsamart.streaming import feeds, trading
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -17,6 +19,7 @@ from tests.support import (
     quote,
     trade,
     tuples,
+    write_inputs,
 )
 
 STREAMS = {
@@ -29,7 +32,13 @@ STREAMS = {
 }
 
 
-def crash_after_storing(job, inputs):
+@pytest.fixture
+def inputs(spark, tmp_path):
+    """Input tables in which nothing has arrived yet."""
+    return inputs_of(spark, tmp_path)
+
+
+def crash_after_storing(job):
     """Run a micro-batch that is stored but never committed, so that Spark will replay it."""
 
     class Crashing(type(job)):
@@ -38,57 +47,82 @@ def crash_after_storing(job, inputs):
             raise OSError("stopped")
 
     with pytest.raises(StreamingQueryException, match="stopped"):
-        Crashing(job.warehouse).catch_up(inputs)
+        Crashing(job.inputs, job.warehouse).catch_up()
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_arrival_and_a_replay_change_nothing(spark, tmp_path, warehouse, name):
+def test_shuffled_arrival_and_a_replay_change_nothing(inputs, warehouse, name):
     kind, streamed = STREAMS[name]
-    job, tables = kind(warehouse), odd_tables()
+    job, tables = kind(inputs, warehouse), odd_tables()
     for table in streamed:
         random.Random(1).shuffle(tables[table])
+    write_inputs(inputs.folder, **{table: tables[table][::2] for table in streamed})
+    crash_after_storing(job)
+    write_inputs(inputs.folder, **{table: tables[table][1::2] for table in streamed})
+    assert_same_rows(job.catch_up(), by_sql(inputs.folder, name))
+    assert (Path(job.root) / "_checkpoint" / "commits" / "1").exists()
 
-    def arrive(part):
-        return inputs_of(spark, tmp_path, **{table: tables[table][part::2] for table in streamed})
 
-    crash_after_storing(job, arrive(0))
-    inputs = arrive(1)
-    assert_same_rows(job.catch_up(inputs), by_sql(inputs.folder, name))
-    assert (Path(job.root) / "_checkpoint" / "commits" / "1").exists()
+@pytest.mark.parametrize("name", ["stream_positions", "stream_trade_pricing"])
+def test_compaction_between_small_batches_changes_nothing(inputs, warehouse, name, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_LOADS", 2)
+    (kind, streamed), tables = STREAMS[name], odd_tables()
+    for part in range(3):
+        write_inputs(inputs.folder, **{table: tables[table][part::3] for table in streamed})
+    job = kind(replace(inputs, bytes_per_micro_batch=1), warehouse)
+    assert_same_rows(job.catch_up(), by_sql(inputs.folder, name))
+    assert (Path(job.root) / "_checkpoint" / "commits" / "3").exists()
 
 
 @pytest.mark.parametrize(
     ("kind", "source"), [(feeds.PageLanding, "fundamentals"), (feeds.QuoteBoard, "quotes")]
 )
-def test_unusable_fetches_are_set_aside_once(spark, tmp_path, warehouse, kind, source):
-    job, inputs = kind(warehouse), inputs_of(spark, tmp_path, **odd_tables())
-    crash_after_storing(job, inputs)
-    job.catch_up(inputs)
+def test_unusable_fetches_are_set_aside_once(inputs, warehouse, kind, source):
+    job = kind(inputs, warehouse)
+    write_inputs(inputs.folder, **odd_tables())
+    crash_after_storing(job)
+    job.catch_up()
     unusable = by_sql(inputs.folder, "unusable_fetches").to_pylist()
     expected = [(row["fetch_id"], row["problem"]) for row in unusable if row["source"] == source]
     assert tuples(job.unusable.read(), "fetch_id", "problem") == sorted(expected)
 
 
-def test_a_state_is_alerted_once_however_late_it_comes_again(spark, tmp_path, warehouse):
-    job = feeds.OpportunityAlerts(warehouse)
+def test_a_state_is_alerted_once_however_late_it_comes_again(inputs, warehouse):
+    job = feeds.OpportunityAlerts(inputs, warehouse)
     first = [fundamental("A", jan(5), divyield=None), fundamental("A", jan(6), divyield=None)]
-    crash_after_storing(job, inputs_of(spark, tmp_path, bronze_fundamentals=first))
+    write_inputs(inputs.folder, bronze_fundamentals=first)
+    crash_after_storing(job)
     late = [
         fundamental("A", jan(2), divyield=None, cotacao=None),
         fundamental("A", jan(3), cotacao=9.0),
     ]
-    quotes = [quote("A", jan(2), 10.0)]
-    inputs = inputs_of(spark, tmp_path, bronze_fundamentals=late, bronze_quotes=quotes)
-    assert tuples(job.catch_up(inputs), "cotacao", "day") == [(9, jan(3)), (10, jan(5))]
-
-
-def test_a_trade_waits_for_its_quote_and_takes_a_late_earlier_one(spark, tmp_path, warehouse):
-    job = trading.TradePricing(warehouse)
+    write_inputs(inputs.folder, bronze_fundamentals=late, bronze_quotes=[quote("A", jan(2), 10.0)])
+    assert tuples(job.catch_up(), "cotacao", "day") == [(9, jan(3)), (10, jan(5))]
+
+
+def test_a_running_job_uses_quotes_that_came_after_its_start(inputs, warehouse):
+    job = feeds.OpportunityAlerts(inputs, warehouse)
+    queries = job.start("200 milliseconds")
+    try:
+        write_inputs(inputs.folder, bronze_quotes=[quote("A", jan(2), 7.0)])
+        write_inputs(inputs.folder, bronze_fundamentals=[fundamental("A", jan(2), cotacao=None)])
+        # The first wait may end with a look for files that began before they were written.
+        for query in queries:
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert tuples(job.read(), "ticker", "cotacao") == [("A", 7)]
+
+
+def test_a_trade_waits_for_its_quote_and_takes_a_late_earlier_one(inputs, warehouse):
+    job = trading.TradePricing(inputs, warehouse)
     earlier, later = quote("A", jan(2), 2.0), quote("A", jan(2), 3.0)
 
     def priced_after(**arrived):
-        priced = job.catch_up(inputs_of(spark, tmp_path, **arrived))
-        return tuples(priced, "quantidade", "valor_total")
+        write_inputs(inputs.folder, **arrived)
+        return tuples(job.catch_up(), "quantidade", "valor_total")
 
     assert priced_after(bronze_trades=[trade(1, "A", jan(2), -10)]) == []
     assert priced_after(bronze_quotes=[later]) == [(-10, 30)]
