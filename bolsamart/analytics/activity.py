@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bolsamart.functions.totals import sums
 from bolsamart.operators.cooccurrence import top_partners
-from bolsamart.operators.joins import lookup
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.similarity import similar_sets
 from bolsamart.scratch import materialize
@@ -14,28 +14,36 @@ from bolsamart.sources.views import POSITION, TICKER_DAY, daily_indicators, effe
 
 
 def flows_rollup(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Purchases and sales at same-day prices by year, month and asset type, with subtotals."""
-    prices = daily_indicators(fundamentals, quotes).where("cotacao > 0")
-    typed = effective_trades(trades.fillna({"tipo_ativo": "unknown"}), "tipo_ativo")
-    levels, totals = ["ano", "mes", "tipo_ativo"], ["trades", "priced", "users", "bought", "sold"]
-    # The rollup copies its input once per level, so each user's trades are summed up first.
+    """Purchases and sales at same-day prices by year, month and asset type, with subtotals.
+
+    Trades are summed per ticker and day before they meet a price, and per user before the rollup
+    copies them to each level. So no step sees the single trades of a hot ticker or user.
+    """
+    levels, sides = ["ano", "mes", "tipo_ativo"], ["bought", "sold"]
+    moves = effective_trades(trades.fillna({"tipo_ativo": "unknown"}), "tipo_ativo")
+    period = {"ano": F.year("day"), "mes": F.month("day")}
+    per_user = (
+        moves.withColumns(period).groupBy(*levels, "usuario_id").agg(F.count("*").alias("trades"))
+    )
+    values = (
+        moves.groupBy(*TICKER_DAY, "tipo_ativo")
+        .agg(F.count("*").alias("priced"), *sums(*sides))
+        .join(daily_indicators(fundamentals, quotes).where("cotacao > 0"), TICKER_DAY)
+        .withColumns(period | {side: F.col(side) * F.col("cotacao") for side in sides})
+        .groupBy(*levels)
+        .agg(*sums("priced", *sides))
+    )
     return (
-        lookup(typed, prices, TICKER_DAY)
-        .withColumns({"ano": F.year("day"), "mes": F.month("day")})
-        .groupBy(*levels, "usuario_id")
-        .agg(
-            F.count("*").alias("trades"),
-            F.count("cotacao").alias("priced"),
-            *(F.sum(F.col("cotacao") * F.col(side)).alias(side) for side in ("bought", "sold")),
-        )
+        per_user.unionByName(values, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("level"),
             F.count_distinct("usuario_id").alias("users"),
-            *(F.sum(name).alias(name) for name in totals if name != "users"),
+            *sums("trades", "priced", *sides),
         )
-        .fillna({"ano": 0, "mes": 0, "tipo_ativo": "*", "bought": 0, "sold": 0})
-        .select("level", *levels, *totals)
+        .fillna(0)
+        .fillna("*")
+        .select("level", *levels, "trades", "priced", "users", *sides)
     )
 
 

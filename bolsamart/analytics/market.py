@@ -100,11 +100,9 @@ def sector_relative_valuation(fundamentals: DataFrame, quotes: DataFrame) -> Dat
         .overall(peers=row_count())
         .overall(low_middle=min_of(middle), high_middle=max_of(middle))
     )
-    return sectors.rows.select(
-        *("day", "ticker", "sector", "p_l", "peers"),
-        ((F.col("low_middle") + F.col("high_middle")) / 2).alias("sector_median"),
-        (F.col("below") / F.col("peers")).alias("cheaper_share"),
-    )
+    median = ((F.col("low_middle") + F.col("high_middle")) / 2).alias("sector_median")
+    cheaper_share = (F.col("below") / F.col("peers")).alias("cheaper_share")
+    return sectors.rows.select("day", "ticker", "sector", "p_l", "peers", median, cheaper_share)
 
 
 def top_correlations(

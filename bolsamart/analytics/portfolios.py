@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bolsamart.functions.totals import sums
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.days import (
     broadcast_daily,
@@ -177,7 +178,7 @@ def _cash_flows(trades: DataFrame, quotes: DataFrame) -> DataFrame:
             F.when(is_final, F.abs(final_value)).otherwise(F.col("gross")).alias("gross"),
         )
         .groupBy("usuario_id", "age")
-        .agg(*(F.sum(name).alias(name) for name in ("trades", "net", "gross")))
+        .agg(*sums("trades", "net", "gross"))
     )
 
 

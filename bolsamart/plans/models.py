@@ -40,7 +40,7 @@ def fair_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day forecasts of each ticker's volume through the last month, beside the outcome.
 
-    It helps to judge whether an opportunity can be bought without moving its price. Values are
+    It helps to tell whether an opportunity can be bought without moving its price. Values are
     logarithms of one plus the volume, and `previous` is the naive forecast to beat.
     """
     return regressions.volume_forecasts(Inputs(spark, data_dir).quotes)

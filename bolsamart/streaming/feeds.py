@@ -18,7 +18,6 @@ from bolsamart.schemas import (
     INDICATORS,
     STATE_FIELDS,
 )
-from bolsamart.session import concurrently
 from bolsamart.sources import fetches
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
@@ -44,11 +43,8 @@ class _FetchJob(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self._parse(batch).persist()
         try:
-            concurrently(
-                self.spark,
-                lambda: self._store_usable(parsed.where("problem IS NULL"), batch_id),
-                lambda: merge_once(self.unusable, fetches.unusable(parsed), batch_id),
-            )
+            merge_once(self.unusable, fetches.unusable(parsed), batch_id)
+            self._store_usable(parsed.where("problem IS NULL"), batch_id)
         finally:
             parsed.unpersist()
 

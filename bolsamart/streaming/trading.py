@@ -6,9 +6,10 @@ therefore appends its own totals to a table, in which they add up.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bolsamart.functions.totals import sums
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.days import collect_days
 from bolsamart.operators.joins import lookup
@@ -20,10 +21,6 @@ from bolsamart.storage.table import Table
 from bolsamart.streaming.base import StreamingJob, has_batch, merge_once, revise_once
 
 
-def _sums(*names: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in names]
-
-
 class Positions(StreamingJob):
     """Keeps every user's share positions, closed and negative ones included."""
 
@@ -50,7 +47,7 @@ class Positions(StreamingJob):
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*POSITION).agg(
-            *_sums("bought", "sold", "quantity", "trades"), F.max("last_date").alias("last_date")
+            *sums("bought", "sold", "quantity", "trades"), F.max("last_date").alias("last_date")
         )
 
 
@@ -81,7 +78,7 @@ class WeeklyFlows(StreamingJob):
     @staticmethod
     def _totals(rows: DataFrame) -> DataFrame:
         weeks = rows.groupBy("ticker", "week_start")
-        return weeks.agg(*_sums("purchases", "sales", "bought", "sold"))
+        return weeks.agg(*sums("purchases", "sales", "bought", "sold"))
 
 
 class TradePricing(StreamingJob):

@@ -16,11 +16,11 @@ from tests.support import fetch, fundamental, html_table, quote, trade, user
 DAYS = [date(2024, 11, 28) + timedelta(days=2 * step) for step in range(28)]
 TICKERS = ["HOTT3", "AAAA3", "AAAA4", "BBBB3", "CCCC11", "DDDD3", "EEEE3", "ÉÉÉÉ3"]
 ODD_TICKERS = [None, "", " ", "aaaa3", " AAAA3 ", "O'NE3", "\U0001f4c8", "Ａ"]
-PAGE_HEADERS = [
-    *("Papel", "Cotação", "P/L", "P/VP", "PSR", "Div.Yield", "P/Ativo", "P/Cap.Giro", "P/EBIT"),
-    *("P/Ativ Circ.Liq", "EV/EBIT", "EV/EBITDA", "Mrg Ebit", "Mrg. Líq.", "Liq. Corr.", "ROIC"),
-    *("ROE", "Liq.2meses", "Patrim. Líq", "Dív.Brut/ Patrim.", "Cresc. Rec.5a"),
-]
+PAGE_HEADERS = (
+    "Papel|Cotação|P/L|P/VP|PSR|Div.Yield|P/Ativo|P/Cap.Giro|P/EBIT|P/Ativ Circ.Liq|EV/EBIT|"
+    "EV/EBITDA|Mrg Ebit|Mrg. Líq.|Liq. Corr.|ROIC|ROE|Liq.2meses|Patrim. Líq|Dív.Brut/ Patrim.|"
+    "Cresc. Rec.5a"
+).split("|")
 ODD_PERCENTS = [None, "", "-", "n/d", "−1,0%", "10,00%", " 12,5% ", "1.234,56%", "-3%", "1e3"]
 
 
