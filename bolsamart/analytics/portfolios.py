@@ -17,7 +17,7 @@ from bolsamart.operators.days import (
     listed_days,
 )
 from bolsamart.operators.internal_rate import internal_rate
-from bolsamart.operators.joins import as_of_join, lookup, with_group_totals
+from bolsamart.operators.joins import as_of_join, lookup, salted_lookup, with_group_totals
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import (
     POSITION,
@@ -132,8 +132,9 @@ def daily_values(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     spans = _holding_spans(moves, days, len(quote_days))
     series = _price_series(quotes, days, len(quote_days))
     start, stop, first_priced = F.col("start"), F.col("stop"), F.col("first_priced")
+    priced = salted_lookup(spans, series, ["ticker"], salt_by=["usuario_id"], sized_like=moves)
     return (
-        lookup(spans, series, ["ticker"], "inner", where=stop > first_priced)
+        priced.where(stop > first_priced)
         .withColumn("start", F.greatest(start, first_priced))
         .withColumn("closes", F.slice("closes", start - first_priced + 1, stop - start))
         # Rebalancing on a hash, not the user itself, leaves Spark free to split a hot user.

@@ -13,7 +13,7 @@ from bolsamart.functions.logic import all_of, any_of, is_true
 from bolsamart.functions.screen import VALUE_SCREEN, Rule, Screen, passes
 from bolsamart.functions.trades import is_sale
 from bolsamart.operators.days import broadcast_daily, collect_days, day_sequence, listed_days
-from bolsamart.operators.joins import lookup
+from bolsamart.operators.joins import salted_lookup
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.running import OrderedGroups
 from bolsamart.scratch import materialize
@@ -170,7 +170,7 @@ def purchases_on_screen(
     verdicts = daily_screen(fundamentals, quotes, screen).select(*TICKER_DAY, "passes")
     purchases = dated_trades(trades).where((F.col("quantidade") > 0) & ~is_sale())
     return (
-        lookup(purchases, verdicts, TICKER_DAY)
+        salted_lookup(purchases, verdicts, TICKER_DAY, salt_by=["line_id"])
         .groupBy("usuario_id")
         .agg(
             F.count("*").alias("purchases"),

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from bolsamart.functions.logic import all_of, is_true
 
+# `salted_lookup` samples this share of the rows, and salts the keys that it finds to be hottest.
+SAMPLED_SHARE = 0.002
+ROWS_PER_SALT = 100_000
+MAX_SALTED_KEYS = 50
+# `many_to_many_join` multiplies its rows, so it needs a salt for far fewer of them.
 BLOCK_ROWS = 500
 
 
@@ -43,6 +48,44 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_by_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts each hot key needs. Several per partition are enough to even them out."""
+    needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT))
+    salts = F.least(needed, F.lit(8 * _shuffle_partitions(rows))).alias("salts")
+    sampled = rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).agg(salts)
+    return dict(sampled.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS))
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: Sequence[str],
+    where: Column | None = None,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup` that first deals the rows of its hottest keys out by the `salt_by` columns.
+
+    Spark judges skew by compressed bytes, so it can overlook a flood of nearly equal rows. This
+    counts them, in a sample of `rows` or of a cheaper frame that is `sized_like` them. Any further
+    hot keys are left to Spark. The result does not depend on the sample.
+    """
+    hot = _salts_by_hash(rows if sized_like is None else sized_like, keys)
+    if not hot:
+        return lookup(rows, table, keys, how, where=where)
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.coalesce(salts_by_hash.cast("map<bigint, int>")[F.xxhash64(*keys)], F.lit(1))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how, where=where).drop("_salt")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never gathers a group's rows.
 
@@ -56,12 +99,18 @@ def _week(day: Column | str) -> Column:
     return F.floor(F.unix_date(day) / 7)
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, key: str, last_day: date | None) -> DataFrame:
+def as_of_join(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    last_day: date | None,
+    salt_by: Sequence[str] = ("line_id",),
+) -> DataFrame:
     """Give each row the latest `history` row of its key on or before its `day`, however old.
 
     `history` has one row per key and `day`, none after `last_day`; its day is returned as
     `as_of_day`. Each history row is listed under the weeks in which it is the latest. The join is
-    then on key and week: a hot key is spread out, and a row meets at most seven candidates.
+    then a `salted_lookup` on key and week, in which a row meets at most seven candidates.
     """
     day, since, until = F.col("day"), F.col("as_of_day"), F.col("_until")
     end = F.lit(last_day).cast("date")
@@ -72,7 +121,8 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, last_day: date | N
     )
     weekly = rows.withColumn("_week", _week(F.when(day > end, end).otherwise(day)))
     is_current = (since <= day) & (until.isNull() | (day < until))
-    return lookup(weekly, spans, [key, "_week"], where=is_current).drop("_week", "_until")
+    joined = salted_lookup(weekly, spans, [key, "_week"], salt_by=salt_by, where=is_current)
+    return joined.drop("_week", "_until")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str) -> DataFrame:
@@ -81,12 +131,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str, left_id: str)
     Such a key has little input but much output, which Spark's own skew handling does not see.
     So its left rows are salted by `left_id`, with one salt per `BLOCK_ROWS` of them.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = left.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_salts"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         rows = lookup(side, salts, [key], "inner").withColumn("_salt", salt).drop("_salts")
-        return rows.repartition(tasks, key, "_salt")
+        return rows.repartition(_shuffle_partitions(rows), key, "_salt")
 
     dealt = salted(left, F.pmod(F.xxhash64(left_id), "_salts"))
     copied = salted(right, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))

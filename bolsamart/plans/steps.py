@@ -93,5 +93,5 @@ def junk_dim_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed trade line's signed quantity and same-day value, without building the star."""
     inputs = Inputs(spark, data_dir)
-    priced = facts.same_day_priced(inputs.trades, inputs.fundamentals, inputs.quotes)
+    priced = facts.same_day_priced(inputs.trades, inputs.fundamentals, inputs.quotes, ["line_id"])
     return priced.select("line_id", "quantidade", "cotacao", "valor_total")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.totals import sums
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.days import collect_days
-from bolsamart.operators.joins import lookup
+from bolsamart.operators.joins import salted_lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.session import concurrently
 from bolsamart.sources.views import POSITION, TICKER_DAY, dated_trades, effective_trades
@@ -139,7 +139,8 @@ class TradePricing(StreamingJob):
         closes = self._quotes.read_partitions(self._quotes.partitions_of(affected))
         closes = closes.toDF(*TICKER_DAY, "quote_line_id", "close", "quote_batch_id")
         either_is_new = is_new_trade | (F.col("quote_batch_id") == batch_id)
-        valued = lookup(affected, closes, TICKER_DAY, "inner", where=either_is_new).withColumns(
+        quoted = salted_lookup(affected, closes, TICKER_DAY, "inner", salt_by=["line_id"])
+        valued = quoted.where(either_is_new).withColumns(
             {"quantidade": signed_quantity(), "valor_total": F.col("close") * F.col("quantidade")}
         )
         self.priced.loads.append(valued, batch_id=batch_id)

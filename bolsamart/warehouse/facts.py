@@ -11,7 +11,7 @@ from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.conform import conform
 from bolsamart.operators.days import broadcast_daily
-from bolsamart.operators.joins import lookup
+from bolsamart.operators.joins import lookup, salted_lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import GOLD, INDICATORS, STATE_METRICS
 from bolsamart.session import concurrently
@@ -82,23 +82,34 @@ def with_type_key(trades: DataFrame, trade_types: DataFrame, null_safe: bool = F
 
 
 def trade_facts(
-    trades: DataFrame, indicator_rows: DataFrame, calendar: DataFrame, trade_types: DataFrame
+    trades: DataFrame,
+    indicator_rows: DataFrame,
+    calendar: DataFrame,
+    trade_types: DataFrame,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per silver trade, with the indicators of its own date; other days never help."""
+    """One row per silver trade, with the indicators of its own date; other days never help.
+
+    Hot keys are looked for in `trades` or, if those are not stored, in lines `sized_like` them.
+    """
     snapshot = ["ticker", "tempo_id"]
     first = first_per_key(indicator_rows.dropna(subset=snapshot), snapshot, ["id"]).drop("id")
     keyed = _with_date_key(with_type_key(dated_trades(trades), trade_types), calendar)
-    return conform(valued(lookup(keyed, first, snapshot)), GOLD["fact_negociacoes"])
+    sampled = _with_date_key(dated_trades(trades if sized_like is None else sized_like), calendar)
+    priced = salted_lookup(keyed, first, snapshot, salt_by=["id"], sized_like=sampled)
+    return conform(valued(priced), GOLD["fact_negociacoes"])
 
 
-def same_day_priced(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
+def same_day_priced(
+    trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame, trade_key: Sequence[str]
+) -> DataFrame:
     """Trades with the price and value that their fact would have, from the landed snapshots."""
     named = fundamentals.where("ticker IS NOT NULL").select(*TICKER_DAY, *ARRIVAL, "cotacao")
     own_prices = first_per_key(named, TICKER_DAY, ARRIVAL).drop(*ARRIVAL)
     prices = with_quote_fallback(own_prices, quotes, ARRIVAL).select(
         "ticker", F.col("day").alias("data_movimentacao"), F.col("cotacao").cast("float")
     )
-    return valued(lookup(trades, prices, ["ticker", "data_movimentacao"]))
+    return valued(salted_lookup(trades, prices, ["ticker", "data_movimentacao"], salt_by=trade_key))
 
 
 def conformed_trade_keys(trades: DataFrame, kept_quotes: DataFrame, users: DataFrame) -> DataFrame:
@@ -120,6 +131,8 @@ def conformed_trade_keys(trades: DataFrame, kept_quotes: DataFrame, users: DataF
     listed = lookup(users, people, USER, null_safe=True)
     user_keys = listed.select(F.col("id").alias("usuario_id"), "user_key")
 
-    keyed = with_type_key(dated_trades(trades), types, null_safe=True)
-    keyed = lookup(lookup(keyed, asset_keys, TICKER_DAY), user_keys, ["usuario_id"])
+    lines = dated_trades(trades)
+    keyed = with_type_key(lines, types, null_safe=True)
+    for table, keys in ((asset_keys, TICKER_DAY), (user_keys, ["usuario_id"])):
+        keyed = salted_lookup(keyed, table, keys, salt_by=["line_id"], sized_like=lines)
     return keyed.select("line_id", "asset_key", "user_key", F.col("tipo_id").alias("tipo_key"))

@@ -26,6 +26,7 @@ from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.silver import numbered_trades
 
 _PLACE_ON_PAGE = ["page_no", "row_no"]
+_PLACE_IN_SHEETS = ["usuario_id", "row_no"]
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def build_trade_star(inputs: Inputs, warehouse: Warehouse) -> None:
         lambda: numbered_trades(inputs.trades),
         lambda: gold.rebuild(warehouse, "dim_tipo", dimension(inputs.trades, TRADE_TYPE)),
     )
-    trade_facts = facts.trade_facts(trades, indicators, kept.calendar, types)
+    trade_facts = facts.trade_facts(trades, indicators, kept.calendar, types, inputs.trades)
     concurrently(
         inputs.spark,
         lambda: warehouse.gold("fact_negociacoes").replace(trade_facts),
@@ -124,5 +125,5 @@ def price_sheets(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFr
     """Land and type the listed users' saved sheets, and value their trades at same-day prices."""
     landed = bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
     trades = _stored_in_silver(warehouse, "sheet_trades", BRONZE["negociacoes"], landed)
-    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes)
+    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, _PLACE_IN_SHEETS)
     return priced.drop(*TRADE_TYPE, "extracted_date")

@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from bolsamart.operators import joins
 from bolsamart.operators.slices import SLICE_ROWS_SETTING
 from bolsamart.plans.catalog import JOBS
 from bolsamart.plans.equivalents import has_equivalent
@@ -23,7 +24,7 @@ READERS = [
 ]
 CASES = [*((name, "odd") for name in STATED_IN_SQL), *((name, "sample") for name in READERS)]
 
-# No result may depend on the time zone, or on how finely the rows are sliced.
+# No result may depend on the time zone, or on how finely the rows are sliced and salted.
 AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Kiritimati", SLICE_ROWS_SETTING: "40"}
 
 
@@ -43,7 +44,13 @@ def outcomes(request, spark, odd_dir, data_root):
         for item in request.session.items
         if item.module is request.module
     ]
-    with settings(spark, AWKWARD_SETTINGS), ThreadPoolExecutor(4) as pool:
+    with (
+        pytest.MonkeyPatch.context() as patched,
+        settings(spark, AWKWARD_SETTINGS),
+        ThreadPoolExecutor(4) as pool,
+    ):
+        patched.setattr(joins, "SAMPLED_SHARE", 0.5)
+        patched.setattr(joins, "ROWS_PER_SALT", 4)
         return {
             (name, tables): pool.submit(check, spark, name, folders[tables])
             for name, tables in selected

@@ -45,6 +45,23 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 0.5)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    key = F.when(F.col("id") < 600, 7).when(F.col("id") < 700, F.col("id"))
+    rows, table = spark.range(1300).withColumn("key", key), spark.range(650).toDF("key")
+    unmerged_shuffle = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, unmerged_shuffle):
+        joined = joins.salted_lookup(rows, table, ["key"], how, salt_by=["id"])
+        found = tuples(joined, "id", "key", F.spark_partition_id())
+    assert [row[:2] for row in found] == tuples(rows.join(table, "key", how), "id", "key")
+    assert max(Counter(row[2] for row in found).values()) < 0.45 * len(found)
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = spark.createDataFrame([("a",), (None,)], "key string")
     table = spark.createDataFrame([("a", 1), (None, 2)], "key string, found int")
@@ -64,13 +81,13 @@ def test_as_of_join_finds_the_latest_earlier_row_however_old(spark):
     unmatched = [("a", None), ("b", jan(9)), (None, jan(9))]
     rows = spark.createDataFrame([*(("a", day) for day in asked), *unmatched], history.schema)
     latest = {day: max((at for at in known if at <= day), default=None) for day in sorted(asked)}
-    assert tuples(joins.as_of_join(rows, history, "key", jan(28))) == [
+    assert tuples(joins.as_of_join(rows, history, "key", jan(28), salt_by=["day"])) == [
         *(("a", day, found) for day, found in latest.items()),
         *((*row, None) for row in unmatched),
     ]
 
 
-def test_salted_join_equals_a_plain_one(spark, monkeypatch):
+def test_many_to_many_join_equals_a_plain_one(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_ROWS", 4)
     left = spark.range(40).select(F.least("id", F.lit(5)).alias("key"), "id")
     right = left.toDF("key", "other")
