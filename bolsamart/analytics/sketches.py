@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bolsamart.functions.totals import sums
 from bolsamart.sources.views import TICKER_DAY, daily_fundamentals, dated_trades
 from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
@@ -19,6 +20,8 @@ PERCENTILES = (10, 50, 90)
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
+# How many tasks share the first step of merging one year's sketches.
+_FIRST_MERGERS = 1000
 
 
 def trader_summaries_table(warehouse: Warehouse) -> Table:
@@ -79,16 +82,22 @@ def indicator_quantiles(
 def heavy_tickers(trades: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The tickers with at least `min_share` of a year's trades, and perhaps some just below it.
 
-    A frequent-items sketch of this size miscounts by under a twentieth of `min_share`, so a cut
-    at three quarters of it misses no heavy ticker.
+    A frequent-items sketch of this size miscounts by under a fifth of `min_share`, so a cut at
+    three quarters of it misses no heavy ticker. Every task builds one for the current year, so
+    they are merged in two steps.
     """
-    reported, tracked = math.ceil(2 / min_share), math.ceil(100 / min_share)
-    frequent = F.call_function("approx_top_k", F.col("ticker"), F.lit(reported), F.lit(tracked))
+    reported, tracked = F.lit(math.ceil(2 / min_share)), F.lit(math.ceil(15 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("ticker"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, reported)
     return (
         dated_trades(trades)
         .dropna(subset=TICKER_DAY)
-        .groupBy(F.year("day").alias("ano"))
-        .agg(F.count("*").alias("year_trades"), frequent.alias("frequent"))
+        .withColumn("merger", F.spark_partition_id() % _FIRST_MERGERS)
+        .groupBy(F.year("day").alias("ano"), "merger")
+        .agg(F.count("*").alias("year_trades"), sketch.alias("sketch"))
+        .groupBy("ano")
+        .agg(*sums("year_trades"), frequent.alias("frequent"))
         .select("ano", F.inline("frequent").alias("ticker", "trades"), "year_trades")
         .where(F.col("trades") >= 0.75 * min_share * F.col("year_trades"))
     )

@@ -6,13 +6,13 @@ holds its ticker and day. So repeats within one file all stay, and so do rows wi
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.parsing import percent_fraction
@@ -71,6 +71,13 @@ def silver_values(lines: DataFrame) -> DataFrame:
     return parsed.withColumnsRenamed(SILVER_NAMES)
 
 
+def _is_in(files: Collection[SnapshotFile]) -> Column:
+    """Whether a line belongs to one of some files. The test on its day can prune partitions."""
+    name = F.concat_ws("/", *(F.col(part).cast("string") for part in SnapshotFile._fields))
+    days, names = {file.day for file in files}, [file.name for file in files]
+    return F.col("day").isin(sorted(days)) & name.isin(names)
+
+
 def first_writes(
     lines: DataFrame,
     files: Collection[SnapshotFile] | None = None,
@@ -78,22 +85,25 @@ def first_writes(
 ) -> DataFrame:
     """The lines that silver keeps.
 
-    `files` lists those of `lines` and of the `stored` silver rows. Only on a day with several
-    can a line lose, so all other days pass without a shuffle.
+    `files` lists those of `lines`, and one of origin `STORED` for each day of the `stored` silver
+    rows. The first file of a day loses no line, so only those of reruns are joined.
     """
-    files_per_day = Counter(file.day for file in (files_of(lines) if files is None else files))
-    contested_days = [day for day, count in files_per_day.items() if count > 1]
-    if not contested_days:
+    in_order = sorted(files_of(lines) if files is None else files)
+    reruns = [file for before, file in pairwise(in_order) if file.day == before.day]
+    if not reruns:
         return lines
-    is_contested = F.col("day").isin(contested_days)
     claims = lines.select(*TICKER_DAY, "origin", "run_no")
     if stored is not None:
         claims = claims.union(stored.select("ticker", "extracted_date", F.lit(STORED), F.lit(0)))
-    file = F.struct("origin", "run_no")
-    firsts = claims.where(is_contested).groupBy(*TICKER_DAY).agg(F.min(file).alias("first_file"))
-    is_later = file > F.col("first_file")
-    kept = lookup(lines.where(is_contested), firsts, TICKER_DAY, "left_anti", where=is_later)
-    return lines.where(~is_contested).union(materialize(kept))
+    turn, is_rerun = F.struct("origin", "run_no"), _is_in(reruns)
+    firsts = (
+        claims.where(F.col("day").isin([file.day for file in reruns]))
+        .groupBy(*TICKER_DAY)
+        .agg(F.min(turn).alias("first_turn"))
+    )
+    comes_later = turn > F.col("first_turn")
+    added = lookup(lines.where(is_rerun), firsts, TICKER_DAY, "left_anti", where=comes_later)
+    return lines.where(~is_rerun).union(materialize(added))
 
 
 def silver_rows(kept: DataFrame, source: str, after: int = 0) -> DataFrame:
@@ -137,19 +147,15 @@ class PendingLoad:
         """Leave out the files loaded before, whose rows without a ticker would be stored again."""
         offered = files_of(lines)
         files = offered - loaded_files(history)
-        if files != offered:
-            name = F.concat_ws("/", *(F.col(part).cast("string") for part in SnapshotFile._fields))
-            # The test on the day alone is the one that can prune partitions.
-            lines = lines.where(F.col("day").isin([file.day for file in files]))
-            lines = lines.where(name.isin([file.name for file in files]))
-        return cls(history, source, files, lines)
+        pending_lines = lines if files == offered else lines.where(_is_in(files))
+        return cls(history, source, files, pending_lines)
 
     def new_rows(self) -> DataFrame:
         """The silver rows that this load adds, with ids that continue from the stored maximum."""
         days = {file.day for file in self.files}
-        rivals = {file for file in loaded_files(self.history) if file.day in days}
-        stored = self.history.read_partitions(days) if rivals else None
-        kept = first_writes(self.lines, self.files | rivals, stored)
+        stored_days = days & {file.day for file in loaded_files(self.history)}
+        files = self.files | {SnapshotFile(day, STORED, 0) for day in stored_days}
+        kept = first_writes(self.lines, files, self.history.read_partitions(stored_days))
         return silver_rows(kept, self.source, after=self.history.receipt().max_id)
 
     def append(self) -> None:

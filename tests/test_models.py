@@ -80,6 +80,15 @@ def test_heavy_tickers_include_all_over_one_percent(spark, data_dir):
         assert abs(row.trades - counts[key]) <= 0.005 * row.year_trades
 
 
+def test_heavy_tickers_stand_out_among_more_than_the_sketch_can_track(spark):
+    line = F.col("id") % 1000
+    ticker = F.when(line < 10, "HEAVY").when(line < 14, "LIGHT").otherwise(F.hex("id"))
+    dated = spark.range(200_000).withColumn("data_movimentacao", F.lit(jan(2)))
+    trades = dated.withColumn("ticker", ticker)
+    found = tuples(sketches.heavy_tickers(trades))
+    assert found == [(2025, "HEAVY", pytest.approx(2000, abs=400), 200_000)]
+
+
 def test_quantiles_are_values_near_their_rank(spark, data_dir):
     days = frame(data_dir, "first_fundamentals").groupby("day")
     found = screening.approx_indicator_quantiles(spark, data_dir).collect()

@@ -107,6 +107,13 @@ def test_the_first_write_wins_and_a_file_is_loaded_once(spark, tmp_path, warehou
     ]
 
 
+def test_a_stored_row_wins_over_an_earlier_run_that_lands_late(spark, tmp_path, warehouse):
+    for arrived in (quote("A", jan(2), 2.0, run_no=2), quote("A", jan(2), 1.0, run_no=1)):
+        quotes = inputs_of(spark, tmp_path, bronze_quotes=[arrived]).quotes
+        silver.load_snapshots(warehouse, "quotes", landed_lines(quotes))
+    assert tuples(warehouse.silver("quotes").read(), "id", "close") == [(1, 2)]
+
+
 def test_unreadable_percents_are_reported_or_refused(spark, tmp_path, warehouse):
     inputs = inputs_of(spark, tmp_path, bronze_fundamentals=[fundamental("A", jan(2), roe="n/d")])
     lines, history = landed_lines(inputs.fundamentals), warehouse.silver("fundamentals")
