@@ -61,7 +61,7 @@ def _transform(options: Namespace) -> None:
 
 
 def _sql(options: Namespace) -> None:
-    """Answer SQL over a warehouse's gold tables."""
+    """Answer SQL over a warehouse's gold tables, and its silver ones as silver_<name>."""
     _deliver(Warehouse(build_session(), options.warehouse).sql(options.question), options.output)
 
 

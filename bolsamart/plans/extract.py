@@ -11,6 +11,7 @@ from bolsamart.sources.sheets import listed_sheets
 from bolsamart.warehouse import bronze
 from bolsamart.warehouse.layout import Warehouse
 
+# A fixed date and not today's, so that a job called without one always gives the same result.
 DEFAULT_RUN_DATE = date(2025, 3, 31)
 
 
@@ -63,4 +64,5 @@ def upsert_user_trade_files(
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
     bronze.seed_trade_store(warehouse, inputs.trades)
-    return bronze.upsert_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
+    bronze.upsert_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
+    return bronze.stored_trades(warehouse)

@@ -117,7 +117,7 @@ def adhoc_star_query(
     """Answer SQL over the stored `fact_negociacoes`, `dim_tempo` and `dim_tipo`.
 
     The default question sums up each quarter's trading by asset type. Over a lasting warehouse,
-    `Warehouse.sql` answers questions on all seven tables without building anything.
+    `Warehouse.sql` answers questions on all of its tables without building anything.
     """
     warehouse = Warehouse.temporary(spark)
     build_trade_star(Inputs(spark, data_dir), warehouse)

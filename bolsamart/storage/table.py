@@ -2,8 +2,8 @@
 
 Spark writes a load to a folder that is not live, its key is checked on the written files, and
 only then does a small receipt make it visible. A load that stops halfway or fails its check is
-never seen, and the next attempt writes over it. No folder is renamed, so this also holds on
-object stores. A table has one writer at a time.
+never seen, and the next attempt writes over it. This rests on one file appearing, not on renaming
+a folder, which object stores cannot do in one step. A table has one writer at a time.
 
     load=0/, load=1/, ...        one folder per write, with a subfolder per partition if any
     _receipts/0000000003.json    the newest receipt lists the folders that are live

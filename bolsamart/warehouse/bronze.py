@@ -24,6 +24,7 @@ from bolsamart.storage.merged import MergedTable
 from bolsamart.storage.table import Table
 from bolsamart.warehouse.layout import Warehouse
 
+LEDGER_LINE = ["usuario_id", "row_no"]
 # The `row_no` that stands for a sheet itself in the trade store, so that an empty one counts too.
 HEADER_ROW = 0
 # Beyond this many sheets in a run, a folder each would cost more than the trades in them.
@@ -123,18 +124,22 @@ def trade_store(warehouse: Warehouse) -> MergedTable:
     return MergedTable(Table(warehouse.spark, path, schema), _latest_ledgers)
 
 
+def is_seeded(warehouse: Warehouse) -> bool:
+    """Whether the trade store has taken over from the table of landed trades."""
+    return trade_store(warehouse).loads.receipt().notes.get("seeded", False)
+
+
 def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
     """Fill the store with the trades landed before it existed. Does nothing a second time."""
-    loads = trade_store(warehouse).loads
-    if loads.receipt().notes.get("seeded"):
+    if is_seeded(warehouse):
         return
     ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).so_far(row_no=row_count())
     first_versions = ledgers.with_columns(extracted_date=F.col("day"), version=F.lit(0))
-    loads.append(first_versions.rows, seeded=True)
+    trade_store(warehouse).loads.append(first_versions.rows, seeded=True)
 
 
-def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> DataFrame:
-    """Let each sheet, even an empty one, replace its user's ledger. Returns all current trades."""
+def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> None:
+    """Let each sheet, even an empty one, replace its user's ledger in the store."""
     store = trade_store(warehouse)
     headers = sheets.select("usuario_id", F.lit(HEADER_ROW).alias("row_no"))
 
@@ -144,4 +149,8 @@ def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> Da
         store.compact()
 
     _extract_sheets(warehouse, sheets, run_date, add_version)
-    return store.read().where(F.col("row_no") != HEADER_ROW).drop("version")
+
+
+def stored_trades(warehouse: Warehouse) -> DataFrame:
+    """The lines of every user's current ledger."""
+    return trade_store(warehouse).read().where(F.col("row_no") != HEADER_ROW).drop("version")

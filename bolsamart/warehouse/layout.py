@@ -74,7 +74,10 @@ class Warehouse:
         concurrently(self.spark, *steps)
 
     def sql(self, question: str) -> DataFrame:
-        """Answer SQL that names gold tables directly, such as `SELECT * FROM dim_tipo`."""
-        for name in GOLD:
-            self.gold(name).read().createOrReplaceTempView(name)
+        """Answer SQL over gold tables like `dim_tipo`, and silver ones like `silver_tempo`."""
+        for (layer, name), table in self.tables().items():
+            view = name if layer == "gold" else f"{layer}_{name}"
+            # Listing the files of a large table takes a while, so unnamed tables are skipped.
+            if view in question.lower():
+                table.read().createOrReplaceTempView(view)
         return self.spark.sql(question)

@@ -47,7 +47,7 @@ class Run:
         concurrently(
             warehouse.spark,
             self.load_histories,
-            lambda: silver.load_trades(warehouse, inputs.trades),
+            self._load_trades,
             lambda: silver.load_users(warehouse, inputs.users, self.strict),
         )
         self._build_gold()
@@ -60,8 +60,8 @@ class Run:
         def trades() -> None:
             bronze.seed_trade_store(warehouse, inputs.trades)
             sheets = listed_sheets(inputs.sheets, inputs.users)
-            ledgers = bronze.upsert_sheets(warehouse, sheets, self.run_date)
-            silver.load_trades(warehouse, ledgers, ["usuario_id", "row_no"])
+            bronze.upsert_sheets(warehouse, sheets, self.run_date)
+            self._load_trades()
 
         def users() -> None:
             landed = bronze.land_users(warehouse, inputs.users, self.run_date)
@@ -94,6 +94,13 @@ class Run:
         if self.fill_calendar_gaps:
             calendar.fill_gaps(warehouse.silver("tempo"))
 
+    def _load_trades(self) -> None:
+        warehouse = self.warehouse
+        if bronze.is_seeded(warehouse):
+            silver.load_trades(warehouse, bronze.stored_trades(warehouse), bronze.LEDGER_LINE)
+        else:
+            silver.load_trades(warehouse, self.inputs.trades)
+
     def _extract_pages(self) -> DataFrame:
         return bronze.land_pages(self.warehouse, self._due(self.inputs.pages))
 

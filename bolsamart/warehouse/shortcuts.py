@@ -26,7 +26,6 @@ from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.silver import numbered_trades
 
 _PLACE_ON_PAGE = ["page_no", "row_no"]
-_PLACE_IN_SHEETS = ["usuario_id", "row_no"]
 
 
 @dataclass(frozen=True)
@@ -125,5 +124,5 @@ def price_sheets(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFr
     """Land and type the listed users' saved sheets, and value their trades at same-day prices."""
     landed = bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
     trades = _stored_in_silver(warehouse, "sheet_trades", BRONZE["negociacoes"], landed)
-    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, _PLACE_IN_SHEETS)
+    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, bronze.LEDGER_LINE)
     return priced.drop(*TRADE_TYPE, "extracted_date")

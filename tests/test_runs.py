@@ -8,7 +8,7 @@ from bolsamart import cli
 from bolsamart.plans.catalog import JOBS
 from bolsamart.plans.equivalents import equivalent_sql
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
-from bolsamart.plans.runs import daily_run
+from bolsamart.plans.runs import daily_run, transform_warehouse
 from bolsamart.sources.inputs import Inputs
 from bolsamart.warehouse.gold import export
 from bolsamart.warehouse.runs import Run
@@ -63,6 +63,10 @@ def test_one_run_catches_up_on_all_pending_days(spark, odd_dir, tmp_path, expect
     for name, expected in expected_gold.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / "export" / name)), expected)
 
+    # Transforming afterwards keeps what the fetches and sheets have brought.
+    rebuilt = transform_warehouse(spark, odd_dir, root=str(tmp_path)).where("layer = 'gold'")
+    assert tuples(rebuilt.drop("layer")) == tuples(sizes)
+
 
 def test_a_run_without_any_input_exports_seven_empty_tables(spark, tmp_path):
     sizes = daily_run(spark, write_inputs(tmp_path))
@@ -100,7 +104,8 @@ def test_transforming_twice_changes_no_table(spark, odd_dir, warehouse, capsys):
     assert_same_rows(spark.table("silver.quotes"), by_sql(odd_dir, "silver_quotes"))
     for name, job in GOLD_JOBS.items():
         assert_same_rows(spark.table(f"gold.{name}"), by_sql(odd_dir, job))
-    cli.main(["sql", "--warehouse", warehouse.root, "SELECT min(data_str) FROM dim_tempo"])
+    question = "SELECT min(data_str) FROM DIM_TEMPO JOIN silver_tempo USING (id)"
+    cli.main(["sql", "--warehouse", warehouse.root, question])
     assert "2010-01-01" in capsys.readouterr().out
 
 

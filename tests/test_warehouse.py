@@ -66,7 +66,8 @@ def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monk
     )
     for _ in range(3):
         bronze.seed_trade_store(warehouse, inputs.trades)
-        stored = bronze.upsert_sheets(warehouse, inputs.sheets, jan(9))
+        bronze.upsert_sheets(warehouse, inputs.sheets, jan(9))
+        stored = bronze.stored_trades(warehouse)
         assert tuples(stored, "usuario_id", "row_no", "ticker") == [(1, 1, "NEW"), (3, 1, "OLD")]
 
 
