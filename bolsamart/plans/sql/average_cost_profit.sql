@@ -10,7 +10,8 @@ WITH ledgers AS (
         CASE WHEN t[1] > 0
              THEN [book[1] + t[1], (book[1] * book[2] + t[1] * t[2]) / (book[1] + t[1])] || book[3:]
              ELSE [greatest(book[1] + t[1], 0), book[2], book[3] + least(book[1], -t[1]),
-                   book[4] + least(book[1], -t[1]) * t[2], book[5] + least(book[1], -t[1]) * book[2],
+                   book[4] + least(book[1], -t[1]) * t[2],
+                   book[5] + least(book[1], -t[1]) * book[2],
                    book[6] + greatest(-t[1] - book[1], 0)] END,
         [0, 0, 0, 0, 0, 0]::DOUBLE[]) AS totals
     FROM ledgers

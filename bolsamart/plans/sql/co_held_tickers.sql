@@ -6,7 +6,8 @@ WITH held AS (
     HAVING sum(change) > 0
 ), pairs AS (
     SELECT a.ticker, b.ticker AS other_ticker, count(*) AS common,
-           count(*) * (SELECT count(DISTINCT usuario_id) FROM held) / (a.holders * b.holders) AS lift
+           count(*) * (SELECT count(DISTINCT usuario_id) FROM held) / (a.holders * b.holders)
+               AS lift
     FROM held AS a JOIN held AS b ON a.usuario_id = b.usuario_id AND a.ticker != b.ticker
     GROUP BY a.ticker, b.ticker, a.holders, b.holders
     HAVING common >= 3

@@ -1,14 +1,11 @@
--- uses: winning_pages
+-- uses: winning_pages, expected_headers
 WITH lines AS (
-    SELECT day, page_no, headers, unnest(grid[2:]) AS cells, generate_subscripts(grid[2:], 1) AS row_no
+    SELECT day, page_no, headers, (FROM expected_headers) AS expected, unnest(grid[2:]) AS cells,
+           generate_subscripts(grid[2:], 1) AS row_no
     FROM winning_pages
 ), ordered AS (
     SELECT day, page_no, row_no,
-           list_transform(
-               ['papel', 'cotação', 'p_l', 'p_vp', 'psr', 'divyield', 'p_ativo', 'p_capgiro', 'p_ebit',
-                'p_ativ_circliq', 'ev_ebit', 'ev_ebitda', 'mrg_ebit', 'mrg_líq', 'liq_corr', 'roic',
-                'roe', 'liq2meses', 'patrim_líq', 'dívbrut__patrim', 'cresc_rec5a'],
-               lambda wanted: nullif(cells[list_position(headers, wanted)], '')) AS t,
+           list_transform(expected, lambda name: nullif(cells[list_position(headers, name)], '')) t,
            list_transform(t, lambda cell: TRY_CAST(replace(regexp_extract(
                replace(cell, '.', ''), '^[+-]?[0-9]+(,[0-9]+)?$'), ',', '.') AS DOUBLE)) AS n
     FROM lines

@@ -1,7 +1,5 @@
--- uses: page_grids
+-- uses: page_grids, expected_headers
 SELECT raw_header, header, count(*) AS occurrences, min(day) AS first_day, max(day) AS last_day,
-       header IN ('papel', 'cotação', 'p_l', 'p_vp', 'psr', 'divyield', 'p_ativo', 'p_capgiro', 'p_ebit',
-                  'p_ativ_circliq', 'ev_ebit', 'ev_ebitda', 'mrg_ebit', 'mrg_líq', 'liq_corr', 'roic',
-                  'roe', 'liq2meses', 'patrim_líq', 'dívbrut__patrim', 'cresc_rec5a') AS expected
+       list_contains((FROM expected_headers), header) AS expected
 FROM (SELECT day, unnest(grid[1]) AS raw_header, unnest(headers) AS header FROM page_grids)
 GROUP BY raw_header, header

@@ -1,11 +1,5 @@
--- uses: page_grids
-WITH compared AS (
-    SELECT fetch_id, day, headers,
-           ['papel', 'cotação', 'p_l', 'p_vp', 'psr', 'divyield', 'p_ativo', 'p_capgiro', 'p_ebit',
-            'p_ativ_circliq', 'ev_ebit', 'ev_ebitda', 'mrg_ebit', 'mrg_líq', 'liq_corr', 'roic',
-            'roe', 'liq2meses', 'patrim_líq', 'dívbrut__patrim', 'cresc_rec5a'] AS expected
-    FROM page_grids
-)
+-- uses: page_grids, expected_headers
+WITH compared AS (SELECT *, (FROM expected_headers) AS expected FROM page_grids)
 SELECT fetch_id, header, day,
        CASE WHEN NOT list_contains(headers, header) THEN 'missing'
             WHEN NOT list_contains(expected, header) THEN 'unexpected'

@@ -1,5 +1,6 @@
 -- uses: valued_positions, first_fundamentals
-WITH yields AS (SELECT DISTINCT ON (ticker) ticker, divyield FROM first_fundamentals ORDER BY day DESC)
+WITH yields AS (SELECT DISTINCT ON (ticker) ticker, divyield FROM first_fundamentals
+                ORDER BY day DESC)
 SELECT usuario_id, coalesce(sector, 'unknown') AS sector, count(*) AS holdings,
        sum(held.market_value) AS market_value,
        sum(held.market_value) / sum(sum(held.market_value)) OVER (PARTITION BY usuario_id) AS share,

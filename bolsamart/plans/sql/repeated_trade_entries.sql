@@ -1,4 +1,5 @@
-SELECT line_id, usuario_id, first(line_id) OVER entry AS original_line_id, rank() OVER entry AS copy_no
+SELECT line_id, usuario_id, first(line_id) OVER entry AS original_line_id,
+       rank() OVER entry AS copy_no
 FROM bronze_trades
 WINDOW entry AS (
     PARTITION BY usuario_id, data_movimentacao, quantidade, lower(trim(ticker, ' ')),

@@ -6,7 +6,8 @@ WITH members AS (
     FROM usable_payloads
 ), typed AS (
     SELECT *,
-           list_transform(found, lambda v: CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END) AS t,
+           list_transform(found, lambda v: CASE WHEN json_type(v) = 'VARCHAR' THEN v ->> '$' END)
+               AS t,
            list_transform(found, lambda v:
                CASE WHEN json_type(v) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN v::VARCHAR END) AS n
     FROM members

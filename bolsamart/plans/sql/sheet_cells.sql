@@ -16,6 +16,7 @@ WITH sheets AS (
 )
 SELECT usuario_id, row_no,
        list_transform(
-           ['tipo_ativo', 'ticker', 'data_movimentacao', 'quantidade', 'tipo_acao', 'tipo_negociacao'],
+           ['tipo_ativo', 'ticker', 'data_movimentacao', 'quantidade', 'tipo_acao',
+            'tipo_negociacao'],
            lambda wanted: nullif(cells[list_position(headers, wanted)], '')) AS t
 FROM lines

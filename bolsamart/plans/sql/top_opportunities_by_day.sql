@@ -5,7 +5,8 @@ WITH ranked AS (
     FROM screened_days
     WHERE passes
 )
-SELECT day, (rank() OVER (PARTITION BY day ORDER BY cheap_rank + quality_rank, ticker))::INT AS place,
+SELECT day, (rank() OVER (PARTITION BY day ORDER BY cheap_rank + quality_rank, ticker))::INT
+           AS place,
        ticker, cheap_rank, quality_rank, ev_ebit, roic
 FROM ranked
 QUALIFY place <= 10
