@@ -10,7 +10,13 @@ from bolsamart.operators.cooccurrence import top_partners
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.similarity import similar_sets
 from bolsamart.scratch import materialize
-from bolsamart.sources.views import POSITION, TICKER_DAY, daily_indicators, effective_trades
+from bolsamart.sources.views import (
+    POSITION,
+    TICKER_DAY,
+    daily_indicators,
+    effective_trades,
+    join_daily,
+)
 
 
 def flows_rollup(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -22,13 +28,11 @@ def flows_rollup(trades: DataFrame, fundamentals: DataFrame, quotes: DataFrame)
     levels, sides = ["ano", "mes", "tipo_ativo"], ["bought", "sold"]
     moves = effective_trades(trades.fillna({"tipo_ativo": "unknown"}), "tipo_ativo")
     period = {"ano": F.year("day"), "mes": F.month("day")}
-    per_user = (
-        moves.withColumns(period).groupBy(*levels, "usuario_id").agg(F.count("*").alias("trades"))
-    )
+    lines = F.count("*")
+    per_user = moves.withColumns(period).groupBy(*levels, "usuario_id").agg(lines.alias("trades"))
+    daily = moves.groupBy(*TICKER_DAY, "tipo_ativo").agg(lines.alias("priced"), *sums(*sides))
     values = (
-        moves.groupBy(*TICKER_DAY, "tipo_ativo")
-        .agg(F.count("*").alias("priced"), *sums(*sides))
-        .join(daily_indicators(fundamentals, quotes).where("cotacao > 0"), TICKER_DAY)
+        join_daily(daily, daily_indicators(fundamentals, quotes).where("cotacao > 0"))
         .withColumns(period | {side: F.col(side) * F.col("cotacao") for side in sides})
         .groupBy(*levels)
         .agg(*sums("priced", *sides))

@@ -15,6 +15,7 @@ from bolsamart.sources.views import (
     daily_fundamentals,
     daily_prices,
     daily_quotes,
+    join_daily,
     timeline,
 )
 
@@ -87,11 +88,8 @@ def sector_index(quotes: DataFrame) -> DataFrame:
 
 def sector_relative_valuation(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each positive P/E beside its sector's exact median that day, and the share cheaper."""
-    valued = materialize(
-        daily_fundamentals(fundamentals, "p_l")
-        .join(daily_quotes(quotes, "sector"), TICKER_DAY)
-        .where("p_l > 0 AND sector IS NOT NULL")
-    )
+    paired = join_daily(daily_fundamentals(fundamentals, "p_l"), daily_quotes(quotes, "sector"))
+    valued = materialize(paired.where("p_l > 0 AND sector IS NOT NULL"))
     is_middle = (2 * F.col("position") - F.col("peers")).between(0, 2)
     middle = F.when(is_middle, F.col("p_l"))
     sectors = (

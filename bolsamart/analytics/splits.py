@@ -21,6 +21,7 @@ from bolsamart.sources.views import (
     daily_fundamentals,
     daily_prices,
     effective_trades,
+    join_daily,
     timeline,
 )
 
@@ -41,8 +42,7 @@ def _log_levels(quotes: DataFrame, fundamentals: DataFrame | None) -> DataFrame:
     if fundamentals is None:
         prices = prices.withColumns(dict.fromkeys(["cotacao", "p_vp"], F.lit(None)))
     else:
-        valuations = daily_fundamentals(fundamentals, "cotacao", "p_vp")
-        prices = prices.join(valuations, TICKER_DAY, "left")
+        prices = join_daily(prices, daily_fundamentals(fundamentals, "cotacao", "p_vp"), "left")
     return prices.withColumns(
         {
             "price": F.log("close"),
@@ -129,7 +129,7 @@ def adjusted_history(quotes: DataFrame, fundamentals: DataFrame, trades: DataFra
     An outlier has no `adjusted_close`.
     """
     flows = effective_trades(trades).groupBy(*TICKER_DAY).agg(F.sum("change").alias("change"))
-    days = with_factor(infer_splits(quotes, fundamentals).join(flows, TICKER_DAY, "full"))
+    days = with_factor(join_daily(infer_splits(quotes, fundamentals), flows, "full"))
     change, factor = F.zeroifnull("change"), F.col("factor")
     restated = {
         "adjusted_close": F.when(~F.col("is_outlier"), F.col("close") / factor),

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.operators.joins import lookup, with_group_totals
+from bolsamart.operators.joins import lookup, never_broadcast, with_group_totals
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.running import OrderedGroups, row_count, sum_of
 from bolsamart.scratch import materialize
@@ -68,7 +68,7 @@ def recommend(
         lookup(heads, _chart_entries(charted, bought.count()), ["chart", "position"], "inner")
         .groupBy(*POSITION)
         .agg(F.max(weight / (F.col("all_owned") + PRIOR_TICKERS)).alias("score"))
-        .join(bought, POSITION, "left_anti")
+        .join(never_broadcast(bought), POSITION, "left_anti")
     )
     best = top_per_key(scored, ["usuario_id"], [F.desc("score"), "ticker"], places)
     return best.select("usuario_id", "place", "ticker", "score")

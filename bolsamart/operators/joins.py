@@ -18,6 +18,14 @@ MAX_SALTED_KEYS = 50
 BLOCK_ROWS = 500
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the data just as the other one does.
+
+    From the size of compressed files, Spark can take millions of aggregated rows for a small table.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

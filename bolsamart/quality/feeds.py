@@ -12,6 +12,7 @@ from bolsamart.sources.views import (
     TICKER_DAY,
     daily_fundamentals,
     daily_quotes,
+    join_daily,
     timeline,
     trades_per_day,
 )
@@ -89,8 +90,7 @@ def price_mismatches(
     """The days on which the two feeds' prices, in whole cents, differ beyond the tolerance."""
     price, close = F.round(F.col("cotacao") * 100), F.round(F.col("close") * 100)
     return (
-        daily_fundamentals(fundamentals, "cotacao")
-        .join(daily_quotes(quotes, "close"), TICKER_DAY)
+        join_daily(daily_fundamentals(fundamentals, "cotacao"), daily_quotes(quotes, "close"))
         .where("cotacao != close")
         .where(100 * F.abs(price - close) > tolerance_pct * F.abs(close))
         .withColumn("ratio", F.try_divide("cotacao", "close"))
@@ -112,9 +112,9 @@ def coverage_gaps(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame)
         )
         .where("missed_runs > 0")
     )
+    gap_days = gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
     return (
-        gaps.withColumn("day", F.explode(F.sequence("gap_start", "gap_end")))
-        .join(trades_per_day(trades), TICKER_DAY, "left")
+        join_daily(gap_days, trades_per_day(trades), "left")
         .groupBy(*gaps.columns)
         .agg(F.zeroifnull(F.sum("trades")).alias("trades"))
     )

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from bolsamart.functions.logic import any_of
 from bolsamart.operators.days import days_of
-from bolsamart.sources.views import TICKER_DAY, dated_trades, trades_per_day
+from bolsamart.operators.joins import never_broadcast
+from bolsamart.sources.views import TICKER_DAY, dated_trades, join_daily, trades_per_day
 from bolsamart.warehouse.calendar import build_calendar
 from bolsamart.warehouse.snapshots import repeated_snapshots
 
@@ -20,8 +21,7 @@ def fanout(fundamentals: DataFrame, quotes: DataFrame, trades: DataFrame) -> Dat
     own_rows = F.col("fundamentals_rows")
     joined_rows = own_rows * F.greatest("quote_rows", F.lit(1))
     return (
-        repeated_snapshots(fundamentals, quotes)
-        .join(trades_per_day(trades), TICKER_DAY, "left")
+        join_daily(repeated_snapshots(fundamentals, quotes), trades_per_day(trades), "left")
         .fillna({"trades": 0})
         .withColumn("surplus_indicator_rows", joined_rows - own_rows)
         .withColumn("surplus_trade_rows", F.col("trades") * F.greatest(joined_rows - 1, F.lit(0)))
@@ -37,7 +37,7 @@ def check_lookup(name: str, rows: DataFrame, table: DataFrame, keys: Sequence[st
     present = table.select(*keys).distinct().withColumn("found", F.lit(True))
     is_incomplete = any_of(map(F.isnull, keys))
     is_unmatched = F.isnull("found") & ~is_incomplete
-    return wanted.join(present, list(keys), "left").select(
+    return wanted.join(never_broadcast(present), list(keys), "left").select(
         F.lit(name).alias("check_name"),
         F.zeroifnull(F.sum("uses")).alias("checked"),
         F.zeroifnull(F.sum(F.when(is_incomplete, F.col("uses")))).alias("null_keys"),

@@ -13,6 +13,7 @@ from bolsamart.functions.logic import is_true
 from bolsamart.functions.parsing import percent_fraction
 from bolsamart.functions.screen import Screen, passes
 from bolsamart.functions.trades import is_sale, signed_quantity
+from bolsamart.operators.joins import never_broadcast
 from bolsamart.operators.pick import first_per_key, last_per_key, top_per_key
 from bolsamart.schemas import BRONZE_NAMES, PERCENT_METRICS
 
@@ -71,10 +72,15 @@ def latest_attribute(quotes: DataFrame, attribute: str) -> DataFrame:
     return _latest_lines(quotes.dropna(subset=attribute)).select("ticker", attribute)
 
 
+def join_daily(one: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two aggregates on ticker and day. No key is hot, and daily views need no new shuffle."""
+    return one.join(never_broadcast(other), TICKER_DAY, how)
+
+
 def daily_indicators(fundamentals: DataFrame, quotes: DataFrame, *metrics: str) -> DataFrame:
     """Daily `cotacao`, with the close as its fallback, other metrics, and `market_cap`."""
     own = daily_fundamentals(fundamentals, *dict.fromkeys(["cotacao", *metrics]))
-    paired = own.join(daily_quotes(quotes, "close", "market_cap"), TICKER_DAY, "left")
+    paired = join_daily(own, daily_quotes(quotes, "close", "market_cap"), "left")
     return paired.withColumn("cotacao", F.coalesce("cotacao", "close")).drop("close")
 
 

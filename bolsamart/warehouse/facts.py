@@ -11,7 +11,7 @@ from bolsamart.functions.screen import VALUE_SCREEN, Screen, passes
 from bolsamart.functions.trades import signed_quantity
 from bolsamart.operators.conform import conform
 from bolsamart.operators.days import broadcast_daily
-from bolsamart.operators.joins import lookup, salted_lookup
+from bolsamart.operators.joins import lookup, never_broadcast, salted_lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import GOLD, INDICATORS, STATE_METRICS
 from bolsamart.session import concurrently
@@ -36,7 +36,7 @@ def with_quote_fallback(
     """
     named = quotes.where("ticker IS NOT NULL").select(*TICKER_DAY, *order, "close")
     first = first_per_key(named, TICKER_DAY, order).select(*TICKER_DAY, "close", *extra)
-    quoted = lookup(fundamentals, first, TICKER_DAY)
+    quoted = lookup(fundamentals, never_broadcast(first), TICKER_DAY)
     return quoted.withColumn("cotacao", F.coalesce("cotacao", "close")).drop("close")
 
 
