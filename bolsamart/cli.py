@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from bolsamart.functions.screen import VALUE_SCREEN, with_thresholds
 from bolsamart.plans.catalog import JOBS
 from bolsamart.session import build_session
 from bolsamart.sources.inputs import Inputs
@@ -39,6 +40,7 @@ def _configured_run(options: Namespace) -> Run:
         since=options.since,
         strict=options.strict,
         fill_calendar_gaps=options.fill_calendar_gaps,
+        screen=with_thresholds(VALUE_SCREEN, **dict(options.threshold)),
     )
 
 
@@ -97,6 +99,11 @@ def _import(options: Namespace) -> None:
     _deliver(IMPORTS[options.kind](build_session(), options.path), options.output)
 
 
+def _threshold(text: str) -> tuple[str, float]:
+    metric, value = text.split("=")
+    return metric, float(value)
+
+
 def _parser() -> ArgumentParser:
     inputs, warehouse, output, dated = (ArgumentParser(add_help=False) for _ in range(4))
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
@@ -106,6 +113,9 @@ def _parser() -> ArgumentParser:
     dated.add_argument("--since", type=date.fromisoformat, help="skip inputs of earlier days")
     dated.add_argument("--strict", action="store_true", help="stop on rejected users or values")
     dated.add_argument("--fill-calendar-gaps", action="store_true", help="add days without a run")
+    dated.add_argument(
+        "--threshold", type=_threshold, action="append", default=[], help="such as roic=0.15"
+    )
 
     parser = ArgumentParser(prog="bolsamart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

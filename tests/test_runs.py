@@ -14,7 +14,16 @@ from bolsamart.warehouse.gold import export
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad
 from tests.odd_tables import DAYS
-from tests.support import assert_same_rows, by_sql, data_files, duck, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_sql,
+    data_files,
+    duck,
+    fundamental,
+    jan,
+    tuples,
+    write_inputs,
+)
 
 GOLD_JOBS = {
     "dim_tempo": "gold_dim_date",
@@ -109,6 +118,17 @@ def test_transforming_twice_changes_no_table(spark, odd_dir, warehouse, capsys):
     assert "2010-01-01" in capsys.readouterr().out
 
 
+def test_a_run_takes_its_date_thresholds_and_gap_filling_from_options(tmp_path, warehouse):
+    returns = {2: "12,00%", 5: "20,00%", 9: "30,00%"}
+    landed = [fundamental("A", jan(day), roic=roic) for day, roic in returns.items()]
+    data_dir = write_inputs(tmp_path / "inputs", bronze_fundamentals=landed)
+    options = ["--run-date", str(jan(8)), "--threshold", "roic=0.15", "--fill-calendar-gaps"]
+    cli.main(["transform", "--inputs", data_dir, "--warehouse", warehouse.root, *options])
+    assert tuples(warehouse.gold("fact_oportunidades").read(), "id") == [(2,)]
+    days = warehouse.sql("SELECT dia FROM dim_tempo WHERE ano = 2025 ORDER BY id")
+    assert [row.dia for row in days.collect()] == [1, 2, 5, 3, 4]
+
+
 def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
