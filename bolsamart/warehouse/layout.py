@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,9 @@ from bolsamart.storage.table import Table
 
 SNAPSHOT_SOURCES = ("fundamentals", "quotes")
 
+# Spark replaces a view by dropping and creating it, and all scratch warehouses share their names.
+_CATALOG_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -64,14 +68,15 @@ class Warehouse:
 
     def register(self) -> None:
         """Create the silver and gold catalog schemas if absent, and publish every table in them."""
-        for layer in ("silver", "gold"):
-            schema = f"{self.schema_prefix}{layer}"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.root}/{layer}'")
-        steps = (
+        steps = [
             partial(table.register, f"{self.schema_prefix}{layer}.{name}")
             for (layer, name), table in self.tables().items()
-        )
-        concurrently(self.spark, *steps)
+        ]
+        with _CATALOG_LOCK:
+            for layer in ("silver", "gold"):
+                schema, location = f"{self.schema_prefix}{layer}", f"{self.root}/{layer}"
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+            concurrently(self.spark, *steps)
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL over gold tables like `dim_tipo`, and silver ones like `silver_tempo`."""

@@ -8,8 +8,10 @@ from bolsamart.functions.screen import VALUE_SCREEN, with_thresholds
 from bolsamart.operators.constraints import ConstraintError
 from bolsamart.operators.days import listed_days
 from bolsamart.plans import gold, quality
+from bolsamart.session import concurrently
 from bolsamart.storage import merged
 from bolsamart.warehouse import bronze, calendar, silver
+from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.snapshots import landed_lines
 from tests.support import (
     fetch,
@@ -175,6 +177,11 @@ def test_opportunities_pass_every_rule_and_keep_each_state_once(spark, tmp_path)
     assert tuples(gold.screen_filter(spark, data_dir, dearer), "ticker") == [("QUOTED",)]
 
 
+def test_scratch_warehouses_can_register_at_the_same_time(spark):
+    concurrently(spark, *(Warehouse.temporary(spark).register for _ in range(8)))
+    assert spark.table("trial_gold.dim_tipo").count() == 0
+
+
 def test_a_threshold_needs_a_rule():
     with pytest.raises(ValueError, match="psr"):
         with_thresholds(VALUE_SCREEN, psr=1)
