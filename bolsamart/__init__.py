@@ -1,3 +1,10 @@
 """A bronze, silver and gold warehouse of Brazilian equities and trade ledgers, built on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Executors get this package's code with their tasks, and need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

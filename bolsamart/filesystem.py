@@ -66,3 +66,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise OSError(f"cannot make a new folder at {path}")
     system.deleteOnExit(location)
     return path
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early. Only one made by this application's `make_temporary_folder` will do."""
+    system, location = _locate(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

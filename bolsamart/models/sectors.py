@@ -7,12 +7,10 @@ That makes the agreement with known sectors an honest measure of the filled-in o
 
 from __future__ import annotations
 
-import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ from bolsamart.scratch import materialize
 from bolsamart.session import concurrently
 from bolsamart.sources.views import latest_attribute, latest_fundamentals
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The model goes to every task. More distinct texts than this are a broken feed, not sectors.
 MAX_SECTORS = 10_000
 # Added to the scatter's diagonal, per stock and once, to steady the nearly collinear ratios.

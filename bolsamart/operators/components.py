@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.operators.joins import lookup, with_group_totals
-from bolsamart.scratch import materialize
+from bolsamart.scratch import materialize, short_lived_copies
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def _only_stars(edges: DataFrame) -> bool:
 def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each linked `node` with the smallest node of its component, `root`. Roots have no row."""
     ordered = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(ordered.where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.toDF("node", "root")
+    with short_lived_copies(links.sparkSession) as stored:
+        edges = stored(ordered.where("high != low").distinct())
+        while not _only_stars(edges):
+            edges = stored(_small_star(_large_star(edges)))
+        return materialize(edges.toDF("node", "root"))

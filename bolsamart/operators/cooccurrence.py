@@ -9,12 +9,10 @@ and lets only each item's leaders out, so the matrix itself is never stored.
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ from bolsamart.operators.numbering import with_dense_ids
 from bolsamart.operators.pick import top_per_key
 from bolsamart.scratch import materialize
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The additions to the matrix that a tile is planned for, and that are held in memory at once.
 COUNTS_PER_TILE = 4_000_000
 COUNTS_PER_STRIP = 2_000_000

@@ -1,16 +1,10 @@
 """Internal rates of return, by bisection over a whole Arrow batch of cash flow series at once."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # A series whose worth is within this share of its gross flows counts as worth nothing.
 TOLERANCE = 1e-6
 # Enough halvings to meet the tolerance over a century of daily compounding.

@@ -6,18 +6,13 @@ form for every row they overflow on long ledgers. So tasks walk their sorted row
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = cost = 0.0

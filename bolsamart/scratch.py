@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +29,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return filesystem.make_temporary_folder(spark, _shared_folder(spark), name)
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into scratch space, and read them from there.
 
     This cuts the lineage and survives lost executors. Being Parquet, the copy also lets later
     steps prune columns and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a `materialize` whose copies are removed at the end of the block."""
+    folder = scratch_folder(spark, "steps")
+    try:
+        yield lambda rows: _written(rows, folder)
+    finally:
+        filesystem.remove_temporary_folder(spark, folder)

@@ -1,17 +1,12 @@
 """The cell texts of a page's first table, which Spark's XML functions cannot get from tag soup."""
 
 import re
-import sys
 from html import unescape
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Executors get this module's code with the task, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _MARKUP = re.compile(
     r"""<(?:
       td>([^<&]*+(?:</td><td>[^<&]*+)*)</td>                # a run of plain cells, as a shortcut
