@@ -178,7 +178,7 @@ class _Table:
             narrow = (it.astype(np.min_scalar_type(it.max(initial=0))) for it in rows.T[order:])
             write_arrays(self._path(key[0].as_py()), {"key": keys, **dict(zip(self.fields, narrow))})
             counts = [np.count_nonzero(rows[:, order] == count) for count in (1, 2, 3, 4)]
-            summary = {"grams": len(keys), "count_of_counts": counts}
+            summary = {"grams": np.count_nonzero(rows[:, order]), "count_of_counts": counts}
             yield pa.RecordBatch.from_pylist([summary], _BLOCK_SCHEMA)
             if order:
                 yield _packed(_for_lower_order(rows, order), order - 1, lower_shards)
