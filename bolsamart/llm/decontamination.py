@@ -108,7 +108,7 @@ class BenchmarkIndex:
         is_hit, matched, held = self._match(words)
         longest = np.zeros(len(texts), np.int64)
         np.maximum.at(longest, owners(words.bounds), matched)
-        held = held.group_by(["text", "item"], use_threads=False).aggregate([])
+        held = held.drop_null().group_by(["text", "item"], use_threads=False).aggregate([])
         held = held.sort_by([("text", "ascending"), ("item", "ascending")])
         item_bounds = np.searchsorted(held["text"].to_numpy(), np.arange(len(texts) + 1))
         items = as_lists(held["item"].combine_chunks(), item_bounds)
