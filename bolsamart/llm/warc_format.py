@@ -123,7 +123,7 @@ def payload(response: Message) -> bytes:
 
 
 def _decompressed(data: bytes, coding: str) -> bytes:
-    if coding in ("", "identity"):
+    if coding in ("", "identity") or not data:
         return data
     if coding not in ("gzip", "x-gzip", "deflate"):
         raise MalformedRecord(f"unknown content coding {coding}")
@@ -136,7 +136,8 @@ def _decompressed(data: bytes, coding: str) -> bytes:
             continue
         if stream.unconsumed_tail:
             raise MalformedRecord("payload is too large once decompressed")
-        return content
+        if content or stream.eof:
+            return content
     raise MalformedRecord("payload cannot be decompressed")
 
 
@@ -149,4 +150,4 @@ def payload_text(response: Message) -> str:
         text = content.decode(named[1] if named else "utf-8", errors="replace")
     except (LookupError, ValueError):
         text = content.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
