@@ -114,7 +114,7 @@ class MixturePacker:
         keys = {"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
         encoded = materialize(rows.drop("text").withColumns(keys))
         work = dealt_by(self._partitioned(encoded.drop("ids")), "partition")
-        layout = work.groupBy("partition").applyInArrow(partial(self._lay_out), _PIECES)
+        layout = work.groupBy("partition").applyInArrow(lambda it: self._lay_out(it), _PIECES)
         layout = layout.groupBy("row").agg(F.flatten(F.collect_list("pieces")).alias("pieces"))
         placed = encoded.drop("content").join(layout.hint("shuffle_hash"), "row")
         schema = (
