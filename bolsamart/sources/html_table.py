@@ -1,77 +1,84 @@
 """The cell texts of a page's first table, which Spark's XML functions cannot get from tag soup."""
 
-import re
-from html import unescape
-
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(
-    r"""<(?:
-      td>([^<&]*+(?:</td><td>[^<&]*+)*)</td>                # a run of plain cells, as a shortcut
-    | !--(?:-?>|.*?(?:--!?>|\Z))                            # a comment
-    | (?i:(script|style|title|textarea)(?=[\s/>]).*?(?:</\2[^>]*>|\Z))  # text that is not markup
-    | (/?[a-zA-Z][^\s/>]*+)(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z)  # a tag, by name
-    | [!?/][^>]*+(?:>|\Z)                                   # a doctype or the like
-    )""",
-    re.DOTALL | re.VERBOSE,
-)
+from bolsamart.sources.markup import LenientParser
+
 _CELLS = {"td", "th"}
-_ROW_ENDS = {"/tr", "thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot", "caption", "colgroup"}
-_STRUCTURE = {"tr", "/td", "/th", *_CELLS, *_ROW_ENDS}
+_ROW_GROUPS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
+# A browser shows neither the tables nor the text inside of these.
+_UNSHOWN = {"template", *LenientParser.CDATA_CONTENT_ELEMENTS} - {"xmp"}
+
+
+class _TableEnded(Exception):
+    """Stops the parser, as nothing after the first table matters."""
 
 
-class _Grid:
-    """The rows of a table so far. As in a browser, a new row or cell ends the one before."""
+class _FirstTable(LenientParser):
+    """Gathers the `rows`. As in a browser, a new row or cell ends the one before."""
 
     def __init__(self) -> None:
-        self.rows: list[list[str]] = []
-        self.is_row_open = False
-        self.open_cell: str | None = None
-
-    def start_cells(self, texts: list[str], open_cell: str | None) -> None:
-        if not self.is_row_open:
-            self.take_tag("tr")
-        self.rows[-1] += texts
-        self.open_cell = open_cell
-
-    def take_tag(self, tag: str) -> None:
-        if tag in _CELLS:
-            self.start_cells([""], open_cell=tag)
+        super().__init__()
+        self.rows: list[list[str]] | None = None
+        self._tables = self._unshown = 0
+        self._is_row_open = False
+        self._open_cell: str | None = None
+
+    def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in _UNSHOWN:
+            self._unshown += 1
+        elif self._unshown:
+            return
+        elif tag == "table":
+            if self._tables and not self._open_cell:
+                raise _TableEnded
+            self.rows, self._tables = self.rows or [], self._tables + 1
+        elif self._tables != 1:
+            return
+        elif tag in _CELLS:
+            if not self._is_row_open:
+                self.rows.append([])
+            self.rows[-1].append("")
+            self._is_row_open, self._open_cell = True, tag
         elif tag == "tr":
             self.rows.append([])
-            self.is_row_open, self.open_cell = True, None
-        elif tag in _ROW_ENDS:
-            self.is_row_open, self.open_cell = False, None
-        elif tag[1:] == self.open_cell:
-            self.open_cell = None
+            self._is_row_open, self._open_cell = True, None
+        elif tag in _ROW_GROUPS:
+            self._is_row_open, self._open_cell = False, None
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        if tag not in _UNSHOWN:
+            self.handle_starttag(tag, attrs)
+
+    def handle_endtag(self, tag: str) -> None:
+        if self._unshown:
+            self._unshown -= tag in _UNSHOWN
+        elif tag == "table" and self._tables:
+            self._tables -= 1
+            if not self._tables:
+                raise _TableEnded
+        elif self._tables != 1:
+            return
+        elif tag == self._open_cell:
+            self._open_cell = None
+        elif tag == "tr" or tag in _ROW_GROUPS:
+            self._is_row_open, self._open_cell = False, None
+
+    def handle_data(self, data: str) -> None:
+        if self._open_cell and not self._unshown:
+            self.rows[-1][-1] += data
 
 
 def read_first_table(page: str | None) -> list[list[str]] | None:
     """The rows of the first table, or None without one. A table in a cell adds to its text."""
-    pieces = _MARKUP.split((page or "").replace("\r\n", "\n"))
-    grid, depth, found = _Grid(), 0, False
-    for plain_cells, name, text in zip(pieces[1::4], pieces[3::4], pieces[4::4]):
-        tag = name and name.lower()
-        if plain_cells is not None:
-            texts = plain_cells.split("</td><td>")
-            if depth == 1:
-                grid.start_cells(texts, open_cell=None)
-            else:
-                text = "".join(texts) + text
-        elif tag in _STRUCTURE:
-            if depth == 1:
-                grid.take_tag(tag)
-        elif tag == "table" and (depth == 0 or grid.open_cell):
-            depth, found = depth + 1, True
-        elif tag in ("table", "/table") and depth:
-            depth -= 1
-            if depth == 0:
-                break
-        if text and grid.open_cell:
-            grid.rows[-1][-1] += unescape(text)
-    return [list(map(str.strip, row)) for row in grid.rows] if found else None
+    parser = _FirstTable()
+    try:
+        parser.read((page or "").replace("\r\n", "\n"))
+    except _TableEnded:
+        pass
+    return None if parser.rows is None else [list(map(str.strip, row)) for row in parser.rows]
 
 
 def first_table(page: Column) -> Column:
