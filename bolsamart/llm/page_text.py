@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+from html import unescape
+
+from bolsamart.sources.markup import LenientParser
 
 # Elements whose content a browser does not show, and those that it sets on lines of their own.
 _HIDDEN = {"script", "style", "template", "noscript", "iframe", "noframes", "noembed", "title"}
@@ -16,7 +18,7 @@ _BLOCKS = {
 _LINKS = {"a": "href", "area": "href", "link": "href", "img": "src", "script": "src", "iframe": "src"}
 
 
-class Page(HTMLParser):
+class Page(LenientParser):
     """A parsed page. Broken markup is read as far as it makes sense, and never raises."""
 
     def __init__(self, html: str) -> None:
@@ -27,8 +29,7 @@ class Page(HTMLParser):
         self.links: list[dict[str, str]] = []
         self._lines: list[list[str]] = [[]]
         self._hidden: list[str] = []
-        self.feed(html)
-        self.close()
+        self.read(html)
 
     @property
     def text(self) -> str:
@@ -58,7 +59,7 @@ class Page(HTMLParser):
         if not self._hidden:
             self._lines[-1].append(data)
         elif self._hidden == ["title"] and self.title is None:
-            self.title = " ".join(data.split())
+            self.title = " ".join(unescape(data).split())
 
     def _end_line(self) -> None:
         if self._lines[-1] and not self._hidden:

@@ -129,6 +129,11 @@ def test_no_markup_makes_the_page_reader_raise(parts):
     assert isinstance(Page("".join(parts)).text, str)
 
 
+@pytest.mark.parametrize("markup", ["<![x]>", "<![ ", "<!-- cut", "<a " * 50_000, "<a href='"], ids=range(5))
+def test_broken_and_cut_off_markup_is_not_text(markup):
+    assert Page(f"&#{'9' * 5000};{markup}").text == "\N{REPLACEMENT CHARACTER}"
+
+
 def test_archives_round_trip_through_files(spark, tmp_path):
     sources = [response(f"<p>page {number}".encode(), number=number) for number in (1, 2, 3, 3)]
     (tmp_path / "plain.warc").write_bytes(b"".join(sources[:2]))
