@@ -1,9 +1,14 @@
-"""Small file operations on any file system that Spark can reach."""
+"""Small file operations on any file system that Spark can reach.
+
+Nothing is ever removed here unless this same application made it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+_made_by_this_application: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,9 +22,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's direct children."""
+    """The sorted names of a folder's direct children; none if it is absent."""
     system, location = _locate(spark, folder)
-    return sorted(child.getPath().getName() for child in system.listStatus(location))
+    children = system.listStatus(location) if system.exists(location) else []
+    return sorted(child.getPath().getName() for child in children)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -56,20 +62,30 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(f"{path} was created by another writer")
+    _made_by_this_application.add(path)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that did not exist before."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.mkdirs(location):
+        raise OSError(f"cannot make a new folder at {path}")
+    _made_by_this_application.add(path)
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Make a folder that did not exist before, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{name}"
+    make_folder(spark, path)
     system, location = _locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise OSError(f"cannot make a new folder at {path}")
     system.deleteOnExit(location)
     return path
 
 
-def remove_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder early. Only one made by this application's `make_temporary_folder` will do."""
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a path if this application made it or its folder, and say whether it did."""
+    if _made_by_this_application.isdisjoint([path, path.rpartition("/")[0]]):
+        return False
+    _made_by_this_application.discard(path)
     system, location = _locate(spark, path)
-    if system.cancelDeleteOnExit(location):
-        system.delete(location, True)
+    return system.delete(location, True)

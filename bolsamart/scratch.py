@@ -51,4 +51,4 @@ def short_lived_copies(spark: SparkSession) -> Iterator[Callable[[DataFrame], Da
     try:
         yield lambda rows: _written(rows, folder)
     finally:
-        filesystem.remove_temporary_folder(spark, folder)
+        filesystem.remove_if_own(spark, folder)

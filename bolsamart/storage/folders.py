@@ -1,16 +1,16 @@
-"""Plain Parquet folders that any tool can read, written whole or a day at a time."""
+"""Plain Parquet folders that any tool can read, written whole or a day or user at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bolsamart import filesystem
 from bolsamart.operators.conform import conform, no_rows
 from bolsamart.schemas import columns
+from bolsamart.storage.receipts import Receipts
 
 
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -25,26 +25,41 @@ def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DailyFolders:
-    """A dataset with one subfolder per `extracted_date`, each of which is replaced on its own."""
+class KeyedFolders:
+    """A dataset with one subfolder per value of its `key`, each of which is replaced on its own."""
 
     spark: SparkSession
     path: str
     schema: str
+    key: str
+
+    @property
+    def receipts(self) -> Receipts:
+        """Where the writer records its progress."""
+        return Receipts(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows. A filter on `extracted_date` skips the other days' files."""
+        """The stored rows. A filter on the key skips the other folders' files."""
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         return read_folder(self.spark, self.path, self.schema)
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that `rows` fall on. A small day gets one file, a large one many."""
-        writer = conform(rows, self.schema).hint("rebalance", "extracted_date").write
+    def read_only(self, values: Collection[object]) -> DataFrame:
+        """The rows in the folders of some values of the key. The others are not even listed."""
+        if not values:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, values)).select(*columns(self.schema))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the folders that `rows` fall into. Only a large one gets several files."""
+        writer = conform(rows, self.schema).hint("rebalance", self.key).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("extracted_date").parquet(self.path)
+        writer.partitionBy(self.key).parquet(self.path)
+
+    def empty(self, value: object) -> None:
+        """Replace a folder by one without rows."""
+        write_folder(no_rows(self.spark, self.schema).drop(self.key), self._folder(value))
 
-    def empty_day(self, day: date) -> None:
-        """Replace a day by one without rows."""
-        nothing = no_rows(self.spark, self.schema).drop("extracted_date")
-        write_folder(nothing, f"{self.path}/extracted_date={day}")
+    def _folder(self, value: object) -> str:
+        return f"{self.path}/{self.key}={value}"

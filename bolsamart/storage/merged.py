@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,15 @@ from bolsamart.storage.table import Table
 MAX_LOADS = 16
 
 
+def compact_partitions(table: Table) -> None:
+    """Rewrite as one folder each partition that appends have scattered over many."""
+    folders = table.receipt().folders
+    pieces = Counter(folder.split("/")[-1] for folder in folders)
+    scattered = [folder for folder in folders if pieces[folder.split("/")[-1]] > MAX_LOADS]
+    if scattered:
+        table.swap(scattered, table.read_folders(scattered).hint("rebalance", table.partition))
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """Updates are appended, and readers see them combined with the older rows by `merge`.

@@ -1,20 +1,19 @@
 """Parquet tables that change by write, audit, publish.
 
-Spark writes a load to a folder that is not live, its key is checked on the written files, and
-only then does a small receipt make it visible. A load that stops halfway or fails its check is
-never seen, and the next attempt writes over it. This rests on one file appearing, not on renaming
-a folder, which object stores cannot do in one step. A table has one writer at a time.
+Spark writes a load to a new folder, its key is checked on the written files, and only then does a
+small receipt make it visible. A load that stops halfway or fails its check is never seen, and no
+folder that a reader may know is ever written again. This rests on one file appearing, not on
+renaming a folder, which object stores cannot do in one step. A table has one writer at a time.
 
-    load=0/, load=1/, ...        one folder per write, with a subfolder per partition if any
+    load=1/, load=2/, ...        one folder per write, with a subfolder per partition if any
     _receipts/0000000003.json    the newest receipt lists the folders that are live
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-from itertools import count
+from dataclasses import dataclass
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,31 +21,28 @@ from pyspark.sql import functions as F
 
 from bolsamart import filesystem
 from bolsamart.operators.conform import conform, no_rows
-from bolsamart.operators.constraints import check_primary_key
+from bolsamart.operators.constraints import ConstraintError, check_primary_key
 from bolsamart.schemas import columns
-from bolsamart.storage.folders import write_folder
+from bolsamart.storage.receipts import Receipt, Receipts
 
+# How many versions of a table stay readable, the current one included.
+KEPT_VERSIONS_SETTING = "spark.bolsamart.keptVersions"
+DEFAULT_KEPT_VERSIONS = 5
 
-@dataclass(frozen=True)
-class Receipt:
-    """What a table held after a load. `notes` is the writer's own record of its progress."""
+# Spark replaces a view by dropping and creating it, and several warehouses may share a name.
+CATALOG_LOCK = RLock()
 
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
-    max_id: int = 0
-    notes: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def loads(self) -> set[int]:
-        """The numbers of the loads that are live, in whole or in part."""
-        return {int(folder.split("/")[0].removeprefix("load=")) for folder in self.folders}
+def _load_number(folder: str) -> int:
+    return int(folder.split("/")[0].removeprefix("load="))
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at `path`. It reads as empty until its first load creates it.
 
-    `partition` names a date or integer column with few values and no nulls.
+    `partition` names a column with few values and no nulls. Once the catalog `view` is registered,
+    it follows every load.
     """
 
     spark: SparkSession
@@ -54,14 +50,14 @@ class Table:
     schema: str
     partition: str | None = None
     primary_key: str | None = None
+    view: str | None = None
 
     def receipt(self) -> Receipt:
         """The state after the last published load."""
-        newest = filesystem.last_match(self.spark, f"{self.path}/_receipts/*.json")
-        return Receipt(**json.loads(filesystem.read_text(self.spark, newest)) if newest else {})
+        return self._receipts.latest()
 
     def read(self) -> DataFrame:
-        """The published rows. They stay readable while the next load replaces them."""
+        """The published rows. They stay readable until their version expires."""
         return self.read_folders(self.receipt().folders)
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
@@ -89,6 +85,10 @@ class Table:
         """Swap the whole content for `rows`, which may be computed from the table itself."""
         self.swap(self.receipt().folders, rows, **notes)
 
+    def replace_partitions(self, values: Iterable[Any], rows: DataFrame) -> None:
+        """Swap some partitions for `rows`, which must all fall into them."""
+        self.swap(self._partition_folders(values), rows)
+
     def revise(
         self, touching: DataFrame, change: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
@@ -98,11 +98,11 @@ class Table:
         self.swap(folders, change(self.read_folders(folders)), **notes)
 
     def stage(self, rows: DataFrame) -> str:
-        """Write rows to the first load folder that is not live, without publishing them."""
-        live = self.receipt().loads
-        load = f"load={next(number for number in count() if number not in live)}"
-        partition_by = [self.partition] if self.partition else []
-        write_folder(conform(rows, self.schema), f"{self.path}/{load}", partition_by)
+        """Write rows as a load whose number no receipt has named, without publishing them."""
+        load = f"load={max([self.receipt().last_load, *map(_load_number, self._loads())]) + 1}"
+        writer = conform(rows, self.schema).write.mode("append")
+        filesystem.make_folder(self.spark, f"{self.path}/{load}")
+        writer.parquet(f"{self.path}/{load}", partitionBy=self.partition)
         return load
 
     def swap(self, outgoing: Collection[str], rows: DataFrame, **notes: Any) -> None:
@@ -112,25 +112,70 @@ class Table:
         load = self.stage(rows)
         added, max_id = self._folders_of(load), before.max_id if kept else 0
         if self.primary_key and added:
-            above = max_id if kept else None
-            highest = check_primary_key(self.read_folders([load]), self.primary_key, above)
+            highest = self._audit(load, above=max_id if kept else None)
             added, max_id = ([], max_id) if highest is None else (added, highest)
         if before.version and not (added or leaving or notes):
+            filesystem.remove_if_own(self.spark, f"{self.path}/{load}")
             return
-        after = Receipt(before.version + 1, kept + added, max_id, {**before.notes, **notes})
-        path = f"{self.path}/_receipts/{after.version:010d}.json"
-        filesystem.create_text(self.spark, path, json.dumps(asdict(after)))
-
-    def register(self, name: str) -> None:
-        """Point a catalog view at the loads published so far. They must be live as a whole."""
-        loads, declared = self.receipt().loads, columns(self.schema)
+        version, notes = before.version + 1, {**before.notes, **notes}
+        self._receipts.publish(Receipt(version, kept + added, max_id, notes, _load_number(load)))
+        self._refresh_view()
+        if version > self._kept_versions:
+            self.expire()
+
+    def expired_paths(self, kept_versions: int | None = None) -> list[str]:
+        """The folders and receipts that the latest versions do not need, and so are safe to go."""
+        files, count = self._receipts.files(), kept_versions or self._kept_versions
+        kept = [self._receipts.read(file) for file in files[-count:]] or [Receipt()]
+        needed = {folder for receipt in kept for folder in receipt.folders}
+        needed_loads, expired = set(map(_load_number, needed)), []
+        for load in self._loads():
+            if _load_number(load) in needed_loads:
+                expired += [folder for folder in self._folders_of(load) if folder not in needed]
+            elif _load_number(load) <= kept[-1].last_load:
+                expired.append(load)
+        return [*files[:-count], *(f"{self.path}/{folder}" for folder in expired)]
+
+    def expire(self, kept_versions: int | None = None) -> list[str]:
+        """Remove the `expired_paths` that this application wrote, and return the others."""
+        expired = self.expired_paths(kept_versions)
+        return [path for path in expired if not filesystem.remove_if_own(self.spark, path)]
+
+    def register(self) -> None:
+        """Point the catalog view at the loads published so far. They must be live as a whole."""
+        loads, declared = set(map(_load_number, self.receipt().folders)), columns(self.schema)
         if loads:
             live = f"load IN ({', '.join(map(str, sorted(loads)))})"
             query = f"SELECT {', '.join(declared)} FROM parquet.`{self.path}` WHERE {live}"
         else:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in declared.items())
             query = f"SELECT {', '.join(nulls)} LIMIT 0"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view} COMMENT '{self.path}' AS {query}")
+
+    @property
+    def _receipts(self) -> Receipts:
+        return Receipts(self.spark, self.path)
+
+    @property
+    def _kept_versions(self) -> int:
+        return max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, str(DEFAULT_KEPT_VERSIONS))), 1)
+
+    def _audit(self, load: str, above: int | None) -> int | None:
+        try:
+            return check_primary_key(self.read_folders([load]), self.primary_key, above)
+        except ConstraintError:
+            filesystem.remove_if_own(self.spark, f"{self.path}/{load}")
+            raise
+
+    def _refresh_view(self) -> None:
+        catalog = self.spark.catalog
+        with CATALOG_LOCK:
+            is_listed = self.view and catalog.tableExists(self.view)
+            if is_listed and catalog.getTable(self.view).description == self.path:
+                self.register()
+
+    def _loads(self) -> list[str]:
+        return [it for it in filesystem.names_in(self.spark, self.path) if it.startswith("load=")]
 
     def _partition_folders(self, values: Iterable[Any]) -> list[str]:
         wanted = {f"{self.partition}={value}" for value in values}

@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bolsamart.schemas import BRONZE, GOLD, SILVER
 from bolsamart.scratch import scratch_folder
 from bolsamart.session import concurrently
-from bolsamart.storage.folders import DailyFolders, write_folder
-from bolsamart.storage.table import Table
+from bolsamart.storage.folders import KeyedFolders, write_folder
+from bolsamart.storage.table import CATALOG_LOCK, Table
 
 SNAPSHOT_SOURCES = ("fundamentals", "quotes")
 
-# Spark replaces a view by dropping and creating it, and all scratch warehouses share their names.
-_CATALOG_LOCK = Lock()
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -38,18 +33,25 @@ class Warehouse:
         """The lasting warehouse at `root`, or without one a `temporary` warehouse."""
         return cls(spark, root) if root else cls.temporary(spark)
 
-    def bronze(self, source: str) -> DailyFolders:
+    def bronze(self, source: str) -> KeyedFolders:
         """The rows extracted from one of the `SNAPSHOT_SOURCES`, in a folder per day."""
-        return DailyFolders(self.spark, f"{self.root}/bronze/{source}", BRONZE[source])
+        path = f"{self.root}/bronze/{source}"
+        return KeyedFolders(self.spark, path, BRONZE[source], "extracted_date")
+
+    @property
+    def sheets(self) -> KeyedFolders:
+        """Each user's latest extracted sheet, in a folder of their own."""
+        path = f"{self.root}/bronze/sheets"
+        return KeyedFolders(self.spark, path, BRONZE["negociacoes"], "usuario_id")
 
     def silver(self, name: str) -> Table:
         """A silver table. The two snapshot histories are partitioned by day."""
         partition = "extracted_date" if name in SNAPSHOT_SOURCES else None
-        return Table(self.spark, f"{self.root}/silver/{name}", SILVER[name], partition, "id")
+        return self._table("silver", name, SILVER[name], partition)
 
     def gold(self, name: str) -> Table:
         """A dimension or fact of the star schema."""
-        return Table(self.spark, f"{self.root}/gold/{name}", GOLD[name], primary_key="id")
+        return self._table("gold", name, GOLD[name])
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """All silver and gold tables, by layer and name."""
@@ -68,15 +70,11 @@ class Warehouse:
 
     def register(self) -> None:
         """Create the silver and gold catalog schemas if absent, and publish every table in them."""
-        steps = [
-            partial(table.register, f"{self.schema_prefix}{layer}.{name}")
-            for (layer, name), table in self.tables().items()
-        ]
-        with _CATALOG_LOCK:
+        with CATALOG_LOCK:
             for layer in ("silver", "gold"):
                 schema, location = f"{self.schema_prefix}{layer}", f"{self.root}/{layer}"
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
-            concurrently(self.spark, *steps)
+            concurrently(self.spark, *(table.register for table in self.tables().values()))
 
     def sql(self, question: str) -> DataFrame:
         """Answer SQL over gold tables like `dim_tipo`, and silver ones like `silver_tempo`."""
@@ -86,3 +84,7 @@ class Warehouse:
             if view in question.lower():
                 table.read().createOrReplaceTempView(view)
         return self.spark.sql(question)
+
+    def _table(self, layer: str, name: str, schema: str, partition: str | None = None) -> Table:
+        view = f"{self.schema_prefix}{layer}.{name}"
+        return Table(self.spark, f"{self.root}/{layer}/{name}", schema, partition, "id", view)

@@ -7,16 +7,17 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from bolsamart import filesystem
 from bolsamart.operators.constraints import ConstraintError
-from bolsamart.scratch import materialize, scratch_folder
+from bolsamart.scratch import materialize, scratch_folder, short_lived_copies
 from bolsamart.storage import merged
-from bolsamart.storage.table import Table
+from bolsamart.storage.table import KEPT_VERSIONS_SETTING, Table
 from tests.support import data_files, settings, tuples
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), "id bigint", primary_key="id")
+    return Table(spark, str(tmp_path / "table"), "id bigint", primary_key="id", view="published")
 
 
 def ids(rows):
@@ -57,7 +58,6 @@ def test_a_replacement_may_read_the_table_and_spares_its_readers(spark, table):
         reader = table.read()
         table.replace(reader.select((F.col("id") * 2).alias("id")))
     assert (ids(reader), ids(table.read())) == ([4, 8], [8, 16])
-    assert len(list(Path(table.path).glob("load=*"))) == 2
     table.replace(spark.range(0))
     assert (ids(table.read()), table.receipt().max_id) == ([], 0)
 
@@ -72,13 +72,42 @@ def test_a_revision_rewrites_only_its_partitions_and_may_empty_one(spark, tmp_pa
     assert untouched < set(table.read().inputFiles())
 
 
-def test_a_view_shows_published_loads_only(spark, table):
-    table.register("published")
+def test_a_view_follows_published_loads_and_never_shows_a_refused_one(spark, table):
+    table.register()
     assert spark.table("published").count() == 0
-    table.append(spark.range(1, 3))
-    table.stage(spark.range(3, 9))
-    table.register("published")
-    assert ids(spark.table("published")) == [1, 2]
+    table.replace(spark.range(1, 3))
+    earlier_reader = table.read()
+    table.replace(spark.range(3, 5))
+    with pytest.raises(ConstraintError):
+        table.replace(spark.range(7, 8).union(spark.range(7, 8)))
+    table.stage(spark.range(8, 9))
+    assert (ids(spark.table("published")), ids(earlier_reader)) == ([3, 4], [1, 2])
+
+
+def names(paths):
+    return sorted(Path(path).name for path in paths)
+
+
+def test_old_versions_expire_but_another_applications_are_only_listed(spark, table, monkeypatch):
+    with settings(spark, {KEPT_VERSIONS_SETTING: "2"}):
+        table.replace(spark.range(1))
+        monkeypatch.setattr(filesystem, "_made_by_this_application", set())
+        for size in (2, 3, 4, 5):
+            table.replace(spark.range(size))
+        assert names(table.expired_paths()) == ["0000000001.json", "load=1"]
+    assert names(Path(table.path).glob("load=*")) == ["load=1", "load=4", "load=5"]
+    assert len(list(Path(table.path).glob("_receipts/*.json"))) == 3
+
+
+def test_scattered_partitions_are_rewritten_and_the_others_spared(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "MAX_LOADS", 2)
+    table = Table(spark, str(tmp_path), "id bigint, part int", partition="part")
+    for rows in ([(1, 1), (2, 2)], [(3, 1)], [(4, 1)]):
+        table.append(spark.createDataFrame(rows, table.schema))
+        merged.compact_partitions(table)
+    table.expire(kept_versions=1)
+    assert table.receipt().folders == ["load=1/part=2", "load=4/part=1"]
+    assert ids(table.read()) == [1, 2, 3, 4] and len(data_files(tmp_path)) == 2
 
 
 def test_compaction_keeps_totals_and_spares_a_large_old_load(spark, tmp_path, monkeypatch):
@@ -107,3 +136,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_short_lived_copies_go_with_their_block(spark):
+    with short_lived_copies(spark) as stored:
+        (file,) = stored(spark.range(1, numPartitions=1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
