@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolsamart.functions.logic import all_of, is_true
 
-# `salted_lookup` samples this share of the rows, and salts the keys that it finds to be hottest.
+# `salted_lookup` samples this share of the rows, and salts the tickers or users found hottest.
 SAMPLED_SHARE = 0.002
 ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 50
+MAX_SALTED_VALUES = 2_000
 # `many_to_many_join` multiplies its rows, so it needs a salt for far fewer of them.
 BLOCK_ROWS = 500
 
@@ -60,12 +61,23 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salts_by_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """How many salts each hot key needs. Several per partition are enough to even them out."""
-    needed = F.ceil(F.count("*") / (SAMPLED_SHARE * ROWS_PER_SALT))
-    salts = F.least(needed, F.lit(8 * _shuffle_partitions(rows))).alias("salts")
-    sampled = rows.sample(SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).agg(salts)
-    return dict(sampled.where("salts > 1").orderBy(F.desc("salts")).take(MAX_SALTED_KEYS))
+def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """How many salts a row needs, going by its first key column alone; None if no key is hot.
+
+    So all days of a hot ticker are salted, each as much as the busiest. Several salts per partition
+    are enough to even them out. Counts are powers of two, which leaves few sets to test a row
+    against.
+    """
+    value = F.xxhash64(keys[0])
+    needed = F.max("count") / (SAMPLED_SHARE * ROWS_PER_SALT)
+    doublings = F.ceil(F.log2(F.least(needed, F.lit(8 * _shuffle_partitions(rows)))))
+    sampled = rows.sample(SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    hot = sampled.groupBy(value).agg(doublings.alias("doublings")).where("doublings > 0")
+    hottest = hot.orderBy(F.desc("doublings")).take(MAX_SALTED_VALUES)
+    salts = F.lit(1)
+    for power, alike in groupby(hottest, key=lambda row: row.doublings):
+        salts = F.when(value.isin([row[0] for row in alike]), 2**power).otherwise(salts)
+    return salts if hottest else None
 
 
 def salted_lookup(
@@ -84,11 +96,9 @@ def salted_lookup(
     counts them, in a sample of `rows` or of a cheaper frame that is `sized_like` them. Any further
     hot keys are left to Spark. The result does not depend on the sample.
     """
-    hot = _salts_by_hash(rows if sized_like is None else sized_like, keys)
-    if not hot:
+    salts = _salt_counts(rows if sized_like is None else sized_like, keys)
+    if salts is None:
         return lookup(rows, table, keys, how, where=where)
-    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    salts = F.coalesce(salts_by_hash.cast("map<bigint, int>")[F.xxhash64(*keys)], F.lit(1))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*keys, "_salt"], how, where=where).drop("_salt")

@@ -13,7 +13,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 SLICE = "_slice"
 
@@ -21,9 +21,10 @@ SLICE_ROWS_SETTING = "spark.bolsamart.sliceRows"
 DEFAULT_SLICE_ROWS = 5_000_000
 # Below this many rows, a slice is not worth a task even if cores are idle.
 MIN_SLICE_ROWS = 12_500
-# These bound what is collected, whatever the size of the input.
+# These bound what is sorted in one task and what is collected, whatever the size of the input.
 MAX_SLICES = 20_000
 MAX_SAMPLES = 500_000
+MAX_CUT_CHARACTERS = 200
 SAMPLES_PER_SLICE = 200
 
 
@@ -35,14 +36,27 @@ def slice_count(spark: SparkSession, row_count: int, per_core: int = 1) -> int:
 
 
 def sampled_cuts(rows: DataFrame, key: Column, row_count: int, per_core: int = 1) -> list[dict]:
-    """Ascending values of the struct `key` that divide `rows` evenly; none if they are few."""
+    """Ascending values of the struct `key` that divide `rows` evenly; none if they are few.
+
+    An executor sorts the sample and picks the cuts, and only those are collected.
+    """
     slices = slice_count(rows.sparkSession, row_count, per_core)
     if slices == 1:
         return []
-    fraction = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, row_count) / row_count
-    sample = rows.sample(fraction, seed=0).agg(F.to_json(F.sort_array(F.collect_list(key))))
-    keys = json.loads(sample.collect()[0][0])
-    return [keys[len(keys) * number // slices] for number in range(1, slices)] if keys else []
+    wanted = min(slices * SAMPLES_PER_SLICE, MAX_SAMPLES, row_count)
+    sample = rows.sample(wanted / row_count, seed=0).select(key.alias("key"))
+    parts = (
+        F.substring(F.col("key")[part.name], 1, MAX_CUT_CHARACTERS).alias(part.name)
+        if part.dataType == StringType()
+        else F.col("key")[part.name].alias(part.name)
+        for part in sample.schema["key"].dataType
+    )
+    in_order = sample.select(
+        F.struct(*parts).alias("key")
+    ).repartition(1).sortWithinPartitions("key")
+    numbered = in_order.withColumn("place", F.monotonically_increasing_id() + 1)
+    cuts = numbered.where((F.col("place") * slices % wanted < slices) & (F.col("place") < wanted))
+    return [json.loads(row[0]) for row in cuts.select(F.to_json("key")).collect()]
 
 
 def with_slice(rows: DataFrame, key: Column, cuts: list[dict]) -> DataFrame:
