@@ -4,6 +4,9 @@ The item-by-item count matrix is cut into tiles by hashing items into blocks, wi
 keeps each one small. A basket sends a tile just its two relevant pieces, so a large basket of n
 items shuffles n times the number of blocks rather than n squared. A task counts one tile in memory
 and lets only each item's leaders out, so the matrix itself is never stored.
+
+Items that lie in exactly the same baskets are twins. Only the first of them enters the matrix, so
+large baskets that are much alike cost time in proportion to their size, not to its square.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.operators.joins import lookup
+from bolsamart.operators.joins import lookup, many_to_many_join
 from bolsamart.operators.numbering import with_dense_ids
 from bolsamart.operators.pick import top_per_key
 from bolsamart.scratch import materialize
@@ -54,28 +57,61 @@ def tile_leaders(tile: pa.Table, places: int, min_common: int) -> pa.Table:
 
 
 def _coded_items(members: DataFrame, set_aside: list, min_common: int) -> DataFrame:
-    """The items in enough `baskets` to have a partner, with a `code` that sorts like the name."""
+    """The items in enough `baskets` to have a partner, with a `code` that sorts like the name.
+
+    Twins have the same `kind`, a 128-bit checksum of their baskets.
+    """
     bit = F.lit(0)
     for at, basket in enumerate(set_aside):
         bit = F.when(F.col("basket") == basket, 2**at).otherwise(bit)
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits"))
+    kind = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in (0, 1)))
+    items = members.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.sum(bit).alias("bits"), kind.alias("kind")
+    )
     numbered = with_dense_ids(materialize(items.where(F.col("baskets") >= min_common)), ["item"])
     code = F.shiftleft("id", SET_ASIDE_BITS) + F.col("bits")
-    return materialize(numbered.select("item", "baskets", code.alias("code")))
+    return materialize(numbered.select("item", "baskets", "kind", code.alias("code")))
+
+
+def _kinds(items: DataFrame, places: int) -> DataFrame:
+    """Per `kind`: its first `item`, that item's `code` and `baskets`, and its first few `twins`."""
+    twins = F.sort_array(F.collect_list("item")).alias("twins")
+    firsts = (F.min(name).alias(name) for name in ("item", "code", "baskets"))
+    few = top_per_key(items, ["kind"], ["code"], places + 1)
+    return materialize(few.groupBy("kind").agg(*firsts, twins))
 
 
-def _tiles(coded_members: DataFrame, blocks: int) -> DataFrame:
+def _tiles(coded_members: DataFrame) -> DataFrame:
     """Per tile, the two pieces that meet there and the number of `baskets` with those two."""
-    block = F.pmod(F.hash("code"), F.lit(blocks)).alias("block")
+    spark = coded_members.sparkSession
+    sizes = coded_members.groupBy("basket").count()
+    tile_count = sizes.agg(F.zeroifnull(F.sum(F.pow("count", 2)))).collect()[0][0] / COUNTS_PER_TILE
+    blocks = math.ceil(math.sqrt(max(spark.sparkContext.defaultParallelism, tile_count)))
+    block = F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block")
     piece = F.sort_array(F.collect_list("code")).alias("code")
-    pieces = coded_members.groupBy("basket", block).agg(piece)
+    pieces = materialize(coded_members.groupBy("basket", block).agg(piece))
     tile = (F.col("block") * blocks + F.col("other_block")).alias("tile")
     # Equal pieces are merged before the shuffle, which takes the weight off popular items' tiles.
     return (
-        lookup(pieces, pieces.toDF("basket", "other_block", "other_code"), ["basket"], "inner")
+        many_to_many_join(
+            pieces, pieces.toDF("basket", "other_block", "other_code"), "basket", "block"
+        )
         .groupBy(tile, "code", "other_code")
         .agg(F.count("*").alias("baskets"))
-        .repartitionById(blocks * blocks, "tile")
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tile")
+    )
+
+
+def _leaders_by_kind(leaders: DataFrame, kinds: DataFrame, places: int) -> DataFrame:
+    """Each kind's best items in order, its own too, with one to spare for the item itself."""
+    best = top_per_key(leaders, ["code"], [F.desc("common"), "other_code"], places).drop("place")
+    with_own = best.union(kinds.select("code", "code", "baskets"))
+    others = kinds.select("code", "baskets", "twins").toDF("other_code", "other_baskets", "twins")
+    named = lookup(with_own, others, ["other_code"]).withColumn("other", F.explode("twins"))
+    leader = F.struct((-F.col("common")).alias("rank"), "other", "common", "other_baskets")
+    listed = named.groupBy("code").agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
+    return listed.join(kinds, "code").select(
+        "kind", F.slice("leaders", 1, places + 1).alias("leaders")
     )
 
 
@@ -88,24 +124,26 @@ def top_partners(members: DataFrame, places: int, min_common: int = 1) -> DataFr
     A pair in `min_common` baskets is in one besides the `min_common - 1` largest. Those few, which
     would cost the most by far, are therefore only added to the pairs that the others bring up.
     """
-    sizes = materialize(members.groupBy("basket").agg(F.pow(F.count("*"), 2).alias("counts")))
-    basket_count, all_counts = sizes.agg(F.count("*"), F.zeroifnull(F.sum("counts"))).collect()[0]
-    largest = dict(sizes.orderBy(F.desc("counts")).take(min(min_common - 1, SET_ASIDE_BITS)))
-    tile_count = (all_counts - sum(largest.values())) / COUNTS_PER_TILE
-    cores = members.sparkSession.sparkContext.defaultParallelism
-
-    items = _coded_items(members, list(largest), min_common)
-    coded = lookup(members.where(~F.col("basket").isin(list(largest))), items, ["item"], "inner")
+    sizes = materialize(members.groupBy("basket").count())
+    largest = sizes.orderBy(F.desc("count")).take(min(min_common - 1, SET_ASIDE_BITS))
+    set_aside = [row.basket for row in largest]
+    items = _coded_items(members, set_aside, min_common)
+    kinds = _kinds(items, places)
+    counted = members.where(~F.col("basket").isin(set_aside))
+    coded = materialize(lookup(counted, kinds, ["item"], "inner").select("basket", "code"))
     leaders = (
-        _tiles(coded, blocks=math.ceil(math.sqrt(max(cores, tile_count))))
+        _tiles(coded)
         .groupBy("tile")
         .applyInArrow(
             lambda tile: tile_leaders(tile, places, min_common),
             "code bigint, other_code bigint, common bigint",
         )
     )
-    best = top_per_key(leaders, ["code"], [F.desc("common"), "other_code"], places)
-    named = lookup(best, items, ["code"])
-    named = lookup(named, items.toDF("other", "other_baskets", "other_code"), ["other_code"])
-    lift = F.col("common") / F.col("baskets") / F.col("other_baskets") * basket_count
-    return named.select("item", "place", "other", "common", lift.alias("lift"))
+    partners = F.slice(F.filter("leaders", lambda it: it["other"] != F.col("item")), 1, places)
+    lift = F.col("common") / F.col("baskets") / F.col("other_baskets") * sizes.count()
+    return (
+        lookup(items, _leaders_by_kind(leaders, kinds, places), ["kind"])
+        .select("item", "baskets", F.posexplode(partners).alias("position", "partner"))
+        .select("item", "baskets", (F.col("position") + 1).alias("place"), "partner.*")
+        .select("item", "place", "other", "common", lift.alias("lift"))
+    )

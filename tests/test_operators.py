@@ -62,6 +62,15 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, monkeypatch
     assert max(Counter(row[2] for row in found).values()) < 0.45 * len(found)
 
 
+def test_every_day_of_a_hot_ticker_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    ticker = F.when(F.col("id") < 300 * 30, "HOT").otherwise("cold").alias("ticker")
+    rows = spark.range(300 * 31).select(ticker, (F.col("id") % 300).alias("day"))
+    salted = rows.select("ticker", joins._salt_counts(rows, ["ticker", "day"]))
+    assert tuples(salted.distinct()) == [("HOT", 4), ("cold", 1)]
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = spark.createDataFrame([("a",), (None,)], "key string")
     table = spark.createDataFrame([("a", 1), (None, 2)], "key string, found int")
@@ -127,6 +136,8 @@ def test_top_partners_equal_counting_all_pairs(spark, monkeypatch, min_common):
     chance, items = random.Random(2), [f"T{at}" for at in range(40)]
     baskets = {key: {"HOT", *chance.sample(items, chance.randint(0, 6))} for key in range(60)}
     baskets |= {100: set(items), 101: set(items[:30]), 102: set(items[10:])}
+    for basket in baskets.values():
+        basket |= {f"{twin}{item}" for item in basket & {"T1", "T2"} for twin in "AUVWXY"}
     holders = Counter(item for basket in baskets.values() for item in basket)
     pairs = Counter(pair for basket in baskets.values() for pair in permutations(basket, 2))
     expected = []
@@ -140,6 +151,19 @@ def test_top_partners_equal_counting_all_pairs(spark, monkeypatch, min_common):
     assert tuples(cooccurrence.top_partners(members, 3, min_common)) == expected
 
 
+def test_identical_large_baskets_are_not_paired_item_by_item(spark):
+    size = 100_000
+    members = spark.range(4 * size).select(F.col("id") % 4, F.floor(F.col("id") / 4))
+    found = cooccurrence.top_partners(members.toDF("basket", "item"), 2, 3)
+    assert found.count() == 2 * size
+    assert tuples(found.where("item IN (0, 9)"), "item", "other", "common") == [
+        (0, 1, 4),
+        (0, 2, 4),
+        (9, 0, 4),
+        (9, 1, 4),
+    ]
+
+
 @pytest.mark.parametrize(("percent", "min_size"), [(80, 5), (50, 1)])
 def test_similar_sets_miss_no_pair_of_any_size(spark, percent, min_size):
     chance, sets = random.Random(4), {}
@@ -189,5 +213,6 @@ def test_opening_books_carry_across_arrow_batches_but_not_across_ledgers(spark):
     ]
     moves = spark.createDataFrame(made[::-1], "key string, at int, change double, paid double")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        books = [row[-2:] for row in tuples(with_opening_book(moves, ["key"], "at"))]
+        booked = with_opening_book(moves.withColumn("paid_part", F.lit(1.0)), ["key"], "at")
+        books = [row[2:] for row in tuples(booked, "key", "at", "held", "cost")]
     assert books == [(0, 0), (10, 2), (20, 3), (5, 3), (0, 3), (1, 7), (0, 0)]
