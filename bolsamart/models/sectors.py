@@ -19,8 +19,11 @@ from bolsamart.scratch import materialize
 from bolsamart.session import concurrently
 from bolsamart.sources.views import latest_attribute, latest_fundamentals
 
-# The model goes to every task. More distinct texts than this are a broken feed, not sectors.
-MAX_SECTORS = 10_000
+# By default, the most labelled stocks to learn from. This bounds the model, which goes to every
+# task.
+MAX_TRAINING_STOCKS = 100_000
+# How many scores, of a stock for a sector, are held at once.
+_SCORES_PER_BLOCK = 2**20
 # Added to the scatter's diagonal, per stock and once, to steady the nearly collinear ratios.
 RIDGE_PER_STOCK = 0.001
 RIDGE = 0.05
@@ -36,9 +39,13 @@ class SectorModel:
     whitening: np.ndarray
 
     def predict(self, features: np.ndarray, known: pd.Series) -> pd.Series:
-        """The likeliest sector of each row, leaving the row out where its sector is `known`."""
-        points = features @ self.whitening
-        own = self.sectors.get_indexer(known)
+        """The likeliest sector of each row, leaving the row out where it was learned as `known`."""
+        blocks = len(features) * len(self.sectors) // _SCORES_PER_BLOCK + 1
+        points, own = features @ self.whitening, self.sectors.get_indexer(known)
+        best = map(self._likeliest, np.array_split(points, blocks), np.array_split(own, blocks))
+        return pd.Series(np.concatenate(list(best)))
+
+    def _likeliest(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
         own_count = np.where(own >= 0, self.counts[own], 0)
         stretch = np.where(own_count > 1, own_count / np.maximum(own_count - 1, 1), 0)
         residuals = points - self.means[own]
@@ -46,15 +53,17 @@ class SectorModel:
         growth = stretch / (1 - stretch * (residuals**2).sum(axis=1))
         stocks = self.counts.sum() - (own >= 0)
 
-        best, best_score = np.full(len(points), None), np.full(len(points), -np.inf)
-        for at, sector in enumerate(self.sectors):
-            gaps = (points - self.means[at]) * np.where(own == at, stretch, 1)[:, None]
-            distance = (gaps**2).sum(axis=1) + growth * (gaps * residuals).sum(axis=1) ** 2
-            others = self.counts[at] - (own == at)
-            score = np.log(np.maximum(others, 1)) - stocks * distance / 2
-            wins = (others > 0) & (score > best_score)
-            best[wins], best_score[wins] = sector, score[wins]
-        return pd.Series(best)
+        is_own = own[:, None] == np.arange(len(self.sectors))
+        apart = (points**2).sum(axis=1)[:, None] - 2 * points @ self.means.T
+        apart += (self.means**2).sum(axis=1)
+        along = (points * residuals).sum(axis=1)[:, None] - residuals @ self.means.T
+        distances = (apart + growth[:, None] * along**2) * np.where(
+            is_own, stretch[:, None] ** 2, 1
+        )
+        others = self.counts - is_own
+        scores = np.log(np.maximum(others, 1)) - stocks[:, None] * distances / 2
+        best = np.where(others > 0, scores, -np.inf).argmax(axis=1)
+        return np.where(stocks > 0, self.sectors[best], None)
 
 
 def _with_features(stocks: DataFrame) -> DataFrame:
@@ -70,7 +79,7 @@ def _with_features(stocks: DataFrame) -> DataFrame:
 
 
 def fit_sectors(labelled: DataFrame) -> SectorModel | None:
-    """The model of some stocks' `features` and `known_sector`, or None without any."""
+    """The model of a bounded sample's `features` and `known_sector`, or None if it is empty."""
     features = [F.col("features")[at] for at in range(len(METRICS))]
     per_sector = labelled.groupBy("known_sector").agg(F.count("*"), F.array(*map(F.avg, features)))
     moments = (
@@ -78,11 +87,7 @@ def fit_sectors(labelled: DataFrame) -> SectorModel | None:
         .groupBy("axis")
         .agg(F.array(*(F.sum(F.col("value") * feature) for feature in features)))
     )
-    sectors, moment_rows = concurrently(
-        labelled.sparkSession, lambda: per_sector.take(MAX_SECTORS + 1), moments.collect
-    )
-    if len(sectors) > MAX_SECTORS:
-        raise ValueError(f"the quotes name more than {MAX_SECTORS} sectors")
+    sectors, moment_rows = concurrently(labelled.sparkSession, per_sector.collect, moments.collect)
     if not sectors:
         return None
     names, counts, means = zip(*sorted(sectors))
@@ -93,16 +98,25 @@ def fit_sectors(labelled: DataFrame) -> SectorModel | None:
     return SectorModel(pd.Index(names), counts, means @ whitening, whitening)
 
 
-def predict_sectors(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Every stock's latest `known_sector`, if any, and the sector its latest metrics suggest."""
+def predict_sectors(
+    fundamentals: DataFrame, quotes: DataFrame, max_training_stocks: int = MAX_TRAINING_STOCKS
+) -> DataFrame:
+    """Every stock's latest `known_sector`, if any, and the sector its latest metrics suggest.
+
+    The model learns from at most `max_training_stocks`, drawn by hash. All stocks are predicted.
+    """
     known = latest_attribute(quotes, "sector").toDF("ticker", "known_sector")
     latest = latest_fundamentals(fundamentals, *METRICS).join(known, "ticker", "left")
     stocks = _with_features(materialize(latest))
-    model = fit_sectors(stocks.where("known_sector IS NOT NULL"))
+    draw = F.xxhash64("ticker")
+    drawn = stocks.where("known_sector IS NOT NULL").select(draw.alias("draw")).orderBy("draw")
+    last_draw = drawn.limit(max_training_stocks).agg(F.max("draw")).collect()[0][0]
+    learned_sector = F.when(draw <= F.lit(last_draw), F.col("known_sector"))
+    model = fit_sectors(stocks.where(learned_sector.isNotNull()))
 
     @F.pandas_udf("string")
     def likeliest(features: pd.Series, known_sector: pd.Series) -> pd.Series:
         return model.predict(np.stack(features), known_sector)
 
-    predicted = likeliest("features", "known_sector") if model else F.lit(None).cast("string")
+    predicted = likeliest("features", learned_sector) if model else F.lit(None).cast("string")
     return stocks.select("ticker", "known_sector", predicted.alias("predicted_sector"))

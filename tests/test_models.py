@@ -255,6 +255,23 @@ def test_a_stocks_own_sector_is_never_its_source(spark, tmp_path, known, predict
     assert dict(tuples(found, "ticker", "predicted_sector")) == predicted
 
 
+@pytest.mark.parametrize("max_training_stocks", [sectors.MAX_TRAINING_STOCKS, 20])
+def test_every_stock_gets_a_sector_however_many_there_are(spark, tmp_path, max_training_stocks):
+    tickers = [f"T{number}" for number in range(10_050)]
+    inputs = inputs_of(
+        spark,
+        tmp_path,
+        bronze_fundamentals=[fundamental(it, jan(2), p_l=at) for at, it in enumerate(tickers)],
+        bronze_quotes=[quote(ticker, jan(2), sector=ticker) for ticker in tickers],
+    )
+    found = sectors.predict_sectors(
+        inputs.fundamentals, inputs.quotes, max_training_stocks
+    ).collect()
+    assert len(found) == len(tickers)
+    assert all(row.predicted_sector not in (None, row.known_sector) for row in found)
+    assert len({row.predicted_sector for row in found}) <= max_training_stocks
+
+
 def purchases(data_dir):
     """Each user's quoted tickers bought before the last quoted month, and those bought since."""
     quotes, before, after = frame(data_dir, "first_quotes"), defaultdict(set), defaultdict(set)
