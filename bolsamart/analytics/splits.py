@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bolsamart.analytics.split_evidence import AGREEMENT, STEEP_JUMP, Day, split_ratio
 from bolsamart.functions.logic import is_true
-from bolsamart.operators.joins import lookup
+from bolsamart.operators.joins import salted_lookup
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import (
     POSITION,
@@ -25,32 +27,10 @@ from bolsamart.sources.views import (
     timeline,
 )
 
-# The least factor by which a price must move to be a split; 3-for-2 is the mildest in common use.
-MIN_JUMP = 1.4
-# How far, as a factor, other evidence may differ from the jump and still confirm it.
-AGREEMENT = 1.2
-
-
-def _within(log_gap: Column, factor: float) -> Column:
-    """Whether two values, given by the gap of their logarithms, are known to be that close."""
-    return is_true(F.abs(log_gap) <= math.log(factor))
-
-
-def _log_levels(quotes: DataFrame, fundamentals: DataFrame | None) -> DataFrame:
-    """Daily prices with the logarithms of what a split divides by its ratio."""
-    prices = daily_prices(quotes, "change", "market_cap")
-    if fundamentals is None:
-        prices = prices.withColumns(dict.fromkeys(["cotacao", "p_vp"], F.lit(None)))
-    else:
-        prices = join_daily(prices, daily_fundamentals(fundamentals, "cotacao", "p_vp"), "left")
-    return prices.withColumns(
-        {
-            "price": F.log("close"),
-            "other_price": F.log("cotacao"),
-            "share_of_company": F.log("close") - F.log("market_cap"),
-            "book_value": F.log("cotacao") - F.log("p_vp"),
-        }
-    )
+# By default, the least factor by which a split changes the share count. 11-for-10 is just above.
+MIN_RATIO = 1.08
+# The sound days on each side of a jump by which it is judged.
+SIDE_DAYS = 5
 
 
 def _is_outlier() -> Column:
@@ -60,55 +40,50 @@ def _is_outlier() -> Column:
     fewer on its side, and the other feed's price does not back it either.
     """
 
+    def gap(other: Column) -> Column:
+        return F.abs(F.log("close") - F.log(other))
+
     def vote(offset: int) -> Column:
-        gap = F.col("price") - F.lag("price", offset).over(timeline())
-        return F.zeroifnull(F.sign(math.log(MIN_JUMP) - F.abs(gap)))
+        neighbour = F.lag("close", offset).over(timeline())
+        return F.zeroifnull(F.sign(math.log(STEEP_JUMP) - gap(neighbour)))
 
-    is_backed = _within(F.col("price") - F.col("other_price"), AGREEMENT)
+    is_backed = is_true(gap(F.col("cotacao")) <= math.log(AGREEMENT))
     return (sum(map(vote, (-2, -1, 1, 2))) < 0) & ~is_backed
 
 
-def _measured_splits(quotes: DataFrame, fundamentals: DataFrame | None) -> DataFrame:
-    """Daily prices with `is_outlier` and, on the day of a split, the `log_ratio` measured."""
+def infer_splits(
+    quotes: DataFrame, fundamentals: DataFrame, min_ratio: float = MIN_RATIO
+) -> DataFrame:
+    """Daily prices with `is_outlier`, and the `split_ratio` on the first day at a new level.
 
-    def fall(level: str) -> Column:
-        sound_days = Window.partitionBy("ticker", "is_outlier").orderBy("day")
-        return F.lag(level).over(sound_days) - F.col(level)
+    Spark picks the few days whose price has moved enough, and `split_ratio` weighs each of those.
+    """
 
-    jump = F.col("jump")
-    witnesses = {
-        "by_share_count": fall("share_of_company"),
-        "by_book_value": fall("book_value"),
-        "by_change": fall("price") + F.log1p(F.col("change") / 100),
-    }
-    confirming = (F.when(_within(seen - jump, AGREEMENT), seen) for seen in map(F.col, witnesses))
-    stayed = _within(jump, MIN_JUMP) | _within(F.col("other_jump"), AGREEMENT)
+    @F.arrow_udf("double")
+    def judged(before: pa.Array, after: pa.Array) -> pa.Array:
+        def ratio(*sides: list[dict] | None) -> float | None:
+            return sides[0] and split_ratio(
+                *([Day(**it) for it in side] for side in sides), min_ratio
+            )
+
+        return pa.array(map(ratio, before.to_pylist(), after.to_pylist()), pa.float64())
+
+    sound_days = Window.partitionBy("ticker", "is_outlier").orderBy("day")
+    jump = F.abs(F.log("close") - F.log(F.lag("close").over(sound_days)))
+    has_moved = ~F.col("is_outlier") & (jump >= math.log(min_ratio) / 2)
+    days = F.collect_list(F.struct(*Day._fields))
+    before = F.when(has_moved, F.reverse(days.over(sound_days.rowsBetween(-SIDE_DAYS, -1))))
+    after = F.when(has_moved, days.over(sound_days.rowsBetween(0, SIDE_DAYS - 1)))
+    prices = daily_prices(quotes, "change", "market_cap")
     return (
-        _log_levels(quotes, fundamentals)
+        join_daily(prices, daily_fundamentals(fundamentals, "cotacao", "p_vp"), "left")
         .withColumn("is_outlier", _is_outlier())
-        .withColumns({"jump": fall("price"), "other_jump": fall("other_price"), **witnesses})
-        .withColumn("log_ratio", F.when(~F.col("is_outlier") & ~stayed, F.coalesce(*confirming)))
+        .withColumns({"before": before, "after": after})
+        .withColumn("split_ratio", judged.asNondeterministic()("before", "after"))
+        .select(*TICKER_DAY, "close", "is_outlier", "split_ratio")
     )
 
 
-def _usual_ratio() -> Column:
-    """The whole number or, below three, the half nearest to the measured ratio or its inverse."""
-    size = F.exp(F.abs("log_ratio"))
-    usual = F.when(size < 3, F.rint(size * 2) / 2).otherwise(F.rint(size))
-    return F.pow(usual, F.sign("log_ratio")).alias("split_ratio")
-
-
-def infer_splits(quotes: DataFrame, fundamentals: DataFrame | None = None) -> DataFrame:
-    """Daily prices with `is_outlier`, and the `split_ratio` on the first day at a new level.
-
-    A jump is a split if the share count, the book value per share or the quoted daily change
-    accounts for it, unless the fundamentals' price stayed where it was. A crash has no such
-    witness. Without `fundamentals`, the quotes are the only evidence.
-    """
-    measured = _measured_splits(quotes, fundamentals)
-    return measured.select(*TICKER_DAY, "close", "is_outlier", _usual_ratio())
-
-
 def with_factor(days: DataFrame) -> DataFrame:
     """Add the `factor` to one row per ticker and day: the product of all later split ratios."""
     later = Window.partitionBy("ticker").orderBy(F.desc("day"))
@@ -116,20 +91,30 @@ def with_factor(days: DataFrame) -> DataFrame:
     return days.withColumn("factor", F.coalesce(product, F.lit(1.0)))
 
 
-def share_splits(quotes: DataFrame, fundamentals: DataFrame) -> DataFrame:
-    """Just the days on which `infer_splits` finds one."""
-    splits = _measured_splits(quotes, fundamentals).where("log_ratio IS NOT NULL")
-    return splits.select(*TICKER_DAY, _usual_ratio(), "close")
+def share_splits(prices: DataFrame) -> DataFrame:
+    """Just the rows of `infer_splits` on which it has found one."""
+    return prices.where("split_ratio IS NOT NULL").select(*TICKER_DAY, "split_ratio", "close")
+
+
+def with_later_splits(moves: DataFrame, prices: DataFrame, how: str = "left") -> DataFrame:
+    """Give each trade its number of later `splits` in `infer_splits`, and its `factor`."""
+    listed = F.collect_list(F.struct("day", "split_ratio")).alias("listed")
+    splits = materialize(share_splits(prices).groupBy("ticker").agg(listed))
+    later = F.filter("listed", lambda split: split["day"] > F.col("day"))
+    factor = F.aggregate(later, F.lit(1.0), lambda so_far, split: so_far * split["split_ratio"])
+    added = {"splits": F.zeroifnull(F.array_size(later)), "factor": F.coalesce(factor, F.lit(1.0))}
+    joined = salted_lookup(moves, splits, ["ticker"], how, salt_by=["line_id"])
+    return joined.withColumns(added).drop("listed")
 
 
-def adjusted_history(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:
-    """Per ticker and priced day: the close, and all users' net holding, in today's shares.
+def adjusted_history(prices: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per row of `infer_splits`: the close, and all users' net holding, in today's shares.
 
     `held` is that holding as the sheets add up, which mixes old and new shares after a split.
     An outlier has no `adjusted_close`.
     """
     flows = effective_trades(trades).groupBy(*TICKER_DAY).agg(F.sum("change").alias("change"))
-    days = with_factor(join_daily(infer_splits(quotes, fundamentals), flows, "full"))
+    days = with_factor(join_daily(prices, flows, "full"))
     change, factor = F.zeroifnull("change"), F.col("factor")
     restated = {
         "adjusted_close": F.when(~F.col("is_outlier"), F.col("close") / factor),
@@ -139,19 +124,15 @@ def adjusted_history(quotes: DataFrame, fundamentals: DataFrame, trades: DataFra
     return days.withColumns(restated).where("close IS NOT NULL").drop("change")
 
 
-def adjusted_positions(quotes: DataFrame, fundamentals: DataFrame, trades: DataFrame) -> DataFrame:
+def adjusted_positions(prices: DataFrame, trades: DataFrame) -> DataFrame:
     """The positions traded before a split: their `quantity` as entered, and in today's shares."""
-    listed = F.collect_list(F.struct("day", "split_ratio")).alias("splits")
-    splits = materialize(share_splits(quotes, fundamentals).groupBy("ticker").agg(listed))
-    factor = F.aggregate("later", F.lit(1.0), lambda so_far, split: so_far * split["split_ratio"])
     return (
-        lookup(effective_trades(trades), splits, ["ticker"], "inner")
-        .withColumn("later", F.filter("splits", lambda split: split["day"] > F.col("day")))
+        with_later_splits(effective_trades(trades), prices, "inner")
         .groupBy(*POSITION)
         .agg(
-            F.max(F.size("later")).alias("splits"),
+            F.max("splits").alias("splits"),
             F.sum("change").alias("quantity"),
-            F.round(F.sum(F.col("change") * factor), 6).alias("adjusted_quantity"),
+            F.round(F.sum(F.col("change") * F.col("factor")), 6).alias("adjusted_quantity"),
         )
         .where("splits > 0")
     )

@@ -2,7 +2,13 @@
 
 Gains are figured at average cost, in three categories that each carry their own losses forward:
 ordinary trades in shares and receipts, day trades in them, and all trades in real estate funds.
-This is an estimate: fees and tax withheld at source are not in the sheets.
+Tax withheld at source is not known, and so not deducted.
+
+A sale whose gain cannot be figured is never dropped. It is shown under one of three reasons:
+
+    unpriced_shares      neither a broker nor a quote gives the sale a price
+    unknown_cost_sales   the shares were held, but bought without a known price
+    uncovered_sales      more was sold than the sheet shows to be held
 """
 
 from __future__ import annotations
@@ -12,10 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.analytics.splits import infer_splits, with_factor
+from bolsamart.analytics.splits import infer_splits, with_factor, with_later_splits
 from bolsamart.operators.days import last_day
-from bolsamart.operators.joins import as_of_join, lookup
+from bolsamart.operators.joins import as_of_join, lookup, never_broadcast, salted_lookup
 from bolsamart.operators.moving_cost import with_opening_book
+from bolsamart.scratch import materialize
 from bolsamart.sources.views import POSITION, TICKER_DAY, effective_trades, latest_attribute
 from bolsamart.warehouse.users import valid_users
 
@@ -33,39 +40,79 @@ class TaxRules:
 CURRENT_RULES = TaxRules()
 
 
+def net_priced(
+    trades: DataFrame, executions: DataFrame, quotes: DataFrame, fundamentals: DataFrame
+) -> DataFrame:
+    """The trades through the last quote day in today's shares, with their `price` and `fees`.
+
+    The price is the broker's, or else the latest sound close by the trade's date, or else null.
+    """
+    end, factor = last_day(quotes), F.col("factor")
+    days = materialize(with_factor(infer_splits(quotes, fundamentals)))
+    closes = days.where("NOT is_outlier").select(
+        *TICKER_DAY, (F.col("close") / factor).alias("close")
+    )
+    moves = effective_trades(trades)
+    moves = with_later_splits(moves.where(F.col("day") <= end) if end else moves, days)
+    confirmed = as_of_join(moves, closes, "ticker", end).join(
+        never_broadcast(executions), "line_id", "left"
+    )
+    return confirmed.withColumns(
+        {
+            "bought": F.col("bought") * factor,
+            "sold": F.col("sold") * factor,
+            "price": F.when(F.col("price") > 0, F.col("price") / factor).otherwise(F.col("close")),
+            "fees": F.greatest("fees", F.lit(0.0)),
+        }
+    )
+
+
 def disposals(priced: DataFrame) -> DataFrame:
-    """The `sales` and `gain` of each position's selling days, from trades that have a `price`.
+    """The `shares`, `sales` and `gain` after fees of each position's selling days.
 
     What was both bought and sold on a day is a day trade, and only the rest moves the position.
-    Sales beyond the known holding have no cost to go by: they are `uncovered`, and gain nothing.
+    Nothing is gained on `unpriced` shares, nor on sales that are `uncovered` or of `unknown_cost`.
     """
-    bought, sold, received = F.col("bought"), F.col("sold"), F.col("received")
+    bought, sold, price = F.col("bought"), F.col("sold"), F.col("price")
+
+    def priced_shares(side: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(price.isNotNull(), side)))
 
-    def mean_price(side: Column) -> Column:
-        return F.try_divide(F.sum(side * F.col("price")), F.sum(side))
+    def per_share(side: Column, fee_sign: int) -> Column:
+        amount = side * price + F.sign(side) * fee_sign * F.col("fees")
+        return F.zeroifnull(F.try_divide(F.sum(amount), priced_shares(side)))
 
-    def disposal(is_day_trade: bool, shares: Column, covered: Column, cost: str) -> Column:
+    def disposal(
+        is_day_trade: bool, shares: Column, covered: Column, cost: str, part: str
+    ) -> Column:
+        has_price, received = F.col("received_part"), F.col("received_part") * F.col("received")
         return F.struct(
             F.lit(is_day_trade).alias("is_day_trade"),
+            shares.cast("double").alias("shares"),
+            (shares * (1 - has_price)).alias("unpriced"),
             (shares * received).alias("sales"),
+            (covered * (1 - F.col(part)) * received).alias("unknown_cost"),
             ((shares - covered) * received).alias("uncovered"),
-            (covered * (received - F.col(cost))).alias("gain"),
+            (covered * F.col(part) * has_price * (F.col("kept") - F.col(cost))).alias("gain"),
         )
 
     # Netting each day first also bounds a position's rows by the calendar.
     days = priced.groupBy(*POSITION, "day").agg(
         F.least(F.sum(bought), F.sum(sold)).alias("turned"),
         F.sum(bought - sold).alias("change"),
-        mean_price(bought).alias("paid"),
-        mean_price(sold).alias("received"),
+        per_share(bought, 1).alias("paid"),
+        F.try_divide(priced_shares(bought), F.sum(bought)).alias("paid_part"),
+        per_share(sold, 0).alias("received"),
+        per_share(sold, -1).alias("kept"),
+        F.try_divide(priced_shares(sold), F.sum(sold)).alias("received_part"),
     )
     turned, offered = F.col("turned"), -F.col("change")
     both_kinds = F.array(
-        disposal(True, turned, turned, "paid"),
-        disposal(False, offered, F.least(offered, "held"), "cost"),
+        disposal(True, turned, turned, "paid", "paid_part"),
+        disposal(False, offered, F.least(offered, "held"), "cost", "costed_part"),
     )
-    books = with_opening_book(days, POSITION, "day").where("received IS NOT NULL")
-    return books.select(*POSITION, "day", F.inline(both_kinds)).where("sales > 0")
+    books = with_opening_book(days, POSITION, "day").where("received_part IS NOT NULL")
+    return books.select(*POSITION, "day", F.inline(both_kinds)).where("shares > 0")
 
 
 def _cents(amount: Column) -> Column:
@@ -96,7 +143,10 @@ def monthly_taxes(typed_disposals: DataFrame, rules: TaxRules = CURRENT_RULES) -
         typed_disposals.withColumn("category", kind.otherwise("ordinary"))
         .groupBy("usuario_id", F.trunc("day", "month").alias("month"), "category")
         .agg(
+            F.round(F.sum("shares"), 6).alias("shares_sold"),
+            F.round(F.sum("unpriced"), 6).alias("unpriced_shares"),
             _cents(F.sum("sales")).alias("sales"),
+            _cents(F.sum("unknown_cost")).alias("unknown_cost_sales"),
             _cents(F.sum("uncovered")).alias("uncovered_sales"),
             _cents(F.sum("gain")).alias("gain"),
             _cents(F.greatest(F.when(is_exempt, in_shares("gain")), zero)).alias("exempt_gain"),
@@ -112,23 +162,11 @@ def monthly_taxes(typed_disposals: DataFrame, rules: TaxRules = CURRENT_RULES) -
 
 
 def capital_gains(
-    trades: DataFrame, quotes: DataFrame, users: DataFrame, rules: TaxRules = CURRENT_RULES
+    priced: DataFrame, quotes: DataFrame, users: DataFrame, rules: TaxRules = CURRENT_RULES
 ) -> DataFrame:
-    """Each user's statement through the last quote day; `nome` is null for unlisted users.
-
-    Sheets hold no prices, so trades are valued at the latest sound close, restated for splits.
-    A day trade therefore shows its sales but no gain. Trades without a price are left out.
-    """
-    end, factor = last_day(quotes), F.col("factor")
-    sound = with_factor(infer_splits(quotes)).where("NOT is_outlier")
-    prices = sound.select(*TICKER_DAY, factor, (F.col("close") / factor).alias("price"))
-    settled = effective_trades(trades).where(F.col("day") <= F.lit(end))
-    priced = (
-        as_of_join(settled, prices, "ticker", end)
-        .where("price IS NOT NULL")
-        .withColumns({side: F.col(side) * factor for side in ("bought", "sold")})
-    )
-    typed = lookup(disposals(priced), latest_attribute(quotes, "type"), ["ticker"])
+    """Each user's statement of their `net_priced` trades; `nome` is null for unlisted users."""
+    types = latest_attribute(quotes, "type")
+    typed = salted_lookup(materialize(disposals(priced)), types, ["ticker"], salt_by=["usuario_id"])
     taxes = monthly_taxes(typed, rules)
     names = valid_users(users).select(F.col("id").alias("usuario_id"), "nome")
     return lookup(taxes, names, ["usuario_id"]).select("usuario_id", "nome", *taxes.columns[1:])

@@ -8,36 +8,45 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+_MOVE = ("_opens", "change", "paid", "paid_part")
+_BOOK = ("held", "cost", "costed_part")
 
 
 def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = cost = 0.0
+    held = cost = costed_part = 0.0
     for batch in batches:
-        opening_held, opening_cost = [], []
-        moves = (batch[name].to_numpy(False).tolist() for name in ("_opens", "change", "paid"))
-        for opens_ledger, change, paid in zip(*moves):
+        books = np.empty((len(batch), len(_BOOK)))
+        moves = zip(*(batch[name].to_numpy(False).tolist() for name in _MOVE))
+        for row, (opens_ledger, change, paid, paid_part) in enumerate(moves):
             if opens_ledger:
-                held = cost = 0.0
-            opening_held.append(held)
-            opening_cost.append(cost)
+                held = cost = costed_part = 0.0
+            books[row] = held, cost, costed_part
             if change > 0:
-                cost = (held * cost + change * paid) / (held + change)
+                costed, added = held * costed_part, change * paid_part
+                if added:
+                    cost = (costed * cost + added * paid) / (costed + added)
+                costed_part = (costed + added) / (held + change)
             held = max(held + change, 0.0)
-        booked = batch.drop_columns("_opens").append_column("held", pa.array(opening_held, "f8"))
-        yield booked.append_column("cost", pa.array(opening_cost, "f8"))
+        booked = batch.drop_columns("_opens")
+        for name, values in zip(_BOOK, books.T):
+            booked = booked.append_column(name, pa.array(values))
+        yield booked
 
 
 def with_opening_book(moves: DataFrame, ledger: Sequence[str], order: str) -> DataFrame:
-    """Add the shares `held` before each row's `change`, and their average `cost`.
+    """Add the shares `held` before each row's `change`, and the average `cost` of a `costed_part`.
 
-    A positive change adds shares at the price `paid`; a negative one takes at most what is held.
+    A positive change adds shares, of which a `paid_part` is known to have had the price `paid`. A
+    negative one takes at most what is held, with and without a known cost in proportion.
     A ledger streams through one task, so its length must be bounded, say to a row per day.
     """
     opens_ledger = F.row_number().over(Window.partitionBy(*ledger).orderBy(order)) == 1
-    schema = StructType(list(moves.schema)).add("held", "double").add("cost", "double")
+    schema = StructType([*moves.schema, *(StructField(name, DoubleType()) for name in _BOOK)])
     in_order = moves.withColumn("_opens", opens_ledger).sortWithinPartitions(*ledger, order)
     return in_order.mapInArrow(_walk, schema)

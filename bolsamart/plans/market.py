@@ -64,13 +64,17 @@ def issuer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.issuer_groups(Inputs(spark, data_dir).quotes)
 
 
-def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_splits(
+    spark: SparkSession, data_dir: str, min_ratio: float = splits.MIN_RATIO
+) -> DataFrame:
     """The splits and reverse splits that the two feeds imply, with their ratios."""
     inputs = Inputs(spark, data_dir)
-    return splits.share_splits(inputs.quotes, inputs.fundamentals)
+    return splits.share_splits(splits.infer_splits(inputs.quotes, inputs.fundamentals, min_ratio))
 
 
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_prices(
+    spark: SparkSession, data_dir: str, min_ratio: float = splits.MIN_RATIO
+) -> DataFrame:
     """Each ticker's daily close and the users' net holding of it, restated in today's shares.
 
     Unadjusted, a split looks like a crash and leaves old and new shares added together. `factor` is
@@ -78,4 +82,5 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     `is_outlier` and gets no adjusted value.
     """
     inputs = Inputs(spark, data_dir)
-    return splits.adjusted_history(inputs.quotes, inputs.fundamentals, inputs.trades)
+    prices = splits.infer_splits(inputs.quotes, inputs.fundamentals, min_ratio)
+    return splits.adjusted_history(prices, inputs.trades)

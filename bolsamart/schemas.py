@@ -54,6 +54,7 @@ INPUTS = {
     "fundamentals_pages": f"{_FETCH}, html string",
     "quote_payloads": f"{_FETCH}, body string",
     "workbook_sheets": "usuario_id bigint, content string",
+    "trade_executions": "line_id bigint, price double, fees double",
 }
 
 _PAGE_ROW = "extracted_date date, run_no bigint, page_no bigint, row_no int"

@@ -1,4 +1,4 @@
-"""The seven input tables of a data folder, read with their declared schemas."""
+"""The input tables of a data folder, read with their declared schemas."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bolsamart import filesystem
+from bolsamart.operators.conform import no_rows
 from bolsamart.schemas import INPUTS, TICKER_NAMES, columns
 
 
@@ -73,3 +75,10 @@ class Inputs:
     def sheets(self) -> DataFrame:
         """The CSV sheets saved since the last landing, each one a user's whole ledger."""
         return self.read("workbook_sheets")
+
+    @property
+    def executions(self) -> DataFrame:
+        """The prices and fees that brokers have confirmed for landed trades. It may be absent."""
+        if filesystem.exists(self.spark, f"{self.folder}/trade_executions.parquet"):
+            return self.read("trade_executions")
+        return no_rows(self.spark, INPUTS["trade_executions"])

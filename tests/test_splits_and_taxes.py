@@ -50,6 +50,40 @@ def test_only_lasting_jumps_with_a_witness_are_splits(spark, tmp_path):
     ]
 
 
+def test_ratios_are_small_fractions_even_where_cents_blur_them(spark, tmp_path):
+    def restated(stock, prices, ratio):
+        """True prices, of which the last five are after the split, as they would be quoted."""
+        shares = [1e6] * (len(prices) - 5) + [1e6 * ratio] * 5
+        caps = [price * count for price, count in zip(prices, shares)]
+        return series(stock, [round(price, 2) for price in prices], caps)
+
+    quotes = [
+        *restated("PENNY", [0.468, 0.463, 0.458, 0.0463, 0.0462, 0.0457, 0.0451, 0.0445], 10),
+        *restated("FIVE_FOR_FOUR", [50, 51, 50, 40.8, 40, 41, 42, 41], 5 / 4),
+        *restated("SEVEN_FOR_TWO", [70, 71, 70, 20.3, 20, 19, 20, 21], 7 / 2),
+        *restated("THREE_FOR_FOUR", [30, 30, 30, 40, 40, 41, 40, 40], 3 / 4),
+        *restated("NEW_ISSUE", [50, 51, 50, 47.5, 50, 51, 50, 49], 5 / 4),
+        *restated("BAD_DAY", [50, 51, 50, 40, 40, 41, 42, 41], 1),
+        *restated("ONE_CENT_DOWN", [0.0155] * 3 + [0.0145] * 5, 1),
+        *series("MILD_GLITCH", [50.0] * 4 + [40.0] + [50.0] * 4 + [40.0]),
+    ]
+    data_dir = write_inputs(tmp_path, bronze_quotes=quotes)
+    assert dict(tuples(market.share_splits(spark, data_dir), "ticker", "split_ratio")) == {
+        "FIVE_FOR_FOUR": 1.25,
+        "PENNY": 10,
+        "SEVEN_FOR_TWO": 3.5,
+        "THREE_FOR_FOUR": 0.75,
+    }
+    assert market.share_splits(spark, data_dir, min_ratio=2).count() == 2
+
+
+def test_all_splits_in_the_sample_have_usual_ratios(spark, data_root):
+    found = dict(
+        tuples(market.share_splits(spark, str(data_root / "sf0.1")), "ticker", "split_ratio")
+    )
+    assert (len(found), found["VJJXD3"], set(found.values())) == (14, 10, {0.1, 2, 4, 10})
+
+
 def test_prices_and_holdings_are_restated_through_two_splits(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path,
@@ -77,10 +111,14 @@ def test_adjusting_leaves_no_split_sized_jump_in_the_sample_prices(spark, data_r
     assert sound.adjusted_close.pct_change().dropna().between(-0.3, 0.4).all()
 
 
+def without_fees(spark, trades):
+    return spark.createDataFrame([(*row, 0.0) for row in trades], f"{PRICED_TRADES}, fees double")
+
+
 def test_day_trades_are_settled_apart_from_the_position(spark):
     made = [(2, 100, 0, 10.0), (3, 50, 0, 20.0), (3, 0, 80, 22.0), (4, 0, 100, 9.0)]
     dated = [(1, "A", jan(day), *rest) for day, *rest in made]
-    priced = spark.createDataFrame(dated, PRICED_TRADES)
+    priced = without_fees(spark, dated)
     assert tuples(taxes.disposals(priced), "day", "is_day_trade", "sales", "uncovered", "gain") == [
         (jan(3), False, 30 * 22, 0, 30 * 12),
         (jan(3), True, 50 * 22, 0, 50 * 2),
@@ -105,13 +143,14 @@ def test_disposals_equal_walking_each_ledger(spark):
                 held, total_cost = held - covered, held and total_cost * (held - covered) / held
             if turned := min(bought, sold):
                 expected.append((*position, day, True, pytest.approx(turned * (received - paid))))
-    found = taxes.disposals(spark.createDataFrame(chance.sample(made, len(made)), PRICED_TRADES))
+    found = taxes.disposals(without_fees(spark, chance.sample(made, len(made))))
     assert tuples(found, "usuario_id", "ticker", "day", "is_day_trade", "gain") == expected
 
 
 def taxed(spark, disposals):
-    rows = [(1, date(2025, month, 9), *rest, 0.0) for month, *rest in disposals]
+    rows = [(1, date(2025, month, 9), *rest, *[0.0] * 4) for month, *rest in disposals]
     sale = "type string, is_day_trade boolean, sales double, gain double, uncovered double"
+    sale += ", unknown_cost double, shares double, unpriced double"
     return taxes.monthly_taxes(spark.createDataFrame(rows, f"usuario_id int, day date, {sale}"))
 
 
@@ -169,3 +208,38 @@ def test_a_split_is_no_loss_on_the_statement(spark, tmp_path):
         ("Ana", 55_000, 0, 5000, 0, 750),
         (None, 5500, 0, 500, 500, 0),
     ]
+    assert tuples(statement, "usuario_id", "shares_sold", "unpriced_shares") == [
+        (1, 1000, 0), (2, 200, 100)
+    ]
+
+
+def test_every_sale_is_taxed_or_shown_under_a_reason(spark, tmp_path):
+    long_ago = date(2020, 1, 1)
+    confirmed = [
+        (trade(3, "A", long_ago, 1000), 100.0, 50.0),
+        (trade(3, "A", jan(2), -1000), 121.0, 30.0),
+        (trade(4, "A", jan(2), 100), 119.0, None),
+        (trade(4, "A", jan(2), -100), 0.0, 10.0),
+    ]
+    data_dir = write_inputs(
+        tmp_path,
+        bronze_quotes=series("A", [110.0, 120.0], [110.0, 120.0], type="stock"),
+        bronze_trades=[
+            trade(1, "A", long_ago, 750),
+            trade(1, "A", jan(1), 250),
+            trade(1, "A", jan(2), -1100),
+            trade(2, "UNQUOTED", jan(2), -7),
+            *(line for line, *_ in confirmed),
+        ],
+        trade_executions=[
+            {**line, "price": price, "fees": fees} for line, price, fees in confirmed
+        ],
+    )
+    reasons = ("unpriced_shares", "unknown_cost_sales", "uncovered_sales")
+    statement = portfolios.capital_gains_statement(spark, data_dir)
+    assert tuples(statement, "usuario_id", "category", "sales", *reasons, "gain", "tax") == [
+        (1, "ordinary", 132_000, 0, 90_000, 12_000, 2500, 375),
+        (2, "ordinary", 0, 7, 0, 0, 0, 0),
+        (3, "ordinary", 121_000, 0, 0, 0, 20_920, 3138),
+        (4, "day_trade", 12_000, 0, 0, 0, 90, 18),
+    ]
