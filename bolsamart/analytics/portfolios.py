@@ -51,11 +51,16 @@ def _quantities(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     return settled.groupBy(*POSITION).agg(F.sum("change").alias("quantity"))
 
 
-def positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Open positions on the last quote day, valued, with their weight among the user's longs."""
+def valued_positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Open positions on the last quote day, with their latest `close` and `market_value`."""
     prices = latest_prices(quotes).withColumnRenamed("day", "price_day")
     held = lookup(_quantities(trades, quotes).where("quantity != 0"), prices, ["ticker"])
-    valued = materialize(held.withColumn("market_value", F.col("quantity") * F.col("close")))
+    return held.withColumn("market_value", F.col("quantity") * F.col("close"))
+
+
+def positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The `valued_positions`, with their weight among the user's longs."""
+    valued = materialize(valued_positions(trades, quotes))
     long_value = F.when(F.col("market_value") > 0, F.col("market_value"))
     totalled = with_group_totals(valued, ["usuario_id"], total=F.sum(long_value))
     return totalled.select(*valued.columns, (long_value / F.col("total")).alias("weight"))

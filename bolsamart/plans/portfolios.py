@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bolsamart.analytics import lots, portfolios, splits, taxes
+from bolsamart.analytics import lots, portfolios, risk, splits, taxes
 from bolsamart.sources.inputs import Inputs
 
 
@@ -28,10 +28,13 @@ def portfolio_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.positions(inputs.trades, inputs.quotes)
 
 
-def split_adjusted_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_adjusted_positions(
+    spark: SparkSession, data_dir: str, min_ratio: float = splits.MIN_RATIO
+) -> DataFrame:
     """The positions opened before a split, as entered and in today's shares."""
     inputs = Inputs(spark, data_dir)
-    return splits.adjusted_positions(inputs.quotes, inputs.fundamentals, inputs.trades)
+    prices = splits.infer_splits(inputs.quotes, inputs.fundamentals, min_ratio)
+    return splits.adjusted_positions(prices, inputs.trades)
 
 
 def portfolio_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,16 @@ def portfolio_sector_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolios.sector_income(inputs.trades, inputs.quotes, inputs.fundamentals)
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How low each user's holdings could fall in a day, if a past weekday's moves came again.
+
+    `worst_value` is the lowest of those outcomes. One in twenty of them is at most `value_95`, and
+    `tail_value` is the mean of these. A ticker without a quoted change on a day does not move.
+    """
+    inputs = Inputs(spark, data_dir)
+    return risk.value_at_risk(inputs.trades, inputs.quotes)
+
+
 def average_cost_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each position's moving average cost, and the proceeds and cost of what was sold.
 
@@ -87,7 +100,8 @@ def capital_gains_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's monthly gains and tax by category, with exemptions and losses carried forward.
 
     There is a row per user, month and category with a sale: 'ordinary', 'day_trade' or 'fund'.
-    `analytics.taxes` states the rules, and why the figures are an estimate.
+    Every sale is either taxed or shown under a reason why not; `analytics.taxes` states the rules.
     """
     inputs = Inputs(spark, data_dir)
-    return taxes.capital_gains(inputs.trades, inputs.quotes, inputs.users)
+    priced = taxes.net_priced(inputs.trades, inputs.executions, inputs.quotes, inputs.fundamentals)
+    return taxes.capital_gains(priced, inputs.quotes, inputs.users)
