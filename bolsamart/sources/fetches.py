@@ -38,7 +38,7 @@ def responses(fetches: DataFrame, content: str) -> DataFrame:
     return rows if len(fetches.inputFiles()) >= cores else rows.repartition(cores, "fetch_id")
 
 
-def record_rows(fetches: DataFrame, without_records: str) -> DataFrame:
+def record_rows(fetches: DataFrame, without_records: Column | str) -> DataFrame:
     """A row per `record` in the array `records`, with the `row_no` and `problem` of parsed fetches.
 
     Where a successful request has null `records`, its problem is `without_records`.

@@ -10,7 +10,9 @@ class LenientParser(HTMLParser):
     """Never raises on broken markup, and drops a tag or comment that the page cuts off."""
 
     # Elements that hold text rather than markup.
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
+    CDATA_CONTENT_ELEMENTS = (
+        "script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp"
+    )
     RCDATA_CONTENT_ELEMENTS = ()
 
     def read(self, page: str) -> None:

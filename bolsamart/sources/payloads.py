@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bolsamart.schemas import QUOTE_FIELDS, columns
 from bolsamart.sources import fetches
+from bolsamart.sources.plain_json import simplified
 
 # JSON's types, by the first letters of the Spark types that a variant reports for them.
 _JSON_TYPES = (
@@ -23,21 +24,32 @@ def json_type(variant: Column) -> Column:
     return F.str_to_map(F.lit(_JSON_TYPES))[F.substring(F.schema_of_variant(variant), 1, 3)]
 
 
+def _sealed(body: str) -> Column:
+    """The body parsed inside an array, ahead of the checksum of the response.
+
+    Spark's parser ignores whatever follows the first value. Only a body without such a tail leaves
+    the checksum in second place.
+    """
+    checksum = F.xxhash64("response").cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), checksum, F.lit("]")))
+
+
 def payload_elements(payloads: DataFrame, element_type: str) -> DataFrame:
     """Each fetch with its stocks array as `records`; elements that are no object become null.
 
-    `records` is null unless the request succeeded and its whole body is a JSON object with such
-    an array. Spark's parser ignores whatever follows the first value, so the body is parsed inside
-    an array, ahead of its own checksum. Only a body without a tail leaves the checksum in place.
+    `records` is null unless the request succeeded, its whole body `is_json`, and that is an object
+    with such an array.
     """
-    # A member named twice is valid JSON, but Spark takes it only under this session setting.
-    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    checksum = F.xxhash64("response")
-    sealed = F.concat(F.lit("["), "response", F.lit(","), checksum.cast("string"), F.lit("]"))
-    documents = fetches.responses(payloads, "body").withColumn("document", F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("document", "$[1]", "bigint") == checksum
+    documents = (
+        fetches.responses(payloads, "body")
+        .withColumn("document", _sealed("response"))
+        .withColumn("plain", simplified(F.when(F.isnull("document"), F.col("response"))))
+        .withColumn("document", F.coalesce("document", _sealed("plain")))
+    )
+    is_json = F.try_variant_get("document", "$[1]", "bigint") == F.xxhash64("response")
     elements = F.try_variant_get("document", "$[0].stocks", f"array<{element_type}>")
-    return documents.select(*fetches.FETCH, F.when(is_whole, elements).alias("records"))
+    records = F.when(is_json, elements).alias("records")
+    return documents.select(*fetches.FETCH, is_json.alias("is_json"), records)
 
 
 def _field(name: str, kind: str) -> Column:
@@ -54,5 +66,6 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parsed fetches whose records have the quote fields. A field of another type gives null."""
     fields = columns(QUOTE_FIELDS)
     members = ", ".join(f"{name}: variant" for name in fields)
-    rows = fetches.record_rows(payload_elements(payloads, f"struct<{members}>"), "no_stocks_array")
+    problem = F.when(F.col("is_json"), "no_stocks_array").otherwise("unparsable_body")
+    rows = fetches.record_rows(payload_elements(payloads, f"struct<{members}>"), problem)
     return rows.select(*fetches.PARSED, *(_field(name, kind) for name, kind in fields.items()))

@@ -38,6 +38,12 @@ PAGES = {
     "<table><tr><td>1 < 2 &lt;b&gt; L&#237;q": [["1 < 2 <b> Líq"]],
     "<table><tr><td>a<table><tr><td>b</table>c<td>d</table>": [["abc", "d"]],
     "<table><tr><td>cut o<a hr": [["cut o"]],
+    "<table><tr><td/>a<template><tr><td>gone</template>b": [["ab"]],
+    "<template><template></template><table><td>gone</table></template>": None,
+    **{
+        f"<{inert}><table><td>gone</table></{inert}><table><td>real": [["real"]]
+        for inert in ("template", "iframe", "xmp", "noframes", "textarea", "title")
+    },
 }
 
 
@@ -94,6 +100,17 @@ def test_only_a_whole_json_object_with_a_stocks_array_is_usable(spark, tmp_path)
     parsed = parsed_bodies(spark, tmp_path, bodies)
     assert tuples(parsed.where("problem IS NULL"), "fetch_id") == [(0,), (1,)]
     assert parsed.count() == len(bodies)
+    other_json = tuples(parsed.where("problem = 'no_stocks_array'"), "fetch_id")
+    assert [bodies[at] for (at,) in other_json] == [*others[3:], '[{"stocks": []}]']
+    assert parsed.where("problem = 'unparsable_body'").count() == len(bodies) - 6
+
+
+def test_valid_bodies_beyond_sparks_parser_are_read_without_a_session_setting(spark, tmp_path):
+    extras = ['"stock": "first"', f'"x": "{"x" * 21_000_000}"', f'"x": {"[" * 1100}{"]" * 1100}']
+    bodies = [f'{{"stocks": [{{{extra}, "stock": "A", "close": 1.5}}]}}' for extra in extras]
+    before = spark.conf.getAll
+    assert tuples(parsed_bodies(spark, tmp_path, bodies), "stock", "close") == [("A", 1.5)] * 3
+    assert spark.conf.getAll == before
 
 
 def test_a_field_of_another_json_type_is_null_and_harms_nothing_else(spark, tmp_path):
