@@ -6,6 +6,8 @@ therefore appends its own totals to a table, in which they add up.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,14 @@ from bolsamart.operators.joins import salted_lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.session import concurrently
 from bolsamart.sources.views import POSITION, TICKER_DAY, dated_trades, effective_trades
-from bolsamart.storage.merged import MergedTable
+from bolsamart.storage.merged import MergedTable, compact_partitions
 from bolsamart.storage.table import Table
 from bolsamart.streaming.base import StreamingJob, has_batch, merge_once, revise_once
 
+# Sheets reach back for years. The busiest days of a micro-batch get a folder each, and the few
+# trades of all its other days share one per year.
+DAY_FOLDERS_PER_BATCH = 200
+
 
 class Positions(StreamingJob):
     """Keeps every user's share positions, closed and negative ones included."""
@@ -86,7 +92,7 @@ class TradePricing(StreamingJob):
 
     An earlier quote may always turn up late, so no trade can ever be forgotten. A stream-to-stream
     join would hold them all as live state, with a hot ticker's in one task. Here they wait in a
-    table sorted by day, and a micro-batch reads back only the days for which it brings quotes.
+    table partitioned by day, and a micro-batch opens only the days for which it brings quotes.
     """
 
     name = "pricing"
@@ -103,10 +109,11 @@ class TradePricing(StreamingJob):
         )
 
     @property
-    def _trades(self) -> MergedTable:
+    def trades(self) -> Table:
+        """Every trade so far, partitioned by its day or else by its year."""
         trade = "line_id bigint, usuario_id bigint, quantidade int, tipo_negociacao string"
-        schema = f"ticker string, day date, {trade}, batch_id bigint"
-        return self._merged_table("trades", schema, lambda rows: rows.sortWithinPartitions("day"))
+        schema = f"ticker string, day date, {trade}, batch_id bigint, period string"
+        return Table(self.spark, f"{self.root}/trades", schema, partition="period")
 
     @property
     def _quotes(self) -> Table:
@@ -127,16 +134,23 @@ class TradePricing(StreamingJob):
         if has_batch(self.priced.loads, batch_id):
             return
         batch = batch.withColumn("batch_id", F.lit(batch_id))
-        quotes = batch.where("is_quote")
-        quote_days, *_ = concurrently(
+        quotes, trades = batch.where("is_quote"), batch.where("NOT is_quote")
+        quote_days, trade_days = concurrently(
             self.spark,
             lambda: collect_days(quotes),
-            lambda: revise_once(self._quotes, quotes, self._first_quotes, batch_id),
-            lambda: merge_once(self._trades, batch.where("NOT is_quote"), batch_id),
+            lambda: Counter(dict(trades.groupBy(F.col("day").cast("string")).count().collect())),
         )
+        periods = {*quote_days, *(day.year for day in quote_days)}
         is_new_trade = F.col("batch_id") == batch_id
-        affected = self._trades.loads.read().where(is_new_trade | F.col("day").isin(quote_days))
-        closes = self._quotes.read_partitions(self._quotes.partitions_of(affected))
+        waiting = self.trades.read_partitions(periods).drop("period")
+        waiting = waiting.where(~is_new_trade & F.col("day").isin(quote_days))
+        concurrently(
+            self.spark,
+            lambda: revise_once(self._quotes, quotes, self._first_quotes, batch_id),
+            lambda: self._store_trades(trades, trade_days, batch_id),
+        )
+        affected = trades.select(*waiting.columns).union(waiting)
+        closes = self._quotes.read_partitions({*quote_days, *trade_days})
         closes = closes.toDF(*TICKER_DAY, "quote_line_id", "close", "quote_batch_id")
         either_is_new = is_new_trade | (F.col("quote_batch_id") == batch_id)
         quoted = salted_lookup(affected, closes, TICKER_DAY, "inner", salt_by=["line_id"])
@@ -149,6 +163,15 @@ class TradePricing(StreamingJob):
     def read(self) -> DataFrame:
         return self.priced.read().drop("quote_line_id")
 
+    def _store_trades(self, trades: DataFrame, per_day: Counter[str], batch_id: int) -> None:
+        if has_batch(self.trades, batch_id):
+            return
+        day, busiest = F.col("day").cast("string"), dict(per_day.most_common(DAY_FOLDERS_PER_BATCH))
+        period = F.when(day.isin(list(busiest)), day).otherwise(F.year("day").cast("string"))
+        filed = trades.withColumn("period", period).hint("rebalance", "period")
+        self.trades.append(filed, batch_id=batch_id)
+        compact_partitions(self.trades)
+
     @staticmethod
     def _first_quotes(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, TICKER_DAY, ["line_id"])

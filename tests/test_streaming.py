@@ -127,3 +127,17 @@ def test_a_trade_waits_for_its_quote_and_takes_a_late_earlier_one(inputs, wareho
     assert priced_after(bronze_trades=[trade(1, "A", jan(2), -10)]) == []
     assert priced_after(bronze_quotes=[later]) == [(-10, 30)]
     assert priced_after(bronze_quotes=[earlier]) == [(-10, 20)]
+
+
+def test_pricing_opens_only_the_trades_of_days_with_new_quotes(inputs, warehouse, monkeypatch):
+    monkeypatch.setattr(trading, "DAY_FOLDERS_PER_BATCH", 2)
+    job = trading.TradePricing(inputs, warehouse)
+    write_inputs(
+        inputs.folder, bronze_trades=[trade(1, "A", jan(it), it) for it in (2, 2, 3, 3, 4)]
+    )
+    job.catch_up()
+    # Corrupted on purpose: reading the trades of another day would fail.
+    (other_day,) = Path(job.trades.path).glob(f"*/period={jan(2)}/*.parquet")
+    other_day.write_text("not Parquet")
+    write_inputs(inputs.folder, bronze_quotes=[quote("A", jan(3)), quote("A", jan(4))])
+    assert tuples(job.catch_up(), "quantidade") == [(3,), (3,), (4,)]
