@@ -17,18 +17,14 @@ from bolsamart.session import build_session
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.loose_files import dated_files, sheet_files, user_list_file
 from bolsamart.streaming import feeds, trading
-from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse.layout import SNAPSHOT_SOURCES, Warehouse
+from bolsamart.warehouse.ledgers import LedgerStore
 from bolsamart.warehouse.runs import Run
 
 _FEED_STREAMS = (feeds.PageLanding, feeds.QuoteIngest, feeds.QuoteBoard, feeds.OpportunityAlerts)
 _TRADE_STREAMS = (trading.Positions, trading.WeeklyFlows, trading.TradePricing)
 STREAMS = {job.name: job for job in (*_FEED_STREAMS, *_TRADE_STREAMS)}
-IMPORTS = {
-    "fundamentals": partial(dated_files, source="fundamentals"),
-    "quotes": partial(dated_files, source="quotes"),
-    "sheets": sheet_files,
-    "users": user_list_file,
-}
+_WORKBOOK_FILES = {"sheets": sheet_files, "users": user_list_file}
 
 
 def _configured_run(options: Namespace) -> Run:
@@ -44,9 +40,9 @@ def _configured_run(options: Namespace) -> Run:
     )
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, mode: str = "error") -> None:
     if output:
-        rows.write.parquet(output)
+        rows.write.parquet(output, mode)
     else:
         rows.show(truncate=False)
 
@@ -57,8 +53,13 @@ def _run(options: Namespace) -> None:
     _configured_run(options).extract_transform_export(export_folder)
 
 
+def _extract(options: Namespace) -> None:
+    """Land the new fetches, the user list and the saved sheets in bronze."""
+    _configured_run(options).extract()
+
+
 def _transform(options: Namespace) -> None:
-    """Build silver and gold from the landed files alone."""
+    """Build silver and gold from what has been landed or extracted."""
     _configured_run(options).transform()
 
 
@@ -96,7 +97,20 @@ def _stream(options: Namespace) -> None:
 
 def _import(options: Namespace) -> None:
     """Make an input table of <day>.parquet snapshots, <user id>.csv sheets or a CSV user list."""
-    _deliver(IMPORTS[options.kind](build_session(), options.path), options.output)
+    spark = build_session()
+    if options.kind in _WORKBOOK_FILES:
+        _deliver(_WORKBOOK_FILES[options.kind](spark, options.path), options.output)
+    else:
+        new_runs = dated_files(spark, options.path, options.kind, table=options.output)
+        _deliver(new_runs, options.output, mode="append")
+
+
+def _expired(options: Namespace) -> None:
+    """List the old versions that earlier runs left in a warehouse. They are safe to delete."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    for table in (LedgerStore(warehouse).table, *warehouse.tables().values()):
+        for path in table.expired_paths(options.keep):
+            print(path)
 
 
 def _threshold(text: str) -> tuple[str, float]:
@@ -127,8 +141,10 @@ def _parser() -> ArgumentParser:
         return added
 
     command(_run, inputs, warehouse, dated).add_argument("--export", help="the folder to export to")
+    command(_extract, inputs, warehouse, dated)
     command(_transform, inputs, warehouse, dated)
     command(_sql, warehouse, output).add_argument("question")
+    command(_expired, warehouse).add_argument("--keep", type=int, help="versions to keep per table")
     command(_jobs)
     job = command(_job, inputs, output)
     job.add_argument("name", choices=JOBS, metavar="name")
@@ -137,7 +153,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     importing = command(_import, output)
-    importing.add_argument("kind", choices=IMPORTS)
+    importing.add_argument("kind", choices=[*SNAPSHOT_SOURCES, *_WORKBOOK_FILES])
     importing.add_argument("path")
     return parser
 

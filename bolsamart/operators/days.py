@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Iterable, Mapping
+from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,14 @@ def listed_days(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("day"))
 
 
+def by_day_lookup(numbers: Mapping[date, int]) -> Column:
+    """The number that belongs to a row's `day`, or null."""
+    first = min(numbers)
+    listed = [numbers.get(first + timedelta(it)) for it in range((max(numbers) - first).days + 1)]
+    array = F.from_json(F.lit(json.dumps(listed)), "array<bigint>")
+    return F.get(array, F.datediff("day", F.lit(first)))
+
+
 def sorted_days(days: DataFrame) -> DataFrame:
     """One row, with the distinct values of `day` in order as the array `days`."""
     return days.agg(F.sort_array(F.collect_set("day")).alias("days"))

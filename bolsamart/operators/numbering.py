@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -54,9 +55,19 @@ def with_dense_ids(rows: DataFrame, order: Order, after: int = 0) -> DataFrame:
     return _numbered_by_sample(rows, order, rows.count(), after)
 
 
-def with_dense_ids_by_day(rows: DataFrame, then_by: Order, after: int = 0) -> DataFrame:
-    """`with_dense_ids` in order of a non-null `day`. If whole days fit a slice, one pass does."""
-    order, sizes = ["day", *then_by], dict(sorted(rows.groupBy("day").count().collect()))
+def rows_per_day(rows: DataFrame) -> dict[date, int]:
+    """How many rows each `day` has."""
+    return dict(rows.groupBy("day").count().collect())
+
+
+def with_dense_ids_by_day(
+    rows: DataFrame, sizes: Mapping[date, int], then_by: Order, after: int = 0
+) -> DataFrame:
+    """`with_dense_ids` in order of a non-null `day`, given the exact `rows_per_day`.
+
+    If whole days fit a slice, this takes no pass over the rows before its shuffle.
+    """
+    order, sizes = ["day", *then_by], dict(sorted(sizes.items()))
     spark, row_count = rows.sparkSession, sum(sizes.values())
     slices = slice_count(spark, row_count)
     if any(size > row_count / slices for size in sizes.values()):

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.sheets import listed_sheets
-from bolsamart.warehouse import bronze
+from bolsamart.warehouse import bronze, changes
 from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse.ledgers import LedgerStore
 
 # A fixed date and not today's, so that a job called without one always gives the same result.
 DEFAULT_RUN_DATE = date(2025, 3, 31)
@@ -24,8 +25,9 @@ def extract_fundamentals_pages(
     become doubles, percentages stay text for silver to read, and a cell that cannot be read is
     null. Fetches that failed or show no table go to a report.
     """
-    pages = Inputs(spark, data_dir).pages
-    return bronze.land_pages(Warehouse.at(spark, root), pages).drop("run_no")
+    warehouse = Warehouse.at(spark, root)
+    bronze.land_pages(warehouse, Inputs(spark, data_dir).pages)
+    return warehouse.bronze("fundamentals").read().drop("run_no")
 
 
 def extract_quote_payloads(
@@ -36,8 +38,9 @@ def extract_quote_payloads(
     There is a row for each element of the `stocks` array. A field of the wrong JSON type is null
     and costs no other field. Fetches that failed, were cut off or lack the array go to a report.
     """
-    payloads = Inputs(spark, data_dir).payloads
-    return bronze.land_payloads(Warehouse.at(spark, root), payloads).drop("run_no")
+    warehouse = Warehouse.at(spark, root)
+    bronze.land_payloads(warehouse, Inputs(spark, data_dir).payloads)
+    return warehouse.bronze("quotes").read().drop("run_no")
 
 
 def extract_workbook_trades(
@@ -45,13 +48,14 @@ def extract_workbook_trades(
 ) -> DataFrame:
     """Land the user list, and each listed user's sheet in a folder of their own.
 
-    Returns a row per sheet line, stamped with `run_date`. Texts stay as typed. A date or quantity
-    that cannot be read is null, and is reported so that its author can fix it. A very large batch
-    of sheets shares files instead; see `bronze.land_sheets`.
+    Returns a row per line in all users' folders; those of users who saved nothing stay as they
+    were. Texts stay as typed. A date or quantity that cannot be read is null, and is reported so
+    that its author can fix it.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
     users = bronze.land_users(warehouse, inputs.users, run_date)
-    return bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, users), run_date)
+    bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, users), run_date)
+    return bronze.sheet_trades(warehouse)
 
 
 def upsert_user_trade_files(
@@ -63,6 +67,20 @@ def upsert_user_trade_files(
     saved nothing keep what they had, listed or not. Returns every trade of the store afterwards.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
-    bronze.seed_trade_store(warehouse, inputs.trades)
-    bronze.upsert_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
-    return bronze.stored_trades(warehouse)
+    ledgers = LedgerStore(warehouse)
+    ledgers.take_in_landed(inputs.trades)
+    bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
+    return ledgers.lines().drop("line_id")
+
+
+def ledger_change_feed(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, root: str | None = None
+) -> DataFrame:
+    """Log the trade lines that each newly saved sheet adds to or removes from its user's ledger.
+
+    A sheet replaces a whole ledger, so without this log a user could rewrite their past unnoticed.
+    There is a row per entry whose number of lines has changed, kept under `run_date`.
+    """
+    inputs = Inputs(spark, data_dir)
+    found = changes.ledger_changes(inputs.trades, listed_sheets(inputs.sheets, inputs.users))
+    return changes.log_changes(Warehouse.at(spark, root), found, run_date)

@@ -1,7 +1,7 @@
 """The dimensions and facts, each built on its own.
 
-The seven tables of the star point at each other's keys, so one alone is only ever built in scratch
-space. A lasting warehouse gets them all together, from `plans.runs`.
+The six rebuilt tables of the star point at each other's keys, so one alone is only ever built in
+scratch space. A lasting warehouse gets them all together, from `plans.runs`.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
 from bolsamart.operators.days import days_of, last_day
+from bolsamart.plans.runs import transform_warehouse
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.views import daily_quotes
 from bolsamart.warehouse import dimensions, facts, gold
-from bolsamart.warehouse.calendar import build_calendar, extend_date_dimension
+from bolsamart.warehouse.calendar import extend_calendar, extend_date_dimension
 from bolsamart.warehouse.dimensions import ASSET, ASSET_ATTRIBUTES, TRADE_TYPE, USER, dimension
 from bolsamart.warehouse.layout import Warehouse
 from bolsamart.warehouse.shortcuts import KeptSnapshots, build_indicator_fact, build_trade_star
@@ -33,13 +34,16 @@ QUARTERLY_TRADING_BY_ASSET_TYPE = """
     GROUP BY ano, trimestre, tipo_ativo"""
 
 
-def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The calendar with each date's year, month, ISO week, quarter and semester.
 
     `semana` follows ISO 8601 while `ano` is the calendar year, so a 1 January can be in week 53.
+    With `root`, only the dates that the stored calendar and dimension lack are appended.
     """
-    inputs, table = Inputs(spark, data_dir), Warehouse.temporary(spark).gold("dim_tempo")
-    extend_date_dimension(table, build_calendar(days_of(inputs.fundamentals, inputs.quotes)))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
+    calendar, table = warehouse.silver("tempo"), warehouse.gold("dim_tempo")
+    extend_calendar(calendar, days_of(inputs.fundamentals, inputs.quotes))
+    extend_date_dimension(table, calendar.read())
     return table.read()
 
 
@@ -112,15 +116,21 @@ def gold_fact_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_star_query(
-    spark: SparkSession, data_dir: str, question: str = QUARTERLY_TRADING_BY_ASSET_TYPE
+    spark: SparkSession,
+    data_dir: str,
+    question: str = QUARTERLY_TRADING_BY_ASSET_TYPE,
+    root: str | None = None,
 ) -> DataFrame:
     """Answer SQL over the stored `fact_negociacoes`, `dim_tempo` and `dim_tipo`.
 
-    The default question sums up each quarter's trading by asset type. Over a lasting warehouse,
-    `Warehouse.sql` answers questions on all of its tables without building anything.
+    The default question sums up each quarter's trading by asset type. With `root`, a question may
+    name any of that warehouse's tables, which are built only if it has none yet.
     """
-    warehouse = Warehouse.temporary(spark)
-    build_trade_star(Inputs(spark, data_dir), warehouse)
+    warehouse = Warehouse.at(spark, root)
+    if not root:
+        build_trade_star(Inputs(spark, data_dir), warehouse)
+    elif not warehouse.gold("fact_negociacoes").receipt().version:
+        transform_warehouse(spark, data_dir, root=root)
     return warehouse.sql(question)
 
 

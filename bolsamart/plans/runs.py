@@ -14,8 +14,10 @@ from bolsamart.operators.days import broadcast_daily, days_of, last_day
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
-from bolsamart.warehouse import facts, gold, shortcuts, silver
-from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse import bronze, facts, gold, market, shortcuts, silver
+from bolsamart.warehouse.erasure import Erasure
+from bolsamart.warehouse.layout import SNAPSHOT_SOURCES, Warehouse
+from bolsamart.warehouse.ledgers import LedgerStore
 from bolsamart.warehouse.runs import Run
 from bolsamart.warehouse.snapshots import PendingLoad, landed_lines
 
@@ -24,9 +26,16 @@ _FETCHED = ("fundamentals_pages", "quote_payloads")
 
 
 def _run(inputs: Inputs, dated: Iterable[str], run_date: date | None, root: str | None) -> Run:
-    """A run into `root` or else scratch space, as of `run_date` or else the latest `dated` row."""
-    run_date = run_date or last_day(days_of(*map(inputs.read, dated))) or DEFAULT_RUN_DATE
-    return Run(inputs, Warehouse.at(inputs.spark, root), run_date)
+    """A run into `root` or else scratch space.
+
+    Its date is `run_date`, or else the latest day of the `dated` inputs and of earlier extractions.
+    """
+    warehouse = Warehouse.at(inputs.spark, root)
+    if not run_date:
+        days = [day for source in SNAPSHOT_SOURCES for day in bronze.landed_days(warehouse, source)]
+        days.append(last_day(days_of(*map(inputs.read, dated))))
+        run_date = max(filter(None, days), default=DEFAULT_RUN_DATE)
+    return Run(inputs, warehouse, run_date)
 
 
 def _stacked(summaries: Iterable[DataFrame]) -> DataFrame:
@@ -43,7 +52,8 @@ def transform_warehouse(
     """Build all silver and gold tables from the landed files, and give each one's size.
 
     Files landed after `run_date` are left for later; by default none is. With `root` the warehouse
-    lasts, and a second call loads only what is new.
+    lasts: what the extraction jobs have put there is loaded too, and a second call loads only what
+    is new.
     """
     run = _run(Inputs(spark, data_dir), _LANDED, run_date, root)
     run.transform()
@@ -90,6 +100,34 @@ def daily_run(
     )
 
 
+def refresh_market(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the indicator fact up to date with the fetches alone, between two daily runs.
+
+    Only days with new fetches are parsed, and only their files are loaded. Without any, no table
+    changes. Trades and users are left to the daily run.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
+    market.extract_fetches(warehouse, inputs.pages, inputs.payloads)
+    market.transform_fetches(warehouse)
+    return warehouse.gold("fact_indicadores").read()
+
+
+def erase_departed_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Delete the trades of users who have left the list from bronze, silver, gold and the export.
+
+    Stores that are absent are filled first. The result is the proof: per store and user, their rows
+    before and what is stored now. `Erasure.erase` says what becomes of old versions.
+    """
+    run = _run(Inputs(spark, data_dir), _LANDED, run_date=None, root=root)
+    inputs, warehouse = run.inputs, run.warehouse
+    if not warehouse.gold("fact_negociacoes").receipt().version:
+        run.transform()
+    LedgerStore(warehouse).take_in_landed(inputs.trades)
+    erasure = Erasure(warehouse, inputs.users, f"{warehouse.root}/export")
+    erasure.erase()
+    return erasure.audit(inputs.trades)
+
+
 def _stop_partway(run: Run) -> None:
     """Leave what a crash does once the quotes are published and the fundamentals only written."""
     history = run.warehouse.silver("fundamentals")

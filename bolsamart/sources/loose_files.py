@@ -6,19 +6,22 @@ its file's name. Files with other names are ignored.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bolsamart import filesystem
 from bolsamart.functions.parsing import iso_date
 from bolsamart.operators.conform import conform
+from bolsamart.operators.days import broadcast_daily
+from bolsamart.operators.numbering import rows_per_day, with_dense_ids_by_day
 from bolsamart.schemas import FUNDAMENTAL_FIELDS, INPUTS, QUOTE_FIELDS, USER_FIELDS, columns
 from bolsamart.sources.pages import ACCENTED_HEADERS
 
 _FIELDS = {"fundamentals": FUNDAMENTAL_FIELDS, "quotes": QUOTE_FIELDS}
-# A line id is the day's number followed by this many bits for the row's place in the file.
-_ROW_BITS = 40
+# A file's run is the second in which it was last changed, counted from here to fit 32 bits.
+_RUN_EPOCH = int(datetime(2020, 1, 1, tzinfo=UTC).timestamp())
 
 
 def _file_stem() -> Column:
@@ -41,22 +44,36 @@ def sheet_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dated_files(
-    spark: SparkSession, folder: str, source: str, day: date | None = None
+    spark: SparkSession,
+    folder: str,
+    source: str,
+    day: date | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """The landed 'fundamentals' or 'quotes' rows of a folder of `<yyyy-MM-dd>.parquet` files.
 
     Columns are named as the feed names them, accents included. With `day`, only that file is read.
+    A file that has been written again is a later run of its day. With the path of the landed
+    `table`, the result is what to append to it: the runs that it lacks, with line ids that follow
+    its own.
     """
-    fields = columns(_FIELDS[source])
+    fields, landed_schema = columns(_FIELDS[source]), INPUTS[f"bronze_{source}"]
     headers = (f"`{ACCENTED_HEADERS.get(name, name)}`" for name in fields)
     schema = ", ".join(f"{header} {kind}" for header, kind in zip(headers, fields.values()))
     stored = spark.read.schema(schema).parquet(folder, pathGlobFilter=f"{day or '*'}.parquet")
-    file_day = iso_date(_file_stem())
-    first_line = F.shiftleft(F.unix_date(file_day).cast("bigint"), _ROW_BITS)
     lines = stored.select(
         *(stored[found].alias(name) for found, name in zip(stored.columns, fields)),
-        (first_line + F.col("_metadata.row_index")).alias("line_id"),
-        F.lit(1).alias("run_no"),
-        file_day.alias("_extracted_date"),
+        F.col("_metadata.row_index").alias("place"),
+        (F.unix_seconds("_metadata.file_modification_time") - _RUN_EPOCH).alias("run_no"),
+        iso_date(_file_stem()).alias("day"),
+    ).where("day IS NOT NULL")
+    last_line = 0
+    if table and filesystem.exists(spark, table):
+        landed = spark.read.schema(landed_schema).parquet(table)
+        runs = landed.select(F.col("_extracted_date").cast("date").alias("day"), "run_no")
+        lines = lines.join(broadcast_daily(runs.distinct()), ["day", "run_no"], "left_anti")
+        last_line = landed.agg(F.max("line_id")).collect()[0][0] or 0
+    numbered = with_dense_ids_by_day(lines, rows_per_day(lines), ["place"], last_line)
+    return conform(
+        numbered.withColumnsRenamed({"id": "line_id", "day": "_extracted_date"}), landed_schema
     )
-    return conform(lines.where("line_id IS NOT NULL"), INPUTS[f"bronze_{source}"])

@@ -13,9 +13,6 @@ from bolsamart.functions.cells import cell_at, header_places
 from bolsamart.functions.parsing import iso_date, whole_number
 from bolsamart.schemas import TRADE_FIELDS, columns
 
-# A longer sheet has its cells read by several tasks.
-LINES_PER_CHUNK = 10_000
-
 # RFC 4180: a quoted cell may hold commas, line breaks and doubled quotes.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
@@ -43,9 +40,11 @@ def listed_sheets(sheets: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def sheet_lines(sheets: DataFrame) -> DataFrame:
-    """One row per record below a header: `usuario_id`, `row_no` and the trade fields as text."""
+    """One row per record below a header: `usuario_id`, `row_no` and the trade fields as text.
+
+    The records are rebalanced by size, so several tasks share the cells of a long sheet.
+    """
     names = list(columns(TRADE_FIELDS))
-    cores = sheets.sparkSession.sparkContext.defaultParallelism
     fields = (cell_at("cells", F.col("places")[at]).alias(name) for at, name in enumerate(names))
     return (
         sheets.withColumn("records", F.regexp_extract_all("content", F.lit(_RECORD), 0))
@@ -53,7 +52,7 @@ def sheet_lines(sheets: DataFrame) -> DataFrame:
         .withColumn("places", header_places("headers", names))
         .select("usuario_id", "places", F.posexplode_outer("records").alias("row_no", "record"))
         .where("row_no > 0")
-        .repartition(cores, "usuario_id", F.floor(F.col("row_no") / LINES_PER_CHUNK))
+        .hint("rebalance", "usuario_id")
         .withColumn("cells", _cells(F.col("record")))
         .select("usuario_id", "row_no", *fields)
     )

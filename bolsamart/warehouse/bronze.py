@@ -9,26 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.operators.conform import conform
-from bolsamart.operators.days import broadcast_daily, collect_days
-from bolsamart.operators.joins import lookup
-from bolsamart.operators.running import OrderedGroups, row_count
+from bolsamart.operators.days import by_day_lookup
 from bolsamart.schemas import BRONZE
-from bolsamart.scratch import materialize
+from bolsamart.scratch import short_lived_copies
 from bolsamart.session import concurrently
 from bolsamart.sources import fetches
 from bolsamart.sources.pages import parse_pages
 from bolsamart.sources.payloads import parse_payloads
 from bolsamart.sources.sheets import sheet_lines, typed_trades, unreadable_cells
 from bolsamart.storage.folders import read_folder, write_folder
-from bolsamart.storage.merged import MergedTable
-from bolsamart.storage.table import Table
+from bolsamart.storage.receipts import Receipt
 from bolsamart.warehouse.layout import Warehouse
-
-LEDGER_LINE = ["usuario_id", "row_no"]
-# The `row_no` that stands for a sheet itself in the trade store, so that an empty one counts too.
-HEADER_ROW = 0
-# Beyond this many sheets in a run, a folder each would cost more than the trades in them.
-MAX_USER_FOLDERS = 2_000
+from bolsamart.warehouse.ledgers import HEADER_ROW, LedgerStore, without_headers
 
 
 def stamped(rows: DataFrame, run_date: date) -> DataFrame:
@@ -36,35 +28,54 @@ def stamped(rows: DataFrame, run_date: date) -> DataFrame:
     return rows.withColumn("extracted_date", F.lit(run_date))
 
 
-def _land_fetches(warehouse: Warehouse, source: str, parsed: DataFrame) -> DataFrame:
-    parsed, folders = materialize(parsed), warehouse.bronze(source)
-    # A day's file is numbered by its last winning fetch, so it is new only if its content is.
-    days = (
-        fetches.winners(parsed)
-        .groupBy("day")
-        .agg(F.max("fetch_id").alias("run_no"), F.bool_or("has_records").alias("has_records"))
-    )
-    records = fetches.newest_usable(parsed).where("row_no IS NOT NULL")
-    rows = records.join(broadcast_daily(days), "day").withColumnRenamed("day", "extracted_date")
-    empty_days, *_ = concurrently(
-        warehouse.spark,
-        lambda: collect_days(days.where("NOT has_records")),
-        lambda: folders.replace_days(rows),
-        lambda: warehouse.report(f"unusable_{source}_fetches", fetches.unusable(parsed)),
-    )
-    for day in empty_days:
-        folders.empty_day(day)
-    return folders.read()
-
+def landed_days(warehouse: Warehouse, source: str) -> dict[date, int]:
+    """The days for which fetches have brought rows, each with the `run_no` of its current file."""
+    notes = warehouse.bronze(source).receipts.latest().notes
+    return {date.fromisoformat(day): run_no for day, (run_no, filled) in notes.items() if filled}
 
-def land_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
-    """Extract all fetched pages of some days, replacing only those. Returns every landed day."""
-    return _land_fetches(warehouse, "fundamentals", parse_pages(pages))
 
+def _land_fetches(
+    warehouse: Warehouse, source: str, fetched: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Parse and replace just the days whose fetches differ from those last extracted.
 
-def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
-    """Extract all quote lists of some days, replacing only those. Returns every landed day."""
-    return _land_fetches(warehouse, "quotes", parse_payloads(payloads))
+    A day's `run_no` is a checksum of its fetch ids, so a late fetch shows whatever its id.
+    """
+    spark, folders = warehouse.spark, warehouse.bronze(source)
+    checksum = F.shiftrightunsigned(F.bit_xor(F.xxhash64("fetch_id")), 1)
+    before, arrived = folders.receipts.latest(), fetched.groupBy("day").agg(checksum).collect()
+    extracted = {date.fromisoformat(day): run_no for day, (run_no, _) in before.notes.items()}
+    runs = {day: run_no for day, run_no in arrived if extracted.get(day) != run_no}
+    if not runs:
+        return
+    with short_lived_copies(spark) as stored:
+        parsed = stored(parse(fetched.where(F.col("day").isin(*runs))))
+        records = fetches.newest_usable(parsed).where("row_no IS NOT NULL")
+        rows = records.withColumns({"extracted_date": F.col("day"), "run_no": by_day_lookup(runs)})
+        is_filled, *_ = concurrently(
+            spark,
+            lambda: dict(
+                fetches.winners(parsed).groupBy("day").agg(F.max("has_records")).collect()
+            ),
+            lambda: folders.replace(rows),
+            lambda: warehouse.report(f"unusable_{source}_fetches", fetches.unusable(parsed)),
+        )
+    for day, filled in is_filled.items():
+        if not filled:
+            folders.empty(day)
+    is_filled = dict.fromkeys(landed_days(warehouse, source), True) | is_filled
+    landed = {str(day): [run_no, is_filled.get(day, False)] for day, run_no in runs.items()}
+    folders.receipts.publish(Receipt(before.version + 1, notes=before.notes | landed))
+
+
+def land_pages(warehouse: Warehouse, pages: DataFrame) -> None:
+    """Extract the days that have new pages. `pages` must hold all fetches of its days."""
+    _land_fetches(warehouse, "fundamentals", pages, parse_pages)
+
+
+def land_payloads(warehouse: Warehouse, payloads: DataFrame) -> None:
+    """Extract the days that have new quote lists. `payloads` must hold all fetches of its days."""
+    _land_fetches(warehouse, "quotes", payloads, parse_payloads)
 
 
 def land_users(warehouse: Warehouse, users: DataFrame, run_date: date) -> DataFrame:
@@ -74,83 +85,23 @@ def land_users(warehouse: Warehouse, users: DataFrame, run_date: date) -> DataFr
     return read_folder(warehouse.spark, path, BRONZE["usuarios"])
 
 
-def _extract_sheets(
-    warehouse: Warehouse, sheets: DataFrame, run_date: date, store: Callable[[DataFrame], None]
-) -> None:
-    lines = materialize(sheet_lines(sheets))
-    concurrently(
-        warehouse.spark,
-        lambda: store(stamped(typed_trades(lines), run_date)),
-        lambda: warehouse.report("unreadable_sheet_cells", unreadable_cells(lines)),
-    )
-
-
-def land_sheets(
-    warehouse: Warehouse, sheets: DataFrame, run_date: date, max_folders: int = MAX_USER_FOLDERS
-) -> DataFrame:
-    """File the sheets of one run in a folder per user, and return their trades as stored.
+def land_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> None:
+    """Let each sheet, even an empty one, replace its user's own folder and their stored ledger.
 
-    With more than `max_folders` sheets, users share files instead. Each then has a stretch of
-    their own, which a filter on `usuario_id` finds through the files' statistics.
+    The folders serve those who ask for one user. The store spares a run from opening them all.
     """
-    path = f"{warehouse.root}/bronze/sheets/{run_date}"
-
-    def store(trades: DataFrame) -> None:
-        if trades.where("row_no = 1").count() <= max_folders:
-            write_folder(trades, path, partition_by=["usuario_id"])
-        else:
-            write_folder(trades.sortWithinPartitions("usuario_id", "row_no"), path)
-
-    _extract_sheets(warehouse, sheets, run_date, store)
-    return read_folder(warehouse.spark, path, BRONZE["negociacoes"])
-
-
-def _latest_ledgers(rows: DataFrame) -> DataFrame:
-    """Only each user's highest `version`, which the sheets' header rows alone can tell."""
-    headers = rows.where(F.col("row_no") == HEADER_ROW)
-    latest = materialize(headers.groupBy("usuario_id").agg(F.max("version").alias("latest")))
-    is_superseded = F.col("version") < F.col("latest")
-    return lookup(rows, latest, ["usuario_id"], "left_anti", where=is_superseded)
-
-
-def trade_store(warehouse: Warehouse) -> MergedTable:
-    """Every user's ledger, replaceable user by user: a higher `version` hides the one before.
-
-    The users who save a sheet on a given day are scattered over any bucketing, so rewriting their
-    files would mean rewriting the whole store every day.
-    """
-    path = f"{warehouse.root}/bronze/negociacoes"
-    schema = f"{BRONZE['negociacoes']}, version int"
-    return MergedTable(Table(warehouse.spark, path, schema), _latest_ledgers)
-
-
-def is_seeded(warehouse: Warehouse) -> bool:
-    """Whether the trade store has taken over from the table of landed trades."""
-    return trade_store(warehouse).loads.receipt().notes.get("seeded", False)
-
-
-def seed_trade_store(warehouse: Warehouse, trades: DataFrame) -> None:
-    """Fill the store with the trades landed before it existed. Does nothing a second time."""
-    if is_seeded(warehouse):
-        return
-    ledgers = OrderedGroups.of(trades, ["usuario_id"], ["line_id"]).so_far(row_no=row_count())
-    first_versions = ledgers.with_columns(extracted_date=F.col("day"), version=F.lit(0))
-    trade_store(warehouse).loads.append(first_versions.rows, seeded=True)
-
-
-def upsert_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> None:
-    """Let each sheet, even an empty one, replace its user's ledger in the store."""
-    store = trade_store(warehouse)
     headers = sheets.select("usuario_id", F.lit(HEADER_ROW).alias("row_no"))
-
-    def add_version(trades: DataFrame) -> None:
-        saved = trades.unionByName(headers, allowMissingColumns=True)
-        store.loads.append(saved.withColumn("version", F.lit(store.loads.receipt().version + 1)))
-        store.compact()
-
-    _extract_sheets(warehouse, sheets, run_date, add_version)
-
-
-def stored_trades(warehouse: Warehouse) -> DataFrame:
-    """The lines of every user's current ledger."""
-    return trade_store(warehouse).read().where(F.col("row_no") != HEADER_ROW).drop("version")
+    with short_lived_copies(warehouse.spark) as stored:
+        lines = stored(sheet_lines(sheets).unionByName(headers, allowMissingColumns=True))
+        ledgers = stamped(typed_trades(lines), run_date)
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.sheets.replace(ledgers),
+            lambda: LedgerStore(warehouse).take_in_sheets(ledgers),
+            lambda: warehouse.report("unreadable_sheet_cells", unreadable_cells(lines)),
+        )
+
+
+def sheet_trades(warehouse: Warehouse) -> DataFrame:
+    """The lines in all users' own folders."""
+    return without_headers(warehouse.sheets.read())

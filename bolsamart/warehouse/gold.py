@@ -31,6 +31,17 @@ def report_repeats(warehouse: Warehouse, fundamentals: DataFrame, quotes: DataFr
     warehouse.report("repeated_snapshots", repeats)
 
 
+def refresh_indicators(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the indicator fact unless the silver tables behind it are as they were."""
+    table = warehouse.gold("fact_indicadores")
+    sources = [warehouse.silver(name) for name in ("fundamentals", "quotes", "tempo")]
+    versions = [source.receipt().version for source in sources]
+    if table.receipt().notes.get("built_from") != versions:
+        silver = concurrently(warehouse.spark, *(source.read for source in sources))
+        table.replace(facts.indicators(*silver), built_from=versions)
+    return table.read()
+
+
 def build_gold(warehouse: Warehouse, screen: Screen = VALUE_SCREEN) -> None:
     """Extend the date dimension, and rebuild the other six tables, from stored silver."""
     spark, publish = warehouse.spark, partial(rebuild, warehouse)
@@ -42,7 +53,7 @@ def build_gold(warehouse: Warehouse, screen: Screen = VALUE_SCREEN) -> None:
     def build_facts() -> None:
         indicators, types = concurrently(
             spark,
-            lambda: publish("fact_indicadores", facts.indicators(fundamentals, quotes, calendar)),
+            lambda: refresh_indicators(warehouse),
             lambda: publish("dim_tipo", dimension(trades, TRADE_TYPE)),
         )
         trade_facts = facts.trade_facts(trades, indicators, calendar, types)
@@ -68,7 +79,7 @@ def export(rows: DataFrame, path: str) -> DataFrame:
     An earlier export is replaced. A folder that holds anything else is refused.
     """
     spark = rows.sparkSession
-    present = filesystem.names_in(spark, path) if filesystem.exists(spark, path) else []
+    present = filesystem.names_in(spark, path)
     foreign = [name for name in present if not name.startswith(("part-", "_", "."))]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")

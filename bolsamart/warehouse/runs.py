@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,9 +13,8 @@ from bolsamart.functions.screen import VALUE_SCREEN, Screen
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.sheets import listed_sheets
-from bolsamart.warehouse import bronze, calendar, gold, silver
+from bolsamart.warehouse import bronze, calendar, gold, market, silver
 from bolsamart.warehouse.layout import Warehouse
-from bolsamart.warehouse.snapshots import fetched_lines, landed_lines
 
 log = logging.getLogger(__name__)
 
@@ -41,33 +39,40 @@ class Run:
     fill_calendar_gaps: bool = False
     screen: Screen = VALUE_SCREEN
 
+    def extract(self) -> None:
+        """Land the days with new fetches, the user list, and the listed users' saved sheets."""
+        concurrently(
+            self.warehouse.spark, self._extract_fetches, self._extract_sheets, self._extract_users
+        )
+
     def transform(self) -> None:
-        """Load the landed files into silver, and build gold from there."""
+        """Load into silver whatever has been landed or extracted, and build gold from there."""
         inputs, warehouse = self.inputs, self.warehouse
         concurrently(
             warehouse.spark,
             self.load_histories,
-            self._load_trades,
+            lambda: silver.load_trades(warehouse, inputs.trades),
             lambda: silver.load_users(warehouse, inputs.users, self.strict),
         )
         self._build_gold()
         warehouse.register()
 
     def extract_transform_export(self, export_folder: str) -> dict[str, DataFrame]:
-        """Extract the fetches and sheets, load them after the landed files, and export gold."""
+        """Do `extract` and `transform`, with no source waiting for another, and export gold."""
         inputs, warehouse = self.inputs, self.warehouse
 
+        def snapshots() -> None:
+            self._extract_fetches()
+            self.load_histories()
+
         def trades() -> None:
-            bronze.seed_trade_store(warehouse, inputs.trades)
-            sheets = listed_sheets(inputs.sheets, inputs.users)
-            bronze.upsert_sheets(warehouse, sheets, self.run_date)
-            self._load_trades()
+            self._extract_sheets()
+            silver.load_trades(warehouse, inputs.trades)
 
         def users() -> None:
-            landed = bronze.land_users(warehouse, inputs.users, self.run_date)
-            silver.load_users(warehouse, landed, self.strict)
+            silver.load_users(warehouse, self._extract_users(), self.strict)
 
-        concurrently(warehouse.spark, trades, users, lambda: self.load_histories(with_fetches=True))
+        concurrently(warehouse.spark, trades, snapshots, users)
         self._build_gold()
         exported, _ = concurrently(
             warehouse.spark, lambda: gold.export_gold(warehouse, export_folder), warehouse.register
@@ -75,37 +80,35 @@ class Run:
         log.info("exported the gold tables to %s", export_folder)
         return exported
 
-    def load_histories(self, with_fetches: bool = False) -> None:
+    def load_histories(self) -> None:
         """Append to silver the snapshots that it lacks, and their days to the calendar."""
         inputs, warehouse = self.inputs, self.warehouse
 
-        def load(source: str, landed: DataFrame, extract: Callable[[], DataFrame]) -> None:
-            lines = landed_lines(landed)
-            if with_fetches:
-                lines = lines.unionByName(fetched_lines(extract()))
-            silver.load_snapshots(warehouse, source, self._due(lines), self.strict)
+        def load(source: str, landed: DataFrame) -> None:
+            silver.load_arrivals(warehouse, source, self._due(landed), self._is_due, self.strict)
 
         concurrently(
             warehouse.spark,
-            lambda: load("fundamentals", inputs.fundamentals, self._extract_pages),
-            lambda: load("quotes", inputs.quotes, self._extract_payloads),
+            lambda: load("fundamentals", inputs.fundamentals),
+            lambda: load("quotes", inputs.quotes),
         )
         silver.load_calendar(warehouse)
         if self.fill_calendar_gaps:
             calendar.fill_gaps(warehouse.silver("tempo"))
 
-    def _load_trades(self) -> None:
-        warehouse = self.warehouse
-        if bronze.is_seeded(warehouse):
-            silver.load_trades(warehouse, bronze.stored_trades(warehouse), bronze.LEDGER_LINE)
-        else:
-            silver.load_trades(warehouse, self.inputs.trades)
+    def _extract_fetches(self) -> None:
+        pages, payloads = self._due(self.inputs.pages), self._due(self.inputs.payloads)
+        market.extract_fetches(self.warehouse, pages, payloads)
+
+    def _extract_sheets(self) -> None:
+        sheets = listed_sheets(self.inputs.sheets, self.inputs.users)
+        bronze.land_sheets(self.warehouse, sheets, self.run_date)
 
-    def _extract_pages(self) -> DataFrame:
-        return bronze.land_pages(self.warehouse, self._due(self.inputs.pages))
+    def _extract_users(self) -> DataFrame:
+        return bronze.land_users(self.warehouse, self.inputs.users, self.run_date)
 
-    def _extract_payloads(self) -> DataFrame:
-        return bronze.land_payloads(self.warehouse, self._due(self.inputs.payloads))
+    def _is_due(self, day: date) -> bool:
+        return (self.since or day) <= day <= self.run_date
 
     def _due(self, rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col("day") <= self.run_date)

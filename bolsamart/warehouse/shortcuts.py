@@ -19,10 +19,11 @@ from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.sheets import listed_sheets
 from bolsamart.storage.table import Table
-from bolsamart.warehouse import bronze, facts, gold, snapshots
+from bolsamart.warehouse import bronze, facts, gold, market, snapshots
 from bolsamart.warehouse.calendar import build_calendar, extend_date_dimension
 from bolsamart.warehouse.dimensions import TRADE_TYPE, dimension
 from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse.ledgers import LEDGER_LINE
 from bolsamart.warehouse.silver import numbered_trades
 
 _PLACE_ON_PAGE = ["page_no", "row_no"]
@@ -32,31 +33,30 @@ _PLACE_ON_PAGE = ["page_no", "row_no"]
 class KeptSnapshots:
     """The lines that silver would keep of both snapshot tables, and the calendar of their days."""
 
-    fundamentals: DataFrame
-    quotes: DataFrame
+    fundamentals: snapshots.FirstWrites
+    quotes: snapshots.FirstWrites
     calendar: DataFrame
 
     @classmethod
     def of(cls, inputs: Inputs) -> KeptSnapshots:
         """Apply first-write-wins to all landed files."""
 
-        def kept(landed: DataFrame) -> tuple[DataFrame, set[date]]:
+        def kept(landed: DataFrame) -> snapshots.FirstWrites:
             lines = snapshots.landed_lines(landed)
-            files = snapshots.files_of(lines)
-            return snapshots.first_writes(lines, files), {file.day for file in files}
+            return snapshots.FirstWrites.of(lines, snapshots.files_of(lines))
 
-        (fundamentals, fundamentals_days), (quotes, quote_days) = concurrently(
+        fundamentals, quotes = concurrently(
             inputs.spark, lambda: kept(inputs.fundamentals), lambda: kept(inputs.quotes)
         )
-        run_days = listed_days(inputs.spark, fundamentals_days | quote_days)
-        return cls(fundamentals, quotes, build_calendar(run_days))
+        run_days = {*fundamentals.first_file_sizes, *quotes.first_file_sizes}
+        return cls(fundamentals, quotes, build_calendar(listed_days(inputs.spark, run_days)))
 
     def indicators(self) -> DataFrame:
         """The rows of the indicator fact."""
         fundamentals, quotes = concurrently(
-            self.quotes.sparkSession,
-            lambda: snapshots.silver_rows(self.fundamentals, "fundamentals"),
-            lambda: snapshots.silver_rows(self.quotes, "quotes"),
+            self.calendar.sparkSession,
+            lambda: self.fundamentals.silver_rows("fundamentals"),
+            lambda: self.quotes.silver_rows("quotes"),
         )
         return facts.indicators(fundamentals, quotes, self.calendar)
 
@@ -67,20 +67,20 @@ def build_indicator_fact(inputs: Inputs, warehouse: Warehouse) -> None:
     concurrently(
         inputs.spark,
         lambda: warehouse.gold("fact_indicadores").replace(kept.indicators()),
-        lambda: gold.report_repeats(warehouse, kept.fundamentals, kept.quotes),
+        lambda: gold.report_repeats(warehouse, kept.fundamentals.lines, kept.quotes.lines),
     )
 
 
 def build_trade_star(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the trade fact with its date and type dimensions, and report repeated snapshots."""
 
-    def market() -> tuple[KeptSnapshots, DataFrame]:
+    def market_side() -> tuple[KeptSnapshots, DataFrame]:
         kept = KeptSnapshots.of(inputs)
         return kept, kept.indicators()
 
     (kept, indicators), trades, types = concurrently(
         inputs.spark,
-        market,
+        market_side,
         lambda: numbered_trades(inputs.trades),
         lambda: gold.rebuild(warehouse, "dim_tipo", dimension(inputs.trades, TRADE_TYPE)),
     )
@@ -89,7 +89,7 @@ def build_trade_star(inputs: Inputs, warehouse: Warehouse) -> None:
         inputs.spark,
         lambda: warehouse.gold("fact_negociacoes").replace(trade_facts),
         lambda: extend_date_dimension(warehouse.gold("dim_tempo"), kept.calendar),
-        lambda: gold.report_repeats(warehouse, kept.fundamentals, kept.quotes),
+        lambda: gold.report_repeats(warehouse, kept.fundamentals.lines, kept.quotes.lines),
     )
 
 
@@ -104,15 +104,15 @@ def screen_fetches(
 ) -> DataFrame:
     """Land and type the fetches, and find their opportunities, keyed by day and place on a page."""
 
-    def typed(source: str, extracted: DataFrame) -> DataFrame:
+    def typed(source: str) -> DataFrame:
+        extracted = warehouse.bronze(source).read()
         schema = f"page_no bigint, row_no int, {SNAPSHOT_VALUES[source]}"
         values = snapshots.silver_values(extracted.withColumnsRenamed(TICKER_NAMES))
         return facts.by_day(_stored_in_silver(warehouse, f"fetched_{source}", schema, values))
 
+    market.extract_fetches(warehouse, inputs.pages, inputs.payloads)
     fundamentals, quotes = concurrently(
-        inputs.spark,
-        lambda: typed("fundamentals", bronze.land_pages(warehouse, inputs.pages)),
-        lambda: typed("quotes", bronze.land_payloads(warehouse, inputs.payloads)),
+        inputs.spark, lambda: typed("fundamentals"), lambda: typed("quotes")
     )
     priced = facts.with_quote_fallback(fundamentals, quotes, _PLACE_ON_PAGE)
     return facts.opportunities(priced, screen, order=["day", *_PLACE_ON_PAGE]).select(
@@ -122,7 +122,8 @@ def screen_fetches(
 
 def price_sheets(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Land and type the listed users' saved sheets, and value their trades at same-day prices."""
-    landed = bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
+    bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
+    landed = bronze.sheet_trades(warehouse)
     trades = _stored_in_silver(warehouse, "sheet_trades", BRONZE["negociacoes"], landed)
-    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, bronze.LEDGER_LINE)
+    priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, LEDGER_LINE)
     return priced.drop(*TRADE_TYPE, "extracted_date")

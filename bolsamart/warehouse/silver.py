@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,19 @@ from bolsamart.operators.days import listed_days
 from bolsamart.operators.numbering import with_dense_ids
 from bolsamart.scratch import materialize
 from bolsamart.session import concurrently
+from bolsamart.warehouse.bronze import landed_days
 from bolsamart.warehouse.calendar import extend_calendar
 from bolsamart.warehouse.cells import suspect_cells
 from bolsamart.warehouse.layout import SNAPSHOT_SOURCES, Warehouse
-from bolsamart.warehouse.snapshots import PendingLoad, loaded_files
+from bolsamart.warehouse.ledgers import LedgerStore
+from bolsamart.warehouse.snapshots import (
+    FETCHED,
+    PendingLoad,
+    SnapshotFile,
+    fetched_lines,
+    landed_lines,
+    loaded_files,
+)
 from bolsamart.warehouse.users import key_violations, with_reject_reason
 
 
@@ -38,6 +48,26 @@ def load_snapshots(
     concurrently(warehouse.spark, pending.append, report)
 
 
+def load_arrivals(
+    warehouse: Warehouse,
+    source: str,
+    landed: DataFrame | None = None,
+    is_due: Callable[[date], bool] = lambda day: True,
+    strict: bool = False,
+) -> None:
+    """Load any `landed` rows, and after them the due days that were extracted since the last load.
+
+    The folders of all other extracted days stay unopened.
+    """
+    loaded = loaded_files(warehouse.silver(source))
+    files = (SnapshotFile(day, FETCHED, run) for day, run in landed_days(warehouse, source).items())
+    days = [file.day for file in files if file not in loaded and is_due(file.day)]
+    lines = fetched_lines(warehouse.bronze(source).read_only(days))
+    if landed is not None:
+        lines = landed_lines(landed).unionByName(lines)
+    load_snapshots(warehouse, source, lines, strict)
+
+
 def load_calendar(warehouse: Warehouse) -> None:
     """Bring the calendar up to the days of the snapshot files that silver has loaded."""
     histories = map(warehouse.silver, SNAPSHOT_SOURCES)
@@ -60,13 +90,21 @@ def load_users(warehouse: Warehouse, listed: DataFrame, strict: bool = False) ->
     )
 
 
-def numbered_trades(trades: DataFrame, order: Sequence[str] = ("line_id",)) -> DataFrame:
+def numbered_trades(trades: DataFrame) -> DataFrame:
     """All trade lines, unfiltered and unchanged, with ids from 1 in reading order."""
-    return with_dense_ids(trades.withColumnRenamed("day", "extracted_date"), order)
+    return with_dense_ids(trades.withColumnRenamed("day", "extracted_date"), ["line_id"])
 
 
-def load_trades(
-    warehouse: Warehouse, trades: DataFrame, order: Sequence[str] = ("line_id",)
-) -> None:
-    """Replace the trades by the lines of all users' files."""
-    warehouse.silver("negociacoes").replace(numbered_trades(trades, order))
+def load_trades(warehouse: Warehouse, landed: DataFrame) -> None:
+    """Replace the trades by every user's current ledger: as `landed`, or from a newer sheet.
+
+    Ids follow the reading order until sheets have been extracted, and from then on user and row.
+    """
+    ledgers = LedgerStore(warehouse)
+    if ledgers.exists:
+        ledgers.take_in_landed(landed)
+    if ledgers.has_sheets:
+        trades = ledgers.numbered_lines()
+    else:
+        trades = numbered_trades(materialize(ledgers.lines()) if ledgers.exists else landed)
+    warehouse.silver("negociacoes").replace(trades)

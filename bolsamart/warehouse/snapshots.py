@@ -6,7 +6,8 @@ holds its ticker and day. So repeats within one file all stay, and so do rows wi
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.parsing import percent_fraction
 from bolsamart.operators.conform import conform
 from bolsamart.operators.joins import lookup
-from bolsamart.operators.numbering import with_dense_ids_by_day
+from bolsamart.operators.numbering import rows_per_day, with_dense_ids_by_day
 from bolsamart.schemas import PERCENT_METRICS, SILVER, SILVER_NAMES, TICKER_NAMES
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import TICKER_DAY
@@ -59,9 +60,10 @@ def fetched_lines(extracted: DataFrame) -> DataFrame:
     return extracted.withColumnsRenamed(names).withColumn("origin", F.lit(FETCHED))
 
 
-def files_of(lines: DataFrame) -> set[SnapshotFile]:
-    """The files that lines belong to: a few per day, however many rows they hold."""
-    return {SnapshotFile(*row) for row in lines.select(*SnapshotFile._fields).distinct().collect()}
+def files_of(lines: DataFrame) -> dict[SnapshotFile, int]:
+    """The files that lines belong to, a few per day, with the number of lines in each."""
+    counted = lines.groupBy(*SnapshotFile._fields).count().collect()
+    return {SnapshotFile(*file): size for *file, size in counted}
 
 
 def silver_values(lines: DataFrame) -> DataFrame:
@@ -78,38 +80,57 @@ def _is_in(files: Collection[SnapshotFile]) -> Column:
     return F.col("day").isin(sorted(days)) & name.isin(names)
 
 
-def first_writes(
-    lines: DataFrame,
-    files: Collection[SnapshotFile] | None = None,
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """The lines that silver keeps.
-
-    `files` lists those of `lines`, and one of origin `STORED` for each day of the `stored` silver
-    rows. The first file of a day loses no line, so only those of reruns are joined.
-    """
-    in_order = sorted(files_of(lines) if files is None else files)
-    reruns = [file for before, file in pairwise(in_order) if file.day == before.day]
-    if not reruns:
-        return lines
-    claims = lines.select(*TICKER_DAY, "origin", "run_no")
-    if stored is not None:
-        claims = claims.union(stored.select("ticker", "extracted_date", F.lit(STORED), F.lit(0)))
-    turn, is_rerun = F.struct("origin", "run_no"), _is_in(reruns)
-    firsts = (
-        claims.where(F.col("day").isin([file.day for file in reruns]))
-        .groupBy(*TICKER_DAY)
-        .agg(F.min(turn).alias("first_turn"))
-    )
-    comes_later = turn > F.col("first_turn")
-    added = lookup(lines.where(is_rerun), firsts, TICKER_DAY, "left_anti", where=comes_later)
-    return lines.where(~is_rerun).union(materialize(added))
+@dataclass(frozen=True)
+class FirstWrites:
+    """The lines that silver keeps: all of each day's first file, and those that reruns `added`."""
+
+    of_first_files: DataFrame
+    first_file_sizes: Mapping[date, int]
+    added: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, lines: DataFrame, files: Mapping[SnapshotFile, int], stored: DataFrame | None = None
+    ) -> FirstWrites:
+        """Join just the lines of reruns to what came before them.
+
+        `files` are the `files_of(lines)`, and an empty one of origin `STORED` for each day of the
+        `stored` silver rows.
+        """
+        reruns = [file for before, file in pairwise(sorted(files)) if file.day == before.day]
+        sizes = {file.day: files[file] for file in files.keys() - reruns}
+        if not reruns:
+            return cls(lines, sizes)
+        claims = lines.select(*TICKER_DAY, "origin", "run_no")
+        if stored is not None:
+            earlier = stored.select("ticker", "extracted_date", F.lit(STORED), F.lit(0))
+            claims = claims.union(earlier)
+        turn, is_rerun = F.struct("origin", "run_no"), _is_in(reruns)
+        firsts = (
+            claims.where(F.col("day").isin([file.day for file in reruns]))
+            .groupBy(*TICKER_DAY)
+            .agg(F.min(turn).alias("first_turn"))
+        )
+        comes_later = turn > F.col("first_turn")
+        added = lookup(lines.where(is_rerun), firsts, TICKER_DAY, "left_anti", where=comes_later)
+        return cls(lines.where(~is_rerun), sizes, materialize(added))
+
+    @property
+    def lines(self) -> DataFrame:
+        """All kept lines."""
+        return self.of_first_files if self.added is None else self.of_first_files.union(self.added)
+
+    def silver_rows(self, source: str, after: int = 0) -> DataFrame:
+        """The lines of 'quotes' or 'fundamentals', typed, with ids that follow `after`."""
+        sizes = Counter(self.first_file_sizes)
+        sizes.update(None if self.added is None else rows_per_day(self.added))
+        rows = silver_values(with_dense_ids_by_day(self.lines, +sizes, _ORDER_IN_DAY, after))
+        return conform(rows.withColumnRenamed("day", "extracted_date"), SILVER[source])
 
 
-def silver_rows(kept: DataFrame, source: str, after: int = 0) -> DataFrame:
-    """The `first_writes` of 'quotes' or 'fundamentals', typed, with ids that follow `after`."""
-    rows = silver_values(with_dense_ids_by_day(kept, _ORDER_IN_DAY, after))
-    return conform(rows.withColumnRenamed("day", "extracted_date"), SILVER[source])
+def first_writes(lines: DataFrame) -> DataFrame:
+    """The lines that an empty history would keep."""
+    return FirstWrites.of(lines, files_of(lines)).lines
 
 
 def repeated_snapshots(fundamentals: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -139,14 +160,14 @@ class PendingLoad:
 
     history: Table
     source: str
-    files: set[SnapshotFile]
+    files: dict[SnapshotFile, int]
     lines: DataFrame
 
     @classmethod
     def of(cls, history: Table, source: str, lines: DataFrame) -> PendingLoad:
         """Leave out the files loaded before, whose rows without a ticker would be stored again."""
         offered = files_of(lines)
-        files = offered - loaded_files(history)
+        files = {file: offered[file] for file in offered.keys() - loaded_files(history)}
         pending_lines = lines if files == offered else lines.where(_is_in(files))
         return cls(history, source, files, pending_lines)
 
@@ -154,12 +175,12 @@ class PendingLoad:
         """The silver rows that this load adds, with ids that continue from the stored maximum."""
         days = {file.day for file in self.files}
         stored_days = days & {file.day for file in loaded_files(self.history)}
-        files = self.files | {SnapshotFile(day, STORED, 0) for day in stored_days}
-        kept = first_writes(self.lines, files, self.history.read_partitions(stored_days))
-        return silver_rows(kept, self.source, after=self.history.receipt().max_id)
+        files = self.files | {SnapshotFile(day, STORED, 0): 0 for day in stored_days}
+        kept = FirstWrites.of(self.lines, files, self.history.read_partitions(stored_days))
+        return kept.silver_rows(self.source, after=self.history.receipt().max_id)
 
     def append(self) -> None:
         """Append the new rows, creating the history if it is absent."""
         if self.files or not self.history.receipt().version:
-            names = sorted(file.name for file in loaded_files(self.history) | self.files)
+            names = sorted(file.name for file in {*loaded_files(self.history), *self.files})
             self.history.append(self.new_rows(), files=names)

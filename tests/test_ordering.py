@@ -7,7 +7,12 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bolsamart.operators.numbering import nulls_last, with_dense_ids, with_dense_ids_by_day
+from bolsamart.operators.numbering import (
+    nulls_last,
+    rows_per_day,
+    with_dense_ids,
+    with_dense_ids_by_day,
+)
 from bolsamart.operators.running import OrderedGroups, max_of, min_of, row_count, sum_of
 from tests.support import plan_of, tuples
 
@@ -47,7 +52,7 @@ def test_numbering_spreads_the_rows_over_tasks(rows):
 @pytest.mark.parametrize("days", [2, 97])
 def test_ids_by_day_hold_for_large_days_and_for_small_ones(rows, days):
     dated = rows.select(F.date_from_unix_date(F.col("line") % days).alias("day"), "line")
-    numbered = with_dense_ids_by_day(dated, ["line"], after=5)
+    numbered = with_dense_ids_by_day(dated, rows_per_day(dated), ["line"], after=5)
     assert tuples(numbered) == [(at, *row) for at, row in enumerate(tuples(dated), start=6)]
     assert largest_task(numbered) <= ROW_COUNT / 10
 

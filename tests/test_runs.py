@@ -77,6 +77,16 @@ def test_one_run_catches_up_on_all_pending_days(spark, odd_dir, tmp_path, expect
     assert tuples(rebuilt.drop("layer")) == tuples(sizes)
 
 
+def test_the_extraction_jobs_and_then_transform_equal_a_daily_run(
+    spark, odd_dir, warehouse, expected_gold
+):
+    for name in ("extract_fundamentals_pages", "extract_quote_payloads", "extract_workbook_trades"):
+        JOBS[name](spark, odd_dir, root=warehouse.root)
+    transform_warehouse(spark, odd_dir, root=warehouse.root)
+    for name, expected in expected_gold.items():
+        assert_same_rows(warehouse.gold(name).read(), expected)
+
+
 def test_a_run_without_any_input_exports_seven_empty_tables(spark, tmp_path):
     sizes = daily_run(spark, write_inputs(tmp_path))
     assert tuples(sizes) == [(name, 0, 0) for name in sorted(GOLD_JOBS)]

@@ -12,8 +12,10 @@ from bolsamart.session import concurrently
 from bolsamart.storage import merged
 from bolsamart.warehouse import bronze, calendar, silver
 from bolsamart.warehouse.layout import Warehouse
+from bolsamart.warehouse.ledgers import LedgerStore
 from bolsamart.warehouse.snapshots import landed_lines
 from tests.support import (
+    data_files,
     fetch,
     fundamental,
     html_table,
@@ -37,7 +39,8 @@ def test_landing_again_replaces_only_the_days_it_extracts(spark, tmp_path, wareh
     again = [page(4, jan(2), "X", http_status=503), page(5, jan(3), "D"), page(6, jan(4))]
     pages = inputs_of(spark, tmp_path, fundamentals_pages=first + again).pages
     bronze.land_pages(warehouse, pages.where("fetch_id <= 3"))
-    landed = bronze.land_pages(warehouse, pages.where("fetch_id > 3"))
+    bronze.land_pages(warehouse, pages.where("fetch_id > 3"))
+    landed = warehouse.bronze("fundamentals").read()
     assert tuples(landed, "extracted_date", "papel") == [(jan(2), "A"), (jan(3), "D")]
     report = warehouse.read_report("unusable_fundamentals_fetches")
     assert tuples(report, "fetch_id", "problem") == [(4, "failed_request")]
@@ -45,14 +48,25 @@ def test_landing_again_replaces_only_the_days_it_extracts(spark, tmp_path, wareh
     assert "PartitionFilters: [isnotnull(extracted_date" in plan_of(one_day)
 
 
-@pytest.mark.parametrize(("max_folders", "folder_each"), [(2, True), (1, False)])
-def test_sheets_land_in_a_folder_each_unless_many(spark, warehouse, max_folders, folder_each):
-    made = [(1, "quantidade\n5\ncem"), (2**40, "quantidade\n7")]
-    sheets = spark.createDataFrame(made, "usuario_id bigint, content string")
-    landed = bronze.land_sheets(warehouse, sheets, jan(9), max_folders)
-    assert tuples(landed, "usuario_id", "quantidade") == [(1, 5), (1, None), (2**40, 7)]
-    assert all("usuario_id=" in path for path in landed.inputFiles()) == folder_each
+def land(warehouse, sheets, day=9):
+    frame = warehouse.spark.createDataFrame(sheets.items(), "usuario_id bigint, content string")
+    bronze.land_sheets(warehouse, frame, jan(day))
+    return bronze.sheet_trades(warehouse)
+
+
+def test_each_user_has_one_lasting_folder_that_is_replaced_singly(warehouse):
+    land(warehouse, {1: "quantidade\n5\ncem", 2: "quantidade\n6", 3: "quantidade\n7"})
     assert tuples(warehouse.read_report("unreadable_sheet_cells")) == [(1, 2, "quantidade", "cem")]
+    untouched = data_files(f"{warehouse.sheets.path}/usuario_id=1")
+    land(warehouse, {2: "quantidade\n8"})
+    landed = land(warehouse, {3: "quantidade", 2**40: "quantidade\n9"}, day=10)
+    assert tuples(landed, "usuario_id", "quantidade") == [(1, 5), (1, None), (2, 8), (2**40, 9)]
+    assert untouched and untouched < data_files(warehouse.sheets.path)
+
+
+def test_thousands_of_sheets_get_a_folder_each_too(warehouse):
+    landed = land(warehouse, dict.fromkeys(range(2001), "quantidade\n1"))
+    assert len({path.split("/")[-2] for path in landed.inputFiles()}) == 2001
 
 
 def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monkeypatch):
@@ -66,11 +80,27 @@ def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monk
             {"usuario_id": 2, "content": "ticker\n"},
         ],
     )
+    ledgers = LedgerStore(warehouse)
     for _ in range(3):
-        bronze.seed_trade_store(warehouse, inputs.trades)
-        bronze.upsert_sheets(warehouse, inputs.sheets, jan(9))
-        stored = bronze.stored_trades(warehouse)
-        assert tuples(stored, "usuario_id", "row_no", "ticker") == [(1, 1, "NEW"), (3, 1, "OLD")]
+        ledgers.take_in_landed(inputs.trades)
+        bronze.land_sheets(warehouse, inputs.sheets, jan(9))
+        stored = tuples(ledgers.lines(), "usuario_id", "row_no", "ticker")
+        assert stored == [(1, 1, "NEW"), (3, 1, "OLD")]
+        assert tuples(ledgers.numbered_lines(), "id", "ticker") == [(1, "NEW"), (2, "OLD")]
+
+
+def test_a_newly_landed_ledger_replaces_only_an_older_sheet(spark, tmp_path, warehouse):
+    ledgers = LedgerStore(warehouse)
+    ledgers.take_in_landed(
+        inputs_of(spark, tmp_path, bronze_trades=[trade(3, "A", None, 1)]).trades
+    )
+    land(warehouse, {1: "ticker\nSHEET"}, day=30)
+    land(warehouse, {2: "ticker\nSHEET"}, day=31)
+    landed_on_the_31st = [trade(user_id, "LANDED", None, 1) for user_id in (1, 2)]
+    ledgers.take_in_landed(inputs_of(spark, tmp_path, bronze_trades=landed_on_the_31st).trades)
+    assert tuples(ledgers.lines(), "usuario_id", "ticker") == [
+        (1, "LANDED"), (2, "SHEET"), (3, "A")
+    ]
 
 
 def test_the_calendar_grows_by_later_run_days_until_its_gaps_are_filled(spark, warehouse):
