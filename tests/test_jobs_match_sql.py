@@ -3,12 +3,14 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bolsamart.operators import joins
 from bolsamart.operators.slices import SLICE_ROWS_SETTING
 from bolsamart.plans.catalog import JOBS
 from bolsamart.plans.equivalents import has_equivalent
-from tests.support import assert_same_rows, by_sql, plan_of, settings
+from bolsamart.scratch import materialize
+from tests.support import assert_same_rows, by_sql, settings
 
 STATED_IN_SQL = [name for name in JOBS if has_equivalent(name)]
 # The jobs that between them read every column of every input table.
@@ -22,28 +24,42 @@ READERS = [
     "gold_fact_opportunities",
     "gold_fact_trades",
 ]
-CASES = [*((name, "odd") for name in STATED_IN_SQL), *((name, "sample") for name in READERS)]
 
 # No result may depend on the time zone, or on how finely the rows are sliced and salted.
 AWKWARD_SETTINGS = {"spark.sql.session.timeZone": "Pacific/Kiritimati", SLICE_ROWS_SETTING: "40"}
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
 
 
 def check(spark, name, data_dir):
     rows, expected = JOBS[name](spark, data_dir), by_sql(data_dir, name)
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
-    return rows
+    assert_scalable(rows)
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, odd_dir, data_root):
-    """The selected cases, run a few at a time because each one leaves most cores idle."""
-    folders = {"odd": odd_dir, "sample": str(data_root / "sf0.001")}
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """A job that stores a table returns a plain read, so the plans that write are checked too."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+def run_selected(request, spark, data_dir):
+    """The cases that use a fixture, run a few at a time because each leaves most cores idle."""
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in users]
     with (
         pytest.MonkeyPatch.context() as patched,
         settings(spark, AWKWARD_SETTINGS),
@@ -51,14 +67,29 @@ def outcomes(request, spark, odd_dir, data_root):
     ):
         patched.setattr(joins, "SAMPLED_SHARE", 0.5)
         patched.setattr(joins, "ROWS_PER_SALT", 4)
-        return {
-            (name, tables): pool.submit(check, spark, name, folders[tables])
-            for name, tables in selected
-        }
+        return {name: pool.submit(check, spark, name, data_dir) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    return run_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_root):
+    return run_selected(request, spark, str(data_root / "sf0.001"))
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_job_equals_its_sql_on_odd_tables(on_odd_tables, name):
+    on_odd_tables[name].result()
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_job_equals_its_sql_on_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_job_equals_its_sql(outcomes, name, tables):
-    plan = plan_of(outcomes[name, tables].result())
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+def test_a_cross_join_is_noticed_in_a_plan_that_writes(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
