@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,11 @@ from bolsamart.llm.words import SPACE, Words, cut_before
 
 # A byte that no piece covers is a token of its own, this much less likely than the rarest piece.
 BYTE_PENALTY = 10.0
+# Once the trie has narrowed to this many words, a step in NumPy costs more than it shares.
+_FEW_WORDS = 4
+
+# A state of the vocabulary, and the best score and token count up to where the piece began.
+_OpenPiece = tuple[int, float, int]
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,20 @@ class UnigramVocabulary:
         edges = [states[prefix[:-1]] * 256 + prefix[-1] for prefix in breadth_first[1:]]
         return cls(np.array(edges), np.array([pieces.get(it, -math.inf) for it in breadth_first]))
 
+    def advanced(self, pieces: list[_OpenPiece], path: bytes) -> list[_OpenPiece]:
+        """A node's open pieces after a path without branches. The last has the best score there."""
+        moves, scores = self._as_plain_values
+        for byte in path:
+            moved = ((moves.get(state * 256 + byte), *rest) for state, *rest in pieces)
+            pieces = [piece for piece in moved if piece[0]]
+            best, negated = max((score + scores[state], -count) for state, score, count in pieces)
+            pieces.append((0, best, 1 - negated))
+        return pieces
+
+    @cached_property
+    def _as_plain_values(self) -> tuple[dict[int, int], list[float]]:
+        return {edge: at + 1 for at, edge in enumerate(self.edges.tolist())}, self.scores.tolist()
+
 
 def ranked_pieces(file: str = SENTENCE_PIECES) -> dict[str, float]:
     """The pieces of a SentencePiece model, with log probabilities from their ranks by Zipf's law.
@@ -64,7 +83,9 @@ def ranked_pieces(file: str = SENTENCE_PIECES) -> dict[str, float]:
     ordinary.sort(key=model.get_score, reverse=True)
     harmonic = sum(1 / rank for rank in range(1, len(ordinary) + 1))
     return {
-        model.id_to_piece(piece).replace("▁", " "): -math.log(rank * harmonic)
+        model.id_to_piece(piece).replace(
+            "\N{LOWER ONE EIGHTH BLOCK}", " "
+        ): -math.log(rank * harmonic)
         for rank, piece in enumerate(ordinary, 1)
     }
 
@@ -81,26 +102,32 @@ def _pre_tokens(texts: pa.Array) -> Words:
 def _terminal_values(words: pa.Array, vocabulary: UnigramVocabulary) -> tuple[np.ndarray, ...]:
     """The token count and score of the best segmentation of each word. Ties go to fewer tokens.
 
-    Every node of the current depth has some open pieces: vocabulary `states` reached from one of its
-    ancestors, with the best `scores` and `counts` up to that ancestor.
+    Every node of the current depth has some open pieces: vocabulary `states` reached from one of
+    its ancestors, with the best `scores` and `counts` up to that ancestor.
     """
     data, bounds = bytes_of(words)
     word_counts, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
     unfinished, at, nodes = np.arange(len(words)), bounds[:-1], np.zeros(len(words), np.int64)
-    open_bounds, states, scores, counts = np.array([0, 1]), np.array([0]), np.zeros(1), np.array([0])
-    while len(unfinished):
+    open_bounds, states, scores, counts = np.array(
+        [0, 1]
+    ), np.array([0]), np.zeros(1), np.array([0])
+    while len(unfinished) > _FEW_WORDS:
         children, nodes = np.unique(nodes * 256 + data[at], return_inverse=True)
         parents, labels = np.divmod(children, 256)
         # A child extends its parent's open pieces, and has one more slot for those that it opens.
         slots = bounds_of(np.diff(open_bounds)[parents] + 1)
-        inherited, child, own = ranges(open_bounds[parents], np.diff(slots)), owners(slots), slots[1:] - 1
+        inherited, child, own = ranges(
+            open_bounds[parents], np.diff(slots)
+        ), owners(slots), slots[1:] - 1
         inherited[own] = 0
         states = find_sorted(vocabulary.edges, states[inherited] * 256 + labels[child]) + 1
         states[own] = 0
         scores, counts = scores[inherited], counts[inherited]
         closed = scores + vocabulary.scores[states]
         best = np.maximum.reduceat(closed, slots[:-1])
-        fewest = np.minimum.reduceat(np.where(closed == best[child], counts, len(data)), slots[:-1]) + 1
+        fewest = np.minimum.reduceat(
+            np.where(closed == best[child], counts, len(data)), slots[:-1]
+        ) + 1
         scores[own], counts[own] = best, fewest
 
         is_open = states > 0
@@ -111,6 +138,11 @@ def _terminal_values(words: pa.Array, vocabulary: UnigramVocabulary) -> tuple[np
         word_counts[unfinished[ends]] = fewest[nodes[ends]]
         word_scores[unfinished[ends]] = best[nodes[ends]]
         unfinished, at, nodes = unfinished[~ends], at[~ends] + 1, nodes[~ends]
+    for word, start, node in zip(unfinished, at, nodes):
+        own = slice(open_bounds[node], open_bounds[node + 1])
+        pieces = list(zip(states[own].tolist(), scores[own].tolist(), counts[own].tolist()))
+        rest = data[start : bounds[word + 1]].tobytes()
+        _, word_scores[word], word_counts[word] = vocabulary.advanced(pieces, rest)[-1]
     return word_counts, word_scores
 
 
