@@ -1,8 +1,8 @@
 """Conversations as training examples, with loss masks that are aligned by character offsets.
 
-Encoding turn by turn can give other tokens than the model will see. So each conversation is rendered
-whole, in Spark, and encoded once with offsets. The spans of the turns to learn are sorted, and so are
-those of the tokens: two binary searches per turn find the tokens that belong to it.
+Encoding turn by turn can give other tokens than the model will see. So each conversation is
+rendered whole, in Spark, and encoded once with offsets. The spans of the turns to learn are sorted,
+and so are those of the tokens: two binary searches per turn find the tokens that belong to it.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from bolsamart.llm.arrays import ranges, true_runs
-from bolsamart.llm.frames import bounded_rows, dealt_by, python_strings
+from bolsamart.llm.frames import bounded_rows, python_strings
 from bolsamart.llm.vocabularies import BYTE_BPE, read_vocabulary
+from bolsamart.operators.running import OrderedGroups, sum_of
 
 _ENCODED = "input_ids array<int>, loss_mask array<boolean>, loss_texts array<string>"
 
@@ -42,7 +43,9 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         controls = [*self.markers, *self.reserved]
         if len({*self.markers}) < 3 or any(len(it) < 2 or "\\" in it for it in controls):
-            raise ValueError("control strings must differ, and have two characters but no backslash")
+            raise ValueError(
+                "control strings must differ, and have two characters but no backslash"
+            )
         if any(one[0] in other[1:] for one in self.markers for other in self.markers):
             raise ValueError("the character that opens a marker must not occur inside of one")
 
@@ -66,7 +69,9 @@ class ChatTemplate:
 
         def as_turn(turn: Column) -> Column:
             parts = F.split(turn, "|".join(map(re.escape, self.markers[1:])))
-            return F.struct(self.unescape(parts[0]).alias("role"), self.unescape(parts[1]).alias("text"))
+            return F.struct(
+                self.unescape(parts[0]).alias("role"), self.unescape(parts[1]).alias("text")
+            )
 
         turns = F.split(formatted, re.escape(self.turn_start))
         return F.transform(F.filter(turns, lambda _, place: place > 0), as_turn)
@@ -91,6 +96,45 @@ def _encode(tokenizer: Tokenizer, text: str, turns: pa.StructArray) -> tuple:
     return np.array(encoding.ids, np.int32), mask, masked
 
 
+def _rendered(
+    turns: DataFrame,
+    template: ChatTemplate,
+    learned_roles: Sequence[str],
+    learn_turn_end: bool,
+    part_chars: int,
+) -> DataFrame:
+    """Each part's `formatted` text, and the `sizes` of each turn, its head and what is learned."""
+    role, text = (F.coalesce(F.col(it).cast("string"), F.lit("")) for it in ("role", "text"))
+    order = ["is_unnumbered", "turn", "role", "text"]
+    rows = turns.select("conv_id", F.isnull("turn"), "turn", role, text).toDF("conv_id", *order)
+    size = F.length("role") + F.length("text") + len("".join(template.markers))
+    parted = (
+        OrderedGroups.of(rows, ["conv_id"], order)
+        .so_far(through=sum_of(size))
+        .overall(total=sum_of(size))
+        .with_columns(
+            part=F.floor((F.col("through") - size) / part_chars),
+            is_whole=F.col("total") <= part_chars,
+        )
+    )
+    start, separator, end = map(F.lit, template.markers)
+    head = F.concat(start, template.escape(F.col("role")), separator)
+    written = F.concat("head", template.escape(F.col("text")), end)
+    unlearned = F.length("head") + (0 if learn_turn_end else len(template.turn_end))
+    learned = F.when(F.col("role").isin(*learned_roles), F.length("written") - unlearned)
+    sizes = F.struct(F.length("written"), F.length("head"), learned.otherwise(0)).alias("sizes")
+    return (
+        parted.rows.withColumn("head", head)
+        .withColumn("written", written)
+        .groupBy("conv_id", "part", "is_whole")
+        .agg(F.sort_array(F.collect_list(F.struct("through", "written", sizes))).alias("turns"))
+        .withColumns(
+            {"formatted": F.array_join("turns.written", ""), "sizes": F.col("turns.sizes")}
+        )
+        .drop("turns")
+    )
+
+
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -98,32 +142,23 @@ def format_conversations(
     tokenizer: str = BYTE_BPE,
     learned_roles: Sequence[str] = ("assistant",),
     learn_turn_end: bool = False,
+    part_chars: int = 2**20,
 ) -> DataFrame:
     """One example per conversation, from rows of `conv_id`, `turn`, `role` and `text`.
 
-    It has the `formatted` text, its `input_ids`, a `loss_mask` over the texts of the `learned_roles`,
-    and the `loss_texts` that the masked tokens cover, still escaped. The markers are special tokens.
+    It has the `formatted` text, its `input_ids`, a `loss_mask` over the texts of the
+    `learned_roles`, and the `loss_texts` that the masked tokens cover, still escaped. The markers
+    are special tokens.
 
-    Turns go by `turn`, nulls last, and ties by role and text. Repeated rows are all kept. A null role
-    or text is empty, and rows without a `conv_id` are one conversation. Other columns are ignored.
-    Nothing is truncated. An example is one row, so a conversation must fit in a task's memory.
-    """
-    role, text = (F.coalesce(F.col(it).cast("string"), F.lit("")) for it in ("role", "text"))
-    start, separator, end = map(F.lit, template.markers)
-    head, body = F.concat(start, template.escape(role), separator), template.escape(text)
-    learned = F.length("body") + (len(template.turn_end) if learn_turn_end else 0)
-    parts = turns.select("conv_id", "turn", role.alias("role"), head.alias("head"), body.alias("body"))
-    sizes = F.struct(
-        (F.length("head") + F.length("body") + len(template.turn_end)).alias("length"),
-        F.length("head").alias("head"),
-        F.when(F.col("role").isin(*learned_roles), learned).otherwise(0).alias("learned"),
-    )
-    turn = F.struct(F.isnull("turn"), "turn", "role", "body", "head", sizes.alias("sizes"))
-    grouped = dealt_by(parts, "conv_id").groupBy("conv_id")
-    ordered = grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    written = F.transform("turns", lambda it: F.concat(it["head"], it["body"], end))
-    rendered = ordered.select("conv_id", F.array_join(written, "").alias("formatted"), "turns.sizes")
+    Turns go by `turn`, nulls last, and ties by role and text. Repeated rows are all kept. A null
+    role or text is empty, and rows without a `conv_id` are one conversation. Other columns are
+    ignored.
 
+    Nothing is truncated. A conversation of over `part_chars` is not `is_whole`: it is cut between
+    turns into several examples, in order of `part`, so that no task holds or encodes all of it. No
+    token spans a marker, so laid end to end they are exactly the example of the whole.
+    """
+    rendered = _rendered(turns, template, learned_roles, learn_turn_end, part_chars)
     definition, added = read_vocabulary(tokenizer).decode(), StructType.fromDDL(_ENCODED)
     added_fields = to_arrow_schema(added)
 

@@ -1,8 +1,8 @@
 """The text operators as ready-made jobs over a folder of Parquet tables.
 
 The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, toxic),
-`benchmark` (item_id, text), `embeddings` (vec_id, embedding) and `conversations` (conv_id, turn,
-role, text). Each job reads whole tables, and reports with counts and digests instead of texts.
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding). Each job reads whole tables, and
+reports with counts and digests instead of texts.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bolsamart.llm.chat import ChatTemplate, format_conversations
+from bolsamart import filesystem
 from bolsamart.llm.decontamination import BenchmarkIndex
 from bolsamart.llm.embedding_dedup import SortedProjections
 from bolsamart.llm.jaccard import JaccardJoin
@@ -25,12 +25,24 @@ TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
 # The model is not pruned, so each further order takes about twice the corpus's size again.
 LANGUAGE_MODEL_ORDER = 2
 
+_BYTES_WORTH_A_TASK, _BYTES_THAT_SPARK_SPLITS = 2**20, 2**28
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of one of the folder's tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+    """A table of texts, spread over the cores first if its files are too few and small for that."""
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    size = filesystem.size_in_bytes(spark, f"{folder}/{name}.parquet")
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < _BYTES_THAT_SPARK_SPLITS else rows
+
+
 def _in_fold(number: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == number
 
@@ -41,18 +53,18 @@ def _digest(parts: Column | str, separator: str = ",") -> Column:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, linked by 80% of their five-word shingles."""
-    return JaccardJoin().components(read_table(spark, folder, "documents"))
+    return JaccardJoin().components(read_texts(spark, folder))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens under a unigram model of a published vocabulary."""
-    counted = with_token_counts(read_table(spark, folder, "documents"), ranked_pieces())
+    counted = with_token_counts(read_texts(spark, folder), ranked_pieces())
     return counted.select("doc_id", "n_pre_tokens", "n_tokens", "log_probability")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability and perplexity, under a model of four fifths of them."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_texts(spark, folder).select("doc_id", "text")
     documents = documents.withColumn("held_out", _in_fold(LANGUAGE_MODEL_TEST_FOLD))
     model = KneserNeyModel.fit(documents.where(~F.col("held_out")), LANGUAGE_MODEL_ORDER)
     return model.score(documents).drop("text")
@@ -61,7 +73,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document come from test items, and from how many of them."""
     index = BenchmarkIndex.build(read_table(spark, folder, "benchmark"))
-    return index.scan(read_table(spark, folder, "documents")).select(
+    return index.scan(read_texts(spark, folder)).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -74,7 +86,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of four fifths of them."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(TOXICITY_TEST_FOLD)
+    documents, held_out = read_texts(spark, folder), _in_fold(TOXICITY_TEST_FOLD)
     model = ToxicityModel.fit(documents, read_table(spark, folder, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return model.score(documents).select("doc_id", held_out.alias("held_out"), "score", predicted)
@@ -89,41 +101,34 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each stretch of each document lies in sequences that mirror the corpus's sources."""
     return (
         MixturePacker()
-        .pieces(read_table(spark, folder, "documents"))
+        .pieces(read_texts(spark, folder))
         .withColumn("ids_crc32", F.crc32("ids"))
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
-    )
-
-
-def formatting_report(turns: DataFrame) -> DataFrame:
-    """Digests of what can be read back from each formatted conversation and from its loss mask."""
-    template = ChatTemplate()
-    examples = format_conversations(turns, template)
-    learned = F.array_join(F.transform("loss_texts", lambda it: template.unescape(it)), "")
-    read = examples.withColumns({"turns": template.read_turns(F.col("formatted")), "learned": learned})
-    lines = F.transform("turns", lambda it: F.concat_ws("\n", it["role"], it["text"], F.lit("")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        _digest(lines, "").alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.size("input_ids").cast("long").alias("n_tokens"),
+        .select(
+            "doc_id",
+            "start",
+            "length",
+            "ids_crc32",
+            "doc_tokens",
+            "sequence_id",
+            "offset",
+            "source",
+        )
     )
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of those known by shape."""
+    """Each document's secrets as `kind:start:end`; counts and a digest of those known by shape."""
 
     def listed(secrets: Column | str) -> Column:
         return F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("secrets", lambda it: it["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(
+            F.filter("secrets", lambda it: it["kind"] == kind)
+        ).cast("long").alias(f"n_{kind}")
 
     by_shape = F.filter("secrets", lambda it: it["kind"] != "random")
-    return SecretScanner().scan(read_table(spark, folder, "documents")).select(
+    return SecretScanner().scan(read_texts(spark, folder)).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         _digest(listed(by_shape)).alias("base_sha256"),
