@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.llm.arrays import as_lists, owners, row_sums, true_runs
-from bolsamart.llm.frames import add_columns, dealt_by
+from bolsamart.llm.frames import add_columns, dealt_by, spare_name
 from bolsamart.llm.suffix_automaton import Automaton, write_automaton
 from bolsamart.llm.words import NOT_ALPHANUMERIC, Words, split_words, word_spans
 from bolsamart.scratch import scratch_folder
@@ -56,7 +56,7 @@ class BenchmarkIndex:
         text: str = "text",
         shard_bytes: int = 2**20,
     ) -> BenchmarkIndex:
-        """Index `items`. A match counts from `min_words`, or from `min_item_coverage` of its item."""
+        """Index `items`. A match counts from `min_words`, or `min_item_coverage` of its item."""
         if min_words < 1 or not 0 < min_item_coverage <= 1:
             raise ValueError("min_words must be positive, and min_item_coverage lie in (0, 1]")
         folder = scratch_folder(items.sparkSession, "benchmark")
@@ -71,29 +71,37 @@ class BenchmarkIndex:
             write_automaton(path, words, ids, np.clip(covering, 1, min_words))
             return pa.table({"path": [path]})
 
-        sharded = dealt_by(items.withColumn("shard", F.pmod(F.xxhash64("item", "text"), shards)), "shard")
+        sharded = dealt_by(
+            items.withColumn("shard", F.pmod(F.xxhash64("item", "text"), shards)), "shard"
+        )
         built = sharded.groupBy("shard").applyInArrow(build_shard, "path string")
         return cls(tuple(row.path for row in built.collect()))
 
     def scan(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add these columns to every row, replacing any of the same name.
 
-        Of its `n_words`, `n_hit` lie in a contaminated span. `items` are the ids of the items behind
-        those spans, as sorted strings. `longest_match` is the most words in a row from any item.
+        Of its `n_words`, `n_hit` lie in a contaminated span. `items` are the ids of the items
+        behind those spans, as sorted strings. `longest_match` is the most words in a row from any
+        item.
         """
         schema = "n_words long, n_hit long, longest_match long, items array<string>"
         return add_columns(documents, text, self._scan_texts, schema)
 
-    def clean(self, documents: DataFrame, text: str = "text", max_coverage: float = 0.5) -> DataFrame:
-        """Cut contaminated spans out, and drop rows that lose over `max_coverage` of their words."""
-        cut = add_columns(documents, text, self._clean_texts, "_rest string, _coverage double")
-        kept = cut.where(F.col("_coverage") <= max_coverage)
-        return kept.withColumn(text, F.coalesce("_rest", text)).drop("_rest", "_coverage")
+    def clean(
+        self, documents: DataFrame, text: str = "text", max_coverage: float = 0.5
+    ) -> DataFrame:
+        """Cut contaminated spans out; drop rows that lose over `max_coverage` of their words."""
+        rest, coverage = spare_name(documents, "rest"), spare_name(documents, "coverage")
+        cut = add_columns(documents, text, self._clean_texts, f"{rest} string, {coverage} double")
+        kept = cut.where(F.col(coverage) <= max_coverage)
+        return kept.withColumn(text, F.coalesce(rest, text)).drop(rest, coverage)
 
     def _match(self, words: Words) -> tuple[np.ndarray, np.ndarray, pa.Table]:
-        """Per word: whether it is hit, and the longest match ending there. And each text's items."""
+        """Whether each word is hit, the longest match that ends there, and each text's items."""
         hashes, held = words.distinct_hashes(), [_NO_ITEMS.empty_table()]
-        depth, longest = np.zeros(len(words.codes) + 1, np.int64), np.zeros(len(words.codes), np.int64)
+        depth, longest = np.zeros(len(words.codes) + 1, np.int64), np.zeros(
+            len(words.codes), np.int64
+        )
         for automaton in map(Automaton.mapped, self.paths):
             reached, matched = automaton.stream(words, hashes)
             np.maximum(longest, matched, out=longest)
@@ -115,7 +123,7 @@ class BenchmarkIndex:
         return words.counts, row_sums(is_hit, words.bounds), longest, items
 
     def _clean_texts(self, texts: pa.Array) -> tuple:
-        """What is left of each contaminated text, else null, and the share of words that it lost."""
+        """What is left of each contaminated text, else null, and the share of words lost."""
         rests, lost, rows = [None] * len(texts), np.zeros(len(texts)), np.arange(len(texts))
         words = split_words(texts, NOT_ALPHANUMERIC)
         word_counts = np.maximum(words.counts, 1)
@@ -129,4 +137,6 @@ class BenchmarkIndex:
             rows = rows[hits > 0]
             texts = pa.array([rests[row] for row in rows], pa.large_binary())
             words = split_words(texts, NOT_ALPHANUMERIC)
-        return [rest if rest is None else rest.decode(errors="replace") for rest in rests], lost / word_counts
+        return [
+            rest if rest is None else rest.decode(errors="replace") for rest in rests
+        ], lost / word_counts

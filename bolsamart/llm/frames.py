@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,12 @@ def python_strings(texts: pa.Array) -> list[str]:
     return [content.decode(errors="replace") for content in contents]
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name like `name` for a working column, which none of the rows' columns has."""
+    taken = {column.lower() for column in rows.columns}
+    return next(it for number in count() if (it := f"_{name}_{number}") not in taken)
+
+
 def add_columns(
     rows: DataFrame,
     text: str,
@@ -64,10 +71,11 @@ def add_columns(
         parts = [as_struct(compute(texts[part])) for part in _bounded(texts, max_bytes)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
+    working = spare_name(rows, "computed")
     # Otherwise the optimizer copies the call into filters, and every text is processed twice.
-    result = rows.withColumn("_computed", computed.asNondeterministic()(text))
-    fields = {name: F.col("_computed")[name] for name in result_type.names}
-    return result.withColumns(fields).drop("_computed")
+    result = rows.withColumn(working, computed.asNondeterministic()(F.col(text).cast("string")))
+    fields = {name: F.col(working)[name] for name in result_type.names}
+    return result.withColumns(fields).drop(working)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:

@@ -15,7 +15,9 @@ _BLOCKS = {
     *("table", "td", "th", "tr", "ul"),
 }
 # The attribute by which each element refers to another resource.
-_LINKS = {"a": "href", "area": "href", "link": "href", "img": "src", "script": "src", "iframe": "src"}
+_LINKS = {
+    "a": "href", "area": "href", "link": "href", "img": "src", "script": "src", "iframe": "src"
+}
 
 
 class Page(LenientParser):

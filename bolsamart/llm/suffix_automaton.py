@@ -123,7 +123,7 @@ class Automaton:
         return cls(*(column.to_numpy() for column in numbers), windows, items)
 
     def stream(self, texts: Words, distinct_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The state after every word of `texts`, and the length of the longest match ending there."""
+        """The state after every word, and the length of the longest match that ends there."""
         words = find_sorted(self.vocabulary, distinct_hashes)[texts.codes]
         reached, matched = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
         at, first, end = self._lanes(words >= 0, texts.bounds)
@@ -141,7 +141,7 @@ class Automaton:
         return reached, matched
 
     def _lanes(self, is_known: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Stretches that can be streamed on their own: where each starts, begins to count, and ends.
+        """Stretches that stream on their own: where each starts, begins to count, and ends.
 
         No match crosses an unknown word or the end of a text, and none exceeds the longest item.
         """

@@ -1,9 +1,10 @@
 """Building the metadata and plain-text derivatives of a web archive.
 
-Each response gives a `metadata` record, with its headers, title and links as JSON, and a `conversion`
-record with its visible text. Both name the response in `WARC-Refers-To`, repeat its address, date and
-digests, and the first names the second. Their ids are derived from the response's, so a retried task or a
-second run writes the same bytes. Records are handled one by one, and nothing is shuffled.
+Each response gives a `metadata` record, with its headers, title and links as JSON, and a
+`conversion` record with its visible text. Both name the response in `WARC-Refers-To`, repeat its
+address, date and digests, and the first names the second. Their ids are derived from the
+response's, so a retried task or a second run writes the same bytes. Records are handled one by one,
+and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ def _describe(source: Message, facts: dict) -> str | None:
     if media_type not in _HTML_TYPES:
         return warc_format.payload_text(response) if media_type == "text/plain" else None
     page = Page(warc_format.payload_text(response))
-    facts["HTML"] = {"Title": page.title, "Language": page.language, "Metas": page.metas, "Links": page.links}
+    facts["HTML"] = {
+        "Title": page.title, "Language": page.language, "Metas": page.metas, "Links": page.links
+    }
     return page.text
 
 
@@ -116,8 +119,8 @@ def derivative_records(records: DataFrame) -> DataFrame:
 
     Every response gives a metadata record. One with HTML or plain text, of any length and also if
     empty, gives a conversion too. Records of other types give nothing. A null or unreadable record
-    gives one row that has just a `problem`; a wrong digest or an undecodable payload is named there as
-    well. A repeated record gives equal rows. Other columns are carried along, unless replaced.
+    gives one row that has just a `problem`; a wrong digest or an undecodable payload is named there
+    as well. A repeated record gives equal rows. Other columns are carried along, unless replaced.
     """
     carried = [field for field in records.schema if field.name.lower() not in _DERIVED.names]
     names = [field.name for field in carried]

@@ -64,7 +64,9 @@ def digest_holds(labelled: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    return value == actual.hex() or value.rstrip("=") == base64.b32encode(
+        actual
+    ).decode().lower().rstrip("=")
 
 
 def _content_length(record: Message) -> int:
@@ -142,7 +144,7 @@ def _decompressed(data: bytes, coding: str) -> bytes:
 
 
 def payload_text(response: Message) -> str:
-    """The payload, in the character set named by its header or its first bytes, or else in UTF-8."""
+    """The payload, in the character set that its header or first bytes name, or else UTF-8."""
     content = _decompressed(payload(response), (response.get("Content-Encoding") or "").lower())
     declarations = f"{response.get('Content-Type')} {content[:_SNIFFED_BYTES].decode('latin-1')}"
     named = _CHARSET.search(declarations)

@@ -36,7 +36,9 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 
 def documents(spark, texts, **extra_columns):
     """A frame of `doc_id`, counting from 0, and `text`, with constant `extra_columns`."""
-    schema = ", ".join(["doc_id long", "text string", *(f"{name} string" for name in extra_columns)])
+    schema = ", ".join(
+        ["doc_id long", "text string", *(f"{name} string" for name in extra_columns)]
+    )
     rows = [(number, text, *extra_columns.values()) for number, text in enumerate(texts)]
     return spark.createDataFrame(rows, schema).coalesce(3)
 

@@ -67,7 +67,9 @@ def test_no_match_runs_on_into_the_next_text(spark):
 
 def test_cleaning_cuts_spans_until_none_is_left_and_drops_what_is_mostly_test(spark):
     index = BenchmarkIndex.build(benchmark(spark, [(1, "red green"), (2, "up down")]))
-    texts = ["Ça va: RED, green! So be it.", "a b up red green down c d", "red green x", "red", None]
+    texts = [
+        "Ça va: RED, green! So be it.", "a b up red green down c d", "red green x", "red", None
+    ]
     cleaned = index.clean(documents(spark, texts, items="kept"))
     assert cleaned.columns == ["doc_id", "text", "items"]
     assert in_order(cleaned, "text") == ["Ça va: ! So be it.", "a b  c d", "red", None]

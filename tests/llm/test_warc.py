@@ -42,12 +42,16 @@ def response(body, *http_headers, number=1, **warc_headers):
 
 def derived(spark, *records):
     rows = [(number, record, "clash") for number, record in enumerate(records)]
-    return derivative_records(spark.createDataFrame(rows, "number long, record binary, problem string"))
+    return derivative_records(
+        spark.createDataFrame(rows, "number long, record binary, problem string")
+    )
 
 
 def test_a_response_gives_linked_metadata_and_text(spark):
     http = ["Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b;\r\n c"]
-    source = response(PAGE.encode(), *http, Payload_Digest=sha1(PAGE.encode()), IP_Address="192.0.2.1")
+    source = response(
+        PAGE.encode(), *http, Payload_Digest=sha1(PAGE.encode()), IP_Address="192.0.2.1"
+    )
     rows = derived(spark, source).collect()
     metadata, conversion = (parse_record(bytes(row.record)) for row in rows)
     for row, record in zip(rows, (metadata, conversion)):
@@ -78,7 +82,10 @@ def chunked(body):
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        (response(PAGE.encode("latin-1"), "content-type: TEXT/HTML; charset=ISO-8859-1"), PAGE_TEXT),
+        (
+            response(PAGE.encode("latin-1"), "content-type: TEXT/HTML; charset=ISO-8859-1"),
+            PAGE_TEXT,
+        ),
         (response(f'<meta charset="cp1252">{PAGE}'.encode("cp1252")), PAGE_TEXT),
         (response(PAGE.encode(), "Content-Type: text/html; charset=nonsense"), PAGE_TEXT),
         (response(gzip.compress(PAGE.encode()), "Content-Encoding: gzip"), PAGE_TEXT),
@@ -129,7 +136,9 @@ def test_no_markup_makes_the_page_reader_raise(parts):
     assert isinstance(Page("".join(parts)).text, str)
 
 
-@pytest.mark.parametrize("markup", ["<![x]>", "<![ ", "<!-- cut", "<a " * 50_000, "<a href='"], ids=range(5))
+@pytest.mark.parametrize(
+    "markup", ["<![x]>", "<![ ", "<!-- cut", "<a " * 50_000, "<a href='"], ids=range(5)
+)
 def test_broken_and_cut_off_markup_is_not_text(markup):
     assert Page(f"&#{'9' * 5000};{markup}").text == "\N{REPLACEMENT CHARACTER}"
 
