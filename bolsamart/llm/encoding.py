@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 from functools import cached_property
 from itertools import pairwise
 
@@ -12,20 +14,33 @@ from tokenizers import Tokenizer
 
 from bolsamart.llm.arrays import as_lists, bounds_of, bytes_of, differs_from_previous
 from bolsamart.llm.vocabularies import read_vocabulary
-from bolsamart.llm.words import SPACE, cut_before
+from bolsamart.llm.words import WHITESPACE, cut_before
 
-# First bytes of ASCII letters and digits, and of the UTF-8 ranges that hold no white space.
-_OPENS_WORD = np.array(
-    [chr(byte).isalnum() if byte < 0x80 else byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)]
-)
+_OTHER, _WHITESPACE, _PUNCTUATION, _ALPHANUMERIC, _OPENS_NON_SPACE = range(5)
 _CALL_BYTES = 4096
 
 
-def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether each byte is a space before a word, where a byte-level tokenizer always cuts."""
-    is_start = (data == SPACE) & np.roll(_OPENS_WORD[data], -1)
-    is_start[bounds[1:][np.diff(bounds) > 0] - 1] = False
-    return is_start
+def _kind_of(byte: int) -> int:
+    if byte >= 0x80:
+        # These bytes open the UTF-8 ranges that hold white space.
+        return _OTHER if byte in b"\xc2\xe1\xe2\xe3" else _OPENS_NON_SPACE
+    if byte in WHITESPACE:
+        return _WHITESPACE
+    return _ALPHANUMERIC if chr(byte).isalnum() else _PUNCTUATION if byte in b".,;:!?" else _OTHER
+
+
+_KINDS = bytes(map(_kind_of, range(256)))
+
+
+def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two kinds of places at which a byte-level tokenizer always cuts, as masks over the bytes.
+
+    The first is the last white space before a word, and the second is punctuation right after one.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    opens_word = (kinds == _WHITESPACE) & np.roll(kinds >= _ALPHANUMERIC, -1)
+    opens_word[bounds[1:][np.diff(bounds) > 0] - 1] = False
+    return opens_word, (kinds == _PUNCTUATION) & np.roll(kinds == _ALPHANUMERIC, 1)
 
 
 class BatchEncoder:
@@ -42,7 +57,7 @@ class BatchEncoder:
         data, bounds = bytes_of(texts)
         if self._token_bytes is None:
             return self._encode_each(data, bounds)
-        words = cut_before(data, bounds, _word_starts(data, bounds))
+        words = cut_before(data, bounds, np.logical_or(*_sure_cuts(data, bounds)))
         ids = self._encode_words(words.distinct).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
@@ -56,7 +71,7 @@ class BatchEncoder:
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not any(
-                " " in token["content"] or token["lstrip"] or token["rstrip"]
+                re.search(r"[\s.,;:!?]", token["content"]) or token["lstrip"] or token["rstrip"]
                 for token in settings["added_tokens"]
             )
         )
@@ -69,6 +84,8 @@ class BatchEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -77,15 +94,17 @@ class BatchEncoder:
     def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kind = np.min_scalar_type(self.size - 1)
         texts = (str(data[start:end], errors="replace") for start, end in pairwise(bounds.tolist()))
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        ids = [np.array(encoding.ids, kind) for encoding in encodings]
+        encode = self._tokenizer.encode_batch_fast
+        ids = [np.array(encode([text], add_special_tokens=False)[0].ids, kind) for text in texts]
         return np.concatenate([np.empty(0, kind), *ids]), bounds_of(np.array([*map(len, ids)]))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids. Many words share a call, and are told apart by their tokens' lengths."""
         data, bounds = bytes_of(words)
         starts = bounds[:-1]
-        opens_call = ~_word_starts(data, bounds)[starts] | differs_from_previous(starts // _CALL_BYTES)
+        opens_call = ~_sure_cuts(data, bounds)[0][starts] | differs_from_previous(
+            starts // _CALL_BYTES
+        )
         ids, _ = self._encode_each(data, np.append(starts[opens_call], bounds[-1]))
         token_starts = bounds_of(self._token_bytes[ids])
         if token_starts[-1] != len(data):
