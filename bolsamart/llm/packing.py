@@ -1,10 +1,10 @@
 """Packing documents into sequences that each hold the wanted mixture of sources.
 
-Every source is a queue of its documents' tokens, in order of id, cut into small packets. Deficit
-round-robin (Shreedhar and Varghese, 1995) serves the queues. In each round, a source's deficit grows
-by its share of one window, and it sends as many whole packets as the deficit pays for. The rest of
-the deficit is carried into the next window. What is sent forms one stream, which is cut into
-sequences, so only the very last of them needs padding.
+Every source is a queue of its documents' tokens, shuffled by hash and cut into small packets.
+Deficit round-robin (Shreedhar and Varghese, 1995) serves the queues. In each round, a source's
+deficit grows by its share of one window, and it sends as many whole packets as the deficit pays
+for. The rest of the deficit is carried into the next window. What is sent forms one stream, which
+is cut into sequences, so only the very last of them needs padding.
 
 After `r` rounds, a queue has sent `r * quantum div cost` packets, and the remainder is its deficit.
 So the rounds are dealt out in partitions, each of which takes over the exact deficits of the one
@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolsamart.llm.arrays import as_binaries, bounds_of, bytes_of, differs_from_previous, row_sums
@@ -47,6 +47,23 @@ def _div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def _queued(lengths: DataFrame) -> DataFrame:
+    """Where each `row` has its `begin` and `end` in its `queue`.
+
+    A queue is summed in stretches of its order, and then the totals of those, so no task gets one
+    whole.
+    """
+    partitions = int(lengths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw, keys = F.xxhash64("doc", "content"), ["queue", "stretch"]
+    drawn = lengths.withColumn("stretch", F.shiftright(draw, 62 - partitions.bit_length()))
+    totals = drawn.groupBy(*keys).agg(F.sum("tokens").alias("total"))
+    through = F.sum("total").over(Window.partitionBy("queue").orderBy("stretch"))
+    offsets = totals.select(*keys, (through - F.col("total")).alias("offset"))
+    end = F.col("offset") + F.sum("tokens").over(Window.partitionBy(*keys).orderBy(draw, "row"))
+    ended = drawn.join(offsets, keys).withColumn("end", end)
+    return ended.select("row", "queue", (F.col("end") - F.col("tokens")).alias("begin"), "end")
+
+
 def deficit_round_robin(
     waiting: np.ndarray, quanta: np.ndarray, deficits: np.ndarray, packet: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -65,16 +82,18 @@ def deficit_round_robin(
 class MixturePacker:
     """Packs every token of every document exactly once.
 
-    A document is its text's ids and then `end_id`, so a null or empty text is one token. Texts of any
-    length are packed whole. Each row is packed, also if it is repeated or has no id. A null source
-    is a source like any other. Other columns are ignored.
+    A document is its text's ids and then `end_id`, so a null or empty text is one token. Texts of
+    any length are packed whole. Each row is packed, also if it is repeated or has no id. A null
+    source is a source like any other. Other columns are ignored.
 
     Attributes:
-        shares: The target proportions of tokens by source. Sources that are not named divide what is
-            left of 1 by their sizes; by default that is all of them, and all run out together. Once
-            a source has run out, the others fill the windows in their proportions.
-        packet: The tokens that a source sends at once, and so how closely a window meets its targets.
-        partition_rounds: How many rounds, of about one window each, are served in one piece of work.
+        shares: The target proportions of tokens by source. Sources that are not named divide what
+            is left of 1 by their sizes; by default that is all of them, and all run out together.
+            Once a source has run out, the others fill the windows in their proportions.
+        packet: The tokens that a source sends at once, and so how closely a window meets its
+            targets.
+        partition_rounds: How many rounds, of about one window each, are served in one piece of
+            work.
     """
 
     window: int = 2048
@@ -151,9 +170,7 @@ class MixturePacker:
     def _partitioned(self, lengths: DataFrame) -> DataFrame:
         """The stretch, `low` to `high` in its queue, that each document has in each partition."""
         lengths = lengths.withColumn("queue", F.xxhash64("source", F.isnull("source")))
-        queues = OrderedGroups.of(lengths.drop("source"), ["queue"], ["doc", "content", "row"])
-        queued = lookup(queues.so_far(end=sum_of("tokens")).rows, self._quanta(lengths), ["queue"])
-        queued = queued.withColumn("begin", F.col("end") - F.col("tokens"))
+        queued = lookup(_queued(lengths), self._quanta(lengths), ["queue"])
         credit = _exact(F.col("quantum") * self.partition_rounds)
 
         def partition_of(packet: Column) -> Column:
@@ -176,7 +193,9 @@ class MixturePacker:
             (_exact(partition) * credit % _PACKET_COST).cast("long").alias("deficit"),
         )
         stretches = materialize(stretches)
-        sizes = stretches.groupBy("partition").agg(F.sum(F.col("high") - F.col("low")).alias("size"))
+        sizes = stretches.groupBy("partition").agg(
+            F.sum(F.col("high") - F.col("low")).alias("size")
+        )
         stream = OrderedGroups.of(sizes.withColumn("all", F.lit(0)), ["all"], ["partition"])
         before = (F.col("through") - F.col("size")).alias("before")
         offsets = stream.so_far(through=sum_of("size")).rows.select("partition", before)

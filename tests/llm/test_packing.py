@@ -35,14 +35,18 @@ def sourced(spark, rows):
 
 def corpus(sources, count=120):
     rng = random.Random(1)
-    return [(number, rng.choice(sources), prose(rng, rng.randint(0, 60))) for number in range(count)]
+    return [
+        (number, rng.choice(sources), prose(rng, rng.randint(0, 60))) for number in range(count)
+    ]
 
 
 def ids_of(row):
     return np.frombuffer(row.ids, "<u4").tolist()
 
 
-def test_every_token_is_packed_once_and_only_the_last_sequence_is_padded(spark, tokenizer, tiny_slices):
+def test_every_token_is_packed_once_and_only_the_last_sequence_is_padded(
+    spark, tokenizer, tiny_slices
+):
     rows = corpus(["hot", "hot", "hot", "cold", None])
     rows += [(200 + number, f"rare{number}", text) for number, text in enumerate(ODD_TEXTS)]
     rows.append((300, "cold", prose(random.Random(2), 5000)))
@@ -63,7 +67,9 @@ def test_every_token_is_packed_once_and_only_the_last_sequence_is_padded(spark,
 
 
 def test_partitions_carry_the_deficits_of_one_sequential_scheduler(spark, tokenizer):
-    rows, shares = corpus("abc"), {"a": Fraction(19, 32), "b": Fraction(10, 32), "c": Fraction(3, 32)}
+    rows, shares = corpus("abc"), {
+        "a": Fraction(19, 32), "b": Fraction(10, 32), "c": Fraction(3, 32)
+    }
     named = {"a": float(shares["a"]), "b": float(shares["b"])}
     layouts = [
         MixturePacker(window=64, packet=4, shares=named, partition_rounds=rounds)
@@ -90,7 +96,9 @@ def test_partitions_carry_the_deficits_of_one_sequential_scheduler(spark, tokeni
 def test_repeated_rows_and_rows_without_an_id_are_all_packed(spark):
     rows = [(1, "a", "word"), (1, "a", "word"), (None, "a", None)]
     pieces = MixturePacker().pieces(sourced(spark, rows))
-    assert tuples(pieces, "doc_id", "offset", "length") == [(1, 1, 2), (1, 3, 2), (None, 0, 1)]
+    found = tuples(pieces, "doc_id", "length", "offset")
+    assert [row[:2] for row in found] == [(1, 2), (1, 2), (None, 1)]
+    assert {offset + at for _, length, offset in found for at in range(length)} == set(range(5))
 
 
 def test_shares_must_leave_room_for_every_source(spark):
@@ -102,18 +110,38 @@ def test_an_empty_table_has_no_pieces(spark):
     assert MixturePacker().pieces(sourced(spark, [])).collect() == []
 
 
-AWKWARD_PARTS = [" ", " ", "\n", "\t", "\xa0", "\u2003", "\x1c", "a", "é", "7", "'s", "<|endoftext|>", "語"]
+AWKWARD_PARTS = [
+    " ",
+    " ",
+    "\n",
+    "\t",
+    "\xa0",
+    "\u2003",
+    "\x1c",
+    "a",
+    "é",
+    "7",
+    "'s",
+    ".",
+    "!",
+    "<|endoftext|>",
+    "語",
+]
 
 
 @given(st.lists(st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1))
 @settings(deadline=None, max_examples=300)
 def test_encoding_by_distinct_words_equals_encoding_whole_texts(tokenizer, encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
-    assert [it.tolist() for it in np.split(ids, bounds[1:-1])] == [tokenizer.encode(it).ids for it in texts]
+    assert [it.tolist() for it in np.split(ids, bounds[1:-1])] == [
+        tokenizer.encode(it).ids for it in texts
+    ]
 
 
 def test_tokenizers_that_normalise_get_whole_texts():
     file, texts = "word_bpe_49k.json", ["Hello  World", ""]
     ids, bounds = BatchEncoder(file).encode(pa.array(texts))
-    expected = Tokenizer.from_buffer(read_vocabulary(file)).encode(texts[0], add_special_tokens=False)
+    expected = Tokenizer.from_buffer(read_vocabulary(file)).encode(
+        texts[0], add_special_tokens=False
+    )
     assert (ids.tolist(), bounds.tolist()) == (expected.ids, [0, 2, 2])
