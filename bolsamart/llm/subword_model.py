@@ -1,7 +1,7 @@
 """A linear softmax over averaged subword embeddings (Joulin et al., 2016; Bojanowski et al., 2017).
 
-A word is the bag of its character n-grams and of itself, each hashed to a row of an embedding table.
-A misspelling that was never seen still shares most of its rows with the word that was.
+A word is the bag of its character n-grams and of itself, each hashed to a row of an embedding
+table. A misspelling that was never seen still shares most of its rows with the word that was.
 """
 
 from __future__ import annotations
@@ -14,71 +14,86 @@ import pyarrow as pa
 from bolsamart.llm.arrays import bounds_of, bytes_of, row_sums, sequence_hashes
 from bolsamart.llm.words import NOT_ALPHANUMERIC, SPACE, Words, split_words
 
-BUCKETS = 2**22
+BUCKETS = 2**21
 NGRAM_LENGTHS = range(3, 7)
 # Every bag is padded with this many zero vectors, so that no stray n-gram decides a short text.
 PADDING = 3000
 
+_PART_WORDS = 20_000
 # Training alternates between choosing the buckets worth moving, and some steps on just those.
 _STAGES, _STEPS_PER_STAGE = 8, 20
+# The change in log odds per occurrence from which a bucket's penalty is halved.
+_PROVEN_EFFECT = 0.005
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = PADDING / 30, 0.01, 0.1
 
 
+def _subwords(words: pa.Array, whole_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each word, flat, and their bounds. A space marks both ends of a word."""
+    data, bounds = bytes_of(words)
+    spaced = str(np.insert(data, bounds, SPACE), errors="replace").lower()
+    characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
+    spaces, places = np.flatnonzero(characters == SPACE), len(characters) - 1
+    room = np.repeat(spaces[1:] + 1, np.diff(spaces)) - np.arange(places)
+    characters = np.pad(characters, (0, NGRAM_LENGTHS[-1]))
+
+    buckets = np.zeros((places, len(NGRAM_LENGTHS) + 1), np.int32)
+    is_used, hashes = np.zeros(buckets.shape, bool), np.zeros(places, np.uint64)
+    for length in range(1, NGRAM_LENGTHS.stop):
+        hashes = sequence_hashes([hashes + characters[length - 1 :][:places]], places)
+        if length in NGRAM_LENGTHS:
+            column = NGRAM_LENGTHS.index(length)
+            buckets[:, column], is_used[:, column] = hashes % BUCKETS, room >= length
+    buckets[spaces[:-1], -1], is_used[spaces[:-1], -1] = whole_hashes % BUCKETS, True
+    return buckets[is_used], bounds_of(row_sums(is_used.ravel(), spaces * buckets.shape[1]))
+
+
 @dataclass(frozen=True)
 class Bags:
-    """The subwords of a batch of texts: their `words`, and the `buckets` of each distinct word."""
+    """The subwords of some texts.
+
+    Attributes:
+        parts: The buckets of the distinct `words` and their bounds, a bounded few words at a time.
+        sizes: What each text's sum is divided by.
+    """
 
     words: Words
-    buckets: np.ndarray
-    bounds: np.ndarray
+    parts: list[tuple[np.ndarray, np.ndarray]]
     sizes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> Bags:
-        """A null text is empty. A space marks both ends of a word within its n-grams."""
+        """A null text is empty."""
         words = split_words(texts, NOT_ALPHANUMERIC)
-        data, bounds = bytes_of(words.distinct)
-        spaced = str(np.insert(data, bounds, SPACE), errors="replace").lower()
-        characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-        spaces = np.flatnonzero(characters == SPACE)
-        places = len(characters) - 1
-        room = np.repeat(spaces[1:] + 1, np.diff(spaces)) - np.arange(places)
-        characters = np.pad(characters, (0, NGRAM_LENGTHS[-1]))
-
-        buckets = np.zeros((places, len(NGRAM_LENGTHS) + 1), np.int32)
-        is_used = np.zeros(buckets.shape, bool)
-        hashes = np.zeros(places, np.uint64)
-        for length in range(1, NGRAM_LENGTHS.stop):
-            hashes = sequence_hashes([hashes + characters[length - 1 :][:places]], places)
-            if length in NGRAM_LENGTHS:
-                column = NGRAM_LENGTHS.index(length)
-                buckets[:, column], is_used[:, column] = hashes % BUCKETS, room >= length
-        buckets[spaces[:-1], -1], is_used[spaces[:-1], -1] = words.distinct_hashes() % BUCKETS, True
-        per_word = row_sums(is_used.ravel(), spaces * buckets.shape[1])
-        sizes = row_sums(per_word[words.codes], words.bounds) + PADDING
-        return cls(words, buckets[is_used], bounds_of(per_word), sizes)
+        hashes, starts = words.distinct_hashes(), range(0, len(words.distinct) + 1, _PART_WORDS)
+        slices = (slice(start, start + _PART_WORDS) for start in starts)
+        parts = [_subwords(words.distinct[part], hashes[part]) for part in slices]
+        per_word = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        return cls(words, parts, row_sums(per_word[words.codes], words.bounds) + PADDING)
 
     def averages(self, values: np.ndarray) -> np.ndarray:
         """Each text's average of the values of its buckets."""
-        per_word = row_sums(values[self.buckets], self.bounds)
+        per_word = np.concatenate([row_sums(values[own], bounds) for own, bounds in self.parts])
         return row_sums(per_word[self.words.codes], self.words.bounds) / self.sizes
 
     def gradient(self, by_average: np.ndarray, buckets: int) -> np.ndarray:
         """Turn a gradient by each text's average into one by each bucket's value."""
         by_occurrence = np.repeat(by_average / self.sizes, self.words.counts)
         by_word = np.bincount(self.words.codes, by_occurrence, len(self.words.distinct))
-        return np.bincount(self.buckets, np.repeat(by_word, np.diff(self.bounds)), buckets)
+        by_bucket = np.zeros(buckets)
+        for number, (own, bounds) in enumerate(self.parts):
+            of_part = by_word[number * _PART_WORDS :][:_PART_WORDS]
+            np.add.at(by_bucket, own, np.repeat(of_part, np.diff(bounds)))
+        return by_bucket
 
     def restricted(self, chosen: np.ndarray) -> Bags:
         """The same bags with only the `chosen` buckets, which are numbered from 0."""
         numbers = np.full(BUCKETS, -1, np.int32)
         numbers[chosen] = np.arange(len(chosen))
-        buckets = numbers[self.buckets]
-        lengths = row_sums(buckets >= 0, self.bounds)
-        matters = (lengths > 0)[self.words.codes]
+        renumbered = ((numbers[own], bounds) for own, bounds in self.parts)
+        parts = [(own[own >= 0], bounds_of(row_sums(own >= 0, it))) for own, it in renumbered]
+        matters = np.concatenate([np.diff(bounds) > 0 for _, bounds in parts])[self.words.codes]
         codes, bounds = self.words.codes[matters], bounds_of(row_sums(matters, self.words.bounds))
-        words = replace(self.words, codes=codes.astype(np.intp), bounds=bounds)
-        return Bags(words, buckets[buckets >= 0].astype(np.intp), bounds_of(lengths), self.sizes)
+        return Bags(replace(self.words, codes=codes, bounds=bounds), parts, self.sizes)
 
 
 def _second_class(margins: np.ndarray) -> np.ndarray:
@@ -125,12 +140,13 @@ class SubwordClassifier:
 
     @classmethod
     def fit(
-        cls, texts: pa.Array, labels: np.ndarray, dimensions: int = 8, sparsity: float = 0.15
+        cls, texts: pa.Array, labels: np.ndarray, dimensions: int = 8, sparsity: float = 0.25
     ) -> SubwordClassifier:
         """Train the embeddings and the softmax together, on texts with labels of 0 and 1.
 
         Texts have far more subwords than there are labels to learn from. So an embedding is held at
         zero unless its gradient exceeds `sparsity` times what chance would give it (a group lasso).
+        That penalty fades as an embedding proves useful, so the useful ones are not held back.
         """
         output = np.random.default_rng(0).normal(size=(2, dimensions)) / np.sqrt(2 * dimensions)
         bias = np.log(np.bincount(labels, minlength=2) + 1.0)
@@ -147,7 +163,9 @@ class SubwordClassifier:
             embeddings = np.zeros((len(buckets), dimensions))
             embeddings[np.searchsorted(buckets, model.buckets)] = model.embeddings
             model = replace(model, buckets=buckets, embeddings=embeddings)
-            model._descend(bags.restricted(buckets), labels, penalties[buckets], 1 - stage / _STAGES)
+            effects = np.abs(model._margins()) * one_subword
+            relaxed = penalties[buckets] / (1 + effects / _PROVEN_EFFECT)
+            model._descend(bags.restricted(buckets), labels, relaxed, 1 - stage / _STAGES)
             is_used = embeddings.any(axis=1)
             model = replace(model, buckets=buckets[is_used], embeddings=embeddings[is_used])
         return model
@@ -156,10 +174,13 @@ class SubwordClassifier:
         """How likely each text is of class 1."""
         return self._of_bags(Bags.of(texts))
 
+    def _margins(self) -> np.ndarray:
+        """Averaging and the output layer commute, so just this number per bucket is averaged."""
+        return self.embeddings @ (self.output[1] - self.output[0])
+
     def _of_bags(self, bags: Bags) -> np.ndarray:
-        # Averaging and the output layer commute, so just one number per subword is averaged.
         margins = np.zeros(BUCKETS, np.float32)
-        margins[self.buckets] = self.embeddings @ (self.output[1] - self.output[0])
+        margins[self.buckets] = self._margins()
         return _second_class(bags.averages(margins) + self.bias[1] - self.bias[0])
 
     def _descend(self, bags: Bags, labels: np.ndarray, penalties: np.ndarray, pace: float) -> None:
@@ -169,7 +190,7 @@ class SubwordClassifier:
         signs = np.array([-1.0, 1.0])
         for slowed in np.linspace(pace, pace / 4, _STEPS_PER_STAGE):
             direction = signs @ self.output
-            predicted = _second_class(bags.averages(self.embeddings @ direction) + signs @ self.bias)
+            predicted = _second_class(bags.averages(self._margins()) + signs @ self.bias)
             errors = (predicted - labels) / len(labels)
             by_bucket = bags.gradient(errors, len(self.buckets))
             output.step(np.outer(signs, by_bucket @ self.embeddings), slowed)

@@ -1,31 +1,72 @@
 """Scoring texts for toxicity, with a subword classifier that is fitted to labelled ones.
 
-The classifier is trained in NumPy on a sample that is bounded in rows and in bytes. It is a few
-thousand short vectors, and travels with the tasks that score the corpus. No text is shuffled.
+The classifier is trained in NumPy, by one task, on a sample that is bounded in rows and in bytes.
+It is a few thousand short vectors, and travels with the tasks that score the corpus. No text is
+shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.llm.frames import add_columns
+from bolsamart.llm.frames import add_columns, spare_name
 from bolsamart.llm.subword_model import SubwordClassifier
 from bolsamart.scratch import short_lived_copies
 
-# A batch has some ten subwords for each of its distinct words' characters.
-_SCORING_BATCH_BYTES = 2 * 2**20
+_SAMPLE = pa.schema({"label": pa.int32(), "text": pa.large_string(), "draw": pa.int64()})
+
+
+def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Each label's distinct texts in order of their `draw`, for as long as they fit `max_bytes`."""
+    distinct = sample.groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    sizes = distinct.select("label", "draw", F.octet_length("text")).collect()
+    used, fitting = [0, 0], []
+    for label, draw, size in sorted(sizes):
+        if used[label] + size <= max_bytes:
+            used[label] += size
+            fitting.append((label, draw, size))
+    chosen = sample.sparkSession.createDataFrame(fitting, "label int, draw long, size int")
+    sized = distinct.withColumn("size", F.octet_length("text"))
+    return sized.join(F.broadcast(chosen), chosen.columns, "left_semi").select(*_SAMPLE.names)
+
+
+def _drawn(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """The texts of the `max_rows` ids of each label that have the lowest `draw`."""
+    clean, toxic = (labels.where(F.col("label") == it).orderBy("draw") for it in (0, 1))
+    return texts.join(F.broadcast(clean.limit(max_rows).union(toxic.limit(max_rows))), "id")
+
+
+def _fitted(batches: Iterable[pa.RecordBatch], totals: list[int]) -> SubwordClassifier:
+    sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+    sample = sample.sort_by([(name, "ascending") for name in _SAMPLE.names])
+    labels = sample["label"].to_numpy()
+    classifier = SubwordClassifier.fit(sample["text"].combine_chunks(), labels)
+    # The added counts make a text clean unless something is known against it.
+    shift = np.log(np.add(totals, [2, 1]) / (np.bincount(labels, minlength=2) + 1))
+    return replace(classifier, bias=classifier.bias + shift)
+
+
+def _fitted_in_a_task(sample: DataFrame, totals: list[int]) -> SubwordClassifier:
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"weights": [pickle.dumps(vars(_fitted(batches, totals)))]})
+
+    trained = sample.repartition(1).mapInArrow(train, "weights binary").collect()
+    return SubwordClassifier(**pickle.loads(trained[0][0])) if trained else _fitted([], totals)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Scores depend on the text alone.
 
-    Texts of any length are read whole, and each row on its own, repeated or not. A null or empty text
-    gets the score of one without evidence. Without labels of both kinds, so does every text.
+    Texts of any length are read whole, and each row on its own, repeated or not. A null or empty
+    text gets the score of one without evidence. Without labels of both kinds, so does every text.
     """
 
     classifier: SubwordClassifier
@@ -45,43 +86,27 @@ class ToxicityModel:
         """Learn from the `documents` whose id has a label of 0 or 1; other labels are ignored.
 
         The sample is drawn by hash of id, and holds whole texts, each once: at most `max_rows` of
-        them and `max_bytes` in all, half of either for each class. The bias is then shifted from the
-        sample's share of toxic texts to that of all labels.
+        them and `max_bytes` in all, half of either for each class. The bias is then shifted from
+        the sample's share of toxic texts to that of all labels.
         """
-        texts = documents.select(id, F.coalesce(F.col(text).cast("string"), F.lit(""))).toDF("id", "text")
+        content = F.coalesce(F.col(text).cast("string"), F.lit(""))
+        texts = documents.select(id, content).toDF("id", "text")
         labels = labels.select(id, F.col(label).cast("int")).toDF("id", "label")
-        labels = labels.where("label IN (0, 1)").distinct().join(texts.select("id"), "id", "left_semi")
+        labels = labels.where("label IN (0, 1)").join(texts.select("id"), "id", "left_semi")
         with short_lived_copies(documents.sparkSession) as stored:
-            labels = stored(labels.withColumn("draw", F.xxhash64("id")))
+            labels = stored(labels.distinct().withColumn("draw", F.xxhash64("id")))
             totals = dict(labels.groupBy("label").count().collect())
-            clean, toxic = (labels.where(F.col("label") == it).orderBy("draw") for it in (0, 1))
-            drawn = clean.limit(max_rows // 2).union(toxic.limit(max_rows // 2))
-            sample = stored(texts.join(F.broadcast(drawn), "id").withColumn("row", F.monotonically_increasing_id()))
-            sizes = sample.groupBy("label", F.xxhash64("text"), F.octet_length("text").alias("bytes"))
-            sizes = sizes.agg(F.min("draw").alias("draw"), F.min("row").alias("row"))
-            so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
-            fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes // 2)
-            table = sample.drop("draw").join(F.broadcast(fitting.select("row", "draw")), "row").toArrow()
-        table = table.sort_by([("draw", "ascending"), ("label", "ascending"), ("text", "ascending")])
-        sampled = table["label"].to_numpy()
-        classifier = SubwordClassifier.fit(table["text"].combine_chunks(), sampled)
-        # The added counts make a text clean unless something is known against it.
-        overall = np.array([totals.get(0, 0) + 2, totals.get(1, 0) + 1])
-        shift = np.log(overall / (np.bincount(sampled, minlength=2) + 1))
-        return cls(replace(classifier, bias=classifier.bias + shift))
+            sample = _within_bytes(stored(_drawn(texts, labels, max_rows // 2)), max_bytes // 2)
+            return cls(_fitted_in_a_task(sample, [totals.get(0, 0), totals.get(1, 0)]))
 
     def score(self, documents: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
         """Add or replace the column `into`: the probability that the text is toxic."""
         classifier = self.classifier
         return add_columns(
-            documents,
-            text,
-            lambda texts: [classifier.probabilities(texts)],
-            f"`{into}` double",
-            _SCORING_BATCH_BYTES,
+            documents, text, lambda texts: [classifier.probabilities(texts)], f"`{into}` double"
         )
 
     def reject(self, documents: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
         """The rows that score below `threshold`, as they were."""
-        scored = self.score(documents, text, "_toxicity")
-        return scored.where(F.col("_toxicity") < threshold).drop("_toxicity")
+        score = spare_name(documents, "score")
+        return self.score(documents, text, score).where(F.col(score) < threshold).drop(score)
