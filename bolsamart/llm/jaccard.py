@@ -17,6 +17,7 @@ These filters decide which pairs are counted at all. None of them can lose a lin
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import count, pairwise
@@ -39,7 +40,7 @@ from bolsamart.llm.arrays import (
 from bolsamart.llm.frames import add_columns, broadcast_if_small
 from bolsamart.llm.words import split_words
 from bolsamart.operators.components import component_roots
-from bolsamart.operators.joins import lookup, many_to_many_join, with_group_totals
+from bolsamart.operators.joins import lookup, with_group_totals
 from bolsamart.scratch import materialize, short_lived_copies
 
 _SIGNATURE_WORDS = 16
@@ -47,6 +48,7 @@ _SIGNATURE_WORDS = 16
 _LEAD_MARGIN = 1.5
 # A segment is sent once to each cell in which it has partners, not once to each partner.
 _CELL_DOCUMENTS = 64
+_POSTINGS_PER_SALT = 512
 # Hubs are tried until a posting has no more than this many unconnected others, on average.
 _PAIRS_PER_POSTING = 32
 
@@ -71,8 +73,8 @@ def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc") -> Dat
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def _as_side(postings: DataFrame, side: str) -> DataFrame:
-    return postings.select("gram", F.struct(*postings.drop("gram").columns).alias(side))
+def _as_side(postings: DataFrame, side: str, keys: Sequence[str] = ("gram",)) -> DataFrame:
+    return postings.select(*keys, F.struct(*postings.drop(*keys).columns).alias(side))
 
 
 def _contested(postings: DataFrame, roots: DataFrame) -> DataFrame:
@@ -80,7 +82,8 @@ def _contested(postings: DataFrame, roots: DataFrame) -> DataFrame:
     placed = _with_component(postings, roots)
     shares = placed.groupBy("gram", "component").count()
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    lists = shares.groupBy("gram").agg(largest, (F.sum("count") - F.max("count")).alias("others"))
+    listed, others = F.sum("count"), F.sum("count") - F.max("count")
+    lists = shares.groupBy("gram").agg(largest, listed.alias("listed"), others.alias("others"))
     contested = lookup(placed, lists.where("others > 0"), ["gram"], "inner")
     return contested.withColumn("outside", F.col("component") != F.col("largest")).drop("largest")
 
@@ -92,7 +95,8 @@ class JaccardJoin:
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer than `width`
     words is one gram. A null text, or one without words, has an empty set and links with nothing.
     Texts of any length are read whole. Rows without an id take no part. Rows with one id are one
-    document; if their texts differ, the one with the highest hash counts. Other columns are ignored.
+    document; if their texts differ, the one with the highest hash counts. Other columns are
+    ignored.
     """
 
     threshold: float = 0.8
@@ -119,7 +123,9 @@ class JaccardJoin:
         can be the square of a group of near copies.
         """
         members, sets = self._members_and_sets(documents)
-        postings = materialize(self._postings(sets))
+        postings = with_group_totals(
+            materialize(self._postings(sets)), ["gram"], listed=F.count("*")
+        )
         apart = postings.withColumns({"component": F.col("doc"), "outside": F.lit(True)})
         links = self._verified(self._all_candidates(apart, sets), sets)
         return links, members.select(F.col("doc").alias(self.id), "representative")
@@ -225,12 +231,13 @@ class JaccardJoin:
         cell = F.xxhash64("component", F.pmod(F.xxhash64("doc"), "cells")).alias("cell")
         details = docs.select("doc", cell).join(sets.select("doc", "signature"), "doc")
         postings = materialize(contested.drop("others").join(details, "doc"))
-        met = many_to_many_join(
-            _as_side(postings, "other"),
-            _as_side(postings.where("outside"), "one"),
-            "gram",
-            "other.doc",
-        )
+        # A long list is dealt out over salts, and each of its outsiders meets every salt.
+        salts = F.ceil(F.col("listed") / _POSTINGS_PER_SALT)
+        dealt = postings.withColumn("salt", F.pmod(F.xxhash64("doc"), salts))
+        outside = postings.where("outside")
+        copied = outside.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = ["gram", "salt"]
+        met = _as_side(dealt, "other", keys).join(_as_side(copied, "one", keys), keys)
         one, other = F.col("one"), F.col("other")
         # A bit in which two signatures differ stands for a gram that just one of the sets has.
         distance = sum(
@@ -289,7 +296,9 @@ class JaccardJoin:
             rank = F.col("size") - F.col("rest")
             for attempt in count():
                 roots = joined_by(stored(self._hub_candidates(outside, rank)))
-                contested = stored(_contested(contested.select("gram", "doc", "size", "rest"), roots))
+                contested = stored(
+                    _contested(contested.select("gram", "doc", "size", "rest"), roots)
+                )
                 outside, rank = contested.where("outside"), F.xxhash64("doc", F.lit(attempt))
                 pairs_left = outside.agg(F.sum(F.col("others").cast("double"))).first()[0] or 0
                 if pairs_left <= affordable or pairs_left > pairs_before / 2:
