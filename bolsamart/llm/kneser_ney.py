@@ -1,9 +1,10 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) of any order.
 
 Spark counts the model, one shuffle per order from the highest down. Each order is a table keyed by
-the 64-bit hashes of its n-grams, and is cut into shards by hash range, so a frequent word or context
-is spread over all of them. Counts are summed before each shuffle and travel as compressed blocks.
-The task that sums a shard stores it as sorted arrays, and passes on what the next lower order needs.
+the 64-bit hashes of its n-grams, and is cut into shards by hash range, so a frequent word or
+context is spread over all of them. Counts are summed before each shuffle and travel as compressed
+blocks. The task that sums a shard stores it as sorted arrays, and passes on what the next lower
+order needs.
 
 Scoring needs no shuffle: workers map the shards into memory and search them. Nothing is pruned, and
 nothing but a few numbers per order is ever collected.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -33,10 +34,10 @@ from bolsamart.llm.arrays import (
     row_sums,
     sequence_hashes,
 )
-from bolsamart.llm.frames import add_columns, bounded_rows, dealt_by
+from bolsamart.llm.frames import add_columns, bounded_rows
 from bolsamart.llm.mapped import map_arrays, write_arrays
 from bolsamart.llm.words import split_words
-from bolsamart.scratch import scratch_folder, short_lived_copies
+from bolsamart.scratch import scratch_folder
 
 # These stand in for word hashes before a text's first word and after its last.
 _START, _END = 1, 2
@@ -53,15 +54,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BYTES_PER_TOKEN = 6
 _COUNTING_BATCH_BYTES = 8 * 2**20
-_BLOCKS = "shard long, grams long, block binary, count_of_counts array<long>"
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "shard": pa.int64(),
-        "grams": pa.int64(),
-        "block": pa.binary(),
-        "count_of_counts": pa.list_(pa.int64()),
-    }
-)
+_BLOCKS = "shard int, grams long, block binary"
+_BLOCK_SCHEMA = pa.schema({"shard": pa.int32(), "grams": pa.int64(), "block": pa.binary()})
 
 
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,11 +93,12 @@ def _summed(rows: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _packed(rows: np.ndarray, order: int, shards: int) -> pa.RecordBatch:
     keys, rows = _summed(rows, order)
-    compress = zstandard.ZstdCompressor().compress
-    blocks = [
-        {"shard": shard, "grams": part.stop - part.start, "block": compress(rows[part].T.tobytes())}
-        for shard, part in _by_shard(keys, shards)
-    ]
+    compress, blocks = zstandard.ZstdCompressor().compress, []
+    for shard, part in _by_shard(keys, shards):
+        # Side by side, the repeats of a first word compress to almost nothing.
+        by_first_word = rows[part].take(np.argsort(rows[part, 0]), axis=0)
+        block = compress(by_first_word.T.tobytes())
+        blocks.append({"shard": shard, "grams": len(by_first_word), "block": block})
     return pa.RecordBatch.from_pylist(blocks, _BLOCK_SCHEMA)
 
 
@@ -157,11 +152,17 @@ class _Table:
     shards: int
     fields: tuple[str, ...]
 
+    @classmethod
+    def of_model(cls, folder: str, shards: Sequence[int]) -> list[_Table]:
+        """The tables of all orders from 0 upwards, given the number of shards of each."""
+        fields = [_FIELDS] * (len(shards) - 1) + [_FIELDS[:1]]
+        return [cls(folder, order, *rest) for order, rest in enumerate(zip(shards, fields))]
+
     def _path(self, shard: int) -> str:
         return f"{self.folder}/order-{self.order}/{shard}.arrow"
 
     def build(self, blocks: DataFrame, lower_shards: int, shard_grams: int) -> DataFrame:
-        """Store every shard. The result has the lower order's blocks, and a summary per shard."""
+        """The blocks of the next lower order. Computing them stores every shard of this one."""
         order, width = self.order, self.order + len(self.fields)
 
         def build_shard(
@@ -171,22 +172,34 @@ class _Table:
             for part in _unpacked(batch.drop_null() for batch in batches):
                 parts.append(part)
                 waiting += len(part)
-                if waiting > shard_grams:
+                if waiting * len(self.fields) > shard_grams:
                     parts, waiting = [_summed(np.concatenate(parts), order)[1]], 0
             keys, rows = _summed(np.concatenate(parts), order)
             del parts
             narrow = (it.astype(np.min_scalar_type(it.max(initial=0))) for it in rows.T[order:])
-            write_arrays(self._path(key[0].as_py()), {"key": keys, **dict(zip(self.fields, narrow))})
-            counts = [np.count_nonzero(rows[:, order] == count) for count in (1, 2, 3, 4)]
-            summary = {"grams": np.count_nonzero(rows[:, order]), "count_of_counts": counts}
-            yield pa.RecordBatch.from_pylist([summary], _BLOCK_SCHEMA)
+            arrays = {"key": keys, **dict(zip(self.fields, narrow))}
+            write_arrays(self._path(key[0].as_py()), arrays)
             if order:
                 yield _packed(_for_lower_order(rows, order), order - 1, lower_shards)
 
         # Empty shards get a file too, so that a missing file can only mean a damaged model.
-        every_shard = blocks.sparkSession.range(self.shards).toDF("shard")
-        blocks = blocks.drop("count_of_counts").unionByName(every_shard, allowMissingColumns=True)
-        return dealt_by(blocks, "shard").groupBy("shard").applyInArrow(build_shard, _BLOCKS)
+        numbers = blocks.sparkSession.range(self.shards, numPartitions=1)
+        every_shard = numbers.select(F.col("id").cast("int").alias("shard"))
+        blocks = blocks.unionByName(every_shard, allowMissingColumns=True)
+        shards = blocks.repartitionById(self.shards, "shard").groupBy("shard")
+        return shards.applyInArrow(build_shard, _BLOCKS)
+
+    def count_of_counts(self, spark: SparkSession) -> list[int]:
+        """How many stored n-grams have an adjusted count of 1, 2, 3, 4, and of more."""
+
+        @F.arrow_udf("array<long>")
+        def tallies(shards: pa.Array) -> pa.Array:
+            stored = (map_arrays(self._path(shard))["adjusted"] for shard in shards.to_pylist())
+            capped = (np.minimum(counts.to_numpy(), 5).astype(np.uint8) for counts in stored)
+            return pa.array([np.bincount(counts, minlength=6)[1:] for counts in capped])
+
+        tallied = spark.range(self.shards).select(F.posexplode(tallies.asNondeterministic()("id")))
+        return [total for _, total in sorted(tallied.groupBy("pos").sum("col").collect())]
 
     def find(self, grams: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """The fields of the distinct `grams`, 0 if unseen, and each gram's index among those."""
@@ -203,7 +216,7 @@ class _Table:
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A stored model. `shards` and `discounts` have an entry for each order, from 0 upwards.
+    """A stored model. It has `shards` for each order from 0, and `discounts` for each from 1.
 
     A text's tokens are its words, separated by ASCII white space and with A-Z in lower case, and
     then one end token. So a null or empty text has one token. Texts of any length are read whole,
@@ -225,7 +238,7 @@ class KneserNeyModel:
         folder: str | None = None,
         shard_grams: int = 1_000_000,
     ) -> KneserNeyModel:
-        """Count all texts into a new `folder` that every executor reaches; by default in scratch."""
+        """Count all texts into a new `folder` that all executors reach; by default in scratch."""
         spark = documents.sparkSession
         if order < 2:
             raise ValueError("the order must be 2 or more")
@@ -234,22 +247,17 @@ class KneserNeyModel:
         folder = folder or scratch_folder(spark, "language-model")
         texts = documents.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
         tokens = texts.agg(F.sum(F.octet_length("text") / _BYTES_PER_TOKEN + 1)).first()[0] or 1
-        shards = {order: math.ceil(tokens / shard_grams)}
-        sizes, discounts = {order + 1: tokens}, {}
-        blocks = texts.mapInArrow(partial(_count_texts, order=order, shards=shards[order]), _BLOCKS)
-        with short_lived_copies(spark) as stored:
-            for n in range(order, -1, -1):
-                # An order has hardly more n-grams than a higher one, and far fewer words than that.
-                expected = {0: 0, 1: sizes[n + 1] / 8}.get(n - 1, sizes[n + 1])
-                shards[n - 1] = max(math.ceil(expected / shard_grams), 1)
-                table = _Table(folder, n, shards[n], _FIELDS[:1] if n == order else _FIELDS)
-                built = stored(table.build(blocks, shards[n - 1], shard_grams))
-                totals = (F.sum(F.col("count_of_counts")[place]) for place in range(4))
-                sizes[n], *counts = built.where("shard IS NULL").agg(F.sum("grams"), *totals).first()
-                discounts[n] = list(estimate_discounts(*counts))
-                blocks = built.where("shard IS NOT NULL")
-        orders = range(order + 1)
-        model = cls(folder, [shards[n] for n in orders], [discounts[n] for n in orders], sizes[1])
+        most = math.ceil(tokens / shard_grams)
+        # Each shard of word pairs has far fewer distinct words to pass on than it has pairs.
+        shards = [1, math.ceil(most / 4), *[most] * (order - 1)]
+        tables = _Table.of_model(folder, shards)
+        blocks = texts.mapInArrow(partial(_count_texts, order=order, shards=most), _BLOCKS)
+        for table in reversed(tables):
+            blocks = table.build(blocks, shards[table.order - 1], shard_grams)
+        blocks.write.format("noop").mode("append").save()
+        counts = [table.count_of_counts(spark) for table in tables[1:]]
+        discounts = [list(estimate_discounts(*own[:4])) for own in counts]
+        model = cls(folder, shards, discounts, vocabulary_size=sum(counts[0]))
         filesystem.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
         return model
 
@@ -277,21 +285,16 @@ class KneserNeyModel:
 
     def _score_texts(self, texts: pa.Array) -> tuple:
         stream, places, bounds = _tokens(texts, self.order)
-
-        def find(n: int) -> tuple[dict[str, np.ndarray], np.ndarray]:
-            fields = _FIELDS[:1] if n == self.order else _FIELDS
-            return _Table(self.folder, n, self.shards[n], fields).find(sliding_window_view(stream, n))
-
-        outcomes = self.vocabulary_size + 1
+        tables, outcomes = _Table.of_model(self.folder, self.shards), self.vocabulary_size + 1
         probability = np.full(len(places), 1 / outcomes)
-        contexts, context_at = find(0)
+        contexts, context_at = tables[0].find(sliding_window_view(stream, 0))
         train_tokens = int(contexts["count"][0])
         for n in range(1, self.order + 1):
-            grams, gram_at = find(n)
+            grams, gram_at = tables[n].find(sliding_window_view(stream, n))
             gram, context = gram_at[places - n + 1], context_at[places - n + 1]
             if n == 1:
                 counts = grams["count"][gram]
-            discounts = np.array([0, *self.discounts[n]])
+            discounts = np.array([0, *self.discounts[n - 1]])
             kept = grams["adjusted"] - discounts[np.minimum(grams["adjusted"], 3).astype(int)]
             freed = sum(contexts[field] * each for field, each in zip(_FIELDS[-3:], discounts[1:]))
             total = contexts["total"][context]

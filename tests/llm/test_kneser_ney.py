@@ -64,7 +64,7 @@ def test_scores_equal_the_textbook_model(spark, order):
     texts, textbook = [*UNSEEN, *TRAINING[-30:]], Textbook(TRAINING, order)
     scores = in_order(model.score(documents(spark, texts, score="clash")), "score", "base_score")
     assert [score for score, _ in scores] == pytest.approx([*map(textbook.score, texts)])
-    assert tuple(model.discounts[order]) != FALLBACK_DISCOUNTS
+    assert tuple(model.discounts[-1]) != FALLBACK_DISCOUNTS
     modelled, by_word_counts = map(sum, zip(*scores[:20]))
     assert modelled > 0.7 * by_word_counts
 
