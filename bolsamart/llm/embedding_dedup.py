@@ -1,8 +1,9 @@
 """Near-duplicate vectors, by sorted projection passes (Charikar, 2002).
 
-In each pass, a vector's key is the concatenated signs of its random projections. Sorted by that key,
-close vectors tend to lie close together, so each is compared with a bounded window of those before
-it. The verified pairs of all passes are united, and their connected components are the groups.
+In each pass, a vector's key is the concatenated signs of its random projections. Sorted by that
+key, close vectors tend to lie close together, so each is compared with a bounded window of those
+before it. The verified pairs of all passes are united, and their connected components are the
+groups.
 
 A group of near copies can outgrow any window. So the links inside each group are then counted
 exactly, tile by tile, and without ever listing them.
@@ -46,6 +47,17 @@ def _cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return some @ others.T / np.outer(np.linalg.norm(some, axis=1), np.linalg.norm(others, axis=1))
 
 
+def _spanning_links(one: np.ndarray, other: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unite linked rows, and pair each with the first of its set: one pair per row at most."""
+    roots = np.arange(size)
+    while (roots[one] != roots[other]).any():
+        ends = roots[one], roots[other]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        roots = roots[roots]
+    attached = np.flatnonzero(roots != np.arange(size))
+    return attached, roots[attached]
+
+
 def _dot(one: str, other: str) -> Column:
     products = F.zip_with(one, other, lambda a, b: a.cast("double") * b.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -56,10 +68,11 @@ class SortedProjections:
     """Links vectors whose cosine, in double precision, is `threshold` or more.
 
     No link is below the threshold. There are as many passes as it takes to find a pair right at the
-    threshold with probability `recall`; closer pairs are found more surely, and equal vectors always.
-    Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor do
-    vectors of different lengths. Rows without an id take no part. Rows with one id are one vector,
-    the greatest if they differ. Other columns are ignored.
+    threshold with probability `recall`, unless a crowd of near copies lies between the two. Closer
+    pairs are found more surely, and equal vectors always.
+    Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
+    do vectors of different lengths. Rows without an id take no part. Rows with one id are one
+    vector, the greatest if they differ. Other columns are ignored.
     """
 
     threshold: float = 0.95
@@ -85,7 +98,9 @@ class SortedProjections:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per vector: its id, `n_links`, the smallest id it reaches, `component_id`, and `kept`."""
         rows = embeddings.select(self.id, self.vector).toDF("member", "vector")
-        rows = rows.where("member IS NOT NULL").groupBy("member").agg(F.max("vector").alias("vector"))
+        rows = rows.where("member IS NOT NULL").groupBy("member").agg(
+            F.max("vector").alias("vector")
+        )
         square = _dot("vector", "vector")
         is_usable = (square > 0) & (square < math.inf)
         digest = F.when(is_usable, F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
@@ -99,7 +114,9 @@ class SortedProjections:
         outcomes = outcomes.join(self._neighbour_counts(nodes, roots), "node", "left")
         component = F.coalesce("root", "node", "member")
         # Unusable vectors get keys of their own, or they would all meet in one task.
-        keyed = rows.withColumn("digest", F.coalesce("digest", F.col("member").cast("string").cast("binary")))
+        keyed = rows.withColumn(
+            "digest", F.coalesce("digest", F.col("member").cast("string").cast("binary"))
+        )
         return lookup(keyed.drop("vector"), outcomes, ["digest"]).select(
             F.col("member").alias(self.id),
             (F.coalesce("neighbours", "copies", F.lit(1)) - 1).alias("n_links"),
@@ -115,7 +132,9 @@ class SortedProjections:
             for alike, matrix in (part for batch in batches for part in _by_dimension(batch)):
                 size, dimension = matrix.shape
                 for number in range(passes):
-                    planes = np.random.default_rng([self.seed, number]).normal(size=(dimension, _KEY_BITS))
+                    planes = np.random.default_rng([self.seed, number]).normal(
+                        size=(dimension, _KEY_BITS)
+                    )
                     keys = np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
                     columns = [alike["node"], np.full(size, number), np.full(size, dimension), keys]
                     yield pa.record_batch(columns, ["node", "pass", "dimension", "key"])
@@ -123,8 +142,18 @@ class SortedProjections:
         schema = f"node {dict(nodes.dtypes)['node']}, pass long, dimension long, key long"
         return nodes.select("node", "vector").mapInArrow(project, schema)
 
+    def _links_in_window(self, matrix: np.ndarray) -> np.ndarray:
+        """Both ends of every link between rows that lie at most a window apart."""
+        links = []
+        for start in range(0, len(matrix), _STRIP_ROWS):
+            end, back = start + _STRIP_ROWS, max(start - self.window, 0)
+            linked = _cosines(matrix[start:end], matrix[back:end]) >= self.threshold
+            in_window = np.triu(np.tril(linked, start - back - 1), start - back - self.window)
+            links.append(np.argwhere(in_window) + [start, back])
+        return np.concatenate(links).T
+
     def _window_pairs(self, nodes: DataFrame, keys: DataFrame) -> DataFrame:
-        """The linked pairs within a window of each other in some pass."""
+        """Pairs that connect just what the links within a window of some pass connect."""
         ranked = with_dense_ids(keys, ["pass", "dimension", "key", "node"]).select("id", "node")
         # The last window of a block also opens the next one, so no pair is lost between tasks.
         first, last = (F.floor((F.col("id") + it) / self.block_rows) for it in (0, self.window))
@@ -134,23 +163,18 @@ class SortedProjections:
         def compare(block: pa.Table) -> pa.Table:
             found = []
             for alike, matrix in _by_dimension(block.sort_by("id")):
-                for start in range(0, len(matrix), _STRIP_ROWS):
-                    end, back = start + _STRIP_ROWS, max(start - self.window, 0)
-                    linked = _cosines(matrix[start:end], matrix[back:end]) >= self.threshold
-                    in_window = np.triu(np.tril(linked, start - back - 1), start - back - self.window)
-                    one, other = np.nonzero(in_window)
-                    ends = [alike["node"].take(one + start), alike["node"].take(other + back)]
-                    found.append(pa.table(ends, ["one", "other"]))
+                ends = _spanning_links(*self._links_in_window(matrix), len(matrix))
+                found.append(pa.table([alike["node"].take(end) for end in ends], ["one", "other"]))
             return pa.concat_tables(found)
 
         schema = "one {0}, other {0}".format(dict(nodes.dtypes)["node"])
         return dealt_by(blocks, "block").groupBy("block").applyInArrow(compare, schema)
 
     def _neighbour_counts(self, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-        """For each linked node, how many vectors of its group lie within the threshold, its own too.
+        """Per linked node, the vectors of its group within the threshold, its own included.
 
-        Nodes within half the threshold's angle of their group's centre, its core, all link with each
-        other. They are just counted, so a tight group takes linear time however large it is.
+        Nodes within half the threshold's angle of their group's centre, its core, all link with
+        each other. They are just counted, so a tight group takes linear time however large it is.
         """
         own_roots = roots.select(F.col("root").alias("node"), "root").distinct()
         members = nodes.drop("digest").join(roots.union(own_roots), "node")
@@ -160,7 +184,9 @@ class SortedProjections:
         centre = F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre")
         centred = lookup(members, sums.groupBy("root").agg(centre), ["root"])
         half_angle = math.cos(math.acos(self.threshold) / 2) + _COSINE_MARGIN
-        in_core = _dot("vector", "centre") > half_angle * F.col("norm") * F.sqrt(_dot("centre", "centre"))
+        in_core = _dot("vector", "centre") > half_angle * F.col("norm") * F.sqrt(
+            _dot("centre", "centre")
+        )
         members = materialize(centred.withColumn("in_core", in_core).drop("centre", "norm"))
         members = with_group_totals(
             members,
@@ -179,8 +205,17 @@ class SortedProjections:
         salt = F.xxhash64("node")
         block = F.when(in_core, rim + F.pmod(salt, core)).otherwise(F.pmod(salt, rim))
         partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, rim).otherwise(rim + core) - 1)
-        tiles = members.select("root", "node", "vector", "copies", block.alias("block"), F.explode(partners).alias("partner"))
-        tiles = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        tiles = members.select(
+            "root",
+            "node",
+            "vector",
+            "copies",
+            block.alias("block"),
+            F.explode(partners).alias("partner"),
+        )
+        tiles = tiles.withColumns(
+            {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+        )
 
         def count_tile(tile: pa.Table) -> pa.Table:
             ((_, matrix),) = _by_dimension(tile)
