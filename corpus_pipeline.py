@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bolsamart.llm.decontamination import BenchmarkIndex
+from bolsamart.llm.frames import spare_name
 from bolsamart.llm.jaccard import JaccardJoin
-from bolsamart.llm.jobs import read_table
+from bolsamart.llm.jobs import read_table, read_texts
 from bolsamart.llm.packing import MixturePacker
 from bolsamart.llm.secrets import SecretScanner
 from bolsamart.llm.toxicity import ToxicityModel
@@ -25,10 +26,10 @@ from bolsamart.scratch import materialize
 
 
 def _edited(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    edited = edit(docs.withColumn("_unedited", F.col("text")))
-    is_changed = F.col("text") != F.col("_unedited")
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
-    return edited.withColumn("n_chars", n_chars).drop("_unedited")
+    unedited = spare_name(docs, "unedited")
+    edited = edit(docs.withColumn(unedited, F.col("text")))
+    n_chars = F.when(F.col("text") != F.col(unedited), F.length("text")).otherwise(F.col("n_chars"))
+    return edited.withColumn("n_chars", n_chars).drop(unedited)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, with each one's result stored in shared scratch space."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
