@@ -137,6 +137,5 @@ class BenchmarkIndex:
             rows = rows[hits > 0]
             texts = pa.array([rests[row] for row in rows], pa.large_binary())
             words = split_words(texts, NOT_ALPHANUMERIC)
-        return [
-            rest if rest is None else rest.decode(errors="replace") for rest in rests
-        ], lost / word_counts
+        decoded = [rest if rest is None else rest.decode(errors="replace") for rest in rests]
+        return decoded, lost / word_counts

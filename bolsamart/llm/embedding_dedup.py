@@ -70,6 +70,7 @@ class SortedProjections:
     No link is below the threshold. There are as many passes as it takes to find a pair right at the
     threshold with probability `recall`, unless a crowd of near copies lies between the two. Closer
     pairs are found more surely, and equal vectors always.
+
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing, nor
     do vectors of different lengths. Rows without an id take no part. Rows with one id are one
     vector, the greatest if they differ. Other columns are ignored.
@@ -98,9 +99,7 @@ class SortedProjections:
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per vector: its id, `n_links`, the smallest id it reaches, `component_id`, and `kept`."""
         rows = embeddings.select(self.id, self.vector).toDF("member", "vector")
-        rows = rows.where("member IS NOT NULL").groupBy("member").agg(
-            F.max("vector").alias("vector")
-        )
+        rows = rows.dropna(subset="member").groupBy("member").agg(F.max("vector").alias("vector"))
         square = _dot("vector", "vector")
         is_usable = (square > 0) & (square < math.inf)
         digest = F.when(is_usable, F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
@@ -132,9 +131,8 @@ class SortedProjections:
             for alike, matrix in (part for batch in batches for part in _by_dimension(batch)):
                 size, dimension = matrix.shape
                 for number in range(passes):
-                    planes = np.random.default_rng([self.seed, number]).normal(
-                        size=(dimension, _KEY_BITS)
-                    )
+                    chance = np.random.default_rng([self.seed, number])
+                    planes = chance.normal(size=(dimension, _KEY_BITS))
                     keys = np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
                     columns = [alike["node"], np.full(size, number), np.full(size, dimension), keys]
                     yield pa.record_batch(columns, ["node", "pass", "dimension", "key"])
@@ -184,9 +182,8 @@ class SortedProjections:
         centre = F.sort_array(F.collect_list(F.struct("axis", "sum")))["sum"].alias("centre")
         centred = lookup(members, sums.groupBy("root").agg(centre), ["root"])
         half_angle = math.cos(math.acos(self.threshold) / 2) + _COSINE_MARGIN
-        in_core = _dot("vector", "centre") > half_angle * F.col("norm") * F.sqrt(
-            _dot("centre", "centre")
-        )
+        norms = F.col("norm") * F.sqrt(_dot("centre", "centre"))
+        in_core = _dot("vector", "centre") > half_angle * norms
         members = materialize(centred.withColumn("in_core", in_core).drop("centre", "norm"))
         members = with_group_totals(
             members,

@@ -102,9 +102,8 @@ class BatchEncoder:
         """Each word's ids. Many words share a call, and are told apart by their tokens' lengths."""
         data, bounds = bytes_of(words)
         starts = bounds[:-1]
-        opens_call = ~_sure_cuts(data, bounds)[0][starts] | differs_from_previous(
-            starts // _CALL_BYTES
-        )
+        opens_word, _ = _sure_cuts(data, bounds)
+        opens_call = ~opens_word[starts] | differs_from_previous(starts // _CALL_BYTES)
         ids, _ = self._encode_each(data, np.append(starts[opens_call], bounds[-1]))
         token_starts = bounds_of(self._token_bytes[ids])
         if token_starts[-1] != len(data):

@@ -20,30 +20,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, pairwise
+from functools import partial
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bolsamart.llm.arrays import (
-    as_lists,
-    bounds_of,
-    differs_from_previous,
-    owners,
-    ranges,
-    row_sums,
-    sequence_hashes,
-)
+from bolsamart.llm import gram_sets
 from bolsamart.llm.frames import add_columns, broadcast_if_small
-from bolsamart.llm.words import split_words
 from bolsamart.operators.components import component_roots
 from bolsamart.operators.joins import lookup, with_group_totals
 from bolsamart.scratch import materialize, short_lived_copies
 
-_SIGNATURE_WORDS = 16
 # The leading part of the order is this many times the share of grams that a linked set may lose.
 _LEAD_MARGIN = 1.5
 # A segment is sent once to each cell in which it has partners, not once to each partner.
@@ -53,21 +41,6 @@ _POSTINGS_PER_SALT = 512
 _PAIRS_PER_POSTING = 32
 
 
-def _gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct grams in the global order, flat, and their bounds."""
-    words = split_words(texts)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], width - 1), 0)
-    places = len(padded) - width + 1
-    hashes = sequence_hashes((padded[shift:][:places] for shift in range(width)), places)
-    counts = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
-    grams = hashes[ranges(bounds_of(words.counts + width - 1)[:-1], counts)]
-    bounds = bounds_of(counts)
-    for start, end in pairwise(bounds.tolist()):
-        grams[start:end].sort()
-    is_new = differs_from_previous(grams) | differs_from_previous(owners(bounds))
-    return grams[is_new], bounds_of(row_sums(is_new, bounds))
-
-
 def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc") -> DataFrame:
     joined = lookup(rows, roots.toDF(node, "component"), [node])
     return joined.withColumn("component", F.coalesce("component", node))
@@ -111,10 +84,8 @@ class JaccardJoin:
 
     def components(self, documents: DataFrame) -> DataFrame:
         """Per document: its id, `n_shingles`, and the smallest id linked to it, `component_id`."""
-        members = self._grouped(documents)
-        return members.select("doc", "size", "component").toDF(
-            self.id, "n_shingles", "component_id"
-        )
+        members = self._grouped(documents).select("doc", "size", "component")
+        return members.toDF(self.id, "n_shingles", "component_id")
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and each document's `representative` among equal ones.
@@ -139,9 +110,8 @@ class JaccardJoin:
         repeated = affected.where("doc = component").select("doc", "version")
         if repeated.isEmpty():
             return untouched
-        is_it = (documents[self.id] == repeated["doc"]) & (
-            F.xxhash64(documents[self.text]) == repeated["version"]
-        )
+        is_it = documents[self.id] == repeated["doc"]
+        is_it &= F.xxhash64(documents[self.text]) == repeated["version"]
         once = documents.join(broadcast_if_small(repeated), is_it, "left_semi")
         return untouched.unionByName(once.dropDuplicates([self.id]))
 
@@ -155,56 +125,39 @@ class JaccardJoin:
         most = F.least("one.rest", "other.rest", *limits)
         return self._reaches(most, F.col("one.size") + F.col("other.size") - most)
 
-    def _summaries(self, texts: pa.Array) -> tuple:
-        grams, bounds = _gram_sets(texts, self.width)
-        digests = [xxhash.xxh3_128_digest(grams[start:end]) for start, end in pairwise(bounds)]
-        leads = grams < min(int(_LEAD_MARGIN * (1 - self.threshold) * 2**64), 2**64 - 1)
-        lead = as_lists(grams[leads].view(np.int64), bounds_of(row_sums(leads, bounds)))
-        return np.diff(bounds), digests, lead
-
-    def _segments(self, texts: pa.Array) -> tuple:
-        grams, bounds = _gram_sets(texts, self.width)
-        rows, bits = np.arange(len(bounds)), 64 * _SIGNATURE_WORDS
-
-        def tally(slots: np.ndarray, per_text: int) -> np.ndarray:
-            cells = owners(bounds) * per_text + slots.astype(np.int64)
-            return np.bincount(cells, minlength=len(texts) * per_text)
-
-        lengths = tally((grams >> 32) * self.fragments >> 32, self.fragments)
-        segments = as_lists(grams.view(np.int64), bounds_of(lengths))
-        parities = np.packbits(tally(grams % bits, bits) & 1).view(np.int64)
-        signatures = as_lists(parities, rows * _SIGNATURE_WORDS)
-        return np.diff(bounds), as_lists(segments, rows * self.fragments), signatures
-
     def _members_and_sets(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every document with its representative, and the segments of those that may link."""
         text = F.col(self.text).cast("string")
         texts = documents.select(self.id, text, F.xxhash64(text)).toDF("doc", "text", "version")
-        texts = texts.where("doc IS NOT NULL")
-        summaries = add_columns(
-            texts, "text", self._summaries, "size long, digest binary, lead array<long>"
-        )
-        with short_lived_copies(documents.sparkSession) as stored:
-            rows = stored(summaries.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        members = self._members(texts.where("doc IS NOT NULL"))
+        wanted = members.where("doc = representative AND hopeful AND size > 0")
+        wanted = broadcast_if_small(wanted.select("doc", "version"))
+        chosen = texts.join(wanted, ["doc", "version"], "left_semi").dropDuplicates(["doc"])
+        cut = partial(gram_sets.segments, width=self.width, fragments=self.fragments)
+        sets = add_columns(chosen, "text", cut, gram_sets.SEGMENTS)
+        return members, materialize(sets.drop("text", "version"))
+
+    def _members(self, texts: DataFrame) -> DataFrame:
+        """Each id with its `representative`, and whether it shares enough grams to be `hopeful`."""
+        lead_share = _LEAD_MARGIN * (1 - self.threshold)
+        summarise = partial(gram_sets.summaries, width=self.width, lead_share=lead_share)
+        summaries = add_columns(texts, "text", summarise, gram_sets.SUMMARY).drop("text")
+        with short_lived_copies(texts.sparkSession) as stored:
+            rows = stored(summaries.withColumn("row", F.monotonically_increasing_id()))
             holders = rows.select("row", F.explode("lead").alias("gram")).groupBy("gram")
             unshared = holders.agg(F.min("row").alias("row"), F.count("*").alias("holders"))
             lost = unshared.where("holders = 1").groupBy("row").agg(F.count("*").alias("lost"))
-            hopeful = self._reaches(F.col("size") - F.coalesce("lost", F.lit(0)), F.col("size"))
+            hopeful = self._reaches(F.col("size") - F.zeroifnull("lost"), F.col("size"))
             facts = F.struct("version", "size", "digest", hopeful.alias("hopeful"))
-            per_id = rows.join(lost, "row", "left").groupBy("doc")
-            per_id = per_id.agg(F.max(facts).alias("facts"), F.count("*").alias("n_rows"))
-            per_id = stored(per_id.select("doc", "n_rows", "facts.*"))
-            equals = with_group_totals(per_id, ["digest"], first=F.min("doc"))
-            representative = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc"))
-            members = materialize(
-                equals.withColumn("representative", representative).drop("digest", "first")
+            per_id = stored(
+                rows.join(lost, "row", "left")
+                .groupBy("doc")
+                .agg(F.max(facts).alias("facts"), F.count("*").alias("n_rows"))
+                .select("doc", "n_rows", "facts.*")
             )
-        wanted = members.where("doc = representative AND hopeful AND size > 0")
-        wanted = broadcast_if_small(wanted.select("doc", "version"))
-        chosen = texts.join(wanted, ["doc", "version"], "left_semi").dropDuplicates(["doc"])
-        schema = "size long, segments array<array<long>>, signature array<long>"
-        sets = add_columns(chosen, "text", self._segments, schema).drop("text", "version")
-        return members, materialize(sets)
+            equals = with_group_totals(per_id, ["digest"], first=F.min("doc"))
+            first = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("doc"))
+            return materialize(equals.withColumn("representative", first).drop("digest", "first"))
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """Each set's rarest shared grams. `rest` counts a gram and all commoner ones of its set."""
@@ -239,10 +192,9 @@ class JaccardJoin:
         keys = ["gram", "salt"]
         met = _as_side(dealt, "other", keys).join(_as_side(copied, "one", keys), keys)
         one, other = F.col("one"), F.col("other")
-        # A bit in which two signatures differ stands for a gram that just one of the sets has.
         distance = sum(
             F.bit_count(one["signature"][word].bitwiseXOR(other["signature"][word]))
-            for word in range(_SIGNATURE_WORDS)
+            for word in range(gram_sets.SIGNATURE_WORDS)
         )
         is_candidate = (
             (one["component"] != other["component"])
@@ -264,13 +216,13 @@ class JaccardJoin:
         asking = candidates.groupBy("one", "cell").agg(F.collect_list("other").alias("partners"))
         asked = candidates.select("other", "cell").distinct()
         met = with_segments(asking, "one").join(with_segments(asked, "other"), ["fragment", "cell"])
-        partial = met.where(F.array_contains("partners", F.col("other"))).select(
+        by_fragment = met.where(F.array_contains("partners", F.col("other"))).select(
             "one",
             "other",
             (F.col("one_size") + F.col("other_size")).alias("sizes"),
             F.size(F.array_intersect("one_segment", "other_segment")).alias("overlap"),
         )
-        summed = partial.groupBy("one", "other", "sizes").agg(F.sum("overlap").alias("overlap"))
+        summed = by_fragment.groupBy("one", "other", "sizes").agg(F.sum("overlap").alias("overlap"))
         overlap, union = F.col("overlap"), F.col("sizes") - F.col("overlap")
         links = summed.where(self._reaches(overlap, union))
         return links.select("one", "other", (overlap / union).alias("similarity"))

@@ -99,21 +99,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each stretch of each document lies in sequences that mirror the corpus's sources."""
-    return (
-        MixturePacker()
-        .pieces(read_texts(spark, folder))
-        .withColumn("ids_crc32", F.crc32("ids"))
-        .select(
-            "doc_id",
-            "start",
-            "length",
-            "ids_crc32",
-            "doc_tokens",
-            "sequence_id",
-            "offset",
-            "source",
-        )
-    )
+    pieces = MixturePacker().pieces(read_texts(spark, folder))
+    stretch = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*stretch, "sequence_id", "offset", "source")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +111,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter("secrets", lambda it: it["kind"] == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("secrets", lambda it: it["kind"] == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     by_shape = F.filter("secrets", lambda it: it["kind"] != "random")
     return SecretScanner().scan(read_texts(spark, folder)).select(

@@ -184,18 +184,16 @@ class MixturePacker:
         step = F.greatest(_div(credit, _PACKET_COST), F.lit(1))
         packets = F.array_append(F.sequence(first, last, step), last)
         partition = F.col("partition")
-        stretches = queued.withColumn(
-            "partition", F.explode(F.array_distinct(F.transform(packets, partition_of)))
-        ).select(
+        each_partition = F.explode(F.array_distinct(F.transform(packets, partition_of)))
+        stretches = queued.withColumn("partition", each_partition).select(
             *("row", "queue", "quantum", "begin", "partition"),
             F.greatest("begin", sent_before(partition)).alias("low"),
             F.least("end", sent_before(partition + 1)).alias("high"),
             (_exact(partition) * credit % _PACKET_COST).cast("long").alias("deficit"),
         )
         stretches = materialize(stretches)
-        sizes = stretches.groupBy("partition").agg(
-            F.sum(F.col("high") - F.col("low")).alias("size")
-        )
+        size = F.sum(F.col("high") - F.col("low")).alias("size")
+        sizes = stretches.groupBy("partition").agg(size)
         stream = OrderedGroups.of(sizes.withColumn("all", F.lit(0)), ["all"], ["partition"])
         before = (F.col("through") - F.col("size")).alias("before")
         offsets = stream.so_far(through=sum_of("size")).rows.select("partition", before)

@@ -28,6 +28,7 @@ from bolsamart.llm.words import SPACE, Words, cut_before
 BYTE_PENALTY = 10.0
 # Once the trie has narrowed to this many words, a step in NumPy costs more than it shares.
 _FEW_WORDS = 4
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # A state of the vocabulary, and the best score and token count up to where the piece began.
 _OpenPiece = tuple[int, float, int]
@@ -83,9 +84,7 @@ def ranked_pieces(file: str = SENTENCE_PIECES) -> dict[str, float]:
     ordinary.sort(key=model.get_score, reverse=True)
     harmonic = sum(1 / rank for rank in range(1, len(ordinary) + 1))
     return {
-        model.id_to_piece(piece).replace(
-            "\N{LOWER ONE EIGHTH BLOCK}", " "
-        ): -math.log(rank * harmonic)
+        model.id_to_piece(piece).replace(_SPACE_MARK, " "): -math.log(rank * harmonic)
         for rank, piece in enumerate(ordinary, 1)
     }
 
@@ -108,26 +107,23 @@ def _terminal_values(words: pa.Array, vocabulary: UnigramVocabulary) -> tuple[np
     data, bounds = bytes_of(words)
     word_counts, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
     unfinished, at, nodes = np.arange(len(words)), bounds[:-1], np.zeros(len(words), np.int64)
-    open_bounds, states, scores, counts = np.array(
-        [0, 1]
-    ), np.array([0]), np.zeros(1), np.array([0])
+    open_bounds, scores = np.array([0, 1]), np.zeros(1)
+    states, counts = np.zeros((2, 1), np.int64)
     while len(unfinished) > _FEW_WORDS:
         children, nodes = np.unique(nodes * 256 + data[at], return_inverse=True)
         parents, labels = np.divmod(children, 256)
         # A child extends its parent's open pieces, and has one more slot for those that it opens.
         slots = bounds_of(np.diff(open_bounds)[parents] + 1)
-        inherited, child, own = ranges(
-            open_bounds[parents], np.diff(slots)
-        ), owners(slots), slots[1:] - 1
+        child, own = owners(slots), slots[1:] - 1
+        inherited = ranges(open_bounds[parents], np.diff(slots))
         inherited[own] = 0
         states = find_sorted(vocabulary.edges, states[inherited] * 256 + labels[child]) + 1
         states[own] = 0
         scores, counts = scores[inherited], counts[inherited]
         closed = scores + vocabulary.scores[states]
         best = np.maximum.reduceat(closed, slots[:-1])
-        fewest = np.minimum.reduceat(
-            np.where(closed == best[child], counts, len(data)), slots[:-1]
-        ) + 1
+        counts_of_best = np.where(closed == best[child], counts, len(data))
+        fewest = np.minimum.reduceat(counts_of_best, slots[:-1]) + 1
         scores[own], counts[own] = best, fewest
 
         is_open = states > 0

@@ -64,9 +64,8 @@ def digest_holds(labelled: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(
-        actual
-    ).decode().lower().rstrip("=")
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return value.rstrip("=") in (in_base_32, actual.hex())
 
 
 def _content_length(record: Message) -> int:

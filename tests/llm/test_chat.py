@@ -56,9 +56,8 @@ def test_every_turn_and_every_learned_text_reads_back(spark, tokenizer):
         lines = "".join(f"{role or ''}\n{text or ''}\n" for role, text in own)
         learned = "".join(text or "" for role, text in own if role == "assistant")
         expected.append((number, 3, digest(lines), len(learned), digest(learned)))
-    assert [
-        row[:5] for row in tuples(formatting_report(format_conversations(turns(spark, rows))))
-    ] == expected
+    report = formatting_report(format_conversations(turns(spark, rows)))
+    assert [row[:5] for row in tuples(report)] == expected
 
     markers = [tokenizer.token_to_id(marker) for marker in TEMPLATE.markers]
     for example in format_conversations(turns(spark, rows)).collect():

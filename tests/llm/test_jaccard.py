@@ -18,10 +18,13 @@ def shingles(text, width=5):
 
 
 def all_links(sets, threshold):
+    """For thresholds of a half or more."""
     return {
         (one, other)
         for (one, a), (other, b) in combinations(enumerate(sets), 2)
-        if a & b and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
+        if len(b) / 2 <= len(a) <= 2 * len(b)
+        and not a.isdisjoint(b)
+        and Fraction(len(a & b), len(a | b)) >= Fraction(str(threshold))
     }
 
 

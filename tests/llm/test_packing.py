@@ -141,7 +141,6 @@ def test_encoding_by_distinct_words_equals_encoding_whole_texts(tokenizer, encod
 def test_tokenizers_that_normalise_get_whole_texts():
     file, texts = "word_bpe_49k.json", ["Hello  World", ""]
     ids, bounds = BatchEncoder(file).encode(pa.array(texts))
-    expected = Tokenizer.from_buffer(read_vocabulary(file)).encode(
-        texts[0], add_special_tokens=False
-    )
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
+    expected = tokenizer.encode(texts[0], add_special_tokens=False)
     assert (ids.tolist(), bounds.tolist()) == (expected.ids, [0, 2, 2])
