@@ -1,4 +1,4 @@
-"""Deleting the trades of users who have left the list from every layer that stores them."""
+"""Deleting the trades of users who have left the list from bronze, silver, gold and the export."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ class Erasure:
     """Erases whoever is not among `users` from a warehouse and from its export in `export_folder`.
 
     A user whom silver rejects is still listed. A list without any id is taken for a failed
-    delivery, and erases nobody. All other rows keep their values, so ids get gaps.
+    delivery, and erases nobody. All other rows keep their values, so ids get gaps. Reports, the
+    change log, streams and the tables of `workbook_to_priced_trades` are not covered.
     """
 
     def __init__(self, warehouse: Warehouse, users: DataFrame, export_folder: str) -> None:
@@ -70,15 +71,15 @@ class Erasure:
             rows.select(F.lit(name).alias("store"), "usuario_id", "id")
             for name, rows in stores.items()
         )
-        after = reduce(DataFrame.union, named).groupBy("store", "usuario_id").agg(
-            F.count("*").alias(
-                "rows_after"
-            ), F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        after = (
+            reduce(DataFrame.union, named)
+            .groupBy("store", "usuario_id")
+            .agg(F.count("*"), F.min("id"), F.max("id"))
+            .toDF("store", "usuario_id", "rows_after", "first_id", "last_id")
         )
-        before = trades.groupBy("usuario_id").agg(F.count("*").alias("rows_before"))
-        before = before.join(
-            self._listed.withColumn("listed", F.lit(True)), "usuario_id", "left"
-        ).select(
+        sizes = trades.groupBy("usuario_id").agg(F.count("*").alias("rows_before"))
+        listed = self._listed.withColumn("listed", F.lit(True))
+        before = sizes.join(listed, "usuario_id", "left").select(
             F.explode(F.lit(list(stores))).alias("store"),
             "usuario_id",
             (F.isnull("listed") & self._is_usable).alias("departed"),
@@ -95,20 +96,19 @@ class Erasure:
         return self._is_usable and not self._departed(rows).isEmpty()
 
     def _erase_table(self, table: Table) -> list[str]:
-        folders = table.receipt().folders
-        affected = [it for it in folders if self._holds_departed(table.read_folders([it]))]
-        if affected:
-            rows, line = table.read_folders(affected), table.primary_key or "row_no"
-            kept = salted_lookup(rows, self._listed, ["usuario_id"], "left_semi", salt_by=[line])
-            table.swap(affected, kept)
+        # Loads are rewritten one by one, since a ledger's versions must stay in separate ones.
+        for folder in table.receipt().folders:
+            rows, line = table.read_folders([folder]), [table.primary_key or "row_no"]
+            if self._holds_departed(rows):
+                kept = salted_lookup(rows, self._listed, ["usuario_id"], "left_semi", salt_by=line)
+                table.swap([folder], kept)
         return table.expire(kept_versions=1)
 
     def _erase_sheets(self) -> None:
         trades = bronze.sheet_trades(self._warehouse)
         if self._holds_departed(trades):
             headers = materialize(self._departed(trades)).withColumn("row_no", F.lit(HEADER_ROW))
-            empty_sheets = headers.to(trades.schema)
-            self._warehouse.sheets.replace(empty_sheets)
+            self._warehouse.sheets.replace(headers.to(trades.schema))
 
     def _is_exported(self) -> bool:
         return filesystem.exists(self._warehouse.spark, f"{self._export}/_SUCCESS")

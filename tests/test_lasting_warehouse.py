@@ -64,9 +64,8 @@ def test_market_runs_parse_load_and_rewrite_only_what_is_new(
         *((key, ticker, None, None) for key, ticker in enumerate([None, "B", "B", "C"], start=4)),
     ]
     assert parsed == [[5, 6], [1, 6, 7]]
-    assert {
-        path for path in before if "silver" in path.parts
-    } | {untouched} < data_files(warehouse.root)
+    in_silver = {path for path in before if "silver" in path.parts}
+    assert {*in_silver, untouched} < data_files(warehouse.root)
     assert tuples(warehouse.sql("SELECT dia FROM dim_tempo WHERE ano = 2025")) == [
         (1,), (2,), (3,), (6,)
     ]
@@ -145,7 +144,10 @@ def test_erasure_leaves_no_file_with_a_departed_users_rows(
             trade(1, "GONE", jan(2), 1), trade(2, "KEPT", jan(2), 1), trade(3, "GONE", jan(2), 1)
         ],
         "bronze_fundamentals": [fundamental("KEPT", jan(2))],
-        "workbook_sheets": [{"usuario_id": 1, "content": "ticker\nGONE\nGONE"}],
+        "workbook_sheets": [
+            {"usuario_id": 1, "content": "ticker\nGONE\nGONE"},
+            {"usuario_id": 2, "content": "ticker\nKEPT"},
+        ],
     }
     everyone = inputs_of(
         spark, tmp_path / "before", bronze_users=[user(1), user(2), user(3)], **tables
@@ -160,6 +162,7 @@ def test_erasure_leaves_no_file_with_a_departed_users_rows(
         (2, False, 1, 1, 3, 3),
         (3, True, 1, 0, None, None),
     ]
+    assert tuples(proof.where("NOT departed"), "rows_after") == [(1,)] * 4
     assert not files_with_ticker(warehouse.root, "GONE")
     assert tuples(spark.table("gold.fact_negociacoes")) == kept
 
@@ -174,8 +177,7 @@ def test_erasure_leaves_no_file_with_a_departed_users_rows(
     # A later application may not remove this one's files, and names them instead.
     monkeypatch.setattr(filesystem, "_made_by_this_application", set())
     others = inputs_of(spark, tmp_path / "later", bronze_users=[user(9)], **tables)
-    assert runs.erase_departed_users(
-        spark, others.folder, warehouse.root
-    ).where("rows_after > 0").isEmpty()
+    proof = runs.erase_departed_users(spark, others.folder, warehouse.root)
+    assert proof.where("rows_after > 0").isEmpty()
     left = files_with_ticker(warehouse.root, "KEPT")
     assert left and all(str(Path(path).parent) in caplog.text for path in left)
