@@ -17,7 +17,7 @@ from bolsamart.operators.days import (
     listed_days,
 )
 from bolsamart.operators.internal_rate import internal_rate
-from bolsamart.operators.joins import as_of_join, lookup, salted_lookup, with_group_totals
+from bolsamart.operators.joins import as_of_join, salted_lookup, with_group_totals
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import (
     POSITION,
@@ -54,8 +54,9 @@ def _quantities(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def valued_positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     """Open positions on the last quote day, with their latest `close` and `market_value`."""
     prices = latest_prices(quotes).withColumnRenamed("day", "price_day")
-    held = lookup(_quantities(trades, quotes).where("quantity != 0"), prices, ["ticker"])
-    return held.withColumn("market_value", F.col("quantity") * F.col("close"))
+    held = _quantities(trades, quotes).where("quantity != 0")
+    priced = salted_lookup(held, prices, ["ticker"], salt_by=["usuario_id"], sized_like=trades)
+    return priced.withColumn("market_value", F.col("quantity") * F.col("close"))
 
 
 def positions(trades: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def sector_income(trades: DataFrame, quotes: DataFrame, fundamentals: DataFrame)
     value = F.col("quantity") * F.col("close")
     whole_portfolio = F.sum("market_value").over(Window.partitionBy("usuario_id"))
     return (
-        lookup(held, assets.fillna({"sector": "unknown"}), ["ticker"], "inner")
+        salted_lookup(held, assets, ["ticker"], "inner", salt_by=["usuario_id"], sized_like=trades)
+        .fillna({"sector": "unknown"})
         .groupBy("usuario_id", "sector")
         .agg(
             F.count("*").alias("holdings"),

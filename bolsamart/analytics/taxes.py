@@ -49,14 +49,12 @@ def net_priced(
     """
     end, factor = last_day(quotes), F.col("factor")
     days = materialize(with_factor(infer_splits(quotes, fundamentals)))
-    closes = days.where("NOT is_outlier").select(
-        *TICKER_DAY, (F.col("close") / factor).alias("close")
-    )
+    restated = (F.col("close") / factor).alias("close")
+    closes = days.where("NOT is_outlier").select(*TICKER_DAY, restated)
     moves = effective_trades(trades)
     moves = with_later_splits(moves.where(F.col("day") <= end) if end else moves, days)
-    confirmed = as_of_join(moves, closes, "ticker", end).join(
-        never_broadcast(executions), "line_id", "left"
-    )
+    quoted = as_of_join(moves, closes, "ticker", end)
+    confirmed = quoted.join(never_broadcast(executions), "line_id", "left")
     return confirmed.withColumns(
         {
             "bought": F.col("bought") * factor,

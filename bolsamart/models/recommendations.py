@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bolsamart.operators.joins import lookup, never_broadcast, with_group_totals
+from bolsamart.operators.joins import never_broadcast, salted_lookup, with_group_totals
 from bolsamart.operators.pick import top_per_key
 from bolsamart.operators.running import OrderedGroups, row_count, sum_of
 from bolsamart.scratch import materialize
@@ -29,7 +29,9 @@ def _bought_before(trades: DataFrame, quotes: DataFrame, cutoff: date | None) ->
     listed = quotes.select("ticker").distinct()
     sectors = listed.join(latest_attribute(quotes.where(is_earlier), "sector"), "ticker", "left")
     bought = effective_trades(trades).where(is_earlier & ~F.col("is_sale")).select(*POSITION)
-    return lookup(bought.distinct(), sectors, ["ticker"], "inner")
+    return salted_lookup(
+        bought.distinct(), sectors, ["ticker"], "inner", salt_by=["usuario_id"], sized_like=bought
+    )
 
 
 def _chart_entries(charted: DataFrame, purchases: int) -> DataFrame:
@@ -64,8 +66,9 @@ def recommend(
     )
     own_taste = F.when(F.col("chart") == _OVERALL, 0).otherwise(F.col("owned") * F.col("share"))
     weight = own_taste + PRIOR_TICKERS * F.col("overall_share")
+    entries = _chart_entries(charted, bought.count())
     scored = (
-        lookup(heads, _chart_entries(charted, bought.count()), ["chart", "position"], "inner")
+        salted_lookup(heads, entries, ["position", "chart"], "inner", salt_by=["usuario_id"])
         .groupBy(*POSITION)
         .agg(F.max(weight / (F.col("all_owned") + PRIOR_TICKERS)).alias("score"))
         .join(never_broadcast(bought), POSITION, "left_anti")

@@ -57,9 +57,8 @@ class SectorModel:
         apart = (points**2).sum(axis=1)[:, None] - 2 * points @ self.means.T
         apart += (self.means**2).sum(axis=1)
         along = (points * residuals).sum(axis=1)[:, None] - residuals @ self.means.T
-        distances = (apart + growth[:, None] * along**2) * np.where(
-            is_own, stretch[:, None] ** 2, 1
-        )
+        scale = np.where(is_own, stretch[:, None] ** 2, 1)
+        distances = scale * (apart + growth[:, None] * along**2)
         others = self.counts - is_own
         scores = np.log(np.maximum(others, 1)) - stocks[:, None] * distances / 2
         best = np.where(others > 0, scores, -np.inf).argmax(axis=1)

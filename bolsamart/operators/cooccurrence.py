@@ -110,9 +110,8 @@ def _leaders_by_kind(leaders: DataFrame, kinds: DataFrame, places: int) -> DataF
     named = lookup(with_own, others, ["other_code"]).withColumn("other", F.explode("twins"))
     leader = F.struct((-F.col("common")).alias("rank"), "other", "common", "other_baskets")
     listed = named.groupBy("code").agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
-    return listed.join(kinds, "code").select(
-        "kind", F.slice("leaders", 1, places + 1).alias("leaders")
-    )
+    first_few = F.slice("leaders", 1, places + 1).alias("leaders")
+    return listed.join(kinds, "code").select("kind", first_few)
 
 
 def top_partners(members: DataFrame, places: int, min_common: int = 1) -> DataFrame:

@@ -51,9 +51,8 @@ def sampled_cuts(rows: DataFrame, key: Column, row_count: int, per_core: int = 1
         else F.col("key")[part.name].alias(part.name)
         for part in sample.schema["key"].dataType
     )
-    in_order = sample.select(
-        F.struct(*parts).alias("key")
-    ).repartition(1).sortWithinPartitions("key")
+    shortened = sample.select(F.struct(*parts).alias("key"))
+    in_order = shortened.repartition(1).sortWithinPartitions("key")
     numbered = in_order.withColumn("place", F.monotonically_increasing_id() + 1)
     cuts = numbered.where((F.col("place") * slices % wanted < slices) & (F.col("place") < wanted))
     return [json.loads(row[0]) for row in cuts.select(F.to_json("key")).collect()]

@@ -264,9 +264,8 @@ def test_every_stock_gets_a_sector_however_many_there_are(spark, tmp_path, max_t
         bronze_fundamentals=[fundamental(it, jan(2), p_l=at) for at, it in enumerate(tickers)],
         bronze_quotes=[quote(ticker, jan(2), sector=ticker) for ticker in tickers],
     )
-    found = sectors.predict_sectors(
-        inputs.fundamentals, inputs.quotes, max_training_stocks
-    ).collect()
+    tables = inputs.fundamentals, inputs.quotes
+    found = sectors.predict_sectors(*tables, max_training_stocks).collect()
     assert len(found) == len(tickers)
     assert all(row.predicted_sector not in (None, row.known_sector) for row in found)
     assert len({row.predicted_sector for row in found}) <= max_training_stocks
