@@ -22,7 +22,7 @@ from bolsamart.llm.toxicity import ToxicityModel
 
 FOLDS = 5
 TOXICITY_TEST_FOLD, LANGUAGE_MODEL_TEST_FOLD = 0, 1
-# The model is not pruned, so each further order takes about twice the corpus's size again.
+# The model is not pruned, and one of order 3 is about three times as large.
 LANGUAGE_MODEL_ORDER = 2
 
 _BYTES_WORTH_A_TASK, _BYTES_THAT_SPARK_SPLITS = 2**20, 2**28
