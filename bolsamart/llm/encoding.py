@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -44,11 +45,19 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 class BatchEncoder:
-    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`."""
+    """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    def __init__(self, file: str) -> None:
-        self._definition = read_vocabulary(file).decode()
-        tokenizer = Tokenizer.from_str(self._definition)
+    Any `special_tokens` are added to the vocabulary first.
+    """
+
+    def __init__(self, file: str, special_tokens: Sequence[str] = ()) -> None:
+        tokenizer = Tokenizer.from_buffer(read_vocabulary(file))
+        tokenizer.add_special_tokens(list(special_tokens))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        # A post-processor would trim the spaces off the tokens' offsets.
+        tokenizer.post_processor = None
+        self._definition = tokenizer.to_str()
         self.size = max(tokenizer.get_vocab().values()) + 1
         self._token_bytes = self._byte_lengths(tokenizer) if self._cuts_before_words() else None
 
@@ -61,6 +70,18 @@ class BatchEncoder:
         ids = self._encode_words(words.distinct).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 
+    def encode_with_offsets(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        """The ids and bounds, and each token's span of characters in the texts laid end to end."""
+        if self._token_bytes is None:
+            return self._encode_each_with_offsets(texts)
+        strings = pa.array(texts, pa.large_string())
+        ids, bounds = self.encode(strings)
+        # A byte-level token stands for a fixed number of bytes, which may split a character.
+        edges = bounds_of(self._token_bytes[ids])
+        characters_begun = np.cumsum(bytes_of(strings)[0] & 0xC0 != 0x80)
+        starts, ends = characters_begun[edges[:-1]] - 1, characters_begun[edges[1:] - 1]
+        return ids, bounds, np.array([starts, ends]).T
+
     def _cuts_before_words(self) -> bool:
         """Whether the tokenizer treats a word alike wherever it stands, and alters no byte."""
         settings = json.loads(self._definition)
@@ -86,10 +107,7 @@ class BatchEncoder:
     def _tokenizer(self) -> Tokenizer:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        return Tokenizer.from_str(self._definition)
 
     def _encode_each(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         kind = np.min_scalar_type(self.size - 1)
@@ -98,6 +116,15 @@ class BatchEncoder:
         ids = [np.array(encode([text], add_special_tokens=False)[0].ids, kind) for text in texts]
         return np.concatenate([np.empty(0, kind), *ids]), bounds_of(np.array([*map(len, ids)]))
 
+    def _encode_each_with_offsets(self, texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+        ids, spans, start = [np.empty(0, np.int32)], [np.empty((0, 2), np.int64)], 0
+        for text in texts:
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            spans.append(np.array(encoding.offsets, np.int64).reshape(-1, 2) + start)
+            start += len(text)
+        return np.concatenate(ids), np.cumsum([*map(len, ids)]), np.concatenate(spans)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids. Many words share a call, and are told apart by their tokens' lengths."""
         data, bounds = bytes_of(words)

@@ -5,13 +5,14 @@ All chat turns here are made up for the test.
 
 import random
 from hashlib import sha256
-from itertools import compress
+from itertools import accumulate, compress, pairwise
 
 import pytest
 from tokenizers import Tokenizer
 
 from bolsamart.llm.chat import ChatTemplate, format_conversations
 from bolsamart.llm.chat_report import formatting_report
+from bolsamart.llm.encoding import BatchEncoder
 from bolsamart.llm.vocabularies import BYTE_BPE, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.support import tuples
@@ -67,6 +68,21 @@ def test_every_turn_and_every_learned_text_reads_back(spark, tokenizer):
         assert tokenizer.decode(masked, skip_special_tokens=False) == "".join(example.loss_texts)
 
 
+@pytest.mark.parametrize("file", [BYTE_BPE, "word_bpe_49k.json"])
+def test_a_batch_has_the_ids_and_offsets_of_its_texts_encoded_whole(file):
+    rng, pieces = random.Random(3), [*FORGERIES, "ação", "日本語", "🙂", "it's", "  ", "12.", "\u2003"]
+    texts = ["", *("".join(rng.choices(pieces, k=12)) for _ in range(400)), prose(rng, 2000), ""]
+    plain = Tokenizer.from_buffer(read_vocabulary(file))
+    plain.add_special_tokens(list(TEMPLATE.markers))
+    plain.post_processor = None
+    ids, bounds, spans = BatchEncoder(file, TEMPLATE.markers).encode_with_offsets(texts)
+    starts = accumulate(map(len, texts), initial=0)
+    for text, start, (first, after) in zip(texts, starts, pairwise(bounds)):
+        expected = plain.encode(text, add_special_tokens=False)
+        assert ids[first:after].tolist() == expected.ids
+        assert [*map(tuple, spans[first:after] - start)] == expected.offsets
+
+
 def test_a_conversation_with_most_of_the_rows_is_split_without_changing_it(spark, tiny_slices):
     rng, roles = random.Random(2), ["user", "assistant"]
     rows = turns(
