@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from bolsamart.llm.arrays import ranges, true_runs
+from bolsamart.llm.arrays import as_lists, bounds_of, owners, ranges, true_runs
+from bolsamart.llm.encoding import BatchEncoder
 from bolsamart.llm.frames import bounded_rows, python_strings
-from bolsamart.llm.vocabularies import BYTE_BPE, read_vocabulary
+from bolsamart.llm.vocabularies import BYTE_BPE
 from bolsamart.operators.running import OrderedGroups, sum_of
 
 _ENCODED = "input_ids array<int>, loss_mask array<boolean>, loss_texts array<string>"
@@ -86,14 +86,19 @@ def loss_mask(token_spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mask
 
 
-def _encode(tokenizer: Tokenizer, text: str, turns: pa.StructArray) -> tuple:
-    lengths, heads, learned = (field.to_numpy() for field in turns.flatten())
-    starts = np.cumsum(lengths) - lengths + heads
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    spans = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+def _encode(encoder: BatchEncoder, texts: list[str], sizes: pa.ListArray) -> list[pa.ListArray]:
+    """The ids, masks and masked texts of a batch. All spans count through its texts end to end."""
+    lengths, heads, learned = (field.to_numpy() for field in sizes.flatten().flatten())
+    turn_bounds, places = bounds_of(sizes.value_lengths().to_numpy()), bounds_of(lengths)
+    # Spark may count broken UTF-8 differently, which must not shift the conversations after it.
+    drift = bounds_of(np.array([*map(len, texts)])) - places[turn_bounds]
+    starts = places[:-1] + drift[owners(turn_bounds)] + heads
+    ids, bounds, spans = encoder.encode_with_offsets(texts)
     mask = loss_mask(spans, starts, starts + learned)
-    masked = [text[spans[first, 0] : spans[after - 1, 1]] for first, after in zip(*true_runs(mask))]
-    return np.array(encoding.ids, np.int32), mask, masked
+    joined, (first, after) = "".join(texts), true_runs(mask)
+    masked = [joined[start:end] for start, end in zip(spans[first, 0], spans[after - 1, 1])]
+    loss_texts = as_lists(pa.array(masked, pa.string()), np.searchsorted(first, bounds))
+    return [as_lists(ids, bounds), as_lists(mask, bounds), loss_texts]
 
 
 def _rendered(
@@ -159,22 +164,15 @@ def format_conversations(
     token spans a marker, so laid end to end they are exactly the example of the whole.
     """
     rendered = _rendered(turns, template, learned_roles, learn_turn_end, part_chars)
-    definition, added = read_vocabulary(tokenizer).decode(), StructType.fromDDL(_ENCODED)
+    encoder, added = BatchEncoder(tokenizer, template.markers), StructType.fromDDL(_ENCODED)
     added_fields = to_arrow_schema(added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Tokenizer.from_str(definition)
-        encoder.add_special_tokens(list(template.markers))
-        encoder.no_truncation()
-        encoder.no_padding()
-        # A post-processor would trim the spaces off the tokens' offsets.
-        encoder.post_processor = None
         for rows in bounded_rows(batches, "formatted"):
-            texts, sizes = python_strings(rows["formatted"]), rows["sizes"]
-            examples = [_encode(encoder, text, own.values) for text, own in zip(texts, sizes)]
+            columns = _encode(encoder, python_strings(rows["formatted"]), rows["sizes"])
             rows = rows.drop_columns("sizes")
-            for field, values in zip(added_fields, zip(*examples)):
-                rows = rows.append_column(field, pa.array(values, field.type))
+            for field, values in zip(added_fields, columns):
+                rows = rows.append_column(field, values.cast(field.type))
             yield rows
 
     return rendered.mapInArrow(encode, StructType([*rendered.drop("sizes").schema, *added]))
