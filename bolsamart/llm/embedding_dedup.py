@@ -5,6 +5,9 @@ key, close vectors tend to lie close together, so each is compared with a bounde
 before it. The verified pairs of all passes are united, and their connected components are the
 groups.
 
+What is sorted is a short sketch of each vector. The vector itself is fetched, for the exact cosine,
+only where a sketch in its window is close and the first passes have not yet joined the two.
+
 A group of near copies can outgrow any window. So the links inside each group are then counted
 exactly, tile by tile, and without ever listing them.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bolsamart.llm.arrays import as_binaries, as_lists, bytes_of
 from bolsamart.llm.frames import dealt_by
 from bolsamart.operators.components import component_roots
 from bolsamart.operators.joins import lookup, with_group_totals
@@ -28,6 +33,10 @@ from bolsamart.operators.numbering import with_dense_ids
 from bolsamart.scratch import materialize, short_lived_copies
 
 _KEY_BITS = 64
+_SKETCH_WORDS = 4
+# The chance that the sketches of a pair right at the threshold are taken to be too far apart.
+_SKETCH_MISSES = 1e-6
+_FIRST_PASSES = 2
 # Real vectors crowd into part of the key space, so neighbours must agree in a few more bits.
 _CROWDING_BITS = 2
 _STRIP_ROWS = 256
@@ -47,6 +56,12 @@ def _cosines(some: np.ndarray, others: np.ndarray) -> np.ndarray:
     return some @ others.T / np.outer(np.linalg.norm(some, axis=1), np.linalg.norm(others, axis=1))
 
 
+def _sign_words(matrix: np.ndarray, seed: list[int]) -> np.ndarray:
+    """The signs of 64 random projections of each row, as one number."""
+    planes = np.random.default_rng(seed).normal(size=(matrix.shape[1], _KEY_BITS))
+    return np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
+
+
 def _spanning_links(one: np.ndarray, other: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Unite linked rows, and pair each with the first of its set: one pair per row at most."""
     roots = np.arange(size)
@@ -96,6 +111,13 @@ class SortedProjections:
         meets = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-meets))
 
+    @property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of linked vectors differ: a binomial quantile."""
+        bits, flips = _SKETCH_WORDS * _KEY_BITS, math.acos(self.threshold) / math.pi
+        chances = (math.comb(bits, n) * flips**n * (1 - flips) ** (bits - n) for n in range(bits))
+        return sum(covered < 1 - _SKETCH_MISSES for covered in accumulate(chances))
+
     def groups(self, embeddings: DataFrame) -> DataFrame:
         """Per vector: its id, `n_links`, the smallest id it reaches, `component_id`, and `kept`."""
         rows = embeddings.select(self.id, self.vector).toDF("member", "vector")
@@ -106,9 +128,7 @@ class SortedProjections:
         rows = materialize(rows.withColumn("digest", digest))
         nodes = rows.where("digest IS NOT NULL").groupBy("digest", "vector")
         nodes = materialize(nodes.agg(F.min("member").alias("node"), F.count("*").alias("copies")))
-        with short_lived_copies(embeddings.sparkSession) as stored:
-            pairs = self._window_pairs(nodes, stored(self._keys(nodes)))
-            roots = component_roots(pairs, "one", "other")
+        roots = self._roots(nodes)
         outcomes = nodes.drop("vector").join(roots, "node", "left")
         outcomes = outcomes.join(self._neighbour_counts(nodes, roots), "node", "left")
         component = F.coalesce("root", "node", "member")
@@ -123,22 +143,69 @@ class SortedProjections:
             (component == F.col("member")).alias("kept"),
         )
 
-    def _keys(self, nodes: DataFrame) -> DataFrame:
-        """Every node's key in every pass."""
-        passes = self.pass_count(nodes.count())
+    def _roots(self, nodes: DataFrame) -> DataFrame:
+        """The components of all passes. Later ones skip the pairs that the first have joined."""
+        passes = range(self.pass_count(nodes.count()))
+        vectors = nodes.select("node", "vector")
+        roots = nodes.select("node", F.col("node").alias("root")).limit(0)
+        for wave in filter(None, (passes[:_FIRST_PASSES], passes[_FIRST_PASSES:])):
+            with short_lived_copies(nodes.sparkSession) as stored:
+                hashed = stored(self._hashed(vectors, wave).join(roots, "node", "left"))
+                pairs = self._window_pairs(self._candidates(hashed).join(vectors, "node"))
+                roots = component_roots(pairs.union(roots), "one", "other")
+        return roots
+
+    def _hashed(self, vectors: DataFrame, passes: range) -> DataFrame:
+        """Every node's `sketch`, and its `keys` in these passes, all from independent planes."""
 
         def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for alike, matrix in (part for batch in batches for part in _by_dimension(batch)):
-                size, dimension = matrix.shape
-                for number in range(passes):
-                    chance = np.random.default_rng([self.seed, number])
-                    planes = chance.normal(size=(dimension, _KEY_BITS))
-                    keys = np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64)
-                    columns = [alike["node"], np.full(size, number), np.full(size, dimension), keys]
-                    yield pa.record_batch(columns, ["node", "pass", "dimension", "key"])
-
-        schema = f"node {dict(nodes.dtypes)['node']}, pass long, dimension long, key long"
-        return nodes.select("node", "vector").mapInArrow(project, schema)
+                keys, sketches = (
+                    np.column_stack([_sign_words(matrix, [self.seed, it, use]) for it in numbers])
+                    for use, numbers in enumerate((passes, range(_SKETCH_WORDS)))
+                )
+                rows = np.arange(len(matrix) + 1)
+                yield pa.record_batch(
+                    {
+                        "node": alike["node"],
+                        "dimension": np.full(*matrix.shape),
+                        "sketch": as_binaries(sketches, rows * _SKETCH_WORDS).cast(pa.binary()),
+                        "keys": as_lists(keys.ravel(), rows * len(passes)),
+                    }
+                )
+
+        hashes = "dimension long, sketch binary, keys array<long>"
+        return vectors.mapInArrow(project, f"node {dict(vectors.dtypes)['node']}, {hashes}")
+
+    def _may_link(self, sketches: np.ndarray, components: np.ndarray) -> np.ndarray:
+        """Whether each row has a close sketch of another component within a window of it.
+
+        The first and last rows always may, since their windows reach into other batches.
+        """
+        words, limit = np.ascontiguousarray(sketches.T), self.sketch_distance
+        may_link = np.ones(len(sketches), bool)
+        may_link[self.window : -self.window] = False
+        for gap in range(1, self.window + 1):
+            distances = np.bitwise_count(words[:, gap:] ^ words[:, :-gap]).sum(0, np.uint16)
+            is_close = (distances <= limit) & (components[gap:] != components[:-gap])
+            may_link[gap:] |= is_close
+            may_link[:-gap] |= is_close
+        return may_link
+
+    def _candidates(self, hashed: DataFrame) -> DataFrame:
+        """Sort every pass, and keep the nodes that may gain a link, with their places as `id`."""
+        keyed = hashed.select("*", F.posexplode("keys").alias("pass", "key")).drop("keys")
+        ranked = with_dense_ids(keyed, ["pass", "dimension", "key", "node"])
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sketches = bytes_of(batch["sketch"])[0].view(np.uint64).reshape(-1, _SKETCH_WORDS)
+                components = pc.coalesce(batch["root"], batch["node"]).dictionary_encode()
+                may_link = self._may_link(sketches, components.indices.to_numpy())
+                yield batch.select(["id", "node"]).filter(may_link)
+
+        sketched = ranked.select("id", "node", "root", "sketch")
+        return sketched.mapInArrow(sift, ranked.select("id", "node").schema)
 
     def _links_in_window(self, matrix: np.ndarray) -> np.ndarray:
         """Both ends of every link between rows that lie at most a window apart."""
@@ -150,13 +217,11 @@ class SortedProjections:
             links.append(np.argwhere(in_window) + [start, back])
         return np.concatenate(links).T
 
-    def _window_pairs(self, nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    def _window_pairs(self, ranked: DataFrame) -> DataFrame:
         """Pairs that connect just what the links within a window of some pass connect."""
-        ranked = with_dense_ids(keys, ["pass", "dimension", "key", "node"]).select("id", "node")
         # The last window of a block also opens the next one, so no pair is lost between tasks.
         first, last = (F.floor((F.col("id") + it) / self.block_rows) for it in (0, self.window))
-        blocks = ranked.join(nodes.select("node", "vector"), "node")
-        blocks = blocks.withColumn("block", F.explode(F.sequence(first, last)))
+        blocks = ranked.withColumn("block", F.explode(F.sequence(first, last)))
 
         def compare(block: pa.Table) -> pa.Table:
             found = []
@@ -165,7 +230,7 @@ class SortedProjections:
                 found.append(pa.table([alike["node"].take(end) for end in ends], ["one", "other"]))
             return pa.concat_tables(found)
 
-        schema = "one {0}, other {0}".format(dict(nodes.dtypes)["node"])
+        schema = "one {0}, other {0}".format(dict(ranked.dtypes)["node"])
         return dealt_by(blocks, "block").groupBy("block").applyInArrow(compare, schema)
 
     def _neighbour_counts(self, nodes: DataFrame, roots: DataFrame) -> DataFrame:

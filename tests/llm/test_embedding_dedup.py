@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from bolsamart.llm.embedding_dedup import SortedProjections
-from tests.support import tuples
+from tests.support import settings, tuples
 
 
 def embeddings(spark, rows):
@@ -38,6 +38,21 @@ def test_groups_equal_brute_force(spark, vectors):
     assert tuples(found) == by_brute_force(vectors)
 
 
+def test_no_link_is_lost_between_batches(spark, vectors):
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "150"}):
+        assert tuples(SortedProjections().groups(rows)) == by_brute_force(vectors)
+
+
+def test_only_close_sketches_of_different_components_need_their_vectors():
+    sketches = np.random.default_rng(2).integers(2**64, size=(100, 4), dtype=np.uint64)
+    sketches[[24, 45, 61]] = sketches[[20, 40, 60]] ^ np.uint64(0xFF)
+    components = np.arange(100)
+    components[61] = 60
+    may_link = SortedProjections(window=4)._may_link(sketches, components)
+    assert np.flatnonzero(may_link).tolist() == [0, 1, 2, 3, 20, 24, 96, 97, 98, 99]
+
+
 def test_links_are_counted_in_a_crowd_of_fifty_times_the_window(spark, vectors):
     found = SortedProjections(window=8).groups(embeddings(spark, enumerate(vectors.tolist())))
     counted, exact = (np.array(rows)[:, 1] for rows in (tuples(found), by_brute_force(vectors)))
