@@ -115,7 +115,7 @@ def test_packed_pieces(spark, folder, texts):
 def test_secret_findings(spark, folder, texts):
     for row, text in zip(tuples(jobs.secret_findings(spark, folder)), texts, strict=True):
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in SHAPES.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
