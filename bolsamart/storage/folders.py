@@ -53,13 +53,15 @@ class KeyedFolders:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that `rows` fall into. Only a large one gets several files."""
-        writer = conform(rows, self.schema).hint("rebalance", self.key).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.key).parquet(self.path)
+        self._overwrite(conform(rows, self.schema).hint("rebalance", self.key))
 
     def empty(self, value: object) -> None:
         """Replace a folder by one without rows."""
         write_folder(no_rows(self.spark, self.schema).drop(self.key), self._folder(value))
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.key).parquet(self.path)
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.key}={value}"

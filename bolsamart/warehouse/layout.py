@@ -10,6 +10,7 @@ from bolsamart.schemas import BRONZE, GOLD, SILVER
 from bolsamart.scratch import scratch_folder
 from bolsamart.session import concurrently
 from bolsamart.storage.folders import KeyedFolders, write_folder
+from bolsamart.storage.small_folders import SmallFolders
 from bolsamart.storage.table import CATALOG_LOCK, Table
 
 SNAPSHOT_SOURCES = ("fundamentals", "quotes")
@@ -42,7 +43,7 @@ class Warehouse:
     def sheets(self) -> KeyedFolders:
         """Each user's latest extracted sheet, in a folder of their own."""
         path = f"{self.root}/bronze/sheets"
-        return KeyedFolders(self.spark, path, BRONZE["negociacoes"], "usuario_id")
+        return SmallFolders(self.spark, path, BRONZE["negociacoes"], "usuario_id")
 
     def silver(self, name: str) -> Table:
         """A silver table. The two snapshot histories are partitioned by day."""

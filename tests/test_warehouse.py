@@ -23,6 +23,7 @@ from tests.support import (
     jan,
     plan_of,
     quote,
+    settings,
     trade,
     tuples,
     user,
@@ -69,6 +70,15 @@ def test_thousands_of_sheets_get_a_folder_each_too(warehouse):
     assert len({path.split("/")[-2] for path in landed.inputFiles()}) == 2001
 
 
+def test_many_users_folders_are_read_by_few_tasks(spark, warehouse):
+    tasks = max(spark.sparkContext.defaultParallelism, 4)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4MB"}):
+        landed = land(warehouse, dict.fromkeys(range(10 * tasks), "quantidade\n1"))
+        assert landed.rdd.getNumPartitions() <= tasks
+    assert landed.count() == 10 * tasks
+    assert "PartitionFilters: [isnotnull(usuario_id" in plan_of(landed.where("usuario_id = 3"))
+
+
 def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(merged, "MAX_LOADS", 2)
     inputs = inputs_of(
