@@ -12,6 +12,7 @@ large baskets that are much alike cost time in proportion to their size, not to
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,28 +27,35 @@ from bolsamart.scratch import materialize
 
 # The additions to the matrix that a tile is planned for, and that are held in memory at once.
 COUNTS_PER_TILE = 4_000_000
-COUNTS_PER_STRIP = 2_000_000
+COUNTS_PER_STRIP = 100_000
 # An item's code is its place by name, followed by a byte with a bit for each basket set aside.
 SET_ASIDE_BITS = 8
 
 
-def _flattened(tile: pa.Table, name: str) -> pd.DataFrame:
-    """The codes in a column of pieces, each indexed by the row that holds it."""
-    pieces = tile[name].combine_chunks()
-    rows = pieces.value_parent_indices().to_numpy()
-    return pd.DataFrame({name: pieces.flatten().to_numpy()}, index=rows)
+def _strips(pieces: pa.Array, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The codes in `pieces` and the rows that hold them, cut into strips between two items.
+
+    `partners` tells for each row how many additions each of its codes brings.
+    """
+    codes = pieces.flatten().to_numpy()
+    by_code = np.argsort(codes)
+    codes, rows = codes[by_code], pieces.value_parent_indices().to_numpy()[by_code]
+    additions = np.cumsum(partners[rows], dtype=np.int64)
+    full = np.searchsorted(additions, np.arange(0, additions[-1], COUNTS_PER_STRIP))
+    cuts = np.unique(np.searchsorted(codes, codes[full]))[1:]
+    return zip(np.split(codes, cuts), np.split(rows, cuts))
 
 
 def tile_leaders(tile: pa.Table, places: int, min_common: int) -> pa.Table:
     """The best partners of each item code in a tile, counted in strips of bounded memory."""
-    items, others = _flattened(tile, "code"), _flattened(tile, "other_code")
-    items["common"] = tile["baskets"].to_numpy()[items.index]
-    counts = pd.Series(np.bincount(others.index)[items.index], items["code"])
-    strip_of_item = counts.groupby("code").sum().cumsum() // COUNTS_PER_STRIP
+    others, baskets = tile["other_code"].combine_chunks(), tile["baskets"].to_numpy()
 
     leaders = []
-    for _, strip in items.groupby(items["code"].map(strip_of_item).to_numpy()):
-        cells = strip.join(others).groupby(["code", "other_code"], as_index=False).sum()
+    for codes, rows in _strips(tile["code"].combine_chunks(), others.value_lengths().to_numpy()):
+        met = others.take(rows)
+        at, other_codes = met.value_parent_indices().to_numpy(), met.flatten().to_numpy()
+        added = {"code": codes[at], "other_code": other_codes, "common": baskets[rows[at]]}
+        cells = pd.DataFrame(added).groupby(["code", "other_code"], as_index=False).sum()
         both_in = (cells["code"] & cells["other_code"]).to_numpy().astype(np.uint8)
         cells["common"] += np.unpackbits(both_in[:, None], axis=1).sum(axis=1, dtype=np.int64)
         cells = cells[(cells["common"] >= min_common) & (cells["code"] != cells["other_code"])]

@@ -1,6 +1,7 @@
 """Building input tables from a few rows, and comparing results."""
 
 import math
+import tracemalloc
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time
 from io import StringIO
@@ -158,6 +159,15 @@ def plan_of(rows):
     return printed.getvalue()
 
 
+def with_peak_bytes(compute):
+    """What a function returns, and the most memory that Python and NumPy held for it at once."""
+    tracemalloc.start()
+    try:
+        return compute(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def data_files(folder):
     """The Parquet files at or below a folder."""
     return set(Path(folder).rglob("*.parquet"))

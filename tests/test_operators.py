@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import combinations, pairwise, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from bolsamart.operators.least_squares import fit, prediction
 from bolsamart.operators.moving_cost import with_opening_book
 from bolsamart.operators.pick import first_per_key, last_per_key
 from bolsamart.operators.similarity import similar_sets
-from tests.support import jan, plan_of, settings, tuples
+from tests.support import jan, plan_of, settings, tuples, with_peak_bytes
 
 
 @pytest.mark.parametrize("kind", ["double", "string"])
@@ -129,6 +130,14 @@ def members_of(spark, sets, schema):
     return spark.createDataFrame(members, schema).cache()
 
 
+def test_a_full_tile_is_counted_in_little_memory():
+    codes = [at << cooccurrence.SET_ASIDE_BITS for at in range(2000)]
+    tile = pa.table({"code": [codes], "other_code": [codes], "baskets": [3]})
+    leaders, peak = with_peak_bytes(lambda: cooccurrence.tile_leaders(tile, 1, 3))
+    assert leaders.sort_by("code")["other_code"].to_pylist() == [codes[1], *[codes[0]] * 1999]
+    assert peak < 30e6
+
+
 @pytest.mark.parametrize("min_common", [1, 3])
 def test_top_partners_equal_counting_all_pairs(spark, monkeypatch, min_common):
     monkeypatch.setattr(cooccurrence, "COUNTS_PER_TILE", 400)
