@@ -29,6 +29,9 @@ from bolsamart.storage.receipts import Receipt, Receipts
 KEPT_VERSIONS_SETTING = "spark.bolsamart.keptVersions"
 DEFAULT_KEPT_VERSIONS = 5
 
+# The second Parquet version stores ids as differences, so dense ones take next to no space.
+_FILE_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 # Spark replaces a view by dropping and creating it, and several warehouses may share a name.
 CATALOG_LOCK = RLock()
 
@@ -100,7 +103,7 @@ class Table:
     def stage(self, rows: DataFrame) -> str:
         """Write rows as a load whose number no receipt has named, without publishing them."""
         load = f"load={max([self.receipt().last_load, *map(_load_number, self._loads())]) + 1}"
-        writer = conform(rows, self.schema).write.mode("append")
+        writer = conform(rows, self.schema).write.mode("append").options(**_FILE_FORMAT)
         filesystem.make_folder(self.spark, f"{self.path}/{load}")
         writer.parquet(f"{self.path}/{load}", partitionBy=self.partition)
         return load

@@ -97,10 +97,13 @@ class Erasure:
 
     def _erase_table(self, table: Table) -> list[str]:
         # Loads are rewritten one by one, since a ledger's versions must stay in separate ones.
-        for folder in table.receipt().folders:
+        for folder in table.receipt().folders if self._is_usable else []:
             rows, line = table.read_folders([folder]), [table.primary_key or "row_no"]
-            if self._holds_departed(rows):
-                kept = salted_lookup(rows, self._listed, ["usuario_id"], "left_semi", salt_by=line)
+            # The departed are usually few enough to broadcast long after the whole list is not.
+            departed = materialize(self._departed(rows))
+            if not departed.isEmpty():
+                owned = rows.dropna(subset="usuario_id")
+                kept = salted_lookup(owned, departed, ["usuario_id"], "left_anti", salt_by=line)
                 table.swap([folder], kept)
         return table.expire(kept_versions=1)
 
