@@ -38,11 +38,11 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _key_counts(rows, keys).where(offends)
 
 
-def check_primary_key(rows: DataFrame, key: str, above: int | None = None) -> int | None:
-    """Prove an integer key unique, never null and, if given, `above` those stored before.
+def key_summary(rows: DataFrame, key: str) -> DataFrame:
+    """One row on an integer key: its `distinct_keys`, the `row_count`, the `lowest` and `highest`.
 
-    Returns the highest key, or None without rows. Each key sets one bit of a 64-bit word, so this
-    exact test shuffles up to 64 times less than a distinct count would.
+    Each key sets one bit of a 64-bit word, so this exact count shuffles up to 64 times less than a
+    plain distinct count would.
     """
     place = F.col(key).bitwiseAND(63).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
@@ -52,8 +52,20 @@ def check_primary_key(rows: DataFrame, key: str, above: int | None = None) -> in
         F.min(key).alias("lowest"),
         F.max(key).alias("highest"),
     )
-    totals = words.agg(F.sum("keys"), F.sum("row_count"), F.min("lowest"), F.max("highest"))
-    distinct_keys, row_count, lowest, highest = totals.collect()[0]
+    return words.agg(
+        F.zeroifnull(F.sum("keys")).alias("distinct_keys"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
+
+
+def check_primary_key(rows: DataFrame, key: str, above: int | None = None) -> int | None:
+    """Prove an integer key unique, never null and, if given, `above` those stored before.
+
+    Returns the highest key, or None without rows.
+    """
+    distinct_keys, row_count, lowest, highest = key_summary(rows, key).collect()[0]
     if distinct_keys != row_count:
         refuse_any(primary_key_violations(rows, [key]), f"{key} is null or repeated")
     if row_count and above is not None and lowest <= above:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bolsamart.operators.constraints import key_summary
 from bolsamart.operators.days import broadcast_daily, days_of, last_day
 from bolsamart.plans.extract import DEFAULT_RUN_DATE
 from bolsamart.session import concurrently
@@ -75,10 +76,10 @@ def export_gold_tables(
     run.transform()
     exported = gold.export_gold(run.warehouse, folder or f"{run.warehouse.root}/export")
     return _stacked(
-        rows.select(
+        key_summary(rows, "id").select(
             F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("id").alias("distinct_ids"),
+            "row_count",
+            F.col("distinct_keys").alias("distinct_ids"),
             F.lit(",".join(rows.columns)).alias("column_names"),
         )
         for name, rows in exported.items()

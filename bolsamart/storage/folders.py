@@ -16,7 +16,7 @@ from bolsamart.storage.receipts import Receipts
 def write_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Make `rows` the whole content of a folder, whatever overwrite mode the session has."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression="zstd")
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:

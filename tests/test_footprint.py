@@ -1,8 +1,9 @@
 """What the warehouse's steps write, shuffle and hold stays small for the rows they handle."""
 
+from bolsamart.operators.constraints import key_summary
 from bolsamart.plans import runs
 from bolsamart.storage.table import Table
-from bolsamart.warehouse import erasure
+from bolsamart.warehouse import erasure, gold
 from tests.support import data_files, jan, trade, tuples, user, write_inputs
 
 
@@ -38,3 +39,11 @@ def test_erasure_joins_the_stores_to_the_departed_alone(spark, tmp_path, monkeyp
     proof = runs.erase_departed_users(spark, data_dir)
     assert set(tuples(proof, "usuario_id", "rows_after")) == {(1, 1), (2, 1), (3, 0)}
     assert [tuples(call[1]) for call in lookups] == [[(3,)]] * 3
+
+
+def test_exports_are_compact_and_their_ids_counted_exactly(spark, tmp_path):
+    ids = spark.range(100_000, numPartitions=1)
+    exported = gold.export(ids.union(ids.limit(7)), str(tmp_path))
+    assert stored_bytes(tmp_path) < 200_000
+    assert tuples(key_summary(exported, "id")) == [(100_000, 100_007, 0, 99_999)]
+    assert tuples(key_summary(exported.limit(0), "id")) == [(0, 0, None, None)]
