@@ -20,14 +20,21 @@ from bolsamart.functions.parsing import percent_fraction
 from bolsamart.operators.conform import conform
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.numbering import rows_per_day, with_dense_ids_by_day
-from bolsamart.schemas import PERCENT_METRICS, SILVER, SILVER_NAMES, TICKER_NAMES
+from bolsamart.schemas import (
+    PERCENT_METRICS,
+    SILVER,
+    SILVER_NAMES,
+    SNAPSHOT_VALUES,
+    TICKER_NAMES,
+    columns,
+)
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import TICKER_DAY
 from bolsamart.storage.table import Table
 
 # Within a day, what is stored comes first, then the landed files, then those made from fetches.
 STORED, LANDED, FETCHED = range(3)
-_ORDER_IN_DAY = ["origin", "run_no", "page_no", "line_id"]
+_PLACE_IN_DAY = "origin int, run_no bigint, page_no bigint, line_id bigint"
 
 
 class SnapshotFile(NamedTuple):
@@ -124,7 +131,11 @@ class FirstWrites:
         """The lines of 'quotes' or 'fundamentals', typed, with ids that follow `after`."""
         sizes = Counter(self.first_file_sizes)
         sizes.update(None if self.added is None else rows_per_day(self.added))
-        rows = silver_values(with_dense_ids_by_day(self.lines, +sizes, _ORDER_IN_DAY, after))
+        # Typed rows are the narrower ones, so they are what is shuffled.
+        values = silver_values(self.lines).withColumnRenamed("day", "extracted_date")
+        typed = conform(values, f"{_PLACE_IN_DAY}, {SNAPSHOT_VALUES[source]}")
+        typed = typed.withColumnRenamed("extracted_date", "day")
+        rows = with_dense_ids_by_day(typed, +sizes, list(columns(_PLACE_IN_DAY)), after)
         return conform(rows.withColumnRenamed("day", "extracted_date"), SILVER[source])
 
 

@@ -3,8 +3,17 @@
 from bolsamart.operators.constraints import key_summary
 from bolsamart.plans import runs
 from bolsamart.storage.table import Table
-from bolsamart.warehouse import erasure, gold
-from tests.support import data_files, jan, trade, tuples, user, write_inputs
+from bolsamart.warehouse import erasure, gold, snapshots
+from tests.support import (
+    data_files,
+    fundamental,
+    inputs_of,
+    jan,
+    trade,
+    tuples,
+    user,
+    write_inputs,
+)
 
 
 def recorded_calls(monkeypatch, module, name):
@@ -47,3 +56,13 @@ def test_exports_are_compact_and_their_ids_counted_exactly(spark, tmp_path):
     assert stored_bytes(tmp_path) < 200_000
     assert tuples(key_summary(exported, "id")) == [(100_000, 100_007, 0, 99_999)]
     assert tuples(key_summary(exported.limit(0), "id")) == [(0, 0, None, None)]
+
+
+def test_snapshots_are_typed_before_they_are_shuffled(spark, tmp_path, monkeypatch):
+    numberings = recorded_calls(monkeypatch, snapshots, "with_dense_ids_by_day")
+    inputs = inputs_of(spark, tmp_path, bronze_fundamentals=[fundamental("A", jan(2), roic="50%")])
+    lines = snapshots.landed_lines(inputs.fundamentals)
+    rows = snapshots.FirstWrites.of(lines, snapshots.files_of(lines)).silver_rows("fundamentals")
+    assert tuples(rows, "id", "cotacao", "roic") == [(1, 10, 0.5)]
+    shuffled = dict(numberings[0][0].dtypes)
+    assert shuffled["cotacao"] == shuffled["roic"] == "float"
