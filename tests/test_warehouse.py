@@ -1,6 +1,8 @@
 """The load steps of each layer, on a few rows with known outcomes."""
 
 from datetime import date
+from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -79,6 +81,21 @@ def test_many_users_folders_are_read_by_few_tasks(spark, warehouse):
     assert "PartitionFilters: [isnotnull(usuario_id" in plan_of(landed.where("usuario_id = 3"))
 
 
+def test_new_and_replaced_sheets_land_whole_across_arrow_batches(spark, warehouse):
+    def sheet(*quantities):
+        return "\n".join(["quantidade", *map(str, quantities)])
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        land(warehouse, dict.fromkeys(range(-10, 10), sheet(1, 2, 3, 4)))
+        landed = land(warehouse, dict.fromkeys(range(20), sheet(*range(5, 12))))
+    assert tuples(landed, "usuario_id", "quantidade") == [
+        *product(range(-10, 0), range(1, 5)),
+        *product(range(20), range(5, 12)),
+    ]
+    new_folder = Path(warehouse.sheets.path, "usuario_id=19")
+    assert [file.suffix for file in new_folder.iterdir()] == [".parquet"]
+
+
 def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(merged, "MAX_LOADS", 2)
     inputs = inputs_of(
