@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bolsamart.analytics.splits import infer_splits, with_factor, with_later_splits
+from bolsamart.functions.logic import is_true
 from bolsamart.operators.days import last_day
-from bolsamart.operators.joins import as_of_join, lookup, never_broadcast, salted_lookup
+from bolsamart.operators.joins import as_of_join, is_hot, lookup, never_broadcast, salted_lookup
 from bolsamart.operators.moving_cost import with_opening_book
+from bolsamart.operators.slices import slice_count
 from bolsamart.scratch import materialize
 from bolsamart.sources.views import POSITION, TICKER_DAY, effective_trades, latest_attribute
 from bolsamart.warehouse.users import valid_users
@@ -51,18 +53,20 @@ def net_priced(
     days = materialize(with_factor(infer_splits(quotes, fundamentals)))
     restated = (F.col("close") / factor).alias("close")
     closes = days.where("NOT is_outlier").select(*TICKER_DAY, restated)
-    moves = effective_trades(trades)
-    moves = with_later_splits(moves.where(F.col("day") <= end) if end else moves, days)
-    quoted = as_of_join(moves, closes, "ticker", end)
-    confirmed = quoted.join(never_broadcast(executions), "line_id", "left")
-    return confirmed.withColumns(
-        {
-            "bought": F.col("bought") * factor,
-            "sold": F.col("sold") * factor,
-            "price": F.when(F.col("price") > 0, F.col("price") / factor).otherwise(F.col("close")),
-            "fees": F.greatest("fees", F.lit(0.0)),
-        }
-    )
+    executed = trades.join(never_broadcast(executions), "line_id", "left")
+    moves = effective_trades(executed, "price", "fees")
+    moves = materialize(moves.where(F.col("day") <= end) if end else moves)
+    # Only the trades without a broker's price need to be shuffled to the quotes.
+    is_confirmed = is_true(F.col("price") > 0)
+    quoted = as_of_join(moves.where(~is_confirmed), closes, "ticker", end)
+    moves = moves.where(is_confirmed).unionByName(materialize(quoted), allowMissingColumns=True)
+    net = {
+        "bought": F.col("bought") * factor,
+        "sold": F.col("sold") * factor,
+        "price": F.when(is_confirmed, F.col("price") / factor).otherwise(F.col("close")),
+        "fees": F.greatest("fees", F.lit(0.0)),
+    }
+    return with_later_splits(moves, days).withColumns(net).drop("close", "as_of_day")
 
 
 def disposals(priced: DataFrame) -> DataFrame:
@@ -71,6 +75,16 @@ def disposals(priced: DataFrame) -> DataFrame:
     What was both bought and sold on a day is a day trade, and only the rest moves the position.
     Nothing is gained on `unpriced` shares, nor on sales that are `uncovered` or of `unknown_cost`.
     """
+    # One shuffle by position serves both netting and booking. Hot positions are netted before it.
+    spark, hot = priced.sparkSession, is_hot(priced, POSITION)
+    ordinary, tasks = priced.where(~hot), slice_count(spark, priced.count())
+    # Spark sizes the tasks itself until a core's share of the rows is too much to sort in memory.
+    is_large = tasks > spark.sparkContext.defaultParallelism
+    dealt = ordinary.repartition(tasks, *POSITION) if is_large else ordinary.repartition(*POSITION)
+    return _disposals(dealt).union(_disposals(priced.where(hot)))
+
+
+def _disposals(priced: DataFrame) -> DataFrame:
     bought, sold, price = F.col("bought"), F.col("sold"), F.col("price")
 
     def priced_shares(side: Column) -> Column:
@@ -163,7 +177,7 @@ def capital_gains(
     priced: DataFrame, quotes: DataFrame, users: DataFrame, rules: TaxRules = CURRENT_RULES
 ) -> DataFrame:
     """Each user's statement of their `net_priced` trades; `nome` is null for unlisted users."""
-    types = latest_attribute(quotes, "type")
+    types = materialize(latest_attribute(quotes, "type"))
     typed = salted_lookup(materialize(disposals(priced)), types, ["ticker"], salt_by=["usuario_id"])
     taxes = monthly_taxes(typed, rules)
     names = valid_users(users).select(F.col("id").alias("usuario_id"), "nome")

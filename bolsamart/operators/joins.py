@@ -80,6 +80,12 @@ def _salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return salts if hottest else None
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether `salted_lookup` would deal a row out, because its key is too frequent for a task."""
+    salts = _salt_counts(rows, keys)
+    return F.lit(False) if salts is None else salts > 1
+
+
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,

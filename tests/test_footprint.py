@@ -1,5 +1,7 @@
 """What the warehouse's steps write, shuffle and hold stays small for the rows they handle."""
 
+from bolsamart.analytics import taxes
+from bolsamart.operators import joins
 from bolsamart.operators.constraints import key_summary
 from bolsamart.plans import runs
 from bolsamart.storage.table import Table
@@ -9,6 +11,8 @@ from tests.support import (
     fundamental,
     inputs_of,
     jan,
+    plan_of,
+    quote,
     trade,
     tuples,
     user,
@@ -66,3 +70,38 @@ def test_snapshots_are_typed_before_they_are_shuffled(spark, tmp_path, monkeypat
     assert tuples(rows, "id", "cotacao", "roic") == [(1, 10, 0.5)]
     shuffled = dict(numberings[0][0].dtypes)
     assert shuffled["cotacao"] == shuffled["roic"] == "float"
+
+
+def test_only_trades_without_a_brokers_price_meet_the_quotes(spark, tmp_path, monkeypatch):
+    as_of_joins = recorded_calls(monkeypatch, taxes, "as_of_join")
+    trades = [trade(user_id, "A", jan(2), 1) for user_id in (1, 2, 3, 4)]
+    inputs = inputs_of(
+        spark,
+        tmp_path,
+        bronze_trades=trades,
+        bronze_quotes=[quote("A", jan(2), close=10.0)],
+        trade_executions=[
+            {"line_id": line["line_id"], "price": price, "fees": 1.0}
+            for line, price in zip(trades, (12.0, 0.0, None))
+        ],
+    )
+    priced = taxes.net_priced(inputs.trades, inputs.executions, inputs.quotes, inputs.fundamentals)
+    found = tuples(priced, "usuario_id", "price", "fees")
+    assert found == [(1, 12, 1), (2, 10, 1), (3, 10, 1), (4, 10, 0)]
+    assert tuples(as_of_joins[0][0], "usuario_id") == [(2,), (3,), (4,)]
+
+
+def test_ordinary_positions_are_shuffled_once_and_hot_ones_netted_first(spark, monkeypatch):
+    trips = [(jan(2), 1.0, 0.0, 10.0, 0.0), (jan(3), 0.0, 1.0, 12.0, 0.0)]
+    priced = spark.createDataFrame(
+        [(user_id, "A", *move) for user_id in [1, *[2] * 50] for move in trips],
+        ["usuario_id", "ticker", "day", "bought", "sold", "price", "fees"],
+    )
+    unsalted = taxes.disposals(priced)
+    assert plan_of(unsalted).count("Exchange") == 1
+    monkeypatch.setattr(joins, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    salted = taxes.disposals(priced)
+    assert plan_of(salted).count("Exchange") == 3
+    assert tuples(salted) == tuples(unsalted)
+    assert tuples(salted, "usuario_id", "gain") == [(1, 2), (2, 100)]
