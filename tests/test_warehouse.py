@@ -96,6 +96,21 @@ def test_new_and_replaced_sheets_land_whole_across_arrow_batches(spark, warehous
     assert [file.suffix for file in new_folder.iterdir()] == [".parquet"]
 
 
+def test_many_users_folders_are_listed_by_few_tasks(spark, warehouse):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    tasks = max(context.defaultParallelism, 4)
+    land(warehouse, dict.fromkeys(range(10 * tasks), "quantidade\n1"))
+
+    def list_folders():
+        context.setJobGroup("listing", "list the users' folders")
+        bronze.sheet_trades(warehouse)
+
+    concurrently(spark, list_folders)
+    assert bronze.sheet_trades(warehouse).count() == 10 * tasks
+    [job] = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert [tracker.getStageInfo(stage).numTasks for stage in job.stageIds] == [tasks]
+
+
 def test_sheets_replace_whole_ledgers_each_time(spark, tmp_path, warehouse, monkeypatch):
     monkeypatch.setattr(merged, "MAX_LOADS", 2)
     inputs = inputs_of(
