@@ -14,6 +14,7 @@ from bolsamart.operators.days import broadcast_daily
 from bolsamart.operators.joins import lookup, never_broadcast, salted_lookup
 from bolsamart.operators.pick import first_per_key
 from bolsamart.schemas import GOLD, INDICATORS, STATE_METRICS
+from bolsamart.scratch import materialize
 from bolsamart.session import concurrently
 from bolsamart.sources.views import TICKER_DAY, dated_trades
 from bolsamart.warehouse.dimensions import ASSET, TRADE_TYPE, USER, dimension
@@ -81,6 +82,13 @@ def with_type_key(trades: DataFrame, trade_types: DataFrame, null_safe: bool = F
     return lookup(trades, keyed_types, TRADE_TYPE, null_safe=null_safe)
 
 
+def _without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row with the lowest `id`. Repeats are rare, so finding them shuffles keys only."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.min("id").alias("first_id"))
+    repeated = materialize(counted.where("rows > 1").drop("rows"))
+    return lookup(rows, repeated, keys, "left_anti", where=F.col("id") > F.col("first_id"))
+
+
 def trade_facts(
     trades: DataFrame,
     indicator_rows: DataFrame,
@@ -91,9 +99,10 @@ def trade_facts(
     """One row per silver trade, with the indicators of its own date; other days never help.
 
     Hot keys are looked for in `trades` or, if those are not stored, in lines `sized_like` them.
+    `indicator_rows` is read twice.
     """
     snapshot = ["ticker", "tempo_id"]
-    first = first_per_key(indicator_rows.dropna(subset=snapshot), snapshot, ["id"]).drop("id")
+    first = _without_repeats(indicator_rows.dropna(subset=snapshot), snapshot).drop("id")
     keyed = _with_date_key(with_type_key(dated_trades(trades), trade_types), calendar)
     sampled = _with_date_key(dated_trades(trades if sized_like is None else sized_like), calendar)
     priced = salted_lookup(keyed, first, snapshot, salt_by=["id"], sized_like=sampled)

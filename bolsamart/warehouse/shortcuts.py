@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bolsamart.functions.screen import VALUE_SCREEN, Screen
 from bolsamart.operators.days import listed_days
 from bolsamart.schemas import BRONZE, SNAPSHOT_VALUES, STATE_METRICS, TICKER_NAMES
+from bolsamart.scratch import materialize
 from bolsamart.session import concurrently
 from bolsamart.sources.inputs import Inputs
 from bolsamart.sources.sheets import listed_sheets
@@ -76,7 +77,7 @@ def build_trade_star(inputs: Inputs, warehouse: Warehouse) -> None:
 
     def market_side() -> tuple[KeptSnapshots, DataFrame]:
         kept = KeptSnapshots.of(inputs)
-        return kept, kept.indicators()
+        return kept, materialize(kept.indicators())
 
     (kept, indicators), trades, types = concurrently(
         inputs.spark,
