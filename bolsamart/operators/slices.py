@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, StringType
 SLICE = "_slice"
 
 SLICE_ROWS_SETTING = "spark.bolsamart.sliceRows"
-DEFAULT_SLICE_ROWS = 5_000_000
+# A task sorts this many rows of a few hundred bytes without spilling them to disk.
+DEFAULT_SLICE_ROWS = 1_000_000
 # Below this many rows, a slice is not worth a task even if cores are idle.
 MIN_SLICE_ROWS = 12_500
 # These bound what is sorted in one task and what is collected, whatever the size of the input.

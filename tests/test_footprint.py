@@ -3,9 +3,10 @@
 from bolsamart.analytics import taxes
 from bolsamart.operators import joins
 from bolsamart.operators.constraints import key_summary
+from bolsamart.operators.slices import slice_count
 from bolsamart.plans import runs
 from bolsamart.storage.table import Table
-from bolsamart.warehouse import erasure, gold, snapshots
+from bolsamart.warehouse import erasure, facts, gold, shortcuts, snapshots
 from tests.support import (
     data_files,
     fundamental,
@@ -105,3 +106,22 @@ def test_ordinary_positions_are_shuffled_once_and_hot_ones_netted_first(spark, m
     assert plan_of(salted).count("Exchange") == 3
     assert tuples(salted) == tuples(unsalted)
     assert tuples(salted, "usuario_id", "gain") == [(1, 2), (2, 100)]
+
+
+def test_indicators_reach_the_trades_unshuffled(spark, tmp_path, warehouse, monkeypatch):
+    lookups = recorded_calls(monkeypatch, facts, "salted_lookup")
+    prices = [("A", 1.0), ("A", 2.0), ("B", 3.0)]
+    inputs = inputs_of(
+        spark,
+        tmp_path,
+        bronze_fundamentals=[fundamental(name, jan(2), cotacao=price) for name, price in prices],
+        bronze_trades=[trade(1, name, jan(2), 1) for name in "AB"],
+    )
+    shortcuts.build_trade_star(inputs, warehouse)
+    assert tuples(warehouse.gold("fact_negociacoes").read(), "id", "cotacao") == [(1, 1), (2, 3)]
+    assert "hashpartitioning" not in plan_of(lookups[0][1])
+
+
+def test_a_task_sorts_at_most_a_million_rows_as_the_table_grows(spark):
+    for rows in (10**7, 10**8, 10**9, 10**10):
+        assert rows / slice_count(spark, rows) <= 10**6
