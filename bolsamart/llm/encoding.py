@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from bolsamart.llm.arrays import as_lists, bounds_of, bytes_of, differs_from_previous
 from bolsamart.llm.vocabularies import read_vocabulary
-from bolsamart.llm.words import WHITESPACE, cut_before
+from bolsamart.llm.words import WHITESPACE, Words, cut_before, split_in_parts
 
 _OTHER, _WHITESPACE, _PUNCTUATION, _ALPHANUMERIC, _OPENS_NON_SPACE = range(5)
 _CALL_BYTES = 4096
@@ -44,6 +44,11 @@ def _sure_cuts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return opens_word, (kinds == _PUNCTUATION) & np.roll(kinds == _ALPHANUMERIC, 1)
 
 
+def _cut_surely(texts: pa.Array) -> Words:
+    data, bounds = bytes_of(texts)
+    return cut_before(data, bounds, np.logical_or(*_sure_cuts(data, bounds)))
+
+
 class BatchEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
@@ -63,10 +68,9 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and their bounds. A null text has none."""
-        data, bounds = bytes_of(texts)
         if self._token_bytes is None:
-            return self._encode_each(data, bounds)
-        words = cut_before(data, bounds, np.logical_or(*_sure_cuts(data, bounds)))
+            return self._encode_each(*bytes_of(texts))
+        words = split_in_parts(texts, _cut_surely)
         ids = self._encode_words(words.distinct).take(words.codes)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.bounds].astype(np.int64)
 

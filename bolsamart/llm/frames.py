@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from bolsamart.llm.arrays import bounds_of, differs_from_previous
+from bolsamart.workers import releasing
 
 # NumPy needs some twenty times the size of a text to work on it.
 BATCH_BYTES = 4 * 2**20
@@ -21,7 +22,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _FIXED_WIDTH_TYPES = {"boolean", "tinyint", "smallint", "int", "bigint", "float", "double"}
 
 
-def _bounded(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Slices of whole texts, of even size. Each exceeds `max_bytes` by its last text at most."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     slices = starts[-1] // max_bytes + 1
@@ -33,7 +34,7 @@ def bounded_rows(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in non-empty parts, with about `max_bytes` of `column` at most."""
-    return (batch[part] for batch in batches for part in _bounded(batch[column], max_bytes))
+    return (batch[part] for batch in batches for part in bounded_slices(batch[column], max_bytes))
 
 
 def python_strings(texts: pa.Array) -> list[str]:
@@ -67,9 +68,9 @@ def add_columns(
         return pa.StructArray.from_arrays(arrays, fields=list(arrow_type))
 
     @F.arrow_udf(result_type)
-    def computed(texts: pa.Array) -> pa.Array:
-        parts = [as_struct(compute(texts[part])) for part in _bounded(texts, max_bytes)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        parts = (texts[part] for texts in batches for part in bounded_slices(texts, max_bytes))
+        return releasing(as_struct(compute(texts)) for texts in parts)
 
     working = spare_name(rows, "computed")
     # Otherwise the optimizer copies the call into filters, and every text is processed twice.

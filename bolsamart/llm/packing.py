@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +30,7 @@ from bolsamart.llm.vocabularies import BYTE_BPE
 from bolsamart.operators.joins import lookup
 from bolsamart.operators.running import OrderedGroups, sum_of
 from bolsamart.scratch import materialize
+from bolsamart.workers import releasing
 
 # Deficits are whole numbers, so that they never drift. This many of their units pay for a packet.
 _PACKET_COST = 2**40
@@ -140,7 +140,7 @@ class MixturePacker:
             f"doc {dict(rows.dtypes)['doc']}, source string, doc_tokens long, start long,"
             "length long, sequence_id long, offset long, ids binary"
         )
-        cut = placed.mapInArrow(partial(self._cut, kind=kind), schema)
+        cut = placed.mapInArrow(lambda it: releasing(self._cut(it, kind)), schema)
         return cut.toDF(self.id, self.source, *cut.columns[2:])
 
     def sequences(self, pieces: DataFrame, pad_id: int = 0) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from bolsamart.llm.arrays import bounds_of, bytes_of, row_sums, sequence_hashes
-from bolsamart.llm.words import NOT_ALPHANUMERIC, SPACE, Words, split_words
+from bolsamart.llm.words import NOT_ALPHANUMERIC, SPACE, Words, split_in_parts, split_words
 
 BUCKETS = 2**21
 NGRAM_LENGTHS = range(3, 7)
@@ -63,7 +63,7 @@ class Bags:
     @classmethod
     def of(cls, texts: pa.Array) -> Bags:
         """A null text is empty."""
-        words = split_words(texts, NOT_ALPHANUMERIC)
+        words = split_in_parts(texts, lambda part: split_words(part, NOT_ALPHANUMERIC))
         hashes, starts = words.distinct_hashes(), range(0, len(words.distinct) + 1, _PART_WORDS)
         slices = (slice(start, start + _PART_WORDS) for start in starts)
         parts = [_subwords(words.distinct[part], hashes[part]) for part in slices]

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from bolsamart.llm.frames import add_columns, spare_name
 from bolsamart.llm.subword_model import SubwordClassifier
 from bolsamart.scratch import short_lived_copies
+from bolsamart.workers import releasing
 
 _SAMPLE = pa.schema({"label": pa.int32(), "text": pa.large_string(), "draw": pa.int64()})
+_CHOSEN = pa.schema({"label": pa.int32(), "draw": pa.int64(), "size": pa.int32()})
 
 
 def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
@@ -31,8 +33,9 @@ def _within_bytes(sample: DataFrame, max_bytes: int) -> DataFrame:
     for label, draw, size in sorted(sizes):
         if used[label] + size <= max_bytes:
             used[label] += size
-            fitting.append((label, draw, size))
-    chosen = sample.sparkSession.createDataFrame(fitting, "label int, draw long, size int")
+            fitting.append({"label": label, "draw": draw, "size": size})
+    # A frame made from a list would start a second set of Python workers on every executor.
+    chosen = sample.sparkSession.createDataFrame(pa.Table.from_pylist(fitting, _CHOSEN))
     sized = distinct.withColumn("size", F.octet_length("text"))
     return sized.join(F.broadcast(chosen), chosen.columns, "left_semi").select(*_SAMPLE.names)
 
@@ -57,7 +60,8 @@ def _fitted_in_a_task(sample: DataFrame, totals: list[int]) -> SubwordClassifier
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"weights": [pickle.dumps(vars(_fitted(batches, totals)))]})
 
-    trained = sample.repartition(1).mapInArrow(train, "weights binary").collect()
+    gathered = sample.repartition(1)
+    trained = gathered.mapInArrow(lambda it: releasing(train(it)), "weights binary").collect()
     return SubwordClassifier(**pickle.loads(trained[0][0])) if trained else _fitted([], totals)
 
 

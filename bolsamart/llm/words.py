@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import xxhash
 
 from bolsamart.llm.arrays import as_binaries, bounds_of, bytes_of, true_runs
+from bolsamart.llm.frames import bounded_slices
 
 # The bytes that separate words. All are ASCII, so no UTF-8 character is ever cut.
 WHITESPACE = b" \t\n\v\f\r"
@@ -16,6 +18,8 @@ NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 SPACE = ord(" ")
 
+_PART_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class Words:
@@ -79,3 +83,15 @@ def cut_before(data: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> Word
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     return Words.of(as_binaries(data, edges), np.searchsorted(edges, bounds))
+
+
+def split_in_parts(texts: pa.Array, split: Callable[[pa.Array], Words]) -> Words:
+    """Exactly `split(texts)`, but with its working arrays made for only a few texts at a time."""
+    parts = [split(texts[part]) for part in bounded_slices(texts, _PART_BYTES)]
+    if len(parts) < 2:
+        return parts[0] if parts else split(texts)
+    distinct = [part.distinct for part in parts]
+    merged = Words.of(pa.concat_arrays(distinct), bounds_of(np.array([*map(len, distinct)])))
+    codes = [merged.codes[start:][part.codes] for start, part in zip(merged.bounds, parts)]
+    counts = np.concatenate([part.counts for part in parts])
+    return Words(merged.distinct, np.concatenate(codes), bounds_of(counts))
