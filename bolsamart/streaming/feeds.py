@@ -30,6 +30,7 @@ from bolsamart.warehouse.facts import ARRIVAL, STATE, screened, with_quote_fallb
 from bolsamart.warehouse.snapshots import silver_values
 
 _ALERT = f"ticker string, {STATE_FIELDS}, day date"
+_SMALL_ARROW_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 class _FetchJob(StreamingJob):
@@ -41,6 +42,8 @@ class _FetchJob(StreamingJob):
         return self._log("unusable", f"{fetches.FETCH_SCHEMA}, problem string")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # A stream runs in its own copy of the session, so no other job sees this setting.
+        batch.sparkSession.conf.set(*_SMALL_ARROW_BATCHES)
         parsed = self._parse(batch).persist()
         try:
             merge_once(self.unusable, fetches.unusable(parsed), batch_id)
