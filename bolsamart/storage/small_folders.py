@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from pathlib import Path
 from threading import Lock
@@ -22,6 +21,9 @@ from bolsamart.storage.folders import KeyedFolders
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = Lock()
+_BUFFER_BYTES = 2**16
+# In a file of a few dozen rows, dictionaries and statistics cost more than they save.
+_FILE_FORMAT = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
 
 
 def _task_count(spark: SparkSession) -> int:
@@ -52,25 +54,35 @@ def _stretches(
             yield value, batch[start:end]
 
 
+def _make_if_absent(folder: Path) -> bool:
+    try:
+        folder.mkdir(parents=True)
+    except FileExistsError:
+        return False
+    return True
+
+
 def _write_new_folders(
     root: Path, key: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Write the folders that are still absent, from rows in key order, and pass on the other rows.
 
-    A folder gets its name only once it is whole. A retried task finds it, and passes its rows on.
+    A file stays hidden until it is whole. A retried task finds the folder, and passes its rows on.
     """
     for value, stretches in groupby(_stretches(batches, key), itemgetter(0)):
         folder, pieces = root / f"{key}={value}", map(itemgetter(1), stretches)
-        if value is None or folder.exists():
+        if value is None or not _make_if_absent(folder):
             yield from pieces
             continue
-        draft, first = root / f".draft-{uuid.uuid4().hex}", next(pieces).drop_columns(key)
-        draft.mkdir(parents=True)
-        with pq.ParquetWriter(draft / "part-00000.parquet", first.schema) as file:
-            file.write_batch(first)
-            for piece in pieces:
-                file.write_batch(piece.drop_columns(key))
-        draft.rename(folder)
+        contents = (piece.drop_columns(key) for piece in pieces)
+        draft, first = folder / ".draft", next(contents)
+        with (
+            pa.BufferedOutputStream(pa.OSFile(str(draft), "w"), _BUFFER_BYTES) as stream,
+            pq.ParquetWriter(stream, first.schema, **_FILE_FORMAT) as file,
+        ):
+            for content in chain([first], contents):
+                file.write_batch(content)
+        draft.rename(folder / "part-00000.parquet")
 
 
 class SmallFolders(KeyedFolders):

@@ -25,6 +25,8 @@ from bolsamart.warehouse.layout import Warehouse
 LEDGER_LINE = ["usuario_id", "row_no"]
 # The `row_no` that stands for a ledger itself, so that an empty one replaces its predecessor too.
 HEADER_ROW = 0
+# Each user takes two numbers, so this many are some tens of megabytes.
+MAX_BROADCAST_USERS = 1_000_000
 
 
 def without_headers(ledgers: DataFrame) -> DataFrame:
@@ -37,6 +39,8 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
     headers = rows.where(F.col("row_no") == HEADER_ROW)
     latest = materialize(headers.groupBy("usuario_id").agg(F.max("version").alias("latest")))
     is_superseded = F.col("version") < F.col("latest")
+    if latest.count() <= MAX_BROADCAST_USERS:
+        return lookup(rows, F.broadcast(latest), ["usuario_id"], "left_anti", where=is_superseded)
     return salted_lookup(
         rows, latest, ["usuario_id"], "left_anti", salt_by=["row_no"], where=is_superseded
     )
