@@ -55,7 +55,7 @@ def extract_workbook_trades(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.at(spark, root)
     users = bronze.land_users(warehouse, inputs.users, run_date)
     bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, users), run_date)
-    return bronze.sheet_trades(warehouse)
+    return bronze.sheet_trades(warehouse, in_bulk=True)
 
 
 def upsert_user_trade_files(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -14,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from bolsamart import filesystem
 from bolsamart.operators.conform import conform
@@ -21,7 +24,8 @@ from bolsamart.storage.folders import KeyedFolders
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _LISTING_LOCK = Lock()
-_BUFFER_BYTES = 2**16
+_NULL_KEY = "__HIVE_DEFAULT_PARTITION__"
+_BUFFER_BYTES, _BATCH_ROWS = 2**16, 5000
 # In a file of a few dozen rows, dictionaries and statistics cost more than they save.
 _FILE_FORMAT = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
 
@@ -85,6 +89,46 @@ def _write_new_folders(
         draft.rename(folder / "part-00000.parquet")
 
 
+def _file_batches(
+    root: str, key: str, schema: pa.Schema, folders: Iterable[str]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of some folders, each with its key. A column that a file lacks is null."""
+    names, kinds, key_kind = schema.names, schema.types, schema.field(key).type
+    for folder in folders:
+        text = folder.removeprefix(f"{key}=")
+        value = pa.scalar(None if text == _NULL_KEY else int(text), key_kind)
+        for name in os.listdir(f"{root}/{folder}"):
+            if name.startswith((".", "_")):
+                continue
+            with pa.OSFile(f"{root}/{folder}/{name}") as file:
+                is_small = file.size() <= _BUFFER_BYTES
+                reader = pq.ParquetFile(pa.BufferReader(file.read_buffer()) if is_small else file)
+                for batch in reader.iter_batches(_BATCH_ROWS, use_threads=False):
+                    found = dict(zip(batch.schema.names, batch.columns))
+                    found[key] = pa.repeat(value, len(batch))
+                    arrays = [
+                        found[column] if column in found else pa.nulls(len(batch), kind)
+                        for column, kind in zip(names, kinds)
+                    ]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+def _read_folders(
+    root: str, key: str, schema: pa.Schema, shares: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The rows of a task's `folders`, with those of many small files in one batch."""
+    folders = (name for share in shares for name in share["folders"].flatten().to_pylist())
+    waiting, rows = [], 0
+    for batch in _file_batches(root, key, schema, folders):
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _BATCH_ROWS:
+            yield pa.concat_batches(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 class SmallFolders(KeyedFolders):
     """`KeyedFolders` for an integer key with very many values, whose rows each fit a task."""
 
@@ -93,6 +137,24 @@ class SmallFolders(KeyedFolders):
         with _few_listing_tasks(self.spark):
             return super().read().coalesce(_task_count(self.spark))
 
+    def read_all(self) -> DataFrame:
+        """The rows of `read`, for a caller who wants them all: no filter skips a file here.
+
+        Spark takes far longer to open a small file than to read it. So on a mounted disk, each task
+        gets a share of the folders' names, and reads their files with Arrow.
+        """
+        root = filesystem.mounted_path(self.spark, self.path)
+        if not root or not filesystem.exists(self.spark, self.path):
+            return self.read()
+        names = [name for name in os.listdir(root) if name.startswith(f"{self.key}=")]
+        tasks = range(max(min(_task_count(self.spark), len(names)), 1))
+        folders = pa.array([names[task :: len(tasks)] for task in tasks], pa.list_(pa.string()))
+        shares = pa.table({"task": pa.array(tasks, pa.int32()), "folders": folders})
+        schema = StructType.fromDDL(self.schema)
+        read_share = partial(_read_folders, root, self.key, to_arrow_schema(schema))
+        dealt = self.spark.createDataFrame(shares).repartitionById(len(tasks), "task")
+        return dealt.mapInArrow(read_share, schema)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the folders that `rows` fall into.
 

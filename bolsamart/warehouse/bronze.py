@@ -102,6 +102,10 @@ def land_sheets(warehouse: Warehouse, sheets: DataFrame, run_date: date) -> None
         )
 
 
-def sheet_trades(warehouse: Warehouse) -> DataFrame:
-    """The lines in all users' own folders."""
-    return without_headers(warehouse.sheets.read())
+def sheet_trades(warehouse: Warehouse, in_bulk: bool = False) -> DataFrame:
+    """The lines in all users' own folders.
+
+    A filter on the user skips the others' files. `in_bulk` opens them all, but much faster.
+    """
+    sheets = warehouse.sheets
+    return without_headers(sheets.read_all() if in_bulk else sheets.read())

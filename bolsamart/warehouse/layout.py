@@ -40,7 +40,7 @@ class Warehouse:
         return KeyedFolders(self.spark, path, BRONZE[source], "extracted_date")
 
     @property
-    def sheets(self) -> KeyedFolders:
+    def sheets(self) -> SmallFolders:
         """Each user's latest extracted sheet, in a folder of their own."""
         path = f"{self.root}/bronze/sheets"
         return SmallFolders(self.spark, path, BRONZE["negociacoes"], "usuario_id")

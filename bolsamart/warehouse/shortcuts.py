@@ -124,7 +124,7 @@ def screen_fetches(
 def price_sheets(inputs: Inputs, warehouse: Warehouse, run_date: date) -> DataFrame:
     """Land and type the listed users' saved sheets, and value their trades at same-day prices."""
     bronze.land_sheets(warehouse, listed_sheets(inputs.sheets, inputs.users), run_date)
-    landed = bronze.sheet_trades(warehouse)
+    landed = bronze.sheet_trades(warehouse, in_bulk=True)
     trades = _stored_in_silver(warehouse, "sheet_trades", BRONZE["negociacoes"], landed)
     priced = facts.same_day_priced(trades, inputs.fundamentals, inputs.quotes, LEDGER_LINE)
     return priced.drop(*TRADE_TYPE, "extracted_date")
