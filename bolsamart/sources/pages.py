@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bolsamart.functions.cells import cell_at, header_places
@@ -38,14 +38,22 @@ def page_tables(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parsed fetches whose records have the fundamentals fields, each found by its header."""
-    tables = page_tables(pages).withColumn("places", header_places("headers", EXPECTED_HEADERS))
-    fields = (
-        F.get("texts" if kind == "string" else "numbers", at).alias(name)
-        for at, (name, kind) in enumerate(columns(FUNDAMENTAL_FIELDS).items())
-    )
+    kinds = columns(FUNDAMENTAL_FIELDS)
+    texts = [name for name, kind in kinds.items() if kind == "string"]
+    numbers = [name for name in kinds if name not in texts]
+    fields = {name: F.get("texts", at) for at, name in enumerate(texts)}
+    fields |= {name: F.get("numbers", at) for at, name in enumerate(numbers)}
+
+    def places_of(names: list[str]) -> Column:
+        return header_places("headers", [ACCENTED_HEADERS.get(name, name) for name in names])
+
+    def number_at(place: Column) -> Column:
+        return locale_number(F.get("record", place - 1))
+
+    places = {"text_places": places_of(texts), "number_places": places_of(numbers)}
     return (
-        fetches.record_rows(tables, "no_table")
-        .withColumn("texts", F.transform("places", lambda place: cell_at("record", place)))
-        .withColumn("numbers", F.transform("texts", locale_number))
-        .select(*fetches.PARSED, *fields)
+        fetches.record_rows(page_tables(pages).withColumns(places), "no_table")
+        .withColumn("texts", F.transform("text_places", lambda place: cell_at("record", place)))
+        .withColumn("numbers", F.transform("number_places", number_at))
+        .select(*fetches.PARSED, *(fields[name].alias(name) for name in kinds))
     )

@@ -67,6 +67,14 @@ def test_plain_rows_are_not_read_tag_by_tag():
     assert [call.args[1] for call in it.call_args_list] == ["html", "body", "table"]
 
 
+@pytest.mark.parametrize("end", ["</td>", ""])
+def test_only_cells_with_markup_are_searched_for_it(end):
+    page = "<table><tr><td><b>A</b>" + f"{end}<td>1,5" * 20 + "</td></tr></table>"
+    with mock.patch("bolsamart.sources.html_table._plain_text", return_value="A") as searched:
+        assert read_first_table(page) == [["A", *["1,5"] * 20]]
+    searched.assert_called_once_with("<b>A</b>")
+
+
 def test_rows_read_in_one_step_equal_those_read_tag_by_tag():
     common = ["<tr><td>", "</td><td>", "</td></tr>", "<td>", "</tr>", "<tr>", "x", " ", "\n"]
     rare = """<TH>|</th>|</td>|<b>|</b>|<a href="x">|<a t='>'>|</A>|&am|p;|&amp;|&#23|7|&|<|>|<br>
